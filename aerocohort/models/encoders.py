@@ -1,0 +1,73 @@
+"""Model inputs that are learnt from each set's training rows: location axes and category codes.
+
+All functions take cohort rows summed up into groups, each with the ``count`` of its rows.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aerocohort.operators.categories import category_rows
+from aerocohort.operators.windows import IS_TRAINING, SET
+
+
+def location_axes(groups: DataFrame) -> DataFrame:
+    """Each set's mean training place and the two principal axes of its (y, x), if it has two places.
+
+    The first axis has the greater variance. Each axis points so that its larger component is
+    positive, or its y component if both are as large.
+    """
+    training = groups.where(IS_TRAINING)
+    centres = (
+        training.groupBy(SET)
+        .agg(
+            F.expr("sum(count * y) / sum(count) AS centre_y"),
+            F.expr("sum(count * x) / sum(count) AS centre_x"),
+            F.expr("min(x) < max(x) OR min(y) < max(y) AS spread_out"),
+        )
+        .where("spread_out")
+    )
+    angle = "atan2(2 * sum(count * dy * dx), sum(count * (dy * dy - dx * dx))) / 2"
+    # There is one centre per set, and the settings bound the number of sets.
+    return (
+        training.join(F.broadcast(centres), SET)
+        .selectExpr("*", "y - centre_y AS dy", "x - centre_x AS dx")
+        .groupBy(SET, "centre_y", "centre_x")
+        .agg(F.expr(angle).alias("angle"))
+        .selectExpr(
+            SET,
+            "centre_y",
+            "centre_x",
+            f"{_pointed('cos(angle)', 'sin(angle)')} AS first_axis",
+            f"{_pointed('(-sin(angle))', 'cos(angle)')} AS second_axis",
+        )
+    )
+
+
+def _pointed(y: str, x: str) -> str:
+    sign = f"sign(IF(abs({y}) >= abs({x}) - 1E-12, {y}, {x}))"
+    return f"struct({sign} * {y} AS y, {sign} * {x} AS x)"
+
+
+def with_rotated_place(rows: DataFrame, axes: DataFrame) -> DataFrame:
+    """Add ``pca_lat`` and ``pca_lng``, the centred place along its set's two axes, or null."""
+    along = "(y - centre_y) * {0}.y + (x - centre_x) * {0}.x"
+    return rows.join(F.broadcast(axes), SET, "left").selectExpr(
+        *(f"`{name}`" for name in rows.columns),
+        f"{along.format('first_axis')} AS pca_lat",
+        f"{along.format('second_axis')} AS pca_lng",
+    )
+
+
+def target_codes(groups: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Code each set's categories by their mean training ``value``.
+
+    The best split of categories for a regression tree is always a cut in this order, so a feature
+    may have any number of categories.
+    """
+    return (
+        category_rows(groups.where(IS_TRAINING), features)
+        .groupBy(SET, "feature", "category")
+        .agg(F.expr("sum(count * value) / sum(count) AS code"))
+    )

@@ -1,0 +1,32 @@
+"""Feeding stored tables to a live table, to backfill it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aerocohort.streaming.base import LiveTable
+
+DELIVERIES = 3
+
+# What one micro-batch reads at most, per core of the cluster.
+BATCH_BYTES_PER_CORE = 128 * 2**20
+
+
+def replay(live: LiveTable, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Stream tables that lie in Parquet files through a live table, and return its result.
+
+    The rows arrive in several deliveries, in no order of time, and copies of a row may arrive in
+    different ones. The queries stop after each delivery and resume from their checkpoints.
+    """
+    spark = live.spark
+    cores = spark.sparkContext.defaultParallelism
+    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    inboxes = [f"{live.folder}/inbox-{number}" for number in range(len(tables))]
+    reader = spark.readStream.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    for delivery in range(deliveries):
+        streams = []
+        for table, inbox in zip(tables, inboxes):
+            share = table.where(F.pmod(position, F.lit(deliveries)) == delivery)
+            share.write.parquet(f"{inbox}/delivery-{delivery}")
+            streams.append(reader.schema(table.schema).parquet(f"{inbox}/*"))
+        live.catch_up(*streams, state_partitions=cores)
+    return live.read()
