@@ -33,6 +33,11 @@ def cell_of(resolution_m: float, x: str = "x", y: str = "y") -> dict[str, Column
     return {"cell_x": F.floor(F.col(x) / side), "cell_y": F.floor(F.col(y) / side)}
 
 
+def cell_columns(resolution_m: float) -> list[Column]:
+    """:func:`cell_of` in the form that ``select`` takes."""
+    return [index.alias(name) for name, index in cell_of(resolution_m).items()]
+
+
 def cell_centre(resolution_m: float) -> dict[str, Column]:
     """The columns ``x`` and ``y`` of the middle of cell (``cell_x``, ``cell_y``)."""
     return {

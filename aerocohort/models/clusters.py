@@ -21,7 +21,7 @@ def cluster_profiles(rows: DataFrame, length: int, clusters: int) -> DataFrame:
             k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-6, predictionCol="cluster_id"
         ).fit(vectors)
 
-    if rows.isEmpty():
+    if rows.select("profile").distinct().limit(2).count() < 2:
         assigned = rows.withColumn("cluster_id", F.lit(0))
     else:
         models = in_parallel(rows.sparkSession, fit, range(RESTARTS))

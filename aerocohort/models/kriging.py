@@ -90,7 +90,7 @@ class KrigingModel:
                 *targets.columns,
                 F.size("neighbours").alias("stations"),
                 trend.alias("trend"),
-                F.greatest(trend + F.col("solved.residual"), F.lit(0.0)).alias("estimate"),
+                (trend + F.col("solved.residual")).alias("estimate"),
                 F.sqrt(sill + nugget - F.col("solved.explained")).alias("standard_error"),
             )
         )

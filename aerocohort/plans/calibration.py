@@ -1,4 +1,4 @@
-"""Linear and spatial statistics: baselines, calibrations, rotations, clusters and kriging."""
+"""Simple fitted models: correlations, baselines, calibrations, rotations and clusters."""
 
 import logging
 from collections.abc import Sequence
@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocohort.functions.geo import CELL, PLACE, cell_centre, cell_of, on_globe
+from aerocohort.functions.geo import CELL, PLACE, cell_columns, on_globe
 from aerocohort.functions.instants import HOUR_MICROS, parse_local_instant, slot_number, written_hour
 from aerocohort.models.clusters import cluster_profiles
 from aerocohort.models.encoders import location_axes, with_rotated_place
 from aerocohort.models.gains import relative_gains
-from aerocohort.models.kriging import KrigingModel, Neighbourhood
 from aerocohort.models.linear import fit_lines, fit_ridges, pairwise_correlations
 from aerocohort.operators.cleaning import (
     IS_CHEAP_SENSOR,
@@ -21,14 +20,12 @@ from aerocohort.operators.cleaning import (
     station_readings,
 )
 from aerocohort.operators.cohorts import cohort_readings
-from aerocohort.operators.pixels import band_numbers
 from aerocohort.operators.proximity import as_other, within
-from aerocohort.operators.sampling import with_nearest_clear
 from aerocohort.operators.windows import COHORT_KEY, IS_TRAINING, IS_VALIDATION, SET, assign_windows
 from aerocohort.plans.imagery import daily_cohorts, stored_daily_features
 from aerocohort.settings import AOD, DEFAULTS, Settings
 from aerocohort.sources.inputs import Inputs
-from aerocohort.sources.workspace import materialise, small_frame
+from aerocohort.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +37,6 @@ RIDGE_BANDS = (
     "basic_demographic_characteristics",
 )
 
-_SURFACE_SCHEMA = (
-    "x double, y double, day date, aod double, stations int, trend double, estimate double, "
-    "standard_error double"
-)
-
 
 def feature_correlations(
     spark: SparkSession,
@@ -140,8 +132,8 @@ def station_relative_gains(
     spark: SparkSession, data_dir: str, area_m: float = 27_830, iterations: int = 10
 ) -> DataFrame:
     """Estimate how much each station over- or under-reads against others in its area and day."""
-    cell = (index.alias(name) for name, index in cell_of(area_m).items())
-    readings = station_readings(Inputs(spark, data_dir).readings().where("value > 0"), *cell, "day")
+    positive = Inputs(spark, data_dir).readings().where("value > 0")
+    readings = station_readings(positive, *cell_columns(area_m), "day")
     return relative_gains(readings, [*CELL, "day"], iterations)
 
 
@@ -167,54 +159,3 @@ def daily_rhythm_clusters(
     return cluster_profiles(profiles, blocks, clusters).select(
         "location", "reading_count", "cluster_id", "distance"
     )
-
-
-def kriged_daily_surface(
-    spark: SparkSession, data_dir: str, neighbourhood: Neighbourhood = Neighbourhood()
-) -> DataFrame:
-    """Blend stations and aerosol depth into a daily level, with its error, for every clear cell.
-
-    The fitted line and covariance are logged. A cell without a station nearby keeps the line's
-    estimate and the full error.
-    """
-    inputs = Inputs(spark, data_dir)
-    stations = _station_cells(inputs)
-    model = KrigingModel.fit(stations, neighbourhood)
-    log.info("Fitted %s", model)
-    if model is None:
-        return small_frame(spark, [], _SURFACE_SCHEMA)
-    targets = _cell_days(band_numbers(inputs.pixels(AOD), AOD)).withColumnRenamed("value", "aod")
-    return model.predict(materialise(targets), stations)
-
-
-def kriging_cross_validation(
-    spark: SparkSession, data_dir: str, neighbourhood: Neighbourhood = Neighbourhood()
-) -> DataFrame:
-    """Estimate each measured cell and day without its own stations, to show the surface's skill."""
-    stations = _station_cells(Inputs(spark, data_dir))
-    model = KrigingModel.fit(stations, neighbourhood)
-    if model is None:
-        return small_frame(spark, [], f"value double, {_SURFACE_SCHEMA}")
-    return model.predict(stations, stations, skip_own=True)
-
-
-def _cell_days(rows: DataFrame) -> DataFrame:
-    """The mean ``value`` per day and aerosol cell on the globe, at the cell's centre."""
-    return (
-        rows.groupBy(*CELL, "day")
-        .agg(F.avg("value").alias("value"))
-        .withColumns(cell_centre(AOD.resolution_m))
-        .where(on_globe())
-        .select(*PLACE, "day", "value")
-    )
-
-
-def _station_cells(inputs: Inputs) -> DataFrame:
-    """The measured level of each cell and day, with the nearest clear aerosol depth."""
-    cell = (index.alias(name) for name, index in cell_of(AOD.resolution_m).items())
-    measured = _cell_days(clean_readings(inputs.readings(), *cell, "day", "value"))
-    return materialise(
-        with_nearest_clear(measured, inputs.pixels(AOD), AOD, reach=3)
-        .where("clear IS NOT NULL")
-        .selectExpr("value", *PLACE, "day", "clear.value AS aod")
-    )

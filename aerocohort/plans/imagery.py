@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocohort.functions.geo import CELL, PLACE, cell_of
+from aerocohort.functions.geo import CELL, PLACE, cell_columns
 from aerocohort.functions.instants import HOUR_MICROS, from_epoch_millis
 from aerocohort.operators.cleaning import clean_readings, valid_readings
 from aerocohort.operators.cohorts import cohort_readings
@@ -144,8 +144,7 @@ def latest_sample_features(
     grids, samples = [], []
     for collection, pixels in inputs.imagery(collections).items():
         band = F.lit(collection.bands[0]).alias("band")
-        cell = (index.alias(name) for name, index in cell_of(collection.resolution_m).items())
-        grids.append(F.struct(band, *cell))
+        grids.append(F.struct(band, *cell_columns(collection.resolution_m)))
         samples.append(band_numbers(pixels, collection).select(band, "*"))
     lookups = materialise(_place_days(inputs)).select("*", F.inline(F.array(*grids)))
     latest = latest_before(lookups, reduce(DataFrame.union, samples), keys)
@@ -162,7 +161,7 @@ def latest_sample_features(
 def weather_at_reading_time(spark: SparkSession, data_dir: str, reach_hours: int = 6) -> DataFrame:
     """Interpolate temperature and wind speed to the instant of each clean reading."""
     inputs = Inputs(spark, data_dir)
-    cell = (index.alias(name) for name, index in cell_of(WEATHER.resolution_m).items())
+    cell = cell_columns(WEATHER.resolution_m)
     readings = clean_readings(inputs.readings(), F.col("measured_at").alias("instant"), *cell)
     observations = (
         gridded_pixels(inputs.pixels(WEATHER), WEATHER)

@@ -1,15 +1,15 @@
 -- The pixels of all collections that have a place and a time, with cell, day and parsed bands.
 WITH stacked AS (
     SELECT 'aod' AS collection, 1000::DOUBLE AS resolution, 2 AS period,
-        optical_depth_047 IS NOT NULL AS usable, * EXCLUDE (optical_depth_055)
+        optical_depth_047 IS NOT NULL AS usable, image_id, longitude, latitude, time, optical_depth_047
     FROM aod_pixels
     UNION ALL BY NAME
     SELECT 'surface' AS collection, 30 AS resolution, 8 AS period,
-        (b4 || b3 || b2) IS NOT NULL AS usable, * EXCLUDE (b5)
+        (b4 || b3 || b2) IS NOT NULL AS usable, image_id, longitude, latitude, time, b4, b3, b2
     FROM surface_pixels
     UNION ALL BY NAME
     SELECT 'nightlight' AS collection, 463.83 AS resolution, 30 AS period,
-        avg_rad IS NOT NULL AS usable, * EXCLUDE (cf_cvg)
+        avg_rad IS NOT NULL AS usable, image_id, longitude, latitude, time, avg_rad
     FROM nightlight_pixels
     UNION ALL BY NAME
     SELECT 'weather' AS collection, 27830 AS resolution, 1 AS period,

@@ -6,8 +6,8 @@ WITH fields AS (
         [CASE WHEN regexp_full_match(t, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                AND isfinite(TRY_CAST(t AS DOUBLE)) THEN TRY_CAST(t AS DOUBLE) END
          FOR t IN [value,
-                   regexp_extract(coordinates, '^\{latitude=(.*), longitude=(.*)\}$', 2),
-                   regexp_extract(coordinates, '^\{latitude=(.*), longitude=(.*)\}$', 1)]
+                   regexp_extract(coordinates, '(?s)^\{latitude=(.*), longitude=(.*)\}$', 2),
+                   regexp_extract(coordinates, '(?s)^\{latitude=(.*), longitude=(.*)\}$', 1)]
         ] AS numbers,
         '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?' AS clock
     FROM reading_texts
