@@ -20,13 +20,14 @@ def is_finite(number: Column) -> Column:
 
 def finite_or_null(number: Column) -> Column:
     """The number, or null in place of NaN and the infinities."""
-    return F.when(is_finite(number), number)
+    # Modulo infinity, finite numbers stay and all others become NaN. Unlike a test and a choice,
+    # this evaluates the number only once.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
     """The finite number that decimal text stands for; null for any other text."""
-    number = F.when(text.rlike(_DECIMAL_ALPHABET), text.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return finite_or_null(F.when(text.rlike(_DECIMAL_ALPHABET), text.try_cast("double")))
 
 
 def varies(column: str) -> Column:

@@ -1,4 +1,8 @@
-"""From raw readings, typed or printed as text, to readings with a time and a place."""
+"""From raw readings to readings with a time and a place.
+
+The single steps take typed readings. :func:`valid_readings`, :func:`preprocess` and the reports
+also take readings that are printed as text.
+"""
 
 import logging
 from datetime import date
@@ -14,15 +18,8 @@ from aerocohort.functions.instants import (
     parse_local_instant,
     written_day,
 )
-from aerocohort.functions.numbers import parse_number
-from aerocohort.operators.filters import (
-    MISSING_TEXT,
-    apply_filters,
-    count_survivors,
-    filter_conditions,
-    is_text,
-    numeric_value,
-)
+from aerocohort.operators.filters import apply_filters, count_survivors, filter_conditions
+from aerocohort.operators.parsing import MISSING_TEXT, typed_readings
 from aerocohort.settings import DEFAULTS, FilterSettings
 
 log = logging.getLogger(__name__)
@@ -31,23 +28,6 @@ IS_FIXED = "mobile = 'false'"
 IS_MONITOR = "sourcetype = 'government'"
 IS_CHEAP_SENSOR = "sourcetype = 'other'"
 
-_PRINTED_DATE = r"(?s)^\{utc=([^,]*), local=(.*)\}\z"
-_PRINTED_COORDINATES = r"^\{latitude=([^,]*), longitude=([^}]*)\}\z"
-
-
-def utc_text(readings: DataFrame) -> Column:
-    """The ``utc`` field of the date column."""
-    if is_text(readings, "date"):
-        return F.regexp_extract("date", _PRINTED_DATE, 1)
-    return F.col("date.utc")
-
-
-def local_text(readings: DataFrame) -> Column:
-    """The ``local`` field of the date column."""
-    if is_text(readings, "date"):
-        return F.regexp_extract("date", _PRINTED_DATE, 2)
-    return F.col("date.local")
-
 
 def in_date_range(readings: DataFrame, start: date, end: date) -> DataFrame:
     """Keep the readings dated from ``start`` up to, but not including, ``end``.
@@ -55,18 +35,15 @@ def in_date_range(readings: DataFrame, start: date, end: date) -> DataFrame:
     ISO-8601 text sorts by time, so the texts are compared, which Parquet can do from the
     statistics of its files.
     """
-    utc = utc_text(readings)
+    utc = F.col("date.utc")
     return readings.where((utc >= start.isoformat()) & (utc < end.isoformat()))
 
 
 def with_coordinates(readings: DataFrame) -> DataFrame:
-    """Add longitude as ``x`` and latitude as ``y``; null where they cannot be read."""
-    if is_text(readings, "coordinates"):
-        y = parse_number(F.regexp_extract("coordinates", _PRINTED_COORDINATES, 1))
-        x = parse_number(F.regexp_extract("coordinates", _PRINTED_COORDINATES, 2))
-    else:
-        y, x = F.col("coordinates.latitude"), F.col("coordinates.longitude")
-    return readings.withColumns({"x": x, "y": y})
+    """Add longitude as ``x`` and latitude as ``y``."""
+    return readings.withColumns(
+        {"x": F.col("coordinates.longitude"), "y": F.col("coordinates.latitude")}
+    )
 
 
 def keep_placed(readings: DataFrame) -> DataFrame:
@@ -76,7 +53,7 @@ def keep_placed(readings: DataFrame) -> DataFrame:
 
 def keep_timed(readings: DataFrame) -> DataFrame:
     """Keep the readings with an instant, and add it as ``measured_at`` and ``day``."""
-    utc = utc_text(readings)
+    utc = F.col("date.utc")
     return readings.where(is_instant(utc)).withColumns(
         {"measured_at": utc.try_cast("timestamp"), "day": written_day(utc)}
     )
@@ -89,15 +66,15 @@ def with_timestamps(timed: DataFrame) -> DataFrame:
     """
     return timed.withColumns(
         {
-            "timestamp_utc": format_utc(utc_text(timed)),
-            "timestamp_local": format_with_offset(parse_local_instant(local_text(timed))),
+            "timestamp_utc": format_utc(F.col("date.utc")),
+            "timestamp_local": format_with_offset(parse_local_instant(F.col("date.local"))),
         }
     )
 
 
 def with_year(readings: DataFrame) -> DataFrame:
     """Add the ``year`` of each reading's instant; null without one."""
-    utc = utc_text(readings)
+    utc = F.col("date.utc")
     return readings.withColumn("year", F.when(is_instant(utc), F.year(written_day(utc))))
 
 
@@ -116,8 +93,7 @@ def distinct_readings(readings: DataFrame, *columns: Column | str) -> DataFrame:
 
 def valid_readings(readings: DataFrame, filters: FilterSettings = DEFAULTS.filters) -> DataFrame:
     """The readings that pass the filters and have an instant and a place. Repeats stay."""
-    valid = keep_timed(keep_placed(apply_filters(readings, filters)))
-    return valid.withColumn("value", numeric_value(readings))
+    return keep_timed(keep_placed(apply_filters(typed_readings(readings), filters)))
 
 
 def clean_readings(readings: DataFrame, *columns: Column | str) -> DataFrame:
@@ -142,9 +118,10 @@ def preprocess(readings: DataFrame, filters: FilterSettings = DEFAULTS.filters)
 
 def cleaning_counts(readings: DataFrame, filters: FilterSettings, dates: bool = True) -> DataFrame:
     """The rows left after each filter, the point check and, if asked for, the date check."""
+    readings = typed_readings(readings if dates else readings.drop("date"))
     steps = filter_conditions(readings, filters) | {"valid_point": is_place()}
     if dates:
-        steps["readable_date"] = is_instant(utc_text(readings))
+        steps["readable_date"] = is_instant(F.col("date.utc"))
     return count_survivors(with_coordinates(readings), steps)
 
 

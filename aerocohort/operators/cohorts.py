@@ -3,19 +3,19 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import is_place
 from aerocohort.operators.cleaning import (
     distinct_readings,
-    fill_missing_text,
     finish_readings,
     keep_timed,
+    preprocess,
     valid_readings,
     with_coordinates,
 )
-from aerocohort.operators.filters import filter_conditions
+from aerocohort.operators.filters import passes_filters
 from aerocohort.operators.windows import (
     COHORT_KEY,
     TimeWindow,
@@ -49,10 +49,12 @@ def cohort_readings(
     """Some columns and the ``day`` of each reading in the cohorts, once, and the windows.
 
     Only these columns are read and shuffled, which is far cheaper than building the cohort table.
+    Names that are no columns of a cleaned reading are passed over.
     """
     windows = find_windows(readings, settings.split)
-    valid = valid_readings(spanned_by(readings, windows), settings.filters)
-    return fill_missing_text(distinct_readings(valid, "day", *columns)), windows
+    clean = preprocess(spanned_by(readings, windows), settings.filters)
+    wanted = {"unique_id", "day", *columns}
+    return distinct_readings(clean.select([n for n in clean.columns if n in wanted])), windows
 
 
 def per_window(
@@ -60,16 +62,15 @@ def per_window(
 ) -> DataFrame:
     """One row per window, with its summary if it has one, and with zero counts if not."""
     keys = [name for name in ("pollutant", *COHORT_KEY) if name in summary.columns]
-    return windows_frame(summary.sparkSession, windows).join(summary, keys, "left").fillna(0, counts)
+    listed = windows_frame(summary.sparkSession, windows)
+    return listed.join(summary, keys, "left").fillna(0, counts)
 
 
 def window_sizes(
     readings: DataFrame, windows: Sequence[TimeWindow], filters: FilterSettings
 ) -> DataFrame:
     """Each window's number of distinct readings before and after cleaning."""
-    is_clean: Column = is_place()
-    for condition in filter_conditions(readings, filters).values():
-        is_clean &= condition
+    is_clean = passes_filters(readings, filters) & is_place()
     timed = with_coordinates(keep_timed(spanned_by(readings, windows)))
     daily = (
         distinct_readings(timed, "day", is_clean.alias("is_clean"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerocohort.concurrency import side_by_side
 from aerocohort.functions.geo import PLACE
 from aerocohort.operators.categories import category_codes, mean_and_country, with_codes
 from aerocohort.operators.cleaning import distinct_readings, valid_readings
@@ -28,7 +29,7 @@ def place_features(cohorts: DataFrame, imagery: Imagery) -> DataFrame:
 
     A pixel counts once for every row that samples it.
     """
-    matches = match_pixel_days(weighted_lookups(cohorts), imagery)
+    matches = match_pixel_days(materialise(weighted_lookups(cohorts)), imagery)
     return matches.groupBy(*PLACE).agg(*band_means(imagery, "weight"))
 
 
@@ -36,11 +37,13 @@ def features_per_cohort(
     readings: DataFrame, windows: Sequence[TimeWindow], imagery: Imagery
 ) -> DataFrame:
     """Band means per cohort and place, from imagery dated before the cohort's end only."""
-    keys = [*COHORT_KEY, *PLACE]
     lookups = assign_windows(materialise(weighted_lookups(readings)), windows, "end_date")
-    sizes = lookups.groupBy(*keys).agg(F.sum("weight").alias("row_count"))
-    matches = match_pixel_days(lookups, imagery, before="end_date")
-    return sizes.join(matches.groupBy(*keys).agg(*band_means(imagery, "weight")), keys)
+    row_count = F.expr("sum(weight) FILTER (WHERE grid IS NULL) AS row_count")
+    return (
+        match_pixel_days(lookups, imagery, before="end_date")
+        .groupBy(*COHORT_KEY, *PLACE)
+        .agg(row_count, *band_means(imagery, "weight"))
+    )
 
 
 def model_table(cohorts: DataFrame, imagery: Imagery, features: FeatureSettings) -> DataFrame:
@@ -51,9 +54,12 @@ def model_table(cohorts: DataFrame, imagery: Imagery, features: FeatureSettings)
     missing |= set(categorical) - set(cohorts.columns)
     if missing:
         raise ValueError(f"The cohort table has no columns {sorted(missing)}")
-    rows = Lookup.store(place_features(cohorts, imagery)).attach(cohorts, PLACE)
-    if categorical:
-        rows = with_codes(rows, Lookup.store(category_codes(cohorts, categorical)), categorical)
+    places, dictionary = side_by_side(
+        cohorts.sparkSession,
+        lambda: Lookup.store(place_features(cohorts, imagery)),
+        lambda: Lookup.store(category_codes(cohorts, categorical)) if categorical else None,
+    )
+    rows = places.attach(with_codes(cohorts, dictionary, categorical), PLACE)
     codes = [f"{name}_code" for name in categorical]
     return rows.select(*dict.fromkeys([*ROW_KEY, *features.columns, *codes, *means]))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aerocohort.functions.instants import parse_instant
 from aerocohort.operators.cleaning import distinct_readings
+from aerocohort.operators.parsing import parse_once
 from aerocohort.sources.schemas import MEASUREMENT
 
 IS_SOUND = "status = 'sound'"
@@ -26,13 +27,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     unless its value is a JSON number, else ``bad_date`` unless it has an instant, else ``sound``.
     """
     payload = F.col("payload")
-    parsed = F.struct(
-        F.from_json(payload, MEASUREMENT, _STRICT_JSON).alias("_reading"),
-        _is_one_object(payload).alias("_whole"),
-    )
-    # Filters cannot be pushed below a generator, so later conditions don't parse the JSON again.
+    reading = F.from_json(payload, MEASUREMENT, _STRICT_JSON)
     return (
-        messages.select("*", F.inline(F.array(parsed)))
+        parse_once(messages, {"_reading": reading, "_whole": _is_one_object(payload)})
         .select(*messages.columns, "_whole", "_reading.*")
         .withColumn("measured_at", parse_instant(F.col("date.utc")))
         .withColumn("status", F.expr(_STATUS))

@@ -7,20 +7,12 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from aerocohort.functions.lists import list_holds_any
 from aerocohort.functions.numbers import parse_number
+from aerocohort.operators.parsing import MISSING_TEXT, is_text
 from aerocohort.settings import FILTER_NAMES, FilterSettings
 
-# How a query service prints a missing value.
-MISSING_TEXT = "{}"
-
-
-def is_text(readings: DataFrame, column: str) -> bool:
-    """Whether a column arrives printed as text rather than typed."""
-    return isinstance(readings.schema[column].dataType, StringType)
-
 
 def numeric_value(readings: DataFrame) -> Column:
     """The concentration as a double; null where its text is no number."""
@@ -58,9 +50,14 @@ def _condition(name: str, readings: DataFrame, filters: FilterSettings) -> Colum
     raise ValueError(f"Unknown filter {name}")
 
 
+def passes_filters(readings: DataFrame, filters: FilterSettings) -> Column:
+    """Whether a reading meets the conditions of all filters that are switched on."""
+    return reduce(operator.and_, filter_conditions(readings, filters).values(), F.lit(True))
+
+
 def apply_filters(readings: DataFrame, filters: FilterSettings) -> DataFrame:
     """Keep the readings that pass every filter that is switched on."""
-    return reduce(DataFrame.where, filter_conditions(readings, filters).values(), readings)
+    return readings.where(passes_filters(readings, filters))
 
 
 def count_survivors(readings: DataFrame, steps: dict[str, Column]) -> DataFrame:

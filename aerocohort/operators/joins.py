@@ -1,8 +1,9 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that shuffle little, and stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal, Self
+from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,13 @@ PAIRS_PER_TASK = 250_000
 # Any other key is joined in the ordinary way and holds at most 1/10,000 of the work.
 MAX_HOT_KEYS = 10_000
 
+# The rows of a key filter, of 64 bits each. Whatever the number of keys, it stays within 16 MB.
+FILTER_WORDS = 2**20
+
 JoinType = Literal["inner", "left"]
 
+_SALTS = ["_left_salt", "_right_salt"]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -50,36 +56,96 @@ class Lookup:
         if self.size_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), list(keys), how)
         if rows.isStreaming:
-            return rows.join(self.table, list(keys), how)
+            return shuffle_join(rows, self.table, keys, how)
         return balanced_join(rows, self.table, keys, how)
 
 
+class Salted(NamedTuple):
+    """Two tables in which each pair of rows with equal keys shares exactly one value of ``salts``.
+
+    If no key is hot, there are no salt columns.
+    """
+
+    left: DataFrame
+    right: DataFrame
+    salts: list[str]
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose keys aren't wanted, and none of the others.
+
+    Each wanted key sets one bit in a table of bounded size, which is broadcast. Unwanted keys that
+    happen to share a bit get through, so an exact join has to follow. The keys must have the same
+    types in both tables.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod({digest}, {FILTER_WORDS})", f"shiftleft(1L, int({digest} >>> 58))"
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def shuffle_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinType = "inner"
+) -> DataFrame:
+    """Join without letting Spark broadcast a side.
+
+    Spark takes a side to be as small as its compressed files, however often its rows have been
+    repeated since.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinType = "inner"
 ) -> DataFrame:
-    """Join on keys, with the work of each hot key shared among tasks.
+    """Join rows to a table with few rows per key, sharing each hot key's rows among tasks.
 
-    The keys of both sides are read twice, so the sides should be stored or cheap to compute.
+    The left side is read twice, so it should be stored or cheap to compute.
     """
-    left, right, salts = spread_hot_keys(left, right, keys, split_right=how == "inner")
-    return left.join(right, [*keys, *salts], how).drop(*salts)
+    left, right, salts = spread_hot_keys(left, right, keys)
+    return shuffle_join(left, right, [*keys, *salts], how).drop(*salts)
 
 
-def spread_hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Salt both sides so that each pair of rows with equal keys shares exactly one salt.
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both. Both are read twice."""
+    counts = (
+        _sampled_keys(left, keys, "lefts")
+        .unionByName(_sampled_keys(right, keys, "rights"), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.expr("nvl(sum(lefts), 1) AS lefts"), F.expr("nvl(sum(rights), 1) AS rights"))
+    )
+    left, right, salts = _salt(left, right, keys, counts)
+    return shuffle_join(left, right, [*keys, *salts]).drop(*salts)
+
 
-    A hot key's rows are cut into parts on both sides, and each part is copied once for every part
-    of the other side. Unless ``split_right``, every salt sees all the right rows of its key.
-    Returns the two sides and the names of the salt columns, which are none if no key is hot.
+def spread_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Salted:
+    """Cut the left rows of each hot key into parts, and copy its right rows for every part."""
+    counts = (
+        _sampled_keys(left, keys, "lefts")
+        .groupBy(*keys)
+        .agg(F.expr("sum(lefts) AS lefts"), F.expr("1 AS rights"))
+    )
+    return _salt(left, right, keys, counts)
+
+
+def _sampled_keys(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """Enough keys to tell which are hot, each with the number of rows that it stands for.
+
+    The sample only decides how the work is shared. Every row is joined, whatever it holds.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = _hot_keys(left, right, keys, split_right, max_parts=4 * tasks).toArrow()
+    share = min(1.0, 20 / math.sqrt(PAIRS_PER_TASK))
+    return rows.sample(share, seed=0).selectExpr(*keys, f"{1 / share}D AS {weight}")
+
+
+def _salt(left: DataFrame, right: DataFrame, keys: Sequence[str], counts: DataFrame) -> Salted:
+    """Cut both sides of each hot key into parts, and copy a part once per part of the other side."""
+    spark = left.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = _hot_keys(counts, keys, max_parts=4 * tasks).toArrow()
     if not found.num_rows:
-        return left, right, []
-    hot = F.broadcast(left.sparkSession.createDataFrame(found))
-    salts = ["_left_salt", "_right_salt"]
+        return Salted(left, right, [])
+    hot = F.broadcast(spark.createDataFrame(found))
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         # A hash of the row, unlike a random number, is the same when a lost task runs again.
@@ -89,30 +155,24 @@ def spread_hot_keys(
             .withColumn(f"_{own}_salt", F.pmod(F.xxhash64(*rows.columns), _parts(own)))
             .withColumn(f"_{other}_salt", F.explode(F.sequence(F.lit(0), _parts(other) - 1)))
             .drop("_left_parts", "_right_parts")
-            .repartition(tasks, *keys, *salts)
+            .repartition(tasks, *keys, *_SALTS)
         )
 
-    return salted(left, "left", "right"), salted(right, "right", "left"), salts
+    return Salted(salted(left, "left", "right"), salted(right, "right", "left"), _SALTS)
 
 
 def _parts(side: str) -> Column:
     return F.coalesce(F.col(f"_{side}_parts"), F.lit(1))
 
 
-def _hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool, max_parts: int
-) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: Sequence[str], max_parts: int) -> DataFrame:
     """The heaviest keys, with the number of parts per side that copies the fewest rows."""
-    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
-    right_parts = "least(parts, floor(sqrt(parts * rights / lefts)))" if split_right else "1L"
+    right_parts = "greatest(least(parts, floor(sqrt(parts * rights / lefts))), 1)"
     return (
-        sides.groupBy(*keys)
-        .agg(F.expr("count_if(_is_left) AS lefts"), F.expr("count_if(NOT _is_left) AS rights"))
-        .selectExpr("*", "double(lefts) * greatest(rights, 1) AS pairs")
-        .where(f"pairs > {PAIRS_PER_TASK}")
-        .orderBy(F.desc("pairs"))
+        counts.where(f"lefts * rights > {PAIRS_PER_TASK}")
+        .orderBy(F.expr("lefts * rights").desc())
         .limit(MAX_HOT_KEYS)
-        .selectExpr("*", f"least(ceil(pairs / {PAIRS_PER_TASK}), {max_parts}) AS parts")
-        .selectExpr("*", f"greatest({right_parts}, 1) AS _right_parts")
+        .selectExpr("*", f"least(ceil(lefts * rights / {PAIRS_PER_TASK}), {max_parts}) AS parts")
+        .selectExpr("*", f"{right_parts} AS _right_parts")
         .selectExpr(*keys, "ceil(parts / _right_parts) AS _left_parts", "_right_parts")
     )

@@ -1,5 +1,7 @@
 """From raw pixel rows to typed samples on a collection's grid."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +11,24 @@ from aerocohort.functions.numbers import parse_number
 from aerocohort.settings import Collection
 
 
-def located_pixels(pixels: DataFrame, collection: Collection) -> DataFrame:
+def complete_pixels(pixels: DataFrame, bands: Sequence[str]) -> DataFrame:
+    """The pixels that were delivered with some text in each of the bands."""
+    return pixels.where(" AND ".join(f"`{band}` IS NOT NULL" for band in bands))
+
+
+def located_pixels(pixels: DataFrame, bands: Sequence[str]) -> DataFrame:
     """The pixels with a place and a time. Bands become numbers, or null if they hold none."""
     return pixels.where(is_place("longitude", "latitude") & F.isnotnull("time")).withColumns(
-        {band: parse_number(F.col(band)) for band in collection.bands}
+        {band: parse_number(F.col(band)) for band in bands}
     )
 
 
 def usable_pixels(pixels: DataFrame, collection: Collection) -> DataFrame:
-    """The located pixels that were delivered with all their bands.
+    """The pixels that are both complete and located.
 
     Rows are dropped before bands are parsed, so text that is no number only empties its own band.
     """
-    delivered = " AND ".join(f"`{band}` IS NOT NULL" for band in collection.bands)
-    return located_pixels(pixels.where(delivered), collection)
+    return located_pixels(complete_pixels(pixels, collection.bands), collection.bands)
 
 
 def typed_samples(pixels: DataFrame, collection: Collection) -> DataFrame:

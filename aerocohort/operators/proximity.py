@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import CELL, PLACE, arc_of_chord, position
-from aerocohort.operators.joins import balanced_join
+from aerocohort.operators.joins import many_to_many_join, shuffle_join
 from aerocohort.sources.workspace import materialise
 
 OTHER_PLACE = ("other_x", "other_y")
@@ -111,8 +111,9 @@ def cells_around(
         cells = cells.selectExpr("*", f"{blocks} AS _block_{name}")
         others = others.selectExpr("*", f"floor({name} / {side}) AS _block_{name}")
     blocks = [f"_block_{name}" for name in CELL]
+    others = others.withColumnsRenamed({name: f"other_{name}" for name in CELL})
     return (
-        cells.join(others.withColumnsRenamed({n: f"other_{n}" for n in CELL}), [*by, *blocks])
+        shuffle_join(cells, others, [*blocks, *by])
         .where(" AND ".join(f"abs({name} - other_{name}) <= {reach}" for name in CELL))
         .drop(*blocks)
     )
@@ -145,7 +146,7 @@ def _length(components: Sequence[str]) -> str:
 def _pairs(probes: DataFrame, points: DataFrame, radius_m: float, by: Sequence[str]) -> DataFrame:
     chord = F.expr(_length([f"{own} - {other}" for own, other in zip(_POINT, _OTHER_POINT)]))
     return (
-        balanced_join(probes, points, [*by, *_CUBE])
+        many_to_many_join(probes, points, [*by, *_CUBE])
         .where(chord <= F.col("_reach"))
         .withColumn("distance_m", arc_of_chord(chord))
         .where(F.col("distance_m") <= radius_m)

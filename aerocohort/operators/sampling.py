@@ -2,86 +2,133 @@
 
 A lookup is a row with a place (``x``, ``y``) and a ``day``. It matches the pixels in its place's
 cell that are dated from that day on for the collection's period, or at any time if the collection
-is static. To make this an equi-join, time is cut into blocks of one period: a pixel lies in one
-block, and a lookup reaches into at most two. All collections share a single join.
+is static. To make this an equi-join, time is cut into blocks of a few periods: a pixel lies in one
+block, and a lookup reaches into at most two.
+
+All collections share a single join. Their pixels are stacked in one table, where ``grid`` numbers
+the collection and ``band_0``, ``band_1``, ... hold its bands in order. Most imagery lies far from
+any station, so the pixels of cells that no lookup asks for are dropped as they are read.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import CELL, PLACE, cell_degrees, cell_of
-from aerocohort.functions.instants import from_epoch_millis
-from aerocohort.operators.joins import balanced_join
-from aerocohort.operators.pixels import band_numbers, gridded_pixels
+from aerocohort.functions.instants import day_of_epoch_millis, from_epoch_millis
+from aerocohort.operators.joins import balanced_join, many_to_many_join, prefilter
+from aerocohort.operators.pixels import band_numbers, complete_pixels, located_pixels
 from aerocohort.operators.proximity import cells_around
 from aerocohort.settings import Collection
 from aerocohort.sources.inputs import Imagery
 from aerocohort.sources.workspace import materialise
 
-_BLOCK = ("collection", *CELL, "block")
+# Longer blocks repeat fewer lookups, but compare each with more days that don't match.
+PERIODS_PER_BLOCK = 4
+
+_GRID_CELL = (*CELL, "grid")
+_BLOCK = (*_GRID_CELL, "block")
 _IN_PERIOD = "period IS NULL OR datediff(pixel_day, day) BETWEEN 0 AND period - 1"
 
 
-def weighted_lookups(rows: DataFrame, *keys: str) -> DataFrame:
-    """One lookup per key, place and day, with the number of rows behind it as ``weight``."""
-    return rows.groupBy(*keys, *PLACE, "day").agg(F.count("*").alias("weight"))
+def weighted_lookups(rows: DataFrame) -> DataFrame:
+    """One lookup per place and day, with the number of rows behind it as ``weight``."""
+    return rows.groupBy(*PLACE, "day").agg(F.count("*").alias("weight"))
 
 
 def match_pixel_days(lookups: DataFrame, imagery: Imagery, before: str | None = None) -> DataFrame:
-    """Give each lookup one row per matching cell and day, with ``<band>_sum`` and ``<band>_count``.
+    """Give each stored lookup a row of totals per matching cell and day, and one without ``grid``.
 
     Pixels are summed per cell and day first, so the matches of a lookup are bounded by the periods
-    however many pixels share its cell. ``before`` names a date column of the lookups from which on
-    no pixel matches. A lookup without matches keeps one row of nulls.
+    however many pixels share its cell. The totals are ``sum_<n>`` and ``count_<n>`` of each band,
+    and the ``latest_time`` with a number in the leading band. ``before`` names a date column of
+    the lookups from which on no pixel matches.
     """
-    totals = _stack(
-        _daily_totals(pixels, collection, dated=before is not None)
-        for collection, pixels in imagery.items()
+    # A static collection's days are told apart only if they matter.
+    day = "pixel_day" if before else "nvl2(period, pixel_day, NULL) AS pixel_day"
+    slots = range(_most_bands(imagery))
+    totals = (
+        _pixels_asked_for(lookups, imagery)
+        .groupBy(*_BLOCK, F.expr(day))
+        .agg(
+            *(F.expr(f"sum(band_{slot}) AS sum_{slot}") for slot in slots),
+            *(F.expr(f"count(band_{slot}) AS count_{slot}") for slot in slots),
+            F.expr("max(nvl2(band_0, time, NULL)) AS latest_time"),
+        )
     )
-    condition = f"({_IN_PERIOD}) AND pixel_day < {before}" if before else _IN_PERIOD
-    return _left_join(_probes(lookups, imagery), totals, condition)
+    matches = balanced_join(_probes(lookups, imagery), totals, _BLOCK).where(_IN_PERIOD)
+    if before:
+        matches = matches.where(f"pixel_day < {before}")
+    return matches.unionByName(lookups, allowMissingColumns=True)
 
 
 def band_means(collections: Iterable[Collection], weight: str = "1") -> list[Column]:
     """Aggregates over :func:`match_pixel_days`: every ``<band>_mean``, with lookups weighted."""
-    return [
-        F.expr(
-            f"try_divide(sum({weight} * `{band}_sum`), sum({weight} * `{band}_count`))"
-            f" AS `{band}_mean`"
-        )
-        for collection in collections
-        for band in collection.bands
-    ]
+    means = []
+    for band, grid, slot in _band_slots(collections):
+        own_weight = f"IF(grid = {grid}, double({weight}), NULL)"
+        total, count = f"sum({own_weight} * sum_{slot})", f"sum({own_weight} * count_{slot})"
+        means.append(F.expr(f"try_divide({total}, {count}) AS `{band}_mean`"))
+    return means
 
 
 def with_band_means(lookups: DataFrame, imagery: Imagery) -> DataFrame:
     """Add every ``<band>_mean`` to distinct lookups; null where no pixel has a number."""
-    return match_pixel_days(lookups, imagery).groupBy(*lookups.columns).agg(*band_means(imagery))
+    # A lookup's few matches lie in different tasks, so summing before the shuffle would be wasted.
+    matches = match_pixel_days(materialise(lookups), imagery).repartition(*PLACE, "day")
+    return matches.groupBy(*lookups.columns).agg(*band_means(imagery))
 
 
 def raw_samples(lookups: DataFrame, imagery: Imagery) -> DataFrame:
     """One row per lookup and matching pixel, with the bands of other collections null."""
     lookups = materialise(lookups)
-    samples = _stack(_blocked(pixels, collection) for collection, pixels in imagery.items())
     # The number tells copies of a pixel apart, so that a hot cell's copies spread over tasks.
-    numbered = samples.withColumn("_number", F.monotonically_increasing_id())
+    pixels = _pixels_asked_for(lookups, imagery).withColumn("_copy", F.monotonically_increasing_id())
     return (
-        balanced_join(_probes(lookups, imagery), numbered, _BLOCK)
+        many_to_many_join(_probes(lookups, imagery), pixels.drop("period"), _BLOCK)
         .where(_IN_PERIOD)
         .select(
             *lookups.columns,
-            "collection",
+            _collection_name(imagery),
             "longitude",
             "latitude",
             from_epoch_millis(F.col("time")).alias("datetime"),
-            *(band for collection in imagery for band in collection.bands),
+            *(
+                F.expr(f"IF(grid = {grid}, band_{slot}, NULL) AS `{band}`")
+                for band, grid, slot in _band_slots(imagery)
+            ),
         )
     )
 
 
+def coverage(lookups: DataFrame, imagery: Imagery) -> DataFrame:
+    """The ``weight`` of stored lookups per ``collection``, ``day`` and ``outcome``.
+
+    A lookup is ``covered`` if a pixel matches it, ``other_time`` if its cell has pixels only at
+    other times, and ``no_pixel`` if its cell has none. Lookups and pixels are first merged into
+    one row per cell and day, so the calendar bounds the window over each cell.
+    """
+    asked = _on_grids(lookups, imagery).select(*_GRID_CELL, "period", "day", "weight")
+    imaged = _pixels_asked_for(lookups, imagery).selectExpr(
+        *_GRID_CELL, "period", "pixel_day AS day", "pixel_day AS imaged_on"
+    )
+    cell = Window.partitionBy(*_GRID_CELL)
+    outcome = f"""CASE WHEN first_image IS NULL THEN 'no_pixel'
+                       WHEN {_IN_PERIOD} THEN 'covered' ELSE 'other_time' END AS outcome"""
+    return (
+        asked.unionByName(imaged, allowMissingColumns=True)
+        .groupBy(*_GRID_CELL, "period", "day")
+        .agg(F.sum("weight").alias("weight"), F.min("imaged_on").alias("imaged_on"))
+        .withColumn("pixel_day", F.min("imaged_on").over(cell.orderBy(F.desc("day"))))
+        .withColumn("first_image", F.min("imaged_on").over(cell))
+        .where("weight IS NOT NULL")
+        .groupBy(_collection_name(imagery), "day", F.expr(outcome))
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
 def with_nearest_clear(
     lookups: DataFrame, pixels: DataFrame, collection: Collection, reach: int
 ) -> DataFrame:
@@ -91,7 +138,7 @@ def with_nearest_clear(
     in the leading band, and ties go to the least of these in turn.
     """
     keys = [*CELL, "day"]
-    lookups = lookups.withColumns(cell_of(collection.resolution_m))
+    lookups = materialise(lookups).withColumns(cell_of(collection.resolution_m))
     clear = band_numbers(pixels, collection).groupBy(*keys).agg(F.avg("value").alias("value"))
     offset = " + ".join(f"(other_{name} - {name}) * (other_{name} - {name})" for name in CELL)
     choice = f"""min(struct(int({offset}) AS squared_offset,
@@ -101,100 +148,77 @@ def with_nearest_clear(
         .groupBy(*keys)
         .agg(F.expr(choice).alias("clear"))
     )
-    return lookups.join(chosen, keys, "left").drop(*CELL)
-
-
-def coverage(lookups: DataFrame, imagery: Imagery, keys: Sequence[str]) -> DataFrame:
-    """Per key and collection, the ``weight`` of the lookups in each of three classes.
-
-    A lookup is ``covered`` if a pixel matches it, ``other_time`` if its cell has pixels only at
-    other times, and ``no_pixel`` if its cell has none.
-    """
-    cell = ["collection", *CELL]
-    imaged = materialise(
-        _stack(_blocked(pixels, collection) for collection, pixels in imagery.items())
-        .select(*_BLOCK, "pixel_day")
-        .distinct()
-    )
-    probes = (
-        _probes(lookups, imagery)
-        .groupBy(*keys, *_BLOCK, "period", "day")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    per_cell = (
-        _left_join(probes, imaged, _IN_PERIOD)
-        .groupBy(*keys, *cell, "day", "weight")
-        .agg(F.expr("count(pixel_day) > 0 AS matched"))
-        .groupBy(*keys, *cell)
-        .agg(F.expr("sum(IF(matched, weight, 0)) AS hits"), F.expr("sum(weight) AS weight"))
-    )
-    return (
-        per_cell.join(imaged.groupBy(*cell).agg(F.lit(True).alias("imaged")), cell, "left")
-        .groupBy(*keys, "collection")
-        .agg(
-            F.expr("sum(hits) AS covered"),
-            F.expr("sum(IF(imaged, weight - hits, 0)) AS other_time"),
-            F.expr("sum(IF(imaged, 0, weight)) AS no_pixel"),
-            F.expr("sum(hits) / sum(weight) AS covered_share"),
+    return balanced_join(lookups, chosen, keys, "left").drop(*CELL)
+
+
+def _pixels_asked_for(lookups: DataFrame, imagery: Imagery) -> DataFrame:
+    """The usable pixels in the lookups' cells, and a few others, with the keys of their blocks."""
+    slots = [f"band_{slot}" for slot in range(_most_bands(imagery))]
+    layers = []
+    for grid, (collection, pixels) in enumerate(imagery.items()):
+        texts = dict.fromkeys(slots, "string(NULL)")
+        texts |= {slot: f"`{band}`" for slot, band in zip(slots, collection.bands)}
+        layers.append(
+            complete_pixels(pixels, collection.bands).selectExpr(
+                *_grid_constants(grid, collection),
+                "longitude",
+                "latitude",
+                "time",
+                *(f"{text} AS {slot}" for slot, text in texts.items()),
+            )
+        )
+    stacked = (
+        located_pixels(reduce(DataFrame.union, layers), slots)
+        .withColumn("pixel_day", day_of_epoch_millis(F.col("time")))
+        .selectExpr(
+            *_cell("longitude", "latitude"),
+            f"{_block('unix_date(pixel_day)')} AS block",
+            "* EXCEPT (side)",
         )
     )
+    return prefilter(stacked, _on_grids(lookups, imagery), _GRID_CELL)
+
+
+def _on_grids(lookups: DataFrame, collections: Iterable[Collection]) -> DataFrame:
+    """Repeat each lookup for every collection, with its cell in that collection's grid."""
+    grids = (f"struct({', '.join(_grid_constants(*grid))})" for grid in enumerate(collections))
+    repeated = lookups.selectExpr("*", f"inline(array({', '.join(grids)}))")
+    return repeated.selectExpr("*", *_cell(*PLACE))
 
 
 def _probes(lookups: DataFrame, collections: Iterable[Collection]) -> DataFrame:
     """Repeat each lookup for every collection and time block that it reaches into."""
-    grids = ", ".join(
-        f"('{item.name}' AS collection, {cell_degrees(item.resolution_m)!r}D AS side,"
-        f" int({item.period_days or 'NULL'}) AS period)"
-        for item in collections
-    )
-    blocks = f"sequence({_block('unix_date(day)')}, {_block('unix_date(day) + period - 1')})"
-    return lookups.selectExpr("*", f"inline(array({grids}))").selectExpr(
-        "*",
-        "floor(x / side) AS cell_x",
-        "floor(y / side) AS cell_y",
-        f"explode({blocks}) AS block",
-    )
+    first, last = _block("unix_date(day)"), _block("unix_date(day) + period - 1")
+    blocks = f"explode(sequence({first}, {last})) AS block"
+    return _on_grids(lookups, collections).selectExpr("* EXCEPT (side)", blocks)
 
 
-def _block(day_number: str, period: int | str = "period") -> str:
-    return f"nvl(floor(({day_number}) / {period}), 0)"
+def _grid_constants(grid: int, collection: Collection) -> list[str]:
+    return [
+        f"{grid} AS grid",
+        f"{cell_degrees(collection.resolution_m)!r}D AS side",
+        f"int({collection.period_days or 'NULL'}) AS period",
+    ]
 
 
-def _blocked(pixels: DataFrame, collection: Collection) -> DataFrame:
-    """A collection's usable pixels with the keys that probes look them up by."""
-    return gridded_pixels(pixels, collection).selectExpr(
-        f"'{collection.name}' AS collection",
-        *CELL,
-        f"{_block('unix_date(day)', collection.period_days or 'NULL')} AS block",
-        "day AS pixel_day",
-        "longitude",
-        "latitude",
-        "time",
-        *(f"`{band}`" for band in collection.bands),
-    )
+def _cell(x: str, y: str) -> list[str]:
+    return [f"floor({x} / side) AS cell_x", f"floor({y} / side) AS cell_y"]
 
 
-def _daily_totals(pixels: DataFrame, collection: Collection, dated: bool) -> DataFrame:
-    """Band totals per cell and day. A static collection keeps its days only if they are needed."""
-    day = "pixel_day" if collection.period_days or dated else "date(NULL)"
-    return (
-        _blocked(pixels, collection)
-        .groupBy(*_BLOCK, F.expr(day).alias("pixel_day"))
-        .agg(
-            *(F.expr(f"sum(`{band}`) AS `{band}_sum`") for band in collection.bands),
-            *(F.expr(f"double(count(`{band}`)) AS `{band}_count`") for band in collection.bands),
-            F.expr(f"max(nvl2(`{collection.bands[0]}`, time, NULL)) AS latest_time"),
-        )
-    )
+def _block(day_number: str) -> str:
+    return f"nvl(floor(({day_number}) / ({PERIODS_PER_BLOCK} * period)), 0)"
+
+
+def _collection_name(collections: Iterable[Collection]) -> Column:
+    return F.get(F.lit([item.name for item in collections]), "grid").alias("collection")
 
 
-def _left_join(probes: DataFrame, pixels: DataFrame, condition: str) -> DataFrame:
-    renamed = {name: f"_pixel_{name}" for name in _BLOCK}
-    same_block = " AND ".join(f"{name} = {other}" for name, other in renamed.items())
-    return probes.join(
-        pixels.withColumnsRenamed(renamed), F.expr(f"{same_block} AND ({condition})"), "left"
-    ).drop(*renamed.values())
+def _most_bands(collections: Iterable[Collection]) -> int:
+    return max(len(collection.bands) for collection in collections)
 
 
-def _stack(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+def _band_slots(collections: Iterable[Collection]) -> Iterator[tuple[str, int, int]]:
+    """Each band's name, the number of its collection, and its position among that one's bands."""
+    for grid, collection in enumerate(collections):
+        for slot, band in enumerate(collection.bands):
+            yield band, grid, slot

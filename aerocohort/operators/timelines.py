@@ -95,7 +95,7 @@ def interpolate(
 
     Both tables hold an ``instant``, and a key has one observation per instant. The quantities are
     null unless there is an observation within reach on both sides, or at the instant itself.
-    Both tables are read twice.
+    The rows are read twice.
     """
     columns = rows.columns
     micros = "unix_micros(instant)"
@@ -107,7 +107,7 @@ def interpolate(
         f"explode(sequence({first}, {last})) AS _day",
         f"struct({micros} AS _at, {', '.join(quantities)}) AS _seen",
     )
-    rows, observations, salts = spread_hot_keys(rows, observations, [*keys, "_day"], False)
+    rows, observations, salts = spread_hot_keys(rows, observations, [*keys, "_day"])
     group = Window.partitionBy(*keys, "_day", *salts).rowsBetween(Window.unboundedPreceding, 0)
     latest, seen_first = F.last("_seen", ignorenulls=True), F.isnull("_seen")
     weight = f"""IF(_at - _before._at <= {reach_micros} AND _after._at - _at <= {reach_micros},

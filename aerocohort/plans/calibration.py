@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import CELL, PLACE, cell_columns, on_globe
-from aerocohort.functions.instants import HOUR_MICROS, parse_local_instant, slot_number, written_hour
+from aerocohort.functions.instants import (
+    HOUR_MICROS,
+    parse_local_instant,
+    slot_number,
+    written_hour,
+)
 from aerocohort.models.clusters import cluster_profiles
 from aerocohort.models.encoders import location_axes, with_rotated_place
 from aerocohort.models.gains import relative_gains

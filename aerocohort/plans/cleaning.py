@@ -1,23 +1,26 @@
 """Filtering and cleaning readings, as a whole or one step at a time."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import PLACE
 from aerocohort.functions.instants import parse_instant, parse_local_instant
 from aerocohort.operators import cleaning
 from aerocohort.operators.filters import apply_filters, numeric_value
+from aerocohort.operators.parsing import typed_readings
 from aerocohort.settings import DEFAULTS, TARGET_POLLUTANT, FilterSettings, Settings
 from aerocohort.sources.inputs import Inputs
 
 # A study of all particle sizes in three cities, which keeps extreme values.
-REGIONAL_STUDY = FilterSettings(
-    enabled=("pollutant", "coordinates", "non_negative", "countries", "cities"),
-    pollutant="pm",
-    countries=("XA", "XB"),
-    cities=("Tavrenmoor", "Élzuvane", "Korvassel"),
+REGIONAL_STUDY = Settings(
+    filters=FilterSettings(
+        enabled=("pollutant", "coordinates", "non_negative", "countries", "cities"),
+        pollutant="pm",
+        countries=("XA", "XB"),
+        cities=("Tavrenmoor", "Élzuvane", "Korvassel"),
+    )
 )
 
 
@@ -49,7 +52,7 @@ def filter_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def filter_chain_options(
-    spark: SparkSession, data_dir: str, settings: Settings = replace(DEFAULTS, filters=REGIONAL_STUDY)
+    spark: SparkSession, data_dir: str, settings: Settings = REGIONAL_STUDY
 ) -> DataFrame:
     """Apply a chosen subset of the filters to the text readings, without further checks."""
     kept = apply_filters(Inputs(spark, data_dir).reading_texts(), settings.filters)
@@ -111,23 +114,23 @@ def parse_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = Inputs(spark, data_dir).readings()
     return readings.select(
         "unique_id",
-        parse_instant(cleaning.utc_text(readings)).alias("utc_instant"),
-        parse_local_instant(cleaning.local_text(readings)).alias("local_instant"),
+        parse_instant(F.col("date.utc")).alias("utc_instant"),
+        parse_local_instant(F.col("date.local")).alias("local_instant"),
     )
 
 
 def get_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the printed date of each text reading that has an instant into two timestamps."""
-    timed = cleaning.keep_timed(Inputs(spark, data_dir).reading_texts())
-    return cleaning.with_timestamps(timed).select(
-        "unique_id", "date", "timestamp_utc", "timestamp_local"
+    timed = cleaning.keep_timed(_typed_beside_text(spark, data_dir, "date"))
+    return cleaning.with_timestamps(timed).selectExpr(
+        "unique_id", "text AS date", "timestamp_utc", "timestamp_local"
     )
 
 
 def extract_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read longitude and latitude from every text reading; null where they are unreadable."""
-    located = cleaning.with_coordinates(Inputs(spark, data_dir).reading_texts())
-    return located.select("unique_id", "coordinates", *PLACE)
+    located = cleaning.with_coordinates(_typed_beside_text(spark, data_dir, "coordinates"))
+    return located.selectExpr("unique_id", "text AS coordinates", *PLACE)
 
 
 def validate_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +147,11 @@ def add_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each archived reading once, however often it was delivered."""
     readings = Inputs(spark, data_dir).readings()
-    date_utc = cleaning.utc_text(readings).alias("date_utc")
+    date_utc = F.col("date.utc").alias("date_utc")
     return cleaning.distinct_readings(readings, date_utc, "location", "parameter", "sourcename")
+
+
+def _typed_beside_text(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the text readings, typed, with its printed form as ``text``."""
+    texts = Inputs(spark, data_dir).reading_texts()
+    return typed_readings(texts.select("unique_id", column, F.col(column).alias("text")))

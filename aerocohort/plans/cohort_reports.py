@@ -71,7 +71,7 @@ def cohort_date_bounds(
     date_column: str = "timestamp_utc",
 ) -> DataFrame:
     """Ask the stored cohorts for the time range that imagery has to cover."""
-    return stored_cohorts(spark, data_dir, settings, cohort_table).agg(
+    return stored_cohorts(spark, data_dir, settings, cohort_table, [date_column]).agg(
         F.min(date_column).alias("first_timestamp"), F.max(date_column).alias("last_timestamp")
     )
 

@@ -82,8 +82,14 @@ def sample_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Report how much of each cohort each collection covers, and why the rest is missing."""
     inputs = Inputs(spark, data_dir)
     readings, windows = cohort_readings(inputs.readings(), settings, *PLACE)
-    lookups = assign_windows(weighted_lookups(readings), windows)
-    return coverage(lookups, inputs.imagery(settings.collections), COHORT_KEY)
+    lookups = materialise(weighted_lookups(readings))
+    outcomes = ["covered", "other_time", "no_pixel"]
+    return (
+        assign_windows(coverage(lookups, inputs.imagery(settings.collections)), windows)
+        .groupBy(*COHORT_KEY, "collection")
+        .agg(*(F.expr(f"sum(IF(outcome = '{name}', weight, 0)) AS {name}") for name in outcomes))
+        .withColumn("covered_share", F.expr("covered / (covered + other_time + no_pixel)"))
+    )
 
 
 def cohort_place_features(
@@ -169,13 +175,8 @@ def weather_at_reading_time(spark: SparkSession, data_dir: str, reach_hours: int
         .groupBy(*CELL, from_epoch_millis(F.col("time")).alias("instant"))
         .agg(*(F.avg(band).alias(name) for name, band in _WEATHER_QUANTITIES.items()))
     )
-    weather = interpolate(
-        materialise(readings),
-        materialise(observations),
-        CELL,
-        list(_WEATHER_QUANTITIES),
-        reach_hours * HOUR_MICROS,
-    )
+    quantities, reach = list(_WEATHER_QUANTITIES), reach_hours * HOUR_MICROS
+    weather = interpolate(materialise(readings), observations, CELL, quantities, reach)
     return weather.selectExpr("unique_id", "temperature", "hypot(east, north) AS wind_speed")
 
 

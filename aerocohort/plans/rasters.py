@@ -62,7 +62,8 @@ def aod_monthly_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 def aod_weather_regrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the fine aerosol pixels onto the coarse weather grid, and align the two by day."""
     inputs, keys = Inputs(spark, data_dir), [*CELL, "day"]
-    aerosol = on_grid(located_pixels(inputs.pixels(AOD), AOD), WEATHER.resolution_m).selectExpr(
+    fine = located_pixels(inputs.pixels(AOD), AOD.bands)
+    aerosol = on_grid(fine, WEATHER.resolution_m).selectExpr(
         *keys, "true AS is_aerosol", "optical_depth_047 AS aod"
     )
     weather = gridded_pixels(inputs.pixels(WEATHER), WEATHER).selectExpr(
@@ -82,7 +83,7 @@ def aod_weather_regrid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aod_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the cloud holes in the daily aerosol grid from their edges inward."""
-    pixels = located_pixels(Inputs(spark, data_dir).pixels(AOD), AOD)
+    pixels = located_pixels(Inputs(spark, data_dir).pixels(AOD), AOD.bands)
     grid = (
         on_grid(pixels, AOD.resolution_m)
         .groupBy(*CELL, "day")

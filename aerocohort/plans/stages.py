@@ -7,13 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocohort.concurrency import side_by_side
 from aerocohort.functions.geo import PLACE
 from aerocohort.operators.cleaning import report_cleaning
-from aerocohort.operators.cohorts import ROW_KEY, build_cohorts, per_window, report_empty_windows
+from aerocohort.operators.cohorts import (
+    ROW_KEY,
+    build_cohorts,
+    cohort_readings,
+    per_window,
+    report_empty_windows,
+)
 from aerocohort.operators.features import model_table, place_features
 from aerocohort.operators.windows import (
     COHORT_KEY,
     TimeWindow,
+    assign_windows,
     find_windows,
     spanned_by,
     windows_frame,
@@ -91,21 +99,19 @@ class Study:
             upstream = table.folders()
         return done
 
-    def store_cohorts(
-        self,
-        windows: Sequence[TimeWindow] | None = None,
-        report: bool = False,
-        load: Load | None = None,
-    ) -> DataFrame:
-        """Replace the cohort table and return its rows. Windows that aren't given are found."""
+    def store_cohorts(self, windows: Sequence[TimeWindow], load: Load | None = None) -> DataFrame:
+        """Replace the cohort table and return its rows.
+
+        What each cleaning step drops, and any window without data, is logged.
+        """
         readings, filters = self.inputs.readings(), self.settings.filters
-        if windows is None:
-            windows = find_windows(readings, self.settings.split)
-        self.cohorts.replace(build_cohorts(readings, windows, filters), load)
+        side_by_side(
+            self.spark,
+            lambda: self.cohorts.replace(build_cohorts(readings, windows, filters), load),
+            lambda: report_cleaning(spanned_by(readings, windows), filters),
+        )
         stored = self.cohorts.read()
-        if report:
-            report_cleaning(spanned_by(readings, windows), filters)
-            report_empty_windows(stored, windows)
+        report_empty_windows(stored, windows)
         return stored
 
     def summary(self) -> DataFrame:
@@ -133,7 +139,7 @@ class Study:
         self.windows.replace(windows_frame(self.spark, windows), load)
 
     def _store_cohorts(self, load: Load) -> None:
-        self.store_cohorts(windows_of(self.windows.read()), report=True, load=load)
+        self.store_cohorts(windows_of(self.windows.read()), load)
 
     def _store_features(self, load: Load) -> None:
         imagery = self.inputs.imagery(self.settings.collections)
@@ -142,12 +148,22 @@ class Study:
 
 
 def stored_cohorts(
-    spark: SparkSession, data_dir: str, settings: Settings, cohort_table: str | None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    cohort_table: str | None,
+    columns: Sequence[str] = COHORT_COLUMNS,
 ) -> DataFrame:
-    """The rows of the cohort table at a path. Without a path, one is built and stored first."""
+    """The rows of the cohort table at a path.
+
+    Without a path, a table is built and stored first, with just the ``columns`` that are needed.
+    """
     if cohort_table:
         return StoredTable(spark, cohort_table).read()
-    return Study(spark, data_dir, settings).store_cohorts()
+    study = Study(spark, data_dir, settings)
+    readings, windows = cohort_readings(study.inputs.readings(), settings, *columns)
+    study.cohorts.replace(assign_windows(readings, windows, "cohort"))
+    return study.cohorts.read()
 
 
 def time_splitter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -164,7 +180,8 @@ def cohort_builder(
     What each cleaning step drops, and any window without data, is logged.
     """
     study = Study(spark, data_dir, settings, output)
-    return study.store_cohorts(report=True).select(*COHORT_COLUMNS)
+    windows = find_windows(study.inputs.readings(), settings.split)
+    return study.store_cohorts(windows).select(*COHORT_COLUMNS)
 
 
 def satellite_features(
@@ -174,7 +191,7 @@ def satellite_features(
     cohort_table: str | None = None,
 ) -> DataFrame:
     """Sample every collection at each stored cohort row, and average the bands per place."""
-    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table)
+    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table, PLACE)
     return place_features(cohorts, Inputs(spark, data_dir).imagery(settings.collections))
 
 
@@ -185,7 +202,8 @@ def feature_builder(
     cohort_table: str | None = None,
 ) -> DataFrame:
     """Turn the stored cohorts into the model table: target, chosen columns, codes and imagery."""
-    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table)
+    columns = [*PLACE, *settings.features.columns]
+    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table, columns)
     imagery = Inputs(spark, data_dir).imagery(settings.collections)
     return model_table(cohorts, imagery, settings.features)
 

@@ -80,13 +80,12 @@ class RunningPlaceMeans:
         """Sample a load of pixels. A load whose name was seen before has no effect."""
         if self.totals.holds(Load(name)):
             return
-        band = self.collection.bands[0]
         gained = (
             match_pixel_days(self.lookups.read(), {self.collection: pixels})
             .groupBy(*PLACE)
             .agg(
-                F.expr(f"sum(weight * bigint(zeroifnull(`{band}_count`))) AS samples"),
-                F.expr(f"sum(weight * `{band}_sum`) AS total"),
+                F.expr("sum(weight * zeroifnull(count_0)) AS samples"),
+                F.expr("sum(weight * sum_0) AS total"),
                 F.expr("max(latest_time) AS latest_time"),
             )
         )

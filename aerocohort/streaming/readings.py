@@ -12,7 +12,7 @@ from aerocohort.operators.pixels import band_numbers
 from aerocohort.operators.windows import COHORT_KEY, TimeWindow, assign_windows, spanned_by
 from aerocohort.settings import AOD, DAILY_LIMIT, DEFAULTS, Collection, FilterSettings
 from aerocohort.sources.stored import StoredTable
-from aerocohort.streaming.base import LiveTable, add_batch, add_batches_to, cached
+from aerocohort.streaming.base import LiveTable, add_batch, add_batches_to
 
 
 def _once(valid: DataFrame, *columns: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from aerocohort.functions.geo import cell_degrees
 from aerocohort.settings import COLLECTIONS, Collection
-from aerocohort.sources.schemas import SCHEMAS, pixel_schema, pixel_table
+from aerocohort.sources.schemas import SCHEMAS
 
 TABLES = SCHEMAS | {pixel_table(item): pixel_schema(item) for item in COLLECTIONS}
 
