@@ -73,7 +73,9 @@ def _settings(arguments: argparse.Namespace, defaults: Settings = DEFAULTS) -> S
     def given(*names: str) -> dict:
         return {name: vars(arguments)[name] for name in names if vars(arguments)[name] is not None}
 
-    settings = Settings.from_json(arguments.settings.read_text()) if arguments.settings else defaults
+    settings = defaults
+    if arguments.settings:
+        settings = Settings.from_json(arguments.settings.read_text())
     if arguments.pollutant:
         settings = settings.for_pollutant(arguments.pollutant)
     lists = {name: tuple(items) for name, items in given("enabled", "countries", "cities").items()}

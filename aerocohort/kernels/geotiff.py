@@ -15,6 +15,16 @@ _FIELD_TYPES = {"u1": 2, "<u2": 3, "<u4": 4, "<f8": 12}
 _GEO_KEYS = (1, 1, 0, 3, 1024, 0, 1, 2, 1025, 0, 1, 1, 2048, 0, 1, 4326)
 
 
+def pixels_over(
+    cells: np.ndarray, first_pixel: int, count: int, cells_per_pixel: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Along one axis of a tile, the pixels that the cells span, and the cell under each."""
+    pixels = first_pixel + np.arange(count)
+    under = np.floor((pixels + 0.5) * cells_per_pixel)
+    inside = (under >= cells.min()) & (under <= cells.max())
+    return pixels[inside], under[inside]
+
+
 def paint_tile(
     cell_x: np.ndarray,
     cell_y: np.ndarray,

@@ -1,23 +1,48 @@
-"""Filling the holes of one raster tile from their edges inward."""
+"""Filling the holes of raster tiles from their edges inward."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+TILE_KEY = ("day", "tile_x", "tile_y")
+
+
+def fill_tiles(batches: Iterator[pa.RecordBatch], rings: int) -> Iterator[pa.RecordBatch]:
+    """Fill up to ``rings`` rings of holes in cells that arrive sorted by tile.
+
+    Each cell has a ``column`` and a ``row`` within its tile, both counted from 0. Many small tiles
+    are worked on at once, and a tile that goes on in the next batch waits for it.
+    """
+    waiting = []
+    for batch in batches:
+        cells = pa.Table.from_batches([*waiting, batch])
+        tiles = _tile_numbers(cells)
+        finished = np.searchsorted(tiles, tiles[-1])
+        waiting = cells.slice(finished).to_batches()
+        if finished:
+            yield from _fill_rings(cells.slice(0, finished), rings).to_batches()
+    if waiting:
+        yield from _fill_rings(pa.Table.from_batches(waiting), rings).to_batches()
+
+
+def _tile_numbers(cells: pa.Table) -> np.ndarray:
+    keys = (cells[name].to_numpy() for name in TILE_KEY)
+    opens_tile = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.concatenate([[0], np.cumsum(opens_tile)])
+
 
-def fill_rings(tile: pa.Table, rings: int) -> pa.Table:
-    """Fill up to ``rings`` rings of holes, each with the mean of its known neighbours that day.
+def _fill_rings(cells: pa.Table, rings: int) -> pa.Table:
+    """Give each hole the mean of its known neighbours, ring by ring.
 
-    Returns the tile's cells with ``ring`` added: 0 where the value was known, and null for the
-    holes that weren't reached.
+    Adds ``ring``: 0 where the value was known, and null for the holes that weren't reached.
     """
-    day = tile["day"].cast(pa.int32()).to_numpy()
-    x, y = tile["cell_x"].to_numpy(), tile["cell_y"].to_numpy()
-    # One number per cell and day, with a spare row and column so that neighbours never wrap.
-    x, y = x - x.min() + 1, y - y.min() + 1
+    # One number per cell of every tile, with spare rows and columns so that neighbours never wrap.
+    x, y = cells["column"].to_numpy() + 1, cells["row"].to_numpy() + 1
     width, height = x.max() + 2, y.max() + 2
-    address = (day.astype(np.int64) * width + x) * height + y
+    address = (_tile_numbers(cells) * width + x) * height + y
     order = np.argsort(address)
-    address, value = address[order], tile["value"].to_numpy()[order]
+    address, value = address[order], cells["value"].to_numpy()[order]
 
     steps = np.array([dx * height + dy for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy])
     holes = np.flatnonzero(np.isnan(value))
@@ -36,6 +61,6 @@ def fill_rings(tile: pa.Table, rings: int) -> pa.Table:
         holes, around = holes[~reached], around[~reached]
 
     empty = np.isnan(value)
-    cells = tile.drop_columns("value").take(order)
-    cells = cells.append_column("value", pa.array(value, mask=empty))
-    return cells.append_column("ring", pa.array(ring, mask=empty))
+    filled = cells.drop_columns("value").take(order)
+    filled = filled.append_column("value", pa.array(value, mask=empty))
+    return filled.append_column("ring", pa.array(ring, mask=empty))

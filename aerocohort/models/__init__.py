@@ -1 +1 @@
-"""Models fitted on Spark. Only summaries of a fixed size, or the models themselves, are collected."""
+"""Models fitted on Spark. Only the models and summaries of a fixed size are collected."""

@@ -13,7 +13,7 @@ from aerocohort.operators.windows import IS_TRAINING, SET
 
 
 def location_axes(groups: DataFrame) -> DataFrame:
-    """Each set's mean training place and the two principal axes of its (y, x), if it has two places.
+    """The mean training place and the principal axes of (y, x), for each set with two places.
 
     The first axis has the greater variance. Each axis points so that its larger component is
     positive, or its y component if both are as large.

@@ -1,20 +1,24 @@
 """Random forests that accept missing inputs and carry their own preparation."""
 
+import logging
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocohort.concurrency import in_parallel
 
+log = logging.getLogger(__name__)
+
 # Training rows per task: the least that is worth a task, and the most that one should hold.
 _TASK_ROWS = (4_000, 1_000_000)
 _LARGEST_FLOAT = "3.4E38"
@@ -46,16 +50,7 @@ class TrainingSet:
 
     def fit(self, settings: ForestSettings, classify: bool = False) -> PipelineModel:
         """Train a forest. Missing inputs take their training mean, in training and ever after."""
-        # Single precision hides the last digits, which vary with the order of summation.
-        filled = ", ".join(
-            f"float(greatest(least(nvl(`{name}`, double('{mean or 0}')), {_LARGEST_FLOAT}),"
-            f" -{_LARGEST_FLOAT})) AS `_{name}`"
-            for name, mean in self.input_means.items()
-        )
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"_{n}" for n in self.input_means], outputCol="features"),
-        ]
+        stages = self._preparation()
         estimator = (RandomForestClassifier if classify else RandomForestRegressor)(
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
@@ -69,9 +64,22 @@ class TrainingSet:
         if not classify:
             low, high = self.label_range
             bounded = f"least(greatest(_prediction, {low!r}D), {high!r}D) AS prediction"
-            stages.append(SQLTransformer(statement=f"SELECT *, {bounded} FROM __THIS__"))
+            stages.append(_adding(bounded))
         return PipelineModel(stages)
 
+    def _preparation(self) -> list[Transformer]:
+        """The stages that add the vector of ``features``, and the mean label as ``baseline``."""
+        # Single precision hides the last digits, which vary with the order of summation.
+        filled = (
+            f"float(greatest(least(nvl(`{name}`, double('{mean or 0}')), {_LARGEST_FLOAT}),"
+            f" -{_LARGEST_FLOAT})) AS `_{name}`"
+            for name, mean in self.input_means.items()
+        )
+        return [
+            _adding(f"{self.label_mean!r}D AS baseline", *filled),
+            VectorAssembler(inputCols=[f"_{n}" for n in self.input_means], outputCol="features"),
+        ]
+
     def _in_fixed_order(self) -> DataFrame:
         """The rows in an order that depends on them alone, since bagging goes by position."""
         least, most = _TASK_ROWS
@@ -114,38 +122,47 @@ def training_sets(
     }
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add a forest's ``prediction``: the value, or for a classifier the chance of label 1."""
-    scored = model.transform(rows)
-    if "probability" in scored.columns:
-        chance = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
-        scored = scored.withColumn("prediction", chance)
-    return scored.select(*rows.columns, "prediction")
-
-
-def fit_and_score(
-    sets: dict[int, TrainingSet],
-    rows: DataFrame,
-    group: str,
+def fit_forests(
+    spark: SparkSession,
+    sets: Mapping[int, TrainingSet],
     settings: ForestSettings,
     classify: bool = False,
-) -> tuple[DataFrame, dict[int, PipelineModel]]:
-    """Train a forest per set, side by side, and score each row with the forest of its ``group``.
+) -> dict[int, PipelineModel]:
+    """Train a forest per training set, side by side."""
+    forests = in_parallel(spark, lambda rows: rows.fit(settings, classify), sets.values())
+    return dict(zip(sets, forests))
+
 
-    Returns the rows of the groups that have a set, with ``prediction`` and with the training mean
-    as ``baseline``, and the forests.
+def save_forest(forest: PipelineModel, folder: str) -> str:
+    """Store a forest beside any earlier ones, and return its path."""
+    path = f"{folder}/forest-{uuid.uuid4().hex[:8]}"
+    forest.save(path)
+    log.info("Stored a forest at %s", path)
+    return path
+
+
+def score(forest: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the mean training label as ``baseline``, and the forest's ``prediction``.
+
+    A classifier's prediction is the chance of label 1.
     """
+    scored = forest.transform(rows)
+    if "probability" in scored.columns:
+        chance = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
+        scored = scored.withColumn("prediction", chance)
+    return scored.select(*rows.columns, "baseline", "prediction")
 
-    def run(number: int) -> tuple[DataFrame, PipelineModel]:
-        model = sets[number].fit(settings, classify)
-        own = rows.where(F.col(group) == number)
-        return score(model, own.withColumn("baseline", F.lit(sets[number].label_mean))), model
 
-    results = in_parallel(rows.sparkSession, run, sets)
-    scored = reduce(DataFrame.union, (part for part, _ in results), unscored(rows).where("false"))
-    return scored, {number: model for number, (_, model) in zip(sets, results)}
+def score_by_group(forests: Mapping[int, PipelineModel], rows: DataFrame, group: str) -> DataFrame:
+    """Score stored rows, each with the forest of its ``group``. Rows without one are left out."""
+    parts = (score(forest, rows.where(F.col(group) == key)) for key, forest in forests.items())
+    return reduce(DataFrame.union, parts, unscored(rows).where("false"))
 
 
 def unscored(rows: DataFrame) -> DataFrame:
-    """Rows for which there is no forest, in the columns of :func:`fit_and_score`."""
+    """Rows for which there is no forest, in the columns of :func:`score`."""
     return rows.selectExpr("*", "double(NULL) AS baseline", "double(NULL) AS prediction")
+
+
+def _adding(*columns: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")

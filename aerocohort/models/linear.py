@@ -52,7 +52,10 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         values.union(blank)
         .selectExpr("values", f"inline(array({pairs}))")
         .selectExpr(
-            "i", "j", "nvl2(values[j], values[i], NULL) AS a", "nvl2(values[i], values[j], NULL) AS b"
+            "i",
+            "j",
+            "nvl2(values[j], values[i], NULL) AS a",
+            "nvl2(values[i], values[j], NULL) AS b",
         )
         .groupBy("i", "j")
         .agg(

@@ -36,12 +36,12 @@ def category_codes(rows: DataFrame, features: Sequence[str], *measures: Column)
 def with_codes(
     rows: DataFrame, codes: Lookup, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``<feature>_code`` from a table of ``feature``, ``category`` and ``code``."""
+    """Set ``<feature>_code`` from a table of ``feature``, ``category`` and ``code``."""
     for name in features:
         own = codes.table.where(F.col("feature") == name).select(
             *by, F.col("category").alias("_category"), F.col("code").alias(f"{name}_code")
         )
-        keyed = rows.withColumn("_category", F.col(name).cast("string"))
+        keyed = rows.drop(f"{name}_code").withColumn("_category", F.col(name).cast("string"))
         rows = replace(codes, table=own).attach(keyed, [*by, "_category"]).drop("_category")
     return rows
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from aerocohort.functions.instants import parse_instant
 from aerocohort.operators.cleaning import distinct_readings
+from aerocohort.operators.joins import shuffle_join
 from aerocohort.operators.parsing import parse_once
 from aerocohort.sources.schemas import MEASUREMENT
+from aerocohort.sources.workspace import materialise
 
 IS_SOUND = "status = 'sound'"
 QUARANTINE_COLUMNS = ("message_id", "unique_id", "received_at", "status", "payload")
@@ -25,6 +27,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     The status is ``malformed`` unless the payload is one whole JSON object, else ``bad_value``
     unless its value is a JSON number, else ``bad_date`` unless it has an instant, else ``sound``.
+    The payload of a sound message is no longer needed, and becomes null.
     """
     payload = F.col("payload")
     reading = F.from_json(payload, MEASUREMENT, _STRICT_JSON)
@@ -33,6 +36,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .select(*messages.columns, "_whole", "_reading.*")
         .withColumn("measured_at", parse_instant(F.col("date.utc")))
         .withColumn("status", F.expr(_STATUS))
+        .withColumn("payload", F.when(~F.expr(IS_SOUND), payload))
         .drop("_whole")
     )
 
@@ -54,6 +58,25 @@ def sound_messages(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where(IS_SOUND).drop("payload", "status")
 
 
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """The parsed messages that aren't sound, with their payload and, as ``status``, the reason."""
+    return parsed.where(f"NOT {IS_SOUND}").select(*QUARANTINE_COLUMNS)
+
+
+def winning_messages(messages: DataFrame) -> DataFrame:
+    """Per reading, the sound message received last, and the greatest id among equals."""
+    sound = sound_messages(messages).drop("measured_at")
+    carried = [name for name in sound.columns if name != "unique_id"]
+    newest = F.max_by(F.struct(*carried), F.struct("received_at", "message_id"))
+    return sound.groupBy("unique_id").agg(newest.alias("winner")).select("unique_id", "winner.*")
+
+
+def corrected_readings(readings: DataFrame, messages: DataFrame) -> DataFrame:
+    """The raw readings as the messages leave them, without rewriting the archive."""
+    winners = materialise(winning_messages(messages).select(*readings.columns))
+    return readings.join(winners, "unique_id", "left_anti").unionByName(winners)
+
+
 def opening_archive(readings: DataFrame) -> DataFrame:
     """The distinct readings, with empty columns for the message that may later replace each."""
     return distinct_readings(readings).selectExpr(
@@ -64,22 +87,14 @@ def opening_archive(readings: DataFrame) -> DataFrame:
 def archive_changes(archive: DataFrame, messages: DataFrame) -> DataFrame:
     """The archive rows that a load of messages adds or replaces.
 
-    Per reading, the sound message received last wins, and the greatest id among equals. Messages
-    that don't beat the stored winner change nothing, so loads may repeat or come in any order.
+    Messages that don't beat the stored winner change nothing, so loads may repeat or come in any
+    order. Of the archive, only the ids and the winners' marks are read.
     """
-    carried = [name for name in archive.columns if name not in ("unique_id", "origin")]
-    newest = F.max_by(F.struct(*carried), F.struct("received_at", "message_id"))
-    winners = (
-        sound_messages(messages)
-        .groupBy("unique_id")
-        .agg(newest.alias("winner"))
-        .select("unique_id", "winner.*")
-    )
     stored = archive.selectExpr(
         "unique_id", "origin AS _origin", "struct(received_at, message_id) AS _holder"
     )
     return (
-        winners.join(stored, "unique_id", "left")
+        shuffle_join(winning_messages(messages), stored, ["unique_id"], "left")
         .where("_holder.message_id IS NULL OR struct(received_at, message_id) > _holder")
         .withColumn("origin", F.expr("IF(_origin != 'inserted', 'updated', 'inserted')"))
         .select(*archive.columns)

@@ -2,17 +2,15 @@
 
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import CELL
-from aerocohort.kernels.holes import fill_rings
+from aerocohort.kernels.holes import TILE_KEY, fill_tiles
 from aerocohort.sources.workspace import materialise
 
-# A task gets one tile at a time: at most (128 + 2 × 16)² cells on 64 days.
-TILE_CELLS = 128
-TILE_DAYS = 64
+# A task holds one batch and one tile of one day at a time: at most (512 + 2 × 16)² cells.
+TILE_CELLS = 512
 RINGS_PER_PASS = 16
 
 
@@ -30,7 +28,7 @@ def fill_holes(
     """
     finished, depth = [], 0
     while True:
-        filled = materialise(_fill_tiles(grid, tile_cells, rings))
+        filled = materialise(_fill_once(grid, tile_cells, rings))
         gained = filled.where("ring > 0" if depth else "ring >= 0")
         finished.append(gained.withColumn("ring", F.col("ring") + depth))
         if filled.where(f"ring = {rings}").isEmpty():
@@ -39,21 +37,21 @@ def fill_holes(
         depth += rings
 
 
-def _fill_tiles(grid: DataFrame, tile_cells: int, rings: int) -> DataFrame:
-    columns = [*CELL, "day", "value", "ring"]
-
-    def fill_own_cells(tile: pa.Table) -> pa.Table:
-        filled = fill_rings(tile, rings)
-        return filled.filter(filled["own"]).select(columns)
-
-    for name in CELL:
-        low, high = (f"floor((double({name}) {sign} {rings}) / {tile_cells})" for sign in "-+")
-        grid = grid.selectExpr("*", f"explode(sequence({low}, {high})) AS tile_{name}")
-    own = " AND ".join(f"tile_{name} = floor({name} / {tile_cells})" for name in CELL)
-    return (
-        grid.selectExpr("*", f"{own} AS own", f"floor(unix_date(day) / {TILE_DAYS}) AS tile_days")
-        .groupBy("tile_days", *(f"tile_{name}" for name in CELL))
-        .applyInArrow(
-            fill_own_cells, "cell_x bigint, cell_y bigint, day date, value double, ring int"
+def _fill_once(grid: DataFrame, tile_cells: int, rings: int) -> DataFrame:
+    """One pass: copy each cell into the margins that it lies in, fill, and drop the margins."""
+    for axis, inside in (("x", "column"), ("y", "row")):
+        offset = f"pmod(cell_{axis}, {tile_cells})"
+        low, high = (f"floor(({offset} {sign} {rings}) / {tile_cells})" for sign in "-+")
+        grid = grid.selectExpr("*", f"explode(sequence({low}, {high})) AS step").selectExpr(
+            "* EXCEPT (step)",
+            f"floor(cell_{axis} / {tile_cells}) + step AS tile_{axis}",
+            f"{offset} - step * {tile_cells} + {rings} AS `{inside}`",
         )
+    tiles = grid.repartition(*TILE_KEY).sortWithinPartitions(*TILE_KEY)
+    schema = tiles.drop("value").schema.add("value", "double").add("ring", "integer")
+    own = (rings, rings + tile_cells - 1)
+    return (
+        tiles.mapInArrow(lambda batches: fill_tiles(batches, rings), schema)
+        .where(F.col("column").between(*own) & F.col("row").between(*own))
+        .select(*CELL, "day", "value", "ring")
     )

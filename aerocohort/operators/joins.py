@@ -1,13 +1,14 @@
-"""Equi-joins that shuffle little, and stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that shuffle little, and stay balanced when one key holds many of the rows."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerocohort.session import shuffle_partitions
 from aerocohort.sources.workspace import materialise
 
 # The most that a lookup table may take in memory and still be broadcast.
@@ -20,8 +21,8 @@ PAIRS_PER_TASK = 250_000
 # Any other key is joined in the ordinary way and holds at most 1/10,000 of the work.
 MAX_HOT_KEYS = 10_000
 
-# The rows of a key filter, of 64 bits each. Whatever the number of keys, it stays within 16 MB.
-FILTER_WORDS = 2**20
+# The rows of a key filter, of 64 bits each. Whatever the number of keys, it stays within 4 MB.
+FILTER_WORDS = 2**18
 
 JoinType = Literal["inner", "left"]
 
@@ -49,16 +50,17 @@ class Lookup:
         return cls(stored, stored.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0])
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: JoinType = "left") -> DataFrame:
-        """Join the table to rows: by broadcast if it is small, else with hot keys spread.
-
-        A stream cannot be counted ahead, but its batches are bounded, so it joins unsalted.
-        """
+        """Join the table to rows: by broadcast if it is small, else with hot keys spread."""
         if self.size_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        if rows.isStreaming:
-            return shuffle_join(rows, self.table, keys, how)
         return balanced_join(rows, self.table, keys, how)
 
+    def narrowed_to(self, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """The lookup for rows that use few of its keys; it spares a large one its shuffle."""
+        if self.size_bytes <= BROADCAST_BYTES:
+            return self
+        return replace(self, table=prefilter(self.table, rows, keys))
+
 
 class Salted(NamedTuple):
     """Two tables in which each pair of rows with equal keys shares exactly one value of ``salts``.
@@ -139,9 +141,9 @@ def _sampled_keys(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFram
 
 
 def _salt(left: DataFrame, right: DataFrame, keys: Sequence[str], counts: DataFrame) -> Salted:
-    """Cut both sides of each hot key into parts, and copy a part once per part of the other side."""
+    """Cut both sides of each hot key into parts, and copy each for every part of the other."""
     spark = left.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     found = _hot_keys(counts, keys, max_parts=4 * tasks).toArrow()
     if not found.num_rows:
         return Salted(left, right, [])

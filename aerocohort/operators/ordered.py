@@ -11,8 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerocohort.session import shuffle_partitions
 from aerocohort.sources.workspace import materialise
 
+# A window over a group of up to this many rows is left to one task.
+ROWS_PER_WINDOW = 200_000
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]
@@ -20,23 +24,25 @@ def running_totals(
     """Add up counts within each group, in an order that has no ties within the group.
 
     For each count column this adds ``<name>_through``, the sum up to and including the row, and
-    ``<name>_total``, the sum over the whole group.
+    ``<name>_total``, the sum over the whole group. Groups are measured first, and sliced only if
+    one of them is large.
     """
+    rows = materialise(rows)
+    if rows.groupBy(*keys).count().where(f"count > {ROWS_PER_WINDOW}").isEmpty():
+        return _with_totals(rows, keys, order, counts)
     sliced = materialise(_sliced(rows, [*keys, order]))
     slice_sums = sliced.groupBy("_slice", *keys).agg(*(F.sum(n).alias(n) for n in counts))
-    across, within = Window.partitionBy(*keys), Window.partitionBy("_slice", *keys)
-    carried, totals = {}, {}
+    across = Window.partitionBy(*keys)
+    carried, completed = {}, {}
     for name in counts:
-        own, total = F.col(name), F.sum(name)
-        carried[f"_{name}_before"] = total.over(across.orderBy("_slice")) - own
-        carried[f"_{name}_elsewhere"] = total.over(across) - own
-        totals[f"{name}_through"] = total.over(within.orderBy(order)) + F.zeroifnull(
-            f"_{name}_before"
-        )
-        totals[f"{name}_total"] = total.over(within) + F.zeroifnull(f"_{name}_elsewhere")
+        spans = {f"{name}_through": across.orderBy("_slice"), f"{name}_total": across}
+        for total, slices in spans.items():
+            carried[f"_others_{total}"] = F.sum(name).over(slices) - F.col(name)
+            completed[total] = F.col(total) + F.zeroifnull(f"_others_{total}")
+    within_slices = _with_totals(_task_per_slice(sliced), ["_slice", *keys], order, counts)
     return (
-        _with_carried(sliced, slice_sums, keys, carried)
-        .withColumns(totals)
+        _with_carried(within_slices, slice_sums, keys, carried)
+        .withColumns(completed)
         .drop("_slice", *carried)
     )
 
@@ -92,22 +98,40 @@ def value_runs(
     )
 
 
+def _with_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]
+) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    ends = {"through": Window.currentRow, "total": Window.unboundedFollowing}
+    return rows.withColumns(
+        {
+            f"{name}_{kind}": F.sum(name).over(ordered.rowsBetween(Window.unboundedPreceding, end))
+            for name in counts
+            for kind, end in ends.items()
+        }
+    )
+
+
 def _run_pieces(
     readings: DataFrame, keys: Sequence[str], values: Sequence[str], min_length: int
 ) -> DataFrame:
     """The runs within each slice. Short ones stay only where they may go on in another slice."""
     order = ["measured_at", "unique_id"]
-    within = Window.partitionBy("_slice", *keys).orderBy(*order)
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     value = F.struct(*values)
+    marked = _task_per_slice(_sliced(readings, [*keys, *order])).withColumns(
+        {
+            "opens": ~F.lag(value).over(within).eqNullSafe(value),
+            "closes": ~F.lead(value).over(within).eqNullSafe(value),
+            "next_at": F.lead("measured_at").over(within),
+        }
+    )
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_border = "piece = 1 OR next_at IS NULL"
+    # Most runs are a single reading, and are cheaper to drop before they are grouped.
     return (
-        _sliced(readings, [*keys, *order])
-        .withColumns(
-            {
-                "opens": ~F.lag(value).over(within).eqNullSafe(value),
-                "next_at": F.lead("measured_at").over(within),
-            }
-        )
-        .withColumn("piece", F.count_if("opens").over(within))
+        marked.withColumn("piece", F.count_if("opens").over(so_far))
+        .where(f"{min_length} <= 1 OR NOT (opens AND closes) OR {at_border}")
         .groupBy("_slice", *keys, "piece", *values)
         .agg(
             F.expr("count(*) AS reading_count"),
@@ -116,7 +140,7 @@ def _run_pieces(
             F.expr("max(measured_at) AS last_at"),
             F.expr("IF(count(next_at) = count(*), max(next_at), NULL) AS next_at"),
         )
-        .where(f"reading_count >= {min_length} OR piece = 1 OR next_at IS NULL")
+        .where(f"reading_count >= {min_length} OR {at_border}")
     )
 
 
@@ -125,6 +149,11 @@ def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Keep the slices apart for a window. Hashing their numbers would put several in one task."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+
+
 def _with_carried(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], carried: dict[str, Column]
 ) -> DataFrame:

@@ -25,7 +25,7 @@ def typed_readings(readings: DataFrame) -> DataFrame:
     Text that cannot be read gives null numbers and empty clocks; it never fails the run.
     """
     parsers = {"date": _parse_date, "value": parse_number, "coordinates": _parse_coordinates}
-    parsed = {name: parse(F.col(name)) for name, parse in parsers.items() if is_text(readings, name)}
+    parsed = {name: parsers[name](F.col(name)) for name in parsers if is_text(readings, name)}
     return parse_once(readings, parsed) if parsed else readings
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import CELL, PLACE, arc_of_chord, position
-from aerocohort.operators.joins import many_to_many_join, shuffle_join
+from aerocohort.operators.joins import balanced_join, many_to_many_join, shuffle_join
 from aerocohort.sources.workspace import materialise
 
 OTHER_PLACE = ("other_x", "other_y")
@@ -67,7 +67,7 @@ def nearest(
     The search is exact, yet no place is compared with a whole crowd: a crowded cube is cut into
     smaller ones, and a place goes on only into those that can still hold one of its nearest.
     """
-    side, keys = 2 * radius_m, [*by, *_CUBE]
+    side, keys = _REFINEMENT * radius_m, [*by, *_CUBE]
     probes, points = _probes(places, radius_m, side), _in_cubes(_as_points(others), side)
     found = []
     while side > _SLACK_M:
@@ -175,7 +175,7 @@ def _descend(
     place = Window.partitionBy(*by, *PLACE)
     enough = F.sum("_held").over(place.orderBy("_far")) >= needed
     return (
-        probes.join(boxes, [*by, *_CUBE])
+        balanced_join(probes, boxes, [*by, *_CUBE])
         .withColumns({"_near": F.expr(near), "_far": F.expr(far)})
         .where("_near <= _reach")
         .withColumn("_bound", F.when(enough, F.col("_far") + _SLACK_M))

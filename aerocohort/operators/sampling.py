@@ -85,7 +85,8 @@ def raw_samples(lookups: DataFrame, imagery: Imagery) -> DataFrame:
     """One row per lookup and matching pixel, with the bands of other collections null."""
     lookups = materialise(lookups)
     # The number tells copies of a pixel apart, so that a hot cell's copies spread over tasks.
-    pixels = _pixels_asked_for(lookups, imagery).withColumn("_copy", F.monotonically_increasing_id())
+    number = F.monotonically_increasing_id()
+    pixels = _pixels_asked_for(lookups, imagery).withColumn("_number", number)
     return (
         many_to_many_join(_probes(lookups, imagery), pixels.drop("period"), _BLOCK)
         .where(_IN_PERIOD)

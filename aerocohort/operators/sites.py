@@ -104,4 +104,5 @@ def _links(points: DataFrame, cubes: DataFrame, link_m: float) -> DataFrame:
     )
     asking = balanced_join(points, close.where("NOT linked").select(*_LINK), ["node"])
     answers = nearest(asking, as_other(points, "node"), 1, link_m, by=["other_node"])
-    return materialise(close.where("linked").select(*_LINK).union(answers.select(*_LINK).distinct()))
+    links = close.where("linked").select(*_LINK).union(answers.select(*_LINK).distinct())
+    return materialise(links)

@@ -77,7 +77,9 @@ def ridge_baseline(
     models = fit_ridges(rows.where(IS_TRAINING), SET, inputs, "value", penalty)
     prediction = F.lit(None).cast("double")
     for number, model in models.items():
-        log.info("Set %d: intercept %g, coefficients %s", number, model.intercept, model.coefficients)
+        log.info(
+            "Set %d: intercept %g, coefficients %s", number, model.intercept, model.coefficients
+        )
         prediction = F.when(F.col(SET) == number, model.prediction()).otherwise(prediction)
     validation = rows.where(IS_VALIDATION).where(F.col(SET).isin(*models))
     return validation.select(SET, *PLACE, "day", "value", prediction.alias("prediction"))
@@ -104,7 +106,8 @@ def sensor_calibration(
     spark: SparkSession, data_dir: str, radius_m: float = 500, min_hours: int = 12
 ) -> DataFrame:
     """Fit the line that turns a cheap sensor's hourly means into those of a monitor beside it."""
-    fixed = Inputs(spark, data_dir).readings().where(f"{IS_FIXED} AND ({IS_CHEAP_SENSOR} OR {IS_MONITOR})")
+    readings = Inputs(spark, data_dir).readings()
+    fixed = readings.where(IS_FIXED).where(f"{IS_CHEAP_SENSOR} OR {IS_MONITOR}")
     hour = slot_number(F.col("measured_at"), HOUR_MICROS).alias("hour")
     hourly = materialise(
         clean_readings(fixed, *PLACE, "sourcetype", hour, "value")
@@ -159,7 +162,8 @@ def daily_rhythm_clusters(
         .agg(F.expr("count(*) AS reading_count"), F.expr(f"array({means}) AS means"))
         .withColumn("level", F.expr(f"aggregate(means, 0D, (sum, mean) -> sum + mean) / {blocks}"))
         .where("level > 0")
-        .selectExpr("location", "reading_count", "transform(means, mean -> mean / level) AS profile")
+        .withColumn("profile", F.expr("transform(means, mean -> mean / level)"))
+        .drop("means", "level")
     )
     return cluster_profiles(profiles, blocks, clusters).select(
         "location", "reading_count", "cluster_id", "distance"

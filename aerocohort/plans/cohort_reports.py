@@ -90,8 +90,9 @@ def multi_pollutant_cohorts(
     readings = Inputs(spark, data_dir).readings()
     windows = find_windows(readings, settings.split, pollutants)
     others = tuple(name for name in settings.filters.enabled if name != "pollutant")
-    cohorts = build_cohorts(readings, windows, replace(settings.filters, enabled=others), "pollutant")
-    path = f"{output_folder(spark, output)}/pollutant_cohorts"
+    filters = replace(settings.filters, enabled=others)
+    cohorts = build_cohorts(readings, windows, filters, "pollutant")
+    path = output_folder(spark, output, "pollutant_cohorts")
     table = StoredTable(spark, path, partition_by=["pollutant"])
     table.replace(cohorts.where("contains(parameter, pollutant)"))
     sizes = (

@@ -5,11 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocohort.concurrency import side_by_side
 from aerocohort.functions.geo import CELL, PLACE, cell_columns
 from aerocohort.functions.instants import HOUR_MICROS, from_epoch_millis
 from aerocohort.operators.cleaning import clean_readings, valid_readings
 from aerocohort.operators.cohorts import cohort_readings
 from aerocohort.operators.features import daily_features, features_per_cohort, grid_features
+from aerocohort.operators.joins import balanced_join, prefilter
 from aerocohort.operators.pixels import band_numbers, gridded_pixels, typed_samples
 from aerocohort.operators.sampling import (
     coverage,
@@ -107,7 +109,7 @@ def daily_place_features(
     """Store the daily modelling table: each place's mean reading beside that day's band means."""
     inputs = Inputs(spark, data_dir)
     imagery = inputs.imagery(settings.collections)
-    table = StoredTable(spark, f"{output_folder(spark, output)}/daily_features")
+    table = StoredTable(spark, output_folder(spark, output, "daily_features"))
     table.replace(daily_features(inputs.readings(), imagery, settings.filters))
     return table.read()
 
@@ -125,8 +127,12 @@ def daily_cohorts(
     spark: SparkSession, data_dir: str, settings: Settings, daily_table: str | None
 ) -> DataFrame:
     """The daily rows, once for every training or validation window that holds their day."""
-    windows = find_windows(Inputs(spark, data_dir).readings(), settings.split)
-    return assign_windows(stored_daily_features(spark, data_dir, settings, daily_table), windows)
+    daily, windows = side_by_side(
+        spark,
+        lambda: stored_daily_features(spark, data_dir, settings, daily_table),
+        lambda: find_windows(Inputs(spark, data_dir).readings(), settings.split),
+    )
+    return assign_windows(daily, windows)
 
 
 def prediction_grid_features(
@@ -146,15 +152,16 @@ def latest_sample_features(
 
     There is one row per collection, for its leading band.
     """
-    inputs, keys = Inputs(spark, data_dir), ["band", *CELL]
+    inputs, keys = Inputs(spark, data_dir), [*CELL, "band"]
     grids, samples = [], []
     for collection, pixels in inputs.imagery(collections).items():
         band = F.lit(collection.bands[0]).alias("band")
         grids.append(F.struct(band, *cell_columns(collection.resolution_m)))
         samples.append(band_numbers(pixels, collection).select(band, "*"))
     lookups = materialise(_place_days(inputs)).select("*", F.inline(F.array(*grids)))
-    latest = latest_before(lookups, reduce(DataFrame.union, samples), keys)
-    return lookups.join(latest, [*keys, "day"], "left").select(
+    asked_for = prefilter(reduce(DataFrame.union, samples), lookups, keys)
+    latest = latest_before(lookups, asked_for, keys)
+    return balanced_join(lookups, latest, [*keys, "day"], "left").select(
         *PLACE,
         "day",
         "band",

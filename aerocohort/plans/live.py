@@ -1,6 +1,7 @@
-"""Backfills of the live tables: each replays stored input as a stream and returns the result.
+"""Backfills of the live tables: each streams the stored input through one and returns its result.
 
-To run one on a real feed, build its class from ``aerocohort.streaming`` and call ``start``.
+A job that is run again with the same ``output`` folder resumes from its checkpoint there. To go on
+with a real feed, build the job's class from ``aerocohort.streaming`` and call ``start``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aerocohort.operators.windows import find_windows
 from aerocohort.settings import AOD, DEFAULTS, LANDCOVER, POPULATION, Settings
 from aerocohort.sources.inputs import Inputs
+from aerocohort.sources.schemas import pixel_table
 from aerocohort.sources.workspace import output_folder
+from aerocohort.streaming.backfill import Backlog, backfill
 from aerocohort.streaming.messages import (
     CleanReadings,
     HourlyMeans,
@@ -17,67 +20,77 @@ from aerocohort.streaming.messages import (
     StaticEnrichment,
 )
 from aerocohort.streaming.readings import CohortRouting, PixelMatches, SlidingAlerts
-from aerocohort.streaming.replay import replay
 
 
 def stream_clean_readings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Clean the feed continuously into a table, each message once."""
-    live = CleanReadings(spark, output_folder(spark, output), settings.filters)
-    return replay(live, Inputs(spark, data_dir).feed())
+    live = CleanReadings(spark, output_folder(spark, output, "clean_readings"), settings.filters)
+    return backfill(live, _feed(Inputs(spark, data_dir)))
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep hourly station means from the feed, setting apart the messages that come too late."""
-    return replay(HourlyMeans(spark, output_folder(spark, output)), Inputs(spark, data_dir).feed())
+    live = HourlyMeans(spark, output_folder(spark, output, "hourly_means"))
+    return backfill(live, _feed(Inputs(spark, data_dir)))
 
 
 def stream_latest_readings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a table of every station's current reading per pollutant."""
-    live = LatestReadings(spark, output_folder(spark, output))
-    return replay(live, Inputs(spark, data_dir).feed())
+    live = LatestReadings(spark, output_folder(spark, output, "latest_readings"))
+    return backfill(live, _feed(Inputs(spark, data_dir)))
 
 
 def stream_static_enrichment(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Attach population and land cover to the feed's readings as they arrive."""
-    inputs = Inputs(spark, data_dir)
-    imagery = inputs.imagery([POPULATION, LANDCOVER])
-    return replay(StaticEnrichment(spark, output_folder(spark, output), imagery), inputs.feed())
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "static_enrichment")
+    live = StaticEnrichment(spark, folder, inputs.imagery([POPULATION, LANDCOVER]))
+    return backfill(live, _feed(inputs))
 
 
 def stream_reporting_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Track each station's spells of unbroken reporting, and the outages between them."""
-    live = ReportingSessions(spark, output_folder(spark, output))
-    return replay(live, Inputs(spark, data_dir).feed())
+    live = ReportingSessions(spark, output_folder(spark, output, "reporting_sessions"))
+    return backfill(live, _feed(Inputs(spark, data_dir)))
 
 
 def stream_cohort_routing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Route arriving readings into the cohorts of fixed windows, and keep their totals current."""
-    readings = Inputs(spark, data_dir).readings()
-    windows = find_windows(readings, settings.split)
-    live = CohortRouting(spark, output_folder(spark, output), windows, settings.filters)
-    return replay(live, readings)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "cohort_routing")
+    windows = find_windows(inputs.readings(), settings.split)
+    return backfill(CohortRouting(spark, folder, windows, settings.filters), _readings(inputs))
 
 
 def stream_sliding_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Raise an alert whenever a station's moving 24-hour mean is too high."""
-    live = SlidingAlerts(spark, output_folder(spark, output))
-    return replay(live, Inputs(spark, data_dir).readings())
+    live = SlidingAlerts(spark, output_folder(spark, output, "sliding_alerts"))
+    return backfill(live, _readings(Inputs(spark, data_dir)))
 
 
 def stream_aod_matching(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match a stream of readings with a stream of aerosol pixels, whichever arrives first."""
     inputs = Inputs(spark, data_dir)
-    live = PixelMatches(spark, output_folder(spark, output), AOD)
-    return replay(live, inputs.readings(), inputs.pixels(AOD))
+    live = PixelMatches(spark, output_folder(spark, output, "aod_matching"), AOD)
+    pixels = Backlog(inputs.path(pixel_table(AOD)), inputs.pixels(AOD).drop("image_id").schema)
+    return backfill(live, _readings(inputs), pixels)
+
+
+def _feed(inputs: Inputs) -> Backlog:
+    return Backlog(inputs.path("reading_feed"), inputs.feed().schema)
+
+
+def _readings(inputs: Inputs) -> Backlog:
+    """The archive, cut down to the columns that filters and live tables use."""
+    used = ("unique_id", "date", "parameter", "location", "value", "city", "country", "coordinates")
+    return Backlog(inputs.path("readings"), inputs.readings().select(*used).schema)

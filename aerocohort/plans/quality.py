@@ -117,7 +117,9 @@ def station_value_outliers(spark: SparkSession, data_dir: str, limit: float = 3.
         .groupBy(*station, F.expr("abs(value - median_value) AS value"))
         .count()
     )
-    spreads = ranked_values(deviations, station).groupBy(*station).agg(quantile(0.5).alias("spread"))
+    spreads = (
+        ranked_values(deviations, station).groupBy(*station).agg(quantile(0.5).alias("spread"))
+    )
     score = f"try_divide(value - median_value, {SD_PER_MAD}D * spread)"
     return (
         Lookup.store(spreads)

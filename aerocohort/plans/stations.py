@@ -7,7 +7,7 @@ from aerocohort.functions.instants import hour_start, parse_local_instant, writt
 from aerocohort.functions.lists import list_entries
 from aerocohort.operators.cleaning import distinct_readings, keep_timed, station_readings
 from aerocohort.operators.filters import apply_filters
-from aerocohort.operators.joins import Lookup
+from aerocohort.operators.joins import balanced_join
 from aerocohort.operators.timelines import trailing_levels
 from aerocohort.settings import DAILY_LIMIT, FilterSettings
 from aerocohort.sources.inputs import Inputs
@@ -48,9 +48,8 @@ def city_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_station_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each clean reading its station's previous level and that of the 24 hours before."""
     readings = materialise(station_readings(Inputs(spark, data_dir).readings(), "measured_at"))
-    levels = Lookup.store(trailing_levels(readings))
-    keys = ["location", "measured_at"]
-    return levels.attach(readings.drop("value"), keys).drop(*keys)
+    keys = ["measured_at", "location"]
+    return balanced_join(readings.drop("value"), trailing_levels(readings), keys).drop(*keys)
 
 
 def hourly_pollutant_table(spark: SparkSession, data_dir: str) -> DataFrame:

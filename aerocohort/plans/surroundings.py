@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from aerocohort.functions.geo import CELL, PLACE, cell_centre, cell_of, on_globe
 from aerocohort.operators.categories import mean_and_country
 from aerocohort.operators.cleaning import IS_FIXED, IS_MONITOR, clean_readings, valid_readings
+from aerocohort.operators.joins import balanced_join
 from aerocohort.operators.pixels import band_numbers
-from aerocohort.operators.proximity import as_other, cells_around, millimetres, nearest, within
+from aerocohort.operators.proximity import (
+    OTHER_PLACE,
+    as_other,
+    cells_around,
+    millimetres,
+    nearest,
+    within,
+)
 from aerocohort.operators.sites import group_into_sites
 from aerocohort.operators.siting import choose_sites
 from aerocohort.settings import LANDCOVER, POPULATION
@@ -41,7 +49,7 @@ def population_buffers(
 def landcover_shares(spark: SparkSession, data_dir: str, reach_cells: int = 5) -> DataFrame:
     """Describe the land around each place by the share of each class."""
     inputs = Inputs(spark, data_dir)
-    places = _places(inputs).withColumns(cell_of(LANDCOVER.resolution_m))
+    places = materialise(_places(inputs)).withColumns(cell_of(LANDCOVER.resolution_m))
     classes = (
         band_numbers(inputs.pixels(LANDCOVER), LANDCOVER)
         .groupBy(*CELL, F.col("value").alias("land_class"))
@@ -56,7 +64,7 @@ def landcover_shares(spark: SparkSession, data_dir: str, reach_cells: int = 5) -
         .withColumn("share", F.col("pixels") / F.sum("pixels").over(cell))
         .withColumn("is_dominant", rank == 1)
     )
-    return places.join(shares, list(CELL)).drop(*CELL)
+    return balanced_join(places, shares, CELL).drop(*CELL)
 
 
 def population_weighted_exposure(
@@ -71,10 +79,10 @@ def population_weighted_exposure(
     readings = clean_readings(inputs.readings().where(IS_FIXED), *PLACE, year, "value", "country")
     stations = materialise(mean_and_country(readings.where(on_globe()), [*PLACE, "year"]))
     cells = materialise(_population(inputs).where("people > 0"))
-    station = F.struct(millimetres("distance_m"), "other_x", "other_y", "value", "country")
+    station = F.struct(millimetres("distance_m"), *PLACE, "value", "country")
     return (
-        within(cells, as_other(stations), radius_m)
-        .groupBy(*PLACE, "people", "year")
+        within(stations, as_other(cells), radius_m)
+        .groupBy(*OTHER_PLACE, "people", "year")
         .agg(F.min(station).alias("station"))
         .groupBy("year", "station.country")
         .agg(

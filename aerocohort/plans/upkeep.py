@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocohort.concurrency import side_by_side
 from aerocohort.functions.geo import PLACE
 from aerocohort.functions.instants import from_epoch_millis, midnight, parse_instant
 from aerocohort.functions.numbers import finite_or_null
@@ -14,10 +15,11 @@ from aerocohort.operators.cleaning import distinct_readings, in_date_range, with
 from aerocohort.operators.cohorts import build_cohorts, cohort_changes, cohort_readings
 from aerocohort.operators.feed import (
     IS_SOUND,
-    QUARANTINE_COLUMNS,
     archive_changes,
+    corrected_readings,
     opening_archive,
     parse_messages,
+    quarantined,
 )
 from aerocohort.operators.sampling import match_pixel_days, weighted_lookups
 from aerocohort.operators.windows import (
@@ -31,7 +33,7 @@ from aerocohort.operators.windows import (
 from aerocohort.plans.stages import Study
 from aerocohort.settings import AOD, DEFAULTS, Collection, Settings
 from aerocohort.sources.inputs import Inputs
-from aerocohort.sources.stored import Load, StoredTable
+from aerocohort.sources.stored import KeyedTable, Load, StoredTable, TotalsTable
 from aerocohort.sources.workspace import materialise, output_folder, small_frame
 
 _CHANGE_COUNTS = ["added", "removed", "changed", "unchanged", "row_count"]
@@ -44,7 +46,7 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/archive", key=["unique_id"])
+        self.table = KeyedTable(spark, f"{folder}/archive", key=["unique_id"])
 
     def open(self, readings: DataFrame) -> None:
         """Store the raw readings, unless the archive is there already."""
@@ -69,7 +71,12 @@ class RunningPlaceMeans:
     def __init__(self, spark: SparkSession, folder: str, collection: Collection = AOD) -> None:
         self.collection = collection
         self.lookups = StoredTable(spark, f"{folder}/{collection.name}_lookups")
-        self.totals = StoredTable(spark, f"{folder}/{collection.name}_place_totals")
+        self.totals = TotalsTable(
+            spark,
+            f"{folder}/{collection.name}_place_totals",
+            key=PLACE,
+            totals={"samples": "sum", "total": "sum", "latest_time": "max"},
+        )
 
     def open(self, cohorts: DataFrame) -> None:
         """Fix the places and days to sample, unless that was done before."""
@@ -80,27 +87,21 @@ class RunningPlaceMeans:
         """Sample a load of pixels. A load whose name was seen before has no effect."""
         if self.totals.holds(Load(name)):
             return
-        gained = (
-            match_pixel_days(self.lookups.read(), {self.collection: pixels})
-            .groupBy(*PLACE)
-            .agg(
-                F.expr("sum(weight * zeroifnull(count_0)) AS samples"),
-                F.expr("sum(weight * sum_0) AS total"),
-                F.expr("max(latest_time) AS latest_time"),
-            )
+        gained = match_pixel_days(self.lookups.read(), {self.collection: pixels}).selectExpr(
+            *PLACE,
+            "weight * zeroifnull(count_0) AS samples",
+            "weight * sum_0 AS total",
+            "latest_time",
         )
         self.totals.add(gained, Load(name))
 
     def read(self) -> DataFrame:
         """Each place's number of samples, their mean and their latest time."""
-        return (
-            self.totals.read()
-            .groupBy(*PLACE)
-            .agg(
-                F.expr("sum(samples) AS samples"),
-                F.expr(f"try_divide(sum(total), sum(samples)) AS `{self.collection.bands[0]}_mean`"),
-                from_epoch_millis(F.max("latest_time")).alias("latest_time"),
-            )
+        return self.totals.read().select(
+            *PLACE,
+            "samples",
+            F.try_divide("total", "samples").alias(f"{self.collection.bands[0]}_mean"),
+            from_epoch_millis(F.col("latest_time")).alias("latest_time"),
         )
 
 
@@ -113,9 +114,15 @@ def feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -
     folder = output_folder(spark, output)
     typed = StoredTable(spark, f"{folder}/messages")
     quarantine = StoredTable(spark, f"{folder}/quarantine")
-    parsed = materialise(parse_messages(Inputs(spark, data_dir).feed().distinct()))
-    _add_unseen(typed, parsed.where(IS_SOUND).drop("payload"))
-    _add_unseen(quarantine, parsed.where(f"NOT {IS_SOUND}").select(*QUARANTINE_COLUMNS))
+    unseen = Inputs(spark, data_dir).feed().distinct()
+    for table in filter(StoredTable.exists, (typed, quarantine)):
+        unseen = unseen.join(table.read(), "message_id", "left_anti")
+    parsed = materialise(parse_messages(unseen))
+    side_by_side(
+        spark,
+        lambda: typed.add(parsed.where(IS_SOUND).drop("payload")),
+        lambda: quarantine.add(quarantined(parsed)),
+    )
     sound = typed.read().selectExpr(
         "message_id",
         "unique_id",
@@ -173,15 +180,11 @@ def cohort_refresh(
     Cohorts that aren't stored yet are first built from the archive alone. New readings move
     every window, so the table is built afresh; the old one stays readable until that is done.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    study = Study(spark, data_dir, settings, folder)
+    study = Study(spark, data_dir, settings, output)
     if not (study.windows.exists() and study.cohorts.exists()):
         study.run("cohorts")
     old_windows, old_cohorts = windows_of(study.windows.read()), study.cohorts.read()
-    archive = Archive(spark, folder)
-    archive.open(inputs.readings())
-    archive.merge(inputs.feed())
-    readings = archive.readings()
+    readings = corrected_readings(study.inputs.readings(), study.inputs.feed())
     new_windows = find_windows(readings, settings.with_split(as_of=new_as_of).split)
     study.cohorts.replace(build_cohorts(readings, new_windows, settings.filters))
     study.windows.replace(windows_frame(spark, new_windows))
@@ -225,7 +228,7 @@ def archive_by_year(
     An archive that is already stored is kept, apart from the years that are written again.
     """
     readings = Inputs(spark, data_dir).readings()
-    path = f"{output_folder(spark, output)}/archive_by_year"
+    path = output_folder(spark, output, "archive_by_year")
     table = StoredTable(spark, path, partition_by=["year"])
     if not table.exists():
         table.replace(with_year(distinct_readings(readings)))
@@ -245,12 +248,6 @@ def archive_by_year(
     )
 
 
-def _add_unseen(table: StoredTable, messages: DataFrame) -> None:
-    if table.exists():
-        messages = messages.join(table.read(), "message_id", "left_anti")
-    table.add(messages)
-
-
 def _loads(
     rows: DataFrame, instant: Column, ends: Sequence[date]
 ) -> Iterator[tuple[str, DataFrame]]:

@@ -10,7 +10,7 @@ from aerocohort.operators.filters import apply_filters
 from aerocohort.settings import FilterSettings
 from aerocohort.sources.inputs import Inputs
 from aerocohort.sources.stored import StoredTable
-from aerocohort.sources.workspace import output_folder
+from aerocohort.sources.workspace import materialise, output_folder
 
 # A quantile is off by at most one ten-thousandth of its group's rows.
 QUANTILE_ACCURACY = 10_000
@@ -44,7 +44,7 @@ def approx_lookup_counts(
 
     Each month's sketches are stored, and the longer periods are merged from those alone.
     """
-    summaries = StoredTable(spark, f"{output_folder(spark, output)}/monthly_lookups")
+    summaries = StoredTable(spark, output_folder(spark, output, "monthly_lookups"))
     # Adding zero turns -0.0 into 0.0, so that equal coordinates have equal hashes.
     place = "x + 0D, y + 0D"
     summaries.replace(
@@ -78,10 +78,8 @@ def heavy_locations(spark: SparkSession, data_dir: str, percent: float = 1) -> D
     sketch.
     """
     named = Inputs(spark, data_dir).readings().where("location IS NOT NULL")
-    total = named.select(F.count("*")).scalar()
-    return (
-        named.groupBy("location")
-        .agg(F.count("*").alias("estimated_rows"))
-        .select("location", total.alias("total_rows"), "estimated_rows")
-        .where(F.col("estimated_rows") * 100 >= F.col("total_rows") * percent)
+    counts = materialise(named.groupBy("location").count())
+    total = counts.select(F.sum("count")).scalar()
+    return counts.where(F.col("count") * 100 >= total * percent).select(
+        "location", total.alias("total_rows"), F.col("count").alias("estimated_rows")
     )

@@ -22,3 +22,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session's shuffles start out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

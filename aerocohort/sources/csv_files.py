@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,7 @@ _WRITING = _DIALECT | {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*")++'
+_QUOTED_FIELD = r'(?<![^,\n])(?:"[^"]*")++'
 
 
 class CsvRecords(NamedTuple):
@@ -31,6 +31,15 @@ class CsvRecords(NamedTuple):
     overlong: DataFrame
 
 
+def with_line_feeds(body: Column) -> Column:
+    """The text of a CSV file with a plain line feed at the end of every row.
+
+    In a file whose rows end in CR LF, Spark also drops the CR of such a pair inside quotes.
+    """
+    unified = F.regexp_replace(body, rf"({_QUOTED_FIELD})|\r(?=\n)", "$1")
+    return F.when(body.contains("\r\n"), unified).otherwise(body)
+
+
 def write_csv(rows: DataFrame, folder: str, **options: str) -> None:
     """Write a new folder of CSV files, each with a header. Null becomes an empty field."""
     rows.write.options(**(_WRITING | options)).csv(folder)

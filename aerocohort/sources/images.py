@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 
 from aerocohort.functions.geo import cell_degrees
 from aerocohort.kernels.files import FolderWriter
-from aerocohort.kernels.geotiff import encode_geotiff, paint_tile
+from aerocohort.kernels.geotiff import encode_geotiff, paint_tile, pixels_over
+from aerocohort.session import shuffle_partitions
 from aerocohort.settings import Collection
 from aerocohort.sources.files import SharedPath
 
 TILE_PIXELS = 1024
 
+_TILE = ("year", "tile_x", "tile_y")
 _INDEX_SCHEMA = (
     "collection string, year bigint, path string, west double, south double, east double, "
     "north double, width bigint, height bigint, data_pixels bigint, file_bytes bigint"
@@ -22,38 +24,47 @@ def write_tiles(cells: DataFrame, collection: Collection, folder: str, scale_m:
     """A plan that writes one GeoTIFF per ``year`` and tile, and gives one row for each file.
 
     ``cells`` holds the collection's bands per year and cell. Each image pixel shows the cell
-    under its centre. A tile covers a fixed area, which bounds what one task holds.
+    under its centre. A tile covers a fixed area, which bounds what one task holds, and its image
+    is cropped to the cells that it has.
     """
-    folder_uri = SharedPath(cells.sparkSession, folder).uri()
+    spark = cells.sparkSession
+    folder_uri = SharedPath(spark, folder).uri()
     name, bands, size = collection.name, collection.bands, TILE_PIXELS
     cells_per_pixel, degrees = scale_m / collection.resolution_m, cell_degrees(scale_m)
 
     def write_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         year, tile_x, tile_y = (part.as_py() for part in key)
-        centres = np.arange(size) + 0.5
-        lines, line_of_row = paint_tile(
-            tile["cell_x"].to_numpy(),
-            tile["cell_y"].to_numpy(),
-            np.column_stack([tile[band].to_numpy() for band in bands]),
-            np.floor((tile_x * size + centres) * cells_per_pixel),
-            np.floor((tile_y * size + centres[::-1]) * cells_per_pixel),
-        )
-        data_pixels = int((~np.isnan(lines)).any(axis=2).sum(axis=1)[line_of_row].sum())
+        cell_x, cell_y = tile["cell_x"].to_numpy(), tile["cell_y"].to_numpy()
+        columns, column_cells = pixels_over(cell_x, tile_x * size, size, cells_per_pixel)
+        rows, row_cells = pixels_over(cell_y, tile_y * size, size, cells_per_pixel)
+        values = np.column_stack([tile[band].to_numpy() for band in bands])
+        lines, line_of_row = paint_tile(cell_x, cell_y, values, column_cells, row_cells[::-1])
+        data_pixels = (~np.isnan(lines)).any(axis=2).sum(axis=1)[line_of_row].sum()
         if not data_pixels:
             return pa.table({})
-        west, north = tile_x * size * degrees, (tile_y + 1) * size * degrees
+        west, north = columns[0] * degrees, (rows[-1] + 1) * degrees
         path = f"{name}/{year}/x{tile_x}_y{tile_y}.tif"
         content = encode_geotiff(lines, line_of_row, bands, (north, west), degrees)
         FolderWriter(folder_uri).put(path, content)
-        entry = {"collection": name, "year": year, "path": f"{folder_uri}/{path}"}
-        entry |= {"west": west, "south": north - size * degrees}
-        entry |= {"east": west + size * degrees, "north": north, "width": size, "height": size}
-        return pa.Table.from_pylist(
-            [entry | {"data_pixels": data_pixels, "file_bytes": len(content)}]
-        )
+        entry = {
+            "collection": name,
+            "year": year,
+            "path": f"{folder_uri}/{path}",
+            "west": west,
+            "south": rows[0] * degrees,
+            "east": (columns[-1] + 1) * degrees,
+            "north": north,
+            "width": len(columns),
+            "height": len(rows),
+            "data_pixels": data_pixels,
+            "file_bytes": len(content),
+        }
+        return pa.Table.from_pylist([entry])
 
     tile_cells = size * cells_per_pixel
     for axis in "xy":
         first, last = (f"floor((cell_{axis} + {edge}) / {tile_cells!r}D)" for edge in (0, 1))
         cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
-    return cells.groupBy("year", "tile_x", "tile_y").applyInArrow(write_tile, _INDEX_SCHEMA)
+    # A few cells make a large image, so Spark must not merge tasks by the size of their input.
+    spread = cells.repartition(shuffle_partitions(spark), *_TILE)
+    return spread.groupBy(*_TILE).applyInArrow(write_tile, _INDEX_SCHEMA)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aerocohort.concurrency import in_parallel
 from aerocohort.settings import COLLECTIONS, Collection
 from aerocohort.sources.files import SharedPath
 from aerocohort.sources.schemas import SCHEMAS, pixel_schema, pixel_table
@@ -24,9 +25,13 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def readings(self) -> DataFrame:
         """The raw archive. Rows that share a ``unique_id`` are copies of each other."""
@@ -42,7 +47,7 @@ class Inputs:
 
     def pixels(self, collection: Collection) -> DataFrame:
         """A collection's raw pixels. Only its selected bands are read."""
-        path = self._path(pixel_table(collection))
+        path = self.path(pixel_table(collection))
         return self.spark.read.schema(pixel_schema(collection)).parquet(path)
 
     def imagery(self, collections: Iterable[Collection] = COLLECTIONS) -> Imagery:
@@ -51,26 +56,22 @@ class Inputs:
 
     def stored_types(self, name: str) -> dict[str, str]:
         """The columns that a table's files really hold; none if the table is missing."""
-        if not SharedPath(self.spark, self._path(name)).exists():
+        if not SharedPath(self.spark, self.path(name)).exists():
             return {}
-        return dict(self.spark.read.parquet(self._path(name)).dtypes)
+        return dict(self.spark.read.parquet(self.path(name)).dtypes)
 
     def check_schemas(self, collections: Iterable[Collection]) -> None:
         """Raise one :class:`SchemaError` for all faults in the archive and the pixel tables."""
         declared = {"readings": SCHEMAS["readings"]}
         declared |= {pixel_table(item): pixel_schema(item) for item in collections}
         faults = []
-        for name, schema in declared.items():
-            stored = self.stored_types(name)
+        for name, stored in zip(declared, in_parallel(self.spark, self.stored_types, declared)):
             if not stored:
                 faults.append(f"table {name} is missing")
                 continue
-            for field in StructType.fromDDL(schema):
+            for field in StructType.fromDDL(declared[name]):
                 wanted, found = field.dataType.simpleString(), stored.get(field.name, "missing")
                 if found != wanted:
                     faults.append(f"{name}.{field.name} should be {wanted} but is {found}")
         if faults:
             raise SchemaError(f"Unusable input in {self.folder}: " + "; ".join(faults))
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from aerocohort.sources.files import SharedPath
 
-# A table that has grown to this many parts is rewritten as one.
-MAX_PARTS = 32
+# Once this many folders stand for equally many writes, they are rewritten as one. A table that a
+# stream adds to thus keeps few folders, and each of its rows is copied only a few times.
+FOLDERS_PER_MERGE = 10
 
 
 class Load(NamedTuple):
@@ -24,12 +25,19 @@ class Load(NamedTuple):
     number: int = 0
 
 
+class _Part(NamedTuple):
+    """A folder, how many writes it stands for, and which of its rows were since replaced."""
+
+    folder: str
+    writes: int
+    replaced_where: list[str]
+
+
 @dataclass
 class _Manifest:
     version: int = 0
     schema: str = ""
-    # Each part's folder, oldest first, with the conditions under which its rows were replaced.
-    parts: dict[str, list[str]] = field(default_factory=dict)
+    parts: list[_Part] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
 
     def holds(self, load: Load | None) -> bool:
@@ -42,25 +50,23 @@ class StoredTable:
     Every write goes to a new folder and counts only once its manifest exists. A write that stops
     halfway leaves the earlier table readable, and a plan may read the table that it replaces.
     Nothing is ever deleted. A table has one writer at a time.
-
-    With a ``key``, added rows take the place of all earlier rows that have the same key.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        rows_per_file: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
-        self.key = list(key)
         self.partition_by = list(partition_by)
+        self.rows_per_file = rows_per_file
         self._known_version = 0
 
     def version(self) -> int:
-        """The number of finished writes."""
+        """The number of the newest manifest, found without listing them all."""
         step = 1
         while step:
             if self._manifest_file(self._known_version + step).exists():
@@ -80,25 +86,14 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders with current rows, oldest first. All others may be expired."""
-        return [f"{self.path}/{part}" for part in self._manifest().parts]
+        return [f"{self.path}/{part.folder}" for part in self._manifest().parts]
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        base, *changes = self._read_parts()
-        if not (self.key and changes):
-            return reduce(DataFrame.unionByName, changes, base)
-        numbered = (part.withColumn("_part", F.lit(n)) for n, part in enumerate(changes))
-        changed = reduce(DataFrame.unionByName, numbered)
-        newest = (
-            changed.withColumn("_newest", F.max("_part").over(Window.partitionBy(*self.key)))
-            .where("_part = _newest")
-            .drop("_part", "_newest")
-        )
-        return newest.unionByName(base.join(changed, self.key, "left_anti"))
-
-    def read_newest(self) -> DataFrame:
-        """The rows of the latest write alone."""
-        return self._read_parts(first=-1)[0]
+        manifest = self._manifest()
+        if not manifest.parts:
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        return self._read_parts(manifest.parts, manifest.schema)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make these rows the whole table."""
@@ -107,55 +102,104 @@ class StoredTable:
     def replace_where(self, rows: DataFrame, condition: str) -> None:
         """Replace the rows that meet a SQL condition, and leave all other files untouched."""
         manifest = self._manifest()
-        for replaced in manifest.parts.values():
-            replaced.append(condition)
-        self._commit(rows.where(condition), manifest, None)
+        for part in manifest.parts:
+            part.replaced_where.append(condition)
+        self._commit(rows.where(condition), manifest)
 
     def add(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Append rows, or upsert them if the table has a key. Only the new rows are written."""
+        """Add rows, unless their load is there already. Only the new rows are written."""
         manifest = self._manifest()
         if manifest.holds(load):
             return
-        if len(manifest.parts) >= MAX_PARTS:
-            self._commit(self.read(), _Manifest(manifest.version, loads=manifest.loads), None)
-            manifest = self._manifest()
         self._commit(rows, manifest, load)
+        while len(newest := manifest.parts[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
+            if newest[0].writes > newest[-1].writes:
+                break
+            del manifest.parts[-FOLDERS_PER_MERGE:]
+            merged = self._read_parts(newest, manifest.schema)
+            self._commit(merged, manifest, writes=sum(part.writes for part in newest))
+
+    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """The rows that a series of writes, oldest first, add up to."""
+        return reduce(DataFrame.union, parts)
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        options = {"maxRecordsPerFile": self.rows_per_file} if self.rows_per_file else {}
+        rows.write.options(**options).partitionBy(self.partition_by).parquet(folder)
 
-    def _commit(self, rows: DataFrame, manifest: _Manifest, load: Load | None) -> None:
+    def _read_files(self, folder: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(folder)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _commit(
+        self, rows: DataFrame, manifest: _Manifest, load: Load | None = None, writes: int = 1
+    ) -> None:
         manifest.version += 1
         folder = f"v{manifest.version:06d}-{uuid.uuid4().hex[:8]}"
         self._write_files(rows, f"{self.path}/{folder}")
         manifest.schema = rows.schema.json()
-        manifest.parts[folder] = []
+        manifest.parts.append(_Part(folder, writes, []))
         if load:
             manifest.loads[load.source] = load.number
         self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
 
-    def _read_parts(self, first: int = 0) -> list[DataFrame]:
-        manifest = self._manifest()
-        if not manifest.parts:
-            raise FileNotFoundError(f"No finished table at {self.path}")
-        schema = StructType.fromJson(json.loads(manifest.schema))
-        parts = []
-        for folder, replaced in list(manifest.parts.items())[first:]:
-            rows = self._read_files(f"{self.path}/{folder}", schema)
-            for condition in replaced:
+    def _read_parts(self, parts: Sequence[_Part], schema_json: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(schema_json))
+        frames = []
+        for part in parts:
+            rows = self._read_files(f"{self.path}/{part.folder}", schema)
+            for condition in part.replaced_where:
                 rows = rows.where(f"({condition}) IS NOT TRUE")
-            parts.append(rows)
-        return parts
-
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(self.partition_by).parquet(folder)
-
-    def _read_files(self, folder: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(folder)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+            frames.append(rows)
+        return self._combine(frames) if len(frames) > 1 else frames[0]
 
     def _manifest(self) -> _Manifest:
         version = self.version()
         if not version:
             return _Manifest()
-        return _Manifest(**json.loads(self._manifest_file(version).read_text()))
+        fields = json.loads(self._manifest_file(version).read_text())
+        return _Manifest(**fields | {"parts": [_Part(*part) for part in fields["parts"]]})
 
     def _manifest_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_manifests/{version:06d}.json")
+
+
+class KeyedTable(StoredTable):
+    """A stored table in which added rows take the place of all earlier rows with their key."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path)
+        self.key = list(key)
+
+    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
+        base, *changes = parts
+        numbered = (part.selectExpr("*", f"{n} AS _part") for n, part in enumerate(changes))
+        changed = reduce(DataFrame.union, numbered)
+        newest = (
+            changed.withColumn("_newest", F.max("_part").over(Window.partitionBy(*self.key)))
+            .where("_part = _newest")
+            .drop("_part", "_newest")
+        )
+        return newest.unionByName(base.join(changed, self.key, "left_anti"))
+
+
+class TotalsTable(StoredTable):
+    """A stored table of totals per key, to which each write contributes a share.
+
+    ``totals`` gives each column's aggregate: ``sum``, ``min`` or ``max``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], totals: Mapping[str, str]
+    ) -> None:
+        super().__init__(spark, path)
+        self.key = list(key)
+        self.totals = totals
+
+    def add(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Total the rows per key, and add that to the table without reading it."""
+        super().add(self._combine([rows]), load)
+
+    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
+        totals = (F.expr(f"{total}({name}) AS {name}") for name, total in self.totals.items())
+        return super()._combine(parts).groupBy(*self.key).agg(*totals)

@@ -36,9 +36,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/aerocohort/{run}/{purpose}-{uuid.uuid4().hex}"
 
 
-def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Where a job stores its tables: the caller's folder, or else a new one."""
-    return chosen.rstrip("/") if chosen else new_folder(spark, "output")
+def output_folder(spark: SparkSession, chosen: str | None, *inside: str) -> str:
+    """Where a job stores its tables: in the caller's folder, or else in a new one."""
+    return "/".join([chosen.rstrip("/") if chosen else new_folder(spark, "output"), *inside])
 
 
 def materialise(frame: DataFrame) -> DataFrame:

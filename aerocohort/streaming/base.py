@@ -1,48 +1,63 @@
-"""What all live tables share: checkpoints, state settings and idempotent sinks."""
+"""What all live tables share: a checkpoint, de-duplication and sinks that take a batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from aerocohort.sources.files import SharedPath
 from aerocohort.sources.stored import Load, StoredTable
 
-# The ids seen so far grow without bound, so state lives in RocksDB and not on the heap, and only
-# each batch's changes to it are checkpointed.
+# The ids seen so far grow without bound, so state lives in RocksDB and not on the heap. Only each
+# batch's changes are checkpointed, and keys aren't counted, which would cost a read per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Stored tables, each with the function that derives its new rows from a batch.
+Sinks = Mapping[StoredTable, Callable[[DataFrame], DataFrame]]
+
 
 class LiveTable(ABC):
-    """Streaming queries and the tables that they maintain in one folder.
+    """A streaming query and the tables that it maintains in one folder.
 
-    The queries may be stopped at any moment. Started again on the same folder, they go on where
-    they were, losing and doubling nothing.
+    The query may be stopped at any moment. Started again on the same folder, it goes on where it
+    was, losing and doubling nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/_checkpoint"
+
+    @abstractmethod
+    def changes(self, *streams: DataFrame) -> DataFrame:
+        """The stream of new and changed rows that the input streams give."""
 
     @abstractmethod
-    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The queries over the given input streams, by name."""
+    def sinks(self) -> Sinks:
+        """The tables that each batch of changes goes to, in the order of writing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result for everything that has been processed so far."""
 
+    def has_started(self) -> bool:
+        """Whether the query has ever run on this folder."""
+        return SharedPath(self.spark, self.checkpoint).exists()
+
     def start(
         self, *streams: DataFrame, state_partitions: int | None = None, **trigger: str | bool
-    ) -> list[StreamingQuery]:
-        """Start the queries, with a trigger as ``DataStreamWriter.trigger`` takes it, if any.
+    ) -> StreamingQuery:
+        """Start the query, with a trigger as ``DataStreamWriter.trigger`` takes it, if any.
 
         ``state_partitions`` counts only on the first start; the default is the session's number
         of shuffle partitions.
@@ -50,53 +65,56 @@ class LiveTable(ABC):
         settings = dict(STATE_SETTINGS)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        writers = [
-            writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
-            for name, writer in self.writers(*streams).items()
-        ]
+        writer = (
+            self.changes(*streams)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._store_batch)
+            .option("checkpointLocation", self.checkpoint)
+        )
         with _session_settings(self.spark, settings):
-            return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, and stop."""
-        queries = self.start(*streams, state_partitions=state_partitions, availableNow=True)
+        query = self.start(*streams, state_partitions=state_partitions, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
-    def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Compute a batch once, and add it to each table that an earlier attempt didn't reach."""
+        load = Load("stream", batch_id)
+        pending = {table: rows for table, rows in self.sinks().items() if not table.holds(load)}
+        batch.persist()
+        try:
+            for table, rows_of in pending.items():
+                table.add(rows_of(batch), load)
+            if not pending:
+                # The query's state moves on only when its batch is computed.
+                batch.count()
+        finally:
+            batch.unpersist()
 
-    def _appended(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
 
+def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each row of a stream once, however late its copies come. Only the ids are kept as state.
 
-def add_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a stored table, once, even if the batch is run again."""
-    load = Load("stream", batch_id)
-    if table.holds(load):
-        # The stream's state moves on only when its batch is computed.
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.add(rows, load)
+    Spark sends all copies of a streamed row to one task, so those that lie close together are
+    dropped before the shuffle.
+    """
 
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
 
-def add_batches_to(table: StoredTable, rows: DataFrame) -> DataStreamWriter:
-    """A query that adds the new and changed rows of each batch to a stored table."""
-    return rows.writeStream.outputMode("update").foreachBatch(partial(add_batch, table))
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch's rows once for several uses, and free them afterwards."""
-    rows.persist().count()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def unchanged(batch: DataFrame) -> DataFrame:
+    """For a sink that takes a batch as it is."""
+    return batch
 
 
 @contextmanager

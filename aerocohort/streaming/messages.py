@@ -2,57 +2,63 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from aerocohort.concurrency import in_parallel
 from aerocohort.functions.geo import CELL, PLACE, cell_of
 from aerocohort.functions.instants import HOUR_MICROS, hour_start, slot_number
 from aerocohort.operators.cleaning import keep_placed, preprocess
-from aerocohort.operators.feed import IS_SOUND, QUARANTINE_COLUMNS, parse_messages, sound_messages
-from aerocohort.operators.filters import apply_filters
+from aerocohort.operators.feed import (
+    IS_SOUND,
+    QUARANTINE_COLUMNS,
+    parse_messages,
+    quarantined,
+    sound_messages,
+)
+from aerocohort.operators.filters import apply_filters, passes_filters
 from aerocohort.operators.joins import Lookup
 from aerocohort.operators.pixels import cell_means
 from aerocohort.operators.timelines import merge_spells
 from aerocohort.settings import DEFAULTS, TARGET_POLLUTANT, FilterSettings
 from aerocohort.sources.inputs import Imagery
-from aerocohort.sources.stored import StoredTable
-from aerocohort.streaming.base import LiveTable, add_batch, add_batches_to, cached
-
-
-def _once(messages: DataFrame) -> DataFrame:
-    """Each message once, however late its copy comes. Only the ids are kept as state."""
-    return messages.dropDuplicates(["message_id"])
+from aerocohort.sources.stored import KeyedTable, StoredTable, TotalsTable
+from aerocohort.streaming.base import LiveTable, Sinks, first_arrivals, unchanged
 
 
 class CleanReadings(LiveTable):
-    """The cleaned readings of all messages. Those that aren't sound go to a quarantine."""
+    """The cleaned readings of all messages. Those that aren't sound go to table ``quarantine``."""
+
+    _CLEAN = ("message_id", "unique_id", "location", "city", "country", "value")
 
     def __init__(
         self, spark: SparkSession, folder: str, filters: FilterSettings = DEFAULTS.filters
     ) -> None:
         super().__init__(spark, folder)
         self.filters = filters
+        self.clean = StoredTable(spark, f"{folder}/clean")
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        clean = preprocess(sound_messages(messages), self.filters).select(
-            "message_id", "unique_id", "location", "city", "country", "value", "timestamp_utc", *PLACE
-        )
-        unsound = parse_messages(messages).where(f"NOT {IS_SOUND}").select(*QUARANTINE_COLUMNS)
-        return {
-            "clean": self._append_to("clean", _once(clean)),
-            "quarantine": self._append_to("quarantine", _once(unsound)),
-        }
+    def changes(self, messages: DataFrame) -> DataFrame:
+        parsed = parse_messages(messages)
+        kept = parsed.where(~F.expr(IS_SOUND) | passes_filters(parsed, self.filters))
+        needed = [*self._CLEAN, *QUARANTINE_COLUMNS, "parameter", "date", "coordinates"]
+        return first_arrivals(kept.select(*dict.fromkeys(needed)), "message_id")
+
+    def sinks(self) -> Sinks:
+        return {self.clean: self._cleaned, self.quarantine: quarantined}
 
     def read(self) -> DataFrame:
-        return self._appended("clean")
+        return self.clean.read()
 
-    def quarantine(self) -> DataFrame:
-        """The messages that aren't sound, with their payload and the reason."""
-        return self._appended("quarantine")
+    def _cleaned(self, batch: DataFrame) -> DataFrame:
+        clean = preprocess(batch.where(IS_SOUND), self.filters)
+        return clean.select(*self._CLEAN, "timestamp_utc", *PLACE)
 
 
 class HourlyMeans(LiveTable):
-    """Each station's hourly mean. Messages received too late are counted but not averaged."""
+    """Each station's hourly mean.
+
+    Messages that are received too late are counted but not averaged, and go to table ``late``.
+    """
 
     def __init__(
         self,
@@ -64,37 +70,41 @@ class HourlyMeans(LiveTable):
         super().__init__(spark, folder)
         self.filters = FilterSettings(("pollutant", "extreme", "non_negative"), pollutant)
         self.late_after_micros = late_after_hours * HOUR_MICROS
-        self.hours = StoredTable(spark, f"{folder}/hours", key=["location", "hour_start"])
+        self.late = StoredTable(spark, f"{folder}/late")
+        self.hours = TotalsTable(
+            spark,
+            f"{folder}/hours",
+            key=["location", "hour_start"],
+            totals={"on_time": "sum", "late": "sum", "total": "sum", "max_value": "max"},
+        )
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        delay = F.unix_micros("received_at") - F.unix_micros("measured_at")
+    def changes(self, messages: DataFrame) -> DataFrame:
         used = (
             apply_filters(sound_messages(messages), self.filters)
             .where("location IS NOT NULL")
             .select("message_id", "unique_id", "received_at", "location", "measured_at", "value")
-            .withColumn("is_late", delay > self.late_after_micros)
         )
-        hours = (
-            _once(used)
-            .groupBy("location", hour_start(F.col("measured_at")).alias("hour_start"))
-            .agg(
-                F.expr("count_if(NOT is_late) AS on_time"),
-                F.expr("count_if(is_late) AS late"),
-                F.expr("avg(IF(is_late, NULL, value)) AS mean_value"),
-                F.expr("max(IF(is_late, NULL, value)) AS max_value"),
-            )
+        delay = F.unix_micros("received_at") - F.unix_micros("measured_at")
+        is_late = delay > self.late_after_micros
+        return first_arrivals(used, "message_id").withColumns(
+            {"hour_start": hour_start(F.col("measured_at")), "is_late": is_late}
         )
+
+    def sinks(self) -> Sinks:
         return {
-            "hours": add_batches_to(self.hours, hours),
-            "late": self._append_to("late", _once(used.where("is_late").drop("is_late"))),
+            self.hours: lambda batch: batch.selectExpr(
+                *self.hours.key,
+                "int(NOT is_late) AS on_time",
+                "int(is_late) AS late",
+                "IF(is_late, NULL, value) AS total",
+                "IF(is_late, NULL, value) AS max_value",
+            ),
+            self.late: lambda batch: batch.where("is_late").drop("hour_start", "is_late"),
         }
 
     def read(self) -> DataFrame:
-        return self.hours.read()
-
-    def late_messages(self) -> DataFrame:
-        """The messages that came too late to be averaged."""
-        return self._appended("late")
+        mean = "try_divide(total, on_time) AS mean_value"
+        return self.hours.read().selectExpr(*self.hours.key, "on_time", "late", mean, "max_value")
 
 
 class LatestReadings(LiveTable):
@@ -102,41 +112,54 @@ class LatestReadings(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.latest = StoredTable(spark, f"{folder}/latest", key=["location", "parameter"])
+        self.latest = KeyedTable(spark, f"{folder}/latest", key=["location", "parameter"])
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    def changes(self, messages: DataFrame) -> DataFrame:
         # A repeated message cannot change a maximum, so no ids need remembering.
         fields = ("measured_at", "value", "unit", "received_at", "message_id")
         newest = F.max_by(F.struct(*fields), F.struct("measured_at", "received_at", "message_id"))
-        latest = (
+        return (
             sound_messages(messages)
             .where("location IS NOT NULL AND parameter IS NOT NULL AND measured_at <= received_at")
             .groupBy(*self.latest.key)
             .agg(newest.alias("newest"))
             .select(*self.latest.key, "newest.*")
         )
-        return {"latest": add_batches_to(self.latest, latest)}
+
+    def sinks(self) -> Sinks:
+        return {self.latest: unchanged}
 
     def read(self) -> DataFrame:
         return self.latest.read()
 
 
 class StaticEnrichment(LiveTable):
-    """Every reading with a place, beside the band means of static collections in its cell."""
+    """Every reading with a place, beside the band means of static collections in its cell.
+
+    The collections are averaged per cell once, before the first batch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, imagery: Imagery) -> None:
         super().__init__(spark, folder)
+        self.enriched = StoredTable(spark, f"{folder}/enriched")
         means = [cell_means(pixels, collection) for collection, pixels in imagery.items()]
-        self.lookups = dict(zip(imagery, in_parallel(spark, Lookup.store, means)))
+        self.means = dict(zip(imagery, in_parallel(spark, Lookup.store, means)))
+
+    def changes(self, messages: DataFrame) -> DataFrame:
+        placed = keep_placed(sound_messages(messages)).select("message_id", *PLACE, "value")
+        return first_arrivals(placed, "message_id")
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = _once(keep_placed(sound_messages(messages)).select("message_id", *PLACE, "value"))
-        for collection, lookup in self.lookups.items():
-            rows = lookup.attach(rows.withColumns(cell_of(collection.resolution_m)), CELL)
-        return {"enriched": self._append_to("enriched", rows.drop(*CELL))}
+    def sinks(self) -> Sinks:
+        return {self.enriched: self._enrich}
 
     def read(self) -> DataFrame:
-        return self._appended("enriched")
+        return self.enriched.read()
+
+    def _enrich(self, rows: DataFrame) -> DataFrame:
+        for collection, means in self.means.items():
+            rows = rows.withColumns(cell_of(collection.resolution_m))
+            rows = means.narrowed_to(rows, CELL).attach(rows, CELL).drop(*CELL)
+        return rows
 
 
 class ReportingSessions(LiveTable):
@@ -145,18 +168,20 @@ class ReportingSessions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 3) -> None:
         super().__init__(spark, folder)
         self.gap_micros = gap_hours * HOUR_MICROS
-        self.sessions = StoredTable(spark, f"{folder}/sessions", key=["location"])
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", key=["location"])
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    def changes(self, messages: DataFrame) -> DataFrame:
         named = sound_messages(messages).where("location IS NOT NULL")
-        reports = _once(named.select("message_id", "location", "measured_at"))
-        return {"sessions": reports.writeStream.foreachBatch(self._merge)}
+        return first_arrivals(named.select("message_id", "location", "measured_at"), "message_id")
+
+    def sinks(self) -> Sinks:
+        return {self.sessions: self._renewed_sessions}
 
     def read(self) -> DataFrame:
         return self.sessions.read()
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Rewrite the sessions of the stations in a batch.
+    def _renewed_sessions(self, batch: DataFrame) -> DataFrame:
+        """All sessions of the stations in a batch.
 
         Messages within one slot as long as the gap are always in one session, so they are summed
         up per slot first, and the calendar bounds what is left of the hottest station.
@@ -170,8 +195,8 @@ class ReportingSessions(LiveTable):
             )
             .select("location", "first_at", "last_at", "messages")
         )
-        with cached(spells) as known:
-            if self.sessions.exists():
-                stored = self.sessions.read().select(*spells.columns)
-                known = known.union(stored.join(spells, "location", "left_semi"))
-            add_batch(self.sessions, merge_spells(known, self.gap_micros), batch_id)
+        if self.sessions.exists():
+            stations = batch.select("location").distinct()
+            stored = self.sessions.read().join(stations, "location", "left_semi")
+            spells = spells.union(stored.select(*spells.columns))
+        return merge_spells(spells, self.gap_micros)

@@ -4,24 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from aerocohort.functions.geo import CELL, PLACE, cell_of
 from aerocohort.operators.cleaning import valid_readings
+from aerocohort.operators.joins import Lookup
 from aerocohort.operators.pixels import band_numbers
 from aerocohort.operators.windows import COHORT_KEY, TimeWindow, assign_windows, spanned_by
 from aerocohort.settings import AOD, DAILY_LIMIT, DEFAULTS, Collection, FilterSettings
-from aerocohort.sources.stored import StoredTable
-from aerocohort.streaming.base import LiveTable, add_batch, add_batches_to
-
-
-def _once(valid: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each reading, once. Only the ids are kept as state."""
-    return valid.select("unique_id", *columns).dropDuplicates(["unique_id"])
+from aerocohort.sources.stored import KeyedTable, StoredTable, TotalsTable
+from aerocohort.streaming.base import LiveTable, Sinks, first_arrivals, unchanged
 
 
 class CohortRouting(LiveTable):
-    """Arriving readings, routed into the cohorts of fixed windows, and each cohort's totals."""
+    """Arriving readings, routed into the cohorts of fixed windows, and each cohort's totals.
+
+    The rows are in table ``routed``, one folder per cohort.
+    """
 
     def __init__(
         self,
@@ -34,38 +32,30 @@ class CohortRouting(LiveTable):
         self.windows = windows
         self.filters = filters
         self.routed = StoredTable(spark, f"{folder}/routed", partition_by=COHORT_KEY)
-        self.totals = StoredTable(spark, f"{folder}/totals")
+        self.totals = TotalsTable(
+            spark,
+            f"{folder}/totals",
+            key=[*COHORT_KEY, "cohort"],
+            totals={"row_count": "sum", "value": "sum", "first_at": "min", "last_at": "max"},
+        )
 
-    def writers(self, readings: DataFrame) -> dict[str, DataStreamWriter]:
+    def changes(self, readings: DataFrame) -> DataFrame:
         valid = valid_readings(spanned_by(readings, self.windows), self.filters)
-        clean = _once(valid, "location", "measured_at", "day", "value", *PLACE)
-        return {"routed": clean.writeStream.foreachBatch(self._route)}
+        clean = _each_once(valid, "location", "measured_at", "day", "value", *PLACE)
+        return assign_windows(clean, self.windows, "cohort")
 
-    def read(self) -> DataFrame:
-        return (
-            self.totals.read()
-            .groupBy(*COHORT_KEY, "cohort")
-            .agg(
-                F.expr("sum(row_count) AS row_count"),
-                F.expr("sum(total) / sum(row_count) AS mean_value"),
-                F.expr("min(first_at) AS first_at"),
-                F.expr("max(last_at) AS last_at"),
-            )
-        )
+    def sinks(self) -> Sinks:
+        return {
+            self.routed: unchanged,
+            self.totals: lambda batch: batch.selectExpr(
+                "*", "1 AS row_count", "measured_at AS first_at", "measured_at AS last_at"
+            ),
+        }
 
-    def _route(self, batch: DataFrame, batch_id: int) -> None:
-        add_batch(self.routed, assign_windows(batch, self.windows, "cohort"), batch_id)
-        totals = (
-            self.routed.read_newest()
-            .groupBy(*COHORT_KEY, "cohort")
-            .agg(
-                F.expr("count(*) AS row_count"),
-                F.expr("sum(value) AS total"),
-                F.expr("min(measured_at) AS first_at"),
-                F.expr("max(measured_at) AS last_at"),
-            )
+    def read(self) -> DataFrame:
+        return self.totals.read().selectExpr(
+            *self.totals.key, "row_count", "value / row_count AS mean_value", "first_at", "last_at"
         )
-        add_batch(self.totals, totals, batch_id)
 
 
 class SlidingAlerts(LiveTable):
@@ -80,20 +70,22 @@ class SlidingAlerts(LiveTable):
         super().__init__(spark, folder)
         self.limit = limit
         self.min_readings = min_readings
-        self.alerts = StoredTable(spark, f"{folder}/alerts", key=["location", "window_start"])
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", key=["location", "window_start"])
 
-    def writers(self, readings: DataFrame) -> dict[str, DataStreamWriter]:
+    def changes(self, readings: DataFrame) -> DataFrame:
         valid = valid_readings(readings.where("location IS NOT NULL"))
         # A window's count never falls, so one with too few readings has no alert to withdraw.
-        windows = (
-            _once(valid, "location", "measured_at", "value")
+        return (
+            _each_once(valid, "location", "measured_at", "value")
             .groupBy("location", F.window("measured_at", "24 hours", "6 hours"))
             .agg(F.expr("count(*) AS reading_count"), F.expr("round(avg(value), 6) AS mean_value"))
             .where(F.col("reading_count") >= self.min_readings)
             .selectExpr("location", "window.start AS window_start", "reading_count", "mean_value")
             .withColumn("raised", F.col("mean_value") > self.limit)
         )
-        return {"alerts": add_batches_to(self.alerts, windows)}
+
+    def sinks(self) -> Sinks:
+        return {self.alerts: unchanged}
 
     def read(self) -> DataFrame:
         return self.alerts.read().where("raised").drop("raised")
@@ -103,8 +95,8 @@ class PixelMatches(LiveTable):
     """Each reading's mean in a collection's leading band, whether it or the pixels come first.
 
     A join of the two streams would pair every reading with every pixel of its cell and keep them
-    all as state. Here pixels are summed per cell and day as they arrive, and each batch renews
-    the matches of just the cells and days that it touches.
+    all as state. Here both are stored as they arrive, and each batch renews the matches of just
+    the cells and days that it touches, from pixels that are averaged before they meet readings.
     """
 
     _KEY = (*CELL, "day")
@@ -114,39 +106,40 @@ class PixelMatches(LiveTable):
         if collection.period_days is None:
             raise ValueError(f"Collection {collection.name} is static; it has no stream of pixels")
         self.collection = collection
-        self.arrivals = StoredTable(spark, f"{folder}/arrivals", partition_by=["kind"])
-        self.matches = StoredTable(spark, f"{folder}/matches", key=["unique_id"])
+        self.arrivals = StoredTable(spark, f"{folder}/arrivals")
+        self.matches = KeyedTable(spark, f"{folder}/matches", key=["unique_id"])
 
-    def writers(self, readings: DataFrame, pixels: DataFrame) -> dict[str, DataStreamWriter]:
+    def changes(self, readings: DataFrame, pixels: DataFrame) -> DataFrame:
         located = valid_readings(readings).withColumns(cell_of(self.collection.resolution_m))
-        asking = _once(located, *self._KEY, "value").withColumn("kind", F.lit("reading"))
+        asking = _each_once(located, *self._KEY, "value").withColumn("is_pixel", F.lit(False))
         # A pixel is filed under each day whose readings it serves.
         served = f"explode(sequence(date_sub(day, {self.collection.period_days - 1}), day)) AS day"
         answering = band_numbers(pixels, self.collection).selectExpr(
-            *CELL, served, "value", "'pixel' AS kind"
+            *CELL, served, "value", "true AS is_pixel"
         )
-        both = asking.unionByName(answering, allowMissingColumns=True)
-        return {"matches": both.writeStream.foreachBatch(self._match)}
+        return asking.unionByName(answering, allowMissingColumns=True)
+
+    def sinks(self) -> Sinks:
+        return {self.arrivals: unchanged, self.matches: self._renewed_matches}
 
     def read(self) -> DataFrame:
         return self.matches.read()
 
-    def _match(self, batch: DataFrame, batch_id: int) -> None:
-        key = list(self._KEY)
-        summed = batch.groupBy("kind", *key, "unique_id").agg(
-            F.expr("sum(value) AS value"), F.expr("count(*) AS samples")
-        )
-        add_batch(self.arrivals, summed, batch_id)
-        touched = self.arrivals.read_newest().select(*key).distinct()
-        arrived = self.arrivals.read()
+    def _renewed_matches(self, batch: DataFrame) -> DataFrame:
+        key, arrived = list(self._KEY), self.arrivals.read()
         means = (
-            arrived.where("kind = 'pixel'")
-            .join(touched, key, "left_semi")
+            arrived.where("is_pixel")
             .groupBy(*key)
             .agg(
-                F.expr("sum(samples) AS samples"),
-                F.expr(f"sum(value) / sum(samples) AS `{self.collection.bands[0]}_mean`"),
+                F.expr("count(*) AS samples"),
+                F.expr(f"avg(value) AS `{self.collection.bands[0]}_mean`"),
             )
+            .join(batch.select(*key).distinct(), key, "left_semi")
         )
-        readings = arrived.where("kind = 'reading'").select(*key, "unique_id", "value")
-        add_batch(self.matches, readings.join(means, key).drop(*key), batch_id)
+        readings = arrived.where("NOT is_pixel").drop("is_pixel")
+        return Lookup.store(means).attach(readings, key, "inner").drop(*key)
+
+
+def _each_once(valid: DataFrame, *columns: str) -> DataFrame:
+    """The id and some columns of each reading in a stream, once."""
+    return first_arrivals(valid.select("unique_id", *columns), "unique_id")

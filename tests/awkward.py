@@ -28,7 +28,8 @@ CLOCKS = (
     "2022-03-04",
     None,
 )
-NUMBERS = ("0", "-0", "500", "500.01", "5e2", "+.5", "7.", " 7 ", "\t7", "7\n", "7d", "0x7", "1e999")
+NUMBERS = ("0", "-0", "500", "500.01", "5e2", "+.5", "7.", " 7 ")
+NUMBERS += ("\t7", "7\n", "7d", "0x7", "1e999")
 NAMES = ("", " ", "a\rb", 'say "hi"', "back\\", "x,y\r\n", "NA", "é", "é", "￮", "😀", None)
 PLACES = (
     (180.0, 5.0),
@@ -58,7 +59,8 @@ def _readings() -> list[dict]:
     for number, (x, y) in enumerate(PLACES):
         for hour in range(0, 28, 2):
             kind = "other" if number % 2 else "government"
-            fields = {"x": x, "y": y, "value": 30.0 + hour * hour % (number + 5), "sourcetype": kind}
+            value = 30.0 + hour * hour % (number + 5)
+            fields = {"x": x, "y": y, "value": value, "sourcetype": kind}
             utc = iso(day + timedelta(hours=hour))
             rows.append(reading(next(ids), utc, location=f"Edge {number // 2}", **fields))
     return rows + rows[::3]
@@ -67,9 +69,11 @@ def _readings() -> list[dict]:
 def _messages() -> list[dict]:
     ids = count(1)
     whole = message(0)["payload"]
-    payloads = (f"{whole} x", whole + whole, f"[{whole}]", f" {whole}\n", "{}", "null", "7", " ", None)
+    payloads = (f"{whole} x", whole + whole, f"[{whole}]", f" {whole}\n")
+    payloads += ("{}", "null", "7", " ", None)
     rows = [message(next(ids), payload=payload) for payload in payloads]
-    rows += [message(next(ids), 2, value=value) for value in ("12", True, [1], {"value": 1}, -5, 1e3)]
+    values = ("12", True, [1], {"value": 1}, -5, 1e3)
+    rows += [message(next(ids), 2, value=value) for value in values]
     rows += [message(next(ids), 40 + n, utc=utc) for n, utc in enumerate(CLOCKS)]
     rows += [message(next(ids), 900 + n, location=name) for n, name in enumerate(NAMES)]
     rows += [message(next(ids), 3, coordinates="here"), message(next(ids), 4, date="today")]
@@ -81,6 +85,8 @@ def _messages() -> list[dict]:
 
 def awkward_tables() -> dict[str, list[dict]]:
     header = ",".join(PRINTED_COLUMNS)
+    records = '\n1,"a\r\n""b"",",\\\n' + "," * 10 + "\n"
+    forecasts = ("2022-03-03T18:00", "2022-03-04T06:00", "2022-03-04T12:00:01")
     times = ("2022-03-03T23:59:59.999", "2022-03-04T00:00", "2022-03-05T23:59:59.999")
     times += ("2022-03-06T00:00", "2022-03-11T23:00", "2022-04-02T12:00", "2022-04-03T00:00")
     return {
@@ -93,7 +99,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             *(text_reading(4, date=f"{{utc={CLOCKS[0]}, local={clock}}}") for clock in CLOCKS),
         ],
         "bucket_files": [
-            bucket_file(f"results/cohorts/{name}.csv", f'{header}\n\n1,"a\r\n""b"",",\\\n{"," * 10}\n')
+            bucket_file(f"results/cohorts/{name}.csv", f"{header}\n{records}")
             for name in ("_hidden", ".dot/a+b %20c", "../../up", "x:y[1]*", "a//b", "year=1/é")
         ],
         "aod_pixels": [
@@ -107,7 +113,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "nightlight_pixels": [pixel(NIGHTLIGHT, time, str(n * n)) for n, time in enumerate(times)],
         "weather_pixels": [
             pixel(WEATHER, time, str(n), "50", "0", "0", str(n * n), "-2", x=x, y=y)
-            for n, time in enumerate(("2022-03-03T18:00", "2022-03-04T06:00", "2022-03-04T12:00:01"))
+            for n, time in enumerate(forecasts)
             for x, y in ((10.0, 20.0), PLACES[0])
         ],
         "population_pixels": [

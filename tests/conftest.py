@@ -41,7 +41,9 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+def awkward_dir(
+    spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> str:
     """The sample tables with the awkward rows added."""
     return write_tables(tmp_path_factory.mktemp("awkward"), data_dir, **awkward_tables())
 
@@ -62,6 +64,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     """Make small tables take the paths of large ones: many slices, no broadcasts, hot keys."""
     monkeypatch.setattr("aerocohort.operators.joins.BROADCAST_BYTES", 0)
     monkeypatch.setattr("aerocohort.operators.joins.PAIRS_PER_TASK", 200)
+    monkeypatch.setattr("aerocohort.operators.ordered.ROWS_PER_WINDOW", 10)
     monkeypatch.setattr("aerocohort.operators.proximity.CUBE_CAPACITY", 8)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -31,7 +31,8 @@ def test_ridge_predictions_solve_the_penalised_problem(spark, data_dir, caplog):
         training, validation = cohorts[number, "training"], cohorts[number, "validation"]
         scaled = (daily[inputs] - training[inputs].mean()) / training[inputs].std(ddof=0)
         scaled["intercept"] = 1.0
-        design = np.vstack([scaled.loc[training.index], np.sqrt(0.1 * len(training)) * np.eye(5, 6)])
+        penalty = np.sqrt(0.1 * len(training)) * np.eye(5, 6)
+        design = np.vstack([scaled.loc[training.index], penalty])
         weights = np.linalg.lstsq(design, np.append(training.value, np.zeros(5)))[0]
         predicted = validation.assign(prediction=scaled.loc[validation.index] @ weights)
         columns = predicted[["x", "y", "day", "value", "prediction"]]
@@ -41,7 +42,8 @@ def test_ridge_predictions_solve_the_penalised_problem(spark, data_dir, caplog):
 
 
 def test_a_constant_input_gets_no_weight(spark):
-    rows = small_frame(spark, [(0, n, 3.0, 2.0 * n) for n in (1.0, 2.0)], "g int, a double, b double, t double")
+    examples = [(0, 1.0, 3.0, 2.0), (0, 2.0, 3.0, 4.0)]
+    rows = small_frame(spark, examples, "g int, a double, b double, t double")
     model = fit_ridges(rows, "g", ["a", "b"], "t", penalty=1.0)[0]
     assert model.coefficients == {"a": pytest.approx(0.5), "b": 0}
     assert_same_rows(rows.select(model.prediction()), [(2.5,), (3.5,)])
@@ -64,7 +66,8 @@ def test_gains_follow_ten_steps_of_proportional_fitting(spark, awkward_dir):
 
 
 def test_rhythm_clusters_are_tight_and_settled(spark, data_dir):
-    rows = run_sql("clean_readings", data_dir).to_pandas().dropna(subset=["location", "local_instant"])
+    rows = run_sql("clean_readings", data_dir).to_pandas()
+    rows = rows.dropna(subset=["location", "local_instant"])
     rows["block"] = [int(clocks["local"][11:13]) // 3 for clocks in rows.date]
     means = rows.pivot_table("value", "location", "block").dropna()
     profiles = means.div(means.mean(axis=1), axis=0).dropna()
@@ -90,7 +93,8 @@ def test_kriging_weights_solve_the_covariance_system(spark):
     stations = [(179.99, 0.0, day, 100.0, 30.0), (-179.98, 0.01, day, 200.0, 18.0)]
     targets = [(180.0, 0.0, day, 150.0), (180.0, 0.0, day + timedelta(days=1), 150.0)]
     model = KrigingModel(5.0, 0.1, 9.0, 1.0, 4000.0, Neighbourhood())
-    among = np.array([[9 * np.exp(-haversine(a[:2], b[:2]) / 4000) for b in stations] for a in stations])
+    apart = np.array([[haversine(a[:2], b[:2]) for b in stations] for a in stations])
+    among = 9 * np.exp(-apart / 4000)
     to_target = np.array([9 * np.exp(-haversine(s[:2], (180, 0)) / 4000) for s in stations])
     weights = np.linalg.solve(among + np.eye(2), to_target)
     predicted = model.predict(
@@ -110,7 +114,8 @@ def test_kriging_recovers_the_covariance_of_a_simulated_field(spark):
     rng = np.random.default_rng(5)
     places = rng.uniform(0, 0.3, (25, 2)).tolist()
     apart = np.array([[haversine(a, b) for b in places] for a in places])
-    fields = rng.multivariate_normal(np.zeros(25), 16 * np.exp(-apart / 10_000) + 4 * np.eye(25), 300)
+    covariance = 16 * np.exp(-apart / 10_000) + 4 * np.eye(25)
+    fields = rng.multivariate_normal(np.zeros(25), covariance, 300)
     rows = [
         (*place, date(2023, 1, 1) + timedelta(days=number), aod, 20 + 0.05 * aod + residual)
         for number, field in enumerate(fields)

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from aerocohort.models.forest import ForestSettings, score, training_sets
+from aerocohort.models.place_forests import PlaceForests
 from aerocohort.plans import forests
 from aerocohort.plans.imagery import daily_place_features
 from aerocohort.settings import DEFAULTS
@@ -31,19 +32,19 @@ def error_ratio(rows) -> float:
     return (rows.prediction - rows.value).abs().mean() / (rows.baseline - rows.value).abs().mean()
 
 
-def test_the_place_forest_scores_every_cohort_row(spark, data_dir, output):
+def test_the_place_forest_scores_every_cohort_row_and_is_stored(spark, data_dir, output):
     scored = forests.forest_regression(spark, data_dir, output=output).toArrow()
     copied = scored.column_names[:-1]
     cohorts = run_sql("cohort_rows", data_dir).select(copied)
     assert_same_rows(rows_of(scored.select(copied)), rows_of(cohorts))
-    for number, rows in scored.to_pandas().groupby("train_validation_set"):
+    for _, rows in scored.to_pandas().groupby("train_validation_set"):
         training = rows[rows.cohort_type == "training"]
         assert rows.prediction.between(training.value.min(), training.value.max()).all()
         rmse = np.sqrt(((training.prediction - training.value) ** 2).mean())
         assert rmse <= 0.97 * training.value.std()
-        assert list(Path(output).glob(f"set-{number}/forest-*"))
-    assert StoredTable(spark, f"{output}/category_codes").exists()
-    assert StoredTable(spark, f"{output}/location_axes").exists()
+    stored = PlaceForests.load(spark, f"{output}/place_forests")
+    again = stored.predict(spark.createDataFrame(run_sql("feature_builder", data_dir)))
+    assert_same_rows(again.select(scored.column_names), rows_of(scored))
 
 
 def test_the_place_forest_takes_unseen_categories_and_no_imagery(spark, tables):
@@ -57,7 +58,8 @@ def test_the_place_forest_takes_unseen_categories_and_no_imagery(spark, tables):
         ]
     )
     scored = forests.forest_regression(spark, folder, forest=SMALL_FOREST)
-    assert sorted(rows_of(scored.select("unique_id", "prediction"))) == [(n, 0.1) for n in range(1, 5)]
+    predictions = rows_of(scored.select("unique_id", "prediction"))
+    assert sorted(predictions) == [(n, 0.1) for n in range(1, 5)]
 
 
 def test_the_backtest_beats_the_training_mean(spark, data_dir, daily_table):
@@ -138,14 +140,17 @@ def test_the_map_covers_the_grid_and_follows_aerosol_depth(spark, data_dir, dail
 
 def test_a_stored_forest_predicts_as_the_trained_one(spark, output):
     examples = [(n, None if n % 5 == 0 else float(n), None, float(n)) for n in range(60)]
-    rows = small_frame(spark, [*examples, (60, 1e300, None, 0.0)], "id int, a double, b double, value double")
+    examples.append((60, 1e300, None, 0.0))
+    rows = small_frame(spark, examples, "id int, a double, b double, value double")
     model = training_sets(rows, "0", ["id"], ["a", "b"])[0].fit(SMALL_FOREST)
     model.save(output)
-    assert sorted(rows_of(score(PipelineModel.load(output), rows))) == sorted(rows_of(score(model, rows)))
+    loaded = PipelineModel.load(output)
+    assert sorted(rows_of(score(loaded, rows))) == sorted(rows_of(score(model, rows)))
 
 
 @pytest.mark.parametrize("label", [False, True])
 def test_a_classifier_may_see_one_label_only(spark, label):
-    rows = small_frame(spark, [(n, float(n), label) for n in range(30)], "id int, a double, bad boolean")
+    examples = [(n, float(n), label) for n in range(30)]
+    rows = small_frame(spark, examples, "id int, a double, bad boolean")
     model = training_sets(rows, "0", ["id"], ["a"], "bad")[0].fit(SMALL_FOREST, classify=True)
     assert rows_of(score(model, rows).select("prediction").distinct()) == [(float(label),)]

@@ -23,7 +23,8 @@ def check(spark):
 
 def test_only_finite_decimal_text_is_a_number(check):
     numbers = {"17.5": 17.5, " -2 ": -2.0, "+.5": 0.5, "7.": 7.0, "1.25E1": 12.5}
-    others = ["", " ", "NA", "NaN", "Infinity", "1e999", "17,5", "<2", "1d", "0x1p3", "1 2", "e", "\t1"]
+    others = ["", " ", "NA", "NaN", "Infinity", "1e999", "17,5", "<2"]
+    others += ["1d", "0x1p3", "1 2", "e", "\t1"]
     check(parse_number, numbers | dict.fromkeys([*others, "1\n", "--1", ".", None]))
 
 
@@ -32,7 +33,8 @@ def test_an_instant_needs_a_real_date_and_a_z(check):
         "2023-04-05T06:00:00Z": datetime(2023, 4, 5, 6),
         "2024-02-29T23:59:59.1234567Z": datetime(2024, 2, 29, 23, 59, 59, 123456),
     }
-    bad = ["2023-02-29T00:00:00Z", "2023-04-05T24:00:00Z", "2023-04-05T06:00:00+00:00", "2023-04-05"]
+    bad = ["2023-02-29T00:00:00Z", "2023-04-05T24:00:00Z"]
+    bad += ["2023-04-05T06:00:00+00:00", "2023-04-05"]
     check(instants.parse_instant, good | dict.fromkeys(bad))
     check(instants.is_instant, dict.fromkeys(good, True) | dict.fromkeys(bad, False))
 

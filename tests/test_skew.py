@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerocohort.operators.joins import Lookup, balanced_join
+from aerocohort.operators.joins import Lookup, balanced_join, many_to_many_join, prefilter
 from aerocohort.operators.ordered import quantile, ranked_values, value_runs
 from aerocohort.sources.workspace import small_frame
 from tests.comparison import assert_same_rows, rows_of
@@ -56,14 +56,36 @@ def test_runs_are_stitched_across_slices(spark, min_length):
     assert_same_rows(runs, expected)
 
 
+def assert_whole_and_shared(joined, expected):
+    rows = rows_of(joined.select("*", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in rows) == Counter(rows_of(expected))
+    assert max(Counter(row[-1] for row in rows).values()) < len(rows) / 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_joined_whole_and_shared_among_tasks(spark, how):
-    lefts = [(max(n - 300, 0), n) for n in range(320)] * 2 + [(None, -1)]
+    lefts = [(max(n - 3000, 0), n) for n in range(3020)] * 2 + [(None, -1)]
     left = small_frame(spark, lefts, "key int, a int")
-    right = small_frame(spark, [(max(n - 30, 0), n) for n in range(40)], "key int, b int")
-    joined = rows_of(balanced_join(left, right, ["key"], how).select("*", F.spark_partition_id()))
-    assert Counter(row[:-1] for row in joined) == Counter(rows_of(left.join(right, "key", how)))
-    assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 3
+    right = small_frame(spark, [(max(n - 1, 0), n) for n in range(10)], "key int, b int")
+    assert_whole_and_shared(balanced_join(left, right, ["key"], how), left.join(right, "key", how))
+
+
+@pytest.mark.parametrize(("lefts", "rights"), [(300, 30), (0, 3000), (3000, 0)])
+def test_a_key_may_be_hot_on_either_side_or_both(spark, lefts, rights):
+    def side(hot_rows, name):
+        rows = [(max(n - hot_rows, 0), n) for n in range(hot_rows + 10)] * 2 + [(None, -1)]
+        return small_frame(spark, rows, f"key int, {name} int")
+
+    left, right = side(lefts, "a"), side(rights, "b")
+    assert_whole_and_shared(many_to_many_join(left, right, ["key"]), left.join(right, "key"))
+
+
+@pytest.mark.parametrize(("words", "most_kept"), [(1, 10_000), (2**18, 105)])
+def test_a_prefilter_keeps_every_wanted_key_however_full(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr("aerocohort.operators.joins.FILTER_WORDS", words)
+    kept = prefilter(spark.range(10_000), spark.range(0, 10_000, 100), ["id"])
+    found = {key for (key,) in rows_of(kept)}
+    assert found >= set(range(0, 10_000, 100)) and len(found) <= most_kept
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, capsys):

@@ -1,4 +1,6 @@
 import csv
+import io
+import random
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,8 @@ from aerocohort.sources import workspace
 from aerocohort.sources.catalog import CatalogTable, TableExistsError
 from aerocohort.sources.csv_files import read_csv, read_csv_prefix, write_csv
 from aerocohort.sources.database import Database
-from aerocohort.sources.stored import Load, StoredTable
+from aerocohort.sources.schemas import PRINTED_COLUMNS
+from aerocohort.sources.stored import KeyedTable, Load, StoredTable, TotalsTable
 from aerocohort.sources.workspace import small_frame
 from tests.awkward import NAMES
 from tests.builders import bucket_file
@@ -38,14 +41,14 @@ class TestStoredTable:
             StoredTable(spark, output).read()
 
     def test_keyed_rows_replace_all_earlier_rows_of_their_key(self, spark, output, pairs):
-        table = StoredTable(spark, output, key=["id"])
+        table = KeyedTable(spark, output, key=["id"])
         table.add(pairs((1, "a"), (2, "b"), (2, "c"), (3, "d")))
         table.add(pairs((2, "e"), (4, "f")))
         table.add(pairs((4, "g"), (4, "h"), (3, None)))
         assert_same_rows(table.read(), [(1, "a"), (2, "e"), (3, None), (4, "g"), (4, "h")])
 
     def test_a_load_counts_once_even_after_compaction(self, spark, output, pairs, monkeypatch):
-        monkeypatch.setattr("aerocohort.sources.stored.MAX_PARTS", 3)
+        monkeypatch.setattr("aerocohort.sources.stored.FOLDERS_PER_MERGE", 3)
         table = StoredTable(spark, output)
         for name in "abcdeab":
             table.add(pairs((1, name)), Load(name))
@@ -53,13 +56,32 @@ class TestStoredTable:
         assert len(table.folders()) <= 3
 
     def test_compaction_keeps_the_newest_rows_of_each_key(self, spark, output, pairs, monkeypatch):
-        monkeypatch.setattr("aerocohort.sources.stored.MAX_PARTS", 3)
-        table, expected = StoredTable(spark, output, key=["id"]), {}
+        monkeypatch.setattr("aerocohort.sources.stored.FOLDERS_PER_MERGE", 3)
+        table, expected = KeyedTable(spark, output, key=["id"]), {}
         for step, keys in enumerate([range(9), [1, 2], [2], [3, 20], [2, 20], [4], [1]]):
             table.add(pairs(*((key, str(step)) for key in keys)))
             expected |= dict.fromkeys(keys, str(step))
         assert_same_rows(table.read(), expected.items())
 
+    def test_compaction_leaves_larger_folders_alone(self, spark, output, pairs, monkeypatch):
+        monkeypatch.setattr("aerocohort.sources.stored.FOLDERS_PER_MERGE", 2)
+        table, folders = StoredTable(spark, output), []
+        for number in range(6):
+            table.add(pairs((number, "a")))
+            folders.append(table.folders())
+        assert [len(current) for current in folders] == [1, 1, 2, 1, 2, 2]
+        assert folders[5][0] == folders[3][0]
+        assert_same_rows(table.read(), [(number, "a") for number in range(6)])
+
+    def test_totals_merge_the_shares_of_all_writes(self, spark, output, pairs, monkeypatch):
+        monkeypatch.setattr("aerocohort.sources.stored.FOLDERS_PER_MERGE", 2)
+        table = TotalsTable(spark, output, key=["text"], totals={"id": "sum"})
+        table.add(pairs((1, "a"), (2, "a"), (4, None)))
+        assert_same_rows(table.read(), [("a", 3), (None, 4)])
+        table.add(pairs((8, None), (16, "b")))
+        table.add(pairs((32, "a"), (None, "b")))
+        assert_same_rows(table.read(), [("a", 35), (None, 12), ("b", 16)])
+
 
 class TestCsv:
     @pytest.mark.parametrize("escape", ['"', "\r"])
@@ -93,11 +115,30 @@ class TestCsv:
         records, overlong = read_csv_prefix(spark, output, "in/q", ".csv", ["a", "b"])
         assert_same_rows(
             records,
-            [("in/q1 +.csv", " NA ", ""), ("in/q1 +.csv", "x,\ny", ""), ("in/q2/deep.csv", "3", "4")],
+            [
+                ("in/q1 +.csv", " NA ", ""),
+                ("in/q1 +.csv", "x,\ny", ""),
+                ("in/q2/deep.csv", "3", "4"),
+            ],
         )
         assert rows_of(overlong) == [("in/q1 +.csv", "1,2,")]
         assert read_csv_prefix(spark, output, "out/", ".csv", ["a", "b"]).records.isEmpty()
 
+    @pytest.mark.parametrize("row_end", ["\n", "\r\n"])
+    def test_records_are_read_as_the_csv_module_reads_them(self, spark, tables, row_end):
+        rng = random.Random(6)
+        pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\r\n", "#", "é", "NA", ""]
+        records = [
+            ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(rng.randint(2, 12))]
+            for _ in range(500)
+        ]
+        body = io.StringIO()
+        csv.writer(body, lineterminator=row_end).writerows([PRINTED_COLUMNS, *records])
+        path = "results/cohorts/made-up.csv"
+        loaded = csv_folder_load(spark, tables(bucket_files=[bucket_file(path, body.getvalue())]))
+        padded = [(path, *fields, *[""] * (10 - len(fields))) for fields in records]
+        assert_same_rows(loaded, [row for row in padded if len(row) == 11])
+
     def test_overlong_records_are_set_aside_with_their_path(self, spark, tables, output):
         folder = tables(bucket_files=[bucket_file("other/_a.txt", "header\n1\n" + "2," * 10)])
         assert csv_folder_load(spark, folder, "other/", ".txt", output).count() == 1

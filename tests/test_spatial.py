@@ -23,7 +23,8 @@ from tests.comparison import assert_same_rows, rows_of
 
 def haversine(first, second):
     (x1, y1), (x2, y2) = (map(math.radians, place) for place in (first, second))
-    share = math.sin((y2 - y1) / 2) ** 2 + math.cos(y1) * math.cos(y2) * math.sin((x2 - x1) / 2) ** 2
+    along, across = math.sin((y2 - y1) / 2) ** 2, math.sin((x2 - x1) / 2) ** 2
+    share = along + math.cos(y1) * math.cos(y2) * across
     return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(share))
 
 
@@ -89,7 +90,8 @@ def test_sites_are_the_groups_of_linked_places(spark, monkeypatch):
     places = scattered_places(0.004)
     links = [(a, b) for a, b in product(places, places) if haversine(a, b) <= 100]
     sites = components_of(places, links)
-    table = small_frame(spark, [(*place, 2) for place in places], "x double, y double, count bigint")
+    counted = [(*place, 2) for place in places]
+    table = small_frame(spark, counted, "x double, y double, count bigint")
     assert_same_rows(
         group_into_sites(table, 100),
         [(*place, *min(site), len(site), 2 * len(site)) for place, site in sites.items()],

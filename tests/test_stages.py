@@ -71,7 +71,8 @@ def test_the_model_table_has_the_chosen_columns(spark, small_study, output):
         return feature_builder(spark, small_study, settings, f"{output}/cohorts")
 
     table = build(core=("city", "avg_rad_mean"), categorical=("city",))
-    assert table.columns[3:] == ["value", "city", "avg_rad_mean", "city_code", "optical_depth_047_mean"]
+    chosen = ["value", "city", "avg_rad_mean", "city_code", "optical_depth_047_mean"]
+    assert table.columns[3:] == chosen
     assert_same_rows(table.select("unique_id", "city_code"), [(1, 1), (2, 0), (3, 0)])
     with pytest.raises(ValueError, match=r"\['altitude', 'colour'\]"):
         build(core=("x", "colour"), categorical=("altitude",))
@@ -115,7 +116,8 @@ def test_the_command_line_runs_stages_and_jobs(small_study, output, capsys):
     main(["run", "cohorts", "--data", small_study, "--output", output, "--window-count", "1"])
     assert "Stages run: windows, cohorts" in capsys.readouterr().out
     table = f"cohort_table={output}/cohorts"
-    main(["job", "cohort_date_bounds", "--data", small_study, "--set", table, "--set", "date_column=day"])
+    options = ["--set", table, "--set", "date_column=day"]
+    main(["job", "cohort_date_bounds", "--data", small_study, *options])
     assert "2023-03-14" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="colour"):
         main(["job", "filter_cities", "--data", small_study, "--set", "colour=red"])

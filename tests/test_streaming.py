@@ -1,5 +1,6 @@
 """The live tables, delivery by delivery, with a restart from the checkpoint before each."""
 
+import os
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from aerocohort.operators.windows import TimeWindow
+from aerocohort.plans.live import stream_clean_readings
 from aerocohort.settings import AOD
 from aerocohort.sources.stored import StoredTable
 from aerocohort.streaming.messages import CleanReadings, HourlyMeans, ReportingSessions
@@ -26,7 +28,8 @@ def deliver(spark, tmp_path):
         for name, rows in tables.items():
             (tmp_path / name).mkdir(exist_ok=True)
             if rows:
-                pq.write_table(arrow_table(name, rows), tmp_path / name / f"{next(numbers)}.parquet")
+                path = tmp_path / name / f"{next(numbers)}.parquet"
+                pq.write_table(arrow_table(name, rows), path)
             streams.append(spark.readStream.schema(TABLES[name]).parquet(str(tmp_path / name)))
         live.catch_up(*streams, state_partitions=2)
         return rows_of(live.read())
@@ -36,10 +39,11 @@ def deliver(spark, tmp_path):
 
 def test_a_late_copy_is_dropped_and_unsound_messages_are_quarantined(spark, output, deliver):
     live = CleanReadings(spark, output)
-    deliver(live, reading_feed=[message(1), message(2, payload="")])
-    rows = deliver(live, reading_feed=[message(1), message(2, payload=""), message(3), message(4, value=-1)])
+    early = [message(1), message(2, payload="")]
+    deliver(live, reading_feed=early)
+    rows = deliver(live, reading_feed=[*early, message(3), message(3), message(4, value=-1)])
     assert sorted(row[0] for row in rows) == [1, 3]
-    assert rows_of(live.quarantine().select("message_id", "status")) == [(2, "malformed")]
+    assert rows_of(live.quarantine.read().select("message_id", "status")) == [(2, "malformed")]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -49,7 +53,7 @@ def test_late_messages_are_counted_and_stored_apart(spark, output, deliver):
     assert deliver(live, reading_feed=[late]) == [("Mill", hour, 0, 1, None, None)]
     timely = [message(2, received="2024-06-11T12:00:00", value=10), message(3, value=20)]
     assert deliver(live, reading_feed=[late, *timely]) == [("Mill", hour, 2, 1, 15.0, 20.0)]
-    assert rows_of(live.late_messages().select("message_id")) == [(1,)]
+    assert rows_of(live.late.read().select("message_id")) == [(1,)]
 
 
 def test_a_late_message_unites_two_sessions(spark, output, deliver):
@@ -57,7 +61,8 @@ def test_a_late_message_unites_two_sessions(spark, output, deliver):
     one, four, seven = (datetime(2024, 6, 9, hour) for hour in (1, 4, 7))
     apart = deliver(live, reading_feed=[message(1, utc=iso(one)), message(2, utc=iso(seven))])
     assert_same_rows(apart, [("Mill", one, one, 1, None), ("Mill", seven, seven, 1, 6 * 3600)])
-    assert deliver(live, reading_feed=[message(3, utc=iso(four))]) == [("Mill", one, seven, 3, None)]
+    united = deliver(live, reading_feed=[message(3, utc=iso(four))])
+    assert united == [("Mill", one, seven, 3, None)]
 
 
 def test_a_late_reading_withdraws_an_alert(spark, output, deliver):
@@ -92,3 +97,30 @@ def test_a_batch_that_fails_between_its_writes_counts_once(spark, output, delive
     assert row_count == 3
     assert_same_rows(live.routed.read().select("unique_id"), [(1,), (2,), (3,)])
     assert list(Path(output).glob("routed/*/train_validation_set=0/cohort_type=training"))
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_a_backfill_that_fails_goes_on_where_it_was(spark, tmp_path, output, monkeypatch, files):
+    feed = tmp_path / "reading_feed.parquet"
+    feed.mkdir()
+    messages = [message(number % 20) for number in range(25)]
+    for number in range(files):
+        # The first file is by far the newest, and its name would be a pattern to Hadoop.
+        path = feed / f"load {number} (a+b).parquet"
+        pq.write_table(arrow_table("reading_feed", messages[number::files]), path)
+        os.utime(path, (0, 1e9 - number * 1e7))
+    add, batches = StoredTable.add, set()
+
+    def add_then_fail(table, rows, load):
+        add(table, rows, load)
+        if load.number == 1 and table.path.endswith("quarantine"):
+            raise ConnectionError("stopped on purpose")
+        batches.add(load.number)
+
+    monkeypatch.setattr(StoredTable, "add", add_then_fail)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        stream_clean_readings(spark, str(tmp_path), output=output)
+    clean = stream_clean_readings(spark, str(tmp_path), output=output)
+    assert_same_rows(clean.select("message_id"), [(number,) for number in range(20)])
+    assert batches == {0, 1, 2}
+    assert Path(output, "clean_readings", "inbox-0").exists() == (files == 1)

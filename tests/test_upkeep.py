@@ -37,8 +37,9 @@ def test_only_strict_whole_json_objects_are_accepted(spark):
         f'{{{dated},"value":1}},{{}}': "malformed",
         f'{{{dated},"value":1}},{{"end":"1"}}]': "malformed",
     }
-    messages = frame(spark, "reading_feed", [message(1, payload=text) for text in statuses])
-    assert dict(rows_of(parse_messages(messages).select("payload", "status"))) == statuses
+    messages = [message(number, payload=text) for number, text in enumerate(statuses)]
+    parsed = parse_messages(frame(spark, "reading_feed", messages))
+    assert_same_rows(parsed.select("message_id", "status"), enumerate(statuses.values()))
 
 
 def test_ingesting_again_adds_only_new_messages(spark, tables, output):
@@ -66,7 +67,11 @@ def test_merged_loads_give_one_archive_in_any_order(spark, output, order):
         archive.merge(frame(spark, "reading_feed", loads[name]))
     assert_same_rows(
         archive.table.read().select("unique_id", "origin", "message_id", "location", "value"),
-        [(1, "updated", 7, None, 3.0), (2, "archive", None, "Mill", 12.0), (3, "inserted", 6, "Mill", 4.0)],
+        [
+            (1, "updated", 7, None, 3.0),
+            (2, "archive", None, "Mill", 12.0),
+            (3, "inserted", 6, "Mill", 4.0),
+        ],
     )
 
 
@@ -98,7 +103,8 @@ def test_a_refresh_reports_its_changes_and_a_second_one_has_none(spark, tables,
 
 
 def test_running_means_never_read_a_load_twice(spark, output):
-    cohorts = small_frame(spark, [(10.0, 20.0, date(2023, 1, 1))] * 2, "x double, y double, day date")
+    cohort_rows = [(10.0, 20.0, date(2023, 1, 1))] * 2
+    cohorts = small_frame(spark, cohort_rows, "x double, y double, day date")
     early = frame(spark, "aod_pixels", [pixel(AOD, "2023-01-01", "100")])
     late = frame(spark, "aod_pixels", [pixel(AOD, "2023-01-02", "400")] * 2)
     unreadable = early.withColumn("time", F.raise_error(F.lit("read again")).cast("bigint"))

@@ -38,7 +38,8 @@ def test_lookup_counts_are_close_in_every_period(spark, tables, awkward_dir, out
     for period, first_day, last_day, places, place_days in estimates:
         days = [day for _, _, day in periods[period]]
         assert (first_day, last_day) == (min(days), max(days))
-        for estimate, exact in ((places, len({p[:2] for p in periods[period]})), (place_days, len(days))):
+        distinct_places = {place_day[:2] for place_day in periods[period]}
+        for estimate, exact in ((places, len(distinct_places)), (place_days, len(days))):
             assert abs(estimate - exact) <= max(0.05 * exact, 2)
     sizes = StoredTable(spark, f"{output}/monthly_lookups").read().selectExpr("max(length(places))")
     assert sizes.first()[0] < 40_000

@@ -35,7 +35,8 @@ def test_the_as_of_midnight_counts_but_nothing_after_it(spark):
     early = ["2020-01-01T00:00:00Z", "2024-05-20T00:00:00Z"]
     at_midnight = windows_for(spark, [*early, "2024-06-01T00:00:00.000Z"], window_count=1)
     just_after = windows_for(spark, [*early, "2024-06-01T00:00:00.001Z"], window_count=1)
-    assert (at_midnight[1].end_date, just_after[1].end_date) == (date(2024, 6, 1), date(2024, 5, 20))
+    assert at_midnight[1].end_date == date(2024, 6, 1)
+    assert just_after[1].end_date == date(2024, 5, 20)
 
 
 def test_only_the_exact_pollutant_sets_the_range(spark, caplog):
