@@ -28,8 +28,8 @@ _LARGEST_FLOAT = "3.4E38"
 class ForestSettings:
     """The size of a forest. Each split chooses among ``input_share`` of the inputs."""
 
-    trees: int = 30
-    max_depth: int = 7
+    trees: int = 20
+    max_depth: int = 6
     min_leaf_rows: int = 3
     input_share: float = 0.6
     seed: int = 25

@@ -10,7 +10,7 @@ the collection and ``band_0``, ``band_1``, ... hold its bands in order. Most ima
 any station, so the pixels of cells that no lookup asks for are dropped as they are read.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -130,6 +130,30 @@ def coverage(lookups: DataFrame, imagery: Imagery) -> DataFrame:
     )
 
 
+def sampled_spans(lookups: DataFrame, collections: Sequence[Collection]) -> DataFrame:
+    """Per collection and cell, the unbroken ranges of days that distinct lookups sample.
+
+    Each range has its ``first_day`` and ``last_day``, which are null for a static collection, and
+    the number of ``place_days`` that it serves.
+    """
+    by_day = Window.partitionBy(*_GRID_CELL).orderBy("day")
+    after_gap = F.datediff("day", F.lag("day").over(by_day)) > F.col("period")
+    return (
+        _on_grids(lookups, collections)
+        .groupBy(*_GRID_CELL, "period", "day")
+        .count()
+        .withColumn("after_gap", after_gap)
+        .withColumn("span", F.count_if("after_gap").over(by_day))
+        .groupBy(*_GRID_CELL, "span")
+        .agg(
+            F.expr("min(nvl2(period, day, NULL)) AS first_day"),
+            F.expr("max(date_add(day, period - 1)) AS last_day"),
+            F.expr("sum(count) AS place_days"),
+        )
+        .select(_collection_name(collections), *CELL, "first_day", "last_day", "place_days")
+    )
+
+
 def with_nearest_clear(
     lookups: DataFrame, pixels: DataFrame, collection: Collection, reach: int
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from aerocohort.operators.pixels import band_numbers, gridded_pixels, typed_samp
 from aerocohort.operators.sampling import (
     coverage,
     raw_samples,
+    sampled_spans,
     weighted_lookups,
     with_nearest_clear,
 )
@@ -50,6 +51,16 @@ def normalise_samples(
     return typed_samples(Inputs(spark, data_dir).pixels(collection), collection)
 
 
+def imagery_requests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the cells and date ranges to order from each collection, so that cohorts are covered.
+
+    Places in one cell, and periods that overlap or adjoin, share a request.
+    """
+    return sampled_spans(_cohort_days(Inputs(spark, data_dir), settings), settings.collections)
+
+
 def sample_union(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the samples of all collections in one wide table, tagged with cohort place and day."""
     inputs = Inputs(spark, data_dir)

@@ -83,9 +83,7 @@ def pollution_episodes(
     """
     episode = "date_sub(day, row_number() OVER (PARTITION BY location ORDER BY day))"
     return (
-        station_readings(Inputs(spark, data_dir).readings(), "day")
-        .groupBy("location", "day")
-        .agg(F.expr("round(avg(value), 6) AS level"))
+        _daily_levels(Inputs(spark, data_dir))
         .where(F.col("level") > limit)
         .withColumn("episode", F.expr(episode))
         .groupBy("location", "episode")
@@ -100,3 +98,31 @@ def pollution_episodes(
         .where(F.col("day_count") >= min_days)
         .drop("episode")
     )
+
+
+def annual_station_statistics(
+    spark: SparkSession, data_dir: str, limit: float = DAILY_LIMIT
+) -> DataFrame:
+    """Sum up each station's year as air-quality standards do, with every day weighing the same.
+
+    ``completeness`` is the share of the year's days with a reading, and ``p98_level`` the least
+    daily mean that 98% of those days don't exceed. A group holds at most 366 daily means.
+    """
+    return (
+        _daily_levels(Inputs(spark, data_dir))
+        .withColumn("year", F.year("day"))
+        .groupBy("location", "year")
+        .agg(
+            F.expr("count(*) AS days"),
+            F.expr("count(*) / dayofyear(make_date(year, 12, 31)) AS completeness"),
+            F.expr("avg(level) AS mean_level"),
+            F.expr("sort_array(collect_list(level))[int(ceil(0.98 * count(*))) - 1] AS p98_level"),
+            F.count_if(F.col("level") > limit).alias("polluted_days"),
+        )
+    )
+
+
+def _daily_levels(inputs: Inputs) -> DataFrame:
+    """Each station's mean per day, rounded so that the order of summation cannot tip a limit."""
+    readings = station_readings(inputs.readings(), "day")
+    return readings.groupBy("location", "day").agg(F.expr("round(avg(value), 6) AS level"))
