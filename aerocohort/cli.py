@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
@@ -11,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from aerocohort.jobs import all_jobs
+from aerocohort.jobs import all_jobs, job_parameters, parse_argument
 from aerocohort.plans.stages import STAGES, Study
 from aerocohort.session import build_session
 from aerocohort.settings import DEFAULTS, FILTER_NAMES, Settings
@@ -52,11 +51,15 @@ def _parser() -> argparse.ArgumentParser:
 
     job = commands.add_parser("job", parents=[cluster, study], help="run one job")
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see `jobs`")
-    job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    job.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="lists and records as JSON"
+    )
     job.add_argument("--result", help="a new folder for the result; without it, rows are shown")
     job.set_defaults(command=_run_job)
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    jobs = commands.add_parser("jobs", help="list the jobs, or describe one and its parameters")
+    jobs.add_argument("name", nargs="?", choices=all_jobs(), metavar="name")
+    jobs.set_defaults(command=_describe_jobs)
 
     settings = commands.add_parser("settings", parents=[study], help="print the settings as JSON")
     settings.set_defaults(command=lambda arguments: print(_settings(arguments).to_json()))
@@ -96,14 +99,19 @@ def _run_stages(arguments: argparse.Namespace) -> None:
 
 def _run_job(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.name]
-    parameters = inspect.signature(job).parameters
-    options = dict(_option(text) for text in arguments.set)
+    parameters = job_parameters(job)
+    options = {}
+    for name, _, text in (option.partition("=") for option in arguments.set):
+        if name not in parameters:
+            raise SystemExit(f"Job {arguments.name} takes {list(parameters)}, not {name}")
+        try:
+            options[name] = parse_argument(text, parameters[name].annotation)
+        except (TypeError, ValueError) as fault:
+            raise SystemExit(f"Cannot read {name}: {fault}") from fault
     if "settings" in parameters:
         options["settings"] = _settings(arguments, parameters["settings"].default)
     elif _settings(arguments) != DEFAULTS:
         raise SystemExit(f"Job {arguments.name} takes no study settings")
-    if unknown := sorted(options.keys() - parameters.keys()):
-        raise SystemExit(f"Job {arguments.name} takes {list(parameters)[2:]}, not {unknown}")
     result = job(_session(arguments), arguments.data, **options)
     if arguments.result:
         result.write.parquet(arguments.result)
@@ -111,15 +119,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
         result.show()
 
 
-def _option(text: str) -> tuple[str, object]:
-    """Split ``name=value``. The value is read as JSON if it can be, and as text if not."""
-    name, _, value = text.partition("=")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
-
-
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+def _describe_jobs(arguments: argparse.Namespace) -> None:
+    if arguments.name:
+        job = all_jobs()[arguments.name]
+        print(inspect.getdoc(job), end="\n\n")
+        for name, parameter in job_parameters(job).items():
+            print(f"  {name} = {'see `settings`' if name == 'settings' else parameter.default}")
+    else:
+        for name, job in all_jobs().items():
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")

@@ -1,13 +1,19 @@
-"""Finding the jobs by name."""
+"""Finding the jobs by name, and reading their parameters from text."""
 
 import importlib
 import inspect
+import json
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
+from datetime import date
+from types import UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
 from aerocohort import plans
+from aerocohort.settings import Collection, standard_collection
 
 Job = Callable[..., DataFrame]
 
@@ -23,3 +29,30 @@ def all_jobs() -> dict[str, Job]:
             if required == ["spark", "data_dir"] and not name.startswith("_"):
                 jobs[name] = function
     return jobs
+
+
+def job_parameters(job: Job) -> dict[str, inspect.Parameter]:
+    """What a job takes besides the session and the data folder."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
+def parse_argument(text: str, kind: Any) -> Any:
+    """Read a value of a declared type. Lists and records are JSON; a collection may be a name."""
+    is_json = text.startswith(("[", "{")) and kind not in (str, str | None)
+    return _convert(json.loads(text) if is_json else text, kind)
+
+
+def _convert(value: Any, kind: Any) -> Any:
+    if isinstance(kind, UnionType):
+        return None if value == "" else _convert(value, get_args(kind)[0])
+    if get_origin(kind) in (Sequence, tuple):
+        items = value if isinstance(value, list) else [value]
+        return tuple(_convert(item, get_args(kind)[0]) for item in items)
+    if kind is Collection and isinstance(value, str):
+        return standard_collection(value)
+    if is_dataclass(kind):
+        kinds, fields = get_type_hints(kind), dict(value)
+        return kind(**{name: _convert(item, kinds.get(name)) for name, item in fields.items()})
+    if kind is date:
+        return date.fromisoformat(value)
+    return kind(value) if kind in (int, float, str) else value

@@ -81,12 +81,12 @@ class Ridge(NamedTuple):
 
     def prediction(self) -> Column:
         """The model's prediction from the raw input columns."""
-        terms = [
-            f"{weight!r}D * (`{name}` - ({self.means[name]!r}D)) / {self.deviations[name]!r}D"
+        terms = (
+            weight * (F.col(name) - self.means[name]) / self.deviations[name]
             for name, weight in self.coefficients.items()
             if weight
-        ]
-        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+        )
+        return sum(terms, F.lit(self.intercept))
 
 
 def fit_ridges(

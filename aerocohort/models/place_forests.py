@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from aerocohort.concurrency import in_parallel, side_by_side
 from aerocohort.functions.geo import PLACE
-from aerocohort.models.encoders import location_axes, target_codes, with_rotated_place
 from aerocohort.models.forest import (
     ForestSettings,
     fit_forests,
@@ -19,6 +18,12 @@ from aerocohort.models.forest import (
     training_sets,
 )
 from aerocohort.operators.categories import with_codes
+from aerocohort.operators.encoders import (
+    ROTATED_PLACE,
+    location_axes,
+    target_codes,
+    with_rotated_place,
+)
 from aerocohort.operators.features import place_features
 from aerocohort.operators.joins import Lookup
 from aerocohort.operators.windows import COHORT_KEY, IS_TRAINING, SET
@@ -54,7 +59,7 @@ class PlaceForests:
         )
         untrained = cls(axes.read(), Lookup.measure(codes.read()), forests={})
         training = materialise(untrained._encode(profiles.where(IS_TRAINING)))
-        inputs = [*(f"{name}_code" for name in CATEGORIES), "pca_lat", "pca_lng", *band_means]
+        inputs = [*(f"{name}_code" for name in CATEGORIES), *ROTATED_PLACE, *band_means]
         sets = training_sets(training, SET, PROFILE, inputs, weight="count")
         forests = fit_forests(spark, sets, settings)
         paths = in_parallel(spark, lambda forest: save_forest(forest, folder), forests.values())

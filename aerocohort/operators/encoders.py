@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from aerocohort.operators.categories import category_rows
 from aerocohort.operators.windows import IS_TRAINING, SET
 
+ROTATED_PLACE = ("pca_lat", "pca_lng")
+
 
 def location_axes(groups: DataFrame) -> DataFrame:
     """The mean training place and the principal axes of (y, x), for each set with two places.

@@ -10,6 +10,7 @@ from aerocohort.functions.geo import PLACE
 from aerocohort.operators.categories import category_codes, mean_and_country, with_codes
 from aerocohort.operators.cleaning import distinct_readings, valid_readings
 from aerocohort.operators.cohorts import ROW_KEY
+from aerocohort.operators.encoders import ROTATED_PLACE, location_axes, with_rotated_place
 from aerocohort.operators.joins import Lookup
 from aerocohort.operators.pixels import gridded_pixels
 from aerocohort.operators.sampling import (
@@ -47,10 +48,13 @@ def features_per_cohort(
 
 
 def model_table(cohorts: DataFrame, imagery: Imagery, features: FeatureSettings) -> DataFrame:
-    """Every cohort row with the chosen columns, its category codes and its place's band means."""
+    """Every stored cohort row with the chosen columns, category codes and its place's band means.
+
+    Besides the cohorts' own columns, the rotated place ``pca_lat`` and ``pca_lng`` may be chosen.
+    """
     means = [f"{band}_mean" for collection in imagery for band in collection.bands]
     categorical = list(dict.fromkeys(features.categorical))
-    missing = set(features.columns) - {*cohorts.columns, *means}
+    missing = set(features.columns) - {*cohorts.columns, *ROTATED_PLACE, *means}
     missing |= set(categorical) - set(cohorts.columns)
     if missing:
         raise ValueError(f"The cohort table has no columns {sorted(missing)}")
@@ -60,6 +64,9 @@ def model_table(cohorts: DataFrame, imagery: Imagery, features: FeatureSettings)
         lambda: Lookup.store(category_codes(cohorts, categorical)) if categorical else None,
     )
     rows = places.attach(with_codes(cohorts, dictionary, categorical), PLACE)
+    if set(ROTATED_PLACE) & set(features.columns):
+        axes = location_axes(materialise(cohorts.groupBy(*COHORT_KEY, *PLACE).count()))
+        rows = with_rotated_place(rows, axes)
     codes = [f"{name}_code" for name in categorical]
     return rows.select(*dict.fromkeys([*ROW_KEY, *features.columns, *codes, *means]))
 

@@ -14,7 +14,6 @@ from aerocohort.functions.instants import (
     written_hour,
 )
 from aerocohort.models.clusters import cluster_profiles
-from aerocohort.models.encoders import location_axes, with_rotated_place
 from aerocohort.models.gains import relative_gains
 from aerocohort.models.linear import fit_lines, fit_ridges, pairwise_correlations
 from aerocohort.operators.cleaning import (
@@ -25,6 +24,7 @@ from aerocohort.operators.cleaning import (
     station_readings,
 )
 from aerocohort.operators.cohorts import cohort_readings
+from aerocohort.operators.encoders import location_axes, with_rotated_place
 from aerocohort.operators.proximity import as_other, within
 from aerocohort.operators.windows import COHORT_KEY, IS_TRAINING, IS_VALIDATION, SET, assign_windows
 from aerocohort.plans.imagery import daily_cohorts, stored_daily_features

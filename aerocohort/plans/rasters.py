@@ -133,6 +133,7 @@ def export_collection_images(
         typical = "mode(`{}`, true)" if collection.holds_classes else "avg(`{}`)"
         composite = (
             gridded_pixels(pixels.where(on_globe("longitude", "latitude")), collection)
+            .where("day IS NOT NULL")
             .groupBy(F.year("day").alias("year"), *CELL)
             .agg(*(F.expr(typical.format(band)).alias(band) for band in collection.bands))
         )

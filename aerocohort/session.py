@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Result buckets and feed inboxes hold many small files, which should share tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # One study generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -121,6 +121,14 @@ LANDCOVER = Collection(
 COLLECTIONS = (AOD, SURFACE, NIGHTLIGHT, WEATHER, POPULATION, LANDCOVER)
 
 
+def standard_collection(name: str) -> Collection:
+    """One of ``COLLECTIONS``, by name."""
+    named = {collection.name: collection for collection in COLLECTIONS}
+    if name not in named:
+        raise ValueError(f"Unknown collection {name!r}; choose from {list(named)}")
+    return named[name]
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that decides the windows, the cohorts and the model table."""

@@ -2,7 +2,7 @@
 
 import math
 import re
-from typing import NamedTuple
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +16,44 @@ from aerocohort.streaming.base import LiveTable
 LEAST_BATCHES = 2
 MOST_FILES_PER_CORE = 8
 
+FILES_PER_STATE_PARTITION = 32
+
 # Spark would pass over files that are a week older than the newest that it has seen.
 _ANY_FILE_AGE = "36500d"
 
 
-class Backlog(NamedTuple):
-    """A Parquet file or folder, and the columns of it that are streamed."""
+class Backlog:
+    """Some columns of a Parquet file or folder that are to be streamed."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark = spark
+        self.path = path
+        self.rows = spark.read.schema(schema).parquet(path)
+        self.files = self.rows.inputFiles()
+
+    def in_several_files(self, inbox: str, cores: int) -> Self:
+        """The backlog where it lies or, if it has too few files for batches, a cut-up copy."""
+        if len(self.files) > LEAST_BATCHES:
+            return self
+        file_rows = math.ceil(self.rows.count() / (1 + LEAST_BATCHES * cores))
+        copy = StoredTable(self.spark, inbox, rows_per_file=file_rows)
+        if not copy.exists():
+            copy.replace(self.rows)
+        return type(self)(self.spark, copy.folders()[0], self.rows.schema)
 
-    path: str
-    schema: StructType
+    def first_file(self) -> DataFrame:
+        """A stream of just one of the folder's files."""
+        name = unquote(min(self.files).rpartition("/")[2])
+        return self._stream(pathGlobFilter=re.escape(name))
 
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """The backlog as a table."""
-        return spark.read.schema(self.schema).parquet(self.path)
+    def all_files(self, cores: int) -> DataFrame:
+        """A stream of the folder's files, in batches of bounded size."""
+        even_share = max(math.ceil((len(self.files) - 1) / LEAST_BATCHES), 1)
+        return self._stream(maxFilesPerTrigger=min(even_share, MOST_FILES_PER_CORE * cores))
 
-    def stream(self, spark: SparkSession, **options: str | int) -> DataFrame:
-        """A backlog that is a folder, as a stream of its files."""
-        reader = spark.readStream.schema(self.schema).options(maxFileAge=_ANY_FILE_AGE, **options)
-        return reader.parquet(self.path)
+    def _stream(self, **options: str | int) -> DataFrame:
+        reader = self.spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **options)
+        return reader.schema(self.rows.schema).parquet(self.path)
 
 
 def backfill(live: LiveTable, *backlogs: Backlog) -> DataFrame:
@@ -43,35 +63,14 @@ def backfill(live: LiveTable, *backlogs: Backlog) -> DataFrame:
     from its checkpoint shows before the bulk is read. If a backfill fails, call it again with the
     same folder and backlogs: it goes on where it was.
     """
-    spark, cores = live.spark, live.spark.sparkContext.defaultParallelism
+    cores = live.spark.sparkContext.defaultParallelism
     folders = [
-        _in_several_files(spark, backlog, f"{live.folder}/inbox-{number}", cores)
+        backlog.in_several_files(f"{live.folder}/inbox-{number}", cores)
         for number, backlog in enumerate(backlogs)
     ]
+    # State can never be repartitioned, so a long backlog gets more partitions than today's cores.
+    partitions = max(cores, *(len(folder.files) // FILES_PER_STATE_PARTITION for folder in folders))
     if not live.has_started():
-        live.catch_up(*(_first_file(spark, folder) for folder in folders), state_partitions=cores)
-    live.catch_up(*(_all_files(spark, folder, cores) for folder in folders), state_partitions=cores)
+        live.catch_up(*(folder.first_file() for folder in folders), state_partitions=partitions)
+    live.catch_up(*(folder.all_files(cores) for folder in folders), state_partitions=partitions)
     return live.read()
-
-
-def _in_several_files(spark: SparkSession, backlog: Backlog, inbox: str, cores: int) -> Backlog:
-    """The backlog where it lies, or if it has too few files to make batches of, a cut-up copy."""
-    rows = backlog.rows(spark)
-    if len(rows.inputFiles()) > LEAST_BATCHES:
-        return backlog
-    file_rows = math.ceil(rows.count() / (1 + LEAST_BATCHES * cores))
-    copy = StoredTable(spark, inbox, rows_per_file=file_rows)
-    if not copy.exists():
-        copy.replace(rows)
-    return backlog._replace(path=copy.folders()[0])
-
-
-def _first_file(spark: SparkSession, folder: Backlog) -> DataFrame:
-    name = unquote(min(folder.rows(spark).inputFiles()).rpartition("/")[2])
-    return folder.stream(spark, pathGlobFilter=re.escape(name))
-
-
-def _all_files(spark: SparkSession, folder: Backlog, cores: int) -> DataFrame:
-    even_share = math.ceil((len(folder.rows(spark).inputFiles()) - 1) / LEAST_BATCHES)
-    per_batch = min(max(even_share, 1), MOST_FILES_PER_CORE * cores)
-    return folder.stream(spark, maxFilesPerTrigger=per_batch)

@@ -31,6 +31,7 @@ CLOCKS = (
 NUMBERS = ("0", "-0", "500", "500.01", "5e2", "+.5", "7.", " 7 ")
 NUMBERS += ("\t7", "7\n", "7d", "0x7", "1e999")
 NAMES = ("", " ", "a\rb", 'say "hi"', "back\\", "x,y\r\n", "NA", "é", "é", "￮", "😀", None)
+NAMES += ('"', "\r\n", "#1", "a\0b", "\ufeffmark")
 PLACES = (
     (180.0, 5.0),
     (-180.0, 5.0),

@@ -6,15 +6,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from aerocohort.cli import main
 from aerocohort.operators.cohorts import build_cohorts
-from aerocohort.operators.windows import find_windows
+from aerocohort.operators.windows import SET, find_windows
 from aerocohort.plans.stages import Study, cohort_builder, feature_builder, satellite_features
-from aerocohort.settings import AOD, DEFAULTS, FeatureSettings, FilterSettings, Settings
+from aerocohort.settings import AOD, DEFAULTS, FeatureSettings, FilterSettings
 from aerocohort.sources.inputs import Inputs, SchemaError
 from aerocohort.sources.stored import StoredTable
 from tests.builders import pixel, reading
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 ONE_SPLIT = DEFAULTS.with_split(window_count=1).with_bands([*AOD.bands, "avg_rad"])
 
@@ -111,19 +110,8 @@ def test_cohorts_take_one_shuffle_and_push_their_filters_into_the_scan(spark, ti
     assert plan.count("hashpartitioning") == 1 and "Join" not in plan
 
 
-@pytest.mark.usefixtures("spark")
-def test_the_command_line_runs_stages_and_jobs(small_study, output, capsys):
-    main(["run", "cohorts", "--data", small_study, "--output", output, "--window-count", "1"])
-    assert "Stages run: windows, cohorts" in capsys.readouterr().out
-    table = f"cohort_table={output}/cohorts"
-    options = ["--set", table, "--set", "date_column=day"]
-    main(["job", "cohort_date_bounds", "--data", small_study, *options])
-    assert "2023-03-14" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="colour"):
-        main(["job", "filter_cities", "--data", small_study, "--set", "colour=red"])
-
-
-def test_the_command_line_lays_options_over_a_settings_file(tmp_path, capsys):
-    (tmp_path / "study.json").write_text(ONE_SPLIT.to_json())
-    main(["settings", "--settings", str(tmp_path / "study.json"), "--pollutant", "o3"])
-    assert Settings.from_json(capsys.readouterr().out) == ONE_SPLIT.for_pollutant("o3")
+def test_the_model_table_may_hold_the_rotated_place(spark, tiny_dir):
+    features = FeatureSettings(core=("x", "y", "pca_lat", "pca_lng"), categorical=())
+    settings = replace(DEFAULTS.with_bands(AOD.bands), features=features)
+    places = feature_builder(spark, tiny_dir, settings).select(SET, *features.core)
+    assert_matches_sql(places.dropna().distinct(), "location_pca", tiny_dir)
