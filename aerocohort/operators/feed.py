@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerocohort.functions.instants import parse_instant
 from aerocohort.operators.cleaning import distinct_readings
-from aerocohort.operators.joins import shuffle_join
+from aerocohort.operators.joins import prefilter, shuffle_join
 from aerocohort.operators.parsing import parse_once
 from aerocohort.sources.schemas import MEASUREMENT
 from aerocohort.sources.workspace import materialise
@@ -88,13 +88,14 @@ def archive_changes(archive: DataFrame, messages: DataFrame) -> DataFrame:
     """The archive rows that a load of messages adds or replaces.
 
     Messages that don't beat the stored winner change nothing, so loads may repeat or come in any
-    order. Of the archive, only the ids and the winners' marks are read.
+    order. Only four columns of the archive are read, and a small load shuffles few of its rows.
     """
-    stored = archive.selectExpr(
+    winners = materialise(winning_messages(messages))
+    stored = prefilter(archive, winners, ["unique_id"]).selectExpr(
         "unique_id", "origin AS _origin", "struct(received_at, message_id) AS _holder"
     )
     return (
-        shuffle_join(winning_messages(messages), stored, ["unique_id"], "left")
+        shuffle_join(winners, stored, ["unique_id"], "left")
         .where("_holder.message_id IS NULL OR struct(received_at, message_id) > _holder")
         .withColumn("origin", F.expr("IF(_origin != 'inserted', 'updated', 'inserted')"))
         .select(*archive.columns)

@@ -22,25 +22,18 @@ def choose_sites(cells: DataFrame, monitored: DataFrame, count: int, reach: int)
     shortlist of that many per pick always keeps an untouched cell that outranks every cell left
     out. The picks are therefore made from the shortlist alone, and are exactly the greedy ones.
     """
-    cells = materialise(cells)
-    covered = cells_around(monitored, cells, reach).selectExpr(
-        *(f"other_{name} AS {name}" for name in CELL)
-    )
-    uncovered = cells.where("people > 0").join(covered, list(CELL), "left_anti")
+    cells = materialise(cells.join(_covered_by(monitored, reach), list(CELL), "left"))
+    uncovered = cells.where("people > 0 AND covered IS NULL").drop("covered")
     shortlist = (
         cells_around(cells.select(*CELL), uncovered, reach)
         .groupBy(*CELL)
-        .agg(
-            F.expr("sum(people) AS gain"),
-            F.expr("collect_list(struct(other_cell_x, other_cell_y, people)) AS reached"),
-        )
+        .agg(F.sum("people").alias("gain"))
         .orderBy(F.desc("gain"), *CELL)
         .limit(count * (4 * reach + 1) ** 2)
     )
     reached: dict[Cell, dict[Cell, int]] = defaultdict(dict)
-    for site in shortlist.collect():
-        for x, y, people in site.reached:
-            reached[site.cell_x, site.cell_y][x, y] = people
+    for row in cells_around(shortlist, uncovered, reach).collect():
+        reached[row.cell_x, row.cell_y][row.other_cell_x, row.other_cell_y] = row.people
     return small_frame(
         cells.sparkSession,
         _pick_in_turn(reached, count),
@@ -48,6 +41,13 @@ def choose_sites(cells: DataFrame, monitored: DataFrame, count: int, reach: int)
     )
 
 
+def _covered_by(monitored: DataFrame, reach: int) -> DataFrame:
+    for name in CELL:
+        around = f"explode(sequence(try_subtract({name}, {reach}), try_add({name}, {reach})))"
+        monitored = monitored.withColumn(name, F.expr(around))
+    return monitored.distinct().withColumn("covered", F.lit(True))
+
+
 def _pick_in_turn(reached: dict[Cell, dict[Cell, int]], count: int) -> list[tuple[int, ...]]:
     covered: set[Cell] = set()
 

@@ -36,7 +36,7 @@ def trailing_levels(readings: DataFrame) -> DataFrame:
         .withColumn("day", F.expr("IF(today, day, day + 1)"))
         .withColumn("clock", F.pmod(F.unix_micros("measured_at"), F.lit(DAY_MICROS)))
     )
-    same_day = Window.partitionBy("location", "day")
+    same_day = Window.partitionBy("day", "location")
     earlier = same_day.orderBy("clock").rowsBetween(Window.unboundedPreceding, -1)
     # Yesterday's row at the same time of day sorts first, and so falls inside the frame.
     later = same_day.orderBy(F.desc("clock"), "today").rowsBetween(Window.unboundedPreceding, -1)
@@ -108,15 +108,16 @@ def interpolate(
         f"struct({micros} AS _at, {', '.join(quantities)}) AS _seen",
     )
     rows, observations, salts = spread_hot_keys(rows, observations, [*keys, "_day"])
-    group = Window.partitionBy(*keys, "_day", *salts).rowsBetween(Window.unboundedPreceding, 0)
-    latest, seen_first = F.last("_seen", ignorenulls=True), F.isnull("_seen")
+    # An observation sorts before the rows at its own instant, which then need no other.
+    in_order = Window.partitionBy("_day", *keys, *salts).orderBy("_at", F.isnull("_seen"))
     weight = f"""IF(_at - _before._at <= {reach_micros} AND _after._at - _at <= {reach_micros},
                     zeroifnull(try_divide(_at - _before._at, _after._at - _before._at)), NULL)"""
     return (
         rows.unionByName(observations, allowMissingColumns=True)
-        .withColumn("_before", latest.over(group.orderBy("_at", seen_first)))
-        .withColumn("_after", latest.over(group.orderBy(F.desc("_at"), seen_first)))
+        .withColumn("_before", F.expr("lag(_seen) IGNORE NULLS").over(in_order))
+        .withColumn("_next", F.expr("lead(_seen) IGNORE NULLS").over(in_order))
         .where("_seen IS NULL")
+        .withColumn("_after", F.expr("IF(_before._at = _at, _before, _next)"))
         .withColumn("_weight", F.expr(weight))
         .selectExpr(
             *columns,

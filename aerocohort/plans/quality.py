@@ -101,29 +101,24 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_length: int = 6) -
 def station_value_outliers(spark: SparkSession, data_dir: str, limit: float = 3.5) -> DataFrame:
     """Flag the readings that are extreme for their own station, by their robust z-score.
 
-    The station's median and its ``spread``, the median absolute deviation, are both exact.
+    The station's median and its ``spread``, the median absolute deviation, are both exact. Both
+    come from the counts of its distinct values.
     """
     readings = materialise(station_readings(Inputs(spark, data_dir).readings()))
-    values = readings.groupBy("location", "value").count()
-    medians = (
-        ranked_values(values, ["location"])
-        .groupBy("location")
-        .agg(quantile(0.5).alias("median_value"))
-    )
+    values = ranked_values(readings.groupBy("location", "value").count(), ["location"])
+    medians = Lookup.store(values.groupBy("location").agg(quantile(0.5).alias("median_value")))
     station = ["location", "median_value"]
     deviations = (
-        Lookup.store(medians)
-        .attach(readings, ["location"])
+        medians.attach(values.select("location", "value", "count"), ["location"])
         .groupBy(*station, F.expr("abs(value - median_value) AS value"))
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
-    spreads = (
+    spreads = Lookup.store(
         ranked_values(deviations, station).groupBy(*station).agg(quantile(0.5).alias("spread"))
     )
     score = f"try_divide(value - median_value, {SD_PER_MAD}D * spread)"
     return (
-        Lookup.store(spreads)
-        .attach(readings, ["location"])
+        spreads.attach(readings, ["location"])
         .selectExpr("unique_id", "location", "value", "median_value", "spread", f"{score} AS score")
         .where(F.abs("score") > limit)
     )

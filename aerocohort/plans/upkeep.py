@@ -1,6 +1,6 @@
 """Keeping stored tables current as readings, corrections and imagery arrive in loads."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -154,7 +154,7 @@ def feed_upsert(
     inputs = Inputs(spark, data_dir)
     archive = Archive(spark, output_folder(spark, output))
     archive.open(inputs.readings())
-    loads = [load for _, load in _loads(inputs.feed(), F.col("received_at"), load_ends)]
+    loads = list(_loads(inputs.feed(), "received_at", load_ends, midnight).values())
     for load in (*loads, loads[0]):
         archive.merge(load)
     return archive.table.read().select(
@@ -181,10 +181,11 @@ def cohort_refresh(
     every window, so the table is built afresh; the old one stays readable until that is done.
     """
     study = Study(spark, data_dir, settings, output)
-    if not (study.windows.exists() and study.cohorts.exists()):
-        study.run("cohorts")
-    old_windows, old_cohorts = windows_of(study.windows.read()), study.cohorts.read()
-    readings = corrected_readings(study.inputs.readings(), study.inputs.feed())
+    (old_windows, old_cohorts), readings = side_by_side(
+        spark,
+        lambda: _stored_or_built(study),
+        lambda: corrected_readings(study.inputs.readings(), study.inputs.feed()),
+    )
     new_windows = find_windows(readings, settings.with_split(as_of=new_as_of).split)
     study.cohorts.replace(build_cohorts(readings, new_windows, settings.filters))
     study.windows.replace(windows_frame(spark, new_windows))
@@ -208,8 +209,9 @@ def satellite_features_incremental(
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
     cohorts = assign_windows(*cohort_readings(inputs.readings(), settings, *PLACE))
     RunningPlaceMeans(spark, folder).open(cohorts)
+    loads = _loads(inputs.pixels(AOD), "time", load_ends, lambda day: F.unix_millis(midnight(day)))
     arrived = []
-    for load in _loads(inputs.pixels(AOD), from_epoch_millis(F.col("time")), load_ends):
+    for load in loads.items():
         arrived.append(load)
         means = RunningPlaceMeans(spark, folder)
         for name, pixels in arrived:
@@ -248,13 +250,26 @@ def archive_by_year(
     )
 
 
+def _stored_or_built(study: Study) -> tuple[list[TimeWindow], DataFrame]:
+    """A study's windows and cohorts as they are now, whatever is later stored in their place."""
+    if not (study.windows.exists() and study.cohorts.exists()):
+        study.run("cohorts")
+    return windows_of(study.windows.read()), study.cohorts.read()
+
+
 def _loads(
-    rows: DataFrame, instant: Column, ends: Sequence[date]
-) -> Iterator[tuple[str, DataFrame]]:
-    """Cut rows into named loads at the given midnights. The last load is open-ended."""
+    rows: DataFrame, column: str, ends: Sequence[date], start_of: Callable[[date], Column]
+) -> dict[str, DataFrame]:
+    """Cut rows into named loads at the start of the given days. The last load is open-ended.
+
+    The column is compared as it is stored, so a load skips the files of the others.
+    """
+    loads = {}
     for start, end in pairwise([None, *sorted(ends), None]):
-        load = rows.where(instant >= midnight(start)) if start else rows
-        yield f"{start or ''}..{end or ''}", load.where(instant < midnight(end)) if end else load
+        from_start = F.col(column) >= start_of(start) if start else F.lit(True)
+        before_end = F.col(column) < start_of(end) if end else F.lit(True)
+        loads[f"{start or ''}..{end or ''}"] = rows.where(from_start & before_end)
+    return loads
 
 
 def _paired_labels(

@@ -12,6 +12,7 @@ from aerocohort.plans.upkeep import (
     archive_by_year,
     cohort_refresh,
     feed_ingest,
+    satellite_features_incremental,
 )
 from aerocohort.settings import AOD, DEFAULTS
 from aerocohort.sources.stored import StoredTable
@@ -125,3 +126,17 @@ def test_a_backfill_replaces_only_its_year(spark, tables, output):
     sizes = archive_by_year(spark, tables(readings=new), (2023,), output)
     assert_same_rows(sizes.select("year", "reading_count"), [(2022, 1), (2023, 2), (None, 1)])
     assert files and files == {path: path.stat().st_mtime_ns for path in files}
+
+
+def test_a_load_of_imagery_is_cut_out_in_the_scan(spark, tiny_dir, monkeypatch, capsys):
+    add = RunningPlaceMeans.add
+
+    def explain_then_add(means, name, pixels):
+        pixels.explain("formatted")
+        add(means, name, pixels)
+
+    monkeypatch.setattr(RunningPlaceMeans, "add", explain_then_add)
+    satellite_features_incremental(spark, tiny_dir, load_ends=[date(2023, 1, 1)])
+    pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert "LessThan(time,1672531200000)" in pushed[0]
+    assert "GreaterThanOrEqual(time,1672531200000)" in pushed[-1]
