@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--cities", nargs="+", help="for the filter of that name")
 
     cluster = argparse.ArgumentParser(add_help=False)
-    cluster.add_argument("--data", required=True, help="the folder with the input tables")
+    cluster.add_argument("--data", required=True, help="the input folder, or catalog:<schema>")
     cluster.add_argument("--master", help="a Spark master, unless spark-submit sets one")
 
     parser = argparse.ArgumentParser(prog="aerocohort", description=__doc__)

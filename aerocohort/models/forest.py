@@ -155,7 +155,9 @@ def score(forest: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def score_by_group(forests: Mapping[int, PipelineModel], rows: DataFrame, group: str) -> DataFrame:
     """Score stored rows, each with the forest of its ``group``. Rows without one are left out."""
-    parts = (score(forest, rows.where(F.col(group) == key)) for key, forest in forests.items())
+    parts = in_parallel(
+        rows.sparkSession, lambda key: score(forests[key], rows.where(F.col(group) == key)), forests
+    )
     return reduce(DataFrame.union, parts, unscored(rows).where("false"))
 
 

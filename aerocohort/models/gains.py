@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerocohort.operators.joins import shuffle_join
 from aerocohort.sources.workspace import materialise
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -24,12 +25,12 @@ def relative_gains(readings: DataFrame, area: Sequence[str], iterations: int) ->
         if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
             gains = materialise(gains)
         levels = (
-            links.join(gains.select("location", "gain"), "location")
+            shuffle_join(links, gains.select("location", "gain"), ["location"])
             .groupBy("area")
             .agg(F.expr("sum(observed) / sum(gain) AS level"))
         )
         gains = (
-            links.join(levels, "area")
+            shuffle_join(links, levels, ["area"])
             .groupBy("location")
             .agg(
                 F.expr("sum(observed) / sum(level) AS gain"),
@@ -54,7 +55,7 @@ def _links(readings: DataFrame, area: Sequence[str]) -> DataFrame:
         F.expr("min(least_id) AS area"), F.expr("count(*) > 1 AS is_shared")
     )
     return (
-        observations.join(areas, list(area))
+        shuffle_join(observations, areas, area)
         .groupBy("location", "is_shared", F.expr("IF(is_shared, area, NULL) AS shared_area"))
         .agg(
             F.expr("min(area) AS area"),

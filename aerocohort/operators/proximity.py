@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import CELL, PLACE, arc_of_chord, position
-from aerocohort.operators.joins import balanced_join, many_to_many_join, shuffle_join
+from aerocohort.operators.joins import Lookup, balanced_join, many_to_many_join, shuffle_join
 from aerocohort.sources.workspace import materialise
 
 OTHER_PLACE = ("other_x", "other_y")
@@ -74,7 +74,7 @@ def nearest(
         crowded = points.groupBy(*keys).count().where(f"count > {CUBE_CAPACITY}")
         if crowded.isEmpty():
             break
-        marked = materialise(points.join(crowded, keys, "left"))
+        marked = materialise(Lookup.store(crowded).attach(points, keys))
         found.append(_pairs(probes, marked.where("count IS NULL").drop("count"), radius_m, by))
         side /= _REFINEMENT
         points = marked.where("count IS NOT NULL").drop("count")

@@ -24,17 +24,19 @@ def trailing_levels(readings: DataFrame) -> DataFrame:
         readings.groupBy("location", "measured_at")
         .agg(F.expr("count(*) AS n"), F.expr("sum(value) AS total"), F.expr("max(value) AS peak"))
         .withColumn("day", slot_number(F.col("measured_at"), DAY_MICROS))
-        .withColumn("level", F.expr("struct(measured_at, total / n AS value)"))
     )
+    last = "struct(max(measured_at) AS measured_at, max_by(total / n, measured_at) AS value)"
     eves = (
         instants.groupBy("location", "day")
-        .agg(F.max("level").alias("last"))
+        .agg(F.expr(last).alias("last"))
         .selectExpr("location", "day", "lag(last) OVER (PARTITION BY location ORDER BY day) AS eve")
     )
     two_days = (
         instants.selectExpr("*", "explode(array(true, false)) AS today")
         .withColumn("day", F.expr("IF(today, day, day + 1)"))
+        .repartition("day", "location")
         .withColumn("clock", F.pmod(F.unix_micros("measured_at"), F.lit(DAY_MICROS)))
+        .withColumn("level", F.expr("struct(measured_at, total / n AS value)"))
     )
     same_day = Window.partitionBy("day", "location")
     earlier = same_day.orderBy("clock").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,7 +50,7 @@ def trailing_levels(readings: DataFrame) -> DataFrame:
     return (
         two_days.withColumns(parts)
         .where("today")
-        .join(eves, ["location", "day"])
+        .join(eves, ["day", "location"])
         .selectExpr(
             "location",
             "measured_at",

@@ -1,6 +1,7 @@
 """Filtering and cleaning readings, as a whole or one step at a time."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,15 @@ from aerocohort.functions.instants import parse_instant, parse_local_instant
 from aerocohort.operators import cleaning
 from aerocohort.operators.filters import apply_filters, numeric_value
 from aerocohort.operators.parsing import typed_readings
-from aerocohort.settings import DEFAULTS, TARGET_POLLUTANT, FilterSettings, Settings
+from aerocohort.operators.windows import known_by
+from aerocohort.settings import (
+    ARCHIVE_CLOSED,
+    ARCHIVE_OPENED,
+    DEFAULTS,
+    TARGET_POLLUTANT,
+    FilterSettings,
+    Settings,
+)
 from aerocohort.sources.inputs import Inputs
 
 # A study of all particle sizes in three cities, which keeps extreme values.
@@ -23,6 +32,26 @@ REGIONAL_STUDY = Settings(
     )
 )
 
+PREPROCESSED_COLUMNS = (
+    "unique_id",
+    "parameter",
+    "location",
+    "value",
+    "city",
+    "country",
+    "sourcetype",
+    "mobile",
+    "timestamp_utc",
+    "timestamp_local",
+    *PLACE,
+)
+
+
+def preprocess(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Clean the archived readings of all dates, without a shuffle. Repeats stay."""
+    readings = Inputs(spark, data_dir).readings()
+    return cleaning.preprocess(readings, settings.filters).select(*PREPROCESSED_COLUMNS)
+
 
 def preprocess_text_readings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -30,19 +59,7 @@ def preprocess_text_readings(
     """Clean readings that arrive as text, and log what each step drops. Repeats stay."""
     texts = Inputs(spark, data_dir).reading_texts()
     cleaning.report_cleaning(texts, settings.filters)
-    return cleaning.preprocess(texts, settings.filters).select(
-        "unique_id",
-        "parameter",
-        "location",
-        "value",
-        "city",
-        "country",
-        "sourcetype",
-        "mobile",
-        "timestamp_utc",
-        "timestamp_local",
-        *PLACE,
-    )
+    return cleaning.preprocess(texts, settings.filters).select(*PREPROCESSED_COLUMNS)
 
 
 def filter_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,6 +121,23 @@ def filter_non_null_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_filters(Inputs(spark, data_dir).reading_texts(), filters)
 
 
+def date_range_predicate(
+    spark: SparkSession, data_dir: str, start: date = ARCHIVE_OPENED, end: date = ARCHIVE_CLOSED
+) -> DataFrame:
+    """Keep the readings dated from one day up to, but not including, another."""
+    dated = cleaning.in_date_range(Inputs(spark, data_dir).readings(), start, end)
+    return cleaning.keep_timed(dated).select("unique_id", "location", "parameter", "measured_at")
+
+
+def date_cap_predicate(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep the readings that decide the windows: the pollutant's own, up to the as-of date."""
+    split = settings.split
+    known = known_by(Inputs(spark, data_dir).readings(), [split.pollutant], split.as_of)
+    return known.select("unique_id", "location", "measured_at")
+
+
 def null_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the missing fields of the text readings as ``{}``."""
     return cleaning.fill_missing_text(Inputs(spark, data_dir).reading_texts())

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import PLACE
-from aerocohort.operators.categories import category_codes
-from aerocohort.operators.cohorts import build_cohorts, cohort_readings, per_window, window_sizes
+from aerocohort.operators.categories import category_codes, with_codes
+from aerocohort.operators.cohorts import (
+    ROW_KEY,
+    build_cohorts,
+    cohort_readings,
+    per_window,
+    window_sizes,
+)
+from aerocohort.operators.joins import Lookup
 from aerocohort.operators.ordered import quantile, ranked_values, running_totals
 from aerocohort.operators.windows import (
     COHORT_KEY,
@@ -107,6 +114,19 @@ def multi_pollutant_cohorts(
     return per_window(sizes, windows, ["row_count", "places"]).drop("start_date", "end_date")
 
 
+def categorical_index(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    cohort_table: str | None = None,
+) -> DataFrame:
+    """Give every cohort row the codes of its categories, for a model that needs no imagery."""
+    features = list(dict.fromkeys(settings.features.categorical))
+    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table, features)
+    codes = Lookup.store(category_codes(cohorts, features))
+    return with_codes(cohorts.select(*ROW_KEY, *features), codes, features)
+
+
 def category_dictionary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -44,6 +44,11 @@ _WEATHER_QUANTITIES = {
 }
 
 
+def select_bands(spark: SparkSession, data_dir: str, collection: Collection = SURFACE) -> DataFrame:
+    """Read a collection's raw pixels with its chosen bands alone, as they were delivered."""
+    return Inputs(spark, data_dir).pixels(collection)
+
+
 def normalise_samples(
     spark: SparkSession, data_dir: str, collection: Collection = WEATHER
 ) -> DataFrame:

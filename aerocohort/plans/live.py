@@ -82,16 +82,15 @@ def stream_aod_matching(spark: SparkSession, data_dir: str, output: str | None =
     """Match a stream of readings with a stream of aerosol pixels, whichever arrives first."""
     inputs = Inputs(spark, data_dir)
     live = PixelMatches(spark, output_folder(spark, output, "aod_matching"), AOD)
-    schema = inputs.pixels(AOD).drop("image_id").schema
-    pixels = Backlog(spark, inputs.path(pixel_table(AOD)), schema)
+    pixels = Backlog(inputs.pixels(AOD).drop("image_id"), inputs.path(pixel_table(AOD)))
     return backfill(live, _readings(inputs), pixels)
 
 
 def _feed(inputs: Inputs) -> Backlog:
-    return Backlog(inputs.spark, inputs.path("reading_feed"), inputs.feed().schema)
+    return Backlog(inputs.feed(), inputs.path("reading_feed"))
 
 
 def _readings(inputs: Inputs) -> Backlog:
     """The archive, cut down to the columns that filters and live tables use."""
     used = ("unique_id", "date", "parameter", "location", "value", "city", "country", "coordinates")
-    return Backlog(inputs.spark, inputs.path("readings"), inputs.readings().select(*used).schema)
+    return Backlog(inputs.readings().select(*used), inputs.path("readings"))

@@ -13,8 +13,9 @@ POLLUTANTS = ("pm25", "pm10", "no2", "o3", "so2", "co", "bc")
 EXTREME_VALUE = 500.0
 DAILY_LIMIT = 35.0
 
-# The day the archive closed and the live feed took over. As the default as-of date it keeps
-# reruns reproducible.
+# The archive's first day, and the day on which the live feed took over from it. As the default
+# as-of date, the latter keeps reruns reproducible.
+ARCHIVE_OPENED = date(2021, 1, 1)
 ARCHIVE_CLOSED = date(2024, 6, 1)
 
 # All filters, in the order in which they are applied and reported.

@@ -1,4 +1,7 @@
-"""The input tables: one Parquet file or folder each, side by side in a data folder."""
+"""The input tables: one Parquet file or folder each, side by side in a data folder.
+
+In place of a folder, ``catalog:<schema>`` names a schema in the session's catalog that has them.
+"""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -11,6 +14,8 @@ from aerocohort.settings import COLLECTIONS, Collection
 from aerocohort.sources.files import SharedPath
 from aerocohort.sources.schemas import SCHEMAS, pixel_schema, pixel_table
 
+CATALOG_PREFIX = "catalog:"
+
 Imagery = dict[Collection, DataFrame]
 
 
@@ -25,13 +30,14 @@ class Inputs:
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+    def path(self, name: str) -> str | None:
+        """Where a table lies, unless it is in the catalog."""
+        path = f"{self.folder}/{name}.parquet"
+        return None if path.startswith(CATALOG_PREFIX) else path
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._read(name, SCHEMAS[name])
 
     def readings(self) -> DataFrame:
         """The raw archive. Rows that share a ``unique_id`` are copies of each other."""
@@ -47,18 +53,19 @@ class Inputs:
 
     def pixels(self, collection: Collection) -> DataFrame:
         """A collection's raw pixels. Only its selected bands are read."""
-        path = self.path(pixel_table(collection))
-        return self.spark.read.schema(pixel_schema(collection)).parquet(path)
+        return self._read(pixel_table(collection), pixel_schema(collection))
 
     def imagery(self, collections: Iterable[Collection] = COLLECTIONS) -> Imagery:
         """The raw pixels of several collections."""
         return {collection: self.pixels(collection) for collection in collections}
 
     def stored_types(self, name: str) -> dict[str, str]:
-        """The columns that a table's files really hold; none if the table is missing."""
-        if not SharedPath(self.spark, self.path(name)).exists():
-            return {}
-        return dict(self.spark.read.parquet(self.path(name)).dtypes)
+        """The columns that a table really holds; none if the table is missing."""
+        spark, path = self.spark, self.path(name)
+        if path:
+            return dict(spark.read.parquet(path).dtypes) if SharedPath(spark, path).exists() else {}
+        table = self._catalog_name(name)
+        return dict(spark.table(table).dtypes) if spark.catalog.tableExists(table) else {}
 
     def check_schemas(self, collections: Iterable[Collection]) -> None:
         """Raise one :class:`SchemaError` for all faults in the archive and the pixel tables."""
@@ -75,3 +82,11 @@ class Inputs:
                     faults.append(f"{name}.{field.name} should be {wanted} but is {found}")
         if faults:
             raise SchemaError(f"Unusable input in {self.folder}: " + "; ".join(faults))
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        if path := self.path(name):
+            return self.spark.read.schema(schema).parquet(path)
+        return self.spark.table(self._catalog_name(name)).to(StructType.fromDDL(schema))
+
+    def _catalog_name(self, name: str) -> str:
+        return f"{self.folder.removeprefix(CATALOG_PREFIX)}.{name}"

@@ -5,8 +5,7 @@ import re
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from aerocohort.sources.stored import StoredTable
 from aerocohort.streaming.base import LiveTable
@@ -23,13 +22,13 @@ _ANY_FILE_AGE = "36500d"
 
 
 class Backlog:
-    """Some columns of a Parquet file or folder that are to be streamed."""
+    """Some columns of a stored table that are to be streamed, and its Parquet path, if known."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.spark = spark
+    def __init__(self, rows: DataFrame, path: str | None) -> None:
+        self.spark = rows.sparkSession
+        self.rows = rows
         self.path = path
-        self.rows = spark.read.schema(schema).parquet(path)
-        self.files = self.rows.inputFiles()
+        self.files = rows.inputFiles() if path else []
 
     def in_several_files(self, inbox: str, cores: int) -> Self:
         """The backlog where it lies or, if it has too few files for batches, a cut-up copy."""
@@ -39,7 +38,7 @@ class Backlog:
         copy = StoredTable(self.spark, inbox, rows_per_file=file_rows)
         if not copy.exists():
             copy.replace(self.rows)
-        return type(self)(self.spark, copy.folders()[0], self.rows.schema)
+        return type(self)(copy.read(), copy.folders()[0])
 
     def first_file(self) -> DataFrame:
         """A stream of just one of the folder's files."""

@@ -7,17 +7,21 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from aerocohort.plans.live import stream_latest_readings
+from aerocohort.plans.stages import cohort_builder
 from aerocohort.plans.transfers import cohorts_csv_export, csv_folder_load
+from aerocohort.settings import AOD
 from aerocohort.sources import workspace
 from aerocohort.sources.catalog import CatalogTable, TableExistsError
 from aerocohort.sources.csv_files import read_csv, read_csv_prefix, write_csv
 from aerocohort.sources.database import Database
+from aerocohort.sources.inputs import Inputs, SchemaError
 from aerocohort.sources.schemas import PRINTED_COLUMNS
 from aerocohort.sources.stored import KeyedTable, Load, StoredTable, TotalsTable
 from aerocohort.sources.workspace import small_frame
 from tests.awkward import NAMES
 from tests.builders import bucket_file
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -187,6 +191,17 @@ class TestWriteBehaviours:
         assert rows_of(database.query(spark, "SELECT * FROM notes")) == [(1, "a")]
 
 
+def test_input_tables_may_be_in_the_catalog(spark, tiny_dir, output):
+    files = Inputs(spark, tiny_dir)
+    for name in ("readings", "reading_feed"):
+        CatalogTable(spark, output, "air", name).write(files.table(name), "replace")
+    catalog = Inputs(spark, "catalog:air")
+    with pytest.raises(SchemaError, match="air: table aod_pixels is missing$"):
+        catalog.check_schemas([AOD])
+    for job in (cohort_builder, stream_latest_readings):
+        assert_matches_sql(job(spark, catalog.folder), job.__name__, tiny_dir)
+
+
 class TestWorkspace:
     def test_intermediate_results_lie_in_the_shared_folder(self, spark, pairs):
         (file,) = workspace.materialise(pairs((1, "a"))).inputFiles()
