@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import EARTH_RADIUS_M, position
 from aerocohort.kernels.components import label_batches
-from aerocohort.operators.joins import Lookup, balanced_join
+from aerocohort.operators.joins import balanced_join
 from aerocohort.operators.proximity import as_other, nearest, within
 from aerocohort.sources.workspace import materialise
 
@@ -56,53 +56,66 @@ def group_into_sites(places: DataFrame, link_m: float) -> DataFrame:
     A site is named by its least place. Space is cut into cubes so small that the places in one
     are all linked, so the graph has a node per cube and a crowd of places costs no pairs.
     """
-    points = materialise(places.withColumn("node", _cube_number(link_m)))
+    points = materialise(places.withColumn("node", _cube_number(_cube_side(link_m))))
     cubes = materialise(
         points.groupBy("node")
-        .agg(
-            F.expr("min(struct(x, y)) AS least"),
-            F.expr("count(*) AS places"),
-            F.expr("sum(count) AS readings"),
-        )
-        .select("node", "least.*", "places", "readings")
+        .agg(F.expr("min(struct(x, y)) AS least"), F.expr("count(*) AS places"))
+        .select("node", "least.*", "places")
     )
-    components = connected_components(_links(points.drop("count"), cubes.drop("readings"), link_m))
+    components = connected_components(_links(points.drop("count"), cubes, link_m))
     members = materialise(
-        cubes.join(components, "node", "left").withColumn("site", F.coalesce("component", "node"))
+        balanced_join(points, components, ["node"], "left").selectExpr(
+            *places.columns, "nvl(component, node) AS site"
+        )
     )
     sites = members.groupBy("site").agg(
         F.expr("min(struct(x, y)).x AS site_x"),
         F.expr("min(struct(x, y)).y AS site_y"),
-        F.expr("sum(places) AS site_places"),
-        F.expr("sum(readings) AS site_readings"),
+        F.expr("count(*) AS site_places"),
+        F.expr("sum(count) AS site_readings"),
     )
-    cube_sites = Lookup.store(sites).attach(members.select("node", "site"), ["site"])
-    return Lookup.store(cube_sites).attach(points, ["node"]).drop("node", "site", "count")
+    return balanced_join(members, sites, ["site"]).drop("site", "count")
 
 
-def _cube_number(link_m: float) -> Column:
-    """One number for the cube of a place, among cubes whose diagonal is shorter than a link."""
+def _cube_side(link_m: float) -> float:
+    """The side of cubes whose diagonal is just shorter than a link."""
     side = 0.999 * link_m / math.sqrt(3)
     if 2 * EARTH_RADIUS_M / side >= 2**_BITS_PER_AXIS:
         raise ValueError(f"Links of {link_m} m are too short; use at least 11 m")
+    return side
+
+
+def _cube_number(side: float) -> Column:
+    """One number for the cube of a place, made of the cube's index along each axis."""
     return sum(
         F.shiftleft(F.floor((coordinate + EARTH_RADIUS_M) / side), _BITS_PER_AXIS * axis)
         for axis, coordinate in enumerate(position())
     )
 
 
+def _gap_to_cube(number: str, side: float) -> Column:
+    """The straight distance from a place to the nearest point of a numbered cube."""
+    squares = []
+    for axis, coordinate in enumerate(position()):
+        index = F.shiftright(number, _BITS_PER_AXIS * axis) % 2**_BITS_PER_AXIS
+        from_centre = F.abs(coordinate + EARTH_RADIUS_M - (index + 0.5) * side)
+        squares.append(F.greatest(from_centre - side / 2, F.lit(0.0)) ** 2)
+    return F.sqrt(sum(squares))
+
+
 def _links(points: DataFrame, cubes: DataFrame, link_m: float) -> DataFrame:
     """The pairs of cubes with a link between any of their places.
 
     Most pairs are settled by the one place that stands for each cube. For the others, each place
-    of the first cube searches for its nearest in the second.
+    of the first cube that lies close enough to the second searches for its nearest in there.
     """
     close = materialise(
         within(cubes, as_other(cubes, "node", "places"), 3 * link_m)
         .where(f"node < other_node AND (distance_m <= {link_m} OR places + other_places > 2)")
         .selectExpr(*_LINK, f"distance_m <= {link_m} AS linked")
     )
-    asking = balanced_join(points, close.where("NOT linked").select(*_LINK), ["node"])
+    undecided = balanced_join(points, close.where("NOT linked").select(*_LINK), ["node"])
+    asking = undecided.where(_gap_to_cube("other_node", _cube_side(link_m)) <= link_m)
     answers = nearest(asking, as_other(points, "node"), 1, link_m, by=["other_node"])
     links = close.where("linked").select(*_LINK).union(answers.select(*_LINK).distinct())
     return materialise(links)
