@@ -1,5 +1,6 @@
 """Forests that predict a reading from where it was taken and by what kind of station."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -36,6 +37,8 @@ CATEGORIES = ("city", "country", "sourcetype", "mobile")
 # Readings that agree in these columns have the same inputs, since band means go by place.
 PROFILE = (*PLACE, *CATEGORIES)
 
+_LATEST_SCHEMA = "folder string, forests map<int, string>"
+
 
 @dataclass(frozen=True)
 class PlaceForests:
@@ -49,29 +52,33 @@ class PlaceForests:
     def train(
         cls, profiles: DataFrame, band_means: Sequence[str], settings: ForestSettings, folder: str
     ) -> Self:
-        """Train on the training rows among stored :func:`cohort_profiles`, and save to a folder."""
-        spark = profiles.sparkSession
-        axes, codes, index = cls._tables(spark, folder)
+        """Train on the training rows among stored :func:`cohort_profiles`, and save to a folder.
+
+        Each training has a subfolder of its own, which table ``latest`` names once it is complete.
+        """
+        spark, own = profiles.sparkSession, f"{folder}/training-{uuid.uuid4().hex[:8]}"
         side_by_side(
             spark,
-            lambda: axes.replace(location_axes(profiles)),
-            lambda: codes.replace(target_codes(profiles, CATEGORIES)),
+            lambda: location_axes(profiles).write.parquet(f"{own}/location_axes"),
+            lambda: target_codes(profiles, CATEGORIES).write.parquet(f"{own}/category_codes"),
         )
-        untrained = cls(axes.read(), Lookup.measure(codes.read()), forests={})
+        untrained = cls._with_encoders(spark, own, forests={})
         training = materialise(untrained._encode(profiles.where(IS_TRAINING)))
         inputs = [*(f"{name}_code" for name in CATEGORIES), *ROTATED_PLACE, *band_means]
         sets = training_sets(training, SET, PROFILE, inputs, weight="count")
         forests = fit_forests(spark, sets, settings)
-        paths = in_parallel(spark, lambda forest: save_forest(forest, folder), forests.values())
-        index.replace(small_frame(spark, zip(forests, paths), f"{SET} int, path string"))
+        paths = in_parallel(spark, lambda forest: save_forest(forest, own), forests.values())
+        StoredTable(spark, f"{folder}/latest").replace(
+            small_frame(spark, [(own, dict(zip(forests, paths)))], _LATEST_SCHEMA)
+        )
         return replace(untrained, forests=forests)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The forests that were last trained into a folder."""
-        axes, codes, index = cls._tables(spark, folder)
-        forests = {number: PipelineModel.load(path) for number, path in index.read().collect()}
-        return cls(axes.read(), Lookup.measure(codes.read()), forests)
+        own, paths = StoredTable(spark, f"{folder}/latest").read().first()
+        forests = {number: PipelineModel.load(path) for number, path in paths.items()}
+        return cls._with_encoders(spark, own, forests)
 
     def predict(self, profiles: DataFrame) -> DataFrame:
         """Add ``baseline`` and ``prediction`` to the profiles of every set that has a forest."""
@@ -81,10 +88,12 @@ class PlaceForests:
     def _encode(self, profiles: DataFrame) -> DataFrame:
         return with_rotated_place(with_codes(profiles, self.codes, CATEGORIES, by=[SET]), self.axes)
 
-    @staticmethod
-    def _tables(spark: SparkSession, folder: str) -> list[StoredTable]:
-        names = ("location_axes", "category_codes", "forest_index")
-        return [StoredTable(spark, f"{folder}/{name}") for name in names]
+    @classmethod
+    def _with_encoders(
+        cls, spark: SparkSession, folder: str, forests: Mapping[int, PipelineModel]
+    ) -> Self:
+        codes = Lookup.measure(spark.read.parquet(f"{folder}/category_codes"))
+        return cls(spark.read.parquet(f"{folder}/location_axes"), codes, forests)
 
 
 def cohort_profiles(cohorts: DataFrame, imagery: Imagery) -> DataFrame:

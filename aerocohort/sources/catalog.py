@@ -35,21 +35,28 @@ class CatalogTable:
         return f"{self.schema_name}.{self.table_name}"
 
     def write(self, rows: DataFrame, behaviour: str) -> None:
-        """Store rows. A replacement goes to a new folder and leaves the earlier files alone."""
-        writer = rows.write.format("parquet").mode(save_mode(behaviour))
-        exists = self.spark.catalog.tableExists(self.name)
-        if exists and behaviour == "fail":
+        """Store rows. If the table is there already: ``replace`` it, ``append`` or ``fail``."""
+        mode = save_mode(behaviour)
+        if behaviour == "replace" or not self.spark.catalog.tableExists(self.name):
+            self._replace(rows)
+        elif behaviour == "append":
+            rows.write.saveAsTable(self.name, format="parquet", mode=mode)
+        else:
             raise TableExistsError(f"Table {self.name} already exists")
-        if exists and behaviour == "append":
-            writer.saveAsTable(self.name)
-            return
-        home = f"{self.folder}/{self.schema_name}"
-        self.spark.sql(
-            "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :home",
-            args={"name": self.schema_name, "home": home},
-        )
-        writer.saveAsTable(self.name, path=f"{home}/{self.table_name}-{uuid.uuid4().hex[:8]}")
 
     def read(self) -> DataFrame:
         """The table's rows."""
         return self.spark.table(self.name)
+
+    def _replace(self, rows: DataFrame) -> None:
+        """Write a new folder, and only then give it the name. Earlier files are left alone."""
+        spark, catalog = self.spark, self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"Table {self.name} is not external; replacing it would delete files")
+        home = f"{self.folder}/{self.schema_name}"
+        path = f"{home}/{self.table_name}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(path)
+        names = {"schema": self.schema_name, "home": home, "table": self.name}
+        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :home", args=names)
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args=names)
+        catalog.createTable(self.name, path, source="parquet", schema=rows.schema)

@@ -166,6 +166,21 @@ class TestWriteBehaviours:
             table.write(pairs((3, "c")), "merge")
         assert rows_of(table.read()) == [(2, "b"), (2, "b")]
 
+    def test_a_failed_replacement_leaves_the_catalog_table(self, spark, output, pairs):
+        table = CatalogTable(spark, output, "trial", "kept")
+        table.write(pairs((1, "a")), "replace")
+        failing = table.read().withColumn("text", F.raise_error(F.lit("lost")).cast("string"))
+        with pytest.raises(PySparkException, match="lost"):
+            table.write(failing, "replace")
+        assert rows_of(table.read()) == [(1, "a")]
+
+    def test_the_files_of_a_managed_table_are_never_deleted(self, spark, output, pairs):
+        pairs((1, "a")).write.saveAsTable("managed_notes")
+        table = CatalogTable(spark, output, "default", "managed_notes")
+        with pytest.raises(ValueError, match="managed_notes is not external"):
+            table.write(pairs((2, "b")), "replace")
+        assert rows_of(table.read()) == [(1, "a")]
+
     def test_in_a_database(self, spark, output, pairs):
         database = Database.embedded(spark, output)
         rows = [(2**62 + number, name) for number, name in enumerate([*NAMES, "é" * 40_000])]
