@@ -21,6 +21,7 @@ from aerocohort.operators.pixels import (
     on_grid,
     usable_pixels,
 )
+from aerocohort.session import shuffle_partitions
 from aerocohort.settings import AOD, COLLECTIONS, WEATHER, Collection
 from aerocohort.sources.images import write_tiles
 from aerocohort.sources.inputs import Imagery, Inputs
@@ -128,8 +129,10 @@ def export_collection_images(
     """
     folder = output_folder(spark, output)
     images = f"{folder}/images-{uuid.uuid4().hex[:8]}"
+    imagery = _known_imagery(Inputs(spark, data_dir), collections)
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // len(imagery))
     tiles = []
-    for collection, pixels in _known_imagery(Inputs(spark, data_dir), collections).items():
+    for collection, pixels in imagery.items():
         typical = "mode(`{}`, true)" if collection.holds_classes else "avg(`{}`)"
         composite = (
             gridded_pixels(pixels.where(on_globe("longitude", "latitude")), collection)
@@ -137,7 +140,7 @@ def export_collection_images(
             .groupBy(F.year("day").alias("year"), *CELL)
             .agg(*(F.expr(typical.format(band)).alias(band) for band in collection.bands))
         )
-        tiles.append(write_tiles(composite, collection, images, scale_m))
+        tiles.append(write_tiles(composite, collection, images, scale_m, tasks))
     index = StoredTable(spark, f"{folder}/image_index")
     index.replace(reduce(DataFrame.union, tiles))
     return index.read()

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from aerocohort.functions.geo import cell_degrees
 from aerocohort.kernels.files import FolderWriter
 from aerocohort.kernels.geotiff import encode_geotiff, paint_tile, pixels_over
-from aerocohort.session import shuffle_partitions
 from aerocohort.settings import Collection
 from aerocohort.sources.files import SharedPath
 
@@ -20,15 +19,17 @@ _INDEX_SCHEMA = (
 )
 
 
-def write_tiles(cells: DataFrame, collection: Collection, folder: str, scale_m: float) -> DataFrame:
+def write_tiles(
+    cells: DataFrame, collection: Collection, folder: str, scale_m: float, tasks: int
+) -> DataFrame:
     """A plan that writes one GeoTIFF per ``year`` and tile, and gives one row for each file.
 
     ``cells`` holds the collection's bands per year and cell. Each image pixel shows the cell
     under its centre. A tile covers a fixed area, which bounds what one task holds, and its image
-    is cropped to the cells that it has.
+    is cropped to the cells that it has. A few cells make a large image, so the number of ``tasks``
+    is given, and not left to follow from the size of their input.
     """
-    spark = cells.sparkSession
-    folder_uri = SharedPath(spark, folder).uri()
+    folder_uri = SharedPath(cells.sparkSession, folder).uri()
     name, bands, size = collection.name, collection.bands, TILE_PIXELS
     cells_per_pixel, degrees = scale_m / collection.resolution_m, cell_degrees(scale_m)
 
@@ -65,6 +66,4 @@ def write_tiles(cells: DataFrame, collection: Collection, folder: str, scale_m:
     for axis in "xy":
         first, last = (f"floor((cell_{axis} + {edge}) / {tile_cells!r}D)" for edge in (0, 1))
         cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
-    # A few cells make a large image, so Spark must not merge tasks by the size of their input.
-    spread = cells.repartition(shuffle_partitions(spark), *_TILE)
-    return spread.groupBy(*_TILE).applyInArrow(write_tile, _INDEX_SCHEMA)
+    return cells.repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(write_tile, _INDEX_SCHEMA)
