@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import EARTH_RADIUS_M, position
-from aerocohort.kernels.components import label_batches
+from aerocohort.operators.components import connected_components
 from aerocohort.operators.joins import balanced_join
 from aerocohort.operators.proximity import as_other, nearest, within
 from aerocohort.sources.workspace import materialise
@@ -15,41 +15,6 @@ _LINK = ("node", "other_node")
 _BITS_PER_AXIS = 21
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Name the ``component`` of every ``node`` in a table of ``node`` and ``other_node``.
-
-    Each pass merges the nodes that are connected within one batch of links, and goes on with the
-    links between the merged nodes. Sorting puts neighbouring nodes in one batch, so even long
-    chains collapse in a few passes.
-    """
-    merges = []
-    while True:
-        merged = materialise(
-            links.orderBy(*_LINK)
-            .mapInArrow(label_batches, "node bigint, component bigint")
-            .groupBy("node")
-            .agg(F.min("component").alias("component"))
-        )
-        merges.append(merged)
-        links = materialise(
-            links.join(merged, "node")
-            .join(merged.toDF("other_node", "other_component"), "other_node")
-            .where("component != other_component")
-            .selectExpr(
-                "least(component, other_component) AS node",
-                "greatest(component, other_component) AS other_node",
-            )
-            .distinct()
-        )
-        if links.isEmpty():
-            break
-    components = merges.pop()
-    for earlier in reversed(merges):
-        components = earlier.join(components.toDF("component", "final"), "component", "left")
-        components = components.selectExpr("node", "nvl(final, component) AS component")
-    return components
-
-
 def group_into_sites(places: DataFrame, link_m: float) -> DataFrame:
     """Give each distinct place, with its ``count`` of readings, the site that it belongs to.
 
