@@ -24,7 +24,7 @@ MAX_HOT_KEYS = 10_000
 # The rows of a key filter, of 64 bits each. Whatever the number of keys, it stays within 4 MB.
 FILTER_WORDS = 2**18
 
-JoinType = Literal["inner", "left"]
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 _SALTS = ["_left_salt", "_right_salt"]
 
