@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerocohort.llm.corpus import KEY, key_columns, keyed, per_row, store, valid_text
 from aerocohort.llm.kernels.alignment import MATCH, ItemFinder, WordCounter, word_lists
-from aerocohort.operators.joins import balanced_join
+from aerocohort.operators.joins import Lookup, balanced_join
 
 # Words that the corpus is taken to hold besides its own, so that a tiny one has rare words too.
 UNSEEN_WORDS = 100_000
@@ -63,8 +63,8 @@ class Decontamination:
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows without any match, with all their columns as they were."""
-        contaminated = self._matches(docs, benchmark).select(*KEY)
-        return keyed(docs).join(contaminated, KEY, "left_anti").select("row.*")
+        contaminated = Lookup.store(self._matches(docs, benchmark).select(*KEY).distinct())
+        return contaminated.attach(keyed(docs), KEY, "left_anti").select("row.*")
 
     def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         words = per_row(word_lists, "array<bigint>").alias("words")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocohort.llm.corpus import KEY, key_columns, keyed, store
-from aerocohort.operators.joins import balanced_join
+from aerocohort.operators.joins import balanced_join, shuffle_join
 
 _HAS_WORD = r"RLIKE r'[^\x20\x09-\x0D]'"
 
@@ -75,8 +75,7 @@ class LineDedup:
         staying = "array_except(sequence(0, size(lines) - 1), removed)"
         shortened = f"array_join(transform({staying}, number -> lines[number]), '\\n')"
         return (
-            keyed(docs)
-            .join(store(self._removed_lines(docs)), KEY, "left")
+            shuffle_join(keyed(docs), store(self._removed_lines(docs)), KEY, "left")
             .selectExpr("row", "removed", "split(string(row.text), '\\n') AS lines")
             .selectExpr(
                 "row",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from aerocohort.llm.corpus import KEY, key_columns, per_row, store
 from aerocohort.llm.kernels.suffixes import Anchoring, cut_out
+from aerocohort.operators.joins import shuffle_join
 from aerocohort.session import shuffle_partitions
 
 _LEADS = "array<struct<lead bigint, copies bigint, piece bigint, pieces bigint>>"
@@ -52,7 +53,7 @@ def remove_repeated_strings(
     )
     remains = F.arrow_udf(cut_out, _REMAINS).asNondeterministic()("text", "ranges")
     return (
-        texts.join(ranges, KEY, "left")
+        shuffle_join(texts, ranges, KEY, "left")
         .select("doc_id", F.length("text").cast("bigint").alias("n_bytes"), remains.alias("remains"))
         .select("doc_id", "n_bytes", "remains.*")
     )
@@ -92,8 +93,7 @@ def _pieces(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
         .agg(F.collect_list("piece").alias("lone"))
     )
     return (
-        texts.where(F.length("text") >= anchoring.length)
-        .join(lone, KEY, "left")
+        shuffle_join(texts.where(F.length("text") >= anchoring.length), lone, KEY, "left")
         .where("lone IS NULL OR size(lone) < pieces")
         .select(F.struct(*KEY).alias("document"), "text", "lone")
         .mapInArrow(anchoring.pieces, _RANGES)
