@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple, Self
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ BROADCAST_BYTES = 32 * 2**20
 # A key that would give more joined rows than this is spread over several tasks.
 PAIRS_PER_TASK = 250_000
 
+# So is a key with more rows than the average task gets, unless it has fewer than this.
+LEAST_HOT_ROWS = 500
+
 # Only this many keys are spread, heaviest first, which bounds the broadcast that lists them.
 # Any other key is joined in the ordinary way and holds at most 1/10,000 of the work.
 MAX_HOT_KEYS = 10_000
@@ -117,7 +122,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         .groupBy(*keys)
         .agg(F.expr("nvl(sum(lefts), 1) AS lefts"), F.expr("nvl(sum(rights), 1) AS rights"))
     )
-    left, right, salts = _salt(left, right, keys, counts)
+    heavy = _heaviest(counts, PAIRS_PER_TASK)
+    left, right, salts = _salt(left, right, keys, heavy, PAIRS_PER_TASK)
     return shuffle_join(left, right, [*keys, *salts]).drop(*salts)
 
 
@@ -125,10 +131,14 @@ def spread_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> S
     """Cut the left rows of each hot key into parts, and copy its right rows for every part."""
     counts = (
         _sampled_keys(left, keys, "lefts")
-        .groupBy(*keys)
-        .agg(F.expr("sum(lefts) AS lefts"), F.expr("1 AS rights"))
+        .groupingSets([list(keys), []], *keys)
+        .agg(*map(F.expr, ("sum(lefts) AS lefts", "1 AS rights", "grouping_id() = 0 AS is_key")))
     )
-    return _salt(left, right, keys, counts)
+    heavy = _heaviest(counts, min(LEAST_HOT_ROWS, PAIRS_PER_TASK))
+    average = max(heavy["lefts"].to_pylist(), default=0) / shuffle_partitions(left.sparkSession)
+    per_task = min(max(math.ceil(average), LEAST_HOT_ROWS), PAIRS_PER_TASK)
+    hot = heavy.filter(pc.field("is_key") & (pc.field("lefts") > per_task))
+    return _salt(left, right, keys, hot, per_task)
 
 
 def _sampled_keys(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
@@ -140,14 +150,21 @@ def _sampled_keys(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFram
     return rows.sample(share, seed=0).selectExpr(*keys, f"{1 / share}D AS {weight}")
 
 
-def _salt(left: DataFrame, right: DataFrame, keys: Sequence[str], counts: DataFrame) -> Salted:
+def _heaviest(counts: DataFrame, least_pairs: int) -> pa.Table:
+    """The rows of ``lefts`` and ``rights`` that stand for the most joined rows."""
+    pairs = F.expr("lefts * rights")
+    return counts.where(pairs > least_pairs).orderBy(pairs.desc()).limit(MAX_HOT_KEYS).toArrow()
+
+
+def _salt(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], counts: pa.Table, per_task: int
+) -> Salted:
     """Cut both sides of each hot key into parts, and copy each for every part of the other."""
+    if not counts.num_rows:
+        return Salted(left, right, [])
     spark = left.sparkSession
     tasks = shuffle_partitions(spark)
-    found = _hot_keys(counts, keys, max_parts=4 * tasks).toArrow()
-    if not found.num_rows:
-        return Salted(left, right, [])
-    hot = F.broadcast(spark.createDataFrame(found))
+    hot = F.broadcast(_with_parts(spark.createDataFrame(counts), keys, per_task, 4 * tasks))
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         # A hash of the row, unlike a random number, is the same when a lost task runs again.
@@ -167,14 +184,11 @@ def _parts(side: str) -> Column:
     return F.coalesce(F.col(f"_{side}_parts"), F.lit(1))
 
 
-def _hot_keys(counts: DataFrame, keys: Sequence[str], max_parts: int) -> DataFrame:
-    """The heaviest keys, with the number of parts per side that copies the fewest rows."""
+def _with_parts(counts: DataFrame, keys: Sequence[str], per_task: int, max_parts: int) -> DataFrame:
+    """Each hot key with the number of parts per side that copies the fewest rows."""
     right_parts = "greatest(least(parts, floor(sqrt(parts * rights / lefts))), 1)"
     return (
-        counts.where(f"lefts * rights > {PAIRS_PER_TASK}")
-        .selectExpr("*", f"least(ceil(lefts * rights / {PAIRS_PER_TASK}), {max_parts}) AS parts")
+        counts.selectExpr("*", f"least(ceil(lefts * rights / {per_task}), {max_parts}) AS parts")
         .selectExpr("*", f"{right_parts} AS _right_parts")
-        .orderBy(F.expr("lefts * rights").desc())
-        .limit(MAX_HOT_KEYS)
         .selectExpr(*keys, "ceil(parts / _right_parts) AS _left_parts", "_right_parts")
     )
