@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aerocohort.llm.corpus import KEY, key_columns, keyed, per_row, store, with_results
 from aerocohort.llm.kernels.minhash import CirculantMinHash, link_block, shingle_lists
 from aerocohort.operators.components import connected_components
-from aerocohort.operators.joins import balanced_join
+from aerocohort.operators.joins import balanced_join, shuffle_join
 
 # What a set weighs in a block besides its shingles. This bounds the number of tiny sets in one.
 SET_OVERHEAD = 100
@@ -58,7 +58,8 @@ class NearDuplicates:
     def keep_one_of_each(self, docs: DataFrame) -> DataFrame:
         """One row for each document that :meth:`groups` keeps, with its columns as they were."""
         dropped = store(self._grouped(docs).where("NOT kept").select(*KEY))
-        return keyed(docs).join(dropped, KEY, "left_anti").dropDuplicates(KEY).select("row.*")
+        kept = shuffle_join(keyed(docs), dropped, KEY, "left_anti")
+        return kept.dropDuplicates(KEY).select("row.*")
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(*key_columns(), "doc_id", "text")
@@ -73,10 +74,10 @@ class NearDuplicates:
             .withColumn("node", F.monotonically_increasing_id())
         )
         circles = store(self._circles(nodes))
-        wanted = nodes.join(circles.select("node").distinct(), "node").select("node", "first.*")
+        wanted = nodes.join(circles, "node", "left_semi").select("node", "first.*").drop("doc_id")
         shingles = per_row(partial(shingle_lists, self.words), "array<bigint>")
         sets = store(
-            texts.join(store(wanted.drop("doc_id")), KEY)
+            shuffle_join(texts, wanted, KEY)
             .dropDuplicates(KEY)
             .select("node", shingles.alias("shingles"))
         )
