@@ -1,4 +1,4 @@
-"""Connected components within one batch of links."""
+"""Connected components within the links of one task."""
 
 from collections.abc import Iterator
 
@@ -6,16 +6,18 @@ import numpy as np
 import pyarrow as pa
 
 
-def label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label each node of a batch of links with the least node it reaches within that batch."""
-    for batch in batches:
-        ends = np.concatenate([batch["node"].to_numpy(), batch["other_node"].to_numpy()])
-        nodes, positions = np.unique(ends, return_inverse=True)
-        first, second = np.split(positions, 2)
-        root = np.arange(len(nodes))
-        while (root[first] != root[second]).any():
-            left, right = root[first], root[second]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label each node of a bounded share of the links with the least node it reaches in there."""
+    if not (batches := list(batches)):
+        return
+    links = pa.Table.from_batches(batches)
+    ends = np.concatenate([links["node"].to_numpy(), links["other_node"].to_numpy()])
+    nodes, positions = np.unique(ends, return_inverse=True)
+    first, second = np.split(positions, 2)
+    root = np.arange(len(nodes))
+    while (root[first] != root[second]).any():
+        left, right = root[first], root[second]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -1,37 +1,45 @@
 """Connected components of a graph that is given as a table of links."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocohort.kernels.components import label_batches
+from aerocohort.kernels.components import label_nodes
 from aerocohort.operators.joins import balanced_join
 from aerocohort.sources.workspace import materialise
 
+# A task holds about so many links, which take some 30 MB while it labels them.
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Name the ``component`` of every ``node`` in a stored table of ``node`` and ``other_node``.
 
-    Each pass merges the nodes that are connected within one batch of links, and goes on with the
-    links that several batches' labels for one node imply. Sorting puts neighbouring nodes in one
-    batch, so even long chains collapse in a few passes. A component is named by its least node.
+    Each pass merges the nodes that are connected within one task's links, and goes on with the
+    links that several tasks' labels for one node imply. Ranges put neighbouring nodes in one task,
+    so even long chains collapse in a few passes. A component is named by its least node, and the
+    result is stored.
     """
     merges = []
-    while not merges or not links.isEmpty():
-        ordered = links.orderBy("node", "other_node")
-        labels = materialise(ordered.mapInArrow(label_batches, "node bigint, component bigint"))
+    while (tasks := math.ceil(links.count() / LINKS_PER_TASK)) > 1:
+        labels = _labels(links.repartitionByRange(tasks, "node", "other_node"))
         merged = materialise(labels.groupBy("node").agg(F.min("component").alias("component")))
         merges.append(merged)
         links = materialise(_between(labels.toDF("node", "other_node"), merged))
-    components = merges.pop()
+    components = _labels(links.coalesce(1))
     for earlier in reversed(merges):
-        later = components.toDF("component", "final")
-        components = balanced_join(earlier, later, ["component"], "left")
-        components = components.selectExpr("node", "nvl(final, component) AS component")
+        both = balanced_join(earlier, components.toDF("component", "final"), ["component"], "left")
+        components = materialise(both.selectExpr("node", "nvl(final, component) AS component"))
     return components
 
 
+def _labels(links: DataFrame) -> DataFrame:
+    return materialise(links.mapInArrow(label_nodes, "node bigint, component bigint"))
+
+
 def _between(links: DataFrame, merged: DataFrame) -> DataFrame:
-    """The links between different merged nodes. A node has one link per batch, to its label."""
+    """The links between different merged nodes. A node has one link per task, to its label."""
     return (
         balanced_join(links, merged.toDF("other_node", "other_component"), ["other_node"])
         .join(merged, "node")

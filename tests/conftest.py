@@ -62,6 +62,7 @@ def output(tmp_path: Path) -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: many slices, no broadcasts, hot keys."""
+    monkeypatch.setattr("aerocohort.operators.components.LINKS_PER_TASK", 50)
     monkeypatch.setattr("aerocohort.operators.joins.BROADCAST_BYTES", 0)
     monkeypatch.setattr("aerocohort.operators.joins.PAIRS_PER_TASK", 200)
     monkeypatch.setattr("aerocohort.operators.ordered.ROWS_PER_WINDOW", 10)
