@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aerocohort.llm.corpus import KEY, key_columns, keyed, per_row, store, with_results
 from aerocohort.llm.kernels.minhash import CirculantMinHash, link_block, shingle_lists
 from aerocohort.operators.components import connected_components
-from aerocohort.operators.joins import balanced_join, shuffle_join
+from aerocohort.operators.joins import Lookup, balanced_join, shuffle_join
 
 # What a set weighs in a block besides its shingles. This bounds the number of tiny sets in one.
 SET_OVERHEAD = 100
@@ -109,35 +109,41 @@ class NearDuplicates:
 
     def _components(self, circles: DataFrame, sets: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
-        members = store(self._in_blocks(circles.where("node != leader"), "block"))
-        alone = members.selectExpr("*", "0L AS visit", "node AS component", "true AS probes")
-        components = store(connected_components(self._links(alone, sets)))
-        divided = members.where("blocks > 1")
-        if divided.isEmpty():
+        large = Lookup.store(self._blocks_needed(circles, "blocks").where("blocks > 1"))
+        own_block = "array(pmod(xxhash64(leader, node), blocks))"
+        blocks = f"explode(IF(node = leader, sequence(0, blocks - 1), {own_block})) AS block"
+        members = large.attach(circles, ["leader"]).fillna({"blocks": 1}).selectExpr("*", blocks)
+        apart = members.selectExpr("*", "0L AS visit", "node AS component", "true AS probes")
+        components = connected_components(self._links(apart, sets))
+        if not large.size_bytes:
             return components
-        divided = store(
-            balanced_join(divided, components.toDF("leader", "home"), ["leader"], "left")
+
+        homes = Lookup.store(large.attach(components.toDF("leader", "home"), ["leader"], "left_semi"))
+        members = store(
+            homes.attach(members.where("blocks > 1"), ["leader"])
             .join(components, "node", "left")
             .withColumn("component", F.expr("IF(component = home, leader, nvl(component, node))"))
         )
-        strays = store(self._in_blocks(store(self._hopeful_strays(divided, sets)), "visit"))
-        if strays.isEmpty():
+        strays = self._hopeful_strays(members, sets)
+        visits = Lookup.store(self._blocks_needed(strays, "visits"))
+        if not visits.size_bytes:
             return components
-        visits = strays.select("leader", "visits").distinct()
-        hosts = balanced_join(divided, visits, ["leader"]).withColumns(
-            {"visit": F.expr("explode(sequence(0, visits - 1))"), "probes": F.lit(False)}
+        hosts = visits.attach(members, ["leader"], "inner").selectExpr(
+            "*", "explode(sequence(0, visits - 1)) AS visit", "node = leader AS probes"
         )
-        visitors = strays.withColumns(
-            {"block": F.expr("explode(sequence(0, blocks - 1))"), "probes": F.lit(True)}
+        visitors = visits.attach(strays.drop("block"), ["leader"]).selectExpr(
+            "*",
+            "explode(sequence(0, blocks - 1)) AS block",
+            "pmod(xxhash64(node), visits) AS visit",
+            "true AS probes",
         )
         further = self._links(hosts.unionByName(visitors), sets)
         return connected_components(components.toDF("node", "other_node").union(further))
 
-    def _in_blocks(self, members: DataFrame, name: str) -> DataFrame:
-        """Deal each circle's members into blocks; add a block's number and, in plural, the count."""
-        needed = f"ceil(sum(n_shingles + {SET_OVERHEAD}) / {self.block_shingles}) AS {name}s"
-        counted = balanced_join(members, members.groupBy("leader").agg(F.expr(needed)), ["leader"])
-        return counted.withColumn(name, F.expr(f"pmod(xxhash64(leader, node), {name}s)"))
+    def _blocks_needed(self, members: DataFrame, name: str) -> DataFrame:
+        """How many blocks it takes to hold these members of each circle."""
+        needed = f"ceil(sum(n_shingles + {SET_OVERHEAD}) / {self.block_shingles}) AS {name}"
+        return members.groupBy("leader").agg(F.expr(needed))
 
     def _hopeful_strays(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """The members apart from their leader, less those that can't be linked in their circle.
@@ -161,7 +167,7 @@ class NearDuplicates:
         )
         smallest = crowded.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
         hopeless = f"100 * (n_shingles - unshared) < {self.percent} * (smallest + unshared)"
-        return (
+        return store(
             balanced_join(strays, smallest, ["leader"], "left")
             .join(unshared, "node", "left")
             .where(f"({hopeless}) IS NOT TRUE")
@@ -169,15 +175,13 @@ class NearDuplicates:
         )
 
     def _links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare the full sets in each block and visit, with the circle's leader added."""
+        """Compare the full sets in each block and visit."""
         percent, task = self.percent, ["leader", "block", "visit"]
 
         def link(block: pa.Table) -> pa.Table:
             return link_block(percent, block)
 
-        members = members.select(*task, "node", "component", "probes")
-        leaders = members.select(*task).distinct().selectExpr("*", "leader", "leader", "true")
-        rows = store(members.union(leaders).withColumn("leads", F.expr("node = leader")))
+        rows = members.selectExpr(*task, "node", "component", "probes", "node = leader AS leads")
         return store(
             balanced_join(rows, sets, ["node"])
             .groupBy(*task)
