@@ -4,13 +4,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_TARGETS_AT_ONCE = 500
+
 
 def krige(neighbours: pa.ListArray, sill: float, nugget: float, range_m: float) -> pa.StructArray:
     """Simple kriging under the covariance ``sill × exp(-distance / range_m)`` plus a nugget.
 
-    Each target has a list of neighbours, each with its offset ``dx``, ``dy``, ``dz`` in metres and
-    its ``residual``. Returns the target's ``residual`` and the variance that this ``explained``.
+    Each target has a list of neighbours, each the mean of ``n`` stations' offsets ``dx``, ``dy``,
+    ``dz`` in metres and of their ``residual``, whose nugget is that many times smaller. Returns the
+    target's ``residual`` and the variance that this ``explained``.
     """
+    starts = range(0, max(len(neighbours), 1), _TARGETS_AT_ONCE)
+    parts = (neighbours[start : start + _TARGETS_AT_ONCE] for start in starts)
+    return pa.concat_arrays([_solve(part, sill, nugget, range_m) for part in parts])
+
+
+def _solve(neighbours: pa.ListArray, sill: float, nugget: float, range_m: float) -> pa.StructArray:
     counts = pc.list_value_length(neighbours).to_numpy()
     present = np.arange(counts.max(initial=1)) < counts[:, None]
     flat = neighbours.flatten()
@@ -20,7 +29,9 @@ def krige(neighbours: pa.ListArray, sill: float, nugget: float, range_m: float)
 
     apart = np.linalg.norm(offsets[:, :, None] - offsets[:, None], axis=-1)
     among = sill * np.exp(-apart / range_m) * (present[:, :, None] & present[:, None])
-    among += nugget * np.eye(present.shape[1])
+    stations = np.ones(present.shape)
+    stations[present] = flat.field("n")
+    among += nugget * np.eye(present.shape[1]) / stations[:, None]
     to_target = sill * np.exp(-np.linalg.norm(offsets, axis=-1) / range_m) * present
     weights = np.linalg.solve(among, to_target[..., None])[..., 0]
     return pa.StructArray.from_arrays(

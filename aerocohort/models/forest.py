@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 # Training rows per task: the least that is worth a task, and the most that one should hold.
 _TASK_ROWS = (4_000, 1_000_000)
+
+# Few rows are spread over at most this many tasks. The cluster's size must play no part in that.
+_SMALL_TASKS = 8
 _LARGEST_FLOAT = "3.4E38"
 
 
@@ -83,8 +86,8 @@ class TrainingSet:
     def _in_fixed_order(self) -> DataFrame:
         """The rows in an order that depends on them alone, since bagging goes by position."""
         least, most = _TASK_ROWS
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(self.row_count / least), cores), math.ceil(self.row_count / most))
+        worthwhile = min(math.ceil(self.row_count / least), _SMALL_TASKS)
+        tasks = max(worthwhile, math.ceil(self.row_count / most))
         return self.rows.repartition(tasks, "_order").sortWithinPartitions("_order")
 
 

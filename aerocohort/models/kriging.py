@@ -1,6 +1,7 @@
 """Regression kriging: a line in aerosol depth, corrected by the nearby stations of the same day."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import PLACE, position
 from aerocohort.kernels.kriging import krige
-from aerocohort.operators.proximity import OTHER_PLACE, as_other, nearest
+from aerocohort.operators.proximity import OTHER_PLACE, as_other, within
 
 LAG_CLASSES = 25
 
@@ -20,10 +21,25 @@ LEAST_NUGGET_SHARE = 0.01
 
 @dataclass(frozen=True)
 class Neighbourhood:
-    """The stations that an estimate draws on. Nearer stations screen off those behind them."""
+    """An estimate draws on all stations in a radius, merged into a bounded number of blocks.
+
+    A block is a sector of a ring. Each ring is half as far out as the next, so near stations count
+    singly and far ones, which matter less, by their mean.
+    """
 
-    stations: int = 12
     radius_m: float = 50_000
+    rings: int = 8
+    sectors: int = 6
+
+    def block(self) -> list[Column]:
+        """The ``ring`` and ``sector`` in which the other place of a pair lies."""
+        halvings = F.floor(F.log2(self.radius_m / F.greatest("distance_m", F.lit(1.0))))
+        east = F.sin(F.radians(F.col("other_x") - F.col("x"))) * F.cos(F.radians("other_y"))
+        turns = F.atan2(east, F.radians(F.col("other_y") - F.col("y"))) / math.tau
+        return [
+            F.least(halvings, F.lit(self.rings - 1)).alias("ring"),
+            F.pmod(F.floor(turns * self.sectors), self.sectors).alias("sector"),
+        ]
 
 
 @dataclass(frozen=True)
@@ -31,7 +47,7 @@ class KrigingModel:
     """``value = intercept + slope × aod + residual``, where residuals of one day covary.
 
     Two residuals at distance h have the covariance ``sill × exp(-h / range_m)``, and each has the
-    variance ``sill + nugget``.
+    variance ``sill + nugget``. A missing depth counts as the usual one, at a cost in certainty.
     """
 
     intercept: float
@@ -40,28 +56,32 @@ class KrigingModel:
     nugget: float
     range_m: float
     neighbourhood: Neighbourhood
+    aod_mean: float = 0.0
+    aod_variance: float = 0.0
 
     @classmethod
     def fit(cls, stations: DataFrame, neighbourhood: Neighbourhood) -> Self | None:
         """Fit to stored rows of distinct place and ``day`` with ``value`` and ``aod``, if any."""
-        count, mean, slope, aod_mean, variance, covariance = stations.selectExpr(
+        count, imaged, mean, variance, slope, aod_mean, aod_variance = stations.selectExpr(
             "count(*)",
+            "count(aod)",
             "avg(value)",
-            "zeroifnull(regr_slope(value, aod))",
-            "avg(aod)",
             "var_pop(value)",
-            "covar_pop(value, aod)",
+            "zeroifnull(regr_slope(value, aod))",
+            "zeroifnull(avg(aod))",
+            "zeroifnull(var_pop(aod))",
         ).first()
         if not count:
             return None
-        intercept, variance = mean - slope * aod_mean, max(variance - slope * covariance, 1e-9)
-        residuals = _residuals(stations, intercept, slope)
-        lags = _covariance_by_lag(residuals, neighbourhood)
+        variance = max(variance - slope**2 * aod_variance * imaged / count, 1e-9)
+        intercept = mean - slope * aod_mean
+        line = cls(intercept, slope, 0.0, variance, 1.0, neighbourhood, aod_mean, aod_variance)
+        lags = _covariance_by_lag(line._residuals(stations), neighbourhood)
         sill, range_m = _fit_exponential(lags, (1 - LEAST_NUGGET_SHARE) * variance)
-        return cls(intercept, slope, sill, variance - sill, range_m, neighbourhood)
+        return replace(line, sill=sill, nugget=variance - sill, range_m=range_m)
 
     def predict(self, targets: DataFrame, stations: DataFrame, skip_own: bool = False) -> DataFrame:
-        """Estimate the level at stored targets of distinct place and ``day`` that have an ``aod``.
+        """Estimate the level at stored targets of distinct place and ``day``, with or without ``aod``.
 
         Adds the number of ``stations`` drawn on, the line's ``trend``, the ``estimate`` and its
         ``standard_error``. With ``skip_own``, a station at the target's own place is left out.
@@ -69,47 +89,46 @@ class KrigingModel:
         sill, nugget, range_m = self.sill, self.nugget, self.range_m
 
         @F.arrow_udf("residual double, explained double")
-        def solve(neighbours: pa.Array) -> pa.Array:
-            return krige(neighbours, sill, nugget, range_m)
+        def solve(blocks: pa.Array) -> pa.Array:
+            return krige(blocks, sill, nugget, range_m)
 
-        residuals = _residuals(stations, self.intercept, self.slope)
         offsets = (
-            (theirs - own).alias(name)
+            F.avg(theirs - own).alias(name)
             for name, own, theirs in zip(("dx", "dy", "dz"), position(), position(*OTHER_PLACE))
         )
-        neighbour = F.struct("nearness", *offsets, F.col("other_residual").alias("residual"))
-        trend = _trend(self.intercept, self.slope)
+        block = F.struct(*offsets, F.expr("avg(other_residual) AS residual"), F.expr("count(*) AS n"))
+        unknown_depth = F.when(F.isnull("aod"), self.slope**2 * self.aod_variance).otherwise(0.0)
+        unexplained = sill + nugget + unknown_depth - F.col("solved.explained")
         return (
-            _neighbours(targets, residuals, self.neighbourhood, skip_own)
-            .select(*targets.columns, neighbour.alias("neighbour"))
+            _neighbours(targets, self._residuals(stations), self.neighbourhood, skip_own)
+            .groupBy(*targets.columns, *self.neighbourhood.block())
+            .agg(block.alias("block"))
             .unionByName(targets, allowMissingColumns=True)
             .groupBy(*targets.columns)
-            .agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
-            .withColumn("solved", solve("neighbours"))
+            .agg(F.expr("sort_array(collect_list(block)) AS blocks"), F.expr("sum(block.n) AS n"))
+            .withColumn("solved", solve("blocks"))
             .select(
                 *targets.columns,
-                F.size("neighbours").alias("stations"),
-                trend.alias("trend"),
-                (trend + F.col("solved.residual")).alias("estimate"),
-                F.sqrt(sill + nugget - F.col("solved.explained")).alias("standard_error"),
+                F.expr("int(zeroifnull(n)) AS stations"),
+                self._trend().alias("trend"),
+                (self._trend() + F.col("solved.residual")).alias("estimate"),
+                F.sqrt(unexplained).alias("standard_error"),
             )
         )
 
+    def _trend(self) -> Column:
+        return self.intercept + self.slope * F.coalesce("aod", F.lit(self.aod_mean))
 
-def _trend(intercept: float, slope: float) -> Column:
-    return intercept + slope * F.col("aod")
-
-
-def _residuals(stations: DataFrame, intercept: float, slope: float) -> DataFrame:
-    residual = F.col("value") - _trend(intercept, slope)
-    return stations.select(*PLACE, "day", residual.alias("residual"))
+    def _residuals(self, stations: DataFrame) -> DataFrame:
+        return stations.select(*PLACE, "day", (F.col("value") - self._trend()).alias("residual"))
 
 
 def _neighbours(
     targets: DataFrame, residuals: DataFrame, near: Neighbourhood, skip_own: bool
 ) -> DataFrame:
-    others = as_other(residuals, "residual")
-    return nearest(targets, others, near.stations, near.radius_m, ["day"], skip_own)
+    """All pairs of one day within the radius. Stations are cell means, so the grid bounds them."""
+    pairs = within(targets, as_other(residuals, "residual"), near.radius_m, ["day"])
+    return pairs.where("x != other_x OR y != other_y") if skip_own else pairs
 
 
 def _covariance_by_lag(residuals: DataFrame, near: Neighbourhood) -> np.ndarray:

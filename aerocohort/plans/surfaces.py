@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from aerocohort.functions.geo import CELL, PLACE, cell_centre, cell_columns, on_globe
 from aerocohort.models.kriging import KrigingModel, Neighbourhood
 from aerocohort.operators.cleaning import clean_readings
-from aerocohort.operators.pixels import band_numbers
 from aerocohort.operators.sampling import with_nearest_clear
+from aerocohort.plans.rasters import aod_gap_fill
 from aerocohort.settings import AOD
 from aerocohort.sources.inputs import Inputs
 from aerocohort.sources.workspace import materialise, small_frame
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 NEIGHBOURHOOD = Neighbourhood()
 
-# A station under cloud takes the aerosol depth of a clear cell at most this many cells away.
+# A station outside the filled images takes the depth of a clear cell at most so many cells away.
 CLEAR_REACH_CELLS = 3
 
 _SURFACE_SCHEMA = (
@@ -34,28 +34,27 @@ _SURFACE_SCHEMA = (
 def kriged_daily_surface(
     spark: SparkSession, data_dir: str, neighbourhood: Neighbourhood = NEIGHBOURHOOD
 ) -> DataFrame:
-    """Estimate the daily level, with a 95% interval, in every cell with a clear aerosol image.
+    """Estimate the daily level, with a 95% interval, in every imaged or measured cell.
 
     ``trend`` is what aerosol depth alone suggests, and ``estimate`` is that corrected by the day's
-    nearby ``stations``. Without any, the two are equal and the interval is widest. The fitted
-    model is logged.
+    nearby ``stations``. Without any, the two are equal and the interval is widest. Under cloud,
+    ``aod`` is filled in from the hole's edge; where that fails it is null, and the trend is the usual
+    level. The fitted model is logged.
     """
-    inputs = Inputs(spark, data_dir)
-    stations = _station_cells(inputs)
+    cells = _cells(spark, data_dir)
+    stations = cells.where("value IS NOT NULL")
     model = KrigingModel.fit(stations, neighbourhood)
     log.info("Fitted %s", model)
     if model is None:
         return small_frame(spark, [], _SURFACE_SCHEMA)
-    cells = _cell_days(band_numbers(inputs.pixels(AOD), AOD))
-    targets = materialise(cells.selectExpr(*PLACE, "day", f"{_logarithm('value')} AS aod"))
-    return _in_plain_units(model.predict(targets, stations))
+    return _in_plain_units(model.predict(cells.drop("value"), stations))
 
 
 def kriging_cross_validation(
     spark: SparkSession, data_dir: str, neighbourhood: Neighbourhood = NEIGHBOURHOOD
 ) -> DataFrame:
     """Estimate each measured cell and day without its own stations, beside the true ``value``."""
-    stations = _station_cells(Inputs(spark, data_dir))
+    stations = _cells(spark, data_dir).where("value IS NOT NULL")
     model = KrigingModel.fit(stations, neighbourhood)
     if model is None:
         return small_frame(spark, [], f"{_SURFACE_SCHEMA}, value double")
@@ -64,7 +63,7 @@ def kriging_cross_validation(
 
 
 def _logarithm(column: str) -> str:
-    return f"log1p(greatest({column}, 0D))"
+    return f"log1p(IF({column} < 0, 0D, {column}))"
 
 
 def _in_plain_units(predicted: DataFrame, *extra: str) -> DataFrame:
@@ -84,24 +83,19 @@ def _in_plain_units(predicted: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _cell_days(rows: DataFrame) -> DataFrame:
-    """The mean ``value`` per day and aerosol cell on the globe, at the cell's centre."""
-    return (
-        rows.groupBy(*CELL, "day")
-        .agg(F.avg("value").alias("value"))
-        .withColumns(cell_centre(AOD.resolution_m))
-        .where(on_globe())
-        .select(*PLACE, "day", "value")
-    )
-
-
-def _station_cells(inputs: Inputs) -> DataFrame:
-    """The logarithms of each cell's measured daily level and of its nearest clear aerosol depth."""
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centre of every imaged or measured cell per day, with the logarithms that are known."""
+    inputs, keys = Inputs(spark, data_dir), [*CELL, "day"]
+    centre = cell_centre(AOD.resolution_m)
     readings = clean_readings(inputs.readings(), *cell_columns(AOD.resolution_m), "day", "value")
+    measured = readings.groupBy(*keys).agg(F.avg("value").alias("value")).withColumns(centre)
+    stations = with_nearest_clear(
+        measured.where(on_globe()), inputs.pixels(AOD), AOD, CLEAR_REACH_CELLS
+    ).select(*cell_columns(AOD.resolution_m), "day", "value", "clear")
+    depth = _logarithm("nvl(aod, clear.value)")
     return materialise(
-        with_nearest_clear(_cell_days(readings), inputs.pixels(AOD), AOD, CLEAR_REACH_CELLS)
-        .where("clear IS NOT NULL")
-        .selectExpr(
-            *PLACE, "day", f"{_logarithm('clear.value')} AS aod", f"{_logarithm('value')} AS value"
-        )
+        stations.join(aod_gap_fill(spark, data_dir), keys, "full")
+        .withColumns(centre)
+        .where(on_globe() & F.isnotnull("day"))
+        .selectExpr(*PLACE, "day", f"{depth} AS aod", f"{_logarithm('value')} AS value")
     )

@@ -4,6 +4,7 @@ import logging
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from aerocohort.functions.geo import cell_degrees
@@ -18,6 +19,11 @@ from tests.test_spatial import haversine
 STATION_DAYS = "x double, y double, day date, aod double, value double"
 
 
+def cell_days(rows: pd.DataFrame) -> set[tuple]:
+    side = cell_degrees(1000)
+    return set(zip(np.floor(rows.x / side), np.floor(rows.y / side), rows.day))
+
+
 def test_ridge_predictions_solve_the_penalised_problem(spark, data_dir, caplog):
     caplog.set_level(logging.INFO, "aerocohort")
     inputs = [f"{band}_mean" for band in calibration.RIDGE_BANDS]
@@ -110,16 +116,17 @@ def test_kriging_weights_solve_the_covariance_system(spark):
     )
 
 
-def test_kriging_recovers_the_covariance_of_a_simulated_field(spark):
+@pytest.mark.parametrize(("count", "degrees"), [(25, 0.3), (200, 0.065)])
+def test_kriging_recovers_the_covariance_of_a_sparse_or_dense_field(spark, count, degrees):
     rng = np.random.default_rng(5)
-    places = rng.uniform(0, 0.3, (25, 2)).tolist()
+    places = rng.uniform(0, degrees, (count, 2)).tolist()
     apart = np.array([[haversine(a, b) for b in places] for a in places])
-    covariance = 16 * np.exp(-apart / 10_000) + 4 * np.eye(25)
-    fields = rng.multivariate_normal(np.zeros(25), covariance, 300)
+    covariance = 16 * np.exp(-apart / 10_000) + 4 * np.eye(count)
+    fields = rng.multivariate_normal(np.zeros(count), covariance, 300)
     rows = [
         (*place, date(2023, 1, 1) + timedelta(days=number), aod, 20 + 0.05 * aod + residual)
         for number, field in enumerate(fields)
-        for place, residual, aod in zip(places, field, rng.uniform(0, 900, 25))
+        for place, residual, aod in zip(places, field, rng.uniform(0, 900, count))
     ]
     model = KrigingModel.fit(materialise(small_frame(spark, rows, STATION_DAYS)), Neighbourhood())
     assert (model.intercept, model.slope) == pytest.approx((20, 0.05), rel=0.05)
@@ -131,13 +138,17 @@ def test_kriging_beats_the_line_at_stations_that_it_has_not_seen(spark, data_dir
     errors = (rows.estimate - rows.value).abs()
     assert errors.mean() < (rows.trend - rows.value).abs().mean()
     assert rows.value.between(rows.low, rows.high).mean() > 0.9
+    readings = run_sql("clean_readings", data_dir).to_pandas()
+    assert cell_days(rows) >= cell_days(readings[(readings.x.abs() < 179.99) & (readings.y.abs() < 89)])
 
 
-def test_the_surface_covers_every_clear_cell_and_is_surer_near_stations(spark, data_dir):
+def test_the_surface_covers_clouded_cells_too_and_is_surer_near_stations(spark, data_dir):
     surface = surfaces.kriged_daily_surface(spark, data_dir).toPandas()
-    pixels = run_sql("usable_pixels", data_dir).to_pandas().dropna(subset="optical_depth_047")
-    assert len(surface) == len(pixels.drop_duplicates(["cell_x", "cell_y", "pixel_day"]))
-    assert surface.notna().all(axis=None)
-    polluted = surface[surface.estimate > 0]
+    pixels = pd.read_parquet(f"{data_dir}/aod_pixels.parquet", columns=["longitude", "latitude", "time"])
+    pixels = pixels.dropna().set_axis(["x", "y", "time"], axis=1)
+    pixels["day"] = pd.to_datetime(pixels.time, unit="ms").dt.date
+    assert cell_days(surface) >= cell_days(pixels) and len(cell_days(surface)) == len(surface)
+    assert surface.drop(columns="aod").notna().all(axis=None)
+    polluted = surface[surface.estimate > 0].dropna()
     width = (1 + polluted.high) / (1 + polluted.estimate)
     assert width[polluted.stations > 0].max() <= width[polluted.stations == 0].min()
