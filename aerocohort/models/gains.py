@@ -1,15 +1,14 @@
 """Each station's gain against the others in its area, by iterative proportional fitting."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocohort.operators.joins import shuffle_join
+from aerocohort.operators.joins import Lookup, balanced_join
 from aerocohort.sources.workspace import materialise
 
-ITERATIONS_PER_CHECKPOINT = 5
-
 
 def relative_gains(readings: DataFrame, area: Sequence[str], iterations: int) -> DataFrame:
     """Fit ``value`` ≈ the location's gain × the area's level to distinct, positive readings.
@@ -20,17 +19,12 @@ def relative_gains(readings: DataFrame, area: Sequence[str], iterations: int) ->
     of those it ``shared`` with another location.
     """
     links = materialise(_links(readings, area))
-    gains = links.groupBy("location").agg(F.lit(1.0).alias("gain"))
-    for iteration in range(iterations):
-        if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            gains = materialise(gains)
-        levels = (
-            shuffle_join(links, gains.select("location", "gain"), ["location"])
-            .groupBy("area")
-            .agg(F.expr("sum(observed) / sum(gain) AS level"))
-        )
-        gains = (
-            shuffle_join(links, levels, ["area"])
+    # Every iteration's gains and levels are as large as the first, so they are measured once.
+    gains = Lookup.store(links.groupBy("location").agg(F.lit(1.0).alias("gain")))
+    levels = Lookup.store(_levels(links, gains))
+    for _ in range(iterations):
+        fitted = materialise(
+            levels.attach(links, ["area"], "inner")
             .groupBy("location")
             .agg(
                 F.expr("sum(observed) / sum(level) AS gain"),
@@ -38,7 +32,18 @@ def relative_gains(readings: DataFrame, area: Sequence[str], iterations: int) ->
                 F.expr("count_if(is_shared) AS shared"),
             )
         )
-    return gains
+        gains = replace(gains, table=fitted)
+        levels = replace(levels, table=_levels(links, gains))
+    return gains.table
+
+
+def _levels(links: DataFrame, gains: Lookup) -> DataFrame:
+    return (
+        replace(gains, table=gains.table.select("location", "gain"))
+        .attach(links, ["location"], "inner")
+        .groupBy("area")
+        .agg(F.expr("sum(observed) / sum(gain) AS level"))
+    )
 
 
 def _links(readings: DataFrame, area: Sequence[str]) -> DataFrame:
@@ -55,7 +60,7 @@ def _links(readings: DataFrame, area: Sequence[str]) -> DataFrame:
         F.expr("min(least_id) AS area"), F.expr("count(*) > 1 AS is_shared")
     )
     return (
-        shuffle_join(observations, areas, area)
+        balanced_join(observations, areas, area)
         .groupBy("location", "is_shared", F.expr("IF(is_shared, area, NULL) AS shared_area"))
         .agg(
             F.expr("min(area) AS area"),

@@ -127,5 +127,7 @@ def cleaning_counts(readings: DataFrame, filters: FilterSettings, dates: bool =
 
 def report_cleaning(readings: DataFrame, filters: FilterSettings) -> None:
     """Log what each cleaning step keeps and drops. It takes one narrow scan and no shuffle."""
+    if not log.isEnabledFor(logging.INFO):
+        return
     for step in cleaning_counts(readings, filters).collect():
         log.info("%s: %d rows left, %d dropped", step.step_name, step.rows_left, step.rows_dropped)

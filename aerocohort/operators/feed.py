@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerocohort.functions.instants import parse_instant
 from aerocohort.operators.cleaning import distinct_readings
-from aerocohort.operators.joins import prefilter, shuffle_join
+from aerocohort.operators.joins import Lookup, prefilter, shuffle_join
 from aerocohort.operators.parsing import parse_once
 from aerocohort.sources.schemas import MEASUREMENT
 from aerocohort.sources.workspace import materialise
@@ -74,7 +74,8 @@ def winning_messages(messages: DataFrame) -> DataFrame:
 def corrected_readings(readings: DataFrame, messages: DataFrame) -> DataFrame:
     """The raw readings as the messages leave them, without rewriting the archive."""
     winners = materialise(winning_messages(messages).select(*readings.columns))
-    return readings.join(winners, "unique_id", "left_anti").unionByName(winners)
+    corrected = Lookup.measure(winners.select("unique_id"))
+    return corrected.attach(readings, ["unique_id"], "left_anti").unionByName(winners)
 
 
 def opening_archive(readings: DataFrame) -> DataFrame:

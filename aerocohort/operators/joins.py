@@ -26,8 +26,9 @@ LEAST_HOT_ROWS = 500
 # Any other key is joined in the ordinary way and holds at most 1/10,000 of the work.
 MAX_HOT_KEYS = 10_000
 
-# The rows of a key filter, of 64 bits each. Whatever the number of keys, it stays within 4 MB.
-FILTER_WORDS = 2**18
+# What one key of a key filter takes, and by how many bits its integers may be coarsened.
+_FILTER_KEY_BYTES = 16
+_COARSENINGS = (0, 2, 4, 6, 8, 12)
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -78,18 +79,22 @@ class Salted(NamedTuple):
     salts: list[str]
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, most of the rows whose keys aren't wanted, and none of the others.
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], axes: Sequence[str] = ()
+) -> DataFrame:
+    """Drop, without a shuffle, rows whose keys a stored table doesn't want, and none of the others.
 
-    Each wanted key sets one bit in a table of bounded size, which is broadcast. Unwanted keys that
-    happen to share a bit get through, so an exact join has to follow. The keys must have the same
-    types in both tables.
+    The wanted keys are counted, and broadcast if they fit. If they don't, the keys that are
+    ``axes`` of a grid are merged into ever larger tiles until those do; failing that, no row is
+    dropped. So an exact join has to follow. The keys must have the same types in both tables.
     """
-    digest = f"xxhash64({', '.join(keys)})"
-    word, bit = f"pmod({digest}, {FILTER_WORDS})", f"shiftleft(1L, int({digest} >>> 58))"
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    is_set = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    most_keys = BROADCAST_BYTES // _FILTER_KEY_BYTES
+    for bits in _COARSENINGS if axes else _COARSENINGS[:1]:
+        digest = F.xxhash64(*(F.shiftright(key, bits) if key in axes else key for key in keys))
+        digests = wanted.select(digest.alias("_digest")).distinct()
+        if (not bits and wanted.count() <= most_keys) or digests.count() <= most_keys:
+            return rows.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+    return rows
 
 
 def shuffle_join(

@@ -7,7 +7,8 @@ block, and a lookup reaches into at most two.
 
 All collections share a single join. Their pixels are stacked in one table, where ``grid`` numbers
 the collection and ``band_0``, ``band_1``, ... hold its bands in order. Most imagery lies far from
-any station, so the pixels of cells that no lookup asks for are dropped as they are read.
+any station, so only the lookups' area and days are read, and of those only the cells that a lookup
+asks for are kept.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import CELL, PLACE, cell_degrees, cell_of
-from aerocohort.functions.instants import day_of_epoch_millis, from_epoch_millis
+from aerocohort.functions.instants import DAY_MILLIS, day_of_epoch_millis, from_epoch_millis
 from aerocohort.operators.joins import balanced_join, many_to_many_join, prefilter
 from aerocohort.operators.pixels import band_numbers, complete_pixels, located_pixels
 from aerocohort.operators.proximity import cells_around
@@ -50,7 +51,7 @@ def match_pixel_days(lookups: DataFrame, imagery: Imagery, before: str | None =
     day = "pixel_day" if before else "nvl2(period, pixel_day, NULL) AS pixel_day"
     slots = range(_most_bands(imagery))
     totals = (
-        _pixels_asked_for(lookups, imagery)
+        pixels_asked_for(lookups, imagery)
         .groupBy(*_BLOCK, F.expr(day))
         .agg(
             *(F.expr(f"sum(band_{slot}) AS sum_{slot}") for slot in slots),
@@ -86,7 +87,7 @@ def raw_samples(lookups: DataFrame, imagery: Imagery) -> DataFrame:
     lookups = materialise(lookups)
     # The number tells copies of a pixel apart, so that a hot cell's copies spread over tasks.
     number = F.monotonically_increasing_id()
-    pixels = _pixels_asked_for(lookups, imagery).withColumn("_number", number)
+    pixels = materialise(pixels_asked_for(lookups, imagery).withColumn("_number", number))
     return (
         many_to_many_join(_probes(lookups, imagery), pixels.drop("period"), _BLOCK)
         .where(_IN_PERIOD)
@@ -112,7 +113,7 @@ def coverage(lookups: DataFrame, imagery: Imagery) -> DataFrame:
     one row per cell and day, so the calendar bounds the window over each cell.
     """
     asked = _on_grids(lookups, imagery).select(*_GRID_CELL, "period", "day", "weight")
-    imaged = _pixels_asked_for(lookups, imagery).selectExpr(
+    imaged = pixels_asked_for(lookups, imagery, any_time=True).selectExpr(
         *_GRID_CELL, "period", "pixel_day AS day", "pixel_day AS imaged_on"
     )
     cell = Window.partitionBy(*_GRID_CELL)
@@ -176,13 +177,23 @@ def with_nearest_clear(
     return balanced_join(lookups, chosen, keys, "left").drop(*CELL)
 
 
-def _pixels_asked_for(lookups: DataFrame, imagery: Imagery) -> DataFrame:
-    """The usable pixels in the lookups' cells, and a few others, with the keys of their blocks."""
+def pixels_asked_for(lookups: DataFrame, imagery: Imagery, any_time: bool = False) -> DataFrame:
+    """The usable pixels that stored lookups may match, and a few others, with their blocks' keys."""
+    axes = ("x", "y", "unix_date(day)")
+    extent = lookups.selectExpr(*(f"nvl({end}({a}), 0)" for a in axes for end in ("min", "max")))
+    west, east, south, north, first_day, last_day = extent.first()
     slots = [f"band_{slot}" for slot in range(_most_bands(imagery))]
     layers = []
     for grid, (collection, pixels) in enumerate(imagery.items()):
         texts = dict.fromkeys(slots, "string(NULL)")
         texts |= {slot: f"`{band}`" for slot, band in zip(slots, collection.bands)}
+        # Literal bounds reach the scan, which then skips the files and row groups outside them.
+        margin = 2 * cell_degrees(collection.resolution_m)
+        pixels = pixels.where(F.col("longitude").between(west - margin, east + margin))
+        pixels = pixels.where(F.col("latitude").between(south - margin, north + margin))
+        if collection.period_days and not any_time:
+            end = (last_day + collection.period_days) * DAY_MILLIS
+            pixels = pixels.where(F.col("time").between(first_day * DAY_MILLIS, end - 1))
         layers.append(
             complete_pixels(pixels, collection.bands).selectExpr(
                 *_grid_constants(grid, collection),
@@ -201,7 +212,7 @@ def _pixels_asked_for(lookups: DataFrame, imagery: Imagery) -> DataFrame:
             "* EXCEPT (side)",
         )
     )
-    return prefilter(stacked, _on_grids(lookups, imagery), _GRID_CELL)
+    return prefilter(stacked, _on_grids(lookups, imagery), _GRID_CELL, axes=CELL)
 
 
 def _on_grids(lookups: DataFrame, collections: Iterable[Collection]) -> DataFrame:

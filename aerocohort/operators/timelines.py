@@ -1,7 +1,7 @@
 """Looking back and ahead in time: trailing levels, latest samples and interpolation.
 
-No window here runs over a station's or a cell's raw rows. Each runs over one day of them, or
-over one summary per day, so the calendar bounds it however hot the station is.
+No window here runs over a station's or a cell's raw rows. Each runs over a short slice of them,
+or over one summary per slice or day, so the calendar bounds it however hot the station is.
 """
 
 from collections.abc import Sequence
@@ -10,56 +10,63 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocohort.functions.instants import DAY_MICROS, slot_number
-from aerocohort.operators.joins import spread_hot_keys
+from aerocohort.operators.joins import shuffle_join, spread_hot_keys
+from aerocohort.sources.workspace import materialise
+
+# Trailing levels are worked out in so many slices of each day, each of which may have its own task.
+SLICES_PER_DAY = 96
 
 
 def trailing_levels(readings: DataFrame) -> DataFrame:
     """For each ``location`` and ``measured_at``, its previous instant and the 24 hours before it.
 
-    Those hours are the start of the same day and the end of the day before. Each is a running
-    total over the time of day, so the cost doesn't grow with the readings per day, as that of a
-    sliding frame would.
+    Those hours are the start of the instant's own slice of the day, the whole slices before it,
+    and the end of the same slice a day earlier. The whole slices come from their summaries, and the
+    two ends are running totals, so the cost doesn't grow with the readings per day.
     """
-    instants = (
+    length, keys = DAY_MICROS // SLICES_PER_DAY, ["slice", "location"]
+    totals = {"n": "sum", "total": "sum", "peak": "max"}
+    instants = materialise(
         readings.groupBy("location", "measured_at")
         .agg(F.expr("count(*) AS n"), F.expr("sum(value) AS total"), F.expr("max(value) AS peak"))
-        .withColumn("day", slot_number(F.col("measured_at"), DAY_MICROS))
+        .withColumn("slice", slot_number(F.col("measured_at"), length))
+        .withColumn("level", F.expr("struct(measured_at, total / n AS value)"))
     )
-    last = "struct(max(measured_at) AS measured_at, max_by(total / n, measured_at) AS value)"
-    eves = (
-        instants.groupBy("location", "day")
-        .agg(F.expr(last).alias("last"))
-        .selectExpr("location", "day", "lag(last) OVER (PARTITION BY location ORDER BY day) AS eve")
+    in_order = Window.partitionBy("location").orderBy("slice")
+    whole = in_order.rangeBetween(1 - SLICES_PER_DAY, -1)
+    carried = (
+        instants.groupBy(*keys)
+        .agg(F.max("level").alias("level"), *(F.expr(f"{f}({n}) AS {n}") for n, f in totals.items()))
+        .select(
+            *keys,
+            F.lag("level").over(in_order).alias("eve"),
+            *(F.expr(f"{f}({n})").over(whole).alias(f"{n}_between") for n, f in totals.items()),
+        )
     )
-    two_days = (
+    both_ends = (
         instants.selectExpr("*", "explode(array(true, false)) AS today")
-        .withColumn("day", F.expr("IF(today, day, day + 1)"))
-        .repartition("day", "location")
-        .withColumn("clock", F.pmod(F.unix_micros("measured_at"), F.lit(DAY_MICROS)))
-        .withColumn("level", F.expr("struct(measured_at, total / n AS value)"))
+        .withColumn("slice", F.expr(f"IF(today, slice, slice + {SLICES_PER_DAY})"))
+        .withColumn("clock", F.pmod(F.unix_micros("measured_at"), F.lit(length)))
     )
-    same_day = Window.partitionBy("day", "location")
-    earlier = same_day.orderBy("clock").rowsBetween(Window.unboundedPreceding, -1)
-    # Yesterday's row at the same time of day sorts first, and so falls inside the frame.
-    later = same_day.orderBy(F.desc("clock"), "today").rowsBetween(Window.unboundedPreceding, -1)
+    same_slice = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    # Yesterday's row at the same time of day sorts first, and so falls inside the later frame.
+    earlier, later = same_slice.orderBy("clock"), same_slice.orderBy(F.desc("clock"), "today")
     parts = {"before": F.expr("last(IF(today, level, NULL), true)").over(earlier)}
-    for name, function in (("n", "sum"), ("total", "sum"), ("peak", "max")):
+    for name, function in totals.items():
         parts[f"{name}_today"] = F.expr(f"{function}(IF(today, {name}, NULL))").over(earlier)
         parts[f"{name}_eve"] = F.expr(f"{function}(IF(today, NULL, {name}))").over(later)
-    count = "zeroifnull(n_today) + zeroifnull(n_eve)"
-    return (
-        two_days.withColumns(parts)
-        .where("today")
-        .join(eves, ["day", "location"])
-        .selectExpr(
-            "location",
-            "measured_at",
-            "nvl(before, eve).measured_at AS previous_at",
-            "nvl(before, eve).value AS previous_value",
-            f"{count} AS count_24h",
-            f"try_divide(zeroifnull(total_today) + zeroifnull(total_eve), {count}) AS mean_24h",
-            "greatest(peak_today, peak_eve) AS max_24h",
-        )
+    count, total = (
+        " + ".join(f"zeroifnull({name}_{part})" for part in ("eve", "between", "today"))
+        for name in ("n", "total")
+    )
+    return shuffle_join(both_ends.withColumns(parts).where("today"), carried, keys).selectExpr(
+        "location",
+        "measured_at",
+        "nvl(before, eve).measured_at AS previous_at",
+        "nvl(before, eve).value AS previous_value",
+        f"{count} AS count_24h",
+        f"try_divide({total}, {count}) AS mean_24h",
+        "greatest(peak_eve, peak_between, peak_today) AS max_24h",
     )
 
 

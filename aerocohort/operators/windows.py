@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocohort.functions.instants import midnight
@@ -131,15 +131,26 @@ def spanned_by(readings: DataFrame, windows: Sequence[TimeWindow]) -> DataFrame:
 def assign_windows(rows: DataFrame, windows: Sequence[TimeWindow], *extra: str) -> DataFrame:
     """Repeat each row for every window that holds its ``day``, without a join or a shuffle.
 
-    Adds the window's set and type, and the ``extra`` columns of :func:`windows_frame`.
+    Adds the window's set and type, and the ``extra`` columns of :func:`windows_frame`. If one of
+    those is ``pollutant``, a row meets only the windows of the pollutants in its ``parameter``.
     """
-    records = [window._asdict() | {"cohort": window.label} for window in windows]
-    constant = F.from_json(
-        F.lit(json.dumps(records, default=date.isoformat)), f"array<struct<{_WINDOW_SCHEMA}>>"
-    )
+    if "pollutant" in extra and windows:
+        lists = []
+        for name in sorted({window.pollutant for window in windows}):
+            own = _constant([window for window in windows if window.pollutant == name])
+            lists.append(F.when(F.col("parameter").contains(name), own).otherwise(_constant([])))
+        candidates = F.concat(*lists)
+    else:
+        candidates = _constant(windows)
     return (
-        rows.withColumn("_window", F.explode(constant))
+        rows.withColumn("_window", F.explode(candidates))
         .where("day >= _window.start_date AND day < _window.end_date")
         .selectExpr("*", *(f"_window.{name}" for name in (*COHORT_KEY, *extra)))
         .drop("_window")
     )
+
+
+def _constant(windows: Sequence[TimeWindow]) -> Column:
+    records = [window._asdict() | {"cohort": window.label} for window in windows]
+    text = json.dumps(records, default=date.isoformat)
+    return F.from_json(F.lit(text), f"array<struct<{_WINDOW_SCHEMA}>>")

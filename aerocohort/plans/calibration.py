@@ -25,7 +25,8 @@ from aerocohort.operators.cleaning import (
 )
 from aerocohort.operators.cohorts import cohort_readings
 from aerocohort.operators.encoders import location_axes, with_rotated_place
-from aerocohort.operators.proximity import as_other, within
+from aerocohort.operators.joins import balanced_join, many_to_many_join, prefilter
+from aerocohort.operators.proximity import OTHER_PLACE, as_other, within
 from aerocohort.operators.windows import COHORT_KEY, IS_TRAINING, IS_VALIDATION, SET, assign_windows
 from aerocohort.plans.imagery import daily_cohorts, stored_daily_features
 from aerocohort.settings import AOD, DEFAULTS, Settings
@@ -117,9 +118,15 @@ def sensor_calibration(
     )
     sensors = hourly.where(IS_CHEAP_SENSOR).drop("sourcetype")
     monitors = as_other(hourly.where(IS_MONITOR).drop("sourcetype"), "value")
+    places = materialise(hourly.select(*PLACE, "sourcetype").distinct())
+    sensor_places, monitor_places = (
+        places.where(kind).select(*PLACE) for kind in (IS_CHEAP_SENSOR, IS_MONITOR)
+    )
+    pairs = materialise(within(sensor_places, as_other(monitor_places), radius_m))
+    sensor_hours = many_to_many_join(prefilter(sensors, pairs, PLACE), pairs, PLACE)
     lines = fit_lines(
-        within(sensors, monitors, radius_m, by=["hour"]),
-        [*PLACE, "other_x", "other_y"],
+        balanced_join(sensor_hours, monitors, [*OTHER_PLACE, "hour"]),
+        [*PLACE, *OTHER_PLACE],
         "value",
         "other_value",
         F.expr("sqrt(avg(pow(value - other_value, 2))) AS rmse_before"),

@@ -175,7 +175,7 @@ def latest_sample_features(
         grids.append(F.struct(band, *cell_columns(collection.resolution_m)))
         samples.append(band_numbers(pixels, collection).select(band, "*"))
     lookups = materialise(_place_days(inputs)).select("*", F.inline(F.array(*grids)))
-    asked_for = prefilter(reduce(DataFrame.union, samples), lookups, keys)
+    asked_for = prefilter(reduce(DataFrame.union, samples), lookups, keys, axes=CELL)
     latest = latest_before(lookups, asked_for, keys)
     return balanced_join(lookups, latest, [*keys, "day"], "left").select(
         *PLACE,

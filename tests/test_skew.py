@@ -62,7 +62,7 @@ def assert_whole_and_shared(joined, expected):
     assert max(Counter(row[-1] for row in rows).values()) < len(rows) / 3
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_joined_whole_and_shared_among_tasks(spark, how):
     lefts = [(max(n - 3000, 0), n) for n in range(3020)] * 2 + [(None, -1)]
     left = small_frame(spark, lefts, "key int, a int")
@@ -80,10 +80,10 @@ def test_a_key_may_be_hot_on_either_side_or_both(spark, lefts, rights):
     assert_whole_and_shared(many_to_many_join(left, right, ["key"]), left.join(right, "key"))
 
 
-@pytest.mark.parametrize(("words", "most_kept"), [(1, 10_000), (2**18, 105)])
-def test_a_prefilter_keeps_every_wanted_key_however_full(spark, monkeypatch, words, most_kept):
-    monkeypatch.setattr("aerocohort.operators.joins.FILTER_WORDS", words)
-    kept = prefilter(spark.range(10_000), spark.range(0, 10_000, 100), ["id"])
+@pytest.mark.parametrize(("room", "most_kept"), [(0, 100_000), (1000, 10_240), (2**20, 100)])
+def test_a_prefilter_keeps_every_wanted_key_however_many(spark, monkeypatch, room, most_kept):
+    monkeypatch.setattr("aerocohort.operators.joins.BROADCAST_BYTES", room)
+    kept = prefilter(spark.range(100_000), spark.range(0, 10_000, 100), ["id"], axes=["id"])
     found = {key for (key,) in rows_of(kept)}
     assert found >= set(range(0, 10_000, 100)) and len(found) <= most_kept
 

@@ -54,3 +54,10 @@ def test_trailing_levels_include_the_boundary_and_exclude_the_instant_itself(spa
     in_minutes = (f"unix_seconds({name}) DIV 60" for name in ("measured_at", "previous_at"))
     levels = ("previous_value", "count_24h", "mean_24h", "max_24h")
     assert_same_rows(found.selectExpr(*in_minutes, *levels), expected)
+
+
+def test_one_day_of_one_station_is_shared_among_tasks(spark):
+    minutes = np.arange(1440)
+    levels = trailing_levels(timed_rows(spark, minutes, minutes * 0.1, "measured_at"))
+    tasks = levels.selectExpr("spark_partition_id() AS task", "count_24h").toPandas().task
+    assert tasks.value_counts().max() < len(minutes) / 3
