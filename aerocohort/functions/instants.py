@@ -42,6 +42,11 @@ def written_hour(text: Column) -> Column:
     return F.substring(text, 12, 2).try_cast("int")
 
 
+def month_number(day: Column) -> Column:
+    """A day's month as a number like 202304, or 0 without a day. It names partitions."""
+    return F.zeroifnull(F.year(day) * 100 + F.month(day))
+
+
 def midnight(day: date) -> Column:
     """The instant that starts a day."""
     return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")

@@ -1,4 +1,4 @@
-"""Writing whole files from tasks, for formats that Spark has no writer for."""
+"""Reaching files from tasks, where Spark's own readers and writers won't do."""
 
 import posixpath
 import uuid
@@ -7,11 +7,16 @@ from urllib.parse import quote
 from pyarrow import fs
 
 
+def open_folder(folder_uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder whose address isn't percent-encoded, and its path in there."""
+    return fs.FileSystem.from_uri(quote(folder_uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class FolderWriter:
     """Puts files under a folder on any file system that Arrow can reach."""
 
     def __init__(self, folder_uri: str) -> None:
-        self._system, self._root = fs.FileSystem.from_uri(quote(folder_uri, safe=":/@"))
+        self._system, self._root = open_folder(folder_uri)
 
     def put(self, relative_path: str, content: bytes) -> None:
         """Write under a hidden name and rename, so a lost task leaves no half-written file."""

@@ -1,0 +1,38 @@
+"""Cutting CSV files into records, block by block, wherever the files lie."""
+
+import posixpath
+import re
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+
+from aerocohort.kernels.files import open_folder
+
+BLOCK_BYTES = 2**22
+RECORDS_PER_BATCH = 10_000
+
+_FIELD = rb'(?:"[^"]*+")*+(?!")[^,\n]*+'
+_RECORD = re.compile(rb"(%b(?:,%b)*+)\n" % (_FIELD, _FIELD))
+
+
+def records_of(stream: pa.NativeFile) -> Iterator[bytes]:
+    """The records that end at a line feed or CR LF outside quotes, or at the end of the file."""
+    rest = b""
+    while block := stream.read(max(BLOCK_BYTES, len(rest))):
+        text, position = rest + block, 0
+        while found := _RECORD.match(text, position):
+            position = found.end()
+            yield found[1].removesuffix(b"\r")
+        rest = text[position:]
+    yield rest
+
+
+def read_records(folder_uri: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``path`` and text of every ``record`` of some files, less headers and blank lines."""
+    system, root = open_folder(folder_uri)
+    for path in (path for batch in files for path in batch["path"].to_pylist()):
+        with system.open_input_stream(posixpath.join(root, path)) as stream:
+            records = islice(filter(None, records_of(stream)), 1, None)
+            while texts := [r.decode(errors="replace") for r in islice(records, RECORDS_PER_BATCH)]:
+                yield pa.record_batch({"path": pa.repeat(path, len(texts)), "record": texts})

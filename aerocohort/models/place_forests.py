@@ -42,15 +42,21 @@ _LATEST_SCHEMA = "folder string, forests map<int, string>"
 
 @dataclass(frozen=True)
 class PlaceForests:
-    """A forest per set, with the location axes and category codes that it was trained with."""
+    """A forest per set, with the profiles, location axes and category codes of its training."""
 
+    profiles: DataFrame
     axes: DataFrame
     codes: Lookup
     forests: Mapping[int, PipelineModel]
 
     @classmethod
     def train(
-        cls, profiles: DataFrame, band_means: Sequence[str], settings: ForestSettings, folder: str
+        cls,
+        profiles: DataFrame,
+        band_means: Sequence[str],
+        settings: ForestSettings,
+        folder: str,
+        only_set: int | None = None,
     ) -> Self:
         """Train on the training rows among stored :func:`cohort_profiles`, and save to a folder.
 
@@ -59,6 +65,7 @@ class PlaceForests:
         spark, own = profiles.sparkSession, f"{folder}/training-{uuid.uuid4().hex[:8]}"
         side_by_side(
             spark,
+            lambda: profiles.write.parquet(f"{own}/profiles"),
             lambda: location_axes(profiles).write.parquet(f"{own}/location_axes"),
             lambda: target_codes(profiles, CATEGORIES).write.parquet(f"{own}/category_codes"),
         )
@@ -66,7 +73,8 @@ class PlaceForests:
         training = materialise(untrained._encode(profiles.where(IS_TRAINING)))
         inputs = [*(f"{name}_code" for name in CATEGORIES), *ROTATED_PLACE, *band_means]
         sets = training_sets(training, SET, PROFILE, inputs, weight="count")
-        forests = fit_forests(spark, sets, settings)
+        chosen = {number: rows for number, rows in sets.items() if only_set in (None, number)}
+        forests = fit_forests(spark, chosen, settings)
         paths = in_parallel(spark, lambda forest: save_forest(forest, own), forests.values())
         StoredTable(spark, f"{folder}/latest").replace(
             small_frame(spark, [(own, dict(zip(forests, paths)))], _LATEST_SCHEMA)
@@ -80,6 +88,13 @@ class PlaceForests:
         forests = {number: PipelineModel.load(path) for number, path in paths.items()}
         return cls._with_encoders(spark, own, forests)
 
+    def known_places(self, set_number: int) -> DataFrame:
+        """Each cohort place's band means, and its mean training value in a set as ``place_level``."""
+        weight = f"IF({IS_TRAINING} AND {SET} = {set_number}, count, NULL)"
+        means = (F.max(name).alias(name) for name in self.profiles.columns if name.endswith("_mean"))
+        level = F.expr(f"sum({weight} * value) / sum({weight}) AS place_level")
+        return self.profiles.groupBy(*PLACE).agg(level, *means)
+
     def predict(self, profiles: DataFrame) -> DataFrame:
         """Add ``baseline`` and ``prediction`` to the profiles of every set that has a forest."""
         scored = score_by_group(self.forests, materialise(self._encode(profiles)), SET)
@@ -93,7 +108,8 @@ class PlaceForests:
         cls, spark: SparkSession, folder: str, forests: Mapping[int, PipelineModel]
     ) -> Self:
         codes = Lookup.measure(spark.read.parquet(f"{folder}/category_codes"))
-        return cls(spark.read.parquet(f"{folder}/location_axes"), codes, forests)
+        profiles, axes = (spark.read.parquet(f"{folder}/{n}") for n in ("profiles", "location_axes"))
+        return cls(profiles, axes, codes, forests)
 
 
 def cohort_profiles(cohorts: DataFrame, imagery: Imagery) -> DataFrame:

@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 
 ROW_KEY = ("unique_id", *COHORT_KEY)
 
+# A row counts as changed if it differs in one of these.
+COMPARED_COLUMNS = ("value", "timestamp_utc", "x", "y")
+
 
 def build_cohorts(
     readings: DataFrame, windows: Sequence[TimeWindow], filters: FilterSettings, *extra: str
@@ -95,7 +98,7 @@ def report_empty_windows(cohorts: DataFrame, windows: Sequence[TimeWindow]) -> N
 
 def cohort_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per cohort, how many rows were ``added``, ``removed``, ``changed`` or left ``unchanged``."""
-    compared = F.struct("value", "timestamp_utc", "x", "y")
+    compared = F.struct(*COMPARED_COLUMNS)
     return (
         old.select(*ROW_KEY, compared.alias("old"))
         .join(new.select(*ROW_KEY, compared.alias("new")), list(ROW_KEY), "full")

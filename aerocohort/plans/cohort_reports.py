@@ -1,7 +1,9 @@
 """Reports on windows and cohorts: their extent, their sizes and how their contents differ."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from aerocohort.operators.windows import (
 )
 from aerocohort.plans.stages import stored_cohorts
 from aerocohort.settings import DEFAULTS, POLLUTANTS, Settings
+from aerocohort.sources.database import Database
 from aerocohort.sources.inputs import Inputs
 from aerocohort.sources.stored import StoredTable
 from aerocohort.sources.workspace import materialise, output_folder
@@ -76,9 +79,10 @@ def cohort_date_bounds(
     settings: Settings = DEFAULTS,
     cohort_table: str | None = None,
     date_column: str = "timestamp_utc",
+    database: Database | None = None,
 ) -> DataFrame:
     """Ask the stored cohorts for the time range that imagery has to cover."""
-    return stored_cohorts(spark, data_dir, settings, cohort_table, [date_column]).agg(
+    return stored_cohorts(spark, data_dir, settings, cohort_table, [date_column], database).agg(
         F.min(date_column).alias("first_timestamp"), F.max(date_column).alias("last_timestamp")
     )
 
@@ -98,10 +102,10 @@ def multi_pollutant_cohorts(
     windows = find_windows(readings, settings.split, pollutants)
     others = tuple(name for name in settings.filters.enabled if name != "pollutant")
     filters = replace(settings.filters, enabled=others)
-    cohorts = build_cohorts(readings, windows, filters, "pollutant")
+    is_named = reduce(operator.or_, map(F.col("parameter").contains, pollutants), F.lit(False))
     path = output_folder(spark, output, "pollutant_cohorts")
     table = StoredTable(spark, path, partition_by=["pollutant"])
-    table.replace(cohorts.where("contains(parameter, pollutant)"))
+    table.replace(build_cohorts(readings.where(is_named), windows, filters, "pollutant"))
     sizes = (
         table.read()
         .groupBy("pollutant", *COHORT_KEY)

@@ -1,16 +1,21 @@
 """Backfills of the live tables: each streams the stored input through one and returns its result.
 
-A job that is run again with the same ``output`` folder resumes from its checkpoint there. To go on
-with a real feed, build the job's class from ``aerocohort.streaming`` and call ``start``.
+A job that is run again with the same ``output`` folder resumes from its checkpoint there, and takes
+in the files that have arrived since. To run without a break, build the job's class from
+``aerocohort.streaming`` and call ``start``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerocohort.operators.windows import find_windows
+from aerocohort.models.forest import ForestSettings
+from aerocohort.models.place_forests import PlaceForests
+from aerocohort.operators.windows import find_windows, windows_frame, windows_of
+from aerocohort.plans.forests import PLACE_FOREST, rows_and_profiles
 from aerocohort.settings import AOD, DEFAULTS, LANDCOVER, POPULATION, Settings
 from aerocohort.sources.inputs import Inputs
 from aerocohort.sources.schemas import pixel_table
-from aerocohort.sources.workspace import output_folder
+from aerocohort.sources.stored import StoredTable
+from aerocohort.sources.workspace import output_folder, small_frame
 from aerocohort.streaming.backfill import Backlog, backfill
 from aerocohort.streaming.messages import (
     CleanReadings,
@@ -20,6 +25,7 @@ from aerocohort.streaming.messages import (
     StaticEnrichment,
 )
 from aerocohort.streaming.readings import CohortRouting, PixelMatches, SlidingAlerts
+from aerocohort.streaming.scoring import SCORED_SCHEMA, ModelScoring
 
 
 def stream_clean_readings(
@@ -64,10 +70,16 @@ def stream_reporting_sessions(
 def stream_cohort_routing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Route arriving readings into the cohorts of fixed windows, and keep their totals current."""
+    """Route arriving readings into the cohorts of fixed windows, and keep their totals current.
+
+    The windows are found at the first start and stored, so later readings don't move them.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output, "cohort_routing")
-    windows = find_windows(inputs.readings(), settings.split)
-    return backfill(CohortRouting(spark, folder, windows, settings.filters), _readings(inputs))
+    windows = StoredTable(spark, f"{folder}/windows")
+    if not windows.exists():
+        windows.replace(windows_frame(spark, find_windows(inputs.readings(), settings.split)))
+    live = CohortRouting(spark, folder, windows_of(windows.read()), settings.filters)
+    return backfill(live, _readings(inputs))
 
 
 def stream_sliding_alerts(
@@ -82,15 +94,40 @@ def stream_aod_matching(spark: SparkSession, data_dir: str, output: str | None =
     """Match a stream of readings with a stream of aerosol pixels, whichever arrives first."""
     inputs = Inputs(spark, data_dir)
     live = PixelMatches(spark, output_folder(spark, output, "aod_matching"), AOD)
-    pixels = Backlog(inputs.pixels(AOD).drop("image_id"), inputs.path(pixel_table(AOD)))
+    pixels = Backlog(inputs.pixels(AOD).drop("image_id"), inputs.location(pixel_table(AOD)))
     return backfill(live, _readings(inputs), pixels)
 
 
+def stream_model_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    forest: ForestSettings = PLACE_FOREST,
+    output: str | None = None,
+) -> DataFrame:
+    """Score the feed's clean messages with the stored place forest of the latest set.
+
+    That is the one which ``forest_regression`` left in ``output``, or else one that is trained and
+    stored first. ``place_level`` is the mean training value at the message's place. Without
+    training rows there is no forest, and nothing is scored.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
+    models = f"{folder}/place_forests"
+    if not StoredTable(spark, f"{models}/latest").exists():
+        _, profiles = rows_and_profiles(inputs, settings)
+        PlaceForests.train(profiles, settings.band_means, forest, models, only_set=0)
+    model = PlaceForests.load(spark, models)
+    if 0 not in model.forests:
+        return small_frame(spark, [], SCORED_SCHEMA)
+    live = ModelScoring(spark, f"{folder}/model_scoring", model, settings.filters)
+    return backfill(live, _feed(inputs))
+
+
 def _feed(inputs: Inputs) -> Backlog:
-    return Backlog(inputs.feed(), inputs.path("reading_feed"))
+    return Backlog(inputs.feed(), inputs.location("reading_feed"))
 
 
 def _readings(inputs: Inputs) -> Backlog:
     """The archive, cut down to the columns that filters and live tables use."""
     used = ("unique_id", "date", "parameter", "location", "value", "city", "country", "coordinates")
-    return Backlog(inputs.readings().select(*used), inputs.path("readings"))
+    return Backlog(inputs.readings().select(*used), inputs.location("readings"))

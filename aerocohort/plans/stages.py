@@ -3,12 +3,15 @@
 import hashlib
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocohort.concurrency import side_by_side
 from aerocohort.functions.geo import PLACE
+from aerocohort.functions.instants import written_day
 from aerocohort.operators.cleaning import report_cleaning
 from aerocohort.operators.cohorts import (
     ROW_KEY,
@@ -18,6 +21,7 @@ from aerocohort.operators.cohorts import (
     report_empty_windows,
 )
 from aerocohort.operators.features import model_table, place_features
+from aerocohort.operators.feed import corrected_readings
 from aerocohort.operators.windows import (
     COHORT_KEY,
     TimeWindow,
@@ -27,10 +31,11 @@ from aerocohort.operators.windows import (
     windows_frame,
     windows_of,
 )
-from aerocohort.settings import DEFAULTS, Settings
-from aerocohort.sources.inputs import Inputs
-from aerocohort.sources.stored import Load, StoredTable
-from aerocohort.sources.workspace import output_folder
+from aerocohort.settings import DEFAULTS, Settings, SplitSettings
+from aerocohort.sources.database import Database
+from aerocohort.sources.inputs import Inputs, ReadingSource
+from aerocohort.sources.stored import StoredTable
+from aerocohort.sources.workspace import materialise, output_folder, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -64,13 +69,16 @@ class Study:
         data_dir: str,
         settings: Settings = DEFAULTS,
         output: str | None = None,
+        source: ReadingSource | None = None,
     ) -> None:
         self.spark = spark
-        self.inputs = Inputs(spark, data_dir)
+        self.inputs = Inputs(spark, data_dir, source)
         self.settings = settings
         self.folder = output_folder(spark, output)
-        self.windows = StoredTable(spark, f"{self.folder}/windows")
-        self.cohorts = StoredTable(spark, f"{self.folder}/cohorts")
+        self.windows, self.cohorts, self.last_refresh = (
+            StoredTable(spark, f"{self.folder}/{name}", group="cohorts")
+            for name in ("windows", "cohorts", "last_refresh")
+        )
         self.features = StoredTable(spark, f"{self.folder}/features")
 
     def run(self, stage: str = STAGES[-1], resume: bool = True) -> list[str]:
@@ -84,30 +92,48 @@ class Study:
         settings = self.settings
         self.inputs.check_schemas(settings.collections if stage == "features" else ())
         steps = (
-            (self.windows, self._store_windows, settings.split),
+            (self.windows, self._store_windows, self._split()),
             (self.cohorts, self._store_cohorts, settings.filters),
             (self.features, self._store_features, (settings.features, settings.collections)),
         )
-        done, upstream = [], self.inputs.folder
+        done, upstream = [], (self.inputs.folder, self.inputs.source)
         for name, (table, store, chosen) in zip(STAGES[: STAGES.index(stage) + 1], steps):
-            load = Load(hashlib.sha256(repr((upstream, chosen)).encode()).hexdigest())
-            if resume and table.holds(load):
+            mark = _stage_mark(upstream, chosen)
+            if resume and table.note() == mark:
                 log.info("Stage %s is already finished", name)
             else:
-                store(load)
+                store(mark)
                 done.append(name)
-            upstream = table.folders()
+            upstream = table.version()
         return done
 
-    def store_cohorts(self, windows: Sequence[TimeWindow], load: Load | None = None) -> DataFrame:
+    def refresh(self, as_of: date) -> None:
+        """Rebuild the windows and cohorts from the archive as the feed corrects it, in one commit.
+
+        From then on this study goes by the corrected readings and the new as-of date, so a later
+        run keeps these two stages and redoes the features.
+        """
+        settings, commit = self.settings, self.cohorts.new_commit()
+        split = replace(settings.split, as_of=as_of)
+        readings = corrected_readings(self.inputs.readings(), self.inputs.feed())
+        windows = find_windows(readings, split)
+        dates = small_frame(self.spark, [(settings.split.as_of, as_of)], "was date, as_of date")
+        mark = _stage_mark((self.inputs.folder, self.inputs.source), split)
+        cohorts = build_cohorts(readings, windows, settings.filters)
+        self.last_refresh.draft(commit, dates)
+        self.windows.draft(commit, windows_frame(self.spark, windows), mark)
+        self.cohorts.draft(commit, cohorts, _stage_mark(commit.version, settings.filters))
+        commit.publish()
+
+    def store_cohorts(self, windows: Sequence[TimeWindow], mark: str = "") -> DataFrame:
         """Replace the cohort table and return its rows.
 
         What each cleaning step drops, and any window without data, is logged.
         """
-        readings, filters = self.inputs.readings(), self.settings.filters
+        readings, filters = self._readings(), self.settings.filters
         side_by_side(
             self.spark,
-            lambda: self.cohorts.replace(build_cohorts(readings, windows, filters), load),
+            lambda: self.cohorts.replace(build_cohorts(readings, windows, filters), mark),
             lambda: report_cleaning(spanned_by(readings, windows), filters),
         )
         stored = self.cohorts.read()
@@ -134,17 +160,49 @@ class Study:
             counts=["cohort_rows", "feature_rows", "places", "complete_rows"],
         ).drop("pollutant", "cohort")
 
-    def _store_windows(self, load: Load) -> None:
-        windows = find_windows(self.inputs.readings(), self.settings.split)
-        self.windows.replace(windows_frame(self.spark, windows), load)
+    def find_windows(self) -> list[TimeWindow]:
+        """The windows that the study's readings give now."""
+        return find_windows(self._readings(), self._split())
+
+    def _readings(self) -> DataFrame:
+        if self.last_refresh.exists():
+            return corrected_readings(self.inputs.readings(), self.inputs.feed())
+        return self.inputs.readings()
+
+    def _split(self) -> SplitSettings:
+        """The window settings, with the as-of date that a refresh has moved theirs to."""
+        split = self.settings.split
+        moved = dict(self.last_refresh.read().collect()) if self.last_refresh.exists() else {}
+        return replace(split, as_of=moved.get(split.as_of, split.as_of))
 
-    def _store_cohorts(self, load: Load) -> None:
-        self.store_cohorts(windows_of(self.windows.read()), load)
+    def _store_windows(self, mark: str) -> None:
+        self.windows.replace(windows_frame(self.spark, self.find_windows()), mark)
 
-    def _store_features(self, load: Load) -> None:
+    def _store_cohorts(self, mark: str) -> None:
+        self.store_cohorts(windows_of(self.windows.read()), mark)
+
+    def _store_features(self, mark: str) -> None:
         imagery = self.inputs.imagery(self.settings.collections)
         table = model_table(self.cohorts.read(), imagery, self.settings.features)
-        self.features.replace(table, load)
+        self.features.replace(table, mark)
+
+
+def _stage_mark(upstream: object, chosen: object) -> str:
+    """Names what a stage's table was made from, and with which settings."""
+    return hashlib.sha256(repr((upstream, chosen)).encode()).hexdigest()
+
+
+def read_cohorts(spark: SparkSession, table: str, database: Database | None = None) -> DataFrame:
+    """The rows of a cohort table with their ``day``: in a database, at a path or in the catalog."""
+    if database:
+        rows = materialise(database.query(spark, f"SELECT * FROM {table}", split_on="unique_id"))
+    elif "/" in table or StoredTable(spark, table).exists():
+        rows = StoredTable(spark, table).read()
+    else:
+        rows = spark.table(table)
+    if "day" in rows.columns or "timestamp_utc" not in rows.columns:
+        return rows
+    return rows.withColumn("day", written_day(F.col("timestamp_utc")))
 
 
 def stored_cohorts(
@@ -153,35 +211,44 @@ def stored_cohorts(
     settings: Settings,
     cohort_table: str | None,
     columns: Sequence[str] = COHORT_COLUMNS,
+    database: Database | None = None,
 ) -> DataFrame:
-    """The rows of the cohort table at a path.
+    """The rows of a cohort table, as :func:`read_cohorts` finds it.
 
-    Without a path, a table is built and stored first, with just the ``columns`` that are needed.
+    If none is named, a table is built and stored first, with just the ``columns`` that are needed.
     """
     if cohort_table:
-        return StoredTable(spark, cohort_table).read()
+        return read_cohorts(spark, cohort_table, database)
     study = Study(spark, data_dir, settings)
     readings, windows = cohort_readings(study.inputs.readings(), settings, *columns)
     study.cohorts.replace(assign_windows(readings, windows, "cohort"))
     return study.cohorts.read()
 
 
-def time_splitter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def time_splitter(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    source: ReadingSource | None = None,
+) -> DataFrame:
     """Cut the pollutant's date range into training and validation windows."""
-    windows = find_windows(Inputs(spark, data_dir).readings(), settings.split)
+    windows = find_windows(Inputs(spark, data_dir, source).readings(), settings.split)
     return windows_frame(spark, windows).select(*COHORT_KEY, "start_date", "end_date")
 
 
 def cohort_builder(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    source: ReadingSource | None = None,
 ) -> DataFrame:
     """Store the distinct, cleaned and labelled readings of every window as table ``cohorts``.
 
     What each cleaning step drops, and any window without data, is logged.
     """
-    study = Study(spark, data_dir, settings, output)
-    windows = find_windows(study.inputs.readings(), settings.split)
-    return study.store_cohorts(windows).select(*COHORT_COLUMNS)
+    study = Study(spark, data_dir, settings, output, source)
+    return study.store_cohorts(study.find_windows()).select(*COHORT_COLUMNS)
 
 
 def satellite_features(
@@ -189,9 +256,10 @@ def satellite_features(
     data_dir: str,
     settings: Settings = DEFAULTS,
     cohort_table: str | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
     """Sample every collection at each stored cohort row, and average the bands per place."""
-    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table, PLACE)
+    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table, PLACE, database)
     return place_features(cohorts, Inputs(spark, data_dir).imagery(settings.collections))
 
 
@@ -200,10 +268,11 @@ def feature_builder(
     data_dir: str,
     settings: Settings = DEFAULTS,
     cohort_table: str | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
     """Turn the stored cohorts into the model table: target, chosen columns, codes and imagery."""
     columns = [*PLACE, *settings.features.columns]
-    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table, columns)
+    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table, columns, database)
     imagery = Inputs(spark, data_dir).imagery(settings.collections)
     return model_table(cohorts, imagery, settings.features)
 

@@ -1,65 +1,79 @@
 """Keeping stored tables current as readings, corrections and imagery arrive in loads."""
 
-from collections.abc import Callable, Sequence
+import json
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import pairwise
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocohort.concurrency import side_by_side
 from aerocohort.functions.geo import PLACE
-from aerocohort.functions.instants import from_epoch_millis, midnight, parse_instant
+from aerocohort.functions.instants import (
+    DAY_MILLIS,
+    from_epoch_millis,
+    midnight,
+    month_number,
+    parse_instant,
+    written_day,
+)
 from aerocohort.functions.numbers import finite_or_null
 from aerocohort.operators.cleaning import distinct_readings, in_date_range, with_year
-from aerocohort.operators.cohorts import build_cohorts, cohort_changes, cohort_readings
+from aerocohort.operators.cohorts import COMPARED_COLUMNS, ROW_KEY, cohort_changes, cohort_readings
 from aerocohort.operators.feed import (
     IS_SOUND,
     archive_changes,
-    corrected_readings,
     opening_archive,
     parse_messages,
     quarantined,
 )
+from aerocohort.operators.joins import Lookup
 from aerocohort.operators.sampling import match_pixel_days, weighted_lookups
-from aerocohort.operators.windows import (
-    COHORT_KEY,
-    TimeWindow,
-    assign_windows,
-    find_windows,
-    windows_frame,
-    windows_of,
-)
+from aerocohort.operators.windows import COHORT_KEY, TimeWindow, assign_windows, windows_of
 from aerocohort.plans.stages import Study
 from aerocohort.settings import AOD, DEFAULTS, Collection, Settings
+from aerocohort.sources.files import SharedPath
 from aerocohort.sources.inputs import Inputs
-from aerocohort.sources.stored import KeyedTable, Load, StoredTable, TotalsTable
+from aerocohort.sources.schemas import pixel_schema
+from aerocohort.sources.stored import BatchTable, StoredTable, TotalsTable
 from aerocohort.sources.workspace import materialise, output_folder, small_frame
 
 _CHANGE_COUNTS = ["added", "removed", "changed", "unchanged", "row_count"]
+_FILE_LOAD = "files "
 
 
 class Archive:
     """The stored, de-duplicated readings, into which feed messages are merged.
 
-    A merge writes only the rows that it changes, never the whole archive.
+    There is a folder per month of measurement, and a merge rewrites only those that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/archive", key=["unique_id"])
+        self.table = StoredTable(spark, f"{folder}/archive", partition_by=["month"])
 
     def open(self, readings: DataFrame) -> None:
         """Store the raw readings, unless the archive is there already."""
         if not self.table.exists():
-            self.table.replace(opening_archive(readings))
+            self.table.replace(_by_month(opening_archive(readings)).hint("rebalance", "month"))
 
     def merge(self, messages: DataFrame) -> None:
         """Apply a load of feed messages. Loads may repeat or come in any order."""
-        self.table.add(archive_changes(self.table.read(), messages))
+        stored = self.table.read()
+        changes = materialise(_by_month(archive_changes(stored.drop("month"), messages)))
+        changed = Lookup.measure(changes.select("unique_id"))
+        touched = changed.attach(stored.select("unique_id", "month"), ["unique_id"], "left_semi")
+        both = touched.select("month").union(changes.select("month"))
+        if months := both.agg(F.collect_set("month")).first()[0]:
+            kept = changed.attach(stored, ["unique_id"], "left_anti")
+            self.table.replace_partitions(kept.unionByName(changes), months)
 
     def readings(self) -> DataFrame:
         """The current readings, in the columns of the raw archive."""
-        return self.table.read().drop("origin", "received_at", "message_id")
+        return self.table.read().drop("origin", "received_at", "message_id", "month")
 
 
 class RunningPlaceMeans:
@@ -69,6 +83,7 @@ class RunningPlaceMeans:
     """
 
     def __init__(self, spark: SparkSession, folder: str, collection: Collection = AOD) -> None:
+        self.spark = spark
         self.collection = collection
         self.lookups = StoredTable(spark, f"{folder}/{collection.name}_lookups")
         self.totals = TotalsTable(
@@ -85,7 +100,7 @@ class RunningPlaceMeans:
 
     def add(self, name: str, pixels: DataFrame) -> None:
         """Sample a load of pixels. A load whose name was seen before has no effect."""
-        if self.totals.holds(Load(name)):
+        if name in self.totals.notes():
             return
         gained = match_pixel_days(self.lookups.read(), {self.collection: pixels}).selectExpr(
             *PLACE,
@@ -93,7 +108,33 @@ class RunningPlaceMeans:
             "weight * sum_0 AS total",
             "latest_time",
         )
-        self.totals.add(gained, Load(name))
+        self.totals.add(gained, note=name)
+
+    def add_files(
+        self, files: Iterable[str], start: float = -math.inf, end: float = math.inf
+    ) -> None:
+        """Sample what some Parquet files hold from one epoch millisecond up to another.
+
+        Each load is recorded with its files and times, so whatever an earlier one covered is
+        neither read nor counted again, however the loads overlap.
+        """
+        sampled = defaultdict(list)
+        for note in self.totals.notes():
+            if note.startswith(_FILE_LOAD):
+                sizes, spans = json.loads(note.removeprefix(_FILE_LOAD))
+                for file, size in sizes.items():
+                    sampled[file] += [(size, *span) for span in spans]
+        loads = defaultdict(dict)
+        for file in files:
+            size = SharedPath(self.spark, file).size()
+            if any(size != earlier for earlier, *_ in sampled[file]):
+                raise RuntimeError(f"{file} changed after it was sampled; add new files")
+            if gaps := _gaps(start, end, (span for _, *span in sampled[file])):
+                loads[gaps][file] = size
+        for gaps, sizes in loads.items():
+            pixels = self.spark.read.schema(pixel_schema(self.collection)).parquet(*sizes)
+            in_gaps = " OR ".join(_during(*gap) for gap in gaps)
+            self.add(_FILE_LOAD + json.dumps([sizes, gaps]), pixels.where(in_gaps))
 
     def read(self) -> DataFrame:
         """Each place's number of samples, their mean and their latest time."""
@@ -112,10 +153,10 @@ def feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -
     stored message with its status and, if it is sound, the main fields of its reading.
     """
     folder = output_folder(spark, output)
-    typed = StoredTable(spark, f"{folder}/messages")
-    quarantine = StoredTable(spark, f"{folder}/quarantine")
+    typed = BatchTable(spark, f"{folder}/messages")
+    quarantine = BatchTable(spark, f"{folder}/quarantine")
     unseen = Inputs(spark, data_dir).feed().distinct()
-    for table in filter(StoredTable.exists, (typed, quarantine)):
+    for table in filter(BatchTable.exists, (typed, quarantine)):
         unseen = unseen.join(table.read(), "message_id", "left_anti")
     parsed = materialise(parse_messages(unseen))
     side_by_side(
@@ -154,7 +195,7 @@ def feed_upsert(
     inputs = Inputs(spark, data_dir)
     archive = Archive(spark, output_folder(spark, output))
     archive.open(inputs.readings())
-    loads = list(_loads(inputs.feed(), "received_at", load_ends, midnight).values())
+    loads = _loads(inputs.feed(), load_ends)
     for load in (*loads, loads[0]):
         archive.merge(load)
     return archive.table.read().select(
@@ -181,16 +222,13 @@ def cohort_refresh(
     every window, so the table is built afresh; the old one stays readable until that is done.
     """
     study = Study(spark, data_dir, settings, output)
-    (old_windows, old_cohorts), readings = side_by_side(
-        spark,
-        lambda: _stored_or_built(study),
-        lambda: corrected_readings(study.inputs.readings(), study.inputs.feed()),
-    )
-    new_windows = find_windows(readings, settings.with_split(as_of=new_as_of).split)
-    study.cohorts.replace(build_cohorts(readings, new_windows, settings.filters))
-    study.windows.replace(windows_frame(spark, new_windows))
+    if not (study.windows.exists() and study.cohorts.exists()):
+        study.run("cohorts")
+    old_windows = windows_of(study.windows.read())
+    old_cohorts = materialise(study.cohorts.read().select(*ROW_KEY, *COMPARED_COLUMNS))
+    study.refresh(new_as_of)
     changes = cohort_changes(old_cohorts, study.cohorts.read())
-    labels = _paired_labels(spark, old_windows, new_windows)
+    labels = _paired_labels(spark, old_windows, windows_of(study.windows.read()))
     return labels.join(changes, list(COHORT_KEY), "left").fillna(0, _CHANGE_COUNTS)
 
 
@@ -203,20 +241,20 @@ def satellite_features_incremental(
 ) -> DataFrame:
     """Keep the aerosol mean of each cohort place current as imagery arrives in loads.
 
-    Every run starts from the stored tables and is offered all loads that have arrived so far.
-    It reads only the one that is new.
+    The pixel files are offered in loads by time, the last but one a second time, as a sender that
+    retries would. A rerun with the same ``output`` reads only the files that have arrived since.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    cohorts = assign_windows(*cohort_readings(inputs.readings(), settings, *PLACE))
-    RunningPlaceMeans(spark, folder).open(cohorts)
-    loads = _loads(inputs.pixels(AOD), "time", load_ends, lambda day: F.unix_millis(midnight(day)))
-    arrived = []
-    for load in loads.items():
-        arrived.append(load)
-        means = RunningPlaceMeans(spark, folder)
-        for name, pixels in arrived:
-            means.add(name, pixels)
-    return RunningPlaceMeans(spark, folder).read()
+    inputs, means = Inputs(spark, data_dir), RunningPlaceMeans(spark, output_folder(spark, output))
+    if not means.lookups.exists():
+        means.open(assign_windows(*cohort_readings(inputs.readings(), settings, *PLACE)))
+    files = [unquote(file) for file in inputs.pixels(AOD).inputFiles()]
+    ends = sorted((day - date(1970, 1, 1)).days * DAY_MILLIS for day in load_ends)
+    loads = list(pairwise([-math.inf, *ends, math.inf]))
+    for start, end in (*loads[:-1], *loads[-2:]):
+        means.add_files(files, start, end)
+    if not means.totals.exists():
+        means.add("no imagery yet", inputs.pixels(AOD))
+    return means.read()
 
 
 def archive_by_year(
@@ -236,7 +274,7 @@ def archive_by_year(
         table.replace(with_year(distinct_readings(readings)))
     for year in backfill_years:
         dated = in_date_range(readings, date(year, 1, 1), date(year + 1, 1, 1))
-        table.replace_where(with_year(distinct_readings(dated)), f"year = {year}")
+        table.replace_partitions(with_year(distinct_readings(dated)), [year])
     return (
         table.read()
         .withColumn("measured_at", parse_instant(F.col("date.utc")))
@@ -250,28 +288,39 @@ def archive_by_year(
     )
 
 
-def _stored_or_built(study: Study) -> tuple[list[TimeWindow], DataFrame]:
-    """A study's windows and cohorts as they are now, whatever is later stored in their place."""
-    if not (study.windows.exists() and study.cohorts.exists()):
-        study.run("cohorts")
-    return windows_of(study.windows.read()), study.cohorts.read()
-
+def _by_month(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("month", month_number(written_day(F.col("date.utc"))))
 
-def _loads(
-    rows: DataFrame, column: str, ends: Sequence[date], start_of: Callable[[date], Column]
-) -> dict[str, DataFrame]:
-    """Cut rows into named loads at the start of the given days. The last load is open-ended.
 
-    The column is compared as it is stored, so a load skips the files of the others.
-    """
-    loads = {}
+def _loads(messages: DataFrame, ends: Sequence[date]) -> list[DataFrame]:
+    """Cut messages into loads by receipt, at the start of the given days."""
+    received, loads = F.col("received_at"), []
     for start, end in pairwise([None, *sorted(ends), None]):
-        from_start = F.col(column) >= start_of(start) if start else F.lit(True)
-        before_end = F.col(column) < start_of(end) if end else F.lit(True)
-        loads[f"{start or ''}..{end or ''}"] = rows.where(from_start & before_end)
+        from_start = received >= midnight(start) if start else F.lit(True)
+        before_end = received < midnight(end) if end else F.lit(True)
+        loads.append(messages.where(from_start & before_end))
     return loads
 
 
+def _gaps(
+    start: float, end: float, spans: Iterable[Sequence[float]]
+) -> tuple[tuple[float, float], ...]:
+    """The parts of a range that none of some spans covers."""
+    gaps = []
+    for first, last in [*sorted(spans), (end, end)]:
+        if start < min(first, end):
+            gaps.append((start, min(first, end)))
+        start = max(start, last)
+    return tuple(gaps)
+
+
+def _during(start: float, end: float) -> str:
+    """A condition on the pixels' time as it is stored, so that it reaches the scan."""
+    bounds = {">=": start, "<": end}
+    tests = [f"time {sign} {bound}" for sign, bound in bounds.items() if math.isfinite(bound)]
+    return " AND ".join(tests) or "true"
+
+
 def _paired_labels(
     spark: SparkSession, old: Sequence[TimeWindow], new: Sequence[TimeWindow]
 ) -> DataFrame:

@@ -9,26 +9,19 @@ from pyspark.sql import functions as F
 from aerocohort.kernels.files import FolderWriter
 from aerocohort.sources.files import SharedPath
 
-# Spark's readers skip names that start with "." or "_", and ".." would leave the folder. Such
-# names, and empty ones, get a mark in front. Hadoop paths cannot hold ":" at all.
-_AWKWARD_NAME = r"(?<![^/])(?=[._/]|\z)"
+# No file can be named "", "." or "..". Such names get a mark in front, as do those that have it.
 _MARK = "%-"
-_ESCAPES = (("%", "%25"), (":", "%3A"))
+_BEFORE_AWKWARD_NAME = rf"(?<![^/])(?=\.{{0,2}}(?:/|\z)|{_MARK})"
 
 
 def file_path_of(key: Column) -> Column:
     """The relative path under which an object is laid out. Ordinary keys stay as they are."""
-    for character, escape in _ESCAPES:
-        key = F.replace(key, F.lit(character), F.lit(escape))
-    return F.regexp_replace(key, _AWKWARD_NAME, _MARK)
+    return F.regexp_replace(key, _BEFORE_AWKWARD_NAME, _MARK)
 
 
 def key_of(file_path: Column) -> Column:
     """The inverse of :func:`file_path_of`."""
-    key = F.replace(file_path, F.lit(_MARK))
-    for character, escape in reversed(_ESCAPES):
-        key = F.replace(key, F.lit(escape), F.lit(character))
-    return key
+    return F.regexp_replace(file_path, f"(?<![^/]){_MARK}", "")
 
 
 def lay_out_objects(objects: DataFrame, folder: str) -> int:

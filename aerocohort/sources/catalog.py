@@ -56,7 +56,11 @@ class CatalogTable:
         home = f"{self.folder}/{self.schema_name}"
         path = f"{home}/{self.table_name}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(path)
-        names = {"schema": self.schema_name, "home": home, "table": self.name}
+        names = {"schema": self.schema_name, "home": home, "table": self.name, "path": path}
         spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :home", args=names)
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args=names)
-        catalog.createTable(self.name, path, source="parquet", schema=rows.schema)
+        if catalog.tableExists(self.name) and self.read().dtypes == rows.dtypes:
+            spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", args=names)
+            catalog.refreshTable(self.name)
+        else:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args=names)
+            catalog.createTable(self.name, path, source="parquet", schema=rows.schema)

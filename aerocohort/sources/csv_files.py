@@ -1,16 +1,26 @@
 """CSV files in which nothing is taken for missing and no text is altered."""
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerocohort.kernels.files import open_folder
+from aerocohort.kernels.records import read_records
 from aerocohort.sources.files import SharedPath
 from aerocohort.sources.stored import StoredTable
 from aerocohort.sources.workspace import materialise, small_frame
 
+log = logging.getLogger(__name__)
+
+# Files are dealt to so many tasks that each gets about this much on average.
+BYTES_PER_TASK = 64 * 2**20
+
 # RFC 4180 with line feeds as row ends: a quote is doubled, and backslashes are ordinary.
 _DIALECT = {"header": True, "sep": ",", "encoding": "UTF-8", "quote": '"', "escape": '"'}
 _READING = _DIALECT | {"multiLine": True}
@@ -21,7 +31,11 @@ _WRITING = _DIALECT | {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_QUOTED_FIELD = r'(?<![^,\n])(?:"[^"]*")++'
+_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
+_UNQUOTED = """
+    IF(startswith({0}, '"') AND endswith({0}, '"'),
+       replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})
+"""
 
 
 class CsvRecords(NamedTuple):
@@ -31,15 +45,6 @@ class CsvRecords(NamedTuple):
     overlong: DataFrame
 
 
-def with_line_feeds(body: Column) -> Column:
-    """The text of a CSV file with a plain line feed at the end of every row.
-
-    In a file whose rows end in CR LF, Spark also drops the CR of such a pair inside quotes.
-    """
-    unified = F.regexp_replace(body, rf"({_QUOTED_FIELD})|\r(?=\n)", "$1")
-    return F.when(body.contains("\r\n"), unified).otherwise(body)
-
-
 def write_csv(rows: DataFrame, folder: str, **options: str) -> None:
     """Write a new folder of CSV files, each with a header. Null becomes an empty field."""
     rows.write.options(**(_WRITING | options)).csv(folder)
@@ -48,8 +53,21 @@ def write_csv(rows: DataFrame, folder: str, **options: str) -> None:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str | bool
 ) -> DataFrame:
-    """Read CSV files. Empty text fields stay empty text, and ``NA`` or ``NaN`` stay as written."""
-    return spark.read.options(**(_READING | options)).csv(path, schema=schema).fillna("")
+    """Read a CSV file, or the ``.csv`` files under a folder, with a schema or else as text.
+
+    Empty text fields stay empty text, and ``NA`` or ``NaN`` stay as written. Rows may end in a line
+    feed or CR LF. With ``options`` for another dialect, Spark's own parser reads the files.
+    """
+    reader = spark.read.options(**(_READING | options))
+    if options:
+        return reader.csv(path, schema=schema).fillna("")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = schema or reader.csv(path).schema
+    location = SharedPath(spark, path)
+    root, _, name = location.uri().rpartition("/")
+    files = {name: location.size()} if location.is_file() else _listing(root, f"{name}/", ".csv")
+    texts = _records(spark, root, files).selectExpr(*_columns(schema.names))
+    return texts.select(*(texts[n].try_cast(f.dataType).alias(f.name) for n, f in enumerate(schema)))
 
 
 def read_csv_prefix(
@@ -59,31 +77,52 @@ def read_csv_prefix(
 
     Missing trailing fields are empty. Only the folder that the prefix names is listed.
     """
-    schema = ", ".join(f"`{name}` string" for name in (*columns, "_misfit"))
-    folder = f"{root}/{prefix.rpartition('/')[0]}"
-    if SharedPath(spark, folder).exists():
-        file_uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        path = F.substr(file_uri, F.lit(len(SharedPath(spark, root).uri()) + 2))
-        files = spark.read.options(**_READING).csv(
-            folder, schema=schema, recursiveFileLookup=True, columnNameOfCorruptRecord="_misfit"
-        )
-        chosen = files.where(path.startswith(prefix) & path.endswith(ending))
-        # Spark notices a wrong number of fields only when it parses all of them.
-        rows = materialise(chosen.select(path.alias("path"), "*")).fillna("")
-    else:
-        rows = small_frame(spark, [], f"path string, {schema}")
-    commas = F.regexp_count(F.regexp_replace("_misfit", _QUOTED_FIELD, ""), F.lit(","))
+    root = SharedPath(spark, root).uri()
+    files = _listing(root, prefix, ending)
+    log.info("Reading %d files under %s/%s", len(files), root, prefix)
+    overlong = f"IF(size(fields) > {len(columns)}, record, NULL) AS _overlong"
+    rows = materialise(_records(spark, root, files).selectExpr("path", *_columns(columns), overlong))
     return CsvRecords(
-        records=rows.where(commas < len(columns)).drop("_misfit"),
-        overlong=rows.where(commas >= len(columns)).selectExpr("path", "_misfit AS record"),
+        records=rows.where("_overlong IS NULL").drop("_overlong"),
+        overlong=rows.where("_overlong IS NOT NULL").selectExpr("path", "_overlong AS record"),
     )
 
 
+def _listing(root_uri: str, prefix: str, ending: str) -> dict[str, int]:
+    """The relative paths and sizes of the files with a prefix and an ending."""
+    system, root = open_folder(root_uri)
+    folder = f"{root}/{prefix}".rpartition("/")[0]
+    found = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
+    sizes = {item.path[len(root) + 1 :]: item.size for item in found if item.is_file}
+    return {path: n for path, n in sizes.items() if path.startswith(prefix) and path.endswith(ending)}
+
+
+def _records(spark: SparkSession, root_uri: str, files: dict[str, int]) -> DataFrame:
+    """The ``path``, text and raw ``fields`` of every ``record``.
+
+    Tasks stream the files themselves, because Spark's reader passes over names that start with an
+    underscore or a dot, and drops the CR of a quoted CR LF in files whose rows end that way.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism, sum(files.values()) // BYTES_PER_TASK)
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return (
+        small_frame(spark, zip(files), "path string")
+        .repartition(max(min(tasks, len(files)), 1), "path")
+        .mapInArrow(partial(read_records, root_uri), "path string, record string")
+        .withColumn("fields", fields)
+    )
+
+
+def _columns(names: Sequence[str]) -> list[str]:
+    fields = (_UNQUOTED.format(f"get(fields, {number})") for number in range(len(names)))
+    return [f"nvl({field}, '') AS `{name}`" for field, name in zip(fields, names)]
+
+
 class CsvTable(StoredTable):
     """A stored table whose files are CSV."""
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        write_csv(rows, folder)
+    def _write_files(self, rows: DataFrame, folder: str, **options: int) -> None:
+        write_csv(rows, folder, **options)
 
-    def _read_files(self, folder: str, schema: StructType) -> DataFrame:
-        return read_csv(self.spark, folder, schema)
+    def _read_files(self, schema: StructType) -> DataFrame:
+        return read_csv(self.spark, self.path, schema, lineSep="\n")

@@ -9,13 +9,34 @@ class SharedPath:
     """A path resolved with the session's Hadoop settings, so it may be HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file, and not a folder, at this path."""
+        return self._system.isFile(self._path)
+
+    def size(self) -> int | None:
+        """The length of the file in bytes, if there is one."""
+        return self._system.getFileStatus(self._path).getLen() if self.exists() else None
+
+    def children(self) -> list[str]:
+        """The names in this folder, if there is one."""
+        listed = self._system.listStatus(self._path) if self.exists() else []
+        return [status.getPath().getName() for status in listed]
+
+    def move_to(self, path: str) -> None:
+        """Rename the file or folder to a path at which there is nothing yet."""
+        target = self._path_class(path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"Could not rename {self.uri()} to {path}")
+
     def uri(self) -> str:
         """The path with its scheme and authority, not percent-encoded."""
         return self._system.makeQualified(self._path).toString()

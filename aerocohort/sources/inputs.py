@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerocohort.concurrency import in_parallel
@@ -23,24 +24,56 @@ class SchemaError(ValueError):
     """An input table lacks a declared column or holds it with another type."""
 
 
+@dataclass(frozen=True)
+class ReadingSource:
+    """A catalog table that holds the readings, and its column with their UTC clock as text.
+
+    If that column is a field of a record, the local clock is the field ``local`` beside it.
+    """
+
+    table: str
+    date_column: str = "date.utc"
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The table, with its clocks under the usual name."""
+        record = self.date_column.rpartition(".")[0]
+        local = F.col(f"{record}.local") if record else F.lit(None).cast("string")
+        clocks = F.struct(F.col(self.date_column).alias("utc"), local.alias("local"))
+        return spark.table(self.table).withColumn("date", clocks)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Reads the tables of a data folder with their declared schemas, so nothing is inferred."""
 
     spark: SparkSession
     folder: str
+    source: ReadingSource | None = None
 
     def path(self, name: str) -> str | None:
         """Where a table lies, unless it is in the catalog."""
         path = f"{self.folder}/{name}.parquet"
         return None if path.startswith(CATALOG_PREFIX) else path
 
+    def location(self, name: str) -> str:
+        """Where a table's Parquet files lie, also if it is in the catalog."""
+        if path := self.path(name):
+            return path
+        table = self._catalog_name(name)
+        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", args=[table])
+        details = {row.col_name: row.data_type for row in described.collect()}
+        if details.get("Provider", "").lower() != "parquet":
+            raise SchemaError(f"Table {table} isn't stored as Parquet files")
+        return details["Location"]
+
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""
         return self._read(name, SCHEMAS[name])
 
     def readings(self) -> DataFrame:
         """The raw archive. Rows that share a ``unique_id`` are copies of each other."""
+        if self.source:
+            return self.source.rows(self.spark).to(StructType.fromDDL(SCHEMAS["readings"]))
         return self.table("readings")
 
     def reading_texts(self) -> DataFrame:
@@ -62,6 +95,8 @@ class Inputs:
     def stored_types(self, name: str) -> dict[str, str]:
         """The columns that a table really holds; none if the table is missing."""
         spark, path = self.spark, self.path(name)
+        if self.source and name == "readings":
+            return dict(self.source.rows(spark).dtypes)
         if path:
             return dict(spark.read.parquet(path).dtypes) if SharedPath(spark, path).exists() else {}
         table = self._catalog_name(name)

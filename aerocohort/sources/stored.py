@@ -1,205 +1,230 @@
-"""Result tables that change all at once or not at all."""
+"""Result tables: plain Parquet folders that any tool can read, and that change only when whole.
+
+Rows are written to a draft folder, which is then renamed into place. What it takes the place of is
+kept under ``_replaced`` beside the table; nothing is deleted. A table has one writer at a time.
+"""
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerocohort.sources.files import SharedPath
 
-# Once this many folders stand for equally many writes, they are rewritten as one. A table that a
-# stream adds to thus keeps few folders, and each of its rows is copied only a few times.
-FOLDERS_PER_MERGE = 10
-
-
-class Load(NamedTuple):
-    """Names a write, so that repeating it has no effect. Numbers rise within one source."""
-
-    source: str
-    number: int = 0
-
-
-class _Part(NamedTuple):
-    """A folder, how many writes it stands for, and which of its rows were since replaced."""
+# The file that marks a folder as finished. It holds the schema, a version and the writer's note.
+MARKER = "_table.json"
 
-    folder: str
-    writes: int
-    replaced_where: list[str]
 
+class Commit:
+    """New folders for some places under one root, which take effect together or not at all.
 
-@dataclass
-class _Manifest:
-    version: int = 0
-    schema: str = ""
-    parts: list[_Part] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
+    The commit counts from the moment that its list of places is written. If the renames after that
+    are interrupted, whoever next opens one of its tables finishes them.
+    """
 
-    def holds(self, load: Load | None) -> bool:
-        return load is not None and self.loads.get(load.source, -1) >= load.number
+    def __init__(self, spark: SparkSession, root: str, name: str) -> None:
+        self.spark, self.root = spark, root
+        self.version = uuid.uuid4().hex[:12]
+        self.draft = f"{root}/_drafts/{self.version}"
+        self.places: list[str] = []
+        self._pending = SharedPath(spark, f"{root}/_drafts/{name}.pending")
+
+    def publish(self) -> None:
+        """Put the drafted folders in their places."""
+        self.finish()
+        self._pending.create_text(json.dumps([self.version, self.places]))
+        self.finish()
+
+    def finish(self) -> None:
+        """Carry out the renames of a published commit of this name, if any are left."""
+        if not self._pending.exists():
+            return
+        version, places = json.loads(self._pending.read_text())
+        for place in places:
+            drafted = SharedPath(self.spark, f"{self.root}/_drafts/{version}/{place}")
+            current = SharedPath(self.spark, f"{self.root}/{place}")
+            if drafted.exists():
+                if current.exists():
+                    current.move_to(f"{self.root}/_replaced/{version}/{place}")
+                drafted.move_to(f"{self.root}/{place}")
+        self._pending.move_to(f"{self.root}/_drafts/{version}/published.json")
 
 
 class StoredTable:
-    """Parquet folders written by Spark, and a manifest that names the current ones.
+    """A table that is replaced as a whole or by partitions. A stopped write changes nothing.
 
-    Every write goes to a new folder and counts only once its manifest exists. A write that stops
-    halfway leaves the earlier table readable, and a plan may read the table that it replaces.
-    Nothing is ever deleted. A table has one writer at a time.
+    Tables in one folder that name the same ``group`` can be replaced by one commit.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        rows_per_file: int | None = None,
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), group: str = ""
     ) -> None:
-        self.spark = spark
-        self.path = path
+        self.spark, self.path = spark, path
         self.partition_by = list(partition_by)
-        self.rows_per_file = rows_per_file
-        self._known_version = 0
-
-    def version(self) -> int:
-        """The number of the newest manifest, found without listing them all."""
-        step = 1
-        while step:
-            if self._manifest_file(self._known_version + step).exists():
-                self._known_version += step
-                step *= 2
-            else:
-                step //= 2
-        return self._known_version
+        self._root, _, self._name = SharedPath(spark, path).uri().rpartition("/")
+        self._group = group or self._name
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self.version() > 0
+        return bool(self._marker())
 
-    def holds(self, load: Load) -> bool:
-        """Whether the table's current rows include this load."""
-        return self._manifest().holds(load)
+    def version(self) -> str | None:
+        """A name for the table's content that changes whenever it is replaced as a whole."""
+        return self._marker().get("version")
 
-    def folders(self) -> list[str]:
-        """The folders with current rows, oldest first. All others may be expired."""
-        return [f"{self.path}/{part.folder}" for part in self._manifest().parts]
+    def note(self) -> str | None:
+        """What the writer of the table recorded with it."""
+        return self._marker().get("note")
 
     def read(self) -> DataFrame:
-        """The table's current rows."""
-        manifest = self._manifest()
-        if not manifest.parts:
+        """The table's current rows, valid until they are replaced."""
+        if not (marker := self._marker()):
             raise FileNotFoundError(f"No finished table at {self.path}")
-        return self._read_parts(manifest.parts, manifest.schema)
-
-    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Make these rows the whole table."""
-        self._commit(rows, _Manifest(self.version()), load)
-
-    def replace_where(self, rows: DataFrame, condition: str) -> None:
-        """Replace the rows that meet a SQL condition, and leave all other files untouched."""
-        manifest = self._manifest()
-        for part in manifest.parts:
-            part.replaced_where.append(condition)
-        self._commit(rows.where(condition), manifest)
-
-    def add(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add rows, unless their load is there already. Only the new rows are written."""
-        manifest = self._manifest()
-        if manifest.holds(load):
-            return
-        self._commit(rows, manifest, load)
-        while len(newest := manifest.parts[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
-            if newest[0].writes > newest[-1].writes:
-                break
-            del manifest.parts[-FOLDERS_PER_MERGE:]
-            merged = self._read_parts(newest, manifest.schema)
-            self._commit(merged, manifest, writes=sum(part.writes for part in newest))
-
-    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
-        """The rows that a series of writes, oldest first, add up to."""
-        return reduce(DataFrame.union, parts)
-
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        options = {"maxRecordsPerFile": self.rows_per_file} if self.rows_per_file else {}
+        return self._read_files(StructType.fromJson(marker["schema"]))
+
+    def new_commit(self) -> Commit:
+        """An empty commit for this table and the others of its group."""
+        return Commit(self.spark, self._root, self._group)
+
+    def draft(self, commit: Commit, rows: DataFrame, note: str = "", **options: int) -> None:
+        """Write the rows that will be the whole table once the commit is published."""
+        if not self.exists() and SharedPath(self.spark, self.path).children():
+            raise FileExistsError(f"{self.path} holds files, but no table of this library")
+        self._write_files(rows, f"{commit.draft}/{self._name}", **options)
+        _mark(rows, f"{commit.draft}/{self._name}", commit.version, note)
+        commit.places.append(self._name)
+
+    def replace(self, rows: DataFrame, note: str = "", **options: int) -> None:
+        """Make these rows the whole table. They may be derived from its earlier rows."""
+        commit = self.new_commit()
+        self.draft(commit, rows, note, **options)
+        commit.publish()
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable[int]) -> None:
+        """Replace the partitions with these values, also by nothing, and touch no others."""
+        (column,), values, commit = self.partition_by, list(values), self.new_commit()
+        self._write_files(rows.where(F.col(column).isin(values)), f"{commit.draft}/{self._name}")
+        commit.places += [f"{self._name}/{column}={value}" for value in values]
+        for place in commit.places:
+            SharedPath(self.spark, f"{commit.draft}/{place}").make_folder()
+        commit.publish()
+
+    def _write_files(self, rows: DataFrame, folder: str, **options: int) -> None:
         rows.write.options(**options).partitionBy(self.partition_by).parquet(folder)
 
-    def _read_files(self, folder: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(folder)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+    def _read_files(self, schema: StructType) -> DataFrame:
+        return _read_parquet(self.spark, self.path, schema)
 
-    def _commit(
-        self, rows: DataFrame, manifest: _Manifest, load: Load | None = None, writes: int = 1
-    ) -> None:
-        manifest.version += 1
-        folder = f"v{manifest.version:06d}-{uuid.uuid4().hex[:8]}"
-        self._write_files(rows, f"{self.path}/{folder}")
-        manifest.schema = rows.schema.json()
-        manifest.parts.append(_Part(folder, writes, []))
-        if load:
-            manifest.loads[load.source] = load.number
-        self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
-
-    def _read_parts(self, parts: Sequence[_Part], schema_json: str) -> DataFrame:
-        schema = StructType.fromJson(json.loads(schema_json))
-        frames = []
-        for part in parts:
-            rows = self._read_files(f"{self.path}/{part.folder}", schema)
-            for condition in part.replaced_where:
-                rows = rows.where(f"({condition}) IS NOT TRUE")
-            frames.append(rows)
-        return self._combine(frames) if len(frames) > 1 else frames[0]
-
-    def _manifest(self) -> _Manifest:
-        version = self.version()
-        if not version:
-            return _Manifest()
-        fields = json.loads(self._manifest_file(version).read_text())
-        return _Manifest(**fields | {"parts": [_Part(*part) for part in fields["parts"]]})
-
-    def _manifest_file(self, version: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_manifests/{version:06d}.json")
-
-
-class KeyedTable(StoredTable):
-    """A stored table in which added rows take the place of all earlier rows with their key."""
+    def _marker(self) -> dict:
+        self.new_commit().finish()
+        return _marker_of(self.spark, self.path)
+
+
+class BatchTable:
+    """A table that grows by one folder ``batch=<number>`` per write, numbered from 0."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+        self.spark, self.path = spark, path
+        self.partition_by = list(partition_by)
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self.holds(0)
+
+    def holds(self, batch: int) -> bool:
+        """Whether a batch has been added."""
+        return SharedPath(self.spark, self._folder(batch)).exists()
+
+    def notes(self) -> list[str]:
+        """What the writer of each batch recorded with it."""
+        return [_marker_of(self.spark, self._folder(n))["note"] for n in range(self._batches())]
+
+    def add(self, rows: DataFrame, batch: int | None = None, note: str = "") -> None:
+        """Add rows as the next batch, or as the given one unless that is there already."""
+        batch = self._batches() if batch is None else batch
+        if not self.holds(batch):
+            version = uuid.uuid4().hex[:12]
+            draft = f"{self.path}/_drafts/{version}"
+            rows.write.partitionBy(self.partition_by).parquet(draft)
+            _mark(rows, draft, version, note)
+            SharedPath(self.spark, draft).move_to(self._folder(batch))
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._with_batch().drop("batch")
+
+    def _with_batch(self) -> DataFrame:
+        if not (marker := _marker_of(self.spark, self._folder(0))):
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        schema = StructType.fromJson(marker["schema"]).add("batch", "long")
+        return _read_parquet(self.spark, self.path, schema)
+
+    def _batches(self) -> int:
+        return sum(name.startswith("batch=") for name in SharedPath(self.spark, self.path).children())
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
+
+class KeyedTable(BatchTable):
+    """Batches of updates, each with at most one row per key."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.key = list(key)
 
-    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
-        base, *changes = parts
-        numbered = (part.selectExpr("*", f"{n} AS _part") for n, part in enumerate(changes))
-        changed = reduce(DataFrame.union, numbered)
-        newest = (
-            changed.withColumn("_newest", F.max("_part").over(Window.partitionBy(*self.key)))
-            .where("_part = _newest")
-            .drop("_part", "_newest")
-        )
-        return newest.unionByName(base.join(changed, self.key, "left_anti"))
+    def read(self) -> DataFrame:
+        """The newest row of each key. Filters on the key reach the files."""
+        rows = self._with_batch()
+        values = [name for name in rows.columns if name not in (*self.key, "batch")]
+        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+        return newest.select(*self.key, "newest.*")
 
 
-class TotalsTable(StoredTable):
-    """A stored table of totals per key, to which each write contributes a share.
+class TotalsTable(BatchTable):
+    """Batches of shares in the totals per key.
 
     ``totals`` gives each column's aggregate: ``sum``, ``min`` or ``max``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], totals: Mapping[str, str]
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        totals: Mapping[str, str],
+        partition_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, partition_by)
         self.key = list(key)
         self.totals = totals
 
-    def add(self, rows: DataFrame, load: Load | None = None) -> None:
+    def add(self, rows: DataFrame, batch: int | None = None, note: str = "") -> None:
         """Total the rows per key, and add that to the table without reading it."""
-        super().add(self._combine([rows]), load)
+        super().add(self._totalled(rows), batch, note)
 
-    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The totals of each key. Filters on the key reach the files."""
+        return self._totalled(super().read())
+
+    def _totalled(self, rows: DataFrame) -> DataFrame:
         totals = (F.expr(f"{total}({name}) AS {name}") for name, total in self.totals.items())
-        return super()._combine(parts).groupBy(*self.key).agg(*totals)
+        return rows.groupBy(*self.key).agg(*totals)
+
+
+def _mark(rows: DataFrame, folder: str, version: str, note: str) -> None:
+    marker = {"schema": rows.schema.jsonValue(), "version": version, "note": note}
+    SharedPath(rows.sparkSession, f"{folder}/{MARKER}").create_text(json.dumps(marker))
+
+
+def _marker_of(spark: SparkSession, folder: str) -> dict:
+    file = SharedPath(spark, f"{folder}/{MARKER}")
+    return json.loads(file.read_text()) if file.exists() else {}
+
+
+def _read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(folder)
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names))

@@ -1,75 +1,102 @@
 """Streaming stored input through a live table, to fill it with what came before it."""
 
+import json
 import math
 import re
-from typing import Self
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from aerocohort.sources.files import SharedPath
 from aerocohort.sources.stored import StoredTable
 from aerocohort.streaming.base import LiveTable
 
-# After its first file a backlog is read in at least this many batches, and in more if a batch
+# After its trial batch a backlog is read in at least this many batches, and in more if a batch
 # would otherwise hold too many files for the cluster's cores.
 LEAST_BATCHES = 2
 MOST_FILES_PER_CORE = 8
 
+# The first file of a backlog is cut into so many pieces, of which the trial batch takes one.
+OPENING_PIECES = 9
+
 FILES_PER_STATE_PARTITION = 32
 
 # Spark would pass over files that are a week older than the newest that it has seen.
 _ANY_FILE_AGE = "36500d"
+_FILE = "_metadata.file_path"
 
 
-class Backlog:
-    """Some columns of a stored table that are to be streamed, and its Parquet path, if known."""
+class Backlog(NamedTuple):
+    """Some columns of a Parquet table that are to be streamed, and where that table lies."""
 
-    def __init__(self, rows: DataFrame, path: str | None) -> None:
-        self.spark = rows.sparkSession
-        self.rows = rows
-        self.path = path
-        self.files = rows.inputFiles() if path else []
+    rows: DataFrame
+    path: str
 
-    def in_several_files(self, inbox: str, cores: int) -> Self:
-        """The backlog where it lies or, if it has too few files for batches, a cut-up copy."""
-        if len(self.files) > LEAST_BATCHES:
-            return self
-        file_rows = math.ceil(self.rows.count() / (1 + LEAST_BATCHES * cores))
-        copy = StoredTable(self.spark, inbox, rows_per_file=file_rows)
-        if not copy.exists():
-            copy.replace(self.rows)
-        return type(self)(copy.read(), copy.folders()[0])
 
-    def first_file(self) -> DataFrame:
-        """A stream of just one of the folder's files."""
-        name = unquote(min(self.files).rpartition("/")[2])
-        return self._stream(pathGlobFilter=re.escape(name))
+class _Source:
+    """A backlog as a stream that reads the same two places for the life of a checkpoint.
 
-    def all_files(self, cores: int) -> DataFrame:
-        """A stream of the folder's files, in batches of bounded size."""
-        even_share = max(math.ceil((len(self.files) - 1) / LEAST_BATCHES), 1)
-        return self._stream(maxFilesPerTrigger=min(even_share, MOST_FILES_PER_CORE * cores))
+    One is an inbox with the pieces of the table's first file, cut up at the first start. The other
+    is the table itself, from which every other file is read where it lies, whenever it arrives.
+    """
 
-    def _stream(self, **options: str | int) -> DataFrame:
-        reader = self.spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **options)
-        return reader.schema(self.rows.schema).parquet(self.path)
+    def __init__(self, backlog: Backlog, inbox: str) -> None:
+        self.spark, self.schema, self.path = backlog.rows.sparkSession, backlog.rows.schema, backlog.path
+        self.inbox = StoredTable(self.spark, inbox)
+        table = self.spark.read.schema(self.schema).parquet(self.path)
+        if not self.inbox.exists():
+            self._cut_up_first_file(table)
+        self.first_file, size = json.loads(self.inbox.note())
+        if self._size_of(self.first_file) not in (size, None):
+            raise RuntimeError(f"{self.first_file} changed after it was streamed; add new files")
+        self.pieces, self.files = self.inbox.read().inputFiles(), table.inputFiles()
+
+    def trial(self) -> DataFrame:
+        """A stream of just one piece."""
+        only = {"pathGlobFilter": re.escape(min(self.pieces).rpartition("/")[2])}
+        return self._stream(only, only)
+
+    def everything(self, cores: int) -> DataFrame:
+        """A stream of all rows, in batches of bounded size."""
+        shares = (math.ceil(len(files) / LEAST_BATCHES) for files in (self.pieces[1:], self.files))
+        limits = (min(max(share, 1), MOST_FILES_PER_CORE * cores) for share in shares)
+        return self._stream(*({"maxFilesPerTrigger": limit} for limit in limits))
+
+    def _stream(self, inbox_options: dict, table_options: dict) -> DataFrame:
+        def files(path: str, options: dict) -> DataFrame:
+            reader = self.spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **options)
+            return reader.schema(self.schema).parquet(path)
+
+        # Spark streams a table that is a single file only if a pattern names it.
+        is_file = SharedPath(self.spark, self.path).is_file()
+        table = files(f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path, table_options)
+        others = table.where(F.col(_FILE) != self.first_file)
+        return files(self.inbox.path, inbox_options).unionByName(others)
+
+    def _cut_up_first_file(self, table: DataFrame) -> None:
+        (first,) = table.select(_FILE).first() or ("",)
+        rows = table.where(F.col(_FILE) == first)
+        note = json.dumps([first, self._size_of(first)])
+        self.inbox.replace(rows, note, maxRecordsPerFile=math.ceil(rows.count() / OPENING_PIECES))
+
+    def _size_of(self, file: str) -> int | None:
+        return SharedPath(self.spark, unquote(file)).size() if file else None
 
 
 def backfill(live: LiveTable, *backlogs: Backlog) -> DataFrame:
     """Stream one backlog per input of a live table through it, and return its result.
 
-    The query first runs on a single file and stops, so that a fault in its sinks or in resuming
-    from its checkpoint shows before the bulk is read. If a backfill fails, call it again with the
-    same folder and backlogs: it goes on where it was.
+    The query first runs on a few rows and stops, so that a fault in its sinks or in resuming from
+    its checkpoint shows before the bulk is read. Called again with the same folder, after a failure
+    or after further files have arrived, it goes on where it was.
     """
     cores = live.spark.sparkContext.defaultParallelism
-    folders = [
-        backlog.in_several_files(f"{live.folder}/inbox-{number}", cores)
-        for number, backlog in enumerate(backlogs)
-    ]
+    sources = [_Source(item, f"{live.folder}/inbox-{n}") for n, item in enumerate(backlogs)]
     # State can never be repartitioned, so a long backlog gets more partitions than today's cores.
-    partitions = max(cores, *(len(folder.files) // FILES_PER_STATE_PARTITION for folder in folders))
+    partitions = max(cores, *(len(source.files) // FILES_PER_STATE_PARTITION for source in sources))
     if not live.has_started():
-        live.catch_up(*(folder.first_file() for folder in folders), state_partitions=partitions)
-    live.catch_up(*(folder.all_files(cores) for folder in folders), state_partitions=partitions)
+        live.catch_up(*(source.trial() for source in sources), state_partitions=partitions)
+    live.catch_up(*(source.everything(cores) for source in sources), state_partitions=partitions)
     return live.read()

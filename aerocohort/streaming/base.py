@@ -4,13 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerocohort.sources.files import SharedPath
-from aerocohort.sources.stored import Load, StoredTable
+from aerocohort.sources.stored import BatchTable
 
 # The ids seen so far grow without bound, so state lives in RocksDB and not on the heap. Only each
 # batch's changes are checkpointed, and keys aren't counted, which would cost a read per write.
@@ -23,7 +21,7 @@ STATE_SETTINGS = {
 }
 
 # Stored tables, each with the function that derives its new rows from a batch.
-Sinks = Mapping[StoredTable, Callable[[DataFrame], DataFrame]]
+Sinks = Mapping[BatchTable, Callable[[DataFrame], DataFrame]]
 
 
 class LiveTable(ABC):
@@ -82,14 +80,13 @@ class LiveTable(ABC):
         finally:
             query.stop()
 
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _store_batch(self, batch: DataFrame, number: int) -> None:
         """Compute a batch once, and add it to each table that an earlier attempt didn't reach."""
-        load = Load("stream", batch_id)
-        pending = {table: rows for table, rows in self.sinks().items() if not table.holds(load)}
+        pending = {table: rows for table, rows in self.sinks().items() if not table.holds(number)}
         batch.persist()
         try:
             for table, rows_of in pending.items():
-                table.add(rows_of(batch), load)
+                table.add(rows_of(batch), number)
             if not pending:
                 # The query's state moves on only when its batch is computed.
                 batch.count()
@@ -98,18 +95,8 @@ class LiveTable(ABC):
 
 
 def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each row of a stream once, however late its copies come. Only the ids are kept as state.
-
-    Spark sends all copies of a streamed row to one task, so those that lie close together are
-    dropped before the shuffle.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+    """Each row of a stream once, however late its copies come. Only the ids are kept as state."""
+    return stream.dropDuplicates([id_column])
 
 
 def unchanged(batch: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from aerocohort.operators.pixels import cell_means
 from aerocohort.operators.timelines import merge_spells
 from aerocohort.settings import DEFAULTS, TARGET_POLLUTANT, FilterSettings
 from aerocohort.sources.inputs import Imagery
-from aerocohort.sources.stored import KeyedTable, StoredTable, TotalsTable
+from aerocohort.sources.stored import BatchTable, KeyedTable, TotalsTable
+from aerocohort.sources.workspace import materialise
 from aerocohort.streaming.base import LiveTable, Sinks, first_arrivals, unchanged
 
 
@@ -34,8 +35,8 @@ class CleanReadings(LiveTable):
     ) -> None:
         super().__init__(spark, folder)
         self.filters = filters
-        self.clean = StoredTable(spark, f"{folder}/clean")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self.clean = BatchTable(spark, f"{folder}/clean")
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine")
 
     def changes(self, messages: DataFrame) -> DataFrame:
         parsed = parse_messages(messages)
@@ -70,7 +71,7 @@ class HourlyMeans(LiveTable):
         super().__init__(spark, folder)
         self.filters = FilterSettings(("pollutant", "extreme", "non_negative"), pollutant)
         self.late_after_micros = late_after_hours * HOUR_MICROS
-        self.late = StoredTable(spark, f"{folder}/late")
+        self.late = BatchTable(spark, f"{folder}/late")
         self.hours = TotalsTable(
             spark,
             f"{folder}/hours",
@@ -141,7 +142,7 @@ class StaticEnrichment(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, imagery: Imagery) -> None:
         super().__init__(spark, folder)
-        self.enriched = StoredTable(spark, f"{folder}/enriched")
+        self.enriched = BatchTable(spark, f"{folder}/enriched")
         means = [cell_means(pixels, collection) for collection, pixels in imagery.items()]
         self.means = dict(zip(imagery, in_parallel(spark, Lookup.store, means)))
 
@@ -168,7 +169,7 @@ class ReportingSessions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 3) -> None:
         super().__init__(spark, folder)
         self.gap_micros = gap_hours * HOUR_MICROS
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", key=["location"])
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", ["location", "first_at", "last_at"])
 
     def changes(self, messages: DataFrame) -> DataFrame:
         named = sound_messages(messages).where("location IS NOT NULL")
@@ -178,15 +179,19 @@ class ReportingSessions(LiveTable):
         return {self.sessions: self._renewed_sessions}
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return merge_spells(self._current(), self.gap_micros)
+
+    def _current(self) -> DataFrame:
+        """A session that became part of a longer one is stored once more, without messages."""
+        return self.sessions.read().where("messages > 0")
 
     def _renewed_sessions(self, batch: DataFrame) -> DataFrame:
-        """All sessions of the stations in a batch.
+        """The sessions that a batch begins, extends or unites. No others are written.
 
         Messages within one slot as long as the gap are always in one session, so they are summed
         up per slot first, and the calendar bounds what is left of the hottest station.
         """
-        spells = (
+        spells = materialise(
             batch.groupBy("location", slot_number(F.col("measured_at"), self.gap_micros))
             .agg(
                 F.expr("min(measured_at) AS first_at"),
@@ -195,8 +200,22 @@ class ReportingSessions(LiveTable):
             )
             .select("location", "first_at", "last_at", "messages")
         )
-        if self.sessions.exists():
-            stations = batch.select("location").distinct()
-            stored = self.sessions.read().join(stations, "location", "left_semi")
-            spells = spells.union(stored.select(*spells.columns))
-        return merge_spells(spells, self.gap_micros)
+        stored = self._stored_near(spells) if self.sessions.exists() else spells.where("false")
+        merged = merge_spells(spells.unionByName(stored), self.gap_micros).select(*spells.columns)
+        return (
+            merged.join(stored.withColumnRenamed("messages", "before"), self.sessions.key, "full")
+            .where("messages IS DISTINCT FROM before")
+            .selectExpr(*self.sessions.key, "zeroifnull(messages) AS messages")
+            .sortWithinPartitions("first_at")
+        )
+
+    def _stored_near(self, spells: DataFrame) -> DataFrame:
+        """The sessions of these stations in the spells' time. Files of other times are skipped."""
+        ends = ("nvl(unix_micros(min(first_at)), 0)", "nvl(unix_micros(max(last_at)), 0)")
+        start, end = spells.selectExpr(*ends).first()
+        return (
+            self._current()
+            .where(f"last_at >= timestamp_micros({start - self.gap_micros})")
+            .where(f"first_at <= timestamp_micros({end + self.gap_micros})")
+            .join(spells.select("location").distinct(), "location", "left_semi")
+        )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import CELL, PLACE, cell_of
+from aerocohort.functions.instants import month_number
 from aerocohort.operators.cleaning import valid_readings
 from aerocohort.operators.joins import Lookup
 from aerocohort.operators.pixels import band_numbers
 from aerocohort.operators.windows import COHORT_KEY, TimeWindow, assign_windows, spanned_by
 from aerocohort.settings import AOD, DAILY_LIMIT, DEFAULTS, Collection, FilterSettings
-from aerocohort.sources.stored import KeyedTable, StoredTable, TotalsTable
+from aerocohort.sources.stored import BatchTable, KeyedTable, TotalsTable
 from aerocohort.streaming.base import LiveTable, Sinks, first_arrivals, unchanged
 
 
@@ -31,7 +32,7 @@ class CohortRouting(LiveTable):
         super().__init__(spark, folder)
         self.windows = windows
         self.filters = filters
-        self.routed = StoredTable(spark, f"{folder}/routed", partition_by=COHORT_KEY)
+        self.routed = BatchTable(spark, f"{folder}/routed", partition_by=COHORT_KEY)
         self.totals = TotalsTable(
             spark,
             f"{folder}/totals",
@@ -95,8 +96,8 @@ class PixelMatches(LiveTable):
     """Each reading's mean in a collection's leading band, whether it or the pixels come first.
 
     A join of the two streams would pair every reading with every pixel of its cell and keep them
-    all as state. Here both are stored as they arrive, and each batch renews the matches of just
-    the cells and days that it touches, from pixels that are averaged before they meet readings.
+    all as state. Here the readings, and the pixels' totals per cell and day, are stored by month.
+    Each batch reads just the days that it touches, and renews the matches of just its cells.
     """
 
     _KEY = (*CELL, "day")
@@ -106,7 +107,14 @@ class PixelMatches(LiveTable):
         if collection.period_days is None:
             raise ValueError(f"Collection {collection.name} is static; it has no stream of pixels")
         self.collection = collection
-        self.arrivals = StoredTable(spark, f"{folder}/arrivals")
+        self.readings = BatchTable(spark, f"{folder}/readings", partition_by=["month"])
+        self.pixels = TotalsTable(
+            spark,
+            f"{folder}/pixels",
+            key=[*self._KEY, "month"],
+            totals={"samples": "sum", "value": "sum"},
+            partition_by=["month"],
+        )
         self.matches = KeyedTable(spark, f"{folder}/matches", key=["unique_id"])
 
     def changes(self, readings: DataFrame, pixels: DataFrame) -> DataFrame:
@@ -117,26 +125,34 @@ class PixelMatches(LiveTable):
         answering = band_numbers(pixels, self.collection).selectExpr(
             *CELL, served, "value", "true AS is_pixel"
         )
-        return asking.unionByName(answering, allowMissingColumns=True)
+        arrivals = asking.unionByName(answering, allowMissingColumns=True)
+        return arrivals.withColumn("month", month_number(F.col("day")))
 
     def sinks(self) -> Sinks:
-        return {self.arrivals: unchanged, self.matches: self._renewed_matches}
+        return {
+            self.readings: lambda batch: (
+                batch.where("NOT is_pixel").drop("is_pixel").hint("rebalance", "month")
+            ),
+            self.pixels: lambda batch: batch.where("is_pixel").withColumn("samples", F.lit(1)),
+            self.matches: self._renewed_matches,
+        }
 
     def read(self) -> DataFrame:
         return self.matches.read()
 
     def _renewed_matches(self, batch: DataFrame) -> DataFrame:
-        key, arrived = list(self._KEY), self.arrivals.read()
+        key = list(self._KEY)
+        # The calendar bounds these two lists.
+        months, days = batch.selectExpr("collect_set(month)", "collect_set(unix_date(day))").first()
+        dates = ", ".join(f"date_from_unix_date({day})" for day in days) or "NULL"
+        touched = F.col("month").isin(months) & F.expr(f"day IN ({dates})")
         means = (
-            arrived.where("is_pixel")
-            .groupBy(*key)
-            .agg(
-                F.expr("count(*) AS samples"),
-                F.expr(f"avg(value) AS `{self.collection.bands[0]}_mean`"),
-            )
+            self.pixels.read()
+            .where(touched)
             .join(batch.select(*key).distinct(), key, "left_semi")
+            .selectExpr(*key, "samples", f"value / samples AS `{self.collection.bands[0]}_mean`")
         )
-        readings = arrived.where("NOT is_pixel").drop("is_pixel")
+        readings = self.readings.read().where(touched).drop("month")
         return Lookup.store(means).attach(readings, key, "inner").drop(*key)
 
 

@@ -106,3 +106,12 @@ def write_tables(folder: Path, base: str | None = None, **tables: Iterable[dict]
         pq.write_table(table, folder / f"{name}.parquet")
     assert not tables, f"Unknown tables {list(tables)}"
     return str(folder)
+
+
+def add_files(folder: Path, **tables: Iterable[dict]) -> str:
+    """Add one numbered file to each named table of a data folder."""
+    for name, rows in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    return str(folder)

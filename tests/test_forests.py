@@ -135,7 +135,7 @@ def test_the_map_covers_the_grid_and_follows_aerosol_depth(spark, data_dir, dail
     grid = run_sql("prediction_grid_features", data_dir).select(mapped.columns[:-1])
     assert_same_rows(mapped.where("prediction >= 0").drop("prediction"), rows_of(grid))
     assert mapped.agg(F.corr("prediction", "optical_depth_047_mean")).first()[0] >= 0.6
-    assert list(Path(output).glob("pollution_map/*/year=2023"))
+    assert list(Path(output).glob("pollution_map/year=2023"))
 
 
 def test_a_stored_forest_predicts_as_the_trained_one(spark, output):

@@ -15,9 +15,10 @@ from aerocohort.sources import workspace
 from aerocohort.sources.catalog import CatalogTable, TableExistsError
 from aerocohort.sources.csv_files import read_csv, read_csv_prefix, write_csv
 from aerocohort.sources.database import Database
+from aerocohort.sources.files import SharedPath
 from aerocohort.sources.inputs import Inputs, SchemaError
 from aerocohort.sources.schemas import PRINTED_COLUMNS
-from aerocohort.sources.stored import KeyedTable, Load, StoredTable, TotalsTable
+from aerocohort.sources.stored import BatchTable, KeyedTable, StoredTable, TotalsTable
 from aerocohort.sources.workspace import small_frame
 from tests.awkward import NAMES
 from tests.builders import bucket_file
@@ -44,41 +45,44 @@ class TestStoredTable:
         with pytest.raises(FileNotFoundError, match="output folder"):
             StoredTable(spark, output).read()
 
-    def test_keyed_rows_replace_all_earlier_rows_of_their_key(self, spark, output, pairs):
+    def test_interrupted_renames_are_finished_by_the_next_reader(
+        self, spark, output, pairs, monkeypatch
+    ):
+        table, move = StoredTable(spark, f"{output}/notes"), SharedPath.move_to
+        table.replace(pairs((1, "a")))
+
+        def move_then_fail(path, target):
+            move(path, target)
+            raise ConnectionError("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(SharedPath, "move_to", move_then_fail)
+            table.replace(pairs((2, "b")))
+        assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path)) == [(2, "b")]
+        (earlier,) = Path(output).glob("_replaced/*/notes")
+        assert rows_of(spark.read.parquet(str(earlier))) == [(1, "a")]
+
+    def test_a_folder_with_other_files_is_left_alone(self, spark, tmp_path, pairs):
+        (tmp_path / "thesis.txt").write_text("mine")
+        with pytest.raises(FileExistsError):
+            StoredTable(spark, str(tmp_path)).replace(pairs((1, "a")))
+        assert (tmp_path / "thesis.txt").exists()
+
+    def test_the_newest_row_of_a_key_counts(self, spark, output, pairs):
         table = KeyedTable(spark, output, key=["id"])
-        table.add(pairs((1, "a"), (2, "b"), (2, "c"), (3, "d")))
+        table.add(pairs((1, "a"), (2, "b"), (3, "d")))
         table.add(pairs((2, "e"), (4, "f")))
-        table.add(pairs((4, "g"), (4, "h"), (3, None)))
-        assert_same_rows(table.read(), [(1, "a"), (2, "e"), (3, None), (4, "g"), (4, "h")])
+        table.add(pairs((4, "g"), (3, None)))
+        assert_same_rows(table.read(), [(1, "a"), (2, "e"), (3, None), (4, "g")])
 
-    def test_a_load_counts_once_even_after_compaction(self, spark, output, pairs, monkeypatch):
-        monkeypatch.setattr("aerocohort.sources.stored.FOLDERS_PER_MERGE", 3)
-        table = StoredTable(spark, output)
-        for name in "abcdeab":
-            table.add(pairs((1, name)), Load(name))
-        assert sorted(text for _, text in rows_of(table.read())) == list("abcde")
-        assert len(table.folders()) <= 3
-
-    def test_compaction_keeps_the_newest_rows_of_each_key(self, spark, output, pairs, monkeypatch):
-        monkeypatch.setattr("aerocohort.sources.stored.FOLDERS_PER_MERGE", 3)
-        table, expected = KeyedTable(spark, output, key=["id"]), {}
-        for step, keys in enumerate([range(9), [1, 2], [2], [3, 20], [2, 20], [4], [1]]):
-            table.add(pairs(*((key, str(step)) for key in keys)))
-            expected |= dict.fromkeys(keys, str(step))
-        assert_same_rows(table.read(), expected.items())
-
-    def test_compaction_leaves_larger_folders_alone(self, spark, output, pairs, monkeypatch):
-        monkeypatch.setattr("aerocohort.sources.stored.FOLDERS_PER_MERGE", 2)
-        table, folders = StoredTable(spark, output), []
-        for number in range(6):
-            table.add(pairs((number, "a")))
-            folders.append(table.folders())
-        assert [len(current) for current in folders] == [1, 1, 2, 1, 2, 2]
-        assert folders[5][0] == folders[3][0]
-        assert_same_rows(table.read(), [(number, "a") for number in range(6)])
-
-    def test_totals_merge_the_shares_of_all_writes(self, spark, output, pairs, monkeypatch):
-        monkeypatch.setattr("aerocohort.sources.stored.FOLDERS_PER_MERGE", 2)
+    def test_a_batch_counts_once(self, spark, output, pairs):
+        table = BatchTable(spark, output)
+        for name in "abcab":
+            table.add(pairs((1, name)), "abc".index(name), note=name)
+        assert sorted(text for _, text in rows_of(table.read())) == table.notes() == list("abc")
+        assert spark.read.parquet(output).count() == 3
+
+    def test_totals_merge_the_shares_of_all_writes(self, spark, output, pairs):
         table = TotalsTable(spark, output, key=["text"], totals={"id": "sum"})
         table.add(pairs((1, "a"), (2, "a"), (4, None)))
         assert_same_rows(table.read(), [("a", 3), (None, 4)])
@@ -112,6 +116,7 @@ class TestCsv:
             "in/q3.CSV": "a,b\n5,6\n",
             "in/r4.csv": "a,b\n7,8\n",
             "in/q5.csv": "",
+            "in/q6/_tmp/_b.csv": 'a,b\r\n"x\r\ny",9\r\n',
         }
         for name, body in files.items():
             Path(output, name).parent.mkdir(parents=True, exist_ok=True)
@@ -123,9 +128,13 @@ class TestCsv:
                 ("in/q1 +.csv", " NA ", ""),
                 ("in/q1 +.csv", "x,\ny", ""),
                 ("in/q2/deep.csv", "3", "4"),
+                ("in/q6/_tmp/_b.csv", "x\r\ny", "9"),
             ],
         )
         assert rows_of(overlong) == [("in/q1 +.csv", "1,2,")]
+        single = read_csv(spark, f"{output}/in/q6/_tmp/_b.csv", "a string, b int")
+        assert rows_of(single) == [("x\r\ny", 9)]
+        assert all(Path(output, name).read_bytes() == body.encode() for name, body in files.items())
         assert read_csv_prefix(spark, output, "out/", ".csv", ["a", "b"]).records.isEmpty()
 
     @pytest.mark.parametrize("row_end", ["\n", "\r\n"])
@@ -152,6 +161,8 @@ class TestCsv:
     def test_a_second_export_replaces_the_first(self, spark, tiny_dir, output):
         first = rows_of(cohorts_csv_export(spark, tiny_dir, output=output))
         assert_same_rows(cohorts_csv_export(spark, tiny_dir, output=output), first)
+        options = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
+        assert spark.read.csv(f"{output}/cohorts_csv", **options).count() == len(first)
 
 
 class TestWriteBehaviours:
@@ -193,6 +204,21 @@ class TestWriteBehaviours:
         assert loaded.rdd.getNumPartitions() == database.connections
         assert_same_rows(loaded, [*rows, (-5, "more")])
 
+    def test_a_failed_or_refused_publish_leaves_the_database_table(self, spark, output, pairs):
+        class Interrupted(Database):
+            def write(self, rows, table, behaviour, **options):
+                super().write(rows.limit(1), table, behaviour, **options)
+                raise ConnectionError("stopped on purpose")
+
+        database = Database.embedded(spark, output)
+        database.publish(pairs((1, "a")), "trial.notes", "fail")
+        database.publish(pairs((2, None)), "trial.notes", "append")
+        with pytest.raises(ConnectionError):
+            Interrupted(database.url).publish(pairs((3, "c"), (4, "d")), "trial.notes")
+        with pytest.raises(TableExistsError, match="trial.notes"):
+            database.publish(pairs((5, "e")), "trial.notes", "fail")
+        assert_same_rows(database.query(spark, "SELECT * FROM trial.notes"), [(1, "a"), (2, None)])
+
     def test_publishing_repairs_rows_doubled_by_a_retried_task(self, spark, output, pairs):
         class RetriedOnce(Database):
             retries = iter([True])

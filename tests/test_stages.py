@@ -1,5 +1,6 @@
 import logging
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,11 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from aerocohort.operators.cohorts import build_cohorts
+from aerocohort.operators.sampling import pixels_asked_for
 from aerocohort.operators.windows import SET, find_windows
+from aerocohort.plans.cohort_reports import cohort_date_bounds
 from aerocohort.plans.stages import Study, cohort_builder, feature_builder, satellite_features
-from aerocohort.settings import AOD, DEFAULTS, FeatureSettings, FilterSettings
-from aerocohort.sources.inputs import Inputs, SchemaError
-from aerocohort.sources.stored import StoredTable
+from aerocohort.plans.transfers import features_via_database
+from aerocohort.settings import AOD, DEFAULTS, POPULATION, FeatureSettings, FilterSettings
+from aerocohort.sources.catalog import CatalogTable
+from aerocohort.sources.database import Database
+from aerocohort.sources.inputs import Inputs, ReadingSource, SchemaError
+from aerocohort.sources.workspace import small_frame
 from tests.builders import pixel, reading
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
@@ -48,7 +54,7 @@ def test_cohorts_are_stored_with_raw_columns_and_reported(spark, small_study, ou
     assert "valid_point: 4 rows left, 1 dropped" in caplog.text
     assert "No data for validation window 0_2023-03-15_2023-06-15" in caplog.text
     assert_same_rows(cohort_builder(spark, small_study, ONE_SPLIT, output), first)
-    stored = StoredTable(spark, f"{output}/cohorts").read()
+    stored = spark.read.parquet(f"{output}/cohorts")
     assert set(Inputs(spark, small_study).readings().columns) < set(stored.columns)
 
 
@@ -80,7 +86,7 @@ def test_the_model_table_has_the_chosen_columns(spark, small_study, output):
 def test_a_restart_redoes_only_unfinished_or_outdated_stages(spark, small_study, output):
     assert Study(spark, small_study, ONE_SPLIT, output).run("cohorts") == ["windows", "cohorts"]
     # What a feature stage leaves behind when it dies while writing.
-    remains = Path(output, "features", "v000001-dead")
+    remains = Path(output, "_drafts", "dead", "features")
     remains.mkdir(parents=True)
     (remains / "part-0.parquet").write_text("half a file")
 
@@ -115,3 +121,38 @@ def test_the_model_table_may_hold_the_rotated_place(spark, tiny_dir):
     settings = replace(DEFAULTS.with_bands(AOD.bands), features=features)
     places = feature_builder(spark, tiny_dir, settings).select(SET, *features.core)
     assert_matches_sql(places.dropna().distinct(), "location_pca", tiny_dir)
+
+
+def test_pixel_scans_are_bounded_by_the_lookups(spark, tiny_dir, capsys):
+    lookups = small_frame(spark, [(10.0, 20.0, date(2023, 1, 1))], "x double, y double, day date")
+    pixels_asked_for(lookups, Inputs(spark, tiny_dir).imagery([AOD, POPULATION])).explain("formatted")
+    changing, static = (line for line in capsys.readouterr().out.splitlines() if "Pushed" in line)
+    for bound in ("GreaterThanOrEqual(longitude,9.98", "LessThanOrEqual(latitude,20.01"):
+        assert bound in changing and bound in static
+    assert "GreaterThanOrEqual(time,1672531200000), LessThanOrEqual(time,1672703999999)" in changing
+    assert "Equal(time" not in static
+
+
+def test_cohorts_are_read_alike_from_a_path_the_catalog_and_a_database(spark, small_study, output):
+    cohorts = cohort_builder(spark, small_study, ONE_SPLIT, output)
+    database = Database.embedded(spark, f"{output}/database")
+    database.publish(cohorts, "named.cohorts")
+    CatalogTable(spark, output, "named", "cohorts").write(cohorts, "replace")
+    for table, store in ((f"{output}/cohorts", None), *(("named.cohorts", s) for s in (None, database))):
+        features = feature_builder(spark, small_study, ONE_SPLIT, table, store)
+        means = features.select("unique_id", "optical_depth_047_mean")
+        assert_same_rows(means, [(1, 200.0), (2, 200.0), (3, 200.0)])
+        bounds = cohort_date_bounds(spark, small_study, cohort_table=table, database=store)
+        assert rows_of(bounds) == [("2023-01-01T00:00:00.000000Z", "2023-03-14T23:59:59.999000Z")]
+
+
+def test_a_study_runs_between_named_tables_and_may_be_repeated(spark, small_study, output):
+    renamed = Inputs(spark, small_study).readings().withColumnRenamed("date", "taken")
+    CatalogTable(spark, output, "raw", "air").write(renamed, "replace")
+    source, database = ReadingSource("raw.air", "taken.utc"), Database.embedded(spark, output)
+    for _ in range(2):
+        rows = features_via_database(spark, small_study, ONE_SPLIT, source, database)
+        assert_same_rows(
+            rows.select("unique_id", "day", "optical_depth_047_mean"),
+            [(1, date(2023, 1, 1), 200), (2, date(2023, 1, 1), 200), (3, date(2023, 3, 14), 200)],
+        )

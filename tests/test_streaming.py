@@ -11,7 +11,7 @@ import pytest
 from aerocohort.operators.windows import TimeWindow
 from aerocohort.plans.live import stream_clean_readings
 from aerocohort.settings import AOD
-from aerocohort.sources.stored import StoredTable
+from aerocohort.sources.stored import BatchTable
 from aerocohort.streaming.messages import CleanReadings, HourlyMeans, ReportingSessions
 from aerocohort.streaming.readings import CohortRouting, PixelMatches, SlidingAlerts
 from tests.builders import TABLES, arrow_table, iso, message, pixel, reading
@@ -83,14 +83,14 @@ def test_matches_do_not_depend_on_which_stream_is_first(spark, output, deliver):
 def test_a_batch_that_fails_between_its_writes_counts_once(spark, output, deliver, monkeypatch):
     day = datetime(2023, 4, 5).date()
     windows = [TimeWindow("pm25", 0, "training", day, day + timedelta(days=1))]
-    add = StoredTable.add
+    add = BatchTable.add
 
-    def add_then_fail(table, rows, load):
-        add(table, rows, load)
+    def add_then_fail(table, rows, batch):
+        add(table, rows, batch)
         raise ConnectionError("stopped on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(StoredTable, "add", add_then_fail)
+        patch.setattr(BatchTable, "add", add_then_fail)
         deliver(CohortRouting(spark, output, windows), readings=[reading(1), reading(2)])
     live = CohortRouting(spark, output, windows)
     ((*_, row_count, _, _, _),) = deliver(live, readings=[reading(2), reading(3)])
@@ -109,18 +109,36 @@ def test_a_backfill_that_fails_goes_on_where_it_was(spark, tmp_path, output, mon
         path = feed / f"load {number} (a+b).parquet"
         pq.write_table(arrow_table("reading_feed", messages[number::files]), path)
         os.utime(path, (0, 1e9 - number * 1e7))
-    add, batches = StoredTable.add, set()
+    add, batches = BatchTable.add, set()
 
-    def add_then_fail(table, rows, load):
-        add(table, rows, load)
-        if load.number == 1 and table.path.endswith("quarantine"):
+    def add_then_fail(table, rows, batch):
+        add(table, rows, batch)
+        if batch == 1 and table.path.endswith("quarantine"):
             raise ConnectionError("stopped on purpose")
-        batches.add(load.number)
+        batches.add(batch)
 
-    monkeypatch.setattr(StoredTable, "add", add_then_fail)
+    monkeypatch.setattr(BatchTable, "add", add_then_fail)
     with pytest.raises(Exception, match="stopped on purpose"):
         stream_clean_readings(spark, str(tmp_path), output=output)
     clean = stream_clean_readings(spark, str(tmp_path), output=output)
     assert_same_rows(clean.select("message_id"), [(number,) for number in range(20)])
     assert batches == {0, 1, 2}
-    assert Path(output, "clean_readings", "inbox-0").exists() == (files == 1)
+
+
+def test_a_batch_of_matches_reads_and_rewrites_no_other_days(spark, output, deliver):
+    live = PixelMatches(spark, output)
+    deliver(live, readings=[reading(1)], aod_pixels=[pixel(AOD, "2023-04-05", "100")])
+    earlier = list(Path(output).glob("*/batch=0/month=202304/*.parquet"))
+    for file in earlier:
+        file.write_text("made unreadable on purpose")
+    later = {"readings": [reading(2, "2023-07-01T00:00:00Z")], "aod_pixels": [pixel(AOD, "2023-07-02", "5")]}
+    assert_same_rows(deliver(live, **later), [(1, 12.0, 1, 100.0), (2, 12.0, 1, 5.0)])
+    assert earlier and spark.read.parquet(f"{output}/matches/batch=1").count() == 1
+
+
+def test_a_batch_rewrites_only_the_sessions_that_it_changes(spark, output, deliver):
+    live = ReportingSessions(spark, output)
+    deliver(live, reading_feed=[message(day, utc=iso(datetime(2024, 6, day))) for day in (1, 3, 5)])
+    ends = [message(10 + day, utc=iso(datetime(2024, 6, day))) for day in (1, 5)]
+    assert sorted(row[3] for row in deliver(live, reading_feed=ends)) == [1, 2, 2]
+    assert spark.read.parquet(f"{output}/sessions/batch=1").count() == 2

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aerocohort.operators.feed import parse_messages
+from aerocohort.plans.stages import Study, satellite_features
 from aerocohort.plans.upkeep import (
     Archive,
     RunningPlaceMeans,
@@ -15,9 +16,10 @@ from aerocohort.plans.upkeep import (
     satellite_features_incremental,
 )
 from aerocohort.settings import AOD, DEFAULTS
+from aerocohort.sources.files import SharedPath
 from aerocohort.sources.stored import StoredTable
 from aerocohort.sources.workspace import materialise, small_frame
-from tests.builders import frame, message, pixel, reading
+from tests.builders import add_files, frame, message, pixel, reading
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -48,7 +50,7 @@ def test_ingesting_again_adds_only_new_messages(spark, tables, output):
     feed_ingest(spark, tables(reading_feed=early), output)
     stored = feed_ingest(spark, tables(reading_feed=[*early, message(3)]), output)
     assert_same_rows(stored.select("message_id"), [(1,), (2,), (3,)])
-    quarantine = StoredTable(spark, f"{output}/quarantine").read()
+    quarantine = spark.read.parquet(f"{output}/quarantine")
     assert rows_of(quarantine.select("status", "payload")) == [("malformed", "<html>")]
 
 
@@ -121,11 +123,12 @@ def test_running_means_never_read_a_load_twice(spark, output):
 def test_a_backfill_replaces_only_its_year(spark, tables, output):
     old = [reading(1, "2022-12-31T23:59:59Z"), reading(2), reading(3, "junk")]
     archive_by_year(spark, tables(readings=old), (), output)
-    files = {path: path.stat().st_mtime_ns for path in Path(output).glob("*/*/year=2022/*")}
+    files = {path: path.stat().st_mtime_ns for path in Path(output).glob("archive_by_year/year=2022/*")}
     new = [reading(4), reading(5), reading(5), reading(6, "2023-02-30T00:00:00Z")]
     sizes = archive_by_year(spark, tables(readings=new), (2023,), output)
     assert_same_rows(sizes.select("year", "reading_count"), [(2022, 1), (2023, 2), (None, 1)])
     assert files and files == {path: path.stat().st_mtime_ns for path in files}
+    assert spark.read.parquet(f"{output}/archive_by_year", recursiveFileLookup=True).count() == 4
 
 
 def test_a_load_of_imagery_is_cut_out_in_the_scan(spark, tiny_dir, monkeypatch, capsys):
@@ -140,3 +143,58 @@ def test_a_load_of_imagery_is_cut_out_in_the_scan(spark, tiny_dir, monkeypatch,
     pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
     assert "LessThan(time,1672531200000)" in pushed[0]
     assert "GreaterThanOrEqual(time,1672531200000)" in pushed[-1]
+
+
+def test_a_merge_rewrites_only_the_months_that_it_touches(spark, output):
+    archive = Archive(spark, output)
+    archive.open(frame(spark, "readings", [reading(1), reading(2, "2022-01-01T00:00:00Z")]))
+    untouched = set(Path(output).glob("archive/month=202201/*"))
+    archive.merge(frame(spark, "reading_feed", [message(1, 1)]))
+    assert untouched and untouched == set(Path(output).glob("archive/month=202201/*"))
+    stored = spark.read.parquet(f"{output}/archive").select("unique_id", "month")
+    assert_same_rows(stored, [(1, 202406), (2, 202201)])
+
+
+@pytest.mark.parametrize(("owner", "step"), [(StoredTable, "draft"), (SharedPath, "move_to")])
+def test_a_refresh_is_one_commit_that_lasts(spark, tables, output, monkeypatch, owner, step):
+    folder = tables(
+        readings=[reading(1), reading(2, "2024-05-31T00:00:00Z")],
+        reading_feed=[message(1, 1, utc="2023-04-05T06:00:00Z", value=99.0), message(2, 3)],
+    )
+    study = Study(spark, folder, DEFAULTS.with_split(window_count=1).with_bands(AOD.bands), output)
+    study.run()
+    carry_out, calls = getattr(owner, step), []
+
+    def stop_after_three(*arguments):
+        calls.append(carry_out(*arguments))
+        if len(calls) == 3:
+            raise ConnectionError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(owner, step, stop_after_three)
+        study.refresh(date(2024, 7, 1))
+    first = study.cohorts.read().where("unique_id = 1").join(study.windows.read(), "cohort")
+    assert rows_of(first.select("value")) == [(12.0 if step == "draft" else 99.0,)]
+    study.refresh(date(2024, 7, 1))
+    assert study.run() == ["features"]
+    assert rows_of(study.features.read().where("unique_id = 1").select("value")) == [(99.0,)]
+
+
+def test_new_imagery_counts_once_whatever_the_loads(spark, tmp_path, output, monkeypatch):
+    readings = [reading(1, "2024-01-05T00:00:00Z"), reading(2, "2024-05-31T00:00:00Z")]
+    folder = add_files(tmp_path, readings=readings, aod_pixels=[pixel(AOD, "2024-01-05", "100")])
+    satellite_features_incremental(spark, folder, load_ends=[], output=output)
+    add_files(tmp_path, aod_pixels=[pixel(AOD, "2024-01-06", "300")])
+    add, read = RunningPlaceMeans.add, set()
+
+    def note_files(means, name, pixels):
+        read.update(Path(file).name for file in pixels.inputFiles())
+        add(means, name, pixels)
+
+    monkeypatch.setattr(RunningPlaceMeans, "add", note_files)
+    for ends in ([date(2024, 1, 6)], [date(2024, 3, 1)]):
+        means = satellite_features_incremental(spark, folder, load_ends=ends, output=output)
+        assert rows_of(means.drop("latest_time")) == [(10.0, 20.0, 2, 200.0)]
+    assert read == {"1.parquet"}
+    whole = satellite_features(spark, folder, DEFAULTS.with_bands(AOD.bands))
+    assert rows_of(whole) == [(10.0, 20.0, 200.0)]
