@@ -88,7 +88,9 @@ def with_results(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the fields of the record that a routine makes of each text."""
-    record = "_".join(["record", *docs.columns]).replace("`", "_").replace(".", "_")
+    record = "_record"
+    while record in map(str.lower, docs.columns):
+        record += "_"
     return (
         docs.withColumn(record, per_row(routine, columns, slice_bytes=slice_bytes))
         .withColumns({name: F.col(record)[name] for name in StructType.fromDDL(columns).names})

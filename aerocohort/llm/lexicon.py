@@ -43,8 +43,9 @@ MIN_LIFT, MIN_EVIDENCE = 8, 10
 # The best entries that compete for a place, overall and within one example.
 CANDIDATES, CANDIDATES_PER_EXAMPLE = 5_000, 100
 
-# A toxic example needs no further entry once it holds so many insults.
-INSULTS_TO_EXPLAIN = 2
+# A toxic example needs no further entry once it holds so many insults. An entry is taken only
+# if it adds to so many examples that still do.
+INSULTS_TO_EXPLAIN, MIN_EXAMPLES = 4, 3
 
 
 def learn_lexicon(examples: DataFrame, known: Mapping[str, Entry]) -> dict[str, Entry]:
@@ -128,26 +129,23 @@ def _uses_by_example(
 
 
 def _cover(uses: dict[str | None, Counter], weights: dict[str, float]) -> list[str]:
-    """Take the entry that adds most to the unexplained examples, while it helps at least two."""
-    found, chosen = uses.pop(None, Counter()), []
-
-    def gain(entry: str) -> float:
-        return weights[entry] * sum(
-            min(count, INSULTS_TO_EXPLAIN - found[example]) for example, count in uses[entry].items()
-        )
-
-    while True:
-        unexplained = (
-            (entry, Counter({key: n for key, n in counts.items() if found[key] < INSULTS_TO_EXPLAIN}))
-            for entry, counts in uses.items()
-        )
-        uses = {entry: counts for entry, counts in unexplained if len(counts) >= 2}
-        if not uses:
-            return chosen
-        best = max(uses, key=lambda entry: (gain(entry), len(entry.rstrip(STEM)), entry))
-        chosen.append(best)
-        found.update(uses[best])
-        uses = {entry: counts for entry, counts in uses.items() if not _matches(best, entry)}
+    """Take, one after another, the entry that adds most to the unexplained examples."""
+    wanting = Counter({example: INSULTS_TO_EXPLAIN for own in uses.values() for example in own})
+    wanting -= uses.pop(None, Counter())
+    chosen = []
+
+    def merit(entry: str) -> tuple:
+        return weights[entry] * (uses[entry] & wanting).total(), len(entry.rstrip(STEM)), entry
+
+    while uses := {key: own for key, own in uses.items() if len(own & wanting) >= MIN_EXAMPLES}:
+        chosen.append(best := max(uses, key=merit))
+        wanting -= uses[best]
+        uses = {
+            entry: own - uses[best] if _matches(entry, best) else own
+            for entry, own in uses.items()
+            if not _matches(best, entry)
+        }
+    return chosen
 
 
 def _matches(entry: str, other: str) -> bool:
