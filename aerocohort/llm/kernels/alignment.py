@@ -61,7 +61,7 @@ def smith_waterman(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """The score, first word and end in the passage of each pair of rows' best local alignment.
 
     The padding of the two matrices must differ. A cell holds its score and, in its low bits, where
-    its alignment began. Gaps along a row follow from a running maximum, so only rows are looped over.
+    its alignment began. Gaps along a row follow from a running maximum, without a loop.
     """
     fresh = np.arange(passages.shape[1] + 1)
     slope = fresh * GAP * _POINT

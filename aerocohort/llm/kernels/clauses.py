@@ -79,7 +79,7 @@ class ClauseScorer:
         self._stems = "|".join(rf"\Q{stem}\E" for stem in reversed(stems)) or "$"
 
     def matches(self, column: pa.Array) -> pa.StructArray:
-        """Each text's number of words, its matched clauses in lower case, and their total weight."""
+        """Each text's word count, its matched clauses in lower case, and their total weight."""
         texts, spans, is_word = _tokens(column)
         tokens = texts.cut(spans.starts, spans.ends).dictionary_encode()
         spellings, indices = tokens.dictionary.cast(pa.string()), tokens.indices.to_numpy()

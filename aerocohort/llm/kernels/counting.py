@@ -245,7 +245,7 @@ class Transducer:
 
 
 def compose_prefixes(maps: np.ndarray) -> np.ndarray:
-    """Turn each row's map into the composition of all maps up to it, doubling the reach each time."""
+    """Turn each row's map into the composition of all maps up to it, in doubling steps."""
     reach = 1
     while reach < len(maps):
         maps[reach:] = np.take_along_axis(maps[reach:], maps[:-reach], axis=1)

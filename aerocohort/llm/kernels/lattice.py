@@ -85,8 +85,8 @@ class PieceTrie:
         starts, ends, pieces = found[:, np.argsort(depths[found[0]], kind="stable")]
         owners, each = words[starts], np.arange(len(column))
         steps = equal_runs(depths[starts])
-        first_nodes, last_nodes = offsets[:-1] + each, offsets[1:] + each
-        return Lattice(starts + owners, ends + owners, pieces, owners, steps, first_nodes, last_nodes)
+        outer_nodes = offsets[:-1] + each, offsets[1:] + each
+        return Lattice(starts + owners, ends + owners, pieces, owners, steps, *outer_nodes)
 
 
 class UnigramModel(NamedTuple):

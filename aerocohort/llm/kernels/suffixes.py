@@ -111,7 +111,7 @@ class Anchoring(NamedTuple):
         return lists(found, np.searchsorted(firsts, spans.offsets))
 
     def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut each ``text`` into pieces, and leave out those whose numbers are listed as ``lone``."""
+        """Cut each ``text`` into pieces, less those whose numbers are listed as ``lone``."""
         for batch in batches:
             for part in text_slices(batch["text"]):
                 texts = Texts.of(batch["text"][part])
@@ -166,7 +166,8 @@ class Anchoring(NamedTuple):
         tokens, anchors = eight_bytes(texts.data, padding=self.width), np.empty(size, np.uint32)
         for start in range(0, size, _POSITIONS_AT_ONCE):
             end = min(start + _POSITIONS_AT_ONCE, size) + self.width - 1
-            least = (tokens[start:end] * GOLDEN) >> 32 << 32 | np.arange(start, end, dtype=np.uint64)
+            hashes = (tokens[start:end] * GOLDEN) >> 32
+            least = hashes << 32 | np.arange(start, end, dtype=np.uint64)
             for doubling in range(self.width.bit_length() - 1):
                 least = np.minimum(least[: -(2**doubling)], least[2**doubling :])
             anchors[start : start + len(least)] = least
@@ -213,7 +214,8 @@ def _without_copies(documents: pa.Array, data: np.ndarray, cut: Pieces) -> Itera
     firsts = np.fromiter((seen.setdefault(buffer[a:b], n) for n, (a, b) in borders), np.int64)
     starts, anchors, ends = (cut.shifts + place for place in (cut.starts, cut.anchors, cut.ends))
     kept = np.fromiter(seen.values(), np.int64)
-    yield _ranges(documents.take(cut.rows[kept]), starts[kept], ends[kept], anchors[kept], list(seen))
+    places = starts[kept], ends[kept], anchors[kept]
+    yield _ranges(documents.take(cut.rows[kept]), *places, list(seen))
 
     repeated = np.bincount(firsts)[firsts] > 1
     rows, starts, ends = cut.rows[repeated], starts[repeated], ends[repeated]

@@ -58,7 +58,8 @@ class LanguageIdentifier:
             model = model._replace(log_probabilities=_log_shares(uses))
         seen = np.flatnonzero(uses.any(axis=0))
         languages = [model.languages[number] for number in seen]
-        return cls(UnigramModel(trie, languages, model.log_priors[seen], _log_shares(uses[:, seen])))
+        log_priors, log_probabilities = model.log_priors[seen], model.log_probabilities[:, seen]
+        return cls(UnigramModel(trie, languages, log_priors, log_probabilities))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its probability ``score``, judged on the whole ``text``.
@@ -70,7 +71,8 @@ class LanguageIdentifier:
         """
         # Larger slices repeat their words more often, but hold a score per word and language.
         slice_bytes = 16 * SLICE_BYTES // max(len(self.model.languages), 4)
-        return with_results(docs, self.model.identify, "lang_pred string, score double", slice_bytes)
+        columns = "lang_pred string, score double"
+        return with_results(docs, self.model.identify, columns, slice_bytes)
 
 
 def _word_counts(named: DataFrame, sizes: dict[str, int], documents: int) -> DataFrame:

@@ -118,7 +118,8 @@ class NearDuplicates:
         if not large.size_bytes:
             return components
 
-        homes = Lookup.store(large.attach(components.toDF("leader", "home"), ["leader"], "left_semi"))
+        of_leaders = components.toDF("leader", "home")
+        homes = Lookup.store(large.attach(of_leaders, ["leader"], "left_semi"))
         members = store(
             homes.attach(members.where("blocks > 1"), ["leader"])
             .join(components, "node", "left")

@@ -130,10 +130,11 @@ class QualityRules:
             f"IF({formula} BETWEEN {name}_low AND {name}_high, NULL, '{name}')"
             for name, formula, *_ in self.signals
         )
+        outliers = f"IF(base_failed, array(), array_compact(array({beyond}))) AS outliers"
         return (
             Lookup.store(self._thresholds(measured.where("NOT base_failed")))
             .attach(measured, ["scope"])
-            .selectExpr("*", f"IF(base_failed, array(), array_compact(array({beyond}))) AS outliers")
+            .selectExpr("*", outliers)
             .selectExpr("*", "NOT base_failed AND size(outliers) = 0 AS kept")
         )
 
@@ -146,7 +147,8 @@ class QualityRules:
         by_group = store(sketches.sketch(values, ["scopes", "signal"]))
         scoped = by_group.selectExpr("*", "posexplode(scopes) AS (width, scope)")
         fences = self._fences(sketches.merge(scoped, ["scope", "signal"]))
-        usable = Lookup.store(fences.where(f"count >= {self.min_documents} OR scope = {_SCOPES[2]}"))
+        large_enough = f"count >= {self.min_documents} OR scope = {_SCOPES[-1]}"
+        usable = Lookup.store(fences.where(large_enough))
         limits = [f"{signal.name}_{side}" for signal in self.signals for side in ("low", "high")]
         return (
             usable.attach(scoped.select("scopes", "width", "scope").distinct(), ["scope"], "inner")
@@ -160,8 +162,8 @@ class QualityRules:
         fences = []
         for name, _, margin, fenced_below in self.signals:
             reach = f"greatest({self.spread}D * (upper - lower), {margin}D)"
-            sides = {"low": f"lower - {reach}" if fenced_below else "0D", "high": f"upper + {reach}"}
-            for side, fence in sides.items():
+            low = f"lower - {reach}" if fenced_below else "0D"
+            for side, fence in (("low", low), ("high", f"upper + {reach}")):
                 fences.append(F.expr(f"max(IF(signal = '{name}', {fence}, NULL)) AS {name}_{side}"))
         quartiles = sketches.quantiles(merged, ["scope", "signal"], {"lower": 0.25, "upper": 0.75})
         return quartiles.groupBy("scope").agg(F.max("count").alias("count"), *fences)

@@ -40,7 +40,7 @@ class LineDedup:
     min_chars: int = 200
 
     def report(self, docs: DataFrame) -> DataFrame:
-        """Give each row's ``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` and new ``text``.
+        """Give each row's ``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` and ``text``.
 
         A line goes if it lies in a run worth deleting that also starts earlier: in a document with
         a smaller id, or further up in the same one. So the first copy of every line stays. Lines
@@ -121,7 +121,9 @@ class LineDedup:
             transform(filter({selected}, at -> at IS NOT NULL), at -> named_struct(
                 'fingerprint', lines[at].hash,
                 'at', least(at, {reach}),
-                'around', slice(lines, greatest(at - {reach}, 0) + 1, least(at, {reach}) + {reach + 1})
+                'around', slice(
+                    lines, greatest(at - {reach}, 0) + 1, least(at, {reach}) + {reach + 1}
+                )
             ))
         """
         lines = docs.select(*key_columns(), F.expr(_LINES).alias("lines"))
@@ -147,7 +149,7 @@ class LineDedup:
 
     @property
     def _longest_run(self) -> int:
-        """A longer match is a chain of overlapping runs this long, each with its own fingerprint."""
+        """A longer match is a chain of overlapping runs this long, each with a fingerprint."""
         return max(self.min_lines, 2)
 
     def _worth_deleting(self, lines: str, chars: str) -> str:

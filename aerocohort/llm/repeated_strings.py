@@ -5,8 +5,8 @@
 2. Splitters from a sample range-partition the other pieces by the suffix at their anchor. Ties are
    broken by document, so buckets are even however frequent a passage is.
 3. Each bucket is sorted by multikey quicksort, and repeats are read off the sorted order.
-4. A bucket's first and last suffixes may have equals across its boundary. They are cut into narrower
-   pieces with longer leads and sorted again, until the lead is the whole string.
+4. A bucket's first and last suffixes may have equals across its boundary. They are cut into
+   narrower pieces with longer leads and sorted again, until the lead is the whole string.
 
 Strings are judged equal by their bytes, never by a hash.
 """
@@ -37,8 +37,8 @@ def remove_repeated_strings(
 
     A byte goes if it lies in a string of ``length`` UTF-8 bytes that also starts anywhere else, in
     any document or overlapping in its own. All copies go, the first too. ``spans`` are the maximal
-    removed ranges, from ``start`` up to ``end``. ``kept`` is binary, as a cut may split a character.
-    A task sorts about ``bucket_bytes`` at most.
+    removed ranges, from ``start`` up to ``end``. ``kept`` is binary, as a cut may split a
+    character. A task sorts about ``bucket_bytes`` at most.
 
     A null text counts as empty, and texts of any length are read whole. Ids decide nothing, and may
     be null or repeated; a repeated row is a second copy of its text. Other columns are ignored. An
@@ -54,7 +54,7 @@ def remove_repeated_strings(
     remains = F.arrow_udf(cut_out, _REMAINS).asNondeterministic()("text", "ranges")
     return (
         shuffle_join(texts, ranges, KEY, "left")
-        .select("doc_id", F.length("text").cast("bigint").alias("n_bytes"), remains.alias("remains"))
+        .select("doc_id", F.expr("bigint(length(text)) AS n_bytes"), remains.alias("remains"))
         .select("doc_id", "n_bytes", "remains.*")
     )
 

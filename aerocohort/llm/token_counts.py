@@ -2,7 +2,8 @@
 
 The tokenizer's lower-casing, word splitting and merges are compiled into one deterministic
 transducer whose transitions carry counts. Tasks cut their texts into chunks of equal length, find
-the state map of all chunks side by side, and compose the maps by a prefix scan. Nothing is shuffled.
+the state map of all chunks side by side, and compose the maps by a prefix scan.
+Nothing is shuffled.
 """
 
 import json

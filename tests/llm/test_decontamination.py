@@ -29,7 +29,8 @@ def best_score(item, passage) -> int:
 def test_alignment_equals_the_textbook_recurrence():
     generator = np.random.default_rng(0)
     items, passages = generator.integers(4, size=(60, 12)), generator.integers(4, size=(60, 30))
-    for item, passage, (score, first, end) in zip(items, passages, smith_waterman(items, passages).T):
+    alignments = smith_waterman(items, passages).T
+    for item, passage, (score, first, end) in zip(items, passages, alignments):
         assert score == best_score(item, passage) == best_score(item, passage[first:end])
 
 
@@ -45,7 +46,7 @@ def test_edited_copies_are_found_and_mere_phrases_are_not(spark, documents):
         " ".join(shuffled),
         f"他说{items[6]}是吗",
     ]
-    docs = documents(f"{prose(30, 50 + n)} {copy} {prose(30, 70 + n)}" for n, copy in enumerate(copies))
+    docs = documents(f"{prose(30, 50 + n)} {c} {prose(30, 70 + n)}" for n, c in enumerate(copies))
     benchmark = small_frame(spark, enumerate(items), ITEMS)
     found = sorted(Decontamination(block_words=130).matches(docs, benchmark).collect())
     assert [row[:2] for row in found] == [(n, n) for n in (0, 1, 2, 3, 6)]

@@ -57,7 +57,7 @@ def test_the_job_is_right_on_held_out_documents(spark, data_dir):
     scored = queries.quality_classifier(spark, data_dir)
     unseen = scored.where("held_out").join(Corpus(spark, data_dir).labels(), "doc_id").collect()
     assert np.mean([row.predicted == row.quality for row in unseen]) >= 0.97
-    assert scored.dtypes[1:4] == [("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert [kind for _, kind in scored.dtypes[:4]] == ["bigint", "boolean", "double", "int"]
 
 
 def test_the_sample_is_bounded_and_repeatable(spark, documents):

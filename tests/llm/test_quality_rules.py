@@ -61,8 +61,8 @@ def test_each_group_is_judged_by_its_own_fences(spark):
 
 def test_the_job_keeps_good_documents_only(spark, data_dir):
     corpus = Corpus(spark, data_dir)
-    judged = queries.quality_rules(spark, data_dir)
-    rows = judged.join(corpus.documents(), "doc_id").join(corpus.labels(), "doc_id", "left").collect()
+    judged = queries.quality_rules(spark, data_dir).join(corpus.documents(), "doc_id")
+    rows = judged.join(corpus.labels(), "doc_id", "left").collect()
     for row in rows:
         assert row[1:6] == measures_of(row.text)
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)

@@ -66,7 +66,7 @@ def test_passing_over_plain_words_changes_no_weight(automaton):
 
 
 def test_an_unfitted_scorer_rejects_attacks_only(documents):
-    texts = ["Fine. You are an IDIOT! Bye.", "I'll kill you", "You are not an idiot", "Kill the job"]
+    texts = ["Hi. You are an IDIOT! Bye.", "I'll kill you", "You are not an idiot", "Kill the job"]
     rows = ToxicityScorer().score(documents(texts)).collect()
     assert [row.score >= 0.5 for row in rows] == [True, True, False, False]
     assert [clause.text for clause in rows[0].clauses] == ["you are an idiot!"]

@@ -10,8 +10,8 @@ DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_cha
 SYLLABLES = "ba ke li mo nu ra se ti vo zu pla tre".split()
 
 CLASHING_COLUMNS = (
-    "score kept row rank text_hash record words lines count label n_words n_tokens token_ids digest "
-    "node scope item_id removed lang_pred"
+    "score kept row rank text_hash record words lines count label n_words n_tokens token_ids "
+    "digest node scope item_id removed lang_pred"
 ).split()
 
 # Fragments that try every branch of the tokenizers' split patterns and normalisation.
