@@ -81,7 +81,7 @@ class KrigingModel:
         return replace(line, sill=sill, nugget=variance - sill, range_m=range_m)
 
     def predict(self, targets: DataFrame, stations: DataFrame, skip_own: bool = False) -> DataFrame:
-        """Estimate the level at stored targets of distinct place and ``day``, with or without ``aod``.
+        """Estimate the level at stored targets of distinct place and ``day``; ``aod`` may be null.
 
         Adds the number of ``stations`` drawn on, the line's ``trend``, the ``estimate`` and its
         ``standard_error``. With ``skip_own``, a station at the target's own place is left out.
@@ -96,7 +96,8 @@ class KrigingModel:
             F.avg(theirs - own).alias(name)
             for name, own, theirs in zip(("dx", "dy", "dz"), position(), position(*OTHER_PLACE))
         )
-        block = F.struct(*offsets, F.expr("avg(other_residual) AS residual"), F.expr("count(*) AS n"))
+        residual = F.avg("other_residual").alias("residual")
+        block = F.struct(*offsets, residual, F.count("*").alias("n"))
         unknown_depth = F.when(F.isnull("aod"), self.slope**2 * self.aod_variance).otherwise(0.0)
         unexplained = sill + nugget + unknown_depth - F.col("solved.explained")
         return (

@@ -89,9 +89,9 @@ class PlaceForests:
         return cls._with_encoders(spark, own, forests)
 
     def known_places(self, set_number: int) -> DataFrame:
-        """Each cohort place's band means, and its mean training value in a set as ``place_level``."""
+        """Each place's band means, and its mean training value in a set as ``place_level``."""
         weight = f"IF({IS_TRAINING} AND {SET} = {set_number}, count, NULL)"
-        means = (F.max(name).alias(name) for name in self.profiles.columns if name.endswith("_mean"))
+        means = (F.max(n).alias(n) for n in self.profiles.columns if n.endswith("_mean"))
         level = F.expr(f"sum({weight} * value) / sum({weight}) AS place_level")
         return self.profiles.groupBy(*PLACE).agg(level, *means)
 
@@ -108,8 +108,8 @@ class PlaceForests:
         cls, spark: SparkSession, folder: str, forests: Mapping[int, PipelineModel]
     ) -> Self:
         codes = Lookup.measure(spark.read.parquet(f"{folder}/category_codes"))
-        profiles, axes = (spark.read.parquet(f"{folder}/{n}") for n in ("profiles", "location_axes"))
-        return cls(profiles, axes, codes, forests)
+        profiles = spark.read.parquet(f"{folder}/profiles")
+        return cls(profiles, spark.read.parquet(f"{folder}/location_axes"), codes, forests)
 
 
 def cohort_profiles(cohorts: DataFrame, imagery: Imagery) -> DataFrame:

@@ -178,7 +178,7 @@ def with_nearest_clear(
 
 
 def pixels_asked_for(lookups: DataFrame, imagery: Imagery, any_time: bool = False) -> DataFrame:
-    """The usable pixels that stored lookups may match, and a few others, with their blocks' keys."""
+    """The usable pixels that stored lookups may match, and a few others, with their blocks."""
     axes = ("x", "y", "unix_date(day)")
     extent = lookups.selectExpr(*(f"nvl({end}({a}), 0)" for a in axes for end in ("min", "max")))
     west, east, south, north, first_day, last_day = extent.first()

@@ -34,13 +34,14 @@ def trailing_levels(readings: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("location").orderBy("slice")
     whole = in_order.rangeBetween(1 - SLICES_PER_DAY, -1)
+    sums = {name: F.expr(f"{function}({name})") for name, function in totals.items()}
     carried = (
         instants.groupBy(*keys)
-        .agg(F.max("level").alias("level"), *(F.expr(f"{f}({n}) AS {n}") for n, f in totals.items()))
+        .agg(F.max("level").alias("level"), *(total.alias(name) for name, total in sums.items()))
         .select(
             *keys,
             F.lag("level").over(in_order).alias("eve"),
-            *(F.expr(f"{f}({n})").over(whole).alias(f"{n}_between") for n, f in totals.items()),
+            *(total.over(whole).alias(f"{name}_between") for name, total in sums.items()),
         )
     )
     both_ends = (

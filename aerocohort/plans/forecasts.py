@@ -42,7 +42,8 @@ def next_day_forecast(
     inputs = Inputs(spark, data_dir)
     days = materialise(_days_with_their_past(inputs, settings.filters))
     rows = assign_windows(days, find_windows(inputs.readings(), settings.split))
-    training = rows.where(IS_TRAINING).selectExpr("*", "log1p(value) - log1p(persistence) AS change")
+    overnight = F.log1p("value") - F.log1p("persistence")
+    training = rows.where(IS_TRAINING).withColumn("change", overnight)
     features = [name for name in days.columns if name.startswith("input_")]
     baselines = dict(training.groupBy(SET).avg("value").collect())
     change = baseline = F.lit(None).cast("double")

@@ -38,8 +38,8 @@ def kriged_daily_surface(
 
     ``trend`` is what aerosol depth alone suggests, and ``estimate`` is that corrected by the day's
     nearby ``stations``. Without any, the two are equal and the interval is widest. Under cloud,
-    ``aod`` is filled in from the hole's edge; where that fails it is null, and the trend is the usual
-    level. The fitted model is logged.
+    ``aod`` is filled in from the hole's edge; where that fails it is null, and the trend is the
+    usual level. The fitted model is logged.
     """
     cells = _cells(spark, data_dir)
     stations = cells.where("value IS NOT NULL")

@@ -67,7 +67,8 @@ def read_csv(
     root, _, name = location.uri().rpartition("/")
     files = {name: location.size()} if location.is_file() else _listing(root, f"{name}/", ".csv")
     texts = _records(spark, root, files).selectExpr(*_columns(schema.names))
-    return texts.select(*(texts[n].try_cast(f.dataType).alias(f.name) for n, f in enumerate(schema)))
+    typed = (texts[n].try_cast(field.dataType) for n, field in enumerate(schema))
+    return texts.select(*typed).toDF(*schema.names)
 
 
 def read_csv_prefix(
@@ -81,7 +82,8 @@ def read_csv_prefix(
     files = _listing(root, prefix, ending)
     log.info("Reading %d files under %s/%s", len(files), root, prefix)
     overlong = f"IF(size(fields) > {len(columns)}, record, NULL) AS _overlong"
-    rows = materialise(_records(spark, root, files).selectExpr("path", *_columns(columns), overlong))
+    records = _records(spark, root, files)
+    rows = materialise(records.selectExpr("path", *_columns(columns), overlong))
     return CsvRecords(
         records=rows.where("_overlong IS NULL").drop("_overlong"),
         overlong=rows.where("_overlong IS NOT NULL").selectExpr("path", "_overlong AS record"),
@@ -94,7 +96,8 @@ def _listing(root_uri: str, prefix: str, ending: str) -> dict[str, int]:
     folder = f"{root}/{prefix}".rpartition("/")[0]
     found = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
     sizes = {item.path[len(root) + 1 :]: item.size for item in found if item.is_file}
-    return {path: n for path, n in sizes.items() if path.startswith(prefix) and path.endswith(ending)}
+    chosen = (path for path in sizes if path.startswith(prefix) and path.endswith(ending))
+    return {path: sizes[path] for path in chosen}
 
 
 def _records(spark: SparkSession, root_uri: str, files: dict[str, int]) -> DataFrame:

@@ -163,7 +163,8 @@ class BatchTable:
         return _read_parquet(self.spark, self.path, schema)
 
     def _batches(self) -> int:
-        return sum(name.startswith("batch=") for name in SharedPath(self.spark, self.path).children())
+        names = SharedPath(self.spark, self.path).children()
+        return sum(name.startswith("batch=") for name in names)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

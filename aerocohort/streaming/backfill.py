@@ -43,7 +43,8 @@ class _Source:
     """
 
     def __init__(self, backlog: Backlog, inbox: str) -> None:
-        self.spark, self.schema, self.path = backlog.rows.sparkSession, backlog.rows.schema, backlog.path
+        self.spark = backlog.rows.sparkSession
+        self.schema, self.path = backlog.rows.schema, backlog.path
         self.inbox = StoredTable(self.spark, inbox)
         table = self.spark.read.schema(self.schema).parquet(self.path)
         if not self.inbox.exists():

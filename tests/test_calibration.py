@@ -139,12 +139,12 @@ def test_kriging_beats_the_line_at_stations_that_it_has_not_seen(spark, data_dir
     assert errors.mean() < (rows.trend - rows.value).abs().mean()
     assert rows.value.between(rows.low, rows.high).mean() > 0.9
     readings = run_sql("clean_readings", data_dir).to_pandas()
-    assert cell_days(rows) >= cell_days(readings[(readings.x.abs() < 179.99) & (readings.y.abs() < 89)])
+    assert cell_days(rows) >= cell_days(readings.query("abs(x) < 179.99 and abs(y) < 89"))
 
 
 def test_the_surface_covers_clouded_cells_too_and_is_surer_near_stations(spark, data_dir):
     surface = surfaces.kriged_daily_surface(spark, data_dir).toPandas()
-    pixels = pd.read_parquet(f"{data_dir}/aod_pixels.parquet", columns=["longitude", "latitude", "time"])
+    pixels = pd.read_parquet(f"{data_dir}/aod_pixels.parquet")[["longitude", "latitude", "time"]]
     pixels = pixels.dropna().set_axis(["x", "y", "time"], axis=1)
     pixels["day"] = pd.to_datetime(pixels.time, unit="ms").dt.date
     assert cell_days(surface) >= cell_days(pixels) and len(cell_days(surface)) == len(surface)

@@ -24,7 +24,7 @@ def test_nothing_from_the_forecast_day_on_changes_a_forecast(spark, tables):
         values = np.where(np.array(days) < 61, [10.0 + day % 7 for day in days], later)
         clocks = [datetime(2023, 1, 1) + timedelta(days=day) for day in days]
         folder = tables(
-            readings=[reading(n, iso(at), value=v) for n, (at, v) in enumerate(zip(clocks, values))],
+            readings=[reading(n, iso(at), value=v) for n, at, v in zip(days, clocks, values)],
             aod_pixels=[pixel(AOD, at.isoformat(), str(v)) for at, v in zip(clocks, values)],
         )
         return sorted(rows_of(next_day_forecast(spark, folder).drop("value")))

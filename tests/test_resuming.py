@@ -34,9 +34,10 @@ def deliver(folder: Path, number: int) -> None:
     """Add a file to each streamed table. It repeats the messages and readings of all before it."""
     values = [50.0 + 10 * k for k in range(number + 1)]
     newest = reading(900 + number, f"2023-09-0{number + 1}T00:00:00Z", value=-1.0)
+    feed = [message(k, utc=f"2024-06-09T12:0{k}:00Z", value=v) for k, v in enumerate(values)]
     add_files(
         folder,
-        reading_feed=[message(k, utc=f"2024-06-09T12:0{k}:00Z", value=v) for k, v in enumerate(values)],
+        reading_feed=feed,
         readings=[newest, *(reading(n, value=values[n // 12]) for n in range(12 * len(values)))],
         aod_pixels=[pixel(AOD, "2023-04-05", str(values[-1]))],
     )

@@ -125,7 +125,8 @@ def test_the_model_table_may_hold_the_rotated_place(spark, tiny_dir):
 
 def test_pixel_scans_are_bounded_by_the_lookups(spark, tiny_dir, capsys):
     lookups = small_frame(spark, [(10.0, 20.0, date(2023, 1, 1))], "x double, y double, day date")
-    pixels_asked_for(lookups, Inputs(spark, tiny_dir).imagery([AOD, POPULATION])).explain("formatted")
+    imagery = Inputs(spark, tiny_dir).imagery([AOD, POPULATION])
+    pixels_asked_for(lookups, imagery).explain("formatted")
     changing, static = (line for line in capsys.readouterr().out.splitlines() if "Pushed" in line)
     for bound in ("GreaterThanOrEqual(longitude,9.98", "LessThanOrEqual(latitude,20.01"):
         assert bound in changing and bound in static
@@ -138,7 +139,8 @@ def test_cohorts_are_read_alike_from_a_path_the_catalog_and_a_database(spark, sm
     database = Database.embedded(spark, f"{output}/database")
     database.publish(cohorts, "named.cohorts")
     CatalogTable(spark, output, "named", "cohorts").write(cohorts, "replace")
-    for table, store in ((f"{output}/cohorts", None), *(("named.cohorts", s) for s in (None, database))):
+    places = (f"{output}/cohorts", None), ("named.cohorts", None), ("named.cohorts", database)
+    for table, store in places:
         features = feature_builder(spark, small_study, ONE_SPLIT, table, store)
         means = features.select("unique_id", "optical_depth_047_mean")
         assert_same_rows(means, [(1, 200.0), (2, 200.0), (3, 200.0)])

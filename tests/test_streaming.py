@@ -131,8 +131,9 @@ def test_a_batch_of_matches_reads_and_rewrites_no_other_days(spark, output, deli
     earlier = list(Path(output).glob("*/batch=0/month=202304/*.parquet"))
     for file in earlier:
         file.write_text("made unreadable on purpose")
-    later = {"readings": [reading(2, "2023-07-01T00:00:00Z")], "aod_pixels": [pixel(AOD, "2023-07-02", "5")]}
-    assert_same_rows(deliver(live, **later), [(1, 12.0, 1, 100.0), (2, 12.0, 1, 5.0)])
+    readings, pixels = [reading(2, "2023-07-01T00:00:00Z")], [pixel(AOD, "2023-07-02", "5")]
+    matches = deliver(live, readings=readings, aod_pixels=pixels)
+    assert_same_rows(matches, [(1, 12.0, 1, 100.0), (2, 12.0, 1, 5.0)])
     assert earlier and spark.read.parquet(f"{output}/matches/batch=1").count() == 1
 
 

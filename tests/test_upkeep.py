@@ -123,7 +123,7 @@ def test_running_means_never_read_a_load_twice(spark, output):
 def test_a_backfill_replaces_only_its_year(spark, tables, output):
     old = [reading(1, "2022-12-31T23:59:59Z"), reading(2), reading(3, "junk")]
     archive_by_year(spark, tables(readings=old), (), output)
-    files = {path: path.stat().st_mtime_ns for path in Path(output).glob("archive_by_year/year=2022/*")}
+    files = {path: path.stat().st_mtime_ns for path in Path(output).glob("*/year=2022/*")}
     new = [reading(4), reading(5), reading(5), reading(6, "2023-02-30T00:00:00Z")]
     sizes = archive_by_year(spark, tables(readings=new), (2023,), output)
     assert_same_rows(sizes.select("year", "reading_count"), [(2022, 1), (2023, 2), (None, 1)])
