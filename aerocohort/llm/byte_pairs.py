@@ -11,11 +11,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerocohort.llm.corpus import per_row
+from aerocohort.llm.corpus import per_row, with_results
 from aerocohort.llm.kernels.arrays import SLICE_BYTES
 from aerocohort.llm.kernels.merges import BytePairCoder
 from aerocohort.llm.vocabularies import read_ranks
 
+# The larger a slice is, the more often each of its distinct pieces occurs.
+_SLICE_BYTES = 2 * SLICE_BYTES
+
 
 class BytePairTokenizer:
     """Encodes and decodes by the ranks in a ``.tiktoken`` file, without special tokens."""
@@ -30,8 +33,7 @@ class BytePairTokenizer:
         Other columns pass through as they are, except that an earlier ``token_ids`` is replaced.
         An empty table stays empty.
         """
-        # The larger a slice is, the more often each of its distinct pieces occurs.
-        ids = per_row(self._coder.encode, "array<int>", slice_bytes=4 * SLICE_BYTES)
+        ids = per_row(self._coder.encode, "array<int>", slice_bytes=_SLICE_BYTES)
         return docs.withColumn("token_ids", ids)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -41,3 +43,8 @@ class BytePairTokenizer:
         """
         ids = F.col("token_ids").try_cast("array<int>")
         return encoded.withColumn("decoded", per_row(self._coder.decode, "binary", ids))
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Do :meth:`encode` and then :meth:`decode`, with one Python worker per task, not two."""
+        columns = "token_ids array<int>, decoded binary"
+        return with_results(docs, self._coder.round_trip, columns, _SLICE_BYTES)

@@ -69,6 +69,10 @@ def slice_by_slice(
     """Bound the memory of a routine that gives one value per row, whatever the size of a batch."""
 
     def by_slice(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([routine(column[rows]) for rows in text_slices(column, limit)])
+        results = pa.concat_arrays([routine(column[rows]) for rows in text_slices(column, limit)])
+        # Workers outlive their tasks, and would otherwise sit on the scratch memory of the largest.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return results
 
     return by_slice

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aerocohort.llm.kernels.arrays import lists, offsets_of, slices
+from aerocohort.llm.kernels.arrays import lists, offsets_of, records, slices
 from aerocohort.llm.kernels.hashing import MISSING, HashTable
 from aerocohort.llm.kernels.texts import LETTER, NUMBER, SPACE, Spans, Texts
 
@@ -83,6 +83,11 @@ class BytePairCoder:
         joined = pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
         return pc.if_else(column.is_valid(), joined, None)
 
+    def round_trip(self, column: pa.Array) -> pa.StructArray:
+        """The token ids of each text, and the bytes that decoding those gives."""
+        ids = self.encode(column)
+        return records(token_ids=ids, decoded=self.decode(ids))
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Each piece's tokens take the places of its first bytes; its other places fall empty."""
         data, offsets = Texts.of(pieces)

@@ -80,7 +80,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str, length: int = 400) ->
 def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest both its ids and its decoded bytes."""
     tokenizer = BytePairTokenizer(vocabulary_file(BYTE_RANKS, tokenizer_dir))
-    return tokenizer.decode(tokenizer.encode(Corpus(spark, data_dir).documents())).selectExpr(
+    return tokenizer.round_trip(Corpus(spark, data_dir).documents()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
