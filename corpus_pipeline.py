@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, and whether decoding them gives back its text."""
     tokenizer = BytePairTokenizer(vocabulary_file(BYTE_RANKS))
-    return tokenizer.decode(tokenizer.encode(docs)).selectExpr(
+    return tokenizer.round_trip(docs).selectExpr(
         "doc_id",
         "lang",
         "source",
