@@ -7,7 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aerocohort.llm.kernels.arrays import equal_runs, lists, members, records, slices, sums
+from aerocohort.llm.kernels.arrays import (
+    equal_runs,
+    lists,
+    members,
+    offsets_of,
+    records,
+    slices,
+    sums,
+)
 from aerocohort.llm.kernels.hashing import MISSING, HashTable
 from aerocohort.llm.kernels.texts import LETTER, MARK, Texts
 
@@ -16,6 +24,9 @@ UNDETERMINED = "und"
 # A lattice holds about so many sums at most: one for each byte and language.
 LATTICE_CELLS = 2**19
 
+# A longer run of letters is read as several words, so that it too fits into lattices.
+WORD_BYTES = 4096
+
 
 class Lattice(NamedTuple):
     """A node before and after each byte of some words, and an edge wherever a piece fits.
@@ -140,5 +151,8 @@ def spaced_words(column: pa.Array) -> pa.ListArray:
     """The runs of letters in each text, in lower case and after a space, as pieces expect them."""
     texts = Texts.of(pc.utf8_lower(column))
     spans = texts.runs((texts.kinds() & (LETTER | MARK)) != 0)
-    words = texts.cut(spans.starts, spans.ends).cast(pa.binary())
-    return lists(pc.binary_join_element_wise(b" ", words, b""), spans.offsets)
+    parts = (spans.ends - spans.starts - 1) // WORD_BYTES + 1
+    runs, steps = members(parts)
+    starts = spans.starts[runs] + steps * WORD_BYTES
+    words = texts.cut(starts, np.minimum(starts + WORD_BYTES, spans.ends[runs])).cast(pa.binary())
+    return lists(pc.binary_join_element_wise(b" ", words, b""), offsets_of(parts)[spans.offsets])

@@ -100,7 +100,9 @@ class Anchoring(NamedTuple):
         """A hash of each distinct lead, how often it occurs, and its first piece's number."""
         texts = Texts.of(column)
         spans, anchors = self._anchored(texts)
-        hashes = texts.hashes(anchors, anchors + self.lead).view(np.int64)
+        # In a run of one character every byte is an anchor, so the leads are hashed in parts.
+        parts = np.array_split(anchors, len(anchors) // _POSITIONS_AT_ONCE + 1)
+        hashes = np.concatenate([texts.hashes(at, at + self.lead) for at in parts]).view(np.int64)
         _, firsts, copies = np.unique(hashes, return_index=True, return_counts=True)
         firsts, copies = np.sort(firsts), copies[np.argsort(firsts)]
         sizes = np.diff(spans.offsets)
