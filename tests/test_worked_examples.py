@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from aerocohort.plans import calibration, cohort_reports, imagery, transfers
-from aerocohort.settings import AOD, DEFAULTS
+from aerocohort.plans import calibration, cohort_reports, imagery, stations, surroundings, transfers
+from aerocohort.settings import AOD, DEFAULTS, POPULATION
 from tests.builders import centre, iso, pixel, reading
 from tests.comparison import assert_same_rows
 
@@ -101,6 +101,26 @@ def test_a_sensor_that_reads_double_is_halved(spark, tables):
     assert_same_rows(rows.select("x", "shared_hours", "slope", "intercept"), [(10.001, 12, 0.5, 1)])
 
 
+def test_every_day_of_a_year_weighs_the_same(spark, tables):
+    readings = [reading(1, value=10.0), reading(2, value=30.0)]
+    readings.append(reading(3, "2023-04-06T00:00:00Z", value=50.0))
+    rows = stations.annual_station_statistics(spark, tables(readings=readings))
+    assert_same_rows(rows, [("Mill", 2023, 2, 2 / 365, 35.0, 50.0, 1)])
+
+
+def test_people_are_exposed_to_the_level_of_their_nearest_station(spark, tables):
+    sizes = {100: "300", 103: "100", 500: "9000"}
+    folder = tables(
+        readings=[reading(1, value=10.0, **HERE), reading(2, value=50.0, **BESIDE)],
+        population_pixels=[
+            pixel(POPULATION, "2020-01-01", size, **centre(POPULATION, x, 100))
+            for x, size in sizes.items()
+        ],
+    )
+    rows = surroundings.population_weighted_exposure(spark, folder)
+    assert_same_rows(rows, [(2023, "[XA]", 2, 400.0, 20.0)])
+
+
 def test_equal_records_in_csv_files_are_one_reading(spark, tmp_path, output):
     def record(day: str) -> str:
         return f'"{{utc={day}T00:00:00Z, local=}}",pm25,"a\r\nb",7,,,,"{{latitude=2, longitude=1}}"'
