@@ -58,7 +58,7 @@ class Archive:
     def open(self, readings: DataFrame) -> None:
         """Store the raw readings, unless the archive is there already."""
         if not self.table.exists():
-            self.table.replace(_by_month(opening_archive(readings)).hint("rebalance", "month"))
+            self.table.replace(_by_month(opening_archive(readings)))
 
     def merge(self, messages: DataFrame) -> None:
         """Apply a load of feed messages. Loads may repeat or come in any order."""
@@ -289,7 +289,9 @@ def archive_by_year(
 
 
 def _by_month(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("month", month_number(written_day(F.col("date.utc"))))
+    """Add the ``month``, and deal the rows so that each task writes to few of them."""
+    month = month_number(written_day(F.col("date.utc")))
+    return readings.withColumn("month", month).hint("rebalance", "month")
 
 
 def _loads(messages: DataFrame, ends: Sequence[date]) -> list[DataFrame]:
