@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocohort.operators.joins import Lookup, balanced_join
-from aerocohort.sources.workspace import materialise
+from aerocohort.sources.workspace import materialise, releases_scratch
 
 
+@releases_scratch
 def relative_gains(readings: DataFrame, area: Sequence[str], iterations: int) -> DataFrame:
     """Fit ``value`` ≈ the location's gain × the area's level to distinct, positive readings.
 

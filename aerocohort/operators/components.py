@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from aerocohort.kernels.components import label_nodes
 from aerocohort.operators.joins import balanced_join
-from aerocohort.sources.workspace import materialise
+from aerocohort.sources.workspace import materialise, releases_scratch
 
 # A task holds about so many links, which take some 30 MB while it labels them.
 LINKS_PER_TASK = 250_000
 
 
+@releases_scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """Name the ``component`` of every ``node`` in a stored table of ``node`` and ``other_node``.
 

@@ -9,7 +9,7 @@ from aerocohort.functions.geo import EARTH_RADIUS_M, position
 from aerocohort.operators.components import connected_components
 from aerocohort.operators.joins import balanced_join
 from aerocohort.operators.proximity import as_other, nearest, within
-from aerocohort.sources.workspace import materialise
+from aerocohort.sources.workspace import materialise, releases_scratch
 
 _LINK = ("node", "other_node")
 _BITS_PER_AXIS = 21
@@ -68,6 +68,7 @@ def _gap_to_cube(number: str, side: float) -> Column:
     return F.sqrt(sum(squares))
 
 
+@releases_scratch
 def _links(points: DataFrame, cubes: DataFrame, link_m: float) -> DataFrame:
     """The pairs of cubes with a link between any of their places.
 

@@ -37,6 +37,10 @@ class SharedPath:
         if self._system.exists(target) or not self._system.rename(self._path, target):
             raise OSError(f"Could not rename {self.uri()} to {path}")
 
+    def remove(self) -> None:
+        """Delete the folder with all in it. Only for folders that this run has made itself."""
+        self._system.delete(self._path, True)
+
     def uri(self) -> str:
         """The path with its scheme and authority, not percent-encoded."""
         return self._system.makeQualified(self._path).toString()

@@ -3,15 +3,25 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aerocohort.sources.files import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
+# The scratch tables of the innermost step that will release them, by their folders.
+_scratch: ContextVar[dict[str, DataFrame]] = ContextVar("scratch")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -50,7 +60,36 @@ def materialise(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _scratch.get({})[folder] = table
+    return table
+
+
+def releases_scratch(step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a step delete the tables that it materialised, except the one that it returns.
+
+    That one is read from its own files, so it needs none of the others, even after the loss of an
+    executor. Tables that were given to the step, or written by other threads, are left alone.
+    """
+
+    @wraps(step)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        made: dict[str, DataFrame] = {}
+        outer = _scratch.set(made)
+        try:
+            result = step(*args, **kwargs)
+        finally:
+            _scratch.reset(outer)
+        if not any(table is result for table in made.values()):
+            raise ValueError(f"{step.__name__} must return a table that it materialised")
+        for folder, table in made.items():
+            if table is result:
+                _scratch.get({})[folder] = table
+            else:
+                SharedPath(table.sparkSession, folder).remove()
+        return result
+
+    return run
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
