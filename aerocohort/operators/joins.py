@@ -172,11 +172,13 @@ def _salt(
     hot = F.broadcast(_with_parts(spark.createDataFrame(counts), keys, per_task, 4 * tasks))
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # A hash of the row, unlike a random number, is the same when a lost task runs again.
+        # A hash of the row and its partition, unlike a random number, is the same when a lost task
+        # runs again. The partition parts copies of one row, which a hash of the row alone wouldn't.
+        origin = F.xxhash64(F.spark_partition_id(), *rows.columns)
         # The fixed partition count keeps Spark from merging tasks that are small but slow.
         return (
             rows.join(hot, list(keys), "left")
-            .withColumn(f"_{own}_salt", F.pmod(F.xxhash64(*rows.columns), _parts(own)))
+            .withColumn(f"_{own}_salt", F.pmod(origin, _parts(own)))
             .withColumn(f"_{other}_salt", F.explode(F.sequence(F.lit(0), _parts(other) - 1)))
             .drop("_left_parts", "_right_parts")
             .repartition(tasks, *keys, *_SALTS)

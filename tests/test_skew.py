@@ -9,8 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aerocohort.models.gains import relative_gains
+from aerocohort.operators import joins
 from aerocohort.operators.joins import Lookup, balanced_join, many_to_many_join, prefilter
 from aerocohort.operators.ordered import quantile, ranked_values, value_runs
+from aerocohort.operators.sites import group_into_sites
 from aerocohort.sources.workspace import small_frame
 from tests.comparison import assert_same_rows, rows_of
 
@@ -70,6 +73,47 @@ def test_a_hot_key_is_joined_whole_and_shared_among_tasks(spark, how):
     assert_whole_and_shared(balanced_join(left, right, ["key"], how), left.join(right, "key", how))
 
 
+@pytest.mark.parametrize(("how", "key"), [("inner", 0), ("left_anti", 1)])
+def test_copies_of_one_row_are_shared_among_tasks(spark, how, key):
+    left = spark.range(6400, numPartitions=64).selectExpr("id DIV 6400 AS key", "'copy' AS text")
+    right = small_frame(spark, [(key,)], "key bigint")
+    assert_whole_and_shared(balanced_join(left, right, ["key"], how), left.join(right, "key", how))
+
+
+@pytest.fixture
+def busiest_shares(monkeypatch):
+    """By leading key, the largest share that one task had of any join with 1,000 rows or more."""
+    shares, join = {}, joins.shuffle_join
+
+    def watched(left, right, keys, how="inner"):
+        joined = join(left, right, keys, how)
+        tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+        if tasks.total() >= 1000:
+            shares[keys[0]] = max(shares.get(keys[0], 0), max(tasks.values()) / tasks.total())
+        return joined
+
+    monkeypatch.setattr(joins, "shuffle_join", watched)
+    return shares
+
+
+def test_gains_share_a_hot_station_and_a_hot_area_among_tasks(spark, busiest_shares):
+    observed = [("roaming", area) for area in range(1001)]
+    observed += [(f"fixed {n}", area) for n in range(1, 1001) for area in (0, n)]
+    rows = [(number, *pair, 10.0) for number, pair in enumerate(observed)]
+    readings = small_frame(spark, rows, "unique_id bigint, location string, cell int, value double")
+    gains = relative_gains(readings, ["cell"], iterations=1)
+    expected = [("roaming", 1.0, 1001, 1001), *((f"fixed {n}", 1.0, 2, 2) for n in range(1, 1001))]
+    assert_same_rows(gains, expected)
+    assert max(busiest_shares[key] for key in ("cell", "location", "area")) < 1 / 3
+
+
+def test_a_giant_site_is_shared_among_tasks(spark, busiest_shares):
+    rows = [(10 + n * 1e-7, 50.0, 2) for n in range(2000)]
+    sites = group_into_sites(small_frame(spark, rows, "x double, y double, count bigint"), 100)
+    assert_same_rows(sites, [(x, y, 10.0, 50.0, 2000, 4000) for x, y, _ in rows])
+    assert busiest_shares["site"] < 1 / 2
+
+
 @pytest.mark.parametrize(("lefts", "rights"), [(300, 30), (0, 3000), (3000, 0)])
 def test_a_key_may_be_hot_on_either_side_or_both(spark, lefts, rights):
     def side(hot_rows, name):
