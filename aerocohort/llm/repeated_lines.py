@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 
 from aerocohort.llm.corpus import KEY, key_columns, keyed, store
 from aerocohort.operators.joins import balanced_join, shuffle_join
+from aerocohort.sources.workspace import releases_scratch
 
-_HAS_WORD = r"RLIKE r'[^\x20\x09-\x0D]'"
+# Trimming stops at the first character of a word, whereas a pattern would decode the whole text.
+_HAS_WORD = r"trim(LEADING ' \t\n\u000B\u000C\r' FROM {}) != ''"
 
 # The lines with a word. Two unrelated hashes make a mix-up unlikely even among 10^12 lines.
 _LINES = f"""
     filter(
-        transform(split(string(text), '\\n'), (line, number) -> IF(line {_HAS_WORD}, named_struct(
-            'number', number, 'hash', xxhash64(line), 'check', hash(line), 'chars', length(line)
-        ), NULL)),
+        transform(split(string(text), '\\n'), (line, number) -> IF(
+            {_HAS_WORD.format("line")},
+            named_struct(
+                'number', number, 'hash', xxhash64(line), 'check', hash(line), 'chars', length(line)
+            ),
+            NULL
+        )),
         line -> line IS NOT NULL
     )
 """
@@ -51,9 +57,10 @@ class LineDedup:
         are one document and get the same result. Other columns are ignored. An empty table gives
         an empty result.
         """
+        breaks = "octet_length(row.text) - octet_length(replace(row.text, '\\n'))"
         return self._edited(docs).selectExpr(
             "row.doc_id",
-            "bigint(nvl(array_size(lines), 0)) AS n_lines",
+            f"bigint(nvl({breaks} + 1, 0)) AS n_lines",
             "bigint(size(removed_lines)) AS n_removed",
             "removed_lines",
             "text",
@@ -68,23 +75,24 @@ class LineDedup:
         row = F.col("row").withField("text", F.col("text"))
         if "n_chars" in docs.columns:
             row = row.withField("n_chars", F.expr(f"IF({changed}, length(text), row.n_chars)"))
-        left = self._edited(docs).where(f"NOT {changed} OR text {_HAS_WORD}")
+        left = self._edited(docs).where(f"NOT {changed} OR {_HAS_WORD.format('text')}")
         return left.select(row.alias("row")).select("row.*")
 
     def _edited(self, docs: DataFrame) -> DataFrame:
         staying = "array_except(sequence(0, size(lines) - 1), removed)"
         shortened = f"array_join(transform({staying}, number -> lines[number]), '\\n')"
+        lines = "IF(removed IS NULL, NULL, split(string(row.text), '\\n')) AS lines"
         return (
-            shuffle_join(keyed(docs), store(self._removed_lines(docs)), KEY, "left")
-            .selectExpr("row", "removed", "split(string(row.text), '\\n') AS lines")
+            shuffle_join(keyed(docs), self._removed_lines(docs), KEY, "left")
+            .selectExpr("row", "removed", lines)
             .selectExpr(
                 "row",
-                "lines",
                 "nvl(removed, array()) AS removed_lines",
                 f"IF(removed IS NULL, row.text, {shortened}) AS text",
             )
         )
 
+    @releases_scratch
     def _removed_lines(self, docs: DataFrame) -> DataFrame:
         """The numbers of the ``removed`` lines, for each document that has some."""
         positions = store(self._fingerprints(docs))
@@ -92,7 +100,7 @@ class LineDedup:
         runs = store(self._extended(balanced_join(positions, repeated, ["fingerprint"])))
         place = F.struct(*KEY, "first_line")
         earliest = runs.groupBy(*_RUN).agg(F.min(place).alias("earliest"))
-        return (
+        return store(
             balanced_join(runs, earliest, _RUN)
             .where(place > F.col("earliest"))
             .select(*KEY, F.explode(F.sequence("first_line", "last_line")).alias("number"))

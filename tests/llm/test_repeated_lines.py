@@ -43,6 +43,13 @@ def test_a_run_in_most_documents_stays_in_the_first(documents, as_if_large):
         assert row[1:] == (7, 4, [1, 2, 3, 4], f"head {row.doc_id}\nbody {row.doc_id}\nhome")
 
 
+def test_only_ascii_white_space_makes_a_line_blank(documents):
+    texts = [" \t\x0b\x0c\r", "\xa0", "\x1c", "\tu", "0", "B"] * 2 + [None, "", "\n", "é\n\nz"]
+    found = LineDedup(min_lines=1).report(documents(texts)).orderBy("doc_id").collect()
+    assert [row.doc_id for row in found if row.n_removed] == [7, 8, 9, 10, 11]
+    assert [row.n_lines for row in found[-5:]] == [1, 0, 1, 2, 3]
+
+
 def test_the_job_equals_brute_force(spark, tiny_dir):
     texts = [doc.text for doc in Corpus(spark, tiny_dir).documents().orderBy("doc_id").collect()]
     found = [row.text for row in queries.line_dedup(spark, tiny_dir).orderBy("doc_id").collect()]
