@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from aerocohort.session import build_session
+from aerocohort.sources.workspace import new_folder
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -59,6 +60,14 @@ def output(tmp_path: Path) -> str:
     return str(tmp_path / "output folder")
 
 
+@pytest.fixture
+def count_scratch(spark: SparkSession) -> Callable[[], int]:
+    """Counts the scratch tables that the test has written and that are still there."""
+    root = Path(new_folder(spark, "scratch").removeprefix("file:")).parent
+    earlier = set(root.glob("scratch-*"))
+    return lambda: len(set(root.glob("scratch-*")) - earlier)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: many slices, no broadcasts, hot keys."""

@@ -1,41 +1,31 @@
 """Scratch tables go once their step is done, and nothing else does."""
 
-from pathlib import Path
-
 import pytest
 
-from aerocohort.sources.workspace import materialise, new_folder, releases_scratch
+from aerocohort.sources.workspace import materialise, releases_scratch
 from tests.comparison import assert_same_rows
 
 
-@pytest.fixture
-def count_tables(spark):
-    """Counts the scratch tables that the test has written and that are still there."""
-    root = Path(new_folder(spark, "scratch").removeprefix("file:")).parent
-    earlier = set(root.glob("scratch-*"))
-    return lambda: len(set(root.glob("scratch-*")) - earlier)
-
-
 @releases_scratch
 def add_two(numbers):
     halfway = materialise(numbers.selectExpr("id + 1 AS id"))
     return materialise(halfway.selectExpr("id + 1 AS id"))
 
 
-def test_a_step_leaves_its_input_and_its_result(spark, count_tables):
+def test_a_step_leaves_its_input_and_its_result(spark, count_scratch):
     given = materialise(spark.range(2))
     result = add_two(given)
-    assert count_tables() == 2
+    assert count_scratch() == 2
     assert_same_rows(given.union(result), [(0,), (1,), (2,), (3,)])
 
 
-def test_an_outer_step_releases_the_results_of_inner_ones(spark, count_tables):
+def test_an_outer_step_releases_the_results_of_inner_ones(spark, count_scratch):
     result = releases_scratch(lambda: add_two(add_two(spark.range(1))))()
-    assert count_tables() == 1
+    assert count_scratch() == 1
     assert_same_rows(result, [(4,)])
 
 
-def test_nothing_goes_if_the_result_may_still_read_it(spark, count_tables):
+def test_nothing_goes_if_the_result_may_still_read_it(spark, count_scratch):
     with pytest.raises(ValueError, match="must return a table that it materialised"):
         releases_scratch(lambda: materialise(spark.range(1)).distinct())()
-    assert count_tables() == 1
+    assert count_scratch() == 1
