@@ -20,6 +20,7 @@ from aerocohort.llm.corpus import KEY, key_columns, keyed, per_row, store, with_
 from aerocohort.llm.kernels.minhash import CirculantMinHash, link_block, shingle_lists
 from aerocohort.operators.components import connected_components
 from aerocohort.operators.joins import Lookup, balanced_join, shuffle_join
+from aerocohort.sources.workspace import releases_scratch
 
 # What a set weighs in a block besides its shingles. This bounds the number of tiny sets in one.
 SET_OVERHEAD = 100
@@ -73,7 +74,18 @@ class NearDuplicates:
             .agg(F.min(itself).alias("first"), F.first("buckets").alias("buckets"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        circles = store(self._circles(nodes))
+        placed = self._placed(nodes, texts)
+        keepers = placed.groupBy("component").agg(F.min("first").alias("keeper"))
+        by_digest = balanced_join(placed, keepers, ["component"]).select("digest", "keeper")
+        keeper = F.coalesce("keeper", itself)
+        return balanced_join(summaries.drop("buckets"), by_digest, ["digest"], "left").withColumns(
+            {"component_id": keeper["doc_id"], "kept": keeper == itself}
+        )
+
+    @releases_scratch
+    def _placed(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``digest``, ``first`` document and ``component`` of every node."""
+        circles = self._circles(nodes)
         wanted = nodes.join(circles, "node", "left_semi").select("node", "first.*").drop("doc_id")
         shingles = per_row(partial(shingle_lists, self.words), "array<bigint>")
         sets = store(
@@ -81,18 +93,13 @@ class NearDuplicates:
             .dropDuplicates(KEY)
             .select("node", shingles.alias("shingles"))
         )
-        placed = store(
+        return store(
             nodes.join(self._components(circles, sets), "node", "left").selectExpr(
                 "digest", "first", "nvl(component, node) AS component"
             )
         )
-        keepers = placed.groupBy("component").agg(F.min("first").alias("keeper"))
-        by_digest = balanced_join(placed, keepers, ["component"]).select("digest", "keeper")
-        keeper = F.coalesce("keeper", itself)
-        return balanced_join(summaries.drop("buckets"), by_digest, ["digest"], "left").withColumns(
-            {"component_id": keeper["doc_id"], "kept": keeper == itself}
-        )
 
+    @releases_scratch
     def _circles(self, nodes: DataFrame) -> DataFrame:
         """Each ``node`` of each ``leader``'s circle, with its ``n_shingles``."""
         postings = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
@@ -105,7 +112,7 @@ class NearDuplicates:
         )
         leaders = ranked.groupBy("bucket").agg(F.expr("max(struct(company, node)).node AS leader"))
         led = balanced_join(ranked, leaders, ["bucket"])
-        return led.select("leader", "node", "n_shingles").distinct()
+        return store(led.select("leader", "node", "n_shingles").distinct())
 
     def _components(self, circles: DataFrame, sets: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
