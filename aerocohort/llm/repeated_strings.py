@@ -21,6 +21,7 @@ from aerocohort.llm.corpus import KEY, key_columns, per_row, store
 from aerocohort.llm.kernels.suffixes import Anchoring, cut_out
 from aerocohort.operators.joins import shuffle_join
 from aerocohort.session import shuffle_partitions
+from aerocohort.sources.workspace import releases_scratch
 
 _LEADS = "array<struct<lead bigint, copies bigint, piece bigint, pieces bigint>>"
 _RANGES = (
@@ -46,11 +47,7 @@ def remove_repeated_strings(
     """
     content = F.expr("binary(nvl(string(text), '')) AS text")
     texts = docs.select(*key_columns(), "doc_id", content)
-    ranges = store(
-        _repeated_ranges(texts.drop("doc_id"), Anchoring.widest(length), bucket_bytes)
-        .groupBy("document.rank", "document.text_hash")
-        .agg(F.expr("sort_array(collect_set(array(start, end))) AS ranges"))
-    )
+    ranges = _repeated_ranges(texts.drop("doc_id"), Anchoring.widest(length), bucket_bytes)
     remains = F.arrow_udf(cut_out, _REMAINS).asNondeterministic()("text", "ranges")
     return (
         shuffle_join(texts, ranges, KEY, "left")
@@ -59,8 +56,9 @@ def remove_repeated_strings(
     )
 
 
+@releases_scratch
 def _repeated_ranges(texts: DataFrame, anchoring: Anchoring, bucket_bytes: int) -> DataFrame:
-    """Ranges, some overlapping, whose union is what has to go."""
+    """The ``ranges`` that have to go, some overlapping, for each document that has any."""
     found = [store(_pieces(texts, anchoring))]
     while True:
         found.append(store(_sorted(found[-1].where("anchor IS NOT NULL"), anchoring, bucket_bytes)))
@@ -75,7 +73,11 @@ def _repeated_ranges(texts: DataFrame, anchoring: Anchoring, bucket_bytes: int)
         .where("buckets > 1")
     )
     parts = [across_boundaries, *(rows.where("anchor IS NULL") for rows in found)]
-    return reduce(DataFrame.union, (part.select("document", "start", "end") for part in parts))
+    return store(
+        reduce(DataFrame.union, (part.select("document", "start", "end") for part in parts))
+        .groupBy("document.rank", "document.text_hash")
+        .agg(F.expr("sort_array(collect_set(array(start, end))) AS ranges"))
+    )
 
 
 def _pieces(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
