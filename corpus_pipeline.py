@@ -9,6 +9,8 @@ pass through. Texts of any length are read whole. Repeated rows are one document
 stage keeps one row. Among copies, the least id wins. An empty table stays empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerocohort.llm.byte_pairs import BytePairTokenizer
@@ -18,6 +20,7 @@ from aerocohort.llm.near_duplicates import NearDuplicates
 from aerocohort.llm.repeated_lines import LineDedup
 from aerocohort.llm.toxicity import ToxicityScorer
 from aerocohort.llm.vocabularies import BYTE_RANKS, vocabulary_file
+from aerocohort.sources.workspace import releases_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +67,17 @@ STAGES = [
 ]
 
 
+@releases_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, and return the last one's result."""
+    """Take the folder's documents through all stages. Only the last one's result stays on disk."""
     docs = Corpus(spark, sf_dir).documents()
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = _run_stage(stage, spark, docs, sf_dir)
     return docs
+
+
+@releases_scratch
+def _run_stage(
+    stage: Callable[..., DataFrame], spark: SparkSession, docs: DataFrame, sf_dir: str
+) -> DataFrame:
+    return store(stage(spark, docs, sf_dir))

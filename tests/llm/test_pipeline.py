@@ -19,7 +19,7 @@ def through_all_stages(spark, docs, folder):
     return docs
 
 
-def test_each_stage_decides_on_what_the_last_one_kept(spark, documents, tmp_path):
+def test_each_stage_decides_on_what_the_last_one_kept(spark, documents, tmp_path, count_scratch):
     item, paragraph, original = prose(30, 1), prose(60, 2), prose(200, 3)
     texts = [
         f"You idiot. You stupid moron. You scum.\n{paragraph}",
@@ -37,6 +37,7 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, documents, tmp_path
     for name, table in tables.items():
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert count_scratch() == 1
     decoded = BytePairTokenizer(vocabulary_file(BYTE_RANKS)).decode(tokens).collect()
     assert {row.doc_id: row.decoded.decode() for row in decoded} == {
         1: texts[1],
