@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec
@@ -65,28 +66,41 @@ def materialise(frame: DataFrame) -> DataFrame:
     return table
 
 
+@contextmanager
+def temporary_tables() -> Iterator[dict[str, DataFrame]]:
+    """Delete the tables that this thread materialises in a block, also if the block fails.
+
+    This suits a step whose result is no DataFrame, such as a fitted model. The block is given the
+    tables by their folders, and keeps one by taking it out.
+    """
+    made: dict[str, DataFrame] = {}
+    outer = _scratch.set(made)
+    try:
+        yield made
+    finally:
+        _scratch.reset(outer)
+        for folder, table in made.items():
+            SharedPath(table.sparkSession, folder).remove()
+
+
 def releases_scratch(step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Make a step delete the tables that it materialised, except the one that it returns.
 
     That one is read from its own files, so it needs none of the others, even after the loss of an
-    executor. Tables that were given to the step, or written by other threads, are left alone.
+    executor. If the step fails, all the tables that it finished go. Tables that were given to it,
+    or written by other threads, are left alone.
     """
 
     @wraps(step)
     def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
-        made: dict[str, DataFrame] = {}
-        outer = _scratch.set(made)
-        try:
+        with temporary_tables() as made:
             result = step(*args, **kwargs)
-        finally:
-            _scratch.reset(outer)
-        if not any(table is result for table in made.values()):
-            raise ValueError(f"{step.__name__} must return a table that it materialised")
-        for folder, table in made.items():
-            if table is result:
-                _scratch.get({})[folder] = table
-            else:
-                SharedPath(table.sparkSession, folder).remove()
+            folder = next((folder for folder, table in made.items() if table is result), None)
+            if folder is None:
+                made.clear()
+                raise ValueError(f"{step.__name__} must return a table that it materialised")
+            del made[folder]
+        _scratch.get({})[folder] = result
         return result
 
     return run

@@ -2,7 +2,7 @@
 
 import pytest
 
-from aerocohort.sources.workspace import materialise, releases_scratch
+from aerocohort.sources.workspace import materialise, releases_scratch, temporary_tables
 from tests.comparison import assert_same_rows
 
 
@@ -29,3 +29,25 @@ def test_nothing_goes_if_the_result_may_still_read_it(spark, count_scratch):
     with pytest.raises(ValueError, match="must return a table that it materialised"):
         releases_scratch(lambda: materialise(spark.range(1)).distinct())()
     assert count_scratch() == 1
+
+
+def test_a_failed_step_leaves_only_its_input(spark, count_scratch):
+    @releases_scratch
+    def give_up(numbers):
+        add_two(numbers)
+        raise TimeoutError
+
+    given = materialise(spark.range(1))
+    with pytest.raises(TimeoutError):
+        give_up(given)
+    assert count_scratch() == 1
+    assert_same_rows(given, [(0,)])
+
+
+def test_temporary_tables_go_with_their_block_and_no_others(spark, count_scratch):
+    with temporary_tables():
+        outer = materialise(spark.range(3))
+        with temporary_tables():
+            assert materialise(outer.where("id > 0")).count() == 2
+        assert (count_scratch(), outer.count()) == (1, 3)
+    assert count_scratch() == 0
