@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from aerocohort.models.gains import relative_gains
 from aerocohort.operators import joins
+from aerocohort.operators.feed import corrected_readings
 from aerocohort.operators.joins import Lookup, balanced_join, many_to_many_join, prefilter
 from aerocohort.operators.ordered import quantile, ranked_values, value_runs
 from aerocohort.operators.sites import group_into_sites
 from aerocohort.sources.workspace import small_frame
+from tests.builders import frame, message, reading
 from tests.comparison import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -114,6 +116,15 @@ def test_a_giant_site_is_shared_among_tasks(spark, busiest_shares):
     assert busiest_shares["site"] < 1 / 2
 
 
+def test_corrections_share_the_copies_of_one_reading_among_tasks(spark, busiest_shares):
+    delivered = [reading(0)] * 6400 + [reading(1), reading(1), reading(2)]
+    archive = frame(spark, "readings", delivered).repartition(64)
+    feed = frame(spark, "reading_feed", [message(1, unique_id=1, value=99.0)])
+    corrected = corrected_readings(archive, feed).select("unique_id", "value")
+    assert Counter(rows_of(corrected)) == {(0, 12.0): 6400, (1, 99.0): 1, (2, 12.0): 1}
+    assert busiest_shares["unique_id"] < 1 / 2
+
+
 @pytest.mark.parametrize(("lefts", "rights"), [(300, 30), (0, 3000), (3000, 0)])
 def test_a_key_may_be_hot_on_either_side_or_both(spark, lefts, rights):
     def side(hot_rows, name):
