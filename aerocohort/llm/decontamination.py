@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aerocohort.llm.corpus import KEY, key_columns, keyed, per_row, store, valid_text
 from aerocohort.llm.kernels.alignment import MATCH, ItemFinder, WordCounter, word_lists
 from aerocohort.operators.joins import Lookup, balanced_join
+from aerocohort.sources.workspace import releases_scratch
 
 # Words that the corpus is taken to hold besides its own, so that a tiny one has rare words too.
 UNSEEN_WORDS = 100_000
@@ -32,10 +33,13 @@ class Decontamination:
     """What makes a seed rare, and how much of an item makes a copy.
 
     An n-gram of ``seed_words`` is a seed if the product of its words' shares of the corpus is at
-    most ``max_chance``, and at most ``max_items`` items have it. Every item also keeps its
-    ``min_seeds`` rarest n-grams. An alignment earns 2 per equal word and pays 1 per edit. It is a
-    copy if it is worth ``min_similarity`` of the item and ``min_words`` equal words, or is worth
-    ``enough_words``, or is the whole item. A block of items holds about ``block_words`` words.
+    most ``max_chance``. If more than ``max_items`` items have it, as questions on one passage do,
+    it seeds only the one with the least id: the passage is still found, and aligned once. Every
+    item also keeps its ``min_seeds`` rarest n-grams.
+
+    An alignment earns 2 per equal word and pays 1 per edit. It is a copy if it is worth
+    ``min_similarity`` of the item and ``min_words`` equal words, or is worth ``enough_words``, or
+    is the whole item. A block of items holds about ``block_words`` words.
     """
 
     seed_words: int = 3
@@ -66,25 +70,46 @@ class Decontamination:
         contaminated = Lookup.store(self._matches(docs, benchmark).select(*KEY).distinct())
         return contaminated.attach(keyed(docs), KEY, "left_anti").select("row.*")
 
+    @releases_scratch
     def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        seeded = self._seeded_items(docs, benchmark)
+        blocks = self._blocks(seeded.selectExpr("nvl(sum(size(words)), 0)").first()[0])
+        found = []
+        for block in range(blocks):
+            chosen = seeded.where(f"pmod(xxhash64(item), {blocks}) = {block}").toArrow()
+            alignments = per_row(ItemFinder(chosen, self.seed_words).find, _ALIGNMENTS)
+            aligned = docs.select(*key_columns(), "doc_id", F.inline(alignments))
+            found.append(store(self._copies(aligned)))
+        return store(reduce(DataFrame.union, found))
+
+    def _blocks(self, words: int) -> int:
+        """How many blocks it takes to hold so many words. Each costs a pass over the corpus."""
+        return max(math.ceil(words / self.block_words), 1)
+
+    @releases_scratch
+    def _seeded_items(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """The ``item_id``, ``words`` and ``seeds`` of each distinct ``item`` that has any."""
         words = per_row(word_lists, "array<bigint>").alias("words")
         items = store(
             benchmark.select(F.col("item_id").cast("bigint"), words)
             .distinct()
             .withColumn("item", F.monotonically_increasing_id())
         )
-        total = items.selectExpr("nvl(sum(size(words)), 0)").first()[0]
-        blocks = max(math.ceil(total / self.block_words), 1)
-        placed = items.select("item", F.posexplode("words").alias("place", "word"))
-        seeds = self._seeds(placed, _log_shares(docs, placed.select("word").distinct(), blocks))
-        seeded = store(items.join(seeds, "item"))
-        found = []
+        placed = items.select("item", "item_id", F.posexplode("words").alias("place", "word"))
+        log_shares = self._log_shares(docs, placed.select("word").distinct())
+        return store(items.join(self._seeds(placed, log_shares), "item"))
+
+    def _log_shares(self, docs: DataFrame, words: DataFrame) -> DataFrame:
+        """The ``log_share`` of the corpus that each of some distinct words has, if it occurs."""
+        texts, blocks = docs.select(valid_text().alias("text")), self._blocks(words.count())
+        counts = []
         for block in range(blocks):
-            chosen = seeded.where(f"pmod(xxhash64(item), {blocks}) = {block}").toArrow()
-            alignments = per_row(ItemFinder(chosen, self.seed_words).find, _ALIGNMENTS)
-            aligned = docs.select(*key_columns(), "doc_id", F.inline(alignments))
-            found.append(store(self._copies(aligned)))
-        return reduce(DataFrame.union, found)
+            chosen = words.where(f"pmod(word, {blocks}) = {block}").toArrow()["word"].to_numpy()
+            partial = texts.mapInArrow(WordCounter(chosen).count, "word bigint, uses bigint")
+            counts.append(store(partial.groupBy("word").agg(F.sum("uses").alias("uses"))))
+        total = counts[0].selectExpr("nvl(sum(uses), 0)").first()[0] + UNSEEN_WORDS
+        log_share = f"ln(uses / {total}) AS log_share"
+        return reduce(DataFrame.union, counts).selectExpr("word", log_share)
 
     def _seeds(self, placed: DataFrame, log_shares: DataFrame) -> DataFrame:
         """The places of each item's ``seeds``. An n-gram with a word the corpus lacks is none."""
@@ -94,6 +119,7 @@ class Decontamination:
             balanced_join(placed, log_shares, ["word"], "left")
             .select(
                 "item",
+                "item_id",
                 "place",
                 F.xxhash64(F.collect_list("word").over(gram)).alias("gram"),
                 F.sum("log_share").over(gram).alias("log_chance"),
@@ -101,14 +127,17 @@ class Decontamination:
             )
             .where(F.col("known_words") == self.seed_words)
         )
-        is_stock = F.count_distinct("item") > self.max_items
-        phrases = grams.groupBy("gram").agg(is_stock.alias("stock_phrase"))
-        rarest_first = by_item.orderBy("stock_phrase", "log_chance", "place")
-        is_rare = f"log_chance <= {math.log(self.max_chance)}D AND NOT stock_phrase"
+        phrases = grams.groupBy("gram").agg(
+            F.expr(f"count(DISTINCT item) > {self.max_items} AS widely_held"),
+            F.expr("min(struct(isnull(item_id), item_id, item)).item AS first_holder"),
+        )
+        rarest_first = by_item.orderBy("widely_held", "log_chance", "place")
+        is_rare = f"log_chance <= {math.log(self.max_chance)}D"
+        is_seed = f"{is_rare} AND (NOT widely_held OR item = first_holder)"
         return (
             balanced_join(grams, phrases, ["gram"])
             .withColumn("rarity", F.row_number().over(rarest_first))
-            .where(f"{is_rare} OR rarity <= {self.min_seeds}")
+            .where(f"{is_seed} OR rarity <= {self.min_seeds}")
             .groupBy("item")
             .agg(F.collect_list("place").alias("seeds"))
         )
@@ -125,14 +154,3 @@ class Decontamination:
             "first_word",
             "end_word",
         )
-
-
-def _log_shares(docs: DataFrame, words: DataFrame, blocks: int) -> DataFrame:
-    """The ``log_share`` of the corpus that each of some distinct words has, if it occurs."""
-    texts, counts = docs.select(valid_text().alias("text")), []
-    for block in range(blocks):
-        chosen = words.where(f"pmod(word, {blocks}) = {block}").toArrow()["word"].to_numpy()
-        partial = texts.mapInArrow(WordCounter(chosen).count, "word bigint, uses bigint")
-        counts.append(store(partial.groupBy("word").agg(F.sum("uses").alias("uses"))))
-    total = counts[0].selectExpr("nvl(sum(uses), 0)").first()[0] + UNSEEN_WORDS
-    return reduce(DataFrame.union, counts).selectExpr("word", f"ln(uses / {total}) AS log_share")

@@ -7,7 +7,7 @@ import numpy as np
 from aerocohort.llm import queries
 from aerocohort.llm.corpus import Corpus
 from aerocohort.llm.decontamination import Decontamination
-from aerocohort.llm.kernels.alignment import smith_waterman
+from aerocohort.llm.kernels.alignment import WordCounter, smith_waterman
 from aerocohort.sources.workspace import small_frame
 from tests.llm.texts import LONG_TEXT, NAMELESS_TEXT, OWN_TEXT, edited, prose, rows_of
 
@@ -62,6 +62,33 @@ def test_an_item_that_most_documents_hold_keeps_its_seeds(spark, documents, as_i
     assert sorted(row.doc_id for row in left.collect()) == list(range(0, 4000, 4))
 
 
+def test_a_passage_that_many_items_share_is_still_found(spark, documents):
+    passage, questions = prose(60, 0), [prose(20, 100 + n) for n in range(12)]
+    items = [(n + 5, f"{passage} {question}") for n, question in enumerate(questions)]
+    known_words = " ".join(sorted(" ".join(questions).split()))
+    docs = documents([edited(passage, 5, 1), items[7][1], known_words])
+    found = Decontamination().matches(docs, small_frame(spark, items, ITEMS))
+    assert rows_of(found, "doc_id", "item_id") == Counter([(0, 5), (1, 5), (1, 12)])
+
+
+def test_words_are_counted_in_one_pass_for_many_blocks(
+    spark, documents, monkeypatch, count_scratch
+):
+    passes = []
+
+    def counter(words):
+        passes.append(len(words))
+        return WordCounter(words)
+
+    monkeypatch.setattr("aerocohort.llm.decontamination.WordCounter", counter)
+    vocabulary = [f"w{n}" for n in range(30)]
+    items = [" ".join(random.Random(seed).sample(vocabulary, 30)) for seed in range(4)]
+    benchmark = small_frame(spark, enumerate(items), ITEMS)
+    found = Decontamination(block_words=60).matches(documents(items), benchmark)
+    assert rows_of(found, "doc_id", "item_id") == Counter((n, n) for n in range(4))
+    assert (passes, count_scratch()) == ([30], 1)
+
+
 def test_the_job_finds_the_quoted_items(spark, data_dir):
     corpus = Corpus(spark, data_dir)
     docs, items = (
