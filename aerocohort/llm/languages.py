@@ -17,7 +17,7 @@ from aerocohort.llm.corpus import per_row, store, with_results
 from aerocohort.llm.kernels.arrays import SLICE_BYTES
 from aerocohort.llm.kernels.lattice import PieceTrie, UnigramModel, spaced_words
 from aerocohort.llm.vocabularies import read_ranks
-from aerocohort.sources.workspace import small_frame
+from aerocohort.sources.workspace import small_frame, temporary_tables
 
 # Bounds the model, which holds a number for every language and piece and goes to every task.
 MAX_LANGUAGES = 256
@@ -33,6 +33,7 @@ class LanguageIdentifier:
     model: UnigramModel
 
     @classmethod
+    @temporary_tables()
     def fit(
         cls,
         docs: DataFrame,
@@ -43,7 +44,8 @@ class LanguageIdentifier:
         """Learn from the ``text`` and ``lang`` of rows that have both.
 
         Of a language with more than ``documents_per_language`` rows, about that many are taken,
-        picked by a hash of their id. Copies of a text count once.
+        picked by a hash of their id. Copies of a text count once. More than ``MAX_LANGUAGES``
+        languages are refused.
         """
         named = docs.selectExpr("doc_id", "text", "string(lang) AS lang").where("lang IS NOT NULL")
         sizes = dict(sorted(named.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))

@@ -19,6 +19,7 @@ from aerocohort.llm.grammar import abuse_grammar
 from aerocohort.llm.kernels.additive import logistic
 from aerocohort.llm.kernels.clauses import ClauseScorer, Entry
 from aerocohort.llm.lexicon import CORE_LEXICON, learn_lexicon
+from aerocohort.sources.workspace import temporary_tables
 
 # What the log odds are a weighted sum of, and the weights that hold without examples: an aimed
 # insult makes a short text toxic, and a lone rude word doesn't.
@@ -35,6 +36,7 @@ class ToxicityScorer:
     lexicon: Mapping[str, Entry] = field(default_factory=CORE_LEXICON.copy)
     coefficients: tuple[float, ...] = USUAL_COEFFICIENTS
 
+    @temporary_tables()
     def fit(self, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Self:
         """Learn further insults and the curve from at most ``max_examples`` labelled documents.
 

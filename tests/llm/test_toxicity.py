@@ -72,11 +72,12 @@ def test_an_unfitted_scorer_rejects_attacks_only(documents):
     assert [clause.text for clause in rows[0].clauses] == ["you are an idiot!"]
 
 
-def test_stems_are_learned_and_harmless_words_unlearned(spark, documents):
+def test_stems_are_learned_and_harmless_words_unlearned(spark, documents, count_scratch):
     texts = [f"{prose(80, n)} trash" if n % 5 else abusive(n) for n in range(150)]
     labels = [(n, int(n % 5 == 0)) for n in range(150)] + [(0, 1), (1, None), (None, 1), (150, 0)]
     scorer = ToxicityScorer().fit(documents([*texts, None]), small_frame(spark, labels, LABELS))
     assert set(scorer.lexicon) - set(CORE_LEXICON) == {"grox*"}
+    assert count_scratch() == 0
     unseen = [abusive(900).replace("grox", "groxq"), prose(80, 901), "trash trash trash"]
     assert [row.doc_id for row in scorer.drop_toxic(documents(unseen)).collect()] == [1, 2]
 
