@@ -4,7 +4,8 @@ An operator reads only the columns that it needs, so further columns may have an
 adds its results to the rows that it was given, they replace columns of the same name.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerocohort.llm.kernels.arrays import SLICE_BYTES, slice_by_slice
+from aerocohort.sources.files import SharedPath
 from aerocohort.sources.workspace import materialise
 
 # What tells documents apart and puts them in order: the id, with a missing one ranking last, and
@@ -42,6 +44,14 @@ class Corpus:
         """The test items that training data must not contain."""
         return self._read("benchmark", "item_id bigint, text string")
 
+    def fingerprint(self) -> str:
+        """A text that changes when a table gains, loses or rewrites a file. No file is opened."""
+        tables = (f"{self.folder}/{name}.parquet" for name in ("documents", "labels", "benchmark"))
+        paths = [path for path in tables if SharedPath(self.spark, path).exists()]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
+        return files.selectExpr(digest).first()[0]
+
     def _read(self, table: str, columns: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(f"{self.folder}/{table}.parquet")
 
@@ -98,18 +108,24 @@ def with_results(
     )
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Write a result to the shared folder, and have Spark free the shuffles that led to it.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of each write in a block as soon as it is done.
 
     Those would otherwise fill the executors' disks until the next garbage collection.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialise(frame)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """Write a result to the shared folder, and free the shuffles that led to it."""
+    with releasing_shuffles(frame.sparkSession):
+        return materialise(frame)
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

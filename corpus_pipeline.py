@@ -7,9 +7,12 @@ return the columns that they were given.
 A null or empty text passes every filter and ends up with no tokens. Null ids, languages and sources
 pass through. Texts of any length are read whole. Repeated rows are one document, of which the third
 stage keeps one row. Among copies, the least id wins. An empty table stays empty.
+
+Run as a script, it keeps every stage's table in an output folder and resumes after a stop.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +21,10 @@ from aerocohort.llm.corpus import Corpus, held_out, store
 from aerocohort.llm.decontamination import Decontamination
 from aerocohort.llm.near_duplicates import NearDuplicates
 from aerocohort.llm.repeated_lines import LineDedup
+from aerocohort.llm.runs import Stage, run_stages
 from aerocohort.llm.toxicity import ToxicityScorer
 from aerocohort.llm.vocabularies import BYTE_RANKS, vocabulary_file
+from aerocohort.session import build_session
 from aerocohort.sources.workspace import releases_scratch
 
 
@@ -77,7 +82,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 @releases_scratch
-def _run_stage(
-    stage: Callable[..., DataFrame], spark: SparkSession, docs: DataFrame, sf_dir: str
-) -> DataFrame:
+def _run_stage(stage: Stage, spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return store(stage(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store all stages in an output folder, and print what each has kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with the input tables")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables")
+    parser.add_argument("--fresh", action="store_true", help="redo finished stages too")
+    parser.add_argument("--master", help="a Spark master, unless spark-submit sets one")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    corpus = Corpus(spark, arguments.data)
+    for done in run_stages(corpus, STAGES, arguments.output, resume=not arguments.fresh):
+        remark = " (finished earlier)" if done.reused else ""
+        print(f"{done.stage}: kept {done.kept:,} of {done.given:,} rows{remark}", flush=True)
+
+
+if __name__ == "__main__":
+    main()

@@ -46,6 +46,15 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, documents, tmp_path
     }
 
 
+def test_the_script_stores_every_stage_once(spark, tiny_dir, output, capsys):
+    for finished in (0, len(corpus_pipeline.STAGES)):
+        corpus_pipeline.main(["--data", tiny_dir, "--output", output])
+        assert capsys.readouterr().out.count("finished earlier") == finished
+    tables = (spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES)
+    polite, shortened, unique, clean, encoded = (rows_of(table, "doc_id") for table in tables)
+    assert polite > shortened >= unique > clean == encoded != {}
+
+
 def test_odd_rows(spark, odd_documents, tiny_dir):
     tokens = through_all_stages(spark, odd_documents, tiny_dir)
     expected = Counter((n, n in (1, 2), True) for n in (1, 2, 3, 4, 6, 7, 8, 8, None))
