@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerocohort.llm.corpus import KEY, key_columns, keyed, per_row, store, valid_text
 from aerocohort.llm.kernels.alignment import MATCH, ItemFinder, WordCounter, word_lists
@@ -22,10 +23,7 @@ from aerocohort.sources.workspace import releases_scratch
 # Words that the corpus is taken to hold besides its own, so that a tiny one has rare words too.
 UNSEEN_WORDS = 100_000
 
-_ALIGNMENTS = (
-    "array<struct<item_id bigint, item_words bigint, score bigint, first_word bigint, "
-    "end_word bigint>>"
-)
+_ALIGNMENT = "item_id bigint, item_words bigint, score bigint, first_word bigint, end_word bigint"
 
 
 @dataclass(frozen=True)
@@ -33,9 +31,8 @@ class Decontamination:
     """What makes a seed rare, and how much of an item makes a copy.
 
     An n-gram of ``seed_words`` is a seed if the product of its words' shares of the corpus is at
-    most ``max_chance``. If more than ``max_items`` items have it, as questions on one passage do,
-    it seeds only the one with the least id: the passage is still found, and aligned once. Every
-    item also keeps its ``min_seeds`` rarest n-grams.
+    most ``max_chance``. It seeds all items that have it, however many, as questions on one passage
+    do. Every item also keeps its ``min_seeds`` rarest n-grams.
 
     An alignment earns 2 per equal word and pays 1 per edit. It is a copy if it is worth
     ``min_similarity`` of the item and ``min_words`` equal words, or is worth ``enough_words``, or
@@ -44,7 +41,6 @@ class Decontamination:
 
     seed_words: int = 3
     max_chance: float = 1e-7
-    max_items: int = 8
     min_seeds: int = 8
     min_similarity: float = 0.5
     min_words: int = 7
@@ -74,11 +70,12 @@ class Decontamination:
     def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         seeded = self._seeded_items(docs, benchmark)
         blocks = self._blocks(seeded.selectExpr("nvl(sum(size(words)), 0)").first()[0])
+        texts = docs.select(*key_columns(), "doc_id", valid_text().alias("text"))
+        columns = StructType([*texts.drop("text").schema, *StructType.fromDDL(_ALIGNMENT)])
         found = []
         for block in range(blocks):
             chosen = seeded.where(f"pmod(xxhash64(item), {blocks}) = {block}").toArrow()
-            alignments = per_row(ItemFinder(chosen, self.seed_words).find, _ALIGNMENTS)
-            aligned = docs.select(*key_columns(), "doc_id", F.inline(alignments))
+            aligned = texts.mapInArrow(ItemFinder(chosen, self.seed_words).find, columns)
             found.append(store(self._copies(aligned)))
         return store(reduce(DataFrame.union, found))
 
@@ -95,7 +92,7 @@ class Decontamination:
             .distinct()
             .withColumn("item", F.monotonically_increasing_id())
         )
-        placed = items.select("item", "item_id", F.posexplode("words").alias("place", "word"))
+        placed = items.select("item", F.posexplode("words").alias("place", "word"))
         log_shares = self._log_shares(docs, placed.select("word").distinct())
         return store(items.join(self._seeds(placed, log_shares), "item"))
 
@@ -115,29 +112,18 @@ class Decontamination:
         """The places of each item's ``seeds``. An n-gram with a word the corpus lacks is none."""
         by_item = Window.partitionBy("item")
         gram = by_item.orderBy("place").rowsBetween(0, self.seed_words - 1)
-        grams = store(
+        is_rare = f"log_chance <= {math.log(self.max_chance)}D"
+        return (
             balanced_join(placed, log_shares, ["word"], "left")
             .select(
                 "item",
-                "item_id",
                 "place",
-                F.xxhash64(F.collect_list("word").over(gram)).alias("gram"),
                 F.sum("log_share").over(gram).alias("log_chance"),
                 F.count("log_share").over(gram).alias("known_words"),
             )
             .where(F.col("known_words") == self.seed_words)
-        )
-        phrases = grams.groupBy("gram").agg(
-            F.expr(f"count(DISTINCT item) > {self.max_items} AS widely_held"),
-            F.expr("min(struct(isnull(item_id), item_id, item)).item AS first_holder"),
-        )
-        rarest_first = by_item.orderBy("widely_held", "log_chance", "place")
-        is_rare = f"log_chance <= {math.log(self.max_chance)}D"
-        is_seed = f"{is_rare} AND (NOT widely_held OR item = first_holder)"
-        return (
-            balanced_join(grams, phrases, ["gram"])
-            .withColumn("rarity", F.row_number().over(rarest_first))
-            .where(f"{is_seed} OR rarity <= {self.min_seeds}")
+            .withColumn("rarity", F.row_number().over(by_item.orderBy("log_chance", "place")))
+            .where(f"{is_rare} OR rarity <= {self.min_seeds}")
             .groupBy("item")
             .agg(F.collect_list("place").alias("seeds"))
         )

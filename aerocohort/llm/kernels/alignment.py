@@ -11,7 +11,6 @@ from aerocohort.llm.kernels.arrays import (
     lists,
     members,
     offsets_of,
-    records,
     slices,
     text_slices,
     unlisted,
@@ -23,6 +22,7 @@ from aerocohort.llm.kernels.texts import Texts
 MATCH, MISMATCH, GAP = 2, 1, 1
 
 _CELLS_AT_ONCE = 2**16
+_HITS_AT_ONCE = 2**18
 _POINT = 2**32
 
 
@@ -91,31 +91,52 @@ class ItemFinder:
         self._seeds, self._seed_offsets = HashTable.of(distinct), offsets_of(holders)
         self._seed_items, self._seed_places = owners[order], places[order]
 
-    def find(self, column: pa.Array) -> pa.ListArray:
-        """For each text, its best alignment with every item that it shares a seed with."""
-        words, offsets = word_hashes(column)
-        texts, items, starts, ends = self._passages(words, offsets)
-        scores, firsts, lasts = self._align(words, items, starts, ends)
-        order = np.lexsort([starts, -scores, items, texts])
-        best = order[np.diff((texts << 32 | items)[order], prepend=-1) != 0]
-        shift = starts - offsets[texts]
-        found = records(
-            item_id=self._ids.take(items[best]),
-            item_words=np.diff(self._offsets)[items[best]],
-            score=scores[best],
-            first_word=(firsts + shift)[best],
-            end_word=(lasts + shift)[best],
-        )
-        return lists(found, np.searchsorted(texts[best], np.arange(len(column) + 1)))
-
-    def _passages(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Join n-grams to seeds, and take room for an item twice as long around each hit."""
+    def find(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best alignment of each ``text`` with every item that it shares a seed with.
+
+        Each follows the other columns of its text's row. They are handed on batch by batch, so
+        they don't pile up when many texts quote what many items share.
+        """
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+            words, offsets = word_hashes(rows["text"])
+            for hits, postings in self._hits(words, offsets):
+                texts, items, starts, ends = self._passages(hits, postings, offsets)
+                scores, firsts, lasts = self._align(words, items, starts, ends)
+                order = np.lexsort([starts, -scores, items, texts])
+                best = order[np.diff((texts << 32 | items)[order], prepend=-1) != 0]
+                shift = starts - offsets[texts]
+                carried = rows.drop_columns("text").take(texts[best])
+                found = {
+                    "item_id": self._ids.take(items[best]),
+                    "item_words": np.diff(self._offsets)[items[best]],
+                    "score": scores[best],
+                    "first_word": (firsts + shift)[best],
+                    "end_word": (lasts + shift)[best],
+                }
+                yield pa.record_batch(dict(zip(carried.column_names, carried.columns)) | found)
+
+    def _hits(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Join n-grams to seeds, in batches that exceed the limit by less than their last item."""
         seeds = self._seeds.get(gram_hashes(words, self._seed_words))
         hits = np.flatnonzero(seeds != MISSING)
         hits = hits[hits + self._seed_words <= offsets[np.searchsorted(offsets, hits, "right")]]
-        owners, steps = members(np.diff(self._seed_offsets)[seeds[hits]])
-        hits = hits[owners]
-        postings = self._seed_offsets[seeds[hits]] + steps
+        hits = hits[np.argsort(seeds[hits])]
+        met, firsts, counts = np.unique(seeds[hits], return_index=True, return_counts=True)
+        owners, steps = members(np.diff(self._seed_offsets)[met])
+        postings = self._seed_offsets[met[owners]] + steps
+
+        order = np.argsort(self._seed_items[postings])
+        postings, firsts, counts = postings[order], firsts[owners[order]], counts[owners[order]]
+        items = self._seed_items[postings]
+        hits_before_item = offsets_of(counts)[np.searchsorted(items, items)]
+        for batch in equal_runs(hits_before_item // _HITS_AT_ONCE):
+            owners, steps = members(counts[batch])
+            yield hits[firsts[batch][owners] + steps], postings[batch][owners]
+
+    def _passages(
+        self, hits: np.ndarray, postings: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Take room for an item twice as long around each hit, and join what overlaps."""
         items, places = self._seed_items[postings], self._seed_places[postings]
         texts = np.searchsorted(offsets, hits, "right") - 1
         starts = np.maximum(hits - 2 * places, offsets[texts])

@@ -3,11 +3,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from aerocohort.llm import queries
 from aerocohort.llm.corpus import Corpus
 from aerocohort.llm.decontamination import Decontamination
-from aerocohort.llm.kernels.alignment import WordCounter, smith_waterman
+from aerocohort.llm.kernels.alignment import ItemFinder, WordCounter, smith_waterman, word_lists
 from aerocohort.sources.workspace import small_frame
 from tests.llm.texts import LONG_TEXT, NAMELESS_TEXT, OWN_TEXT, edited, prose, rows_of
 
@@ -62,13 +63,32 @@ def test_an_item_that_most_documents_hold_keeps_its_seeds(spark, documents, as_i
     assert sorted(row.doc_id for row in left.collect()) == list(range(0, 4000, 4))
 
 
-def test_a_passage_that_many_items_share_is_still_found(spark, documents):
+def test_a_passage_that_many_items_share_is_found_for_each(spark, documents):
     passage, questions = prose(60, 0), [prose(20, 100 + n) for n in range(12)]
     items = [(n + 5, f"{passage} {question}") for n, question in enumerate(questions)]
     known_words = " ".join(sorted(" ".join(questions).split()))
     docs = documents([edited(passage, 5, 1), items[7][1], known_words])
     found = Decontamination().matches(docs, small_frame(spark, items, ITEMS))
-    assert rows_of(found, "doc_id", "item_id") == Counter([(0, 5), (1, 5), (1, 12)])
+    texts = [edited(passage, 5, 1), items[7][1]]
+    assert rows_of(found, "doc_id", "item_id", "score") == Counter(
+        (doc_id, item_id, best_score(item.split(), text.split()))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in items
+    )
+
+
+def test_hits_are_aligned_in_batches_and_none_is_lost(monkeypatch):
+    passage = prose(20, 0)
+    items = [f"{passage} {prose(n, 100 + n)}" for n in range(30)]
+    texts = [f"{prose(n, n)} {edited(passage, n, n)} {prose(90, 9)} {passage}" for n in range(4)]
+    seeded = {"item_id": range(30), "words": word_lists(pa.array(items)), "seeds": [[0, 9]] * 30}
+    finder = ItemFinder(pa.table(seeded), 3)
+    docs = [pa.record_batch({"doc_id": range(4), "text": texts})]
+    (at_once,) = finder.find(docs)
+    monkeypatch.setattr("aerocohort.llm.kernels.alignment._HITS_AT_ONCE", 5)
+    batches = list(finder.find(docs))
+    assert [len(batch) for batch in batches] == [4] * 30
+    assert pa.Table.from_batches(batches).sort_by("doc_id").to_pylist() == at_once.to_pylist()
 
 
 def test_words_are_counted_in_one_pass_for_many_blocks(
