@@ -1,9 +1,10 @@
 """Deleting runs of lines that occurred earlier in the corpus, in built-in functions only.
 
 A window is a shortest run that is worth deleting. Winnowing selects the least line hash of every
-window as a fingerprint, so two copies of such a run always share one, and only fingerprints are
-shuffled. The positions of a repeated fingerprint are extended both ways together: they are grouped
-by the lines before and after them, which finds every match without forming pairs.
+window as a fingerprint, so two copies of such a run always share one. The positions of a repeated
+fingerprint are extended both ways together: they are grouped by the lines before and after them,
+which finds every match without forming pairs. Boilerplate can be shorter than a window, so the
+hashes of all lines are also counted over the whole corpus.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocohort.llm.corpus import KEY, key_columns, keyed, store
-from aerocohort.operators.joins import balanced_join, shuffle_join
+from aerocohort.operators.joins import Lookup, balanced_join, shuffle_join
 from aerocohort.sources.workspace import releases_scratch
 
 # Trimming stops at the first character of a word, whereas a pattern would decode the whole text.
@@ -32,6 +33,7 @@ _LINES = f"""
     )
 """
 
+_LINE = ["hash", "check"]
 _RUN = ["run_hash", "run_check"]
 
 
@@ -39,11 +41,13 @@ _RUN = ["run_hash", "run_check"]
 class LineDedup:
     """A run of lines is worth deleting if it has ``min_lines`` lines or ``min_chars`` characters.
 
+    So is a single line of any length that the corpus has ``min_copies`` times: it is boilerplate.
     Blank lines neither count nor interrupt a run. Other lines are compared as they stand.
     """
 
     min_lines: int = 3
     min_chars: int = 200
+    min_copies: int = 3
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Give each row's ``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` and ``text``.
@@ -95,20 +99,44 @@ class LineDedup:
     @releases_scratch
     def _removed_lines(self, docs: DataFrame) -> DataFrame:
         """The numbers of the ``removed`` lines, for each document that has some."""
-        positions = store(self._fingerprints(docs))
+        lines = store(docs.select(*key_columns(), F.expr(_LINES).alias("lines")))
+        return store(
+            self._in_later_runs(lines)
+            .union(self._later_boilerplate(lines))
+            .groupBy(*KEY)
+            .agg(F.sort_array(F.collect_set("number")).alias("removed"))
+        )
+
+    def _later_boilerplate(self, lines: DataFrame) -> DataFrame:
+        """The document and ``number`` of every copy of a frequent line but the first."""
+        copies = lines.selectExpr(*KEY, "inline(lines)").drop("chars")
+        place = F.struct(*KEY, "number")
+        earliest = [f"earliest_{name}" for name in (*KEY, "number")]
+        frequent = store(
+            copies.distinct()
+            .groupBy(*_LINE)
+            .agg(F.count("*").alias("copies"), F.min(place).alias("earliest"))
+            .where(F.col("copies") >= self.min_copies)
+            .select(*_LINE, "earliest.*")
+            .toDF(*_LINE, *earliest)
+        )
+        found = Lookup.measure(frequent).attach(copies, _LINE, "inner")
+        return found.where(place > F.struct(*earliest)).select(*KEY, "number")
+
+    def _in_later_runs(self, lines: DataFrame) -> DataFrame:
+        """The document and ``number`` of every line in a long run that also starts earlier."""
+        positions = store(self._fingerprints(lines))
         repeated = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
         runs = store(self._extended(balanced_join(positions, repeated, ["fingerprint"])))
         place = F.struct(*KEY, "first_line")
         earliest = runs.groupBy(*_RUN).agg(F.min(place).alias("earliest"))
-        return store(
+        return (
             balanced_join(runs, earliest, _RUN)
             .where(place > F.col("earliest"))
             .select(*KEY, F.explode(F.sequence("first_line", "last_line")).alias("number"))
-            .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_set("number")).alias("removed"))
         )
 
-    def _fingerprints(self, docs: DataFrame) -> DataFrame:
+    def _fingerprints(self, lines: DataFrame) -> DataFrame:
         """Each selected line, which is at index ``at`` among the lines ``around`` it."""
         reach = self._longest_run - 1
         least_of_window = f"""
@@ -134,7 +162,6 @@ class LineDedup:
                 )
             ))
         """
-        lines = docs.select(*key_columns(), F.expr(_LINES).alias("lines"))
         return lines.selectExpr(*KEY, f"inline({with_surroundings})")
 
     def _extended(self, positions: DataFrame) -> DataFrame:

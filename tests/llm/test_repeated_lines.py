@@ -12,6 +12,7 @@ from tests.llm.texts import LONG_TEXT, ODD_ROWS, SHARED_TEXT, rows_of
 def without_repeats(texts: list[str], dedup: LineDedup) -> list[str]:
     """Try every run of lines, of every length, against all earlier ones."""
     seen, results = set(), []
+    copies = Counter(line for text in texts for line in text.split("\n"))
     for text in texts:
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
@@ -19,15 +20,18 @@ def without_repeats(texts: list[str], dedup: LineDedup) -> list[str]:
             for last in range(first, len(filled)):
                 run = tuple(lines[number] for number in filled[first : last + 1])
                 long = len(run) >= dedup.min_lines or len("".join(run)) >= dedup.min_chars
-                if long and run in seen:
+                frequent = len(run) == 1 and copies[run[0]] >= dedup.min_copies
+                if (long or frequent) and run in seen:
                     removed.update(range(filled[first], filled[last] + 1))
                 seen.add(run)
         results.append("\n".join(line for n, line in enumerate(lines) if n not in removed))
     return results
 
 
-@pytest.mark.parametrize("dedup", [LineDedup(1, 999), LineDedup(3, 12), LineDedup(5, 999)])
-def test_every_later_run_goes_and_nothing_else(documents, dedup):
+@pytest.mark.parametrize("min_copies", [140, 999], ids=["some boilerplate", "no boilerplate"])
+@pytest.mark.parametrize("shortest_run", [(1, 999), (3, 12), (5, 999)])
+def test_every_later_run_goes_and_nothing_else(documents, shortest_run, min_copies):
+    dedup = LineDedup(*shortest_run, min_copies)
     generator = random.Random(0)
     lines = ["a", "b", "c", "", " ", "seven 7", "a line of many characters", "é😀"]
     texts = ["\n".join(generator.choices(lines, k=generator.randrange(20))) for _ in range(120)]
@@ -38,9 +42,15 @@ def test_every_later_run_goes_and_nothing_else(documents, dedup):
 def test_a_run_in_most_documents_stays_in_the_first(documents, as_if_large):
     texts = [f"head {n}\nhome\n\nnews\ncontact\nbody {n}\nhome" for n in range(300)]
     found = LineDedup().report(documents(texts)).orderBy("doc_id").collect()
-    assert found[0][1:] == (7, 0, [], texts[0])
+    assert found[0][1:] == (7, 1, [6], texts[0].removesuffix("\nhome"))
     for row in found[1:]:
-        assert row[1:] == (7, 4, [1, 2, 3, 4], f"head {row.doc_id}\nbody {row.doc_id}\nhome")
+        assert row[1:] == (7, 5, [1, 2, 3, 4, 6], f"head {row.doc_id}\nbody {row.doc_id}")
+
+
+def test_short_boilerplate_goes_and_repeated_rows_count_once(documents):
+    docs = documents(["one\nLog in\nYes.", "Log in\ntwo\nYes.", "three\nLog in"])
+    left = LineDedup().remove_repeats(docs.union(docs))
+    assert rows_of(left, "text") == {("one\nLog in\nYes.",): 2, ("two\nYes.",): 2, ("three",): 2}
 
 
 def test_only_ascii_white_space_makes_a_line_blank(documents):
