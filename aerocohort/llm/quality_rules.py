@@ -5,6 +5,7 @@ own fences, which are then joined to the measures. A group too small for that ta
 sketches of its language, or else of the corpus.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aerocohort.llm import sketches
 from aerocohort.llm.corpus import KEY, key_columns, store
-from aerocohort.operators.joins import Lookup
+from aerocohort.operators.joins import Lookup, shuffle_join
 
 WORD = r"r'[^\x20\x09-\x0D]+'"
 SYMBOL = r"r'[#*$%&|<>]'"
@@ -43,33 +44,42 @@ _REPEATED_WORDS = """
 # A group, its language and the corpus, each named by a text that is never null.
 _SCOPES = ("to_json(array(string(lang), string(source)))", "to_json(array(string(lang)))", "'[]'")
 
+_IQR = "(upper - lower)"
+
 
 class Signal(NamedTuple):
-    """A ratio of measures. Its fences lie at least ``margin`` beyond the quartiles."""
+    """A ratio of measures. Its fences lie at least ``margin`` beyond the quartiles.
+
+    Quartiles say little of a signal that is mostly zero, so one with a ``junk_margin`` is also
+    fenced by its tail. Values beyond a fence with that margin are no part of the tail, or else
+    junk that fills a few hundredths of a group would make room for itself.
+    """
 
     name: str
     formula: str
     margin: float
     fenced_below: bool = False
+    junk_margin: float | None = None
 
 
 SIGNALS = (
     Signal("word_length", "word_chars / n_words", margin=1.5, fenced_below=True),
-    Signal("symbols", "n_symbols / n_words", margin=0.1),
-    Signal("duplicate_lines", "n_dup_lines / n_words", margin=0.05),
-    Signal("repeated_words", "n_repeat_words / n_words", margin=0.35),
+    Signal("symbols", "n_symbols / n_words", margin=0.1, junk_margin=0.1),
+    Signal("duplicate_lines", "n_dup_lines / n_lines", margin=0.1, junk_margin=0.35),
+    Signal("repeated_words", "n_repeat_words / n_words", margin=0.1, junk_margin=0.35),
 )
 
 
-def measure(docs: DataFrame, *carried: str) -> DataFrame:
-    """The ``MEASURES`` of each whole ``text``, after the columns that are carried along.
+def measure(docs: DataFrame, *carried: str, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The ``measures`` of each whole ``text``, after the columns that are carried along.
 
     Words are what stands between ASCII white space. ``word_chars`` counts their code points,
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the
-    words in 3-word windows that the text has twice or more. A null text measures 0 throughout.
+    words in 3-word windows that the text has twice or more. ``n_lines``, given on request, counts
+    all lines with a word. A null text measures 0 throughout.
     """
     text = "nvl(string(text), '')"
-    return docs.selectExpr(
+    measured = docs.selectExpr(
         *carried,
         f"regexp_extract_all({text}, {WORD}, 0) AS words",
         f"filter(split({text}, '\\n'), line -> line RLIKE {WORD}) AS lines",
@@ -81,7 +91,9 @@ def measure(docs: DataFrame, *carried: str) -> DataFrame:
         "bigint(n_symbols) AS n_symbols",
         "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
         f"bigint({_REPEATED_WORDS}) AS n_repeat_words",
+        "bigint(size(lines)) AS n_lines",
     )
+    return measured.selectExpr(*carried, *measures)
 
 
 @dataclass(frozen=True)
@@ -89,7 +101,9 @@ class QualityRules:
     """Two base rules, and fences ``spread`` interquartile ranges beyond each signal's quartiles.
 
     Unlike a cut at a quantile, fences reject nothing in a group without outliers. They are drawn
-    from all documents that pass the base rules, in groups of at least ``min_documents``.
+    from all documents that pass the base rules, in groups of at least ``min_documents``. For a
+    mostly-zero signal, the range from the upper quartile to the quantile ``tail`` takes the place
+    of the interquartile range where it is wider.
     """
 
     min_words: int = 50
@@ -97,6 +111,7 @@ class QualityRules:
     signals: tuple[Signal, ...] = SIGNALS
     spread: float = 3.0
     min_documents: int = 100
+    tail: float = 0.99
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Give each row's ``doc_id``, ``MEASURES``, ``base_failed``, ``kept`` and ``outliers``.
@@ -120,7 +135,7 @@ class QualityRules:
         named = docs.select(*key_columns(), "doc_id", "text", scopes)
         repetitive = f"100 * n_repeat_words > {self.max_repeated_percent} * n_words"
         measured = store(
-            measure(named, *KEY, "doc_id", "scopes").selectExpr(
+            measure(named, *KEY, "doc_id", "scopes", measures=(*MEASURES, "n_lines")).selectExpr(
                 "*",
                 "scopes[0] AS scope",
                 f"n_words < {max(self.min_words, 1)} OR {repetitive} AS base_failed",
@@ -160,10 +175,27 @@ class QualityRules:
     def _fences(self, merged: DataFrame) -> DataFrame:
         """A row per scope, with its ``count`` of documents and each signal's two fences."""
         fences = []
-        for name, _, margin, fenced_below in self.signals:
-            reach = f"greatest({self.spread}D * (upper - lower), {margin}D)"
+        for name, _, margin, fenced_below, junk_margin in self.signals:
+            width = _IQR if junk_margin is None else f"greatest({_IQR}, tail - upper)"
+            reach = self._reach(width, margin)
             low = f"lower - {reach}" if fenced_below else "0D"
             for side, fence in (("low", low), ("high", f"upper + {reach}")):
                 fences.append(F.expr(f"max(IF(signal = '{name}', {fence}, NULL)) AS {name}_{side}"))
-        quartiles = sketches.quantiles(merged, ["scope", "signal"], {"lower": 0.25, "upper": 0.75})
-        return quartiles.groupBy("scope").agg(F.max("count").alias("count"), *fences)
+        count = F.max("documents").alias("count")
+        return self._quantiles(merged).groupBy("scope").agg(count, *fences)
+
+    def _quantiles(self, merged: DataFrame) -> DataFrame:
+        """Each sketch's ``documents``, ``lower`` and ``upper`` quartile, and junk-free ``tail``."""
+        keys = ["scope", "signal"]
+        quartiles = sketches.quantiles(merged, keys, {"lower": 0.25, "upper": 0.75})
+        quartiles = quartiles.withColumnRenamed("count", "documents")
+        reaches = " ".join(
+            f"WHEN '{signal.name}' THEN {self._reach(_IQR, signal.junk_margin or 0)}"
+            for signal in self.signals
+        )
+        junk_fence = f"upper + CASE signal {reaches} END"
+        usual = sketches.up_to(shuffle_join(merged, quartiles, keys), junk_fence)
+        return sketches.quantiles(usual, quartiles.columns, {"tail": self.tail})
+
+    def _reach(self, width: str, margin: float) -> str:
+        return f"greatest({self.spread}D * {width}, {margin}D)"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 RELATIVE_ERROR = 0.01
 
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
+_MIDDLE = f"nvl(2 * pow({_GROWTH}D, bucket) / {_GROWTH + 1}D, 0)"
 
 
 def sketch(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,12 +29,16 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def up_to(sketches: DataFrame, limit: str) -> DataFrame:
+    """The part of each sketch with the values that don't exceed an SQL expression."""
+    return sketches.where(f"{_MIDDLE} <= {limit}")
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """For each sketch, the ``count`` of its values and a named column per quantile."""
     whole = Window.partitionBy(*keys)
-    middle = f"nvl(2 * pow({_GROWTH}D, bucket) / {_GROWTH + 1}D, 0)"
     estimates = (
-        F.expr(f"min(IF(so_far > {share}D * (total - 1), {middle}, NULL)) AS {name}")
+        F.expr(f"min(IF(so_far > {share}D * (total - 1), {_MIDDLE}, NULL)) AS {name}")
         for name, share in shares.items()
     )
     return (

@@ -59,6 +59,31 @@ def test_each_group_is_judged_by_its_own_fences(spark):
     assert rejected == {200: ["symbols"], 201: ["symbols"], 202: ["symbols"]}
 
 
+def test_fences_of_mostly_zero_signals_follow_the_tail_of_each_group(spark):
+    def echoing(seed: int, echoed: int) -> str:
+        return f"{prose(100, seed)} {prose(echoed, seed)}"
+
+    def marked(seed: int, marks: int) -> str:
+        return prose(100, seed) + "#" * marks
+
+    rows = [(n, echoing(n, 5 if n < 10 else 0), "en", "songs") for n in range(100)]
+    rows += [(n, marked(n, 6 if n < 110 else 0), "en", "manuals") for n in range(100, 200)]
+    rows += [(200, echoing(200, 12), "en", "songs"), (201, echoing(201, 12), "en", "manuals")]
+    rows += [(202, marked(202, 15), "en", "songs"), (203, marked(203, 15), "en", "manuals")]
+    junk = range(204, 212)
+    rows += [(n, marked(n, 50), "en", "manuals") for n in junk]
+    docs = small_frame(spark, rows, "doc_id bigint, text string, lang string, source string")
+    rejected = QualityRules().judge(docs).where("NOT kept").select("doc_id", "outliers").collect()
+    assert dict(rejected) == {201: ["repeated_words"]} | {n: ["symbols"] for n in (202, *junk)}
+
+
+def test_duplicate_lines_are_a_share_of_lines_however_long(documents):
+    texts = ["\n".join(prose(60, 10 * n + line) for line in range(10)) for n in range(20)]
+    texts.append(texts[0].replace("\n", "\nmore\n"))
+    judged = QualityRules().judge(documents(texts)).collect()
+    assert {row.doc_id: row.outliers for row in judged if not row.kept} == {20: ["duplicate_lines"]}
+
+
 def test_the_job_keeps_good_documents_only(spark, data_dir):
     corpus = Corpus(spark, data_dir)
     judged = queries.quality_rules(spark, data_dir).join(corpus.documents(), "doc_id")
