@@ -1,7 +1,8 @@
 """CSV files in which nothing is taken for missing and no text is altered."""
 
+import heapq
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -107,15 +108,25 @@ def _records(spark: SparkSession, root_uri: str, files: dict[str, int]) -> DataF
     underscore or a dot, and drops the CR of a quoted CR LF in files whose rows end that way.
     """
     tasks = max(spark.sparkContext.defaultParallelism, sum(files.values()) // BYTES_PER_TASK)
+    tasks = max(min(tasks, len(files)), 1)
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA))
     return (
-        small_frame(spark, zip(files), "path string")
-        .repartition(max(min(tasks, len(files)), 1), "path")
+        small_frame(spark, _dealt(files, tasks), "path string, task int")
+        .repartitionById(tasks, "task")
         .mapInArrow(partial(read_records, root_uri), "path string, record string")
         .withColumn("fields", fields)
     )
 
 
+def _dealt(files: dict[str, int], tasks: int) -> Iterator[tuple[str, int]]:
+    """Each file, largest first, with the task that has the fewest bytes so far."""
+    loads = [(0, task) for task in range(tasks)]
+    for path in sorted(files, key=files.get, reverse=True):
+        load, task = loads[0]
+        heapq.heapreplace(loads, (load + max(files[path], 1), task))
+        yield path, task
+
+
 def _columns(names: Sequence[str]) -> list[str]:
     fields = (_UNQUOTED.format(f"get(fields, {number})") for number in range(len(names)))
     return [f"nvl({field}, '') AS `{name}`" for field, name in zip(fields, names)]

@@ -137,6 +137,14 @@ class TestCsv:
         assert all(Path(output, name).read_bytes() == body.encode() for name, body in files.items())
         assert read_csv_prefix(spark, output, "out/", ".csv", ["a", "b"]).records.isEmpty()
 
+    def test_files_are_dealt_to_tasks_by_size(self, spark, tmp_path):
+        tasks = spark.sparkContext.defaultParallelism
+        for number, records in enumerate([100, 1, 1] * tasks):
+            (tmp_path / f"{number}.csv").write_text("a\n" + "x\n" * records)
+        rows = read_csv(spark, str(tmp_path), "a string")
+        per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert_same_rows(per_task, [(task, 102) for task in range(tasks)])
+
     @pytest.mark.parametrize("row_end", ["\n", "\r\n"])
     def test_records_are_read_as_the_csv_module_reads_them(self, spark, tables, row_end):
         rng = random.Random(6)
