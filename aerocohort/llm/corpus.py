@@ -26,7 +26,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @dataclass(frozen=True)
 class Corpus:
-    """A folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``."""
+    """A folder of Parquet tables: ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
     spark: SparkSession
     folder: str
@@ -44,6 +44,11 @@ class Corpus:
         """The test items that training data must not contain."""
         return self._read("benchmark", "item_id bigint, text string")
 
+    def embeddings(self) -> DataFrame:
+        """Vectors of floats or doubles, each with an id and the ``label`` of its class."""
+        table = self.spark.read.parquet(f"{self.folder}/embeddings.parquet")
+        return table.select("vec_id", "embedding", "label")
+
     def fingerprint(self) -> str:
         """A text that changes when a table gains, loses or rewrites a file. No file is opened."""
         tables = (f"{self.folder}/{name}.parquet" for name in ("documents", "labels", "benchmark"))

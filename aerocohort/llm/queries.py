@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocohort.llm.byte_pairs import BytePairTokenizer
-from aerocohort.llm.corpus import Corpus, held_out
+from aerocohort.llm.corpus import Corpus, held_out, store
 from aerocohort.llm.decontamination import Decontamination
 from aerocohort.llm.languages import LanguageIdentifier
 from aerocohort.llm.near_duplicates import NearDuplicates
@@ -16,9 +16,37 @@ from aerocohort.llm.quality_model import QualityClassifier
 from aerocohort.llm.quality_rules import QualityRules
 from aerocohort.llm.repeated_lines import LineDedup
 from aerocohort.llm.repeated_strings import remove_repeated_strings
+from aerocohort.llm.token_alignment import TokenAligner
 from aerocohort.llm.token_counts import with_token_counts
 from aerocohort.llm.toxicity import ToxicityScorer
-from aerocohort.llm.vocabularies import BYTE_RANKS, WORD_TOKENIZER, vocabulary_file
+from aerocohort.llm.vector_search import ThresholdSearch
+from aerocohort.llm.vectors import quantised
+from aerocohort.llm.vocabularies import (
+    BYTE_RANKS,
+    BYTE_TOKENIZER,
+    PIECE_MODEL,
+    WORD_TOKENIZER,
+    vocabulary_file,
+)
+from aerocohort.sources.workspace import releases_scratch
+
+# What :func:`top_neighbours` computes, stated plainly in DuckDB's SQL.
+TOP_NEIGHBOURS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+        FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ), scores AS (
+        SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+        FROM vectors q JOIN vectors c ON c.vec_id != q.vec_id
+        WHERE q.vec_id % 50 = 0
+    )
+    SELECT query_id,
+           (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+           vec_id, score
+    FROM scores
+    QUALIFY rank <= 5
+"""
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +95,18 @@ def language_id(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
-    """Remove all repeated strings of ``length`` bytes; say what went and digest what is left."""
+    """Remove all repeated strings of ``length`` bytes; say what went, and give what is left.
+
+    In the remaining ``text``, a character that a cut has split becomes a replacement character.
+    """
     return remove_repeated_strings(Corpus(spark, data_dir).documents(), length).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "size(spans) > 0 AS has_repeats",
+        "make_valid_utf8(string(kept)) AS text",
     )
 
 
@@ -100,6 +133,36 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return LineDedup().report(Corpus(spark, data_dir).documents())
 
 
+@releases_scratch
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align two tokenizations of every document, and say how usual its links are in the corpus."""
+    files = (vocabulary_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    aligner = TokenAligner(*files)
+    aligned = aligner.align(Corpus(spark, data_dir).documents()).selectExpr(
+        "doc_id",
+        "a_ids",
+        "b_ids",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "n_groups",
+        "bigint(size(links)) AS n_links",
+        "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256",
+    )
+    judged = aligner.agreement(store(aligned))
+    return store(judged.selectExpr("* EXCEPT (groups_sha256)", "groups_sha256"))
+
+
+@releases_scratch
+def top_neighbours(
+    spark: SparkSession, data_dir: str, count: int = 5, query_every: int = 50
+) -> DataFrame:
+    """Find the highest inner products of each embedding whose id ``query_every`` divides."""
+    rows = store(quantised(Corpus(spark, data_dir).embeddings()))
+    return store(ThresholdSearch(count).top(rows.where(F.col("vec_id") % query_every == 0), rows))
+
+
 def _predictions(scored: DataFrame, threshold: float, *reasons: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(), "score", predicted, *map(F.expr, reasons))

@@ -1,15 +1,25 @@
 """Reading the vocabulary files of public tokenizers."""
 
 import base64
+import json
 import os
 from pathlib import Path
 
+from sentencepiece import SentencePieceProcessor
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The files that the jobs use: ranks for many languages, and a lower-casing BPE with word ends.
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# The two that are aligned with each other: a byte-level BPE and a SentencePiece model.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+# The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """A file in the given folder, or else in the one that ``TOKENIZER_DIR`` names.
@@ -29,3 +39,30 @@ def read_ranks(path: Path | str) -> dict[bytes, int]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError(f"{path} is no byte-level vocabulary: some bytes have no token")
     return ranks
+
+
+def read_byte_level_tokens(path: Path | str) -> list[bytes]:
+    """The bytes of each id of a byte-level BPE in a ``.json`` file, with the usual split pattern."""
+    description = json.loads(Path(path).read_bytes())
+    splitter = description["pre_tokenizer"] or {}
+    is_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    all_special = all(token["special"] for token in description["added_tokens"])
+    if description["normalizer"] or not is_usual or not all_special:
+        raise ValueError(f"{path} is no plain byte-level tokenizer with the usual split pattern")
+    others = sorted(set(range(256)) - set(_PRINTABLE))
+    to_bytes = {0x100 + number: byte for number, byte in enumerate(others)}
+    entries = {number: entry for entry, number in description["model"]["vocab"].items()}
+    spelled = (entries.get(number, "") for number in range(max(entries) + 1))
+    return [entry.translate(to_bytes).encode("latin-1") for entry in spelled]
+
+
+def read_pieces(path: Path | str) -> list[bytes]:
+    """The bytes of each id of a SentencePiece model whose pieces don't span words."""
+    model = SentencePieceProcessor(model_file=str(path))
+    pieces = [
+        bytes.fromhex(piece[3:5]) if model.is_byte(number) else piece.replace("▁", " ").encode()
+        for number, piece in enumerate(model.id_to_piece(list(range(len(model)))))
+    ]
+    if any(b" " in piece.lstrip(b" ") for piece in pieces):
+        raise ValueError(f"{path} has pieces that reach from a word into the space after it")
+    return pieces

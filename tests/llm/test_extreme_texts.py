@@ -19,6 +19,7 @@ EXPECTED = {
     queries.quality_classifier: ("predicted", [1] * 5),
     queries.line_dedup: ("n_removed", [0, 0, 49_999, 0, 0]),
     queries.decontamination: ("doc_id", [1]),
+    queries.token_alignment: ("n_links > 0 AND n_links = n_a + n_b - n_groups", [True] * 5),
 }
 
 

@@ -69,7 +69,8 @@ def test_the_job_equals_counting_all_strings(spark, tiny_dir):
     expected = []
     for doc, (spans, kept) in zip(docs, counted([doc.text for doc in docs], 400)):
         size, digest = len(doc.text.encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((doc.doc_id, size, size - len(kept), len(spans), digest))
+        remains = bool(spans), kept.decode(errors="replace")
+        expected.append((doc.doc_id, size, size - len(kept), len(spans), digest, *remains))
     assert sorted(map(tuple, queries.suffix_array_dedup(spark, tiny_dir).collect())) == expected
 
 
