@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from aerocohort.llm.kernels.arrays import lists, offsets_of, records, sums, unlisted
+from aerocohort.llm.kernels.arrays import lists, offsets_of, ranges, records, sums, unlisted
 from aerocohort.llm.kernels.hashing import GOLDEN, gram_hashes, mix
 from aerocohort.llm.kernels.texts import Texts
 
@@ -83,30 +83,73 @@ class CirculantMinHash:
         )
 
 
+class SetBlock:
+    """Some shingle sets, which are similar if they overlap by at least ``percent``."""
+
+    def __init__(self, percent: int, column: pa.ListArray) -> None:
+        shingles, self._offsets = unlisted(column)
+        self._codes = pa.array(shingles).dictionary_encode().indices.to_numpy().astype(np.intp)
+        self._sizes, self._held = np.diff(self._offsets), np.zeros(len(shingles), bool)
+        self._percent = percent
+
+    def similar(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of some sets that are similar to one, by all their shingles."""
+        own, sizes = self._codes[self._offsets[row] : self._offsets[row + 1]], self._sizes[others]
+        self._held[own] = True
+        found = self._held[self._codes[ranges(self._offsets[others], sizes)]]
+        self._held[own] = False
+        return others[self._suffices(sums(found, offsets_of(sizes)), sizes + len(own))]
+
+    def may_be_similar(self, row: int) -> np.ndarray:
+        """Which sets are left after the exact filters by length and by the rarest shingles.
+
+        A similar set lacks at most a fixed share of this one. So the holders of just over that
+        share, the rarest shingles, are counted, and are granted all the other shingles unseen.
+        """
+        holders, starts = self._holders
+        own = self._codes[self._offsets[row] : self._offsets[row + 1]]
+        granted = max((self._percent * len(own) - 1) // 100, 0)
+        rarest = own[np.argsort(starts[own + 1] - starts[own])[: len(own) - granted]]
+        met = holders[ranges(starts[rarest], starts[rarest + 1] - starts[rarest])]
+        most = np.minimum(np.bincount(met, minlength=len(self._sizes)) + granted, self._sizes)
+        return self._suffices(most, self._sizes + len(own))
+
+    @cached_property
+    def _holders(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sets that hold each shingle, and the offsets between the shingles."""
+        owners = np.repeat(np.arange(len(self._sizes)), self._sizes)
+        return owners[np.argsort(self._codes)], offsets_of(np.bincount(self._codes))
+
+    def _suffices(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        return 100 * shared >= self._percent * (both_sizes - shared)
+
+
 def link_block(percent: int, block: pa.Table) -> pa.Table:
     """The links, by exact Jaccard similarity, that join the components in a block of sets.
 
-    The leader is held against all sets, and then each probing set that it hasn't reached. A reached
-    set needn't probe: whatever it is linked with either probes or is reached too.
+    A leader that ``probes`` is held against all ``hosts``. The sets in its component are then
+    settled, and needn't probe. Any other set that probes meets the settled hosts and those with a
+    greater node, so no two sets meet twice, and is compared in full only with what passes the
+    filters.
     """
     block = block.sort_by([("leads", "descending"), ("node", "ascending")])
-    shingles, offsets = unlisted(block["shingles"].combine_chunks())
-    codes = pa.array(shingles).dictionary_encode().indices.to_numpy().astype(np.intp)
-    sizes, held = np.diff(offsets), np.zeros(len(codes), bool)
+    sets = SetBlock(percent, block["shingles"].combine_chunks())
+    nodes, probes = block["node"].to_numpy(), block["probes"].to_numpy()
+    hosts = block["hosts"].to_numpy() & ~block["leads"].to_numpy()
     components = block["component"].to_numpy().copy()
     pairs = [np.zeros((0, 2), np.int64)]
-    for row in np.flatnonzero(block["probes"].to_numpy()):
-        if row and components[row] == components[0]:
-            continue
-        own = codes[offsets[row] : offsets[row + 1]]
-        held[own] = True
-        shared = sums(held[codes], offsets)
-        held[own] = False
-        similar = 100 * shared >= percent * (sizes + sizes[row] - shared)
-        linked = np.flatnonzero(similar & (components != components[row]))
-        if len(linked):
+
+    def link(row: int, candidates: np.ndarray) -> None:
+        if candidates.any() and len(linked := sets.similar(row, np.flatnonzero(candidates))):
             joined, firsts = np.unique(components[linked], return_index=True)
             components[np.isin(components, joined)] = components[row]
             pairs.append(np.column_stack([np.full(len(firsts), row), linked[firsts]]))
-    nodes, others = block["node"].to_numpy()[np.concatenate(pairs).T]
-    return pa.table({"node": nodes, "other_node": others})
+
+    if probes[0]:
+        link(0, hosts)
+    settled = components == components[0]
+    for row in np.flatnonzero(probes & ~settled):
+        due = hosts & (settled | (nodes > nodes[row])) & (components != components[row])
+        if due.any():
+            link(row, due & sets.may_be_similar(row))
+    return pa.table(list(nodes[np.concatenate(pairs).T]), ["node", "other_node"])

@@ -2,9 +2,11 @@
 
 1. Documents with equal shingle sets become one *node*, so copies cost nothing further.
 2. Nodes that agree in a band of their signatures share a bucket. Each bucket follows its best
-   connected node, and the buckets of one such *leader* form its *circle*.
+   connected node, and that node's buckets follow the best *leader* that any of their members has.
+   They form its *circle*, so the many buckets of texts from one template become a single one.
 3. A circle is cut into blocks of bounded size, each with the leader in it. A task compares the
-   full sets of a block and returns only the links that join components, never all pairs.
+   leader's set with the others, and those with each other only where exact filters by length and by
+   their rarest shingles allow a link. It returns the links that join components, never all pairs.
 4. In a circle of several blocks, the *strays* that are still apart from the leader are held against
    the other blocks too. So any two similar sets that share a bucket end up in one component.
 """
@@ -110,9 +112,17 @@ class NearDuplicates:
             .agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
             .select("node", "n_shingles", "company", F.explode("buckets").alias("bucket"))
         )
-        leaders = ranked.groupBy("bucket").agg(F.expr("max(struct(company, node)).node AS leader"))
-        led = balanced_join(ranked, leaders, ["bucket"])
-        return store(led.select("leader", "node", "n_shingles").distinct())
+        standing = "max(struct(company, node, n_shingles)) AS best"
+        followed = store(
+            balanced_join(ranked, ranked.groupBy("bucket").agg(F.expr(standing)), ["bucket"])
+            .groupBy("node", "n_shingles")
+            .agg(F.collect_set("best").alias("all"))
+            .selectExpr("node", "n_shingles", "array_max(all) AS best", "explode(all.node) AS first")
+        )
+        leaders = followed.groupBy("first").agg(F.max("best").alias("head"))
+        with_leader = "inline(array(struct(node, n_shingles), struct(head.node, head.n_shingles)))"
+        led = balanced_join(followed.drop("best"), leaders, ["first"])
+        return store(led.selectExpr("head.node AS leader", with_leader).distinct())
 
     def _components(self, circles: DataFrame, sets: DataFrame) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
@@ -120,7 +130,8 @@ class NearDuplicates:
         own_block = "array(pmod(xxhash64(leader, node), blocks))"
         blocks = f"explode(IF(node = leader, sequence(0, blocks - 1), {own_block})) AS block"
         members = large.attach(circles, ["leader"]).fillna({"blocks": 1}).selectExpr("*", blocks)
-        apart = members.selectExpr("*", "0L AS visit", "node AS component", "true AS probes")
+        roles = ("true AS probes", "true AS hosts")
+        apart = members.selectExpr("*", "0L AS visit", "node AS component", *roles)
         components = connected_components(self._links(apart, sets))
         if not large.size_bytes:
             return components
@@ -137,13 +148,14 @@ class NearDuplicates:
         if not visits.size_bytes:
             return components
         hosts = visits.attach(members, ["leader"], "inner").selectExpr(
-            "*", "explode(sequence(0, visits - 1)) AS visit", "node = leader AS probes"
+            "*", "explode(sequence(0, visits - 1)) AS visit", "false AS probes", "true AS hosts"
         )
-        visitors = visits.attach(strays.drop("block"), ["leader"]).selectExpr(
-            "*",
-            "explode(sequence(0, blocks - 1)) AS block",
+        visitors = visits.attach(strays, ["leader"]).selectExpr(
+            "* EXCEPT (block)",
+            "explode(array_remove(sequence(0, blocks - 1), block)) AS block",
             "pmod(xxhash64(node), visits) AS visit",
             "true AS probes",
+            "false AS hosts",
         )
         further = self._links(hosts.unionByName(visitors), sets)
         return connected_components(components.toDF("node", "other_node").union(further))
@@ -189,7 +201,8 @@ class NearDuplicates:
         def link(block: pa.Table) -> pa.Table:
             return link_block(percent, block)
 
-        rows = members.selectExpr(*task, "node", "component", "probes", "node = leader AS leads")
+        roles = ("probes", "hosts", "node = leader AS leads")
+        rows = members.selectExpr(*task, "node", "component", *roles)
         return store(
             balanced_join(rows, sets, ["node"])
             .groupBy(*task)

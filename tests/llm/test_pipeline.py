@@ -46,6 +46,19 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, documents, tmp_path
     }
 
 
+def test_edited_copies_of_several_lines_leave_only_what_is_their_own(spark, documents, tiny_dir):
+    lines = [prose(100, seed) for seed in range(6)]
+    every_line_edited = [edited(line, 1, seed) for seed, line in enumerate(lines)]
+    one_line_edited = [*lines[:3], edited(lines[3], 1, 9), *lines[4:]]
+    docs = documents(map("\n".join, (lines, every_line_edited, one_line_edited, lines)))
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        docs = store(stage(spark, docs, tiny_dir))
+    assert dict(docs.select("doc_id", "text").collect()) == {
+        0: "\n".join(lines),
+        2: one_line_edited[3],
+    }
+
+
 def test_the_script_stores_every_stage_once(spark, tiny_dir, output, capsys):
     for finished in (0, len(corpus_pipeline.STAGES)):
         corpus_pipeline.main(["--data", tiny_dir, "--output", output])
