@@ -1,21 +1,14 @@
 """All ways of cutting words into the pieces of a vocabulary, and sums over those ways."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aerocohort.llm.kernels.arrays import (
-    equal_runs,
-    lists,
-    members,
-    offsets_of,
-    records,
-    slices,
-    sums,
-)
+from aerocohort.llm.kernels.arrays import equal_runs, lists, members, records, slices, sums
 from aerocohort.llm.kernels.hashing import MISSING, HashTable
 from aerocohort.llm.kernels.texts import LETTER, MARK, Texts
 
@@ -24,8 +17,8 @@ UNDETERMINED = "und"
 # A lattice holds about so many sums at most: one for each byte and language.
 LATTICE_CELLS = 2**19
 
-# A longer run of letters is read as several words, so that it too fits into lattices.
-WORD_BYTES = 4096
+# A longer word is summed over in stretches of this length, each going on from the one before.
+STRETCH_BYTES = 256
 
 
 class Lattice(NamedTuple):
@@ -42,20 +35,32 @@ class Lattice(NamedTuple):
     first_nodes: np.ndarray
     last_nodes: np.ndarray
 
-    def forward(self, log_weights: np.ndarray) -> np.ndarray:
-        """For each node, the log of the summed weights of all paths from its word's start."""
+    def forward(self, log_weights: np.ndarray, entering: np.ndarray | float = 0) -> np.ndarray:
+        """For each node, the log of the summed weights of all paths from its word's start.
+
+        If the word began before the lattice, those sums at the first nodes are ``entering``.
+        """
         totals = np.full((self.last_nodes.max(initial=0) + 1, *log_weights.shape[1:]), -np.inf)
-        totals[self.first_nodes] = 0
+        totals[self.first_nodes] = entering
         for step in self.steps:
             arriving, targets = totals[self.sources[step]] + log_weights[step], self.targets[step]
             totals[targets] = np.logaddexp(totals[targets], arriving)
         return totals
 
-    def edge_shares(self, log_weights: np.ndarray) -> np.ndarray:
-        """For each edge, the share of its word's weight that lies on paths through it."""
-        before = self.forward(log_weights)
+    def edge_shares(
+        self,
+        log_weights: np.ndarray,
+        entering: np.ndarray | float = 0,
+        remaining: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """For each edge, the share of its word's weight that lies on paths through it.
+
+        If the word goes on beyond the lattice, the weight of the paths from the last nodes to its
+        end, over that of the whole word, has the logarithm ``remaining``.
+        """
+        before = self.forward(log_weights, entering)
         after = np.full_like(before, -np.inf)
-        after[self.last_nodes] = -before[self.last_nodes]
+        after[self.last_nodes] = -before[self.last_nodes] if remaining is None else remaining
         for step in reversed(self.steps):
             leaving = after[self.targets[step]] + log_weights[step]
             np.logaddexp.at(after, self.sources[step], leaving)
@@ -73,7 +78,7 @@ class PieceTrie:
             for byte in piece:
                 node = children.setdefault(node << 8 | byte, len(children) + 1)
             last_nodes.append(node)
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), max(map(len, pieces))
         self._children = HashTable.of(np.array(list(children)), np.array(list(children.values())))
         self._piece_at = np.full(len(children) + 1, MISSING)
         self._piece_at[last_nodes] = np.arange(len(pieces))
@@ -100,6 +105,68 @@ class PieceTrie:
         return Lattice(starts + owners, ends + owners, pieces, owners, steps, *outer_nodes)
 
 
+class LongWord:
+    """A word of any length, in stretches that each have the edges which begin in them.
+
+    Those end within ``reach`` nodes of the next stretch. So a stretch comes down to a small matrix
+    of the weights between the nodes where paths enter and leave it. Many such matrices are worked
+    out at once, and the sums are then carried from each to the next. No path is lost.
+    """
+
+    def __init__(self, trie: PieceTrie, word: bytes) -> None:
+        starts, self._trie = range(0, len(word), STRETCH_BYTES), trie
+        self._stretches = pa.array([word[at : at + STRETCH_BYTES + trie.longest] for at in starts])
+        lattices = (trie.lattice(self._stretches[rows]) for rows in self._groups(4))
+        self._reach = max((lattice.targets - lattice.sources).max() for lattice in lattices)
+        self._identity = np.where(np.eye(self._reach), 0, -np.inf)
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """The log of the summed weights of all paths, for each language."""
+        return self._carried(self._crossings(log_probabilities))[-1, :, 0]
+
+    def piece_uses(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """How often one language is expected to use each piece in the word."""
+        crossings = list(self._crossings(log_probabilities[:, None]))
+        before = np.vstack([self._identity[0], self._carried(crossings)[:, 0]])
+        backwards = self._carried(crossing.swapaxes(1, 2) for crossing in reversed(crossings))
+        after = np.vstack([self._identity[0], backwards[:-1, 0]])[::-1] - before[-1, 0]
+        uses = np.zeros(self._trie.size)
+        for rows in self._groups(4):
+            lattice = self._lattice(rows)
+            weights = log_probabilities[lattice.pieces]
+            np.add.at(uses, lattice.pieces, lattice.edge_shares(weights, before[rows], after[rows]))
+        return uses
+
+    def _crossings(self, log_probabilities: np.ndarray) -> Iterator[np.ndarray]:
+        """For each stretch, the log weights by language, node of leaving and node of entering."""
+        for rows in self._groups(self._reach * log_probabilities.shape[1]):
+            lattice = self._lattice(rows)
+            weights = log_probabilities[lattice.pieces, :, None]
+            by_entry = np.broadcast_to(weights, (*weights.shape[:2], self._reach))
+            totals = lattice.forward(by_entry, self._identity[:, None])
+            yield from totals[lattice.last_nodes].swapaxes(1, 2)
+
+    def _carried(self, crossings: Iterable[np.ndarray]) -> np.ndarray:
+        """The sums by language and node after each of some stretches in a row."""
+
+        def cross(totals: np.ndarray, crossing: np.ndarray) -> np.ndarray:
+            return np.logaddexp.reduce(crossing + totals[:, None], axis=2)
+
+        return np.array(list(accumulate(crossings, cross, initial=self._identity[:1]))[1:])
+
+    def _lattice(self, rows: slice) -> Lattice:
+        """The lattice of some stretches, with a row of first and of last nodes for each."""
+        whole = self._trie.lattice(self._stretches[rows])
+        steps, room = whole.steps[:STRETCH_BYTES], self._reach * np.arange(len(whole.first_nodes))
+        sources, targets, pieces, owners = (column[: steps[-1].stop] for column in whole[:4])
+        borders = whole.first_nodes, np.minimum(whole.last_nodes, whole.first_nodes + STRETCH_BYTES)
+        outer = ((nodes + room)[:, None] + np.arange(self._reach) for nodes in borders)
+        return Lattice(sources + room[owners], targets + room[owners], pieces, owners, steps, *outer)
+
+    def _groups(self, sums_per_node: int) -> list[slice]:
+        return slices(np.full(len(self._stretches), STRETCH_BYTES * sums_per_node), LATTICE_CELLS)
+
+
 class UnigramModel(NamedTuple):
     """For each language, a prior and a column with the log probability of every piece."""
 
@@ -124,11 +191,18 @@ class UnigramModel(NamedTuple):
         """How often each language uses each piece, in rows of ``language``, ``word``, ``count``."""
         expected = np.zeros_like(self.log_probabilities)
         for batch in batches:
-            for rows in slices(pc.binary_length(batch["word"]).to_numpy(), LATTICE_CELLS // 4):
-                lattice = self.trie.lattice(batch["word"][rows])
-                cells = lattice.pieces, batch["language"][rows].to_numpy()[lattice.words]
+            words, sizes = batch["word"], pc.binary_length(batch["word"]).to_numpy()
+            languages, counts = batch["language"].to_numpy(), batch["count"].to_numpy()
+            short = np.flatnonzero(sizes <= STRETCH_BYTES)
+            for rows in (short[part] for part in slices(sizes[short], LATTICE_CELLS // 4)):
+                lattice = self.trie.lattice(words.take(rows))
+                cells = lattice.pieces, languages[rows][lattice.words]
                 shares = lattice.edge_shares(self.log_probabilities[cells])
-                np.add.at(expected, cells, shares * batch["count"][rows].to_numpy()[lattice.words])
+                np.add.at(expected, cells, shares * counts[rows][lattice.words])
+            for row in np.flatnonzero(sizes > STRETCH_BYTES):
+                word, language = LongWord(self.trie, words[row].as_py()), languages[row]
+                uses = word.piece_uses(self.log_probabilities[:, language])
+                expected[:, language] += counts[row] * uses
         pieces, languages = np.nonzero(expected)
         yield pa.record_batch(
             {"piece": pieces, "language": languages, "expected": expected[pieces, languages]}
@@ -138,21 +212,22 @@ class UnigramModel(NamedTuple):
         """A row per text. No piece spans two words, so each distinct word is summed over once."""
         coded = words.values.dictionary_encode()
         sizes = pc.binary_length(coded.dictionary).to_numpy()
-        parts = []
-        for rows in slices(sizes * len(self.languages), LATTICE_CELLS):
-            lattice = self.trie.lattice(coded.dictionary[rows])
+        by_word = np.empty((len(self.languages), len(sizes)))
+        short = np.flatnonzero(sizes <= STRETCH_BYTES)
+        for part in slices(sizes[short] * len(self.languages), LATTICE_CELLS):
+            lattice = self.trie.lattice(coded.dictionary.take(short[part]))
             totals = lattice.forward(self.log_probabilities[lattice.pieces])
-            parts.append(totals[lattice.last_nodes].astype(np.float32))
+            by_word[:, short[part]] = totals[lattice.last_nodes].T
+        for row in np.flatnonzero(sizes > STRETCH_BYTES):
+            word = LongWord(self.trie, coded.dictionary[row].as_py())
+            by_word[:, row] = word.log_likelihoods(self.log_probabilities)
         indices, offsets = coded.indices.to_numpy(), words.offsets.to_numpy()
-        return np.stack([sums(each[indices], offsets) for each in np.concatenate(parts).T], axis=1)
+        return np.stack([sums(each[indices], offsets) for each in by_word], axis=1)
 
 
 def spaced_words(column: pa.Array) -> pa.ListArray:
     """The runs of letters in each text, in lower case and after a space, as pieces expect them."""
     texts = Texts.of(pc.utf8_lower(column))
     spans = texts.runs((texts.kinds() & (LETTER | MARK)) != 0)
-    parts = (spans.ends - spans.starts - 1) // WORD_BYTES + 1
-    runs, steps = members(parts)
-    starts = spans.starts[runs] + steps * WORD_BYTES
-    words = texts.cut(starts, np.minimum(starts + WORD_BYTES, spans.ends[runs])).cast(pa.binary())
-    return lists(pc.binary_join_element_wise(b" ", words, b""), offsets_of(parts)[spans.offsets])
+    words = texts.cut(spans.starts, spans.ends).cast(pa.binary())
+    return lists(pc.binary_join_element_wise(b" ", words, b""), spans.offsets)

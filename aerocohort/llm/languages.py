@@ -69,8 +69,8 @@ class LanguageIdentifier:
         A text that is null or has no letter gets ``und`` and 0, as do all texts if nothing was
         learned. Of equally likely languages the first by name wins. Every row is judged on its
         own, also a repeated one. Other columns pass through, except that earlier ones with these
-        two names are replaced. An empty table stays empty. An unbroken run of letters is read as a
-        new word every 4,096 bytes.
+        two names are replaced. An empty table stays empty. An unbroken run of letters is one word,
+        however long it is.
         """
         # Larger slices repeat their words more often, but hold a score per word and language.
         slice_bytes = 16 * SLICE_BYTES // max(len(self.model.languages), 4)

@@ -1,4 +1,5 @@
 import math
+import re
 import zlib
 
 import numpy as np
@@ -7,9 +8,9 @@ import pytest
 
 from aerocohort.llm import queries
 from aerocohort.llm.corpus import Corpus
-from aerocohort.llm.kernels.lattice import PieceTrie, UnigramModel
+from aerocohort.llm.kernels.lattice import LongWord, PieceTrie, UnigramModel
 from aerocohort.llm.languages import LanguageIdentifier
-from aerocohort.llm.vocabularies import BYTE_RANKS, vocabulary_file
+from aerocohort.llm.vocabularies import BYTE_RANKS, read_ranks, vocabulary_file
 from aerocohort.sources.workspace import small_frame
 from tests.llm.texts import SYLLABLES, prose
 
@@ -52,6 +53,38 @@ def test_the_lattice_sums_over_every_segmentation():
     assert found == pytest.approx(uses)
 
 
+@pytest.mark.parametrize("length", [257, 258, 512, 20_000])
+def test_a_long_word_is_summed_over_as_in_one_uncut_lattice(length, monkeypatch):
+    monkeypatch.setattr("aerocohort.llm.kernels.lattice.LATTICE_CELLS", 30_000)
+    generator, trie = np.random.default_rng(length), PieceTrie(PIECES)
+    logs = np.log(generator.random((len(PIECES), 2)))
+    word = bytes(generator.choice(list(b"ab"), length).tolist())
+    uncut, in_stretches = trie.lattice(pa.array([word])), LongWord(trie, word)
+    totals = uncut.forward(logs[uncut.pieces])[-1]
+    assert in_stretches.log_likelihoods(logs) == pytest.approx(totals, rel=1e-11)
+    uses = np.bincount(uncut.pieces, uncut.edge_shares(logs[uncut.pieces, 1]), len(PIECES))
+    assert in_stretches.piece_uses(logs[:, 1]) == pytest.approx(uses)
+
+
+def test_scores_equal_a_plain_forward_pass(identifier, documents):
+    numbers = {piece: n for n, piece in enumerate(read_ranks(vocabulary_file(BYTE_RANKS)))}
+    # Nearly equal languages keep the scores of long texts away from 1.
+    logs = identifier.model.log_probabilities
+    model = identifier.model._replace(log_probabilities=0.999 * logs[:, :1] + 0.001 * logs)
+    texts = ["Ba, ver 12 МИР!", "keit", f"ach {'basch' * 300} ли"]
+    for text, row in zip(texts, LanguageIdentifier(model).identify(documents(texts)).collect()):
+        evidence = model.log_priors.copy()
+        for word in (f" {found}".encode() for found in re.findall(r"[^\W\d]+", text.lower())):
+            totals = [np.zeros(len(evidence))]
+            for end in range(1, len(word) + 1):
+                starts = [n for n in range(max(end - 40, 0), end) if word[n:end] in numbers]
+                ways = [totals[n] + model.log_probabilities[numbers[word[n:end]]] for n in starts]
+                totals.append(np.logaddexp.reduce(ways))
+            evidence += totals[-1]
+        assert row.lang_pred == model.languages[evidence.argmax()]
+        assert row.score == pytest.approx(np.exp(evidence.max() - np.logaddexp.reduce(evidence)))
+
+
 def test_unseen_texts_get_their_language(identifier, documents):
     texts = [prose(5, 500, syllables).upper() for syllables in LANGUAGES.values()]
     late_majority = prose(300, 1) + " " + prose(3000, 2, LANGUAGES["bb"])
