@@ -3,8 +3,10 @@
 A window is a shortest run that is worth deleting. Winnowing selects the least line hash of every
 window as a fingerprint, so two copies of such a run always share one. The positions of a repeated
 fingerprint are extended both ways together: they are grouped by the lines before and after them,
-which finds every match without forming pairs. Boilerplate can be shorter than a window, so the
-hashes of all lines are also counted over the whole corpus.
+which finds every match without forming pairs.
+
+Boilerplate can be shorter than such a run, so there is a second size of window: a single line. Its
+fingerprints go through the same join, but count only if several documents share them.
 """
 
 from dataclasses import dataclass
@@ -33,7 +35,7 @@ _LINES = f"""
     )
 """
 
-_LINE = ["hash", "check"]
+_FINGERPRINT = ["fingerprint", "single"]
 _RUN = ["run_hash", "run_check"]
 
 
@@ -41,13 +43,13 @@ _RUN = ["run_hash", "run_check"]
 class LineDedup:
     """A run of lines is worth deleting if it has ``min_lines`` lines or ``min_chars`` characters.
 
-    So is a single line of any length that the corpus has ``min_copies`` times: it is boilerplate.
+    So is a single line of any length that ``min_documents`` documents have: it is boilerplate.
     Blank lines neither count nor interrupt a run. Other lines are compared as they stand.
     """
 
     min_lines: int = 3
     min_chars: int = 200
-    min_copies: int = 3
+    min_documents: int = 3
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Give each row's ``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` and ``text``.
@@ -100,34 +102,22 @@ class LineDedup:
     def _removed_lines(self, docs: DataFrame) -> DataFrame:
         """The numbers of the ``removed`` lines, for each document that has some."""
         lines = store(docs.select(*key_columns(), F.expr(_LINES).alias("lines")))
-        return store(
-            self._in_later_runs(lines)
-            .union(self._later_boilerplate(lines))
-            .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_set("number")).alias("removed"))
-        )
-
-    def _later_boilerplate(self, lines: DataFrame) -> DataFrame:
-        """The document and ``number`` of every copy of a frequent line but the first."""
-        copies = lines.selectExpr(*KEY, "inline(lines)").drop("chars")
-        place = F.struct(*KEY, "number")
-        earliest = [f"earliest_{name}" for name in (*KEY, "number")]
-        frequent = store(
-            copies.distinct()
-            .groupBy(*_LINE)
-            .agg(F.count("*").alias("copies"), F.min(place).alias("earliest"))
-            .where(F.col("copies") >= self.min_copies)
-            .select(*_LINE, "earliest.*")
-            .toDF(*_LINE, *earliest)
-        )
-        found = Lookup.measure(frequent).attach(copies, _LINE, "inner")
-        return found.where(place > F.struct(*earliest)).select(*KEY, "number")
+        later = self._in_later_runs(lines)
+        return store(later.groupBy(*KEY).agg(F.expr("sort_array(collect_set(number)) AS removed")))
 
     def _in_later_runs(self, lines: DataFrame) -> DataFrame:
-        """The document and ``number`` of every line in a long run that also starts earlier."""
-        positions = store(self._fingerprints(lines))
-        repeated = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-        runs = store(self._extended(balanced_join(positions, repeated, ["fingerprint"])))
+        """The document and ``number`` of every line in a run worth deleting that starts earlier."""
+        singles = lines.selectExpr(*KEY, "explode(lines) AS line").selectExpr(
+            *KEY, "line.hash AS fingerprint", "0 AS at", "array(line) AS around", "true AS single"
+        )
+        positions = store(self._fingerprints(lines)).selectExpr("*", "false AS single").union(singles)
+        repeated = (
+            positions.groupBy(*_FINGERPRINT)
+            .agg(F.count("*").alias("copies"), F.count_distinct(*KEY).alias("documents"))
+            .where(f"copies > 1 AND (NOT single OR documents >= {self.min_documents})")
+            .select(*_FINGERPRINT)
+        )
+        runs = store(self._extended(balanced_join(positions, repeated, _FINGERPRINT)))
         place = F.struct(*KEY, "first_line")
         earliest = runs.groupBy(*_RUN).agg(F.min(place).alias("earliest"))
         return (
@@ -171,8 +161,8 @@ class LineDedup:
         return (
             positions.selectExpr("*", "explode(sequence(0, at)) AS first")
             .selectExpr("*", f"explode(sequence(at, {furthest})) AS last")
-            .selectExpr(*KEY, "slice(around, first + 1, last - first + 1) AS run")
-            .where(self._worth_deleting("size(run)", chars))
+            .selectExpr(*KEY, "single", "slice(around, first + 1, last - first + 1) AS run")
+            .where(f"single OR {self._worth_deleting('size(run)', chars)}")
             .selectExpr(
                 *KEY,
                 "xxhash64(run.hash) AS run_hash",

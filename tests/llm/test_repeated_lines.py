@@ -12,7 +12,7 @@ from tests.llm.texts import LONG_TEXT, ODD_ROWS, SHARED_TEXT, rows_of
 def without_repeats(texts: list[str], dedup: LineDedup) -> list[str]:
     """Try every run of lines, of every length, against all earlier ones."""
     seen, results = set(), []
-    copies = Counter(line for text in texts for line in text.split("\n"))
+    holders = Counter(line for text in texts for line in set(text.split("\n")))
     for text in texts:
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
@@ -20,7 +20,7 @@ def without_repeats(texts: list[str], dedup: LineDedup) -> list[str]:
             for last in range(first, len(filled)):
                 run = tuple(lines[number] for number in filled[first : last + 1])
                 long = len(run) >= dedup.min_lines or len("".join(run)) >= dedup.min_chars
-                frequent = len(run) == 1 and copies[run[0]] >= dedup.min_copies
+                frequent = len(run) == 1 and holders[run[0]] >= dedup.min_documents
                 if (long or frequent) and run in seen:
                     removed.update(range(filled[first], filled[last] + 1))
                 seen.add(run)
@@ -28,10 +28,10 @@ def without_repeats(texts: list[str], dedup: LineDedup) -> list[str]:
     return results
 
 
-@pytest.mark.parametrize("min_copies", [140, 999], ids=["some boilerplate", "no boilerplate"])
+@pytest.mark.parametrize("min_documents", [76, 999], ids=["some boilerplate", "no boilerplate"])
 @pytest.mark.parametrize("shortest_run", [(1, 999), (3, 12), (5, 999)])
-def test_every_later_run_goes_and_nothing_else(documents, shortest_run, min_copies):
-    dedup = LineDedup(*shortest_run, min_copies)
+def test_every_later_run_goes_and_nothing_else(documents, shortest_run, min_documents):
+    dedup = LineDedup(*shortest_run, min_documents)
     generator = random.Random(0)
     lines = ["a", "b", "c", "", " ", "seven 7", "a line of many characters", "é😀"]
     texts = ["\n".join(generator.choices(lines, k=generator.randrange(20))) for _ in range(120)]
@@ -53,6 +53,12 @@ def test_short_boilerplate_goes_and_repeated_rows_count_once(documents):
     assert rows_of(left, "text") == {("one\nLog in\nYes.",): 2, ("two\nYes.",): 2, ("three",): 2}
 
 
+def test_a_short_line_that_one_document_repeats_is_no_boilerplate(documents):
+    source = "\n".join(f"if case == {n}:\nelse:" for n in range(5))
+    found = LineDedup().report(documents([source, "prose\nelse:"]))
+    assert rows_of(found, "text", "n_removed") == {(source, 0): 1, ("prose\nelse:", 0): 1}
+
+
 def test_only_ascii_white_space_makes_a_line_blank(documents):
     texts = [" \t\x0b\x0c\r", "\xa0", "\x1c", "\tu", "0", "B"] * 2 + [None, "", "\n", "é\n\nz"]
     found = LineDedup(min_lines=1).report(documents(texts)).orderBy("doc_id").collect()
