@@ -1,7 +1,8 @@
 """Finding copies of benchmark items in training documents, also edited or reworded ones.
 
 1. The benchmark's words are counted over the whole corpus. Its *seeds* are the n-grams that chance
-   would rarely make of those words. An item that was copied very often thus keeps its seeds.
+   would rarely make of those words. An item that was copied very often thus keeps its seeds. Some
+   seeds have gaps, so a copy needs no three equal words in a row.
 2. The items go to the documents in blocks of bounded size, and each task joins the n-grams of its
    texts to the block's seeds. No text is shuffled, and no item or seed can be a hot key.
 3. The passage around each hit is aligned with the item by Smith-Waterman, word by word.
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerocohort.llm.corpus import KEY, key_columns, keyed, per_row, store, valid_text
-from aerocohort.llm.kernels.alignment import MATCH, ItemFinder, WordCounter, word_lists
+from aerocohort.llm.kernels.alignment import MATCH, ItemFinder, WordCounter, seed_shapes, word_lists
 from aerocohort.operators.joins import Lookup, balanced_join
 from aerocohort.sources.workspace import releases_scratch
 
@@ -32,7 +33,7 @@ class Decontamination:
 
     An n-gram of ``seed_words`` is a seed if the product of its words' shares of the corpus is at
     most ``max_chance``. It seeds all items that have it, however many, as questions on one passage
-    do. Every item also keeps its ``min_seeds`` rarest n-grams.
+    do. Every item also keeps its ``min_seeds`` rarest n-grams of each shape.
 
     An alignment earns 2 per equal word and pays 1 per edit. It is a copy if it is worth
     ``min_similarity`` of the item and ``min_words`` equal words, or is worth ``enough_words``, or
@@ -109,23 +110,23 @@ class Decontamination:
         return reduce(DataFrame.union, counts).selectExpr("word", log_share)
 
     def _seeds(self, placed: DataFrame, log_shares: DataFrame) -> DataFrame:
-        """The places of each item's ``seeds``. An n-gram with a word the corpus lacks is none."""
-        by_item = Window.partitionBy("item")
-        gram = by_item.orderBy("place").rowsBetween(0, self.seed_words - 1)
+        """The ``seeds`` of each item. An n-gram with a word that the corpus lacks is none."""
+        in_order = Window.partitionBy("item").orderBy("place")
+        rarest_first = Window.partitionBy("item", "shape").orderBy("log_chance", "place")
+        log_chances = (
+            sum(F.lead("log_share", step).over(in_order) for step in shape)
+            for shape in seed_shapes(self.seed_words)
+        )
         is_rare = f"log_chance <= {math.log(self.max_chance)}D"
         return (
             balanced_join(placed, log_shares, ["word"], "left")
-            .select(
-                "item",
-                "place",
-                F.sum("log_share").over(gram).alias("log_chance"),
-                F.count("log_share").over(gram).alias("known_words"),
-            )
-            .where(F.col("known_words") == self.seed_words)
-            .withColumn("rarity", F.row_number().over(by_item.orderBy("log_chance", "place")))
+            .select("item", "place", F.array(*log_chances).alias("log_chances"))
+            .select("item", "place", F.posexplode("log_chances").alias("shape", "log_chance"))
+            .where("log_chance IS NOT NULL")
+            .withColumn("rarity", F.row_number().over(rarest_first))
             .where(f"{is_rare} OR rarity <= {self.min_seeds}")
             .groupBy("item")
-            .agg(F.collect_list("place").alias("seeds"))
+            .agg(F.collect_list(F.struct("place", "shape")).alias("seeds"))
         )
 
     def _copies(self, alignments: DataFrame) -> DataFrame:

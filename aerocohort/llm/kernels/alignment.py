@@ -15,7 +15,7 @@ from aerocohort.llm.kernels.arrays import (
     text_slices,
     unlisted,
 )
-from aerocohort.llm.kernels.hashing import MISSING, HashTable, gram_hashes
+from aerocohort.llm.kernels.hashing import MISSING, HashTable, spaced_hashes
 from aerocohort.llm.kernels.texts import Texts
 
 # What an equal word earns, and what a changed word and a word in only one of the two cost.
@@ -39,6 +39,16 @@ def word_lists(column: pa.Array) -> pa.ListArray:
     return lists(hashes.view(np.int64), offsets)
 
 
+def seed_shapes(words: int) -> list[tuple[int, ...]]:
+    """Where the words of a seed lie: in a row, with a gap before the last, or with gaps throughout.
+
+    A seed of any shape in an item matches the same words in any shape in a text. So it also
+    outlasts a word that was replaced, added or dropped in its gaps.
+    """
+    gap_before_last = (*range(words - 1), words) if words > 1 else (0,)
+    return sorted({tuple(range(words)), gap_before_last, tuple(range(0, 2 * words, 2))})
+
+
 class WordCounter:
     """Counts some distinct words in all texts of a task."""
 
@@ -77,15 +87,18 @@ def smith_waterman(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
 
 
 class ItemFinder:
-    """A block of test items, indexed by the n-grams that start at their ``seeds``."""
+    """A block of test items, indexed by their ``seeds``: each a place and the number of a shape."""
 
     def __init__(self, items: pa.Table, seed_words: int) -> None:
-        self._ids, self._seed_words = items["item_id"].combine_chunks(), seed_words
+        self._ids, self._shapes = items["item_id"].combine_chunks(), seed_shapes(seed_words)
         words, self._offsets = unlisted(items["words"].combine_chunks())
         self._words = words.view(np.uint64)
-        places, bounds = unlisted(items["seeds"].combine_chunks())
-        owners, _ = members(np.diff(bounds))
-        grams = gram_hashes(self._words, seed_words)[self._offsets[owners] + places]
+        seeds = items["seeds"].combine_chunks()
+        places, shapes = (field.to_numpy() for field in seeds.flatten().flatten())
+        owners, grams = members(seeds.value_lengths().to_numpy())[0], np.zeros(len(places), "u8")
+        for number, shape in enumerate(self._shapes):
+            own = shapes == number
+            grams[own] = spaced_hashes(self._words, shape)[self._offsets[owners[own]] + places[own]]
         order = np.argsort(grams)
         distinct, holders = np.unique(grams, return_counts=True)
         self._seeds, self._seed_offsets = HashTable.of(distinct), offsets_of(holders)
@@ -117,11 +130,15 @@ class ItemFinder:
 
     def _hits(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Join n-grams to seeds, in batches that exceed the limit by less than their last item."""
-        seeds = self._seeds.get(gram_hashes(words, self._seed_words))
-        hits = np.flatnonzero(seeds != MISSING)
-        hits = hits[hits + self._seed_words <= offsets[np.searchsorted(offsets, hits, "right")]]
-        hits = hits[np.argsort(seeds[hits])]
-        met, firsts, counts = np.unique(seeds[hits], return_index=True, return_counts=True)
+        found = []
+        for shape in self._shapes:
+            seeds = self._seeds.get(spaced_hashes(words, shape))
+            hits = np.flatnonzero(seeds != MISSING)
+            hits = hits[hits + shape[-1] < offsets[np.searchsorted(offsets, hits, "right")]]
+            found.append(np.stack([hits, seeds[hits]]))
+        hits, seeds = np.concatenate(found, axis=1)
+        hits = hits[np.argsort(seeds)]
+        met, firsts, counts = np.unique(np.sort(seeds), return_index=True, return_counts=True)
         owners, steps = members(np.diff(self._seed_offsets)[met])
         postings = self._seed_offsets[met[owners]] + steps
 

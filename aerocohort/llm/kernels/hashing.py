@@ -1,5 +1,7 @@
 """64-bit hashes, and a hash table that looks up a whole array of keys at once."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -18,9 +20,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """One hash for each window of ``size`` consecutive word hashes."""
-    count = max(len(words) - size + 1, 0)
+    return spaced_hashes(words, range(size))
+
+
+def spaced_hashes(words: np.ndarray, steps: Sequence[int]) -> np.ndarray:
+    """For each place, one hash of the word hashes that lie some ascending steps on, from 0."""
+    count = max(len(words) - steps[-1], 0)
     grams = words[:count]
-    for step in range(1, size):
+    for step in steps[1:]:
         grams = grams * GOLDEN + words[step : step + count]
     return mix(grams)
 

@@ -56,6 +56,26 @@ def test_edited_copies_are_found_and_mere_phrases_are_not(spark, documents):
         assert found[n].score == best_score(items[n].split(), copies[n].split())
 
 
+def test_every_copy_that_aligning_all_pairs_finds_is_found(spark, documents):
+    generator = random.Random(0)
+    changes = [lambda word: "other", lambda word: f"{word} added", lambda word: ""]
+    edits = [(lambda n, step=step: n % step == step - 1, [c]) for step in (2, 3, 4) for c in changes]
+    edits += [(lambda n, share=share: generator.random() < share, changes) for share in (0.3, 0.5)]
+    items, texts = [prose((20, 40, 60)[seed % 3], seed) for seed in range(66)], []
+    for number, item in enumerate(items):
+        is_edited, kinds = edits[number % len(edits)]
+        copy = (generator.choice(kinds)(w) if is_edited(n) else w for n, w in enumerate(item.split()))
+        texts.append(f"{prose(5, 100 + number)} {' '.join(copy)} {prose(5, 200 + number)}")
+    expected = Counter(
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(map(str.split, texts))
+        for item_id, item in enumerate(map(str.split, items))
+        if (score := best_score(item, text)) >= min(len(item), 26)
+    )
+    found = Decontamination().matches(documents(texts), small_frame(spark, enumerate(items), ITEMS))
+    assert len(expected) > 45 and rows_of(found, "doc_id", "item_id", "score") == expected
+
+
 def test_an_item_that_most_documents_hold_keeps_its_seeds(spark, documents, as_if_large):
     item = prose(20, 0)
     docs = documents(f"{prose(5, n + 1)} {item if n % 4 else ''}" for n in range(4000))
@@ -81,7 +101,8 @@ def test_hits_are_aligned_in_batches_and_none_is_lost(monkeypatch):
     passage = prose(20, 0)
     items = [f"{passage} {prose(n, 100 + n)}" for n in range(30)]
     texts = [f"{prose(n, n)} {edited(passage, n, n)} {prose(90, 9)} {passage}" for n in range(4)]
-    seeded = {"item_id": range(30), "words": word_lists(pa.array(items)), "seeds": [[0, 9]] * 30}
+    seeds = [{"place": 0, "shape": 0}, {"place": 9, "shape": 1}]
+    seeded = {"item_id": range(30), "words": word_lists(pa.array(items)), "seeds": [seeds] * 30}
     finder = ItemFinder(pa.table(seeded), 3)
     docs = [pa.record_batch({"doc_id": range(4), "text": texts})]
     (at_once,) = finder.find(docs)
