@@ -35,6 +35,15 @@ class Symbol(IntEnum):
     MENACE = 11
 
 
+class Zone(IntEnum):
+    """Where a word stands to a hostile one in its clause: close by, or further ahead of it."""
+
+    ELSEWHERE = 0
+    BEFORE = 1
+    AFTER = 2
+    EARLIER = 3
+
+
 class Entry(NamedTuple):
     """The class of a word, and for a hostile word how surely it is meant that way."""
 
@@ -75,17 +84,12 @@ class ClauseScorer:
         self._spellings = pa.array(["", *lexicon])
         self._entries = [Entry(Symbol.WORD), *lexicon.values()]
         self._hostile = np.array([entry.is_hostile() for entry in self._entries])
-        stems = sorted((word[:-1] for word in lexicon if word.endswith(STEM)), key=len)
-        self._stems = "|".join(rf"\Q{stem}\E" for stem in reversed(stems)) or "$"
+        self._stem_lengths = {len(word) - 1 for word in lexicon if word.endswith(STEM)}
 
     def matches(self, column: pa.Array) -> pa.StructArray:
         """Each text's word count, its matched clauses in lower case, and their total weight."""
         texts, spans, is_word = _tokens(column)
-        tokens = texts.cut(spans.starts, spans.ends).dictionary_encode()
-        spellings, indices = tokens.dictionary.cast(pa.string()), tokens.indices.to_numpy()
-        entries = self._look_up(spellings)[indices]
-        ends_clause = np.asarray(pc.is_in(spellings, pa.array(CLAUSE_ENDS)))[indices]
-        borders = np.sort(np.append(spans.offsets, np.flatnonzero(ends_clause) + 1))
+        entries, borders = self._clauses(texts, spans)
         hostile = np.flatnonzero(self._hostile[entries])
         suspects = np.unique(np.searchsorted(borders, hostile, "right"))
         firsts, ends = borders[suspects - 1], borders[suspects]
@@ -99,11 +103,40 @@ class ClauseScorer:
             clauses=lists(records(text=quoted, weight=weights), offsets),
         )
 
+    def contexts(self, column: pa.Array) -> pa.ListArray:
+        """Each plain ``word`` in a clause with a hostile one, its ``zone`` and its ``uses`` there."""
+        texts, spans, is_word = _tokens(column)
+        entries, borders = self._clauses(texts, spans)
+        hostile = np.concatenate([[-1], np.flatnonzero(self._hostile[entries]), [len(entries)]])
+        plain, reach = np.flatnonzero(is_word & (entries == 0)), self._grammar.memory
+        clause, following = np.searchsorted(borders, plain, "right"), np.searchsorted(hostile, plain)
+        last, coming = hostile[following - 1], hostile[following]
+        leads_up, follows = coming < borders[clause], last >= borders[clause - 1]
+        zones = np.select(
+            [leads_up & (coming - plain <= reach), follows & (plain - last <= reach), leads_up],
+            [Zone.BEFORE, Zone.AFTER, Zone.EARLIER],
+            Zone.ELSEWHERE,
+        )
+        return _counted(texts, spans, plain[zones != Zone.ELSEWHERE], zones[zones != Zone.ELSEWHERE])
+
+    def _clauses(self, texts: Texts, spans: Spans) -> tuple[np.ndarray, np.ndarray]:
+        """The entry of each token, and the tokens at which clauses begin."""
+        tokens = texts.cut(spans.starts, spans.ends).dictionary_encode()
+        spellings, indices = tokens.dictionary.cast(pa.string()), tokens.indices.to_numpy()
+        ends_clause = np.asarray(pc.is_in(spellings, pa.array(CLAUSE_ENDS)))[indices]
+        borders = np.sort(np.append(spans.offsets, np.flatnonzero(ends_clause) + 1))
+        return self._look_up(spellings)[indices], borders
+
     def _look_up(self, spellings: pa.Array) -> np.ndarray:
         """The entry of each spelling: its own, else that of its longest stem, else entry 0."""
-        stems = pc.extract_regex(spellings, f"^(?P<stem>{self._stems}).").flatten()[0]
-        by_stem = pc.index_in(pc.binary_join_element_wise(stems, STEM, ""), self._spellings)
-        return pc.coalesce(pc.index_in(spellings, self._spellings), by_stem).fill_null(0).to_numpy()
+        found = pc.index_in(spellings, self._spellings).fill_null(0).to_numpy().copy()
+        lengths = pc.utf8_length(spellings).to_numpy()
+        for length in sorted(self._stem_lengths, reverse=True):
+            longer = np.flatnonzero((found == 0) & (lengths > length))
+            stems = pc.utf8_slice_codeunits(spellings.take(longer), 0, length)
+            marked = pc.binary_join_element_wise(stems, STEM, "")
+            found[longer] = pc.index_in(marked, self._spellings).fill_null(0).to_numpy()
+        return found
 
     def _weigh(self, clause: np.ndarray) -> float:
         """Plain words beyond the grammar's memory change nothing, and are passed over."""
@@ -115,11 +148,17 @@ class ClauseScorer:
 def word_counts(column: pa.Array) -> pa.ListArray:
     """The distinct words of each text as the scorer reads them, and how often each occurs."""
     texts, spans, is_word = _tokens(column)
-    words = texts.cut(spans.starts[is_word], spans.ends[is_word]).dictionary_encode()
-    keys = spans.owners()[is_word] << 32 | words.indices.to_numpy()
+    return _counted(texts, spans, np.flatnonzero(is_word), Zone.ELSEWHERE)
+
+
+def _counted(texts: Texts, spans: Spans, tokens: np.ndarray, zones: np.ndarray | int) -> pa.ListArray:
+    """For each text, how many ``uses`` some of its tokens make of each ``word`` in each ``zone``."""
+    words = texts.cut(spans.starts[tokens], spans.ends[tokens]).dictionary_encode()
+    keys = spans.owners()[tokens] << 32 | words.indices.to_numpy() * len(Zone) + zones
     keys, uses = np.unique(keys, return_counts=True)
-    found = records(word=words.dictionary.cast(pa.string()).take(keys % 2**32), uses=uses)
-    return lists(found, np.searchsorted(keys >> 32, np.arange(len(column) + 1)))
+    numbers, zones = np.divmod(keys % 2**32, len(Zone))
+    found = records(word=words.dictionary.cast(pa.string()).take(numbers), zone=zones, uses=uses)
+    return lists(found, np.searchsorted(keys >> 32, np.arange(len(spans.offsets))))
 
 
 def _tokens(column: pa.Array) -> tuple[Texts, Spans, np.ndarray]:

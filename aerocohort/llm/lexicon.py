@@ -1,15 +1,19 @@
-"""The words of the abuse grammar: a small English core, and insults learned from labelled texts."""
+"""The words of the abuse grammar: a small English core, and those learned from labelled texts.
+
+Spark counts, judges and selects all words of the examples. Only the entries that it has selected
+are collected, so the examples' vocabulary bounds a lexicon, and nothing else does.
+"""
 
-from collections import Counter, defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocohort.llm.corpus import per_row, store
-from aerocohort.llm.kernels.clauses import STEM, Entry, Symbol, word_counts
+from aerocohort.llm.grammar import abuse_grammar
+from aerocohort.llm.kernels.clauses import STEM, ClauseScorer, Entry, Symbol, Zone, word_counts
 
-# Common English words of each class. Insults in other languages are learned.
+# Common English words of each class. Those of other languages are learned or supplied.
 CORE_WORDS = {
     Symbol.INSULT: """
         asshole bastard bitch clown coward creep cretin disgusting dumb fool freak idiot idiots
@@ -30,38 +34,40 @@ CORE_WORDS = {
     Symbol.QUOTE: '" “ ” „ « »',
     Symbol.PAUSE: ", : but however yet",
 }
-CORE_LEXICON = {
-    word: Entry(symbol) for symbol, words in CORE_WORDS.items() for word in words.split()
-}
 
 # The lengths of the stems that are tried.
 SHORTEST_STEM, LONGEST_STEM = 3, 12
 
-# An insult is so many times likelier in toxic texts, and its log likelihood ratio is this high.
+# A word tells of a label if it multiplies the odds so much, with so high a log likelihood ratio.
 MIN_LIFT, MIN_EVIDENCE = 8, 10
 
-# The best entries that compete for a place, overall and within one example.
-CANDIDATES, CANDIDATES_PER_EXAMPLE = 5_000, 100
+# A toxic example has no need of an entry if it uses far clearer insults so many times. An entry is
+# taken if so many examples need it. Far clearer is what has so many times the evidence.
+INSULTS_TO_EXPLAIN, MIN_EXAMPLES, FAR_CLEARER = 4, 3, 4
+
+# A cue stands in its zone at least so many times as often as its frequency would have it.
+MIN_ATTRACTION = 2
+
+_WORDS = "array<struct<word string, zone bigint, uses bigint>>"
+_BY_LABEL = ("sum(label) AS toxic", "sum(1 - label) AS clean", "sum(uses) AS uses")
+
+
+def lexicon_of(words: Mapping[Symbol, str]) -> dict[str, Entry]:
+    """The entries for the words of each class, in lower case. One that ends in * is a stem."""
+    return {word: Entry(symbol) for symbol, listed in words.items() for word in listed.split()}
+
 
-# A toxic example needs no further entry once it holds so many insults. An entry is taken only
-# if it adds to so many examples that still do.
-INSULTS_TO_EXPLAIN, MIN_EXAMPLES = 4, 3
+CORE_LEXICON = lexicon_of(CORE_WORDS)
 
 
 def learn_lexicon(examples: DataFrame, known: Mapping[str, Entry]) -> dict[str, Entry]:
-    """Add the words and stems that mark the toxic ones among some stored examples.
+    """Add the insults that mark the toxic ones among some stored examples, and the cues near them.
 
-    Spark counts all words and stems by label. Of those that are clearly toxic, only enough are
-    taken to explain the toxic examples, which keeps out the harmless words that merely occur in
-    them. Known insults lose weight as far as clean examples use them.
+    Known insults lose weight as far as clean examples use them. Other known words stay as they are.
     """
-    words = examples.select(
-        "doc_id", "label", F.inline(per_row(word_counts, "array<struct<word string, uses bigint>>"))
-    )
-    counts = store(
-        words.groupBy("word").agg(F.expr("sum(label) AS toxic"), F.expr("sum(1 - label) AS clean"))
-    )
-    toxic, clean = counts.selectExpr("sum(toxic)", "sum(clean)").first()
+    words = examples.select("doc_id", "label", F.inline(per_row(word_counts, _WORDS)))
+    counts = store(words.groupBy("word").agg(*map(F.expr, _BY_LABEL)))
+    toxic, clean, uses = counts.selectExpr("sum(toxic)", "sum(clean)", "sum(uses)").first()
     if not toxic or not clean:
         return dict(known)
     usual = toxic / (toxic + clean)
@@ -70,11 +76,13 @@ def learn_lexicon(examples: DataFrame, known: Mapping[str, Entry]) -> dict[str,
         row.word: Entry(Symbol.INSULT, _above((row.toxic + 2) / (row.toxic + row.clean + 2), usual))
         for row in counts.where(F.col("word").isin(insults)).collect()
     }
-    candidates = store(_candidates(counts.where(~F.col("word").isin(list(known))), usual))
-    weights = {row.entry: _above(row.share, usual) for row in candidates.collect()}
-    uses = _uses_by_example(words.where("label = 1"), candidates, insults)
-    learned = {entry: Entry(Symbol.INSULT, weights[entry]) for entry in _cover(uses, weights)}
-    return {**learned, **known, **reweighed}
+    entries = _best_entries(counts.where(~F.col("word").isin(list(known))), usual)
+    learned = {
+        row.entry: Entry(Symbol.INSULT, _above(row.share, usual))
+        for row in _needed(examples.where("label = 1"), entries, insults).collect()
+    }
+    lexicon = {**dict(sorted(learned.items())), **known, **reweighed}
+    return lexicon | _cues(examples, lexicon, counts.selectExpr("word", f"uses / {uses} AS rate"))
 
 
 def _above(share: float, usual: float) -> float:
@@ -82,74 +90,80 @@ def _above(share: float, usual: float) -> float:
     return max(share - usual, 0.0) / (1 - usual)
 
 
-def _with_entries(words: DataFrame) -> DataFrame:
-    """Repeat each row for every ``entry`` that would match its ``word``."""
+def _judged(counts: DataFrame, usual: float) -> DataFrame:
+    """The rows whose toxic ``share`` is no chance, with the ``evidence`` and the odds' ``lift``."""
+    evidence = f"toxic * ln(share / {usual}D) + clean * ln((1 - share) / {1 - usual}D)"
+    lift = f"share / (1 - share) / {usual / (1 - usual)}D"
+    return (
+        counts.selectExpr("*", f"(toxic + {usual}D) / (toxic + clean + 1) AS share")
+        .selectExpr("*", f"{evidence} AS evidence", f"{lift} AS lift")
+        .where(f"evidence >= {MIN_EVIDENCE}")
+    )
+
+
+def _best_entries(counts: DataFrame, usual: float) -> DataFrame:
+    """The clearest ``entry`` that makes each ``word`` an insult, if any: itself or a stem of it.
+
+    Nested stems with equal counts are equally clear, and the longest stands for them all.
+    """
     lengths = f"filter(sequence({SHORTEST_STEM}, {LONGEST_STEM}), n -> n < length(word))"
     stems = f"transform({lengths}, n -> concat(left(word, n), '{STEM}'))"
-    return words.selectExpr("*", f"explode(array_append({stems}, word)) AS entry")
+    matching = counts.selectExpr("*", f"posexplode(array_append({stems}, word)) AS (place, entry)")
+    totals = matching.groupBy("entry").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
+    return (
+        matching.where("toxic > 0")
+        .select("word", "place", "entry")
+        .join(_judged(totals, usual).where(f"lift >= {MIN_LIFT}"), "entry")
+        .groupBy("word")
+        .agg(F.expr("max(struct(evidence, place, entry, share)) AS best"))
+        .select("word", "best.*")
+    )
 
 
-def _candidates(counts: DataFrame, usual: float) -> DataFrame:
-    """The entries whose toxic ``share`` is least likely to be chance."""
-    evidence = f"toxic * ln(share / {usual}D) + clean * ln((1 - share) / {1 - usual}D)"
+def _needed(toxic: DataFrame, entries: DataFrame, insults: list[str]) -> DataFrame:
+    """The entries that toxic examples need. This keeps out harmless words that just occur in them."""
+    # Known insults have no entry here, and count as far clearer than any word that has.
+    clarity = F.log(float(FAR_CLEARER), F.coalesce("evidence", F.lit(1e100)))
+    far_clearer = (
+        Window.partitionBy("doc_id").orderBy(-clarity).rangeBetween(Window.unboundedPreceding, -1)
+    )
     return (
-        _with_entries(counts)
-        .groupBy("entry")
-        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean"))
-        .selectExpr("*", f"(toxic + {usual}D) / (toxic + clean + 1) AS share")
-        .selectExpr("entry", "share", f"{evidence} AS evidence")
-        .where(f"share / (1 - share) >= {MIN_LIFT * usual / (1 - usual)}D")
-        .where(f"evidence >= {MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "entry")
-        .limit(CANDIDATES)
+        toxic.select("doc_id", F.inline(per_row(word_counts, _WORDS)))
+        .join(entries, "word", "left")
+        .where(F.col("entry").isNotNull() | F.col("word").isin(insults))
+        .withColumn("explained", F.sum("uses").over(far_clearer))
+        .where(f"entry IS NOT NULL AND nvl(explained, 0) < {INSULTS_TO_EXPLAIN}")
+        .groupBy("entry", "share")
+        .agg(F.count_distinct("doc_id").alias("examples"))
+        .where(f"examples >= {MIN_EXAMPLES}")
     )
 
 
-def _uses_by_example(
-    words: DataFrame, candidates: DataFrame, insults: list[str]
-) -> dict[str | None, Counter]:
-    """How often each toxic example uses each candidate, and under None the known insults."""
-    is_known = F.col("word").isin(insults)
-    best_first = Window.partitionBy("doc_id").orderBy(F.desc_nulls_first("evidence"), "entry")
-    found = (
-        _with_entries(words)
-        .where(~is_known | (F.col("entry") == F.col("word")))
-        .join(F.broadcast(candidates), "entry", "left")
-        .where(is_known | F.col("evidence").isNotNull())
-        .groupBy("doc_id", F.when(~is_known, F.col("entry")).alias("entry"), "evidence")
-        .agg(F.sum("uses").alias("uses"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(f"place <= {CANDIDATES_PER_EXAMPLE}")
-        .toArrow()
+def _cues(examples: DataFrame, lexicon: dict[str, Entry], rates: DataFrame) -> dict[str, Entry]:
+    """The words that keep company with attacks, and change how often those are meant.
+
+    One that makes an example clean from far ahead of its attack reports speech, and one that does
+    so only from close by denies. One that makes it toxic from close by names a target.
+    """
+    around = per_row(ClauseScorer(abuse_grammar(), lexicon).contexts, _WORDS)
+    contexts = store(examples.select("doc_id", "label", F.inline(around)))
+    attacking, toxic, *zone_sizes = contexts.selectExpr(
+        "count(DISTINCT doc_id)",
+        "count(DISTINCT IF(label = 1, doc_id, NULL))",
+        *(f"sum(IF(zone = {zone.value}, uses, 0))" for zone in Zone),
+    ).first()
+    if toxic in (0, attacking):
+        return {}
+    counts = contexts.groupBy("word", "zone").agg(*map(F.expr, _BY_LABEL))
+    telling = (
+        _judged(counts, toxic / attacking)
+        .join(rates, "word")
+        .where(F.col("uses") >= MIN_ATTRACTION * F.col("rate") * F.get(F.lit(zone_sizes), "zone"))
+        .where(f"lift <= 1 / {MIN_LIFT} OR (lift >= {MIN_LIFT} AND zone != {Zone.EARLIER.value})")
     )
-    uses: dict[str | None, Counter] = defaultdict(Counter)
-    for entry, example, count in zip(*(found[c].to_pylist() for c in ("entry", "doc_id", "uses"))):
-        uses[entry][example] = count
-    return uses
-
-
-def _cover(uses: dict[str | None, Counter], weights: dict[str, float]) -> list[str]:
-    """Take, one after another, the entry that adds most to the unexplained examples."""
-    wanting = Counter({example: INSULTS_TO_EXPLAIN for own in uses.values() for example in own})
-    wanting -= uses.pop(None, Counter())
-    chosen = []
-
-    def merit(entry: str) -> tuple:
-        return weights[entry] * (uses[entry] & wanting).total(), len(entry.rstrip(STEM)), entry
-
-    while uses := {key: own for key, own in uses.items() if len(own & wanting) >= MIN_EXAMPLES}:
-        chosen.append(best := max(uses, key=merit))
-        wanting -= uses[best]
-        uses = {
-            entry: own - uses[best] if _matches(entry, best) else own
-            for entry, own in uses.items()
-            if not _matches(best, entry)
-        }
-    return chosen
-
-
-def _matches(entry: str, other: str) -> bool:
-    """Whether an entry already stands for all words of another."""
-    if not entry.endswith(STEM):
-        return entry == other
-    return other.startswith(entry[:-1]) and other != entry[:-1]
+    softening = {Zone.BEFORE: Symbol.NEGATION, Zone.EARLIER: Symbol.REPORT}
+    return {
+        word: Entry(Symbol.TARGET if lift > 1 else softening[zone])
+        for word, zone, lift in sorted(telling.select("word", "zone", "lift").collect())
+        if lift > 1 or zone in softening
+    }

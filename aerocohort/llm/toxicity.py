@@ -31,16 +31,20 @@ _MATCHES = "n_words bigint, clause_weight double, clauses array<struct<text stri
 
 @dataclass(frozen=True)
 class ToxicityScorer:
-    """Scores the toxicity of a text from the text alone. Unfitted, it knows some English."""
+    """Scores the toxicity of a text from the text alone.
+
+    Unfitted, it knows some English, or what :func:`~aerocohort.llm.lexicon.lexicon_of` supplies.
+    """
 
     lexicon: Mapping[str, Entry] = field(default_factory=CORE_LEXICON.copy)
     coefficients: tuple[float, ...] = USUAL_COEFFICIENTS
 
     @temporary_tables()
     def fit(self, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Self:
-        """Learn further insults and the curve from at most ``max_examples`` labelled documents.
+        """Learn further words and the curve from at most ``max_examples`` labelled documents.
 
-        ``labels`` marks them as ``toxic`` or not. Null labels are ignored, and copies of a text
+        The words are insults, and the cues that aim, deny or report them, in any language.
+        ``labels`` marks documents as ``toxic`` or not. Null labels are ignored, and copies of a text
         count once. Without any example, nothing changes.
         """
         examples = store(

@@ -1,6 +1,9 @@
 """The insults and threats in here are made up for the tests."""
 
 import random
+import string
+from dataclasses import replace
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +12,7 @@ import pytest
 from aerocohort.llm import grammar, queries
 from aerocohort.llm.corpus import Corpus
 from aerocohort.llm.kernels.clauses import ClauseScorer, Entry, Symbol
-from aerocohort.llm.lexicon import CORE_LEXICON
+from aerocohort.llm.lexicon import CORE_LEXICON, lexicon_of
 from aerocohort.llm.toxicity import ToxicityScorer
 from aerocohort.sources.workspace import small_frame
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, SYLLABLES, prose, words
@@ -53,15 +56,35 @@ def test_clauses_are_weighed_by_their_context(automaton):
     assert dict(zip(WEIGHTS, found.field("clause_weight").to_pylist())) == pytest.approx(WEIGHTS)
 
 
-def test_passing_over_plain_words_changes_no_weight(automaton):
+def weigh_by_the_rules(clause: list[str]) -> float:
+    """Look around every hostile word in turn, without any automaton."""
+    symbols = [CORE_LEXICON.get(word, Entry(Symbol.WORD)).symbol for word in clause]
+
+    def within_reach(outward: list[Symbol]) -> list[Symbol]:
+        return list(takewhile(lambda symbol: symbol != Symbol.PAUSE, outward[: grammar.REACH]))
+
+    total = 0
+    for at, symbol in enumerate(symbols):
+        before, after = within_reach(symbols[:at][::-1]), within_reach(symbols[at + 1 :])
+        if symbol == Symbol.INSULT:
+            weight = grammar.INTENSIFIED if before[:1] == [Symbol.INTENSIFIER] else 1
+            weight *= grammar.AIMED if Symbol.TARGET in before + after else 1
+        elif symbol == Symbol.VIOLENCE and Symbol.TARGET in after:
+            weight = grammar.AIMED * (grammar.INTENDED if Symbol.INTENT in before else 1)
+        else:
+            continue
+        is_reported = Symbol.REPORT in symbols[:at] or symbols[:at].count(Symbol.QUOTE) % 2
+        weight *= grammar.REPORTED if is_reported else 1
+        total += weight * (grammar.NEGATED if Symbol.NEGATION in before else 1)
+    return total
+
+
+def test_the_composed_grammar_equals_its_rules_applied_one_by_one(automaton):
     generator = random.Random(0)
-    choices = [*"you idiot not said will kill utter ,".split(), *["plain"] * 14]
-    clauses = [generator.choices(choices, k=25) for _ in range(300)]
+    choices = [*'you idiot not said will kill utter , "'.split(), *["plain"] * 14]
+    clauses = [generator.choices(choices, k=25) for _ in range(600)]
     found = ClauseScorer(automaton, CORE_LEXICON).matches(pa.array(map(" ".join, clauses)))
-    expected = [
-        automaton.weigh(CORE_LEXICON.get(word, Entry(Symbol.WORD)) for word in clause)
-        for clause in clauses
-    ]
+    expected = list(map(weigh_by_the_rules, clauses))
     assert found.field("clause_weight").to_pylist() == pytest.approx(expected)
 
 
@@ -82,6 +105,43 @@ def test_stems_are_learned_and_harmless_words_unlearned(spark, documents, count_
     assert [row.doc_id for row in scorer.drop_toxic(documents(unseen)).collect()] == [1, 2]
 
 
+def test_many_equally_clear_insults_are_all_learned(spark, documents, automaton):
+    generator = random.Random(0)
+    insults = ["".join(generator.choices(string.ascii_lowercase, k=13)) for _ in range(700)]
+    toxic = [f"{prose(20, n)} {' '.join(insults[n % 5 :: 5])}" for n in range(60)]
+    docs = documents([*toxic, *(prose(200, 100 + n) for n in range(500))])
+    labels = small_frame(spark, [(n, int(n < 60)) for n in range(560)], LABELS)
+    lexicon = ToxicityScorer().fit(docs, labels).lexicon
+    found = ClauseScorer(automaton, lexicon).matches(pa.array(insults))
+    assert min(found.field("clause_weight").to_pylist()) > 0.5
+    assert len(lexicon) <= len(CORE_LEXICON) + 700
+
+
+def test_the_cues_of_an_invented_language_are_learned_and_each_decides(spark, documents):
+    # "tuv" is you, "nix" is not and "dixit" is said. Only an aimed insult of one's own is toxic.
+    clauses = ["tuv {} grox", "tuv nix grox", "dixit {} {} {} {} tuv grox", "{} {} grox"]
+
+    def text(kind: int, seed: int) -> str:
+        clause = clauses[kind].format(*words(4, 3 * seed)) if kind < len(clauses) else ""
+        return f"{prose(30, 3 * seed + 1)} tuv nix dixit {prose(30, 3 * seed + 2)}. {clause}."
+
+    kinds = [0] * 150 + [1, 2] * 20 + [3] * 100 + [4] * 2000
+    labels = small_frame(spark, [(n, int(kind == 0)) for n, kind in enumerate(kinds)], LABELS)
+    scorer = ToxicityScorer({}).fit(documents(map(text, kinds, range(len(kinds)))), labels)
+    cues = {Symbol.TARGET: "tuv", Symbol.NEGATION: "nix", Symbol.REPORT: "dixit"}
+    assert scorer.lexicon == lexicon_of(cues) | {"grox": scorer.lexicon["grox"]}
+    unseen = documents(text(kind, 9000 + kind) for kind in range(5))
+    for missing, rejected in {None: [0], "tuv": [], "nix": [0, 1], "dixit": [0, 2]}.items():
+        lexicon = {word: entry for word, entry in scorer.lexicon.items() if word != missing}
+        rows = replace(scorer, lexicon=lexicon).score(unseen).collect()
+        assert [row.doc_id for row in rows if row.score >= 0.5] == rejected
+
+
+def test_a_score_equal_to_the_threshold_is_toxic(documents):
+    undecided = ToxicityScorer(coefficients=(0.0, 0.0, 0.0))
+    assert undecided.drop_toxic(documents(["any text"]), threshold=0.5).collect() == []
+
+
 def test_the_job_is_right_on_held_out_documents(spark, data_dir):
     scored = queries.toxicity(spark, data_dir).where("held_out")
     unseen = scored.join(Corpus(spark, data_dir).labels(), "doc_id").collect()
