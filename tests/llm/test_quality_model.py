@@ -5,7 +5,7 @@ import pytest
 from aerocohort.llm import queries
 from aerocohort.llm.boosting import Boosting
 from aerocohort.llm.corpus import Corpus, labelled_examples
-from aerocohort.llm.kernels.additive import FEATURES, measure
+from aerocohort.llm.kernels.additive import FEATURES, AdditiveModel, Term, measure
 from aerocohort.llm.quality_model import QualityClassifier
 from aerocohort.sources.workspace import small_frame
 from tests.llm.texts import prose, rows_of
@@ -47,6 +47,44 @@ def test_a_pairwise_term_learns_what_no_single_feature_tells():
     assert accuracy(Boosting(pairs=1)) > 0.9
 
 
+def test_tables_equal_trees_grown_row_by_row():
+    generator = np.random.default_rng(0)
+    measures = generator.integers(0, 6, (400, 2)).astype(float)
+    labels = (generator.random(400) < (1 + measures.prod(axis=1)) / 27).astype(int)
+    model = Boosting(pairs=1, cycles=3).fit(measures, labels)
+    log_odds = np.full(400, model.intercept)
+
+    def leaf(rows: np.ndarray) -> tuple[float, float]:
+        """The gain and the Newton step of a leaf."""
+        chances = 1 / (1 + np.exp(-log_odds[rows]))
+        slope, curvature = (labels[rows] - chances).sum(), (chances * (1 - chances)).sum() + 1
+        return slope**2 / curvature, slope / curvature
+
+    def best(trees: list[list[np.ndarray]]) -> list[np.ndarray]:
+        return max(trees, key=lambda leaves: sum(leaf(rows)[0] for rows in leaves))
+
+    def halves(rows: np.ndarray, cuts: list[np.ndarray]) -> list[np.ndarray]:
+        return best([[rows], *([rows & cut, rows & ~cut] for cut in cuts)])
+
+    first, second = ([values <= top for top in range(6)] for values in measures.T)
+    quadrants = [[a & b, a & ~b, ~a & b, ~a & ~b] for a in first for b in second]
+    for cuts in [first, second] * 3 + [None] * 3:
+        if cuts:
+            leaves = [rows for half in halves(labels >= 0, cuts) for rows in halves(half, cuts)]
+        else:
+            leaves = best(quadrants)
+        log_odds += 0.1 * sum(rows * leaf(rows)[1] for rows in leaves)
+    assert model.intercept + model.contributions(measures).sum(axis=1) == pytest.approx(log_odds)
+
+
+def test_scores_add_up_table_entries_and_the_first_of_equal_terms_is_weakest():
+    terms = [Term((n,), (np.array([2.5]),), np.array([-1.0, 0.5])) for n in (1, 0)]
+    found = AdditiveModel(0.25, terms).score(pa.array(["a b", "long words", "three long words"]))
+    assert found.field("weakest_term").to_pylist() == ["word_length", "words", None]
+    log_odds = np.array([-1.75, -0.25, 1.25])
+    assert found.field("score").to_numpy() == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_junk_is_told_apart_and_explained(classifier, documents):
     good, bad = classifier.score(documents([prose(70, 500), junk(501)])).collect()
     assert good.score > 0.9 and bad.score < 0.1

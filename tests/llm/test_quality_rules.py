@@ -84,6 +84,28 @@ def test_duplicate_lines_are_a_share_of_lines_however_long(documents):
     assert {row.doc_id: row.outliers for row in judged if not row.kept} == {20: ["duplicate_lines"]}
 
 
+def test_verdicts_equal_those_of_exact_quantiles_beyond_the_sketches_error(spark):
+    generator, rows = np.random.default_rng(0), []
+    for source, usual in (("short", 500), ("long", 1500)):
+        for chars in (usual * generator.lognormal(0, 0.5, 300)).astype(int).tolist():
+            rows.append((len(rows), "x" * chars + "".join(f" {n}" for n in range(59)), "en", source))
+    docs = small_frame(spark, rows, "doc_id bigint, text string, lang string, source string")
+    judged = sorted(QualityRules(spread=1.0).judge(docs).collect())
+    for group in (judged[:300], judged[300:]):
+        values = np.array([row.word_chars / row.n_words for row in group])
+        lower, upper = np.quantile(values, [0.25, 0.75], method="lower")
+        reach = max(upper - lower, 1.5)
+        beyond = np.maximum(lower - reach - values, values - upper - reach)
+        clear = np.abs(beyond) > 3 * sketches.RELATIVE_ERROR * upper
+        assert clear.mean() > 0.95 and (beyond[clear] > 0).sum() > 10
+        assert np.array([row.kept for row in group])[clear].tolist() == list(beyond[clear] < 0)
+
+
+def test_a_value_on_a_fence_is_within(documents):
+    texts = [prose(100, n) + "#" * {0: 10, 1: 11}.get(n, 0) for n in range(200)]
+    assert rows_of(QualityRules().judge(documents(texts)).where("NOT kept"), "doc_id") == {(1,): 1}
+
+
 def test_the_job_keeps_good_documents_only(spark, data_dir):
     corpus = Corpus(spark, data_dir)
     judged = queries.quality_rules(spark, data_dir).join(corpus.documents(), "doc_id")
