@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("stage", nargs="?", choices=STAGES, default=STAGES[-1], help="the last to run")
     run.add_argument("--output", required=True, help="the folder for the stored tables")
     run.add_argument("--fresh", action="store_true", help="redo finished stages too")
+    run.add_argument("--pixel-store", help="the folder that the job store_imagery has filled")
     run.set_defaults(command=_run_stages)
 
     job = commands.add_parser("job", parents=[cluster, study], help="run one job")
@@ -91,8 +92,8 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
 
 
 def _run_stages(arguments: argparse.Namespace) -> None:
-    settings = _settings(arguments)
-    study = Study(_session(arguments), arguments.data, settings, arguments.output)
+    settings, store = _settings(arguments), arguments.pixel_store
+    study = Study(_session(arguments), arguments.data, settings, arguments.output, pixel_store=store)
     done = study.run(arguments.stage, resume=not arguments.fresh)
     print(f"Stages run: {', '.join(done) or 'none'}. The tables are in {study.folder}")
 

@@ -10,26 +10,26 @@ DAY_MICROS = 24 * HOUR_MICROS
 DAY_MILLIS = DAY_MICROS // 1000
 
 _CLOCK = r"^\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
-_UTC_TEXT = _CLOCK + r"Z\z"
-_LOCAL_TEXT = _CLOCK + r"(?:Z|[+-]\d\d:[0-5]\d)\z"
+UTC_TEXT = _CLOCK + r"Z\z"
+LOCAL_TEXT = _CLOCK + r"(?:Z|[+-]\d\d:[0-5]\d)\z"
 
 # Beyond this, milliseconds no longer fit Spark's microsecond timestamps.
-_MAX_MILLIS = 2**63 // 1000
+MAX_MILLIS = 2**63 // 1000
 
 
 def is_instant(text: Column) -> Column:
     """Whether text like ``2023-04-05T06:00:00.000Z`` names a real date and time."""
-    return written_day(text).isNotNull() & text.rlike(_UTC_TEXT)
+    return written_day(text).isNotNull() & text.rlike(UTC_TEXT)
 
 
 def parse_instant(text: Column) -> Column:
     """The instant of ISO-8601 text that ends in ``Z``; null for any other text."""
-    return F.when(text.rlike(_UTC_TEXT), text.try_cast("timestamp"))
+    return F.when(text.rlike(UTC_TEXT), text.try_cast("timestamp"))
 
 
 def parse_local_instant(text: Column) -> Column:
     """Like :func:`parse_instant`, but an offset such as ``+05:30`` is accepted too."""
-    return F.when(text.rlike(_LOCAL_TEXT), text.try_cast("timestamp"))
+    return F.when(text.rlike(LOCAL_TEXT), text.try_cast("timestamp"))
 
 
 def written_day(text: Column) -> Column:
@@ -65,7 +65,7 @@ def hour_start(instant: Column) -> Column:
 
 def from_epoch_millis(millis: Column) -> Column:
     """The instant that lies some milliseconds after the start of 1970."""
-    return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(millis))
+    return F.when(millis.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(millis))
 
 
 def day_of_epoch_millis(millis: Column) -> Column:
@@ -81,6 +81,14 @@ def format_utc(text: Column) -> Column:
 
 def format_with_offset(instant: Column) -> Column:
     """Print an instant to the second, with a zero offset: ``2023-04-05T06:00:00+0000``."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    clock = F.timestamp_add("second", F.unix_seconds(instant), epoch).cast("string")
-    return F.concat(F.replace(clock, F.lit(" "), F.lit("T")), F.lit("+0000"))
+    return F.concat(iso_clock(utc_clock(F.unix_seconds(instant), "second")), F.lit("+0000"))
+
+
+def utc_clock(elapsed: Column, unit: str) -> Column:
+    """What a clock in UTC shows some units of time after the start of 1970."""
+    return F.timestamp_add(unit, elapsed, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def iso_clock(clock: Column) -> Column:
+    """Print a date and time without a zone: ``2023-04-05T06:00:00``, then any fraction."""
+    return F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))

@@ -10,7 +10,7 @@ LEAST_SPREAD = 1e-6
 
 # Spark's cast also reads "NaN", "1d" and hexadecimal. Limiting the alphabet leaves it only
 # decimal text with an optional sign, point, exponent and outer spaces.
-_DECIMAL_ALPHABET = r"^[-+.0-9eE ]+\z"
+DECIMAL_ALPHABET = r"^[-+.0-9eE ]+\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -27,7 +27,7 @@ def finite_or_null(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite number that decimal text stands for; null for any other text."""
-    return finite_or_null(F.when(text.rlike(_DECIMAL_ALPHABET), text.try_cast("double")))
+    return finite_or_null(F.when(text.rlike(DECIMAL_ALPHABET), text.try_cast("double")))
 
 
 def varies(column: str) -> Column:

@@ -53,6 +53,8 @@ def _convert(value: Any, kind: Any) -> Any:
     if is_dataclass(kind):
         kinds, fields = get_type_hints(kind), dict(value)
         return kind(**{name: _convert(item, kinds.get(name)) for name, item in fields.items()})
+    if kind is bool:
+        return bool(["false", "true"].index(str(value).lower()))
     if kind is date:
         return date.fromisoformat(value)
     return kind(value) if kind in (int, float, str) else value

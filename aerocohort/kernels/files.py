@@ -1,4 +1,4 @@
-"""Reaching files from tasks, where Spark's own readers and writers won't do."""
+"""Writing files from tasks, where Spark's own writers won't do."""
 
 import posixpath
 import uuid
@@ -6,23 +6,22 @@ from urllib.parse import quote
 
 from pyarrow import fs
 
-
-def open_folder(folder_uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder whose address isn't percent-encoded, and its path in there."""
-    return fs.FileSystem.from_uri(quote(folder_uri.replace("s3a://", "s3://", 1), safe=":/@"))
+# What a file's name ends in until it is whole.
+DRAFT = ".draft"
 
 
 class FolderWriter:
-    """Puts files under a folder on any file system that Arrow can reach."""
+    """Puts files under a folder, whose address isn't percent-encoded, wherever Arrow can reach."""
 
     def __init__(self, folder_uri: str) -> None:
-        self._system, self._root = open_folder(folder_uri)
+        address = quote(folder_uri.replace("s3a://", "s3://", 1), safe=":/@")
+        self._system, self._root = fs.FileSystem.from_uri(address)
 
     def put(self, relative_path: str, content: bytes) -> None:
         """Write under a hidden name and rename, so a lost task leaves no half-written file."""
         target = posixpath.join(self._root, relative_path)
         folder = posixpath.dirname(target)
-        draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
+        draft = posixpath.join(folder, f".{uuid.uuid4().hex}{DRAFT}")
         self._system.create_dir(folder)
         with self._system.open_output_stream(draft) as stream:
             stream.write(content)

@@ -53,4 +53,5 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, steps: int = PIECE_STEPS) -
         a, b, reached = a + takes_a, b + ~takes_a, end
     # A piece's first group goes on from the one that the pieces before it have left open.
     path[-1] += offsets_of(closed)[:-1].astype(np.int32)
-    return Overlaps(*(part.T[is_link.T] for part in path))
+    links = np.flatnonzero(is_link.T)
+    return Overlaps(*(part.T.ravel()[links] for part in path))

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import count, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +26,11 @@ from aerocohort.llm.kernels.hashing import MISSING, HashTable
 from aerocohort.llm.kernels.merge_path import Overlaps, overlaps
 from aerocohort.llm.kernels.texts import SPACE, Texts
 
-# How many A tokens are linked at once, and how many distinct pairs a task counts before it reports.
-_SLICE_TOKENS = SLICE_BYTES // 4
-_PAIRS_HELD = 2**20
+# How many distinct words a task remembers, and how many distinct pairs it counts before it reports.
+_WORDS_HELD, _PAIRS_HELD = 400_000, 2**20
+
+# How many words a library is given at once.
+_WORDS_AT_ONCE = 2048
 
 # What follows an id in the written groups: within a side, after A, after B and after a text.
 _SEPARATORS = (",", "|", ";", "")
@@ -45,20 +47,18 @@ class Encoder(ABC):
         self._model, self._tokens = model, pa.array(tokens, pa.binary())
         self.sizes = np.array([len(token) for token in tokens])
 
-    def encode(self, words: pa.DictionaryArray, offsets: np.ndarray) -> pa.ListArray:
-        """The ids of the texts that consist of the words between some offsets."""
-        found = self._ids_of(words.dictionary.cast(pa.string()).to_pylist())
-        ids = np.fromiter(chain.from_iterable(found), np.int32)
-        by_word = lists(ids, offsets_of(list(map(len, found)))).take(words.indices)
-        return lists(by_word.values, by_word.offsets.to_numpy()[offsets])
+    def encode(self, words: list[str]) -> pa.ListArray:
+        """The ids of some words that each begin with a space."""
+        starts = range(0, len(words) + 1, _WORDS_AT_ONCE)
+        return pa.concat_arrays([self._ids_of(words[at : at + _WORDS_AT_ONCE]) for at in starts])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The joined bytes of each list of ids."""
         return pc.binary_join(lists(self._tokens.take(ids.values), ids.offsets.to_numpy()), b"")
 
     @abstractmethod
-    def _ids_of(self, words: list[str]) -> list[list[int]]:
-        """The ids of words that each begin with a space."""
+    def _ids_of(self, words: list[str]) -> pa.ListArray:
+        """The library's ids for each word on its own."""
 
 
 class ByteLevelEncoder(Encoder):
@@ -72,8 +72,10 @@ class ByteLevelEncoder(Encoder):
         tokenizer.no_truncation()
         return tokenizer
 
-    def _ids_of(self, words: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    def _ids_of(self, words: list[str]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids, borders = np.array(encoding.ids, np.int32), Texts.of(pa.array(words, "string")).offsets
+        return lists(ids, np.searchsorted(offsets_of(self.sizes[ids]), borders))
 
 
 class PieceEncoder(Encoder):
@@ -83,56 +85,67 @@ class PieceEncoder(Encoder):
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
 
-    def _ids_of(self, words: list[str]) -> list[list[int]]:
+    def _ids_of(self, words: list[str]) -> pa.ListArray:
         found = self._processor.encode([word[1:] for word in words], num_threads=1)
-        return [ids or [self._processor.piece_to_id("▁")] for ids in found]
-
-
-class Links(NamedTuple):
-    """The ids of every link, as A's in the upper half of a number, and the offsets of the texts."""
-
-    pairs: np.ndarray
-    offsets: np.ndarray
-
-
-class TokenPairs(NamedTuple):
-    """What tasks do with the tokens of two encoders. Each routine goes on slice by slice."""
-
-    a: Encoder
-    b: Encoder
-
-    def align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Put the ids, links and groups of each ``text`` in its place."""
-        numbers = range(max(len(self.a.sizes), len(self.b.sizes)))
-        spellings = pa.array([f"{number}{end}" for number in numbers for end in _SEPARATORS])
-        for rows in _sliced(batches, "text", 2 * SLICE_BYTES):
-            a_lists, b_lists = self._encode(rows["text"])
-            (a_ids, a_offsets), (b_ids, b_offsets) = unlisted(a_lists), unlisted(b_lists)
-            found = self._overlaps(a_ids, b_ids)
-            offsets = np.searchsorted(found.a, a_offsets)
-            groups_before = np.append(0, found.group + 1)[offsets]
-            firsts = (a_offsets, b_offsets, groups_before)
-            within_text = {
-                name: numbers - np.repeat(first[:-1].astype(np.int32), np.diff(offsets))
-                for name, numbers, first in zip(found._fields, found, firsts)
-            }
-            codes = lists(spellings.take(_written(a_ids, b_ids, b_offsets, found)), sum(firsts[:2]))
-            yield _beside(
-                rows.drop_columns("text"),
-                a_ids=a_lists,
-                b_ids=b_lists,
-                links=lists(records(**within_text), offsets),
-                n_groups=np.diff(groups_before).astype(np.int64),
-                groups=pc.binary_join(codes, ""),
-            )
+        space = [self._processor.piece_to_id("▁")]
+        return pa.array([ids or space for ids in found], pa.list_(pa.int32()))
+
 
-    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The ``count`` of links per ``pair`` in rows of ids, in a few partial sums."""
+class KnownWords:
+    """The ids that some encoders gave the words of a task so far, up to a bounded number of them."""
+
+    def __init__(self, encoders: Sequence[Encoder]) -> None:
+        self._encoders, self._numbers, self._ids = encoders, {}, []
+
+    def encode(self, column: pa.Array) -> list[pa.ListArray]:
+        """Each encoder's ids for each text after a space; none unless all spell exactly that."""
+        spaced = pc.binary_join_element_wise(b" ", column.cast(pa.binary()), b"")
+        texts = Texts.of(spaced)
+        opens_word = (texts.data == ord(" ")) & np.roll((texts.kinds() & SPACE) == 0, 1)
+        spans = texts.runs(np.ones(len(texts.data), bool), opens_word)
+        words = texts.cut(spans.starts, spans.ends).dictionary_encode()
+        numbers = self._numbered(words.dictionary.cast(pa.string()))[words.indices.to_numpy()]
+        encoded, faithful = [], pc.greater(pc.binary_length(column), 0)
+        for encoder, ids in zip(self._encoders, self._ids):
+            by_word = ids.take(numbers)
+            encoded.append(lists(by_word.values, by_word.offsets.to_numpy()[spans.offsets]))
+            faithful = pc.and_(faithful, pc.equal(encoder.decode(encoded[-1]), spaced))
+        return [pc.if_else(faithful, ids, pa.scalar([], ids.type)) for ids in encoded]
+
+    def _numbered(self, distinct: pa.Array) -> np.ndarray:
+        if not 0 < len(self._numbers) < _WORDS_HELD:
+            self._numbers, self._ids = {}, [encoder.encode([]) for encoder in self._encoders]
+        words = distinct.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, words, repeat(MISSING)), np.int64, len(words))
+        new, known = words[numbers == MISSING].tolist(), len(self._numbers)
+        numbers[numbers == MISSING] = known + np.arange(len(new))
+        self._numbers.update(zip(new, count(known)))
+        grown = zip(self._ids, (encoder.encode(new) for encoder in self._encoders))
+        self._ids = list(map(pa.concat_arrays, grown))
+        return numbers
+
+
+class PairNumbers(NamedTuple):
+    """Pairs of ids as numbers ``a_id * b_ids + b_id``, packed into as few bytes as will do."""
+
+    a_ids: int
+    b_ids: int
+
+    def pack(self, a: np.ndarray, b: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The ``pairs`` of each text, given the ids of all links and the offsets between texts."""
+        numbers = (a.astype(np.int64) * self.b_ids + b).astype(self._type)
+        borders = (offsets * self._type.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(numbers)]
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+    def total(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``count`` of each ``pair`` in rows of ``pairs``, in a few partial sums."""
         held = pa.table({"pair": np.zeros(0, np.int64), "count": np.zeros(0, np.int64)})
-        for rows in _sliced(batches, "a_ids", _SLICE_TOKENS):
-            counted = pa.table(pc.value_counts(self._links(rows).pairs).flatten(), held.schema.names)
-            both = pa.concat_tables([held, counted]).group_by("pair", use_threads=False)
-            held = both.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        for rows in _sliced(batches, "pairs", 4 * SLICE_BYTES):
+            found = pc.value_counts(self._unpacked(rows["pairs"])[0]).flatten()
+            both = pa.concat_tables([held, pa.table(found, held.schema.names)])
+            held = both.group_by("pair", use_threads=False).aggregate([("count", "sum")])
+            held = held.rename_columns({"count_sum": "count"})
             if len(held) >= _PAIRS_HELD:
                 yield from held.to_batches()
                 held = held.schema.empty_table()
@@ -141,42 +154,57 @@ class TokenPairs(NamedTuple):
     def score(
         self, frequent: Broadcast, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """Sum what a table of frequent pairs says of each row's links, and list the other pairs."""
-        pairs, counts, best = (column.to_numpy() for column in frequent.value.columns)
-        numbers, counts, best = HashTable.of(pairs), np.append(counts, 0), np.append(best, False)
-        for rows in _sliced(batches, "a_ids", _SLICE_TOKENS):
-            links = self._links(rows)
-            found = numbers.get(links.pairs)
+        """Sum what a table of frequent pairs says of each row's ``pairs``, and list the others."""
+        known, counts, best = (column.to_numpy() for column in frequent.value.columns)
+        places, counts, best = HashTable.of(known), np.append(counts, 0), np.append(best, False)
+        for rows in _sliced(batches, "pairs", SLICE_BYTES):
+            pairs, offsets = self._unpacked(rows["pairs"])
+            found = places.get(pairs)
             rare = np.flatnonzero(found == MISSING)
             yield _beside(
-                rows.drop_columns(["a_ids", "b_ids"]),
-                n_best=sums(best[found], links.offsets),
-                count_sum=sums(counts[found], links.offsets),
-                rare=lists(links.pairs[rare], np.searchsorted(rare, links.offsets)),
+                rows.drop_columns("pairs"),
+                n_best=sums(best[found], offsets),
+                count_sum=sums(counts[found], offsets),
+                rare=lists(pairs[rare], np.searchsorted(rare, offsets)),
             )
 
-    def _encode(self, column: pa.Array) -> list[pa.ListArray]:
-        """Both lists of ids for each text after a space; none unless both spell exactly that."""
-        spaced = pc.binary_join_element_wise(b" ", column.cast(pa.binary()), b"")
-        texts = Texts.of(spaced)
-        opens_word = (texts.data == ord(" ")) & np.roll((texts.kinds() & SPACE) == 0, 1)
-        spans = texts.runs(np.ones(len(texts.data), bool), opens_word)
-        words = texts.cut(spans.starts, spans.ends).dictionary_encode()
-        encoded, faithful = [], pc.greater(pc.binary_length(column), 0)
-        for encoder in self:
-            encoded.append(encoder.encode(words, spans.offsets))
-            faithful = pc.and_(faithful, pc.equal(encoder.decode(encoded[-1]), spaced))
-        return [pc.if_else(faithful, ids, pa.scalar([], ids.type)) for ids in encoded]
-
-    def _overlaps(self, a_ids: np.ndarray, b_ids: np.ndarray) -> Overlaps:
-        """Both sides end a token where a text ends, so all texts are merged as one."""
-        return overlaps(np.cumsum(self.a.sizes[a_ids]), np.cumsum(self.b.sizes[b_ids]))
-
-    def _links(self, rows: pa.RecordBatch) -> Links:
-        (a_ids, a_offsets), (b_ids, _) = unlisted(rows["a_ids"]), unlisted(rows["b_ids"])
-        found = self._overlaps(a_ids, b_ids)
-        pairs = a_ids[found.a].astype(np.int64) << 32 | b_ids[found.b]
-        return Links(pairs, np.searchsorted(found.a, a_offsets))
+    def _unpacked(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = Texts.of(column)
+        return data.view(self._type).astype(np.int64), offsets // self._type.itemsize
+
+    @property
+    def _type(self) -> np.dtype:
+        return np.dtype("<u4" if self.a_ids * self.b_ids <= 2**32 else "<i8")
+
+
+def align_texts(
+    a: Encoder, b: Encoder, columns: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Some columns of the alignment of each ``text``, slice by slice."""
+    words, numbers = KnownWords([a, b]), PairNumbers(len(a.sizes), len(b.sizes))
+    spellings = pa.array([f"{number}{end}" for number in range(max(numbers)) for end in _SEPARATORS])
+    for rows in _sliced(batches, "text", SLICE_BYTES // 2):
+        a_lists, b_lists = words.encode(rows["text"])
+        (a_ids, a_offsets), (b_ids, b_offsets) = unlisted(a_lists), unlisted(b_lists)
+        # Both sides end a token where a text ends, so all texts are merged as one.
+        found = overlaps(np.cumsum(a.sizes[a_ids]), np.cumsum(b.sizes[b_ids]))
+        offsets = np.searchsorted(found.a, a_offsets)
+        group_offsets = np.append(0, found.group + 1)[offsets]
+        firsts = np.array([a_offsets, b_offsets, group_offsets], np.int32)[:, :-1]
+        within_text = np.array(found) - firsts.repeat(np.diff(offsets), axis=1)
+        written = spellings.take(_written(a_ids, b_ids, b_offsets, found))
+        yield _beside(
+            rows.drop_columns("text"),
+            a_ids=a_lists,
+            b_ids=b_lists,
+            links=lists(records(**dict(zip(found._fields, within_text))), offsets),
+            groups=pc.binary_join(lists(written, a_offsets + b_offsets), ""),
+            pairs=numbers.pack(a_ids[found.a], b_ids[found.b], offsets),
+            n_a=np.diff(a_offsets),
+            n_b=np.diff(b_offsets),
+            n_groups=np.diff(group_offsets),
+            n_links=np.diff(offsets),
+        ).select(columns)
 
 
 def _written(

@@ -133,25 +133,16 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return LineDedup().report(Corpus(spark, data_dir).documents())
 
 
-@releases_scratch
 def token_alignment(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Align two tokenizations of every document, and say how usual its links are in the corpus."""
     files = (vocabulary_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
-    aligner = TokenAligner(*files)
-    aligned = aligner.align(Corpus(spark, data_dir).documents()).selectExpr(
-        "doc_id",
-        "a_ids",
-        "b_ids",
-        "bigint(size(a_ids)) AS n_a",
-        "bigint(size(b_ids)) AS n_b",
-        "n_groups",
-        "bigint(size(links)) AS n_links",
-        "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256",
-    )
-    judged = aligner.agreement(store(aligned))
-    return store(judged.selectExpr("* EXCEPT (groups_sha256)", "groups_sha256"))
+    aligner, sizes = TokenAligner(*files), ("n_a", "n_b", "n_groups", "n_links")
+    aligned = aligner.align(Corpus(spark, data_dir).documents(), [*sizes, "groups", "pairs"])
+    digest = "IF(n_groups > 0, sha2(groups, 256), '') AS groups_sha256"
+    judged = aligner.agreement(aligned.selectExpr("* EXCEPT (groups)", digest))
+    return judged.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
 
 
 @releases_scratch

@@ -9,6 +9,7 @@ counts, the most frequent pairs go to every task, and only the links of the othe
 So what is broadcast has a fixed bound, and no key of the join can be hot.
 """
 
+from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
@@ -17,15 +18,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerocohort.llm.corpus import store, valid_text
-from aerocohort.llm.kernels.token_pairs import ByteLevelEncoder, PieceEncoder, TokenPairs
+from aerocohort.llm.kernels.token_pairs import (
+    ByteLevelEncoder,
+    PairNumbers,
+    PieceEncoder,
+    align_texts,
+)
 from aerocohort.llm.vocabularies import read_byte_level_tokens, read_pieces
 from aerocohort.operators.joins import shuffle_join
+from aerocohort.session import session_settings
 from aerocohort.sources.workspace import releases_scratch
 
-_ALIGNMENT = (
-    "a_ids array<int>, b_ids array<int>, links array<struct<a: int, b: int, group: int>>, "
-    "n_groups bigint, groups string"
-)
+ALIGNMENT = {
+    "a_ids": "array<int>",
+    "b_ids": "array<int>",
+    "links": "array<struct<a: int, b: int, group: int>>",
+    "groups": "string",
+    "pairs": "binary",
+} | dict.fromkeys(("n_a", "n_b", "n_groups", "n_links"), "bigint")
+
+# Pairs take more room than their texts, so they are moved in smaller batches than usual.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "parquet.block.size": str(16 * 2**20),
+}
+
 _SCORES = "n_best bigint, count_sum bigint, rare array<bigint>"
 
 
@@ -38,57 +56,61 @@ class TokenAligner:
     def __init__(
         self, byte_level_file: Path | str, piece_file: Path | str, shared_pairs: int = 1_000_000
     ) -> None:
-        a = ByteLevelEncoder(
-            Path(byte_level_file).read_bytes(), read_byte_level_tokens(byte_level_file)
-        )
-        b = PieceEncoder(Path(piece_file).read_bytes(), read_pieces(piece_file))
-        self._pairs, self._shared_pairs = TokenPairs(a, b), shared_pairs
+        a_file, b_file = Path(byte_level_file), Path(piece_file)
+        self._a = ByteLevelEncoder(a_file.read_bytes(), read_byte_level_tokens(a_file))
+        self._b = PieceEncoder(b_file.read_bytes(), read_pieces(b_file))
+        self._numbers = PairNumbers(len(self._a.sizes), len(self._b.sizes))
+        self._shared_pairs = shared_pairs
 
-    def align(self, docs: DataFrame) -> DataFrame:
-        """Give each row's ``doc_id``, ``a_ids``, ``b_ids``, ``links``, ``n_groups`` and ``groups``.
+    def align(self, docs: DataFrame, columns: Sequence[str] = tuple(ALIGNMENT)) -> DataFrame:
+        """Give each row's ``doc_id`` and the chosen columns of its ``ALIGNMENT``.
 
         Both tokenizers encode a space and then the whole ``text``, however long, without special
         tokens. A link has the positions ``a`` and ``b`` of its tokens and its ``group``, all from
-        0. ``groups`` writes the ids out, like ``a1,a2|b1;a3|b2,b3``.
+        0. ``groups`` writes the ids out, like ``a1,a2|b1;a3|b2,b3``. ``pairs`` packs the ids of the
+        links for the other methods.
 
         A text that is null or empty, or that either tokenizer doesn't give back byte for byte, has
         no tokens, links or groups. Every row is aligned on its own, also a repeated one or one
         without an id. Other columns are ignored. An empty table gives an empty result.
         """
         texts = docs.select("doc_id", valid_text().alias("text"))
-        return texts.mapInArrow(self._pairs.align, _after(texts.drop("text"), _ALIGNMENT))
+        schema = _after(texts.drop("text"), ", ".join(f"{n} {ALIGNMENT[n]}" for n in columns))
+        return texts.mapInArrow(partial(align_texts, self._a, self._b, schema.names), schema)
 
     def pair_counts(self, aligned: DataFrame) -> DataFrame:
-        """The ``count`` of links between each ``a_id`` and ``b_id`` that have any.
+        """The ``count`` of links of each ``pair`` of an ``a_id`` and a ``b_id`` that has any.
 
         A pair ``is_best`` if no other pair of its B id has a higher count, so ties all are. These
-        pairs map B's vocabulary to A's. Only ``a_ids`` and ``b_ids`` of the rows are read.
+        pairs map B's vocabulary to A's. Only the ``pairs`` of the rows are read.
         """
         # A's vocabulary bounds the pairs of one B id.
-        highest = F.max("count").over(Window.partitionBy("b_id"))
+        highest, b_ids = F.max("count").over(Window.partitionBy("b_id")), self._numbers.b_ids
         return (
-            aligned.select("a_ids", "b_ids")
-            .mapInArrow(self._pairs.count, "pair bigint, count bigint")
+            aligned.select("pairs")
+            .mapInArrow(self._numbers.total, "pair bigint, count bigint")
             .groupBy("pair")
             .agg(F.sum("count").alias("count"))
-            .selectExpr("int(pair >> 32) AS a_id", f"int(pair & {2**32 - 1}) AS b_id", "count")
+            .selectExpr("*", f"int(pair DIV {b_ids}) AS a_id", f"int(pair % {b_ids}) AS b_id")
             .withColumn("is_best", F.col("count") == highest)
         )
 
     @releases_scratch
     def agreement(self, aligned: DataFrame) -> DataFrame:
-        """Say how usual the links of each stored row are, by the :meth:`pair_counts` of all rows.
+        """Say how usual the links of each row are, by the :meth:`pair_counts` of all rows.
 
         ``n_best`` counts its links of a best pair, and ``count_sum`` adds up its links' counts;
-        both are 0 without links. They take the place of ``a_ids`` and ``b_ids``, and of earlier
-        columns with their names. Other columns pass through. Repeated rows count each time.
+        both are 0 without links. They take the place of ``pairs``, and of earlier columns with
+        their names. Other columns pass through. Repeated rows count each time.
         """
-        pair = "shiftleft(bigint(a_id), 32) | b_id AS pair"
-        counts = store(self.pair_counts(aligned).selectExpr(pair, "count", "is_best"))
+        others = (f"`{name}`" for name in aligned.drop("pairs", "n_best", "count_sum").columns)
+        with session_settings(aligned.sparkSession, _SMALL_BATCHES):
+            return self._judged(store(aligned.select(F.struct(*others).alias("row"), "pairs")))
+
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        counts = store(self.pair_counts(rows).select("pair", "count", "is_best"))
         frequent = counts.orderBy(F.desc("count"), "pair").limit(self._shared_pairs).toArrow()
-        score = partial(self._pairs.score, aligned.sparkSession.sparkContext.broadcast(frequent))
-        others = aligned.drop("a_ids", "b_ids", "n_best", "count_sum").columns
-        rows = aligned.select(F.struct(*(f"`{n}`" for n in others)).alias("row"), "a_ids", "b_ids")
+        score = partial(self._numbers.score, rows.sparkSession.sparkContext.broadcast(frequent))
         scored = store(
             rows.mapInArrow(score, _after(rows.select("row"), _SCORES)).withColumn(
                 "number", F.monotonically_increasing_id()

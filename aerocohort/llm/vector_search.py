@@ -43,7 +43,7 @@ class ThresholdSearch:
             rows.selectExpr(*needed),
             partial(search_shard, self.count),
             "query_id bigint, vec_id bigint, score bigint",
-            within and "scope",
+            ["scope"] if within else [],
             self.block_components,
         )
         ranked = first_ranks(found, ["query_id"], self.count)

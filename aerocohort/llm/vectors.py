@@ -10,14 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerocohort.operators.joins import Lookup
+from aerocohort.operators.blocks import Side, meet_in_blocks
 
 # The most components in a block of queries or in a shard of rows. Each takes 8 bytes.
 BLOCK_COMPONENTS = 2**21
 
-# A group of rows is spread over idle cores only down to shards of this share of the full size.
-_LEAST_SHARD = 1 / 32
-
 
 def quantised(embeddings: DataFrame, *carried: str, scale: int = 256) -> DataFrame:
     """One row per ``vec_id``, whose ``vector`` is the floor of ``scale`` times its ``embedding``.
@@ -47,47 +44,17 @@ def in_blocks(
     rows: DataFrame,
     routine: Callable[[pa.Table, pa.Table], pa.Table],
     columns: str,
-    within: str | None = None,
+    within: Sequence[str] = (),
     block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Apply a routine to every block of stored queries with every shard of stored rows.
 
-    Each query meets each row exactly once or, with ``within``, each row that agrees with it in that
-    column. Ids decide the block and the shard, so neither a frequent vector nor a large group makes
-    one grow. Nothing passes through the driver.
+    Each query meets each row that agrees with it in the columns ``within`` exactly once. Ids decide
+    the block and the shard, so neither a frequent vector nor a large group makes one grow.
     """
-    group = F.col(within) if within else F.lit(0)
-    queries, rows = (side.withColumn("group", group) for side in (queries, rows))
-    load = F.sum(F.size("vector") + 1) / block_components
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = F.greatest(F.ceil(load), F.least(F.ceil(load / _LEAST_SHARD), F.lit(cores)))
-    grid = Lookup.store(
-        queries.groupBy("group")
-        .agg(F.ceil(load).alias("blocks"))
-        .join(rows.groupBy("group").agg(shards.alias("shards")), "group")
-    )
-    cells, total = grid.table.selectExpr("sum(blocks * shards)", "count(*)").first()
-    # A cell is far more work than its bytes suggest, so Spark mustn't merge tasks by their size.
-    tasks = max((cells or 0) - total, cores)
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        # Both sides may come from one table. The aliases let Spark tell their columns apart.
-        return (
-            grid.attach(side, ["group"], "inner")
-            .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")))
-            .withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
-            .withColumn("cell", F.expr("block * shards + shard"))
-            .withColumn("task", F.expr(f"int(pmod(hash(group) + cell, {tasks}))"))
-            .select([F.col(name).alias(name) for name in (*side.columns, "cell", "task")])
-            .repartitionById(tasks, "task")
-        )
-
-    def apply(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return routine(block, shard)
-
-    sides = dealt(queries, "block", "shard"), dealt(rows, "shard", "block")
-    blocks, shards = (side.groupBy("task", "group", "cell") for side in sides)
-    return blocks.cogroup(shards).applyInArrow(apply, columns)
+    load = (F.size("vector") + 1) / block_components
+    sides = (Side(table, F.col("vec_id"), load) for table in (queries, rows))
+    return meet_in_blocks(*sides, within, routine, columns)
 
 
 def first_ranks(found: DataFrame, lists: Sequence[str], count: int) -> DataFrame:

@@ -5,6 +5,8 @@ also take readings that are printed as text.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +17,16 @@ from aerocohort.functions.instants import (
     format_utc,
     format_with_offset,
     is_instant,
+    month_number,
     parse_local_instant,
     written_day,
 )
-from aerocohort.operators.filters import apply_filters, count_survivors, filter_conditions
-from aerocohort.operators.parsing import MISSING_TEXT, typed_readings
+from aerocohort.functions.printed import MISSING_TEXT
+from aerocohort.operators.filters import apply_filters, by_step, filter_conditions, survivor_counts
+from aerocohort.operators.observed import Observed
+from aerocohort.operators.parsing import typed_readings
 from aerocohort.settings import DEFAULTS, FilterSettings
+from aerocohort.sources.schemas import FOLDER_MONTHS
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +39,14 @@ def in_date_range(readings: DataFrame, start: date, end: date) -> DataFrame:
     """Keep the readings dated from ``start`` up to, but not including, ``end``.
 
     ISO-8601 text sorts by time, so the texts are compared, which Parquet can do from the
-    statistics of its files.
+    statistics of its files. Of an archive in folders by date, only those in the range are opened.
     """
+    if FOLDER_MONTHS in readings.columns:
+        first, last = month_number(F.lit(start)), month_number(F.lit(end) - 1)
+        months = F.col(FOLDER_MONTHS)
+        readings = readings.where((months["last"] >= first) & (months["first"] <= last))
     utc = F.col("date.utc")
-    return readings.where((utc >= start.isoformat()) & (utc < end.isoformat()))
+    return readings.where((utc >= start.isoformat()) & (utc < end.isoformat())).drop(FOLDER_MONTHS)
 
 
 def with_coordinates(readings: DataFrame) -> DataFrame:
@@ -119,15 +129,50 @@ def preprocess(readings: DataFrame, filters: FilterSettings = DEFAULTS.filters)
 def cleaning_counts(readings: DataFrame, filters: FilterSettings, dates: bool = True) -> DataFrame:
     """The rows left after each filter, the point check and, if asked for, the date check."""
     readings = typed_readings(readings if dates else readings.drop("date"))
-    steps = filter_conditions(readings, filters) | {"valid_point": is_place()}
-    if dates:
-        steps["readable_date"] = is_instant(F.col("date.utc"))
-    return count_survivors(with_coordinates(readings), steps)
+    steps = _cleaning_steps(readings, filters, dates)
+    return by_step(readings.agg(survivor_counts(steps)), steps)
+
+
+class CleaningTally:
+    """The :func:`cleaning_counts` of some ``readings``, taken while a result is made of them."""
+
+    def __init__(self, readings: DataFrame, filters: FilterSettings, dates: bool = True) -> None:
+        typed = typed_readings(readings)
+        self._steps = _cleaning_steps(typed, filters, dates)
+        self._observed = Observed(typed, survivor_counts(self._steps))
+        self.readings = self._observed.rows
+
+    def counts(self) -> DataFrame:
+        """The counts, once that result has been stored."""
+        return by_step(self._observed.aggregates(), self._steps)
+
+
+@contextmanager
+def reporting(readings: DataFrame, filters: FilterSettings) -> Iterator[DataFrame]:
+    """Log what cleaning keeps of the readings that a block stores, from the block's own scan.
+
+    Rows have to be read to be counted, so the filters reach the scan only while nobody listens.
+    """
+    if log.isEnabledFor(logging.INFO):
+        tally = CleaningTally(readings, filters)
+        yield tally.readings
+        _log_steps(tally.counts())
+    else:
+        yield readings
 
 
 def report_cleaning(readings: DataFrame, filters: FilterSettings) -> None:
-    """Log what each cleaning step keeps and drops. It takes one narrow scan and no shuffle."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    for step in cleaning_counts(readings, filters).collect():
+    """Log what each step keeps and drops of readings that aren't stored, by one narrow scan."""
+    if log.isEnabledFor(logging.INFO):
+        _log_steps(cleaning_counts(readings, filters))
+
+
+def _cleaning_steps(typed: DataFrame, filters: FilterSettings, dates: bool) -> dict[str, Column]:
+    point = is_place("coordinates.longitude", "coordinates.latitude")
+    steps = filter_conditions(typed, filters) | {"valid_point": point}
+    return steps | {"readable_date": is_instant(F.col("date.utc"))} if dates else steps
+
+
+def _log_steps(counts: DataFrame) -> None:
+    for step in counts.collect():
         log.info("%s: %d rows left, %d dropped", step.step_name, step.rows_left, step.rows_dropped)

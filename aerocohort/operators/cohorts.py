@@ -16,6 +16,7 @@ from aerocohort.operators.cleaning import (
     with_coordinates,
 )
 from aerocohort.operators.filters import passes_filters
+from aerocohort.operators.joins import shuffle_join
 from aerocohort.operators.windows import (
     COHORT_KEY,
     TimeWindow,
@@ -42,8 +43,13 @@ def build_cohorts(
     Readings are filtered and de-duplicated once, before they are repeated for their windows, so
     the single shuffle carries each reading once. ``extra`` names more columns of the windows.
     """
-    valid = valid_readings(spanned_by(readings, windows), filters).drop("measured_at")
-    return assign_windows(finish_readings(distinct_readings(valid)), windows, "cohort", *extra)
+    cleaned = cleaned_once(spanned_by(readings, windows), filters)
+    return assign_windows(cleaned, windows, "cohort", *extra)
+
+
+def cleaned_once(readings: DataFrame, filters: FilterSettings) -> DataFrame:
+    """Each valid reading once, with the columns of a cohort row apart from its labels."""
+    return finish_readings(distinct_readings(valid_readings(readings, filters).drop("measured_at")))
 
 
 def cohort_readings(
@@ -111,3 +117,33 @@ def cohort_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             F.expr("count(new) AS row_count"),
         )
     )
+
+
+def reading_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The readings that are ``corrected``, or in other cohorts, in one of two versions.
+
+    Each has its memberships, like ``0_training,1_validation``, and its value in both; null where it
+    is absent. Both steps go by ``unique_id``, so tables in buckets of that column aren't shuffled.
+    """
+    return (
+        shuffle_join(_by_reading(old, "old"), _by_reading(new, "new"), ["unique_id"], "full")
+        .withColumn("corrected", F.expr("nvl(old != new, false)"))
+        .where("corrected OR old_cohorts IS DISTINCT FROM new_cohorts")
+        .selectExpr(
+            "bigint(unique_id) AS unique_id",
+            "old_cohorts",
+            "new_cohorts",
+            "old.value AS old_value",
+            "new.value AS new_value",
+            "corrected",
+        )
+    )
+
+
+def _by_reading(cohorts: DataFrame, version: str) -> DataFrame:
+    memberships = F.sort_array(F.collect_set(F.concat_ws("_", *COHORT_KEY)))
+    types = {name: "string" if name == "timestamp_utc" else "double" for name in COMPARED_COLUMNS}
+    compared = F.struct([F.col(name).cast(kind).alias(name) for name, kind in types.items()])
+    return cohorts.groupBy("unique_id").agg(
+        F.array_join(memberships, ",").alias(f"{version}_cohorts"), F.min(compared).alias(version)
+    )

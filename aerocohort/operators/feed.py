@@ -7,7 +7,7 @@ from aerocohort.functions.instants import parse_instant
 from aerocohort.operators.cleaning import distinct_readings
 from aerocohort.operators.joins import Lookup, prefilter, shuffle_join
 from aerocohort.operators.parsing import parse_once
-from aerocohort.sources.schemas import MEASUREMENT
+from aerocohort.sources.schemas import FOLDER_MONTHS, MEASUREMENT
 from aerocohort.sources.workspace import materialise
 
 IS_SOUND = "status = 'sound'"
@@ -73,6 +73,7 @@ def winning_messages(messages: DataFrame) -> DataFrame:
 
 def corrected_readings(readings: DataFrame, messages: DataFrame) -> DataFrame:
     """The raw readings as the messages leave them, without rewriting the archive."""
+    readings = readings.drop(FOLDER_MONTHS)
     winners = materialise(winning_messages(messages).select(*readings.columns))
     corrected = Lookup.measure(winners.select("unique_id"))
     return corrected.attach(readings, ["unique_id"], "left_anti").unionByName(winners)
@@ -86,18 +87,22 @@ def opening_archive(readings: DataFrame) -> DataFrame:
 
 
 def archive_changes(archive: DataFrame, messages: DataFrame) -> DataFrame:
-    """The archive rows that a load of messages adds or replaces.
+    """The rows that a load of messages adds to an archive by ``month``, or replaces in it.
 
-    Messages that don't beat the stored winner change nothing, so loads may repeat or come in any
-    order. Only four columns of the archive are read, and a small load shuffles few of its rows.
+    In place of a month each has ``old_month``, that of the row which it replaces, if any. Messages
+    that don't beat the stored winner change nothing, so loads may repeat or come in any order. Only
+    four columns of the archive's files are read, and a small load shuffles few of its rows.
     """
     winners = materialise(winning_messages(messages))
     stored = prefilter(archive, winners, ["unique_id"]).selectExpr(
-        "unique_id", "origin AS _origin", "struct(received_at, message_id) AS _holder"
+        "unique_id",
+        "origin AS _origin",
+        "struct(received_at, message_id) AS _holder",
+        "month AS old_month",
     )
     return (
         shuffle_join(winners, stored, ["unique_id"], "left")
         .where("_holder.message_id IS NULL OR struct(received_at, message_id) > _holder")
         .withColumn("origin", F.expr("IF(_origin != 'inserted', 'updated', 'inserted')"))
-        .select(*archive.columns)
+        .select(*archive.drop("month").columns, "old_month")
     )

@@ -2,6 +2,7 @@
 
 import math
 import operator
+from collections.abc import Iterable
 from functools import reduce
 from itertools import accumulate
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from aerocohort.functions.lists import list_holds_any
 from aerocohort.functions.numbers import parse_number
-from aerocohort.operators.parsing import MISSING_TEXT, is_text
+from aerocohort.functions.printed import MISSING_TEXT
+from aerocohort.operators.parsing import is_text
 from aerocohort.settings import FILTER_NAMES, FilterSettings
 
 
@@ -60,19 +62,18 @@ def apply_filters(readings: DataFrame, filters: FilterSettings) -> DataFrame:
     return readings.where(passes_filters(readings, filters))
 
 
-def count_survivors(readings: DataFrame, steps: dict[str, Column]) -> DataFrame:
-    """How many rows are left, and how many were dropped, after each of a chain of conditions.
-
-    All steps are counted in one pass. Step 0 is the input.
-    """
+def survivor_counts(steps: dict[str, Column]) -> Column:
+    """One aggregate for the ``counts`` of all rows and of those left after each of some conditions."""
     passed = accumulate(steps.values(), operator.and_, initial=F.lit(True))
-    return (
-        readings.agg(F.array(*map(F.count_if, passed)).alias("counts"))
-        .select("counts", F.posexplode(F.lit(["input", *steps])).alias("step", "step_name"))
-        .selectExpr(
-            "step",
-            "step_name",
-            "counts[step] AS rows_left",
-            "counts[greatest(step - 1, 0)] - counts[step] AS rows_dropped",
-        )
+    return F.array(*map(F.count_if, passed)).alias("counts")
+
+
+def by_step(counted: DataFrame, steps: Iterable[str]) -> DataFrame:
+    """The rows left and dropped by each step, from :func:`survivor_counts`. Step 0 is the input."""
+    names = F.posexplode(F.lit(["input", *steps])).alias("step", "step_name")
+    return counted.select("counts", names).selectExpr(
+        "step",
+        "step_name",
+        "counts[step] AS rows_left",
+        "counts[greatest(step - 1, 0)] - counts[step] AS rows_dropped",
     )

@@ -30,7 +30,7 @@ MAX_HOT_KEYS = 10_000
 _FILTER_KEY_BYTES = 16
 _COARSENINGS = (0, 2, 4, 6, 8, 12)
 
-JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+JoinType = Literal["inner", "left", "full", "left_semi", "left_anti"]
 
 _SALTS = ["_left_salt", "_right_salt"]
 
@@ -55,15 +55,19 @@ class Lookup:
         row_bytes = " + ".join([str(fixed), *(f"nvl(octet_length(`{t}`), 0)" for t in texts)])
         return cls(stored, stored.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0])
 
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= BROADCAST_BYTES
+
     def attach(self, rows: DataFrame, keys: Sequence[str], how: JoinType = "left") -> DataFrame:
         """Join the table to rows: by broadcast if it is small, else with hot keys spread."""
-        if self.size_bytes <= BROADCAST_BYTES:
+        if self.is_small():
             return rows.join(F.broadcast(self.table), list(keys), how)
         return balanced_join(rows, self.table, keys, how)
 
     def narrowed_to(self, rows: DataFrame, keys: Sequence[str]) -> Self:
         """The lookup for rows that use few of its keys; it spares a large one its shuffle."""
-        if self.size_bytes <= BROADCAST_BYTES:
+        if self.is_small():
             return self
         return replace(self, table=prefilter(self.table, rows, keys))
 

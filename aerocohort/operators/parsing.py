@@ -6,12 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerocohort.functions.numbers import parse_number
-
-# How a query service prints a missing value.
-MISSING_TEXT = "{}"
-
-_PRINTED_DATE = r"(?s)^\{utc=([^,]*), local=(.*)\}\z"
-_PRINTED_COORDINATES = r"^\{latitude=([^,]*), longitude=([^}]*)\}\z"
+from aerocohort.functions.printed import parse_coordinates, parse_date
 
 
 def is_text(readings: DataFrame, column: str) -> bool:
@@ -24,7 +19,7 @@ def typed_readings(readings: DataFrame) -> DataFrame:
 
     Text that cannot be read gives null numbers and empty clocks; it never fails the run.
     """
-    parsers = {"date": _parse_date, "value": parse_number, "coordinates": _parse_coordinates}
+    parsers = {"date": parse_date, "value": parse_number, "coordinates": parse_coordinates}
     parsed = {name: parsers[name](F.col(name)) for name in parsers if is_text(readings, name)}
     return parse_once(readings, parsed) if parsed else readings
 
@@ -39,13 +34,3 @@ def parse_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     kept = [name for name in rows.columns if name not in columns]
     in_order = dict.fromkeys([*rows.columns, *columns])
     return rows.select(*kept, F.inline(F.array(fields))).select(*in_order)
-
-
-def _parse_date(text: Column) -> Column:
-    utc, local = (F.regexp_extract(text, _PRINTED_DATE, group) for group in (1, 2))
-    return F.struct(utc.alias("utc"), local.alias("local"))
-
-
-def _parse_coordinates(text: Column) -> Column:
-    y, x = (parse_number(F.regexp_extract(text, _PRINTED_COORDINATES, group)) for group in (1, 2))
-    return F.when(text != MISSING_TEXT, F.struct(y.alias("latitude"), x.alias("longitude")))

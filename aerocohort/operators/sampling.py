@@ -83,8 +83,7 @@ def with_band_means(lookups: DataFrame, imagery: Imagery) -> DataFrame:
 
 
 def raw_samples(lookups: DataFrame, imagery: Imagery) -> DataFrame:
-    """One row per lookup and matching pixel, with the bands of other collections null."""
-    lookups = materialise(lookups)
+    """One row per stored lookup and matching pixel, with the bands of other collections null."""
     # The number tells copies of a pixel apart, so that a hot cell's copies spread over tasks.
     number = F.monotonically_increasing_id()
     pixels = materialise(pixels_asked_for(lookups, imagery).withColumn("_number", number))
@@ -105,6 +104,31 @@ def raw_samples(lookups: DataFrame, imagery: Imagery) -> DataFrame:
     )
 
 
+def daily_series(places: DataFrame, imagery: Imagery, by: str) -> DataFrame:
+    """Each ``band``'s numbers per ``day`` in the cells of a group of stored places.
+
+    A pixel counts once for a group, however many of its places share the cell. The result has the
+    number of ``samples``, of their ``cells``, and their ``mean_value``.
+    """
+    cells = Lookup.store(_on_grids(places, imagery).select(by, *_GRID_CELL).distinct())
+    layers = (
+        gridded_pixels(pixels, collection)
+        .unpivot([*CELL, "day"], list(collection.bands), "band", "value")
+        .withColumn("grid", F.lit(grid))
+        for grid, (collection, pixels) in enumerate(imagery.items())
+    )
+    return (
+        cells.attach(reduce(DataFrame.union, layers), _GRID_CELL, "inner")
+        .where("value IS NOT NULL")
+        .groupBy(by, "band", "day")
+        .agg(
+            F.expr("count(*) AS samples"),
+            F.count_distinct(*CELL).alias("cells"),
+            F.expr("avg(value) AS mean_value"),
+        )
+    )
+
+
 def coverage(lookups: DataFrame, imagery: Imagery) -> DataFrame:
     """The ``weight`` of stored lookups per ``collection``, ``day`` and ``outcome``.
 

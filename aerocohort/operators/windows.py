@@ -90,7 +90,28 @@ def find_windows(
     without readings are logged as warnings.
     """
     pollutants = pollutants or [split.pollutant]
-    spans = validation_spans(date_ranges(readings, pollutants, split.as_of), split).collect()
+    return _cut_windows(date_ranges(readings, pollutants, split.as_of), split, pollutants)
+
+
+def outer_days(readings: DataFrame, split: SplitSettings) -> list[date]:
+    """The first and the last day of the split's pollutant, if it has readings."""
+    ranges = date_ranges(readings, [split.pollutant], split.as_of).collect()
+    return [day for found in ranges for day in (found.first_day, found.last_day)]
+
+
+def windows_between(
+    spark: SparkSession, days: Sequence[date], split: SplitSettings
+) -> list[TimeWindow]:
+    """The windows of readings whose first and last day are among some days."""
+    known = [(split.pollutant, min(days), max(days))] if days else []
+    ranges = small_frame(spark, known, "pollutant string, first_day date, last_day date")
+    return _cut_windows(ranges, split, [split.pollutant])
+
+
+def _cut_windows(
+    ranges: DataFrame, split: SplitSettings, pollutants: Sequence[str]
+) -> list[TimeWindow]:
+    spans = validation_spans(ranges, split).collect()
     for pollutant in sorted(set(pollutants) - {span.pollutant for span in spans}):
         log.warning("No %s reading is dated by %s, so it has no windows", pollutant, split.as_of)
     windows = []
@@ -121,11 +142,15 @@ def windows_of(frame: DataFrame) -> list[TimeWindow]:
     return sorted(TimeWindow(*row) for row in frame.select(*TimeWindow._fields).collect())
 
 
-def spanned_by(readings: DataFrame, windows: Sequence[TimeWindow]) -> DataFrame:
-    """Keep the readings between the first window's start and the last one's end."""
+def span_of(windows: Sequence[TimeWindow]) -> tuple[date, date]:
+    """The first window's start and the last one's end. Without windows, no day lies between."""
     start = min((window.start_date for window in windows), default=date.min)
-    end = max((window.end_date for window in windows), default=date.min)
-    return in_date_range(readings, start, end)
+    return start, max((window.end_date for window in windows), default=date.min)
+
+
+def spanned_by(readings: DataFrame, windows: Sequence[TimeWindow]) -> DataFrame:
+    """Keep the readings within the span of the windows."""
+    return in_date_range(readings, *span_of(windows))
 
 
 def assign_windows(rows: DataFrame, windows: Sequence[TimeWindow], *extra: str) -> DataFrame:

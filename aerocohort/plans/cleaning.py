@@ -21,6 +21,8 @@ from aerocohort.settings import (
     Settings,
 )
 from aerocohort.sources.inputs import Inputs
+from aerocohort.sources.stored import StoredTable
+from aerocohort.sources.workspace import output_folder
 
 # A study of all particle sizes in three cities, which keeps extreme values.
 REGIONAL_STUDY = Settings(
@@ -68,6 +70,17 @@ def filter_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return cleaning.cleaning_counts(texts, settings.filters, dates=False)
 
 
+def clean_and_count(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Store the cleaned text readings as ``clean_texts``, and give ``filter_counts`` by that scan."""
+    texts = Inputs(spark, data_dir).reading_texts()
+    tally = cleaning.CleaningTally(texts, settings.filters, dates=False)
+    cleaned = cleaning.preprocess(tally.readings, settings.filters).select(*PREPROCESSED_COLUMNS)
+    StoredTable(spark, output_folder(spark, output, "clean_texts")).replace(cleaned)
+    return tally.counts()
+
+
 def filter_chain_options(
     spark: SparkSession, data_dir: str, settings: Settings = REGIONAL_STUDY
 ) -> DataFrame:

@@ -81,7 +81,10 @@ def cohort_date_bounds(
     date_column: str = "timestamp_utc",
     database: Database | None = None,
 ) -> DataFrame:
-    """Ask the stored cohorts for the time range that imagery has to cover."""
+    """Ask the stored cohorts for the time range that imagery has to cover.
+
+    A ``database`` works out both ends itself, and sends a single row.
+    """
     return stored_cohorts(spark, data_dir, settings, cohort_table, [date_column], database).agg(
         F.min(date_column).alias("first_timestamp"), F.max(date_column).alias("last_timestamp")
     )

@@ -1,5 +1,11 @@
-"""Sampling satellite imagery at the places and days of readings."""
+"""Sampling satellite imagery at the places and days of readings.
 
+Jobs that take a ``pixel_store`` read from the folder that ``store_imagery`` has filled, and only
+what lies around their places.
+"""
+
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +14,7 @@ from pyspark.sql import functions as F
 from aerocohort.concurrency import side_by_side
 from aerocohort.functions.geo import CELL, PLACE, cell_columns
 from aerocohort.functions.instants import HOUR_MICROS, from_epoch_millis
+from aerocohort.functions.lists import list_entries
 from aerocohort.operators.cleaning import clean_readings, valid_readings
 from aerocohort.operators.cohorts import cohort_readings
 from aerocohort.operators.features import daily_features, features_per_cohort, grid_features
@@ -15,6 +22,7 @@ from aerocohort.operators.joins import balanced_join, prefilter
 from aerocohort.operators.pixels import band_numbers, gridded_pixels, typed_samples
 from aerocohort.operators.sampling import (
     coverage,
+    daily_series,
     raw_samples,
     sampled_spans,
     weighted_lookups,
@@ -33,6 +41,7 @@ from aerocohort.settings import (
     Settings,
 )
 from aerocohort.sources.inputs import Inputs
+from aerocohort.sources.pixel_store import PixelStore, imagery_for
 from aerocohort.sources.stored import StoredTable
 from aerocohort.sources.workspace import materialise, output_folder
 
@@ -66,10 +75,46 @@ def imagery_requests(
     return sampled_spans(_cohort_days(Inputs(spark, data_dir), settings), settings.collections)
 
 
-def sample_union(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def store_imagery(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, pixel_store: str | None = None
+) -> DataFrame:
+    """Lay out every collection's usable pixels for lookups by place and period, and size its years."""
+    store = PixelStore(spark, output_folder(spark, pixel_store))
+    store.write(Inputs(spark, data_dir).imagery(settings.collections))
+    return store.inventory(settings.collections)
+
+
+def city_imagery_series(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    pixel_store: str | None = None,
+    cities: Sequence[str] = ("Tavrenmoor", "Port Ulmeqi"),
+    start: date = date(2023, 1, 1),
+    end: date = date(2024, 1, 1),
+) -> DataFrame:
+    """Give each band's daily series in the cells of some cities' stations, from a day up to another.
+
+    A city's stations are the places of its clean readings of any date, and static collections have
+    no bound in time. Without a ``pixel_store``, all imagery is stored first. What the request reads
+    of the store is logged.
+    """
+    inputs, store = Inputs(spark, data_dir), PixelStore(spark, output_folder(spark, pixel_store))
+    if not pixel_store:
+        store.write(inputs.imagery(settings.collections))
+    named = F.explode(F.array_intersect(list_entries(F.col("city")), F.lit(list(cities))))
+    readings = valid_readings(inputs.readings(), settings.filters)
+    places = materialise(readings.select(named.alias("city_name"), *PLACE).distinct())
+    request = store.request(places, dict.fromkeys(settings.collections, (start, end)))
+    return daily_series(places, store.read(request), by="city_name")
+
+
+def sample_union(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, pixel_store: str | None = None
+) -> DataFrame:
     """List the samples of all collections in one wide table, tagged with cohort place and day."""
     inputs = Inputs(spark, data_dir)
-    return raw_samples(_cohort_days(inputs, settings), inputs.imagery(settings.collections))
+    return _samples(_cohort_days(inputs, settings), inputs, settings.collections, pixel_store)
 
 
 def sample_variable(
@@ -77,10 +122,11 @@ def sample_variable(
     data_dir: str,
     settings: Settings = DEFAULTS,
     collection: Collection = SURFACE,
+    pixel_store: str | None = None,
 ) -> DataFrame:
     """List one changing collection's samples for each cohort place and day, over its period."""
     inputs = Inputs(spark, data_dir)
-    samples = raw_samples(_cohort_days(inputs, settings), inputs.imagery([collection]))
+    samples = _samples(_cohort_days(inputs, settings), inputs, [collection], pixel_store)
     return samples.drop("collection")
 
 
@@ -89,11 +135,12 @@ def sample_static(
     data_dir: str,
     settings: Settings = DEFAULTS,
     collection: Collection = POPULATION,
+    pixel_store: str | None = None,
 ) -> DataFrame:
     """List one static collection's samples, of every edition, for each cohort place."""
     inputs = Inputs(spark, data_dir)
     places = _cohort_days(inputs, settings).groupBy(*PLACE).agg(F.min("day").alias("day"))
-    return raw_samples(places, inputs.imagery([collection])).drop("collection", "day")
+    return _samples(places, inputs, [collection], pixel_store).drop("collection", "day")
 
 
 def sample_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -216,6 +263,13 @@ def nearest_aod_pixel(spark: SparkSession, data_dir: str, reach_cells: int = 3)
     )
 
 
+def _samples(
+    lookups: DataFrame, inputs: Inputs, collections: Sequence[Collection], pixel_store: str | None
+) -> DataFrame:
+    stored = materialise(lookups)
+    return raw_samples(stored, imagery_for(stored, inputs, collections, pixel_store))
+
+
 def _place_days(inputs: Inputs) -> DataFrame:
     """The distinct places and days of the clean readings."""
     return valid_readings(inputs.readings()).select(*PLACE, "day").distinct()

@@ -1,8 +1,8 @@
-"""Work on the imagery alone: composites, regridding, gap filling and exports."""
+"""Work on the imagery alone: composites, regridding, gap filling, exports and image files."""
 
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -13,6 +13,7 @@ from aerocohort.concurrency import in_parallel
 from aerocohort.functions.geo import CELL, on_globe
 from aerocohort.functions.instants import from_epoch_millis
 from aerocohort.operators.gap_fill import fill_holes
+from aerocohort.operators.observed import Observed
 from aerocohort.operators.ordered import quantile, ranked_values
 from aerocohort.operators.pixels import (
     band_numbers,
@@ -23,7 +24,8 @@ from aerocohort.operators.pixels import (
 )
 from aerocohort.session import shuffle_partitions
 from aerocohort.settings import AOD, COLLECTIONS, WEATHER, Collection
-from aerocohort.sources.images import write_tiles
+from aerocohort.sources.files import SharedPath
+from aerocohort.sources.images import read_tiles, write_tiles
 from aerocohort.sources.inputs import Imagery, Inputs
 from aerocohort.sources.schemas import pixel_table
 from aerocohort.sources.stored import StoredTable
@@ -31,6 +33,8 @@ from aerocohort.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+STANDARD_BANDS = {collection.name: collection.bands for collection in COLLECTIONS}
+
 
 def aod_monthly_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the aerosol images to monthly medians, and their departure from each cell's own.
@@ -121,14 +125,20 @@ def export_collection_images(
     collections: Sequence[Collection] = COLLECTIONS,
     scale_m: float = 30,
     output: str | None = None,
+    yearly: bool = True,
+    image_folder: str | None = None,
 ) -> DataFrame:
-    """Export a yearly composite of each collection as GeoTIFF tiles, and return their index.
+    """Export composites of each collection as GeoTIFF tiles, and return their index.
 
-    A composite holds each cell's mean, or its most frequent class for a collection of classes.
-    The index is stored as table ``image_index`` once every file is written.
+    A composite holds each cell's mean, or its most frequent class for a collection of classes, over
+    a year or else over all time. The files go to a new ``image_folder``, by default within the
+    output. The index is stored as table ``image_index`` once every file is written.
     """
     folder = output_folder(spark, output)
-    images = f"{folder}/images-{uuid.uuid4().hex[:8]}"
+    images = image_folder or f"{folder}/images-{uuid.uuid4().hex[:8]}"
+    if SharedPath(spark, images).children():
+        raise FileExistsError(f"{images} already holds files")
+    year = F.year("day") if yearly else F.lit(None).cast("int")
     imagery = _known_imagery(Inputs(spark, data_dir), collections)
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // len(imagery))
     tiles = []
@@ -137,7 +147,7 @@ def export_collection_images(
         composite = (
             gridded_pixels(pixels.where(on_globe("longitude", "latitude")), collection)
             .where("day IS NOT NULL")
-            .groupBy(F.year("day").alias("year"), *CELL)
+            .groupBy(year.alias("year"), *CELL)
             .agg(*(F.expr(typical.format(band)).alias(band) for band in collection.bands))
         )
         tiles.append(write_tiles(composite, collection, images, scale_m, tasks))
@@ -146,6 +156,32 @@ def export_collection_images(
     return index.read()
 
 
+def load_images(
+    spark: SparkSession,
+    data_dir: str,
+    bands: Mapping[str, Sequence[str]] = STANDARD_BANDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Read chosen bands from a folder or bucket of GeoTIFFs, and store them as ``image_pixels``.
+
+    Each collection has a folder of its name. Every file says for itself where it lies, how large its
+    pixels are, what its bands are called and what marks a lack of data. There is a row per pixel
+    and band with data. Unknown collections and bands are logged and passed over.
+    """
+    known = {name: bands[name] for name in bands if SharedPath(spark, f"{data_dir}/{name}").exists()}
+    for name in bands.keys() - known.keys():
+        log.warning("Unknown collection %s is passed over", name)
+    names = F.collect_set(F.array("collection", "band")).alias("names")
+    pixels = Observed(read_tiles(spark, data_dir, known), names)
+    table = StoredTable(spark, output_folder(spark, output, "image_pixels"))
+    table.replace(pixels.rows.where("value IS NOT NULL"))
+    found = pixels.aggregates().first().names
+    for name in known:
+        if unknown := [band for band in bands[name] if [name, band] not in found]:
+            log.warning("Unknown bands %s of %s are passed over", unknown, name)
+    return table.read()
+
+
 def _known_imagery(inputs: Inputs, collections: Iterable[Collection]) -> Imagery:
     """The pixels of the collections that exist, cut down to the bands that they really have."""
 

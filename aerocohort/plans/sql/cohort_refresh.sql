@@ -1,34 +1,10 @@
-WITH archive AS (
-    SELECT unique_id, parameter, value, instant, x, y FROM winning_messages
-    UNION ALL
-    SELECT unique_id, parameter, value, instant, x, y
-    FROM single_readings
-    ANTI JOIN winning_messages USING (unique_id)
-),
-bounds AS (
-    SELECT CAST(min(instant) AS DATE) AS first_day, CAST(max(instant) AS DATE) AS last_day
-    FROM archive
-    WHERE parameter = 'pm25' AND instant <= TIMESTAMP '2024-07-01'
-),
-new_windows AS (
-    SELECT n AS train_validation_set, cohort_type,
-        CAST(last_day - to_months(12 * n + 3) AS DATE) AS split_day,
-        if(cohort_type = 'training', first_day, split_day) AS opens,
-        if(cohort_type = 'training', split_day, CAST(split_day + to_months(3) AS DATE)) AS closes,
-        concat_ws('_', n, opens, closes) AS new_cohort
-    FROM bounds, (VALUES (0), (1), (2)) numbers(n),
-        (VALUES ('training'), ('validation')) kinds(cohort_type)
-    WHERE split_day >= first_day
-),
-old_rows AS (
+WITH old_rows AS (
     SELECT train_validation_set, cohort_type, unique_id, (value, instant, x, y) AS was
     FROM cohort_rows
 ),
 new_rows AS (
     SELECT train_validation_set, cohort_type, unique_id, (value, instant, x, y) AS now
-    FROM archive
-    JOIN new_windows ON instant >= opens AND instant < closes
-    WHERE contains(parameter, 'pm25') AND value BETWEEN 0 AND 500 AND isfinite(x) AND isfinite(y)
+    FROM refreshed_rows
 ),
 matched AS (
     SELECT * FROM old_rows FULL JOIN new_rows USING (train_validation_set, cohort_type, unique_id)
@@ -36,7 +12,7 @@ matched AS (
 labels AS (
     SELECT train_validation_set, cohort_type, cohort AS old_cohort, new_cohort
     FROM (SELECT * FROM pollutant_windows WHERE pollutant = 'pm25')
-    FULL JOIN new_windows USING (train_validation_set, cohort_type)
+    FULL JOIN refreshed_windows USING (train_validation_set, cohort_type)
 )
 SELECT train_validation_set, cohort_type, old_cohort, new_cohort,
     count(now) FILTER (was IS NULL) AS added, count(was) FILTER (now IS NULL) AS removed,

@@ -11,31 +11,37 @@ from pyspark.sql import functions as F
 
 from aerocohort.concurrency import side_by_side
 from aerocohort.functions.geo import PLACE
-from aerocohort.functions.instants import written_day
-from aerocohort.operators.cleaning import report_cleaning
+from aerocohort.functions.instants import format_utc, iso_clock, utc_clock, written_day
+from aerocohort.operators.cleaning import reporting
 from aerocohort.operators.cohorts import (
     ROW_KEY,
     build_cohorts,
+    cleaned_once,
     cohort_readings,
     per_window,
     report_empty_windows,
 )
 from aerocohort.operators.features import model_table, place_features
 from aerocohort.operators.feed import corrected_readings
+from aerocohort.operators.increments import held_readings, lacking_readings, not_yet_held
 from aerocohort.operators.windows import (
     COHORT_KEY,
     TimeWindow,
     assign_windows,
     find_windows,
+    outer_days,
     spanned_by,
+    windows_between,
     windows_frame,
     windows_of,
 )
 from aerocohort.settings import DEFAULTS, Settings, SplitSettings
 from aerocohort.sources.database import Database
+from aerocohort.sources.files import SharedPath
 from aerocohort.sources.inputs import Inputs, ReadingSource
+from aerocohort.sources.pixel_store import imagery_for
 from aerocohort.sources.stored import StoredTable
-from aerocohort.sources.workspace import materialise, output_folder, small_frame
+from aerocohort.sources.workspace import materialise, output_folder, small_frame, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +67,10 @@ COHORT_COLUMNS = (
 
 
 class Study:
-    """The stages of one study, each storing a table in the output folder for the next to read."""
+    """The stages of one study, each storing a table in the output folder for the next to read.
+
+    With a ``pixel_store``, the features are sampled from there and not from the raw pixels.
+    """
 
     def __init__(
         self,
@@ -70,14 +79,16 @@ class Study:
         settings: Settings = DEFAULTS,
         output: str | None = None,
         source: ReadingSource | None = None,
+        pixel_store: str | None = None,
     ) -> None:
         self.spark = spark
         self.inputs = Inputs(spark, data_dir, source)
         self.settings = settings
+        self.pixel_store = pixel_store
         self.folder = output_folder(spark, output)
-        self.windows, self.cohorts, self.last_refresh = (
+        self.windows, self.cohorts, self.last_refresh, self.input_files = (
             StoredTable(spark, f"{self.folder}/{name}", group="cohorts")
-            for name in ("windows", "cohorts", "last_refresh")
+            for name in ("windows", "cohorts", "last_refresh", "input_files")
         )
         self.features = StoredTable(spark, f"{self.folder}/features")
 
@@ -85,26 +96,22 @@ class Study:
         """Run a stage and those before it; return the names of the stages that did any work.
 
         With ``resume``, a stage is passed over if its table was finished with the same settings
-        and from the current table of the stage before.
+        and from the current table of the stage before. Files that have reached a folder of readings
+        since are added to the stored cohorts. If a file has changed or gone, all is built afresh.
         """
         if stage not in STAGES:
             raise ValueError(f"Unknown stage {stage!r}; choose from {list(STAGES)}")
-        settings = self.settings
-        self.inputs.check_schemas(settings.collections if stage == "features" else ())
-        steps = (
-            (self.windows, self._store_windows, self._split()),
-            (self.cohorts, self._store_cohorts, settings.filters),
-            (self.features, self._store_features, (settings.features, settings.collections)),
+        self.inputs.check_schemas(
+            self.settings.collections if stage == "features" and not self.pixel_store else ()
         )
-        done, upstream = [], (self.inputs.folder, self.inputs.source)
-        for name, (table, store, chosen) in zip(STAGES[: STAGES.index(stage) + 1], steps):
-            mark = _stage_mark(upstream, chosen)
-            if resume and table.note() == mark:
-                log.info("Stage %s is already finished", name)
-            else:
-                store(mark)
+        done = self._follow_files(stage) if resume and self._is_finished("windows") else []
+        steps = (self._store_windows, self._store_cohorts, self._store_features)
+        for name, store in zip(STAGES[: STAGES.index(stage) + 1], steps):
+            if not (resume and self._is_finished(name)):
+                store()
                 done.append(name)
-            upstream = table.version()
+            elif name not in done:
+                log.info("Stage %s is already finished", name)
         return done
 
     def refresh(self, as_of: date) -> None:
@@ -130,12 +137,9 @@ class Study:
 
         What each cleaning step drops, and any window without data, is logged.
         """
-        readings, filters = self._readings(), self.settings.filters
-        side_by_side(
-            self.spark,
-            lambda: self.cohorts.replace(build_cohorts(readings, windows, filters), mark),
-            lambda: report_cleaning(spanned_by(readings, windows), filters),
-        )
+        filters = self.settings.filters
+        with reporting(spanned_by(self._readings(), windows), filters) as readings:
+            self.cohorts.replace(build_cohorts(readings, windows, filters), mark)
         stored = self.cohorts.read()
         report_empty_windows(stored, windows)
         return stored
@@ -175,16 +179,78 @@ class Study:
         moved = dict(self.last_refresh.read().collect()) if self.last_refresh.exists() else {}
         return replace(split, as_of=moved.get(split.as_of, split.as_of))
 
-    def _store_windows(self, mark: str) -> None:
-        self.windows.replace(windows_frame(self.spark, self.find_windows()), mark)
-
-    def _store_cohorts(self, mark: str) -> None:
-        self.store_cohorts(windows_of(self.windows.read()), mark)
+    def _mark(self, stage: str) -> str:
+        """What a stage's table has to be made from, as things stand."""
+        settings = self.settings
+        if stage == "windows":
+            return _stage_mark((self.inputs.folder, self.inputs.source), self._split())
+        if stage == "cohorts":
+            return _stage_mark(self.windows.version(), settings.filters)
+        upstream = self.cohorts.version(), self.input_files.version(), self.pixel_store
+        return _stage_mark(upstream, (settings.features, settings.collections))
+
+    def _is_finished(self, stage: str) -> bool:
+        table = (self.windows, self.cohorts, self.features)[STAGES.index(stage)]
+        return table.note() == self._mark(stage)
+
+    def _store_windows(self) -> None:
+        """Store the windows, with the files that they rest on and those files' outer days."""
+        files, split, commit = self.inputs.reading_files(), self._split(), self.windows.new_commit()
+        days = outer_days(self._readings(), split)
+        windows = windows_between(self.spark, days, split)
+        self.windows.draft(commit, windows_frame(self.spark, windows), self._mark("windows"))
+        if files is not None:
+            self.input_files.draft(commit, files, " ".join(map(str, days)))
+        commit.publish()
 
-    def _store_features(self, mark: str) -> None:
-        imagery = self.inputs.imagery(self.settings.collections)
-        table = model_table(self.cohorts.read(), imagery, self.settings.features)
-        self.features.replace(table, mark)
+    def _store_cohorts(self) -> None:
+        self.store_cohorts(windows_of(self.windows.read()), self._mark("cohorts"))
+
+    def _store_features(self) -> None:
+        cohorts, settings = self.cohorts.read(), self.settings
+        imagery = imagery_for(cohorts, self.inputs, settings.collections, self.pixel_store)
+        table = model_table(cohorts, imagery, settings.features)
+        self.features.replace(table, self._mark("features"))
+
+    def _follow_files(self, stage: str) -> list[str]:
+        """Take in what has become of the readings' files; return the stages that this has redone."""
+        if (files := self.inputs.reading_files()) is None:
+            return []
+        if self.input_files.exists():
+            known = self.input_files.read()
+            arrived = [file.path for file in files.subtract(known).collect()]
+            only_grown = known.subtract(files).isEmpty()
+            if only_grown and not arrived:
+                return []
+            is_plain = stage != "windows" and not self.last_refresh.exists()
+            if only_grown and is_plain and self._is_finished("cohorts"):
+                return self._add_files(arrived, files)
+        self._store_windows()
+        return ["windows"]
+
+    @temporary_tables()
+    def _add_files(self, paths: Sequence[str], files: DataFrame) -> list[str]:
+        """Add what the cohorts lack since some files arrived, and note all files, in one commit."""
+        log.info("Adding %d new files to the cohorts", len(paths))
+        split, filters = self.settings.split, self.settings.filters
+        arrived, stored = self.inputs.readings(paths), self.cohorts.read()
+        earlier_days = map(date.fromisoformat, self.input_files.note().split())
+        days = sorted([*earlier_days, *outer_days(arrived, split)])
+        old, new = windows_of(self.windows.read()), windows_between(self.spark, days, split)
+        with reporting(lacking_readings(self._readings(), arrived, old, new), filters) as lacking:
+            gained = not_yet_held(materialise(cleaned_once(lacking, filters)), stored)
+
+        commit = self.cohorts.new_commit()
+        if new == old:
+            self.cohorts.draft_addition(commit, assign_windows(gained, new, "cohort"))
+        else:
+            cohorts = assign_windows(held_readings(stored).unionByName(gained), new, "cohort")
+            self.windows.draft(commit, windows_frame(self.spark, new), self._mark("windows"))
+            self.cohorts.draft(commit, cohorts, _stage_mark(commit.version, filters))
+        self.input_files.draft(commit, files, " ".join(map(str, days[:1] + days[-1:])))
+        commit.publish()
+        report_empty_windows(self.cohorts.read(), new)
+        return ["cohorts"] if new == old else ["windows", "cohorts"]
 
 
 def _stage_mark(upstream: object, chosen: object) -> str:
@@ -192,17 +258,31 @@ def _stage_mark(upstream: object, chosen: object) -> str:
     return hashlib.sha256(repr((upstream, chosen)).encode()).hexdigest()
 
 
-def read_cohorts(spark: SparkSession, table: str, database: Database | None = None) -> DataFrame:
-    """The rows of a cohort table with their ``day``: in a database, at a path or in the catalog."""
+def read_cohorts(
+    spark: SparkSession, table: str, database: Database | None = None, split_on: str | None = None
+) -> DataFrame:
+    """The rows of a cohort table with their ``day``: in a database, at a path or in the catalog.
+
+    A path may also hold Parquet from another tool, whose ``timestamp_utc`` may be a timestamp. A
+    database's table is read in place, in parallel over ranges of ``split_on`` if that is given.
+    """
     if database:
-        rows = materialise(database.query(spark, f"SELECT * FROM {table}", split_on="unique_id"))
-    elif "/" in table or StoredTable(spark, table).exists():
-        rows = StoredTable(spark, table).read()
-    else:
+        rows = database.table(spark, table, split_on)
+    elif (stored := StoredTable(spark, table)).exists():
+        rows = stored.read()
+    elif "/" not in table:
         rows = spark.table(table)
-    if "day" in rows.columns or "timestamp_utc" not in rows.columns:
+    elif SharedPath(spark, table).exists():
+        rows = spark.read.parquet(table)
+    else:
+        raise FileNotFoundError(f"No cohort table at {table}")
+    if "timestamp_utc" not in rows.columns:
         return rows
-    return rows.withColumn("day", written_day(F.col("timestamp_utc")))
+    written, kind = F.col("timestamp_utc"), dict(rows.dtypes)["timestamp_utc"]
+    if kind.startswith("timestamp"):
+        clock = utc_clock(F.unix_micros(written), "microsecond") if kind == "timestamp" else written
+        rows = rows.withColumn("timestamp_utc", format_utc(F.concat(iso_clock(clock), F.lit("Z"))))
+    return rows if "day" in rows.columns else rows.withColumn("day", written_day(written))
 
 
 def stored_cohorts(
@@ -257,10 +337,12 @@ def satellite_features(
     settings: Settings = DEFAULTS,
     cohort_table: str | None = None,
     database: Database | None = None,
+    pixel_store: str | None = None,
 ) -> DataFrame:
     """Sample every collection at each stored cohort row, and average the bands per place."""
-    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table, PLACE, database)
-    return place_features(cohorts, Inputs(spark, data_dir).imagery(settings.collections))
+    cohorts = _cohorts_to_sample(spark, data_dir, settings, cohort_table, PLACE, database)
+    imagery = imagery_for(cohorts, Inputs(spark, data_dir), settings.collections, pixel_store)
+    return place_features(cohorts, imagery)
 
 
 def feature_builder(
@@ -269,14 +351,30 @@ def feature_builder(
     settings: Settings = DEFAULTS,
     cohort_table: str | None = None,
     database: Database | None = None,
+    pixel_store: str | None = None,
 ) -> DataFrame:
     """Turn the stored cohorts into the model table: target, chosen columns, codes and imagery."""
     columns = [*PLACE, *settings.features.columns]
-    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table, columns, database)
-    imagery = Inputs(spark, data_dir).imagery(settings.collections)
+    cohorts = _cohorts_to_sample(spark, data_dir, settings, cohort_table, columns, database)
+    imagery = imagery_for(cohorts, Inputs(spark, data_dir), settings.collections, pixel_store)
     return model_table(cohorts, imagery, settings.features)
 
 
+def _cohorts_to_sample(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    cohort_table: str | None,
+    columns: Sequence[str],
+    database: Database | None,
+) -> DataFrame:
+    """Cohorts that can be read several times. A database is asked once, for the needed columns."""
+    if not (cohort_table and database):
+        return stored_cohorts(spark, data_dir, settings, cohort_table, columns)
+    rows = read_cohorts(spark, cohort_table, database, split_on="unique_id")
+    return materialise(rows.select([n for n in rows.columns if n in (*ROW_KEY, "day", *columns)]))
+
+
 def run_all_stages(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:

@@ -40,7 +40,7 @@ from aerocohort.sources.files import SharedPath
 from aerocohort.sources.inputs import Inputs
 from aerocohort.sources.schemas import pixel_schema
 from aerocohort.sources.stored import BatchTable, StoredTable, TotalsTable
-from aerocohort.sources.workspace import materialise, output_folder, small_frame
+from aerocohort.sources.workspace import materialise, output_folder, small_frame, temporary_tables
 
 _CHANGE_COUNTS = ["added", "removed", "changed", "unchanged", "row_count"]
 _FILE_LOAD = "files "
@@ -60,16 +60,24 @@ class Archive:
         if not self.table.exists():
             self.table.replace(_by_month(opening_archive(readings)))
 
+    @temporary_tables()
     def merge(self, messages: DataFrame) -> None:
-        """Apply a load of feed messages. Loads may repeat or come in any order."""
+        """Apply a load of feed messages. Loads may repeat or come in any order.
+
+        The archive's ids are scanned once. Only months that lose a row go through a join.
+        """
         stored = self.table.read()
-        changes = materialise(_by_month(archive_changes(stored.drop("month"), messages)))
-        changed = Lookup.measure(changes.select("unique_id"))
-        touched = changed.attach(stored.select("unique_id", "month"), ["unique_id"], "left_semi")
-        both = touched.select("month").union(changes.select("month"))
-        if months := both.agg(F.collect_set("month")).first()[0]:
-            kept = changed.attach(stored, ["unique_id"], "left_anti")
-            self.table.replace_partitions(kept.unionByName(changes), months)
+        changes = materialise(_by_month(archive_changes(stored, messages)))
+        losing, gaining = changes.selectExpr("collect_set(old_month)", "collect_set(month)").first()
+        if not gaining:
+            return
+        replaced = Lookup.measure(changes.where("old_month IS NOT NULL").select("unique_id"))
+        loses = F.col("month").isin(losing)
+        kept = replaced.attach(stored.where(loses), ["unique_id"], "left_anti")
+        if not replaced.is_small():
+            kept = kept.hint("rebalance", "month")
+        rows = kept.unionByName(stored.where(~loses)).unionByName(changes.drop("old_month"))
+        self.table.replace_partitions(rows, {*losing, *gaining})
 
     def readings(self) -> DataFrame:
         """The current readings, in the columns of the raw archive."""

@@ -13,15 +13,23 @@ from aerocohort.sources.files import SharedPath
 _MARK = "%-"
 _BEFORE_AWKWARD_NAME = rf"(?<![^/])(?=\.{{0,2}}(?:/|\z)|{_MARK})"
 
+# Hadoop opens no local file with a colon in its name. So that is spelled out, as is the escape.
+_SPELLINGS = {"%~": "%~~", ":": "%~c"}
+
 
 def file_path_of(key: Column) -> Column:
     """The relative path under which an object is laid out. Ordinary keys stay as they are."""
+    for text, spelling in _SPELLINGS.items():
+        key = F.replace(key, F.lit(text), F.lit(spelling))
     return F.regexp_replace(key, _BEFORE_AWKWARD_NAME, _MARK)
 
 
 def key_of(file_path: Column) -> Column:
     """The inverse of :func:`file_path_of`."""
-    return F.regexp_replace(file_path, f"(?<![^/]){_MARK}", "")
+    key = F.regexp_replace(file_path, f"(?<![^/]){_MARK}", "")
+    for text, spelling in reversed(_SPELLINGS.items()):
+        key = F.replace(key, F.lit(spelling), F.lit(text))
+    return key
 
 
 def lay_out_objects(objects: DataFrame, folder: str) -> int:

@@ -2,8 +2,9 @@
 
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # What may be done about a table that is already there, and Spark's save mode for each choice.
 SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
@@ -20,6 +21,27 @@ def save_mode(behaviour: str) -> str:
     return SAVE_MODES[behaviour]
 
 
+def table_details(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says of a table, such as its ``Provider`` and ``Location``."""
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", args=[table])
+    return {row.col_name: row.data_type for row in described.collect()}
+
+
+def bucket_count(spark: SparkSession, table: str) -> int | None:
+    """In how many buckets a table is stored, if it is."""
+    return int(table_details(spark, table).get("Num Buckets", 0)) or None
+
+
+class Buckets(NamedTuple):
+    """So many files, among which a hash of a column deals the rows. Each is sorted by that column.
+
+    Spark groups such a table by the column, and joins two with equal counts, without a shuffle.
+    """
+
+    column: str
+    count: int
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """An external table ``schema_name.table_name`` whose files lie under ``folder``."""
@@ -28,6 +50,7 @@ class CatalogTable:
     folder: str
     schema_name: str
     table_name: str
+    buckets: Buckets | None = None
 
     @property
     def name(self) -> str:
@@ -40,7 +63,7 @@ class CatalogTable:
         if behaviour == "replace" or not self.spark.catalog.tableExists(self.name):
             self._replace(rows)
         elif behaviour == "append":
-            rows.write.saveAsTable(self.name, format="parquet", mode=mode)
+            self._writer(rows).saveAsTable(self.name, mode=mode)
         else:
             raise TableExistsError(f"Table {self.name} already exists")
 
@@ -53,14 +76,29 @@ class CatalogTable:
         spark, catalog = self.spark, self.spark.catalog
         if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType != "EXTERNAL":
             raise ValueError(f"Table {self.name} is not external; replacing it would delete files")
-        home = f"{self.folder}/{self.schema_name}"
-        path = f"{home}/{self.table_name}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(path)
-        names = {"schema": self.schema_name, "home": home, "table": self.name, "path": path}
+        home, version = f"{self.folder}/{self.schema_name}", uuid.uuid4().hex[:8]
+        path, draft = f"{home}/{self.table_name}-{version}", f"{self.name}_{version}"
+        names = {"schema": self.schema_name, "table": self.name, "draft": draft}
+        names |= {"home": home, "path": path}
         spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :home", args=names)
-        if catalog.tableExists(self.name) and self.read().dtypes == rows.dtypes:
+        self._writer(rows).saveAsTable(draft, path=path)
+        if catalog.tableExists(self.name) and self._layout(self.name) == self._layout(draft):
             spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", args=names)
+            spark.sql("DROP TABLE IDENTIFIER(:draft)", args=names)
             catalog.refreshTable(self.name)
         else:
             spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args=names)
-            catalog.createTable(self.name, path, source="parquet", schema=rows.schema)
+            spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:table)", args=names)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.buckets:
+            return rows.write.format("parquet")
+        # With a task per bucket, each writes a single file.
+        column, count = self.buckets
+        writer = rows.repartition(count, column).write.format("parquet")
+        return writer.bucketBy(count, column).sortBy(column)
+
+    def _layout(self, table: str) -> tuple:
+        details = table_details(self.spark, table)
+        described = ("Provider", "Num Buckets", "Bucket Columns", "# Partition Information")
+        return self.spark.table(table).dtypes, *map(details.get, described)

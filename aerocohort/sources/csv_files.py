@@ -1,46 +1,39 @@
-"""CSV files in which nothing is taken for missing and no text is altered."""
+"""CSV files in which nothing is taken for missing, no text is altered and no field is lost.
 
-import heapq
-import logging
-from collections.abc import Iterator, Sequence
-from functools import partial
+Spark's own reader parses them, through the session's file systems.
+"""
+
+import posixpath
+import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from aerocohort.kernels.files import open_folder
-from aerocohort.kernels.records import read_records
-from aerocohort.sources.files import SharedPath
+from aerocohort.operators.joins import Lookup
+from aerocohort.sources.files import FILE, SharedPath, literal_path, read_files
 from aerocohort.sources.stored import StoredTable
 from aerocohort.sources.workspace import materialise, small_frame
 
-log = logging.getLogger(__name__)
-
-# Files are dealt to so many tasks that each gets about this much on average.
-BYTES_PER_TASK = 64 * 2**20
-
-# RFC 4180 with line feeds as row ends: a quote is doubled, and backslashes are ordinary.
-_DIALECT = {"header": True, "sep": ",", "encoding": "UTF-8", "quote": '"', "escape": '"'}
-_READING = _DIALECT | {"multiLine": True}
-_WRITING = _DIALECT | {
-    "lineSep": "\n",
+# RFC 4180 with line feeds as row ends: a quote is doubled, and backslashes are ordinary. If Spark
+# found out the row ends for itself, it would turn a quoted CR LF into a line feed.
+_DIALECT = {"sep": ",", "encoding": "UTF-8", "quote": '"', "escape": '"'}
+_LAYOUT = {"header": True, "lineSep": "\n"}
+_WRITING = {
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
-_UNQUOTED = """
-    IF(startswith({0}, '"') AND endswith({0}, '"'),
-       replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})
-"""
+
+# Among hidden files, those that are CSV, and no markers or checksums.
+_CSV_NAMES = r".*\.csv(\.(?!crc)\w+)?"
 
 
 class CsvRecords(NamedTuple):
-    """The records of some files, and apart from them the raw text of those that are too long."""
+    """The records of some files, and apart from them the text of those that are too long."""
 
     records: DataFrame
     overlong: DataFrame
@@ -48,28 +41,26 @@ class CsvRecords(NamedTuple):
 
 def write_csv(rows: DataFrame, folder: str, **options: str) -> None:
     """Write a new folder of CSV files, each with a header. Null becomes an empty field."""
-    rows.write.options(**(_WRITING | options)).csv(folder)
+    rows.write.options(**(_DIALECT | _LAYOUT | _WRITING | options)).csv(folder)
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str | bool
 ) -> DataFrame:
-    """Read a CSV file, or the ``.csv`` files under a folder, with a schema or else as text.
+    """Read a CSV file or all under a folder, also compressed ones, with a schema or else as text.
 
-    Empty text fields stay empty text, and ``NA`` or ``NaN`` stay as written. Rows may end in a line
-    feed or CR LF. With ``options`` for another dialect, Spark's own parser reads the files.
+    Empty and missing text fields are empty text, and ``NA`` or ``NaN`` stay as written. Rows may end
+    in a line feed or CR LF. ``options`` are Spark's, for another dialect. A record with too many
+    fields, or a field that isn't of its type, fails the query with the name of its file.
     """
-    reader = spark.read.options(**(_READING | options))
-    if options:
-        return reader.csv(path, schema=schema).fillna("")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    schema = schema or reader.csv(path).schema
-    location = SharedPath(spark, path)
-    root, _, name = location.uri().rpartition("/")
-    files = {name: location.size()} if location.is_file() else _listing(root, f"{name}/", ".csv")
-    texts = _records(spark, root, files).selectExpr(*_columns(schema.names))
-    typed = (texts[n].try_cast(field.dataType) for n, field in enumerate(schema))
-    return texts.select(*typed).toDF(*schema.names)
+    if schema is None:
+        reader = spark.read.options(**(_DIALECT | {"header": True, "multiLine": True} | options))
+        schema = reader.csv(literal_path(path), recursiveFileLookup=True).schema
+    records = _records(spark, path, len(schema), options, hidden_names=_CSV_NAMES)
+    too_long = F.concat(F.lit("Too many fields in "), FILE, F.lit(": "), "overlong")
+    whole = records.where(F.assert_true(F.isnull("overlong"), too_long).isNull())
+    return whole.select([_typed(F.col(f"field_{n}"), field) for n, field in enumerate(schema)])
 
 
 def read_csv_prefix(
@@ -79,57 +70,61 @@ def read_csv_prefix(
 
     Missing trailing fields are empty. Only the folder that the prefix names is listed.
     """
-    root = SharedPath(spark, root).uri()
-    files = _listing(root, prefix, ending)
-    log.info("Reading %d files under %s/%s", len(files), root, prefix)
-    overlong = f"IF(size(fields) > {len(columns)}, record, NULL) AS _overlong"
-    records = _records(spark, root, files)
-    rows = materialise(records.selectExpr("path", *_columns(columns), overlong))
+    folder, start = posixpath.split(prefix)
+    fields = [f"field_{number}" for number in range(len(columns))]
+    if SharedPath(spark, f"{root}/{folder}").exists():
+        found = _records(spark, f"{root}/{folder}", len(columns), {"header": False}, ending=ending)
+    else:
+        found = small_frame(spark, [], ", ".join(f"{n} string" for n in (FILE, *fields, "overlong")))
+    # Spark would take a blank line that ends in CR LF for the header, so those are found here.
+    number = F.monotonically_increasing_id()
+    rows = materialise(found.where(F.col(FILE).startswith(start)).withColumn("number", number))
+    headers = Lookup.store(rows.groupBy(FILE).agg(F.min("number").alias("number")).drop(FILE))
+    path = F.concat(F.lit(prefix.removesuffix(start)), FILE)
+    rows = headers.attach(rows, ["number"], "left_anti").select(path, "overlong", *fields)
     return CsvRecords(
-        records=rows.where("_overlong IS NULL").drop("_overlong"),
-        overlong=rows.where("_overlong IS NOT NULL").selectExpr("path", "_overlong AS record"),
+        records=rows.where("overlong IS NULL").drop("overlong").toDF("path", *columns),
+        overlong=rows.where("overlong IS NOT NULL").drop(*fields).toDF("path", "record"),
     )
 
 
-def _listing(root_uri: str, prefix: str, ending: str) -> dict[str, int]:
-    """The relative paths and sizes of the files with a prefix and an ending."""
-    system, root = open_folder(root_uri)
-    folder = f"{root}/{prefix}".rpartition("/")[0]
-    found = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
-    sizes = {item.path[len(root) + 1 :]: item.size for item in found if item.is_file}
-    chosen = (path for path in sizes if path.startswith(prefix) and path.endswith(ending))
-    return {path: sizes[path] for path in chosen}
-
-
-def _records(spark: SparkSession, root_uri: str, files: dict[str, int]) -> DataFrame:
-    """The ``path``, text and raw ``fields`` of every ``record``.
+def _records(
+    spark: SparkSession, path: str, width: int, options: dict[str, str | bool], **chosen: str
+) -> DataFrame:
+    """The ``FILE`` and ``field_<n>`` of each record, and its text as ``overlong`` if it has more.
 
-    Tasks stream the files themselves, because Spark's reader passes over names that start with an
-    underscore or a dot, and drops the CR of a quoted CR LF in files whose rows end that way.
+    Spark is asked for a spare field, which makes it hand over the text of every record without one.
+    That text tells what the fields alone don't: whether a last CR was quoted, and whether an empty
+    spare field is there at all.
     """
-    tasks = max(spark.sparkContext.defaultParallelism, sum(files.values()) // BYTES_PER_TASK)
-    tasks = max(min(tasks, len(files)), 1)
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    fields = [f"field_{number}" for number in range(width)]
+    texts = ", ".join(f"{name} string" for name in (*fields, "spare"))
+    dialect = {name: options.get(name, usual) for name, usual in _DIALECT.items()}
+    reading = {"format": "csv", "multiLine": True, "columnNameOfCorruptRecord": "text"}
+    reading |= dialect | _LAYOUT | options
+    rows = read_files(spark, path, f"{texts}, text string", **chosen, **reading)
+
+    text, last, comma, end = F.col("text"), F.col(fields[-1]), dialect["sep"], uuid.uuid4().hex
+    extended = F.from_csv(F.concat(text, F.lit(comma + end)), texts, dialect)
+    has_more = text.contains(2 * comma) | text.contains(2 * dialect["quote"])
+    has_more = F.isnotnull("spare") | (has_more & ~extended.cast("string").contains(end))
+    rewritten = F.to_csv(F.struct(*fields, "spare"), dialect | _WRITING)
+    unquoted_cr = last.endswith("\r") & ~text.endswith(dialect["quote"])
     return (
-        small_frame(spark, _dealt(files, tasks), "path string, task int")
-        .repartitionById(tasks, "task")
-        .mapInArrow(partial(read_records, root_uri), "path string, record string")
-        .withColumn("fields", fields)
+        rows.where(~text.eqNullSafe("") & ~text.eqNullSafe("\r"))
+        .withColumn("overlong", F.when(F.isnull(text), rewritten).when(has_more, text))
+        .withColumn(fields[-1], F.when(unquoted_cr, F.left(last, F.length(last) - 1)).otherwise(last))
+        .fillna("", fields)
+        .select(FILE, *fields, "overlong")
     )
 
 
-def _dealt(files: dict[str, int], tasks: int) -> Iterator[tuple[str, int]]:
-    """Each file, largest first, with the task that has the fewest bytes so far."""
-    loads = [(0, task) for task in range(tasks)]
-    for path in sorted(files, key=files.get, reverse=True):
-        load, task = loads[0]
-        heapq.heapreplace(loads, (load + max(files[path], 1), task))
-        yield path, task
-
-
-def _columns(names: Sequence[str]) -> list[str]:
-    fields = (_UNQUOTED.format(f"get(fields, {number})") for number in range(len(names)))
-    return [f"nvl({field}, '') AS `{name}`" for field, name in zip(fields, names)]
+def _typed(text: Column, field: StructField) -> Column:
+    if field.dataType == StringType():
+        return text.alias(field.name)
+    fault = F.concat(F.lit(f"No {field.dataType.simpleString()} in "), FILE, F.lit(": "), text)
+    value = F.coalesce(text.try_cast(field.dataType), F.raise_error(fault))
+    return F.when(text != "", value).alias(field.name)
 
 
 class CsvTable(StoredTable):
@@ -139,4 +134,4 @@ class CsvTable(StoredTable):
         write_csv(rows, folder, **options)
 
     def _read_files(self, schema: StructType) -> DataFrame:
-        return read_csv(self.spark, self.path, schema, lineSep="\n")
+        return read_csv(self.spark, self.path, schema)

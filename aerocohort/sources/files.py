@@ -1,15 +1,28 @@
-"""Small files and listings on any file system that the Spark session can reach."""
+"""Small files, listings and whole folders on any file system that the Spark session can reach."""
 
+import posixpath
+import re
 import uuid
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The column in which :func:`read_files` names each row's file.
+FILE = "_file"
+
+# Spark passes over the files and folders whose names begin like this.
+_HIDDEN = r"(^|/)[_.]"
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 
 class SharedPath:
     """A path resolved with the session's Hadoop settings, so it may be HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark, self._path_class = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,6 +43,19 @@ class SharedPath:
         listed = self._system.listStatus(self._path) if self.exists() else []
         return [status.getPath().getName() for status in listed]
 
+    def files(self) -> list[str]:
+        """The relative paths of all files under this folder, hidden ones too."""
+        # The JVM walks the folders and joins the paths, which spares several calls for each file.
+        jvm, hadoop = self._spark._jvm, self._spark._jvm.org.apache.hadoop.fs
+        walker = jvm.org.apache.spark.deploy.SparkHadoopUtil.get()
+        found = jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+            walker.listLeafStatuses(self._system, self._path)
+        )
+        statuses = found.toArray(self._spark.sparkContext._gateway.new_array(hadoop.FileStatus, 0))
+        paths = jvm.java.util.Arrays.asList(hadoop.FileUtil.stat2Paths(statuses))
+        joined, root = jvm.org.apache.hadoop.util.StringUtils.join("///", paths), self.uri()
+        return [path[len(root) :].lstrip("/") for path in joined.split("///") if path]
+
     def move_to(self, path: str) -> None:
         """Rename the file or folder to a path at which there is nothing yet."""
         target = self._path_class(path)
@@ -67,3 +93,70 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self.uri()} was written by someone else")
+
+
+def literal_path(path: str) -> str:
+    """A path as Spark's readers need it, so that no part of it is taken for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def file_listing(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """The ``path``, ``length`` and ``modified`` time of a table's files, none of which is opened.
+
+    For ``folders`` that are named like ``year=2023``, it also has their numbers.
+    """
+    numbers = (f"try_cast(regexp_extract(path, '.*/{n}=([^/]*)/') AS int) AS {n}" for n in folders)
+    return (
+        spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        .selectExpr("path", "length", "unix_millis(modificationTime) AS modified", *numbers)
+        .coalesce(spark.sparkContext.defaultParallelism)
+    )
+
+
+def read_files(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    ending: str = "",
+    hidden_names: str = ".*",
+    **options: str | bool,
+) -> DataFrame:
+    """Have Spark read a file, or those with an ending under a folder, each with its relative ``FILE``.
+
+    On its own, Spark passes over whatever has a name that begins with ``_`` or a dot. Such files, and
+    those in such folders, are read too if their names match the pattern ``hidden_names``. They stay
+    where they are, and are given further names in a mount table that only this reader knows.
+    """
+    location = SharedPath(spark, path)
+    if location.is_file():
+        root, *files = location.uri().rsplit("/", 1)
+        hidden_names = ".*"
+    else:
+        root, files = location.uri().rstrip("/"), location.files()
+    address = f"regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', '')"
+    inner_path = F.expr(f"url_decode(replace({address}, '+', '%2B'))")
+    relative = F.substr(inner_path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root)) + 2))
+    pattern = {"recursiveFileLookup": True, "pathGlobFilter": f"*{literal_path(ending)}"}
+    ordinary = spark.read.load(literal_path(location.uri()), schema=schema, **pattern, **options)
+    parts = [ordinary.withColumn(FILE, relative).where(~F.col(FILE).rlike(_HIDDEN))]
+
+    hidden = [
+        file
+        for file in files
+        if re.search(_HIDDEN, file)
+        and file.endswith(ending)
+        and re.fullmatch(hidden_names, posixpath.basename(file), re.DOTALL)
+    ]
+    if hidden:
+        mount = uuid.uuid4().hex
+        targets = {_link_name(file): quote(f"{root}/{file}", safe=":/@") for file in hidden}
+        table = {f"fs.viewfs.mounttable.{mount}.link./{name}": uri for name, uri in targets.items()}
+        linked = spark.read.load(f"viewfs://{mount}/", schema=schema, **table, **options)
+        original = F.expr("string(unhex(substring_index(_metadata.file_name, '.', 1)))")
+        parts.append(linked.withColumn(FILE, original))
+    return reduce(DataFrame.union, parts)
+
+
+def _link_name(file: str) -> str:
+    """A name that tells a file's path, and keeps the suffix that may tell its compression."""
+    return file.encode().hex() + re.search(r"(\.[a-z0-9]+)?\Z", file)[0]

@@ -1,21 +1,34 @@
-"""Writing rasters as georeferenced image tiles."""
+"""Writing rasters as georeferenced image tiles, and reading such files back as pixel rows."""
+
+import re
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import cell_degrees
-from aerocohort.kernels.files import FolderWriter
+from aerocohort.kernels.files import DRAFT, FolderWriter
 from aerocohort.kernels.geotiff import encode_geotiff, paint_tile, pixels_over
+from aerocohort.kernels.tiff_reader import decode_files
 from aerocohort.settings import Collection
-from aerocohort.sources.files import SharedPath
+from aerocohort.sources.files import FILE, SharedPath, read_files
+from aerocohort.sources.workspace import small_frame
 
 TILE_PIXELS = 1024
 
 _TILE = ("year", "tile_x", "tile_y")
 _INDEX_SCHEMA = (
     "collection string, year bigint, path string, west double, south double, east double, "
-    "north double, width bigint, height bigint, data_pixels bigint, file_bytes bigint"
+    "north double, width bigint, height bigint, data_pixels bigint, file_bytes bigint, "
+    "bands array<string>, band_pixels array<bigint>"
+)
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PIXEL_SCHEMA = (
+    "collection string, band string, cell_x bigint, cell_y bigint, longitude double, "
+    "latitude double, value double"
 )
 
 
@@ -24,10 +37,10 @@ def write_tiles(
 ) -> DataFrame:
     """A plan that writes one GeoTIFF per ``year`` and tile, and gives one row for each file.
 
-    ``cells`` holds the collection's bands per year and cell. Each image pixel shows the cell
-    under its centre. A tile covers a fixed area, which bounds what one task holds, and its image
-    is cropped to the cells that it has. A few cells make a large image, so the number of ``tasks``
-    is given, and not left to follow from the size of their input.
+    ``cells`` holds the collection's bands per cell and year, which is null for all time. Each image
+    pixel shows the cell under its centre. A tile covers a fixed area, which bounds what one task
+    holds, and its image is cropped to the cells that it has. A few cells make a large image, so the
+    number of ``tasks`` is given, and not left to follow from the size of their input.
     """
     folder_uri = SharedPath(cells.sparkSession, folder).uri()
     name, bands, size = collection.name, collection.bands, TILE_PIXELS
@@ -44,7 +57,7 @@ def write_tiles(
         if not data_pixels:
             return pa.table({})
         west, north = columns[0] * degrees, (rows[-1] + 1) * degrees
-        path = f"{name}/{year}/x{tile_x}_y{tile_y}.tif"
+        path = f"{name}/{'all' if year is None else year}/x{tile_x}_y{tile_y}.tif"
         content = encode_geotiff(lines, line_of_row, bands, (north, west), degrees)
         FolderWriter(folder_uri).put(path, content)
         entry = {
@@ -59,6 +72,8 @@ def write_tiles(
             "height": len(rows),
             "data_pixels": data_pixels,
             "file_bytes": len(content),
+            "bands": bands,
+            "band_pixels": (~np.isnan(lines)).sum(axis=1)[line_of_row].sum(axis=0),
         }
         return pa.Table.from_pylist([entry])
 
@@ -67,3 +82,22 @@ def write_tiles(
         first, last = (f"floor((cell_{axis} + {edge}) / {tile_cells!r}D)" for edge in (0, 1))
         cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
     return cells.repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(write_tile, _INDEX_SCHEMA)
+
+
+def read_tiles(spark: SparkSession, folder: str, bands: Mapping[str, Sequence[str]]) -> DataFrame:
+    """A row per pixel with data in the chosen bands of the GeoTIFFs in each collection's folder.
+
+    Files are told by their content, whatever their names, and a task decodes one at a time. Cells
+    are as large as the file's own pixels. For each file, every chosen band that it has also gives
+    one row with a null ``value``.
+    """
+    if not bands:
+        return small_frame(spark, [], _PIXEL_SCHEMA)
+    finished = rf".*(?<!{re.escape(DRAFT)})"
+    files = (
+        read_files(spark, f"{folder}/{name}", _FILE_SCHEMA, "", finished, format="binaryFile")
+        .where("hex(substring(content, 1, 3)) IN ('49492A', '49492B', '4D4D00')")
+        .select(F.lit(name).alias("collection"), F.col(FILE).alias("path"), "content")
+        for name in bands
+    )
+    return reduce(DataFrame.union, files).mapInArrow(partial(decode_files, dict(bands)), _PIXEL_SCHEMA)

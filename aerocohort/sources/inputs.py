@@ -3,7 +3,7 @@
 In place of a folder, ``catalog:<schema>`` names a schema in the session's catalog that has them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,19 @@ from pyspark.sql.types import StructType
 
 from aerocohort.concurrency import in_parallel
 from aerocohort.settings import COLLECTIONS, Collection
-from aerocohort.sources.files import SharedPath
-from aerocohort.sources.schemas import SCHEMAS, pixel_schema, pixel_table
+from aerocohort.sources.catalog import table_details
+from aerocohort.sources.files import SharedPath, file_listing, literal_path
+from aerocohort.sources.schemas import FOLDER_MONTHS, SCHEMAS, pixel_schema, pixel_table
 
 CATALOG_PREFIX = "catalog:"
 
+# The ways to partition readings by date, each with a folder's first and last month.
+_DATED_FOLDERS = {
+    ("year",): ("100 * year + 1", "100 * year + 12"),
+    ("year", "month"): ("100 * year + month", "100 * year + month"),
+    ("month",): ("month", "month"),
+}
+
 Imagery = dict[Collection, DataFrame]
 
 
@@ -26,20 +34,50 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class ReadingSource:
-    """A catalog table that holds the readings, and its column with their UTC clock as text.
+    """A catalog table or Parquet folder of readings, and its column with their UTC clock as text.
 
     If that column is a field of a record, the local clock is the field ``local`` beside it.
+    ``dated_by`` names the partition columns that follow from that clock, if any: ``year``, ``year``
+    and ``month``, or a ``month`` like 202304. Date ranges then skip the other partitions.
     """
 
     table: str
     date_column: str = "date.utc"
+    dated_by: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if self.dated_by and self.dated_by not in _DATED_FOLDERS:
+            raise ValueError(f"dated_by must be one of {list(_DATED_FOLDERS)}, not {self.dated_by}")
 
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """The table, with its clocks under the usual name."""
+    @property
+    def folder(self) -> str | None:
+        """Where the readings lie, unless they are in the catalog."""
+        return self.table if "/" in self.table else None
+
+    def rows(self, spark: SparkSession, files: Sequence[str] = ()) -> DataFrame:
+        """The table or some of its files, with the clocks under the usual name."""
         record = self.date_column.rpartition(".")[0]
         local = F.col(f"{record}.local") if record else F.lit(None).cast("string")
         clocks = F.struct(F.col(self.date_column).alias("utc"), local.alias("local"))
-        return spark.table(self.table).withColumn("date", clocks)
+        reader = spark.read.schema(self._schema) if self.date_column == "date.utc" else spark.read
+        if files:
+            stored = reader.option("basePath", self.folder).parquet(*map(literal_path, files))
+        else:
+            stored = reader.parquet(self.folder) if self.folder else spark.table(self.table)
+        return stored.withColumn("date", clocks)
+
+    def readings(self, spark: SparkSession, files: Sequence[str] = ()) -> DataFrame:
+        """The :meth:`rows` in the declared columns, and with the months of their folders."""
+        readings = self.rows(spark, files).to(self._schema)
+        if not self.dated_by:
+            return readings
+        months = "struct({} AS first, {} AS last)".format(*_DATED_FOLDERS[self.dated_by])
+        return readings.withColumn(FOLDER_MONTHS, F.expr(months)).drop(*self.dated_by)
+
+    @property
+    def _schema(self) -> StructType:
+        folders = (f"{name} int" for name in self.dated_by)
+        return StructType.fromDDL(", ".join([SCHEMAS["readings"], *folders]))
 
 
 @dataclass(frozen=True)
@@ -60,8 +98,7 @@ class Inputs:
         if path := self.path(name):
             return path
         table = self._catalog_name(name)
-        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", args=[table])
-        details = {row.col_name: row.data_type for row in described.collect()}
+        details = table_details(self.spark, table)
         if details.get("Provider", "").lower() != "parquet":
             raise SchemaError(f"Table {table} isn't stored as Parquet files")
         return details["Location"]
@@ -70,11 +107,16 @@ class Inputs:
         """One of the tables in ``SCHEMAS``."""
         return self._read(name, SCHEMAS[name])
 
-    def readings(self) -> DataFrame:
-        """The raw archive. Rows that share a ``unique_id`` are copies of each other."""
-        if self.source:
-            return self.source.rows(self.spark).to(StructType.fromDDL(SCHEMAS["readings"]))
-        return self.table("readings")
+    def readings(self, files: Sequence[str] = ()) -> DataFrame:
+        """The raw archive, or some of its files. Rows that share a ``unique_id`` are copies."""
+        if self.source or files:
+            return (self.source or ReadingSource(self.path("readings"))).readings(self.spark, files)
+        return self.table("readings").select(StructType.fromDDL(SCHEMAS["readings"]).names)
+
+    def reading_files(self) -> DataFrame | None:
+        """The listing of the archive's files, unless it is in the catalog."""
+        folder = self.source.folder if self.source else self.path("readings")
+        return file_listing(self.spark, folder) if folder else None
 
     def reading_texts(self) -> DataFrame:
         """Readings whose columns are all printed as text."""

@@ -33,6 +33,10 @@ PRINTED_COLUMNS = (
     "mobile",
 )
 
+# Readings from folders by date carry the ``first`` and ``last`` month of their folder in this
+# column, as numbers like 202304, until a date range has been applied to them.
+FOLDER_MONTHS = "_folder_months"
+
 SCHEMAS = {
     "readings": f"unique_id bigint, {MEASUREMENT}",
     "reading_texts": ", ".join(["unique_id bigint", *(f"{n} string" for n in PRINTED_COLUMNS)]),

@@ -64,7 +64,8 @@ class StoredTable:
     ) -> None:
         self.spark, self.path = spark, path
         self.partition_by = list(partition_by)
-        self._root, _, self._name = SharedPath(spark, path).uri().rpartition("/")
+        self.uri = SharedPath(spark, path).uri()
+        self._root, _, self._name = self.uri.rpartition("/")
         self._group = group or self._name
 
     def exists(self) -> bool:
@@ -97,6 +98,12 @@ class StoredTable:
         _mark(rows, f"{commit.draft}/{self._name}", commit.version, note)
         commit.places.append(self._name)
 
+    def draft_addition(self, commit: Commit, rows: DataFrame) -> None:
+        """Write rows that will be further files of the table once the commit is published."""
+        self._write_files(rows, f"{commit.draft}/{self._name}")
+        files = SharedPath(self.spark, f"{commit.draft}/{self._name}").files()
+        commit.places += [f"{self._name}/{file}" for file in files if not file.startswith("_")]
+
     def replace(self, rows: DataFrame, note: str = "", **options: int) -> None:
         """Make these rows the whole table. They may be derived from its earlier rows."""
         commit = self.new_commit()

@@ -1,14 +1,15 @@
 """What all live tables share: a checkpoint, de-duplication and sinks that take a batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aerocohort.session import session_settings
 from aerocohort.sources.files import SharedPath
 from aerocohort.sources.stored import BatchTable
+from aerocohort.sources.workspace import temporary_tables
 
 # The ids seen so far grow without bound, so state lives in RocksDB and not on the heap. Only each
 # batch's changes are checkpointed, and keys aren't counted, which would cost a read per write.
@@ -69,7 +70,7 @@ class LiveTable(ABC):
             .foreachBatch(self._store_batch)
             .option("checkpointLocation", self.checkpoint)
         )
-        with _session_settings(self.spark, settings):
+        with session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
@@ -80,6 +81,7 @@ class LiveTable(ABC):
         finally:
             query.stop()
 
+    @temporary_tables()
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         """Compute a batch once, and add it to each table that an earlier attempt didn't reach."""
         pending = {table: rows for table, rows in self.sinks().items() if not table.holds(number)}
@@ -102,19 +104,3 @@ def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
 def unchanged(batch: DataFrame) -> DataFrame:
     """For a sink that takes a batch as it is."""
     return batch
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A query keeps a copy of those that it was started with."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -13,10 +13,15 @@ from aerocohort.plans.sql import statement
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of a named SQL statement over the tables in a folder."""
+    return run_query(statement(name), data_dir)
+
+
+def run_query(query: str, data_dir: str) -> pa.Table:
+    """The result of a query in DuckDB's SQL over the tables in a folder."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
-        return database.sql(statement(name)).to_arrow_table()
+        return database.sql(query).to_arrow_table()
 
 
 def without_zones(table: pa.Table) -> pa.Table:

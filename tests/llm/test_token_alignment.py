@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from aerocohort.llm import queries
-from aerocohort.llm.corpus import Corpus, store
+from aerocohort.llm.corpus import Corpus
 from aerocohort.llm.kernels.merge_path import crossings, overlaps
 from aerocohort.llm.token_alignment import TokenAligner
 from aerocohort.llm.vocabularies import (
@@ -92,7 +92,7 @@ def test_awkward_texts_align_as_the_libraries_encode_them(documents, files, plai
     for row, text in zip(found, texts, strict=True):
         assert (row.a_ids, row.b_ids, row.links, row.groups) == plainly(text), repr(text)
         assert row.n_groups == row.groups.count("|")
-    assert found[-5][1:] == ([], [], [], 0, "")
+    assert found[-5][1:] == ([], [], [], "", b"", 0, 0, 0, 0)
 
 
 @pytest.mark.parametrize("shared_pairs", [0, 20])
@@ -100,7 +100,7 @@ def test_pairs_that_are_not_shared_are_joined(documents, files, plainly, shared_
     texts = [prose(30, seed) for seed in range(20)] + [None, prose(30, 0)]
     aligner = TokenAligner(*files, shared_pairs=shared_pairs)
     aligned = aligner.align(documents(texts)).selectExpr("*", "1 AS number", "2 AS n_best")
-    found = aligner.agreement(store(aligned)).orderBy("doc_id").collect()
+    found = aligner.agreement(aligned).orderBy("doc_id").collect()
     assert [row[-2:] for row in found] == agreement_of(list(map(plainly, texts)))
     assert {row.number for row in found} == {1}
 
@@ -126,14 +126,14 @@ def test_the_job_equals_aligning_byte_by_byte(spark, tiny_dir, plainly, count_sc
 
 def test_odd_rows(odd_documents, documents, files, plainly):
     aligner = TokenAligner(*files)
-    found = aligner.agreement(store(aligner.align(odd_documents).drop("links")))
+    found = aligner.agreement(aligner.align(odd_documents, ["groups", "pairs"]))
     aligned = [plainly(row[1]) for row in ODD_ROWS]
     expected = zip(ODD_ROWS, aligned, agreement_of(aligned))
     assert rows_of(found, "doc_id", "groups", "n_best", "count_sum") == Counter(
         (row[0], own[-1], *scores) for row, own, scores in expected
     )
-    assert aligner.agreement(store(aligner.align(documents([])))).collect() == []
-    without_tokens = aligner.agreement(store(aligner.align(documents([None, ""]))))
+    assert aligner.agreement(aligner.align(documents([]))).collect() == []
+    without_tokens = aligner.agreement(aligner.align(documents([None, ""])))
     assert rows_of(without_tokens, "n_groups", "n_best", "count_sum") == {(0, 0, 0): 2}
 
 

@@ -56,6 +56,14 @@ def test_new_files_count_once(spark, tmp_path, output, name):
     assert len(list(Path(output).glob("*/_checkpoint/commits/[0-9]*"))) >= 4
 
 
+def test_batches_leave_no_scratch_tables_behind(spark, tmp_path, output, count_scratch):
+    for number in range(2):
+        deliver(tmp_path, number)
+    live.stream_aod_matching(spark, str(tmp_path), output=output)
+    assert len(list(Path(output).glob("*/_checkpoint/commits/[0-9]*"))) > 1
+    assert count_scratch() == 0
+
+
 def test_a_rewritten_file_is_refused(spark, tables, output):
     live.stream_latest_readings(spark, tables(reading_feed=[message(1)]), output)
     with pytest.raises(RuntimeError, match="changed after it was streamed"):

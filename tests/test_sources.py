@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
@@ -137,13 +138,34 @@ class TestCsv:
         assert all(Path(output, name).read_bytes() == body.encode() for name, body in files.items())
         assert read_csv_prefix(spark, output, "out/", ".csv", ["a", "b"]).records.isEmpty()
 
-    def test_files_are_dealt_to_tasks_by_size(self, spark, tmp_path):
-        tasks = spark.sparkContext.defaultParallelism
-        for number, records in enumerate([100, 1, 1] * tasks):
-            (tmp_path / f"{number}.csv").write_text("a\n" + "x\n" * records)
-        rows = read_csv(spark, str(tmp_path), "a string")
-        per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-        assert_same_rows(per_task, [(task, 102) for task in range(tasks)])
+    def test_compressed_and_hidden_files_are_read_and_markers_are_not(self, spark, tmp_path):
+        files = {"1.csv.gz": "1", "2.txt": "2", "_3.csv.gz": "3", ".in/4 #%.csv": "4", "_SUCCESS": "5"}
+        for name, record in files.items():
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            body = f"a\r\n{record}\r\n".encode()
+            (tmp_path / name).write_bytes(gzip.compress(body) if name.endswith(".gz") else body)
+        rows = read_csv(spark, str(tmp_path))
+        assert rows.columns == ["a"]
+        assert_same_rows(rows, zip("1234"))
+
+    @pytest.mark.parametrize("record", ["3,4,5", "3,4,", '3,4,"",6', "3,4,,", "3,four"])
+    def test_no_field_is_lost_without_a_word(self, spark, tmp_path, record):
+        (tmp_path / "faulty.csv").write_text(f"a,b\n1,2\n{record}\n")
+        with pytest.raises(PySparkException, match="in faulty.csv"):
+            read_csv(spark, str(tmp_path), "a string, b int").collect()
+
+    def test_any_file_system_of_the_session_will_do(self, spark, tmp_path, capsys):
+        (tmp_path / "in").mkdir()
+        (tmp_path / "in" / "a.csv").write_bytes(b'\r\na,b\r\n\r\n1,"x\r\ny\r"\r\n')
+        (tmp_path / "in" / "_b.csv").write_bytes(b'a,b\n""\n2,z')
+        link = "fs.viewfs.mounttable.results.link./bucket"
+        spark.sparkContext._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+        records, _ = read_csv_prefix(spark, "viewfs://results/bucket", "in/", ".csv", ["a", "b"])
+        expected = [("in/a.csv", "1", "x\r\ny\r"), ("in/_b.csv", "", ""), ("in/_b.csv", "2", "z")]
+        assert_same_rows(records, expected)
+        read_csv(spark, "viewfs://results/bucket/in", "a string, b string").explain()
+        plan = capsys.readouterr().out
+        assert plan.count("FileScan csv") == 2 and "Arrow" not in plan
 
     @pytest.mark.parametrize("row_end", ["\n", "\r\n"])
     def test_records_are_read_as_the_csv_module_reads_them(self, spark, tables, row_end):

@@ -12,7 +12,7 @@ from aerocohort.operators.sampling import pixels_asked_for
 from aerocohort.operators.windows import SET, find_windows
 from aerocohort.plans.cohort_reports import cohort_date_bounds
 from aerocohort.plans.stages import Study, cohort_builder, feature_builder, satellite_features
-from aerocohort.plans.transfers import features_via_database
+from aerocohort.plans.transfers import features_via_database, read_sql_table
 from aerocohort.settings import AOD, DEFAULTS, POPULATION, FeatureSettings, FilterSettings
 from aerocohort.sources.catalog import CatalogTable
 from aerocohort.sources.database import Database
@@ -148,6 +148,25 @@ def test_cohorts_are_read_alike_from_a_path_the_catalog_and_a_database(spark, sm
         assert rows_of(bounds) == [("2023-01-01T00:00:00.000000Z", "2023-03-14T23:59:59.999000Z")]
 
 
+def test_a_database_works_out_bounds_and_totals_itself(
+    spark, small_study, output, capsys, count_scratch
+):
+    database = Database.embedded(spark, output)
+    database.publish(cohort_builder(spark, small_study, ONE_SPLIT), "cohorts")
+    where = {"cohort_table": "cohorts", "database": database}
+    bounds = cohort_date_bounds(spark, small_study, **where)
+    query = "SELECT city, count(*), sum(value) FROM {cohorts} WHERE value < 99 GROUP BY city"
+    totals = read_sql_table(spark, small_study, query=query, **where)
+    for result in (bounds, totals):
+        result.explain("formatted")
+    plans = capsys.readouterr().out
+    assert "PushedAggregates: [MIN(timestamp_utc), MAX(timestamp_utc)]" in plans
+    assert "PushedAggregates: [COUNT(*), SUM(value)]" in plans and "value < 99.0" in plans
+    assert rows_of(bounds) == [("2023-01-01T00:00:00.000000Z", "2023-03-14T23:59:59.999000Z")]
+    assert_same_rows(totals, [("{}", 1, 12.0), ("[Town]", 1, 12.0)])
+    assert count_scratch() == 0 and database.url not in spark.conf.getAll.values()
+
+
 def test_a_study_runs_between_named_tables_and_may_be_repeated(spark, small_study, output):
     renamed = Inputs(spark, small_study).readings().withColumnRenamed("date", "taken")
     CatalogTable(spark, output, "raw", "air").write(renamed, "replace")

@@ -155,6 +155,18 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, output):
     assert_same_rows(stored, [(1, 202406), (2, 202201)])
 
 
+def test_a_large_load_keeps_each_month_in_few_files(spark, output, monkeypatch, count_scratch):
+    monkeypatch.setattr("aerocohort.operators.joins.BROADCAST_BYTES", 0)
+    clocks = [f"2023-0{1 + number % 3}-05T00:00:00Z" for number in range(90)]
+    archive = Archive(spark, output)
+    archive.open(frame(spark, "readings", map(reading, range(90), clocks)))
+    archive.merge(frame(spark, "reading_feed", [message(n, n) for n in (0, 1, 3, 200)]))
+    stored = spark.read.parquet(f"{output}/archive").groupBy("month")
+    sizes = stored.agg(F.count("*"), F.count_distinct("_metadata.file_path"))
+    assert_same_rows(sizes, [(202301, 28, 1), (202302, 29, 1), (202303, 30, 1), (202406, 4, 1)])
+    assert count_scratch() == 0
+
+
 @pytest.mark.parametrize(("owner", "step"), [(StoredTable, "draft"), (SharedPath, "move_to")])
 def test_a_refresh_is_one_commit_that_lasts(spark, tables, output, monkeypatch, owner, step):
     folder = tables(
