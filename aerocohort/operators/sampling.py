@@ -19,8 +19,13 @@ from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import CELL, PLACE, cell_degrees, cell_of
 from aerocohort.functions.instants import DAY_MILLIS, day_of_epoch_millis, from_epoch_millis
-from aerocohort.operators.joins import balanced_join, many_to_many_join, prefilter
-from aerocohort.operators.pixels import band_numbers, complete_pixels, located_pixels
+from aerocohort.operators.joins import Lookup, balanced_join, many_to_many_join, prefilter
+from aerocohort.operators.pixels import (
+    band_numbers,
+    complete_pixels,
+    gridded_pixels,
+    located_pixels,
+)
 from aerocohort.operators.proximity import cells_around
 from aerocohort.settings import Collection
 from aerocohort.sources.inputs import Imagery

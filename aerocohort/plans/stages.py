@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocohort.concurrency import side_by_side
 from aerocohort.functions.geo import PLACE
 from aerocohort.functions.instants import format_utc, iso_clock, utc_clock, written_day
 from aerocohort.operators.cleaning import reporting

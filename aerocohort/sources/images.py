@@ -62,7 +62,7 @@ def write_tiles(
         FolderWriter(folder_uri).put(path, content)
         entry = {
             "collection": name,
-            "year": year,
+            "year": pa.scalar(year, pa.int64()),
             "path": f"{folder_uri}/{path}",
             "west": west,
             "south": rows[0] * degrees,
