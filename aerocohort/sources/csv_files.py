@@ -49,9 +49,9 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or all under a folder, also compressed ones, with a schema or else as text.
 
-    Empty and missing text fields are empty text, and ``NA`` or ``NaN`` stay as written. Rows may end
-    in a line feed or CR LF. ``options`` are Spark's, for another dialect. A record with too many
-    fields, or a field that isn't of its type, fails the query with the name of its file.
+    Empty and missing text fields are empty text, and ``NA`` or ``NaN`` stay as written. Rows may
+    end in a line feed or CR LF. ``options`` are Spark's, for another dialect. A record with too
+    many fields, or a field that isn't of its type, fails the query with the name of its file.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if schema is None:
@@ -75,7 +75,8 @@ def read_csv_prefix(
     if SharedPath(spark, f"{root}/{folder}").exists():
         found = _records(spark, f"{root}/{folder}", len(columns), {"header": False}, ending=ending)
     else:
-        found = small_frame(spark, [], ", ".join(f"{n} string" for n in (FILE, *fields, "overlong")))
+        names = (FILE, *fields, "overlong")
+        found = small_frame(spark, [], ", ".join(f"{name} string" for name in names))
     # Spark would take a blank line that ends in CR LF for the header, so those are found here.
     number = F.monotonically_increasing_id()
     rows = materialise(found.where(F.col(FILE).startswith(start)).withColumn("number", number))
@@ -104,18 +105,20 @@ def _records(
     reading |= dialect | _LAYOUT | options
     rows = read_files(spark, path, f"{texts}, text string", **chosen, **reading)
 
-    text, last, comma, end = F.col("text"), F.col(fields[-1]), dialect["sep"], uuid.uuid4().hex
+    text, comma, end = F.col("text"), dialect["sep"], uuid.uuid4().hex
     extended = F.from_csv(F.concat(text, F.lit(comma + end)), texts, dialect)
     has_more = text.contains(2 * comma) | text.contains(2 * dialect["quote"])
     has_more = F.isnotnull("spare") | (has_more & ~extended.cast("string").contains(end))
-    rewritten = F.to_csv(F.struct(*fields, "spare"), dialect | _WRITING)
-    unquoted_cr = last.endswith("\r") & ~text.endswith(dialect["quote"])
+    as_read = F.struct(*fields, "spare")
+    rewritten = F.to_csv(as_read, dialect | _WRITING)
+    ends_in_cr = F.coalesce(*reversed(fields)).endswith("\r")
+    record = F.when(ends_in_cr, F.from_csv(text, texts, dialect)).otherwise(as_read)
     return (
         rows.where(~text.eqNullSafe("") & ~text.eqNullSafe("\r"))
         .withColumn("overlong", F.when(F.isnull(text), rewritten).when(has_more, text))
-        .withColumn(fields[-1], F.when(unquoted_cr, F.left(last, F.length(last) - 1)).otherwise(last))
+        .withColumn("record", record)
+        .select(FILE, *(f"record.{name}" for name in fields), "overlong")
         .fillna("", fields)
-        .select(FILE, *fields, "overlong")
     )
 
 

@@ -46,15 +46,16 @@ class SharedPath:
     def files(self) -> list[str]:
         """The relative paths of all files under this folder, hidden ones too."""
         # The JVM walks the folders and joins the paths, which spares several calls for each file.
-        jvm, hadoop = self._spark._jvm, self._spark._jvm.org.apache.hadoop.fs
-        walker = jvm.org.apache.spark.deploy.SparkHadoopUtil.get()
-        found = jvm.scala.jdk.javaapi.CollectionConverters.asJava(
-            walker.listLeafStatuses(self._system, self._path)
-        )
-        statuses = found.toArray(self._spark.sparkContext._gateway.new_array(hadoop.FileStatus, 0))
-        paths = jvm.java.util.Arrays.asList(hadoop.FileUtil.stat2Paths(statuses))
-        joined, root = jvm.org.apache.hadoop.util.StringUtils.join("///", paths), self.uri()
-        return [path[len(root) :].lstrip("/") for path in joined.split("///") if path]
+        jvm, new_array = self._spark._jvm, self._spark.sparkContext._gateway.new_array
+        hadoop, walker = jvm.org.apache.hadoop, jvm.org.apache.spark.deploy.SparkHadoopUtil.get()
+        leaves = walker.listLeafStatuses(self._system, self._path)
+        statuses = new_array(hadoop.fs.FileStatus, leaves.size())
+        paths = new_array(jvm.Object, leaves.size())
+        leaves.copyToArray(statuses)
+        jvm.System.arraycopy(hadoop.fs.FileUtil.stat2Paths(statuses), 0, paths, 0, len(paths))
+        joined = hadoop.util.StringUtils.join("\0", jvm.java.util.Arrays.asList(paths))
+        root = self.uri()
+        return [path[len(root) :].lstrip("/") for path in joined.split("\0") if path]
 
     def move_to(self, path: str) -> None:
         """Rename the file or folder to a path at which there is nothing yet."""
@@ -121,11 +122,11 @@ def read_files(
     hidden_names: str = ".*",
     **options: str | bool,
 ) -> DataFrame:
-    """Have Spark read a file, or those with an ending under a folder, each with its relative ``FILE``.
+    """Have Spark read a file, or a folder's files with an ending, and name each row's ``FILE``.
 
-    On its own, Spark passes over whatever has a name that begins with ``_`` or a dot. Such files, and
-    those in such folders, are read too if their names match the pattern ``hidden_names``. They stay
-    where they are, and are given further names in a mount table that only this reader knows.
+    On its own, Spark passes over whatever has a name that begins with ``_`` or a dot. Such files,
+    and those in such folders, are read too if their names match the pattern ``hidden_names``. They
+    stay where they are, and are given further names in a mount table that only this reader knows.
     """
     location = SharedPath(spark, path)
     if location.is_file():
@@ -151,7 +152,8 @@ def read_files(
         mount = uuid.uuid4().hex
         targets = {_link_name(file): quote(f"{root}/{file}", safe=":/@") for file in hidden}
         table = {f"fs.viewfs.mounttable.{mount}.link./{name}": uri for name, uri in targets.items()}
-        linked = spark.read.load(f"viewfs://{mount}/", schema=schema, **table, **options)
+        links = [f"viewfs://{mount}/{name}" for name in targets]
+        linked = spark.read.load(links, schema=schema, **table, **options)
         original = F.expr("string(unhex(substring_index(_metadata.file_name, '.', 1)))")
         parts.append(linked.withColumn(FILE, original))
     return reduce(DataFrame.union, parts)
