@@ -17,7 +17,6 @@ from aerocohort.functions.instants import (
     format_utc,
     format_with_offset,
     is_instant,
-    month_number,
     parse_local_instant,
     written_day,
 )
@@ -42,7 +41,8 @@ def in_date_range(readings: DataFrame, start: date, end: date) -> DataFrame:
     statistics of its files. Of an archive in folders by date, only those in the range are opened.
     """
     if FOLDER_MONTHS in readings.columns:
-        first, last = month_number(F.lit(start)), month_number(F.lit(end) - 1)
+        first, closing = (100 * day.year + day.month for day in (start, end))
+        last = closing - (end.day == 1)
         months = F.col(FOLDER_MONTHS)
         readings = readings.where((months["last"] >= first) & (months["first"] <= last))
     utc = F.col("date.utc")
