@@ -104,12 +104,13 @@ class ClauseScorer:
         )
 
     def contexts(self, column: pa.Array) -> pa.ListArray:
-        """Each plain ``word`` in a clause with a hostile one, its ``zone`` and its ``uses`` there."""
+        """Each plain ``word`` in a clause with a hostile one, with its ``zone`` and ``uses``."""
         texts, spans, is_word = _tokens(column)
         entries, borders = self._clauses(texts, spans)
         hostile = np.concatenate([[-1], np.flatnonzero(self._hostile[entries]), [len(entries)]])
         plain, reach = np.flatnonzero(is_word & (entries == 0)), self._grammar.memory
-        clause, following = np.searchsorted(borders, plain, "right"), np.searchsorted(hostile, plain)
+        clause = np.searchsorted(borders, plain, "right")
+        following = np.searchsorted(hostile, plain)
         last, coming = hostile[following - 1], hostile[following]
         leads_up, follows = coming < borders[clause], last >= borders[clause - 1]
         zones = np.select(
@@ -117,7 +118,8 @@ class ClauseScorer:
             [Zone.BEFORE, Zone.AFTER, Zone.EARLIER],
             Zone.ELSEWHERE,
         )
-        return _counted(texts, spans, plain[zones != Zone.ELSEWHERE], zones[zones != Zone.ELSEWHERE])
+        near = zones != Zone.ELSEWHERE
+        return _counted(texts, spans, plain[near], zones[near])
 
     def _clauses(self, texts: Texts, spans: Spans) -> tuple[np.ndarray, np.ndarray]:
         """The entry of each token, and the tokens at which clauses begin."""
@@ -151,8 +153,10 @@ def word_counts(column: pa.Array) -> pa.ListArray:
     return _counted(texts, spans, np.flatnonzero(is_word), Zone.ELSEWHERE)
 
 
-def _counted(texts: Texts, spans: Spans, tokens: np.ndarray, zones: np.ndarray | int) -> pa.ListArray:
-    """For each text, how many ``uses`` some of its tokens make of each ``word`` in each ``zone``."""
+def _counted(
+    texts: Texts, spans: Spans, tokens: np.ndarray, zones: np.ndarray | int
+) -> pa.ListArray:
+    """Per text, how many ``uses`` some of its tokens make of each ``word`` in each ``zone``."""
     words = texts.cut(spans.starts[tokens], spans.ends[tokens]).dictionary_encode()
     keys = spans.owners()[tokens] << 32 | words.indices.to_numpy() * len(Zone) + zones
     keys, uses = np.unique(keys, return_counts=True)

@@ -161,7 +161,8 @@ class LongWord:
         sources, targets, pieces, owners = (column[: steps[-1].stop] for column in whole[:4])
         borders = whole.first_nodes, np.minimum(whole.last_nodes, whole.first_nodes + STRETCH_BYTES)
         outer = ((nodes + room)[:, None] + np.arange(self._reach) for nodes in borders)
-        return Lattice(sources + room[owners], targets + room[owners], pieces, owners, steps, *outer)
+        shifts = room[owners]
+        return Lattice(sources + shifts, targets + shifts, pieces, owners, steps, *outer)
 
     def _groups(self, sums_per_node: int) -> list[slice]:
         return slices(np.full(len(self._stretches), STRETCH_BYTES * sums_per_node), LATTICE_CELLS)

@@ -44,7 +44,12 @@ class SortedLists:
         return best.entries()
 
     def _scored(
-        self, active: np.ndarray, ids: np.ndarray, weights: np.ndarray, rows: np.ndarray, best: Leaders
+        self,
+        active: np.ndarray,
+        ids: np.ndarray,
+        weights: np.ndarray,
+        rows: np.ndarray,
+        best: Leaders,
     ) -> Entries:
         """The rows that reach the last place of each active query."""
         scores = weights @ self._vectors[rows].T

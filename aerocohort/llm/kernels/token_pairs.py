@@ -92,7 +92,7 @@ class PieceEncoder(Encoder):
 
 
 class KnownWords:
-    """The ids that some encoders gave the words of a task so far, up to a bounded number of them."""
+    """The ids that some encoders gave the words of a task so far, for a bounded number."""
 
     def __init__(self, encoders: Sequence[Encoder]) -> None:
         self._encoders, self._numbers, self._ids = encoders, {}, []
@@ -182,7 +182,7 @@ def align_texts(
 ) -> Iterator[pa.RecordBatch]:
     """Some columns of the alignment of each ``text``, slice by slice."""
     words, numbers = KnownWords([a, b]), PairNumbers(len(a.sizes), len(b.sizes))
-    spellings = pa.array([f"{number}{end}" for number in range(max(numbers)) for end in _SEPARATORS])
+    spellings = pa.array([f"{token}{end}" for token in range(max(numbers)) for end in _SEPARATORS])
     for rows in _sliced(batches, "text", SLICE_BYTES // 2):
         a_lists, b_lists = words.encode(rows["text"])
         (a_ids, a_offsets), (b_ids, b_offsets) = unlisted(a_lists), unlisted(b_lists)

@@ -109,7 +109,7 @@ def _best_entries(counts: DataFrame, usual: float) -> DataFrame:
     lengths = f"filter(sequence({SHORTEST_STEM}, {LONGEST_STEM}), n -> n < length(word))"
     stems = f"transform({lengths}, n -> concat(left(word, n), '{STEM}'))"
     matching = counts.selectExpr("*", f"posexplode(array_append({stems}, word)) AS (place, entry)")
-    totals = matching.groupBy("entry").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
+    totals = matching.groupBy("entry").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean")))
     return (
         matching.where("toxic > 0")
         .select("word", "place", "entry")
@@ -121,7 +121,7 @@ def _best_entries(counts: DataFrame, usual: float) -> DataFrame:
 
 
 def _needed(toxic: DataFrame, entries: DataFrame, insults: list[str]) -> DataFrame:
-    """The entries that toxic examples need. This keeps out harmless words that just occur in them."""
+    """The entries that toxic examples need, and not the harmless words that just occur in them."""
     # Known insults have no entry here, and count as far clearer than any word that has.
     clarity = F.log(float(FAR_CLEARER), F.coalesce("evidence", F.lit(1e100)))
     far_clearer = (

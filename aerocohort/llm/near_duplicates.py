@@ -117,7 +117,7 @@ class NearDuplicates:
             balanced_join(ranked, ranked.groupBy("bucket").agg(F.expr(standing)), ["bucket"])
             .groupBy("node", "n_shingles")
             .agg(F.collect_set("best").alias("all"))
-            .selectExpr("node", "n_shingles", "array_max(all) AS best", "explode(all.node) AS first")
+            .selectExpr("* EXCEPT (all)", "array_max(all) AS best", "explode(all.node) AS first")
         )
         leaders = followed.groupBy("first").agg(F.max("best").alias("head"))
         with_leader = "inline(array(struct(node, n_shingles), struct(head.node, head.n_shingles)))"

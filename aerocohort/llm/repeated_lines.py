@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocohort.llm.corpus import KEY, key_columns, keyed, store
-from aerocohort.operators.joins import Lookup, balanced_join, shuffle_join
+from aerocohort.operators.joins import balanced_join, shuffle_join
 from aerocohort.sources.workspace import releases_scratch
 
 # Trimming stops at the first character of a word, whereas a pattern would decode the whole text.
@@ -110,7 +110,8 @@ class LineDedup:
         singles = lines.selectExpr(*KEY, "explode(lines) AS line").selectExpr(
             *KEY, "line.hash AS fingerprint", "0 AS at", "array(line) AS around", "true AS single"
         )
-        positions = store(self._fingerprints(lines)).selectExpr("*", "false AS single").union(singles)
+        winnowed = store(self._fingerprints(lines)).selectExpr("*", "false AS single")
+        positions = winnowed.union(singles)
         repeated = (
             positions.groupBy(*_FINGERPRINT)
             .agg(F.count("*").alias("copies"), F.count_distinct(*KEY).alias("documents"))

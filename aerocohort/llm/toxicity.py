@@ -44,8 +44,8 @@ class ToxicityScorer:
         """Learn further words and the curve from at most ``max_examples`` labelled documents.
 
         The words are insults, and the cues that aim, deny or report them, in any language.
-        ``labels`` marks documents as ``toxic`` or not. Null labels are ignored, and copies of a text
-        count once. Without any example, nothing changes.
+        ``labels`` marks documents as ``toxic`` or not. Null labels are ignored, and copies of a
+        text count once. Without any example, nothing changes.
         """
         examples = store(
             labelled_examples(docs, labels, "toxic", max_examples)

@@ -19,10 +19,11 @@ BLOCK_COMPONENTS = 2**21
 def quantised(embeddings: DataFrame, *carried: str, scale: int = 256) -> DataFrame:
     """One row per ``vec_id``, whose ``vector`` is the floor of ``scale`` times its ``embedding``.
 
-    Rows take no part if their id, their embedding or a ``carried`` column is null, or if a component
-    is null or not finite. Repeated rows count once, and of different rows with one id the greatest
-    vector stands. Other columns are ignored. Vectors may be empty or differ in length: components
-    that one lacks count as 0. One so large that scores might not fit 64 bits raises an error.
+    Rows take no part if their id, their embedding or a ``carried`` column is null, or if any
+    component is null or not finite. Repeated rows count once, and of different rows with one id the
+    greatest vector stands. Other columns are ignored. Vectors may be empty or differ in length:
+    components that one lacks count as 0. One so large that scores might not fit 64 bits raises an
+    error.
     """
     scaled = f"transform(embedding, x -> {scale} * double(x))"
     fits = f"aggregate(scaled, 0D, (total, x) -> total + pow(abs(x) + 1, 2)) < {2**63}D"
@@ -58,7 +59,7 @@ def in_blocks(
 
 
 def first_ranks(found: DataFrame, lists: Sequence[str], count: int) -> DataFrame:
-    """The first rows of each list by ``score``, ties to the smaller ``vec_id``, with their ``rank``.
+    """Each list's first rows by ``score``, ties to the smaller ``vec_id``, with their ``rank``.
 
     Every task keeps its own first rows of a list before they are shuffled.
     """

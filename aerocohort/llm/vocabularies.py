@@ -42,7 +42,7 @@ def read_ranks(path: Path | str) -> dict[bytes, int]:
 
 
 def read_byte_level_tokens(path: Path | str) -> list[bytes]:
-    """The bytes of each id of a byte-level BPE in a ``.json`` file, with the usual split pattern."""
+    """The bytes of each id in the ``.json`` file of a byte-level BPE that splits as usual."""
     description = json.loads(Path(path).read_bytes())
     splitter = description["pre_tokenizer"] or {}
     is_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)

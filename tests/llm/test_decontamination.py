@@ -59,12 +59,13 @@ def test_edited_copies_are_found_and_mere_phrases_are_not(spark, documents):
 def test_every_copy_that_aligning_all_pairs_finds_is_found(spark, documents):
     generator = random.Random(0)
     changes = [lambda word: "other", lambda word: f"{word} added", lambda word: ""]
-    edits = [(lambda n, step=step: n % step == step - 1, [c]) for step in (2, 3, 4) for c in changes]
+    edits = [(lambda n, gap=gap: n % gap == gap - 1, [c]) for gap in (2, 3, 4) for c in changes]
     edits += [(lambda n, share=share: generator.random() < share, changes) for share in (0.3, 0.5)]
     items, texts = [prose((20, 40, 60)[seed % 3], seed) for seed in range(66)], []
     for number, item in enumerate(items):
         is_edited, kinds = edits[number % len(edits)]
-        copy = (generator.choice(kinds)(w) if is_edited(n) else w for n, w in enumerate(item.split()))
+        words = enumerate(item.split())
+        copy = (generator.choice(kinds)(word) if is_edited(n) else word for n, word in words)
         texts.append(f"{prose(5, 100 + number)} {' '.join(copy)} {prose(5, 200 + number)}")
     expected = Counter(
         (doc_id, item_id, score)

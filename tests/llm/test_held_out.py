@@ -14,7 +14,8 @@ def misleading_dir(spark, tiny_dir, tmp_path_factory):
     wrong = {"lang": F.lit("xx"), "quality": 1 - F.col("quality"), "toxic": 1 - F.col("toxic")}
     for name, table in (("documents", corpus.documents()), ("labels", corpus.labels())):
         for column in wrong.keys() & table.columns:
-            table = table.withColumn(column, F.when(held_out(), wrong[column]).otherwise(table[column]))
+            altered = F.when(held_out(), wrong[column]).otherwise(table[column])
+            table = table.withColumn(column, altered)
         table.write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 

@@ -88,7 +88,8 @@ def test_verdicts_equal_those_of_exact_quantiles_beyond_the_sketches_error(spark
     generator, rows = np.random.default_rng(0), []
     for source, usual in (("short", 500), ("long", 1500)):
         for chars in (usual * generator.lognormal(0, 0.5, 300)).astype(int).tolist():
-            rows.append((len(rows), "x" * chars + "".join(f" {n}" for n in range(59)), "en", source))
+            text = "x" * chars + "".join(f" {n}" for n in range(59))
+            rows.append((len(rows), text, "en", source))
     docs = small_frame(spark, rows, "doc_id bigint, text string, lang string, source string")
     judged = sorted(QualityRules(spread=1.0).judge(docs).collect())
     for group in (judged[:300], judged[300:]):

@@ -109,7 +109,8 @@ def test_pairs_that_tie_are_all_best(documents, files):
     aligner = TokenAligner(*files)
     counts = aligner.pair_counts(aligner.align(documents(["12", "13", "13", "14", "14"])))
     one = SentencePieceProcessor(model_file=str(files[1])).piece_to_id("1")
-    assert rows_of(counts.where(f"b_id = {one}"), "count", "is_best") == {(1, False): 1, (2, True): 2}
+    its_pairs = counts.where(f"b_id = {one}")
+    assert rows_of(its_pairs, "count", "is_best") == {(1, False): 1, (2, True): 2}
 
 
 def test_the_job_equals_aligning_byte_by_byte(spark, tiny_dir, plainly, count_scratch):
