@@ -6,7 +6,8 @@ return the columns that they were given.
 
 A null or empty text passes every filter and ends up with no tokens. Null ids, languages and sources
 pass through. Texts of any length are read whole. Repeated rows are one document, of which the third
-stage keeps one row. Among copies, the least id wins. An empty table stays empty.
+stage keeps one row. Among copies, the least id wins. An empty table stays empty. Further columns
+may have any name, also one that an operator uses: the filters hand them on as they are.
 
 Run as a script, it keeps every stage's table in an output folder and resumes after a stop.
 """
@@ -29,29 +30,48 @@ from aerocohort.sources.workspace import releases_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the abuse grammar rejects, once fitted to the folder's labelled documents."""
+    """Drop what the abuse grammar rejects, once fitted to the folder's labelled documents.
+
+    A score of exactly one half is rejected. Null and empty texts stay, repeated rows share their
+    fate, and all columns are kept.
+    """
     corpus = Corpus(spark, sf_dir)
     scorer = ToxicityScorer().fit(corpus.documents(), corpus.labels().where(~held_out()))
     return scorer.drop_toxic(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, and the documents that consist of them."""
+    """Delete runs of lines that occurred earlier, and the documents that consist of them.
+
+    The copy with the least id stays. Null and empty texts stay, and repeated rows don't count as
+    each other's copies. No column changes but ``text`` and ``n_chars``.
+    """
     return LineDedup().remove_repeats(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose 5-word shingles overlap by 80% or more."""
+    """Keep one document of each group whose 5-word shingles overlap by 80% or more.
+
+    That is the one with the least id, and one row of it if it is repeated. Texts without a word are
+    in no group, and stay. All columns are kept.
+    """
     return NearDuplicates().keep_one_of_each(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of an item of the folder's benchmark."""
+    """Drop the documents that hold a copy of an item of the folder's benchmark.
+
+    Null and empty texts or items match nothing, repeated rows share their fate, and all columns
+    are kept.
+    """
     return Decontamination().drop_contaminated(docs, Corpus(spark, sf_dir).benchmark())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ids, and whether decoding them gives back its text."""
+    """Give each row's token ids, and whether decoding them gives back its text.
+
+    A null or empty text has none. Of the other columns, the id, language and source are kept.
+    """
     tokenizer = BytePairTokenizer(vocabulary_file(BYTE_RANKS))
     return tokenizer.round_trip(docs).selectExpr(
         "doc_id",
