@@ -14,15 +14,27 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from aerocohort.llm.kernels.arrays import lists, members, records, text_slices, unlisted
-from aerocohort.llm.kernels.hashing import GOLDEN
+from aerocohort.llm.kernels.hashing import GOLDEN, mix
 from aerocohort.llm.kernels.texts import Spans, Texts, eight_bytes
 
 # Pieces at the boundaries of buckets are cut into pieces that are so many times narrower.
 NARROWING = 16
 
+# How many bytes stand for a word where suffixes are those of words.
+WORD_BYTES = 4
+
 _POSITIONS_AT_ONCE = 2**15
 
 
+def word_codes(column: pa.Array) -> pa.Array:
+    """Each text as a hash of ``WORD_BYTES`` for every word between its ASCII white space."""
+    texts = Texts.of(column)
+    spans = texts.runs((texts.data != 0x20) & ((texts.data < 0x09) | (texts.data > 0x0D)))
+    codes = mix(texts.hashes(spans.starts, spans.ends)).astype(f"<u{WORD_BYTES}")
+    buffers = (spans.offsets * WORD_BYTES).astype(np.int32), codes
+    return pa.Array.from_buffers(pa.binary(), len(column), [None, *map(pa.py_buffer, buffers)])
+
+
 def multikey_quicksort(data: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
     """The order of the suffixes at some positions, by at least their first ``depth`` bytes.
 

@@ -94,18 +94,23 @@ def language_id(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return identifier.identify(docs).select("doc_id", held_out(), "lang_pred", "score")
 
 
-def suffix_array_dedup(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
+def suffix_array_dedup(
+    spark: SparkSession, data_dir: str, length: int = 400, passage_words: int = 51
+) -> DataFrame:
     """Remove all repeated strings of ``length`` bytes; say what went, and give what is left.
 
-    In the remaining ``text``, a character that a cut has split becomes a replacement character.
+    In the remaining ``text``, a character that a cut has split becomes a replacement character. A
+    document ``has_repeats`` if it lost a byte, or has a repeated passage of ``passage_words``.
     """
-    return remove_repeated_strings(Corpus(spark, data_dir).documents(), length).selectExpr(
+    docs = Corpus(spark, data_dir).documents()
+    return remove_repeated_strings(docs, length, passage_words=passage_words).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
-        "size(spans) > 0 AS has_repeats",
+        "n_passage_words",
+        "size(spans) > 0 OR n_passage_words > 0 AS has_repeats",
         "make_valid_utf8(string(kept)) AS text",
     )
 

@@ -8,7 +8,9 @@
 4. A bucket's first and last suffixes may have equals across its boundary. They are cut into
    narrower pieces with longer leads and sorted again, until the lead is the whole string.
 
-Strings are judged equal by their bytes, never by a hash.
+Strings are judged equal by their bytes, never by a hash. A passage of many short words can have
+fewer bytes than a string that has to go. To find those too, the same steps are taken over the
+texts' words, each written as a hash of fixed width.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocohort.llm.corpus import KEY, key_columns, per_row, store
-from aerocohort.llm.kernels.suffixes import Anchoring, cut_out
+from aerocohort.llm.kernels.suffixes import WORD_BYTES, Anchoring, cut_out, word_codes
 from aerocohort.operators.joins import shuffle_join
 from aerocohort.session import shuffle_partitions
 from aerocohort.sources.workspace import releases_scratch
@@ -30,9 +32,24 @@ _RANGES = (
 )
 _REMAINS = "spans array<struct<start bigint, end bigint>>, kept binary"
 
+# How many whole words lie in the sorted and partly overlapping ``passages`` of their codes.
+_WORDS_IN_PASSAGES = f"""
+    aggregate(
+        transform(passages, at -> array(ceil(at[0] / {WORD_BYTES}), at[1] DIV {WORD_BYTES})),
+        named_struct('reached', 0L, 'words', 0L),
+        (seen, at) -> named_struct(
+            'reached', greatest(seen.reached, at[1]),
+            'words', seen.words + greatest(at[1] - greatest(seen.reached, at[0]), 0)
+        )
+    ).words
+"""
+
 
 def remove_repeated_strings(
-    docs: DataFrame, length: int = 400, bucket_bytes: int = 16 * 2**20
+    docs: DataFrame,
+    length: int = 400,
+    bucket_bytes: int = 16 * 2**20,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Give each row's ``doc_id``, ``n_bytes``, removed ``spans`` and the bytes that are ``kept``.
 
@@ -41,6 +58,9 @@ def remove_repeated_strings(
     removed ranges, from ``start`` up to ``end``. ``kept`` is binary, as a cut may split a
     character. A task sorts about ``bucket_bytes`` at most.
 
+    With ``passage_words``, ``n_passage_words`` counts the words that lie in a run of so many which
+    also starts anywhere else, whatever ASCII white space is between them. These are only counted.
+
     A null text counts as empty, and texts of any length are read whole. Ids decide nothing, and may
     be null or repeated; a repeated row is a second copy of its text. Other columns are ignored. An
     empty table gives an empty result.
@@ -49,11 +69,20 @@ def remove_repeated_strings(
     texts = docs.select(*key_columns(), "doc_id", content)
     ranges = _repeated_ranges(texts.drop("doc_id"), Anchoring.widest(length), bucket_bytes)
     remains = F.arrow_udf(cut_out, _REMAINS).asNondeterministic()("text", "ranges")
-    return (
-        shuffle_join(texts, ranges, KEY, "left")
-        .select("doc_id", F.expr("bigint(length(text)) AS n_bytes"), remains.alias("remains"))
-        .select("doc_id", "n_bytes", "remains.*")
-    )
+    rows, counts = shuffle_join(texts, ranges, KEY, "left"), {"n_bytes": "bigint(length(text))"}
+    if passage_words:
+        passages = _repeated_passages(texts, passage_words, bucket_bytes)
+        rows = shuffle_join(rows, passages.withColumnRenamed("ranges", "passages"), KEY, "left")
+        counts["n_passage_words"] = f"nvl({_WORDS_IN_PASSAGES}, 0)"
+    results = {name: F.expr(count) for name, count in counts.items()} | {"remains": remains}
+    return rows.withColumns(results).select("doc_id", *counts, "remains.*")
+
+
+@releases_scratch
+def _repeated_passages(texts: DataFrame, words: int, bucket_bytes: int) -> DataFrame:
+    """The ``ranges`` of each document's word codes that lie in a repeated run of so many words."""
+    coded = store(texts.select(*KEY, per_row(word_codes, "binary", F.col("text")).alias("text")))
+    return _repeated_ranges(coded, Anchoring.widest(words * WORD_BYTES), bucket_bytes)
 
 
 @releases_scratch

@@ -28,6 +28,17 @@ def counted(texts: list[str], length: int) -> list[tuple[list, bytes]]:
     return results
 
 
+def words_in_passages(texts: list[str | None], size: int) -> list[int]:
+    """How many words of each text lie in a repeated run, from counting all runs."""
+    words = [(text or "").encode().split() for text in texts]
+    runs = [[tuple(own[n : n + size]) for n in range(len(own) - size + 1)] for own in words]
+    counts = Counter(run for own in runs for run in own)
+    return [
+        len({n + step for n, run in enumerate(own) if counts[run] > 1 for step in range(size)})
+        for own in runs
+    ]
+
+
 def outcome(docs, *arguments) -> list[tuple[list, bytes]]:
     rows = remove_repeated_strings(docs, *arguments).orderBy("doc_id").collect()
     return [(list(map(tuple, row.spans)), row.kept) for row in rows]
@@ -64,12 +75,22 @@ def test_a_repeat_counts_from_exactly_its_length(documents):
     assert [spans for spans, _ in found[1:6:2]] == [[], [(1, 401)], [(1, 402)]]
 
 
+def test_passages_of_short_words_are_counted_though_no_string_repeats(documents):
+    texts = [None, "", " \n", "la " * 53]
+    for size in (50, 51, 70):
+        words = [f"{size}{number}" for number in range(size)]
+        texts += [f"before {' '.join(words)} after", "\t\n".join(words), " ".join(words[10:])]
+    rows = remove_repeated_strings(documents(texts), passage_words=51).orderBy("doc_id").collect()
+    assert [row.n_passage_words for row in rows] == [0, 0, 0, 53, 0, 0, 0, 51, 51, 0, 70, 70, 60]
+    assert not any(row.spans for row in rows)
+
+
 def test_the_job_equals_counting_all_strings(spark, tiny_dir):
     docs = Corpus(spark, tiny_dir).documents().orderBy("doc_id").collect()
-    expected = []
-    for doc, (spans, kept) in zip(docs, counted([doc.text for doc in docs], 400)):
+    texts, expected = [doc.text for doc in docs], []
+    for doc, (spans, kept), words in zip(docs, counted(texts, 400), words_in_passages(texts, 51)):
         size, digest = len(doc.text.encode()), hashlib.sha256(kept).hexdigest()
-        remains = bool(spans), kept.decode(errors="replace")
+        remains = words, bool(spans or words), kept.decode(errors="replace")
         expected.append((doc.doc_id, size, size - len(kept), len(spans), digest, *remains))
     assert sorted(map(tuple, queries.suffix_array_dedup(spark, tiny_dir).collect())) == expected
 
@@ -79,5 +100,9 @@ def test_odd_rows(odd_documents, documents):
         (doc_id, len(text or ""), b"" if text in (SHARED_TEXT, OWN_TEXT, None) else text.encode())
         for doc_id, text, *_ in ODD_ROWS
     )
-    assert rows_of(remove_repeated_strings(odd_documents), "doc_id", "n_bytes", "kept") == expected
-    assert outcome(documents([])) == []
+    found = remove_repeated_strings(odd_documents, passage_words=51)
+    assert rows_of(found, "doc_id", "n_bytes", "kept") == expected
+    ids, texts, *_ = zip(*ODD_ROWS)
+    counts = Counter(zip(ids, words_in_passages(texts, 51)))
+    assert rows_of(found, "doc_id", "n_passage_words") == counts
+    assert remove_repeated_strings(documents([]), passage_words=51).collect() == []
