@@ -35,10 +35,10 @@ def place_features(cohorts: DataFrame, imagery: Imagery) -> DataFrame:
 
 
 def features_per_cohort(
-    readings: DataFrame, windows: Sequence[TimeWindow], imagery: Imagery
+    lookups: DataFrame, windows: Sequence[TimeWindow], imagery: Imagery
 ) -> DataFrame:
-    """Band means per cohort and place, from imagery dated before the cohort's end only."""
-    lookups = assign_windows(materialise(weighted_lookups(readings)), windows, "end_date")
+    """Band means per cohort and place of stored weighted lookups, from imagery before its end."""
+    lookups = assign_windows(lookups, windows, "end_date")
     row_count = F.expr("sum(weight) FILTER (WHERE grid IS NULL) AS row_count")
     return (
         match_pixel_days(lookups, imagery, before="end_date")

@@ -7,8 +7,8 @@ block, and a lookup reaches into at most two.
 
 All collections share a single join. Their pixels are stacked in one table, where ``grid`` numbers
 the collection and ``band_0``, ``band_1``, ... hold its bands in order. Most imagery lies far from
-any station, so only the lookups' area and days are read, and of those only the cells that a lookup
-asks for are kept.
+any station, so only the lookups' days and a few boxes around them are read, and of those only the
+cells that a lookup asks for are kept.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import CELL, PLACE, cell_degrees, cell_of
 from aerocohort.functions.instants import DAY_MILLIS, day_of_epoch_millis, from_epoch_millis
+from aerocohort.operators.extents import Extent
 from aerocohort.operators.joins import Lookup, balanced_join, many_to_many_join, prefilter
 from aerocohort.operators.pixels import (
     band_numbers,
@@ -208,21 +209,17 @@ def with_nearest_clear(
 
 def pixels_asked_for(lookups: DataFrame, imagery: Imagery, any_time: bool = False) -> DataFrame:
     """The usable pixels that stored lookups may match, and a few others, with their blocks."""
-    axes = ("x", "y", "unix_date(day)")
-    extent = lookups.selectExpr(*(f"nvl({end}({a}), 0)" for a in axes for end in ("min", "max")))
-    west, east, south, north, first_day, last_day = extent.first()
+    extent = Extent.of(lookups)
     slots = [f"band_{slot}" for slot in range(_most_bands(imagery))]
     layers = []
     for grid, (collection, pixels) in enumerate(imagery.items()):
         texts = dict.fromkeys(slots, "string(NULL)")
         texts |= {slot: f"`{band}`" for slot, band in zip(slots, collection.bands)}
         # Literal bounds reach the scan, which then skips the files and row groups outside them.
-        margin = 2 * cell_degrees(collection.resolution_m)
-        pixels = pixels.where(F.col("longitude").between(west - margin, east + margin))
-        pixels = pixels.where(F.col("latitude").between(south - margin, north + margin))
+        pixels = pixels.where(extent.holds_pixel(2 * cell_degrees(collection.resolution_m)))
         if collection.period_days and not any_time:
-            end = (last_day + collection.period_days) * DAY_MILLIS
-            pixels = pixels.where(F.col("time").between(first_day * DAY_MILLIS, end - 1))
+            end = (extent.last_day + collection.period_days) * DAY_MILLIS
+            pixels = pixels.where(F.col("time").between(extent.first_day * DAY_MILLIS, end - 1))
         layers.append(
             complete_pixels(pixels, collection.bands).selectExpr(
                 *_grid_constants(grid, collection),

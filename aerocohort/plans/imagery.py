@@ -76,9 +76,12 @@ def imagery_requests(
 
 
 def store_imagery(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, pixel_store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    pixel_store: str | None = None,
 ) -> DataFrame:
-    """Lay out every collection's usable pixels for lookups by place and period, and size its years."""
+    """Lay out all usable pixels for lookups by place and period, and count them by year."""
     store = PixelStore(spark, output_folder(spark, pixel_store))
     store.write(Inputs(spark, data_dir).imagery(settings.collections))
     return store.inventory(settings.collections)
@@ -93,7 +96,7 @@ def city_imagery_series(
     start: date = date(2023, 1, 1),
     end: date = date(2024, 1, 1),
 ) -> DataFrame:
-    """Give each band's daily series in the cells of some cities' stations, from a day up to another.
+    """Give each band's daily series in the cells of cities' stations, from a day up to another.
 
     A city's stations are the places of its clean readings of any date, and static collections have
     no bound in time. Without a ``pixel_store``, all imagery is stored first. What the request reads
@@ -110,7 +113,10 @@ def city_imagery_series(
 
 
 def sample_union(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, pixel_store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    pixel_store: str | None = None,
 ) -> DataFrame:
     """List the samples of all collections in one wide table, tagged with cohort place and day."""
     inputs = Inputs(spark, data_dir)
@@ -158,20 +164,30 @@ def sample_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def cohort_place_features(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    pixel_store: str | None = None,
 ) -> DataFrame:
     """Average the bands per cohort and place, so that training sees no imagery of its future."""
     inputs = Inputs(spark, data_dir)
     readings, windows = cohort_readings(inputs.readings(), settings, *PLACE)
-    return features_per_cohort(readings, windows, inputs.imagery(settings.collections))
+    lookups = materialise(weighted_lookups(readings))
+    imagery = imagery_for(lookups, inputs, settings.collections, pixel_store)
+    return features_per_cohort(lookups, windows, imagery)
 
 
 def daily_place_features(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    pixel_store: str | None = None,
 ) -> DataFrame:
     """Store the daily modelling table: each place's mean reading beside that day's band means."""
     inputs = Inputs(spark, data_dir)
-    imagery = inputs.imagery(settings.collections)
+    places = valid_readings(inputs.readings(), settings.filters)
+    imagery = imagery_for(places, inputs, settings.collections, pixel_store)
     table = StoredTable(spark, output_folder(spark, output, "daily_features"))
     table.replace(daily_features(inputs.readings(), imagery, settings.filters))
     return table.read()

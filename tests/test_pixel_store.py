@@ -7,17 +7,26 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import cell_degrees
 from aerocohort.operators.curves import MAX_GAPS, covers_of, with_curve
-from aerocohort.plans.imagery import city_imagery_series, sample_static, sample_variable
+from aerocohort.operators.extents import MAX_BOXES, Extent
+from aerocohort.operators.sampling import pixels_asked_for
+from aerocohort.plans.imagery import (
+    city_imagery_series,
+    cohort_place_features,
+    daily_place_features,
+    sample_static,
+    sample_variable,
+)
 from aerocohort.plans.stages import satellite_features
 from aerocohort.session import session_settings
 from aerocohort.settings import AOD, DEFAULTS, POPULATION
 from aerocohort.sources.inputs import Inputs, SchemaError
 from aerocohort.sources.pixel_store import PixelStore
 from aerocohort.sources.workspace import small_frame
-from tests.builders import centre, frame, pixel, reading
+from tests.builders import add_files, centre, frame, pixel, reading
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 YEAR = date(2023, 1, 1), date(2024, 1, 1)
@@ -56,7 +65,8 @@ def test_a_cover_is_bounded_and_holds_every_place(spark, count):
 
 def test_two_far_cities_open_no_file_between_them(spark, tables, output, caplog):
     caplog.set_level(logging.INFO, "aerocohort")
-    longitudes, times = (-120.0, -60.0, 0.0, 60.0, 120.0), ("2022-12-31", "2023-03-01", "2024-01-01")
+    longitudes = (-120.0, -60.0, 0.0, 60.0, 120.0)
+    times = ("2022-12-31", "2023-03-01", "2024-01-01")
     cities = [("[West]", -120.0), ("[West,West]", -120.00001), ("[East]", 120.0), ("[Mid]", 0.0)]
     folder = tables(
         readings=[reading(n, city=city, x=x) for n, (city, x) in enumerate(cities)],
@@ -99,6 +109,37 @@ def test_within_a_region_the_row_groups_between_places_are_skipped(spark, output
         store.read({replace(POPULATION, resolution_m=500): request[POPULATION]})
 
 
-@pytest.mark.parametrize("job", [sample_static, sample_variable, satellite_features])
+@pytest.mark.parametrize("count", [0, 5, 2000])
+def test_a_few_boxes_hold_every_place(spark, count):
+    lookups = scattered(spark, count).withColumn("day", F.lit(date(1970, 1, 3)))
+    extent = Extent.of(lookups)
+    held = lookups.toDF("longitude", "latitude", "day").where(extent.holds_pixel(margin=0))
+    assert held.count() == count + 2 and len(extent.boxes) == min(count + 2, MAX_BOXES)
+    assert extent.first_day == extent.last_day == 2
+
+
+def test_raw_scenes_between_far_places_are_skipped(spark, tmp_path):
+    scenes = [(x, y) for x in (-120.0, 0.0, 120.0) for y in (-50.0, 0.0, 50.0)]
+    for x, y in scenes:
+        add_files(tmp_path, population_pixels=[pixel(POPULATION, "2020-01-01", "1", x=x, y=y)])
+    lookups = [(*scenes[number], YEAR[0]) for number in (0, 2, 8)]
+    lookups = small_frame(spark, lookups, "x double, y double, day date")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = pixels_asked_for(lookups, Inputs(spark, str(tmp_path)).imagery([POPULATION]))
+        assert len(found.collect()) == 3
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sample_static,
+        sample_variable,
+        satellite_features,
+        cohort_place_features,
+        daily_place_features,
+    ],
+)
 def test_sampling_from_the_store_gives_the_same_rows(spark, awkward_dir, whole_store, job):
     assert_matches_sql(job(spark, awkward_dir, pixel_store=whole_store), job.__name__, awkward_dir)
