@@ -26,6 +26,7 @@ from aerocohort.operators.observed import Observed
 from aerocohort.operators.parsing import typed_readings
 from aerocohort.settings import DEFAULTS, FilterSettings
 from aerocohort.sources.schemas import FOLDER_MONTHS
+from aerocohort.sources.stored import BatchTable
 
 log = logging.getLogger(__name__)
 
@@ -148,17 +149,22 @@ class CleaningTally:
 
 
 @contextmanager
-def reporting(readings: DataFrame, filters: FilterSettings) -> Iterator[DataFrame]:
+def reporting(
+    readings: DataFrame, filters: FilterSettings, journal: BatchTable | None = None
+) -> Iterator[DataFrame]:
     """Log what cleaning keeps of the readings that a block stores, from the block's own scan.
 
-    Rows have to be read to be counted, so the filters reach the scan only while nobody listens.
+    The counts are also added to a ``journal``. Rows have to be read to be counted, so the filters
+    reach the scan only if there is none and nobody listens.
     """
-    if log.isEnabledFor(logging.INFO):
-        tally = CleaningTally(readings, filters)
-        yield tally.readings
-        _log_steps(tally.counts())
-    else:
+    if not journal and not log.isEnabledFor(logging.INFO):
         yield readings
+        return
+    tally = CleaningTally(readings, filters)
+    yield tally.readings
+    _log_steps(tally.counts())
+    if journal:
+        journal.add(tally.counts())
 
 
 def report_cleaning(readings: DataFrame, filters: FilterSettings) -> None:

@@ -43,8 +43,12 @@ def follow_archive(
     move only those of the months that they gain. Without new files it changes nothing. The result
     has each window's ``row_count`` and ``value_sum``, and the readings that this run ``added`` and
     ``removed``. After a rebuild, for changed settings or files, those two are net counts per day.
+
+    What each cleaning step has left of the rows that a run read is counted by the same scan, and
+    added to the table ``cleaning_counts``.
     """
-    study = Study(spark, data_dir, settings, output, MonthlyArchive(spark, data_dir).source)
+    source = MonthlyArchive(spark, data_dir).source
+    study = Study(spark, data_dir, settings, output, source, keeps_counts=True)
     before = materialise(daily_sizes(study.cohorts.read())) if study.cohorts.exists() else None
     study.run("cohorts")
     after = materialise(daily_sizes(study.cohorts.read()))

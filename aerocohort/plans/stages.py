@@ -39,7 +39,7 @@ from aerocohort.sources.database import Database
 from aerocohort.sources.files import SharedPath
 from aerocohort.sources.inputs import Inputs, ReadingSource
 from aerocohort.sources.pixel_store import imagery_for
-from aerocohort.sources.stored import StoredTable
+from aerocohort.sources.stored import BatchTable, StoredTable
 from aerocohort.sources.workspace import materialise, output_folder, small_frame, temporary_tables
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,9 @@ COHORT_COLUMNS = (
 class Study:
     """The stages of one study, each storing a table in the output folder for the next to read.
 
-    With a ``pixel_store``, the features are sampled from there and not from the raw pixels.
+    With a ``pixel_store``, the features are sampled from there and not from the raw pixels. If it
+    ``keeps_counts``, each scan for cohorts adds a batch to the table ``cleaning_counts``, with the
+    rows that every cleaning step has left.
     """
 
     def __init__(
@@ -79,6 +81,7 @@ class Study:
         output: str | None = None,
         source: ReadingSource | None = None,
         pixel_store: str | None = None,
+        keeps_counts: bool = False,
     ) -> None:
         self.spark = spark
         self.inputs = Inputs(spark, data_dir, source)
@@ -90,6 +93,7 @@ class Study:
             for name in ("windows", "cohorts", "last_refresh", "input_files")
         )
         self.features = StoredTable(spark, f"{self.folder}/features")
+        self.counts = BatchTable(spark, f"{self.folder}/cleaning_counts") if keeps_counts else None
 
     def run(self, stage: str = STAGES[-1], resume: bool = True) -> list[str]:
         """Run a stage and those before it; return the names of the stages that did any work.
@@ -137,7 +141,7 @@ class Study:
         What each cleaning step drops, and any window without data, is logged.
         """
         filters = self.settings.filters
-        with reporting(spanned_by(self._readings(), windows), filters) as readings:
+        with reporting(spanned_by(self._readings(), windows), filters, self.counts) as readings:
             self.cohorts.replace(build_cohorts(readings, windows, filters), mark)
         stored = self.cohorts.read()
         report_empty_windows(stored, windows)
@@ -212,7 +216,7 @@ class Study:
         self.features.replace(table, self._mark("features"))
 
     def _follow_files(self, stage: str) -> list[str]:
-        """Take in what has become of the readings' files; return the stages that this has redone."""
+        """Take in what has become of the readings' files; return the stages that were redone."""
         if (files := self.inputs.reading_files()) is None:
             return []
         if self.input_files.exists():
@@ -236,8 +240,9 @@ class Study:
         earlier_days = map(date.fromisoformat, self.input_files.note().split())
         days = sorted([*earlier_days, *outer_days(arrived, split)])
         old, new = windows_of(self.windows.read()), windows_between(self.spark, days, split)
-        with reporting(lacking_readings(self._readings(), arrived, old, new), filters) as lacking:
-            gained = not_yet_held(materialise(cleaned_once(lacking, filters)), stored)
+        lacking = lacking_readings(self._readings(), arrived, old, new)
+        with reporting(lacking, filters, self.counts) as readings:
+            gained = not_yet_held(materialise(cleaned_once(readings, filters)), stored)
 
         commit = self.cohorts.new_commit()
         if new == old:

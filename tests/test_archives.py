@@ -44,7 +44,8 @@ class Following:
         self.spark, self.archive, self.study = spark, folder / "the archive", folder / "study"
 
     def deliver(self, *readings: dict) -> None:
-        MonthlyArchive(self.spark, str(self.archive)).deliver(frame(self.spark, "readings", readings))
+        archive = MonthlyArchive(self.spark, str(self.archive))
+        archive.deliver(frame(self.spark, "readings", readings))
 
     def update(self) -> dict[str, tuple]:
         """Each cohort's rows, and how many it gained and lost."""
@@ -77,7 +78,8 @@ def test_while_the_windows_stay_put_no_earlier_file_is_read(following, caplog):
     caplog.set_level(logging.INFO, "aerocohort")
     stored = {file: file.stat().st_mtime_ns for file in following.study.glob("cohorts/part-*")}
     following.spoil()
-    following.deliver(on(1, "2023-01-10"), on(8, "2023-02-01", value=985.0), *[on(7, "2023-02-01")] * 2)
+    copies = [on(7, "2023-02-01")] * 2
+    following.deliver(on(1, "2023-01-10"), on(8, "2023-02-01", value=985.0), *copies)
     assert sorted(following.update().values()) == [(1, 0, 0), (2, 1, 0)]
     assert following.members() == [(1, "training"), (2, "validation"), (7, "training")]
     assert "extreme: 3 rows left, 1 dropped" in caplog.text
@@ -96,8 +98,20 @@ def test_when_the_windows_move_only_the_months_that_they_gain_are_read(following
         "0_2022-11-01_2023-04-20": (4, 3, 0),
         "0_2023-04-20_2023-07-20": (2, 2, 1),
     }
-    training, validation = [(n, "training") for n in (1, 2, 4, 8)], [(3, "validation"), (9, "validation")]
-    assert following.members() == sorted(training + validation)
+    training = [(n, "training") for n in (1, 2, 4, 8)]
+    assert following.members() == sorted([*training, (3, "validation"), (9, "validation")])
+
+
+def test_each_update_keeps_the_counts_of_what_it_has_read(spark, following):
+    faulty = on(8, "2023-02-01", value=985.0), on(9, "2023-02-01", x=None)
+    following.deliver(on(7, "2023-02-01"), *faulty)
+    following.update()
+    counts = spark.read.parquet(str(following.study / "cleaning_counts"))
+    assert_same_rows(
+        counts.where("rows_dropped > 0").select("batch", "step_name", "rows_left"),
+        [(1, "extreme", 2), (1, "valid_point", 1)],
+    )
+    assert_same_rows(counts.groupBy("batch").min("rows_left"), [(0, 2), (1, 1)])
 
 
 @pytest.mark.parametrize(("owner", "step"), [(StoredTable, "draft"), (SharedPath, "move_to")])
@@ -146,7 +160,8 @@ def test_a_study_takes_in_new_files_and_starts_afresh_after_a_changed_one(spark,
 def test_cohorts_from_an_archive_by_month_are_the_same(spark, tiny_dir, output):
     archive = MonthlyArchive(spark, f"{output}/archive")
     archive.deliver(Inputs(spark, tiny_dir).readings())
-    assert_matches_sql(cohort_builder(spark, output, source=archive.source), "cohort_builder", tiny_dir)
+    cohorts = cohort_builder(spark, output, source=archive.source)
+    assert_matches_sql(cohorts, "cohort_builder", tiny_dir)
 
 
 def test_a_date_range_skips_the_folders_of_every_layout(spark, tables, output, capsys):
