@@ -90,6 +90,31 @@ def cohort_date_bounds(
     )
 
 
+def cohort_extents(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    cohort_table: str | None = None,
+    database: Database | None = None,
+) -> DataFrame:
+    """Ask for each stored cohort's size, and the period and area that its imagery has to cover.
+
+    A ``database`` groups the rows itself, and sends one for each cohort.
+    """
+    ends = {
+        "timestamp_utc": ("first_timestamp", "last_timestamp"),
+        "x": ("west", "east"),
+        "y": ("south", "north"),
+    }
+    bounds = (
+        end(column).alias(name)
+        for column, names in ends.items()
+        for end, name in zip((F.min, F.max), names)
+    )
+    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table, list(ends), database)
+    return cohorts.groupBy(*COHORT_KEY).agg(F.count("*").alias("row_count"), *bounds)
+
+
 def multi_pollutant_cohorts(
     spark: SparkSession,
     data_dir: str,

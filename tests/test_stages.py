@@ -10,7 +10,7 @@ import pytest
 from aerocohort.operators.cohorts import build_cohorts
 from aerocohort.operators.sampling import pixels_asked_for
 from aerocohort.operators.windows import SET, find_windows
-from aerocohort.plans.cohort_reports import cohort_date_bounds
+from aerocohort.plans.cohort_reports import cohort_date_bounds, cohort_extents
 from aerocohort.plans.stages import Study, cohort_builder, feature_builder, satellite_features
 from aerocohort.plans.transfers import features_via_database, read_sql_table
 from aerocohort.settings import AOD, DEFAULTS, POPULATION, FeatureSettings, FilterSettings
@@ -157,13 +157,16 @@ def test_a_database_works_out_bounds_and_totals_itself(
     bounds = cohort_date_bounds(spark, small_study, **where)
     query = "SELECT city, count(*), sum(value) FROM {cohorts} WHERE value < 99 GROUP BY city"
     totals = read_sql_table(spark, small_study, query=query, **where)
-    for result in (bounds, totals):
+    extents = cohort_extents(spark, small_study, **where)
+    for result in (bounds, totals, extents):
         result.explain("formatted")
     plans = capsys.readouterr().out
     assert "PushedAggregates: [MIN(timestamp_utc), MAX(timestamp_utc)]" in plans
     assert "PushedAggregates: [COUNT(*), SUM(value)]" in plans and "value < 99.0" in plans
     assert rows_of(bounds) == [("2023-01-01T00:00:00.000000Z", "2023-03-14T23:59:59.999000Z")]
     assert_same_rows(totals, [("{}", 1, 12.0), ("[Town]", 1, 12.0)])
+    assert "PushedGroupByExpressions: [train_validation_set, cohort_type]" in plans
+    assert_same_rows(extents, cohort_extents(spark, small_study, ONE_SPLIT))
     assert count_scratch() == 0 and database.url not in spark.conf.getAll.values()
 
 
