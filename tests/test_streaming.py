@@ -71,6 +71,12 @@ def test_a_late_reading_withdraws_an_alert(spark, output, deliver):
     assert deliver(live, readings=[reading(12, value=0.0)]) == []
 
 
+def test_a_batch_leaves_no_scratch_table_behind(spark, output, deliver, count_scratch):
+    images = [pixel(AOD, "2023-04-05T10:00", "100")]
+    assert deliver(PixelMatches(spark, output), readings=[reading(1)], aod_pixels=images)
+    assert count_scratch() == 0
+
+
 def test_matches_do_not_depend_on_which_stream_is_first(spark, output, deliver):
     live = PixelMatches(spark, output)
     today, tomorrow = pixel(AOD, "2023-04-05", "100"), pixel(AOD, "2023-04-06T23:59", "400")

@@ -6,8 +6,18 @@ from pathlib import Path
 
 import pytest
 
-from aerocohort.plans import calibration, cohort_reports, imagery, stations, surroundings, transfers
-from aerocohort.settings import AOD, DEFAULTS, POPULATION
+from aerocohort.plans import (
+    calibration,
+    cohort_reports,
+    imagery,
+    quality,
+    rasters,
+    stations,
+    surroundings,
+    transfers,
+    volumes,
+)
+from aerocohort.settings import AOD, DEFAULTS, LANDCOVER, POPULATION, WEATHER
 from tests.builders import centre, iso, pixel, reading
 from tests.comparison import assert_same_rows
 
@@ -135,3 +145,182 @@ def test_equal_records_in_csv_files_are_one_reading(spark, tmp_path, output):
             [("0_2023-01-01_2023-03-15", "_a.csv", 2, "a\r\nb", 7.0, "", 1.0)],
         )
     assert spark.read.parquet(str(Path(output, "overlong_records"))).first().path == "b.csv"
+
+
+def test_places_are_seen_in_training_in_validation_or_in_both(spark, tables):
+    visits = [("01-01", 1), ("03-01", 2), ("03-10", 2), ("03-20", 2), ("04-01", 3), ("06-15", 4)]
+    readings = [reading(n, f"2023-{day}T08:00:00Z", x=x) for n, (day, x) in enumerate(visits)]
+    assert_same_rows(
+        cohort_reports.cohort_place_overlap(spark, tables(readings=readings * 2), ONE_SPLIT),
+        [
+            (0, 1.0, 20.0, 1, 0, "training_only", None),
+            (0, 2.0, 20.0, 2, 1, "both", 10),
+            (0, 3.0, 20.0, 0, 1, "validation_only", None),
+        ],
+    )
+
+
+def test_a_composite_departs_from_the_median_of_all_months(spark, tables):
+    depths = [("03-01", "100")] * 2 + [("03-05", "400"), ("03-09", "200"), ("03-10", "masked")]
+    pixels = [pixel(AOD, f"2023-{day}", text, **HERE) for day, text in [*depths, ("04-30", "900")]]
+    assert_same_rows(
+        rasters.aod_monthly_composite(spark, tables(aod_pixels=pixels)),
+        [
+            (100, 100, date(2023, 3, 1), 4, 3, 150.0, 400.0, -50.0),
+            (100, 100, date(2023, 4, 1), 1, 1, 900.0, 900.0, 700.0),
+        ],
+    )
+
+
+def test_clouded_pixels_count_on_the_weather_grid_but_not_in_its_mean(spark, tables):
+    cell, humidities = centre(WEATHER, 3, 4), [(1, "40"), (1, "60"), (2, "70"), (3, None)]
+    folder = tables(
+        aod_pixels=[pixel(AOD, "2023-03-01", text, **cell) for text in ("100", "300", None, "NaN")],
+        weather_pixels=[
+            pixel(WEATHER, f"2023-03-0{day}", "9", humidity, *"0000", **cell)
+            for day, humidity in humidities
+        ],
+    )
+    assert_same_rows(
+        rasters.aod_weather_regrid(spark, folder),
+        [
+            (3, 4, date(2023, 3, 1), 4, 0.5, 200.0, 50.0),
+            (3, 4, date(2023, 3, 2), 0, None, None, 70.0),
+        ],
+    )
+
+
+def test_only_several_ids_make_a_conflict(spark, tables):
+    readings = [
+        *[reading(1, value=10.0), reading(4, location="Pier")] * 2,
+        reading(2, "2023-04-05T06:00:00Z", value=14.0),
+        reading(3, value=float("nan")),
+    ]
+    assert_same_rows(
+        quality.conflicting_readings(spark, tables(readings=readings)),
+        [("Mill", "pm25", datetime(2023, 4, 5, 6), 3, 1, 2, 10.0, 14.0)],
+    )
+
+
+def test_a_city_weighs_its_stations_alike_on_their_local_day(spark, tables):
+    clocks = {"utc": "2023-04-05T22:00:00Z", "local": "2023-04-06T03:30:00+05:30"}
+    readings = [
+        reading(1, value=10.0, **clocks),
+        reading(2, value=30.0, **clocks),
+        reading(3, value=50.0, location="Pier", city="[Town,Port,Town]", **clocks),
+        reading(4, value=99.0, city="Town", **clocks),
+    ]
+    day = date(2023, 4, 6)
+    assert_same_rows(
+        stations.city_daily_means(spark, tables(readings=readings)),
+        [("Town", day, 3, 2, 35.0, 50.0), ("Port", day, 1, 1, 50.0, 50.0)],
+    )
+
+
+def test_an_hour_has_its_gases_converted_and_no_particles_in_ppm(spark, tables):
+    readings = [
+        reading(1, value=10.0),
+        reading(2, "2023-04-05T06:59:59Z", value=20.0),
+        reading(3, parameter="no2", value=0.01, unit="ppm"),
+        reading(4, parameter="pm10", unit="ppm"),
+        reading(5, parameter="co", value=-1.0),
+        reading(6, "2023-04-05T07:00:00Z", parameter="o3", value=40.0, unit="ug/m3"),
+    ]
+    assert_same_rows(
+        stations.hourly_pollutant_table(spark, tables(readings=readings * 2)),
+        [
+            ("Mill", datetime(2023, 4, 5, 6), 3, 15.0, None, 18.82, None, None, None),
+            ("Mill", datetime(2023, 4, 5, 7), 1, None, None, None, 40.0, None, None),
+        ],
+    )
+
+
+def test_an_episode_ends_at_the_limit_and_at_a_silent_day(spark, tables):
+    levels = [(1, 40.0), (2, 50.0), (2, 70.0), (3, 60.0), (4, 35.0), (5, 80.0), (7, 80.0)]
+    readings = [reading(n, f"2023-04-0{d}T06:00:00Z", value=v) for n, (d, v) in enumerate(levels)]
+    assert_same_rows(
+        stations.pollution_episodes(spark, tables(readings=readings)),
+        [("Mill", date(2023, 4, 1), date(2023, 4, 3), 3, 160 / 3, 60.0, date(2023, 4, 2))],
+    )
+
+
+def test_buffers_add_the_mean_population_of_the_cells_within_reach(spark, tables):
+    """At the equator, the centres of neighbouring cells are 999 m apart."""
+    people = [(0, 0, "10"), (0, 0, "30"), (1, 0, "5"), (1, 1, "7"), (4, 0, "100"), (5, 1, "9")]
+    place = centre(POPULATION, 0, 0)
+    folder = tables(
+        readings=[reading(1, **place)],
+        population_pixels=[
+            pixel(POPULATION, "2020-01-01", text, **centre(POPULATION, x, y))
+            for x, y, text in [*people, (0, 2, "masked")]
+        ],
+    )
+    buffers = [(1000, 2, 25.0), (3000, 3, 32.0), (5000, 4, 132.0)]
+    assert_same_rows(
+        surroundings.population_buffers(spark, folder), [(*place.values(), *b) for b in buffers]
+    )
+
+
+def test_of_equally_frequent_land_classes_the_least_dominates(spark, tables):
+    classes = [(0, 0, "50"), (5, -5, "50E0"), *[(1, 0, "40")] * 2, (2, 2, "80"), (6, 0, "80")]
+    place = centre(LANDCOVER, 0, 0)
+    folder = tables(
+        readings=[reading(1, **place)],
+        landcover_pixels=[
+            pixel(LANDCOVER, "2019-01-01", text, **centre(LANDCOVER, x, y))
+            for x, y, text in classes
+        ],
+    )
+    shares = [(40.0, 2, 0.4, True), (50.0, 2, 0.4, False), (80.0, 1, 0.2, False)]
+    assert_same_rows(
+        surroundings.landcover_shares(spark, folder), [(*place.values(), *s) for s in shares]
+    )
+
+
+def test_a_neighbour_twice_as_far_weighs_a_quarter(spark, tables):
+    """A tenth of a degree along the equator is 11 km, also across the date line."""
+    levels = {179.95: 10.0, -179.95: 20.0, -179.75: 50.0}
+    readings = [reading(n, x=x, y=0.0, value=levels[x]) for n, x in enumerate(levels)]
+    readings.append(reading(9, "2023-04-06T06:00:00Z", x=179.95, y=0.0, value=7.0))
+    rows = surroundings.neighbour_interpolation(spark, tables(readings=readings))
+    assert_same_rows(
+        rows.select("value", "neighbours", "estimate"),
+        [(10.0, 1, 20.0), (20.0, 2, 18.0), (50.0, 1, 20.0), (7.0, 0, None)],
+    )
+
+
+def test_a_location_is_heavy_from_one_row_in_a_hundred(spark, tables):
+    sizes = {"Mill": 197, "Pier": 2, "Dam": 1, None: 50}
+    readings = [reading(n, location=at) for n, at in enumerate(sizes) for _ in range(sizes[at])]
+    rows = volumes.heavy_locations(spark, tables(readings=readings))
+    assert_same_rows(rows, [("Mill", 200, 197), ("Pier", 200, 2)])
+
+
+def test_a_constant_feature_correlates_with_nothing(spark, tables):
+    places = [(1.0, "10"), (2.0, "30"), (3.0, "20"), (4.0, "masked")]
+    folder = tables(
+        readings=[reading(int(x), x=x, value=x) for x, _ in places],
+        aod_pixels=[pixel(AOD, "2023-04-05", depth, x=x) for x, depth in places],
+        population_pixels=[pixel(POPULATION, "2020-01-01", "5", x=x) for x, _ in places],
+    )
+    people, depth = (f"{collection.bands[0]}_mean" for collection in (POPULATION, AOD))
+    rows = calibration.feature_correlations(spark, folder).collect()
+    assert len(rows) == 91
+    assert_same_rows(
+        [row for row in rows if row.pairs],
+        [(people, depth, 3, None), (people, "value", 4, None), (depth, "value", 3, 0.5)],
+    )
+
+
+def test_a_country_with_enough_days_gets_its_own_line(spark, tables):
+    """The values lie 2 above and below the line 5 + depth / 10."""
+    pairs = [("100", 13.0), ("100", 17.0), ("300", 33.0), ("300", 37.0)] * 9
+    folder = tables(
+        readings=[
+            reading(n, x=float(n), value=value, country="[XA]" if n < 32 else "[XB]")
+            for n, (_, value) in enumerate(pairs)
+        ],
+        aod_pixels=[pixel(AOD, "2023-04-05", aod, x=float(n)) for n, (aod, _) in enumerate(pairs)],
+    )
+    rows = calibration.country_aod_calibration(spark, folder)
+    assert_same_rows(rows, [("[XA]", 32, 0.1, 5.0, 2.0, 100 / 104)])
