@@ -6,7 +6,7 @@ are collected, so the examples' vocabulary bounds a lexicon, and nothing else do
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from aerocohort.llm.corpus import per_row, store
@@ -143,17 +143,31 @@ def _cues(examples: DataFrame, lexicon: dict[str, Entry], rates: DataFrame) -> d
     """The words that keep company with attacks, and change how often those are meant.
 
     One that makes an example clean from far ahead of its attack reports speech, and one that does
-    so only from close by denies. One that makes it toxic from close by names a target.
+    so only from close by denies. One that makes it toxic from close by names a target. A denied or
+    reported attack is harmless however it is aimed, so such examples say nothing about targets.
     """
     around = per_row(ClauseScorer(abuse_grammar(), lexicon).contexts, _WORDS)
     contexts = store(examples.select("doc_id", "label", F.inline(around)))
+    telling = _telling(contexts, rates)
+    classes = {Zone.BEFORE: Symbol.NEGATION, Zone.EARLIER: Symbol.REPORT}
+    softening = {
+        word: Entry(classes[zone]) for word, zone, lift in telling if lift < 1 and zone in classes
+    }
+    if softening:
+        softened = contexts.where(F.col("word").isin(list(softening)))
+        telling = _telling(contexts.join(softened, "doc_id", "left_anti"), rates)
+    return {word: Entry(Symbol.TARGET) for word, _, lift in telling if lift > 1} | softening
+
+
+def _telling(contexts: DataFrame, rates: DataFrame) -> list[Row]:
+    """Each ``word`` that is drawn to a ``zone``, and there gives the odds a clear ``lift``."""
     attacking, toxic, *zone_sizes = contexts.selectExpr(
         "count(DISTINCT doc_id)",
         "count(DISTINCT IF(label = 1, doc_id, NULL))",
         *(f"sum(IF(zone = {zone.value}, uses, 0))" for zone in Zone),
     ).first()
     if toxic in (0, attacking):
-        return {}
+        return []
     counts = contexts.groupBy("word", "zone").agg(*map(F.expr, _BY_LABEL))
     telling = (
         _judged(counts, toxic / attacking)
@@ -161,9 +175,4 @@ def _cues(examples: DataFrame, lexicon: dict[str, Entry], rates: DataFrame) -> d
         .where(F.col("uses") >= MIN_ATTRACTION * F.col("rate") * F.get(F.lit(zone_sizes), "zone"))
         .where(f"lift <= 1 / {MIN_LIFT} OR (lift >= {MIN_LIFT} AND zone != {Zone.EARLIER.value})")
     )
-    softening = {Zone.BEFORE: Symbol.NEGATION, Zone.EARLIER: Symbol.REPORT}
-    return {
-        word: Entry(Symbol.TARGET if lift > 1 else softening[zone])
-        for word, zone, lift in sorted(telling.select("word", "zone", "lift").collect())
-        if lift > 1 or zone in softening
-    }
+    return sorted(telling.select("word", "zone", "lift").collect())
