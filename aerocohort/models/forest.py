@@ -63,7 +63,10 @@ class TrainingSet:
             weightCol="weight",
             predictionCol="_prediction",
         )
-        stages.append(estimator.fit(PipelineModel(stages).transform(self._in_fixed_order())))
+        fitted = estimator.fit(PipelineModel(stages).transform(self._in_fixed_order()))
+        # A copy has no training summary. That would take the session along to the tasks, which
+        # fails once any rows have been observed in it.
+        stages.append(fitted.copy())
         if not classify:
             low, high = self.label_range
             bounded = f"least(greatest(_prediction, {low!r}D), {high!r}D) AS prediction"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aerocohort.models.forest import ForestSettings, score, training_sets
 from aerocohort.models.place_forests import PlaceForests
+from aerocohort.operators.observed import Observed
 from aerocohort.plans import forests
 from aerocohort.plans.imagery import daily_place_features
 from aerocohort.settings import DEFAULTS
@@ -90,6 +91,8 @@ def test_validation_rows_never_affect_the_forest(spark, data_dir, daily_table, o
 
 
 def test_the_classifier_ranks_polluted_days_higher(spark, data_dir, daily_table):
+    # Counting on the fly makes the session unfit to be sent to tasks.
+    Observed(spark.range(1), F.count("*")).rows.collect()
     rows = forests.forest_exceedance_classifier(spark, data_dir, daily_table=daily_table).toPandas()
     assert rows.probability.between(0, 1).all()
     assert (rows.predicted == (rows.probability > 0.5)).all()
