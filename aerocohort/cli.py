@@ -92,8 +92,8 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
 
 
 def _run_stages(arguments: argparse.Namespace) -> None:
-    settings, store = _settings(arguments), arguments.pixel_store
-    study = Study(_session(arguments), arguments.data, settings, arguments.output, pixel_store=store)
+    settings, spark, store = _settings(arguments), _session(arguments), arguments.pixel_store
+    study = Study(spark, arguments.data, settings, arguments.output, pixel_store=store)
     done = study.run(arguments.stage, resume=not arguments.fresh)
     print(f"Stages run: {', '.join(done) or 'none'}. The tables are in {study.folder}")
 

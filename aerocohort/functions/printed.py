@@ -13,7 +13,7 @@ PRINTED_COORDINATES = r"^\{latitude=([^,]*), longitude=([^}]*)\}\z"
 
 
 def parse_date(text: Column) -> Column:
-    """The ``utc`` and ``local`` clocks of a printed date, as text. Both are empty if it is cut off."""
+    """The ``utc`` and ``local`` texts of a printed date. Both are empty if it is cut off."""
     utc, local = (F.regexp_extract(text, PRINTED_DATE, group) for group in (1, 2))
     return F.struct(utc.alias("utc"), local.alias("local"))
 

@@ -15,7 +15,7 @@ _LEAST_BLOCK = 1 / 32
 
 
 class Side(NamedTuple):
-    """A stored table, a value that tells its rows apart, and the share of a block that each takes."""
+    """A stored table, a value that tells its rows apart, and each row's share of a block."""
 
     rows: DataFrame
     identity: Column
@@ -50,7 +50,8 @@ def meet_in_blocks(
         )
     )
     per_key = Lookup.store(sizes) if keys else None
-    totals = (per_key.table if keys else sizes).selectExpr("max(_lefts)", "max(_rights)", "sum(_work)")
+    measured = per_key.table if keys else sizes
+    totals = measured.selectExpr("max(_lefts)", "max(_rights)", "sum(_work)")
     lefts, rights, work = (total or 1 for total in totals.first())
     overall = {"_lefts": F.lit(lefts), "_rights": F.lit(rights)}
     # A pair of blocks is more work than its bytes suggest, so Spark mustn't merge tasks by size.

@@ -63,7 +63,7 @@ def apply_filters(readings: DataFrame, filters: FilterSettings) -> DataFrame:
 
 
 def survivor_counts(steps: dict[str, Column]) -> Column:
-    """One aggregate for the ``counts`` of all rows and of those left after each of some conditions."""
+    """One aggregate for the ``counts`` of all rows and of those left after each condition."""
     passed = accumulate(steps.values(), operator.and_, initial=F.lit(True))
     return F.array(*map(F.count_if, passed)).alias("counts")
 

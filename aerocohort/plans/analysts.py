@@ -24,7 +24,7 @@ MONTHLY_REPORT = """
 
 
 def sql_text_report(spark: SparkSession, data_dir: str, query: str = MONTHLY_REPORT) -> DataFrame:
-    """Answer a SQL query over the unparsed input tables; by default, a monthly report per pollutant.
+    """Answer a SQL query over the unparsed input tables; by default, a monthly report.
 
     The query names the tables as they are called in the data folder, and may use the functions of
     ``aerocohort.functions.in_sql``. The session's own views stay as they are.

@@ -73,7 +73,7 @@ def filter_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def clean_and_count(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Store the cleaned text readings as ``clean_texts``, and give ``filter_counts`` by that scan."""
+    """Store cleaned text readings as ``clean_texts``, and give ``filter_counts`` by that scan."""
     texts = Inputs(spark, data_dir).reading_texts()
     tally = cleaning.CleaningTally(texts, settings.filters, dates=False)
     cleaned = cleaning.preprocess(tally.readings, settings.filters).select(*PREPROCESSED_COLUMNS)

@@ -164,11 +164,12 @@ def load_images(
 ) -> DataFrame:
     """Read chosen bands from a folder or bucket of GeoTIFFs, and store them as ``image_pixels``.
 
-    Each collection has a folder of its name. Every file says for itself where it lies, how large its
-    pixels are, what its bands are called and what marks a lack of data. There is a row per pixel
-    and band with data. Unknown collections and bands are logged and passed over.
+    Each collection has a folder of its name. Every file says for itself where it lies, how large
+    its pixels are, what its bands are called and what marks a lack of data. There is a row per
+    pixel and band with data. Unknown collections and bands are logged and passed over.
     """
-    known = {name: bands[name] for name in bands if SharedPath(spark, f"{data_dir}/{name}").exists()}
+    folders = SharedPath(spark, data_dir).children()
+    known = {name: bands[name] for name in bands if name in folders}
     for name in bands.keys() - known.keys():
         log.warning("Unknown collection %s is passed over", name)
     names = F.collect_set(F.array("collection", "band")).alias("names")

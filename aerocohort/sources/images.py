@@ -100,4 +100,5 @@ def read_tiles(spark: SparkSession, folder: str, bands: Mapping[str, Sequence[st
         .select(F.lit(name).alias("collection"), F.col(FILE).alias("path"), "content")
         for name in bands
     )
-    return reduce(DataFrame.union, files).mapInArrow(partial(decode_files, dict(bands)), _PIXEL_SCHEMA)
+    decode = partial(decode_files, dict(bands))
+    return reduce(DataFrame.union, files).mapInArrow(decode, _PIXEL_SCHEMA)

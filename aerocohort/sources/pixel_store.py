@@ -148,7 +148,7 @@ class PixelStore:
 def imagery_for(
     lookups: DataFrame, inputs: Inputs, collections: Iterable[Collection], pixel_store: str | None
 ) -> Imagery:
-    """Pixels among which are all that some places and days sample: from a store, or the raw ones."""
+    """Pixels that include all which some places and days sample: from a store, or raw."""
     if not pixel_store:
         return inputs.imagery(collections)
     store = PixelStore(inputs.spark, pixel_store)

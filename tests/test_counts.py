@@ -38,6 +38,7 @@ def test_the_counted_table_is_stored(spark, tiny_dir, output):
 def test_a_build_reports_its_counts_even_if_no_row_is_left(spark, tables, caplog, value):
     caplog.set_level(logging.INFO, "aerocohort")
     clocks = "2023-01-01T00:00:00Z", "2023-06-15T00:00:00Z"
-    cohort_builder(spark, tables(readings=[reading(n, c, value=value) for n, c in enumerate(clocks)]))
+    readings = [reading(number, utc, value=value) for number, utc in enumerate(clocks)]
+    cohort_builder(spark, tables(readings=readings))
     left = int(value < 500)
     assert f"extreme: {left} rows left, {1 - left} dropped" in caplog.text

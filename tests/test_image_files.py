@@ -18,9 +18,9 @@ IMAGE = np.random.default_rng(0).integers(0, 9, (20, 18, 2))
 
 def foreign_tiff(order="<", kind="i2", tiled=False, planar=False, **fields: list) -> bytes:
     """``IMAGE`` as another program might write it: half-degree pixels from 10° E, 50° N."""
-    tags = {256: [18], 257: [20], 258: [8 * int(kind[1])] * 2, 259: [1], 277: [2], 284: [1 + planar]}
+    tags = {256: [18], 257: [20], 258: [8 * int(kind[1])] * 2, 259: [1], 277: [2]}
     tags |= {339: ["uif".index(kind[0]) + 1] * 2, 34735: [1, 1, 0, 1, 1024, 0, 1, 2], 42113: b"7\0"}
-    tags |= {33550: [0.5, 0.5, 0.0], 33922: [0.0, 0.0, 0.0, 10.0, 50.0, 0.0]}
+    tags |= {284: [1 + planar], 33550: [0.5, 0.5, 0.0], 33922: [0.0, 0.0, 0.0, 10.0, 50.0, 0.0]}
     tags |= {int(name.removeprefix("tag_")): values for name, values in fields.items()}
     image = np.pad(IMAGE, [(0, 12), (0, 14), (0, 0)]) if tiled else IMAGE
     blocks = []
@@ -36,8 +36,8 @@ def foreign_tiff(order="<", kind="i2", tiled=False, planar=False, **fields: list
     tags |= {} if tiled else {278: [16], 273: offsets, 279: sizes}
     directory = struct.pack(f"{order}H", len(tags))
     for tag, values in sorted(tags.items()):
-        is_float = isinstance(values[0], float)
-        code, letter = (2, "B") if isinstance(values, bytes) else (12, "d") if is_float else (3, "H")
+        is_text, is_float = isinstance(values, bytes), isinstance(values[0], float)
+        code, letter = (2, "B") if is_text else (12, "d") if is_float else (3, "H")
         packed = struct.pack(f"{order}{len(values)}{letter}", *values)
         if len(packed) > 4:
             body, packed = body + packed, struct.pack(f"{order}I", 8 + len(body))
@@ -78,7 +78,11 @@ def test_a_file_that_cannot_be_decoded_is_named(spark, tmp_path, layout):
 
 
 def test_exported_tiles_come_back_whatever_their_names(spark, tables, tmp_path, output, caplog):
-    cells = {(5, -3): ("0", "1", "-2.5"), (1024, 7): ("masked", "1", "3"), (-900, 1023): ("4", "1", "x")}
+    cells = {
+        (5, -3): ("0", "1", "-2.5"),
+        (1024, 7): ("masked", "1", "3"),
+        (-900, 1023): ("4", "1", "x"),
+    }
     folder = tables(
         surface_pixels=[
             pixel(SURFACE, time, *bands, **centre(SURFACE, *cell))
@@ -92,13 +96,15 @@ def test_exported_tiles_come_back_whatever_their_names(spark, tables, tmp_path,
         spark, folder, [SURFACE, LANDCOVER], yearly=False, image_folder=str(images)
     )
     written = index.selectExpr("inline(arrays_zip(bands, band_pixels))").groupBy("bands").sum()
-    for file, name in zip(sorted(images.glob("surface/*/*")), ("_hidden", "no ending", "x0_y0.TIFF")):
+    names = ("_hidden", "no ending", "x0_y0.TIFF")
+    for file, name in zip(sorted(images.glob("surface/*/*")), names):
         file.rename(images / "surface" / name)
     Path(images, "surface", "notes.txt").write_text("no image")
 
     chosen = {"surface": ["b4", "b2", "b9"], "landcover": LANDCOVER.bands, "ozone": ["o3"]}
     rows = load_images(spark, str(images), chosen, output)
-    values = [("b4", 5, -3, 0.0), ("b2", 5, -3, -2.5), ("b2", 1024, 7, 3.0), ("b4", -900, 1023, 4.0)]
+    values = [("b4", 5, -3, 0.0), ("b2", 5, -3, -2.5), ("b2", 1024, 7, 3.0)]
+    values += [("b4", -900, 1023, 4.0)]
     values += [(*LANDCOVER.bands, x, y, 50.0) for x in range(3) for y in range(3)]
     assert_same_rows(
         spark.read.parquet(f"{output}/image_pixels").drop("collection"),

@@ -139,8 +139,8 @@ class TestCsv:
         assert read_csv_prefix(spark, output, "out/", ".csv", ["a", "b"]).records.isEmpty()
 
     def test_compressed_and_hidden_files_are_read_and_markers_are_not(self, spark, tmp_path):
-        files = {"1.csv.gz": "1", "2.txt": "2", "_3.csv.gz": "3", ".in/4 #%.csv": "4", "_SUCCESS": "5"}
-        for name, record in files.items():
+        files = {"1.csv.gz": "1", "2.txt": "2", "_3.csv.gz": "3", ".in/4 #%.csv": "4"}
+        for name, record in (files | {"_SUCCESS": "5"}).items():
             (tmp_path / name).parent.mkdir(exist_ok=True)
             body = f"a\r\n{record}\r\n".encode()
             (tmp_path / name).write_bytes(gzip.compress(body) if name.endswith(".gz") else body)
