@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aerocohort.functions.instants import midnight
 from aerocohort.operators.cleaning import in_date_range, keep_timed
 from aerocohort.settings import SplitSettings
+from aerocohort.sources.schemas import FOLDER_MONTHS
 from aerocohort.sources.workspace import small_frame
 
 log = logging.getLogger(__name__)
@@ -93,10 +94,28 @@ def find_windows(
     return _cut_windows(date_ranges(readings, pollutants, split.as_of), split, pollutants)
 
 
-def outer_days(readings: DataFrame, split: SplitSettings) -> list[date]:
-    """The first and the last day of the split's pollutant, if it has readings."""
-    ranges = date_ranges(readings, [split.pollutant], split.as_of).collect()
-    return [day for found in ranges for day in (found.first_day, found.last_day)]
+def outer_days(readings: DataFrame, split: SplitSettings, months: Sequence[int] = ()) -> list[date]:
+    """The first and the last day of the split's pollutant, if it has readings.
+
+    Given the ``months`` that an archive's folders begin with, it searches inwards from both ends,
+    and leaves the folders in the middle unopened.
+    """
+    if not months or FOLDER_MONTHS not in readings.columns:
+        ranges = date_ranges(readings, [split.pollutant], split.as_of).collect()
+        return [day for found in ranges for day in (found.first_day, found.last_day)]
+    begun = sorted(month for month in months if month <= 100 * split.as_of.year + split.as_of.month)
+    earliest = _nearest_days(readings, split, begun)
+    return [earliest[0], _nearest_days(readings, split, begun[::-1])[-1]] if earliest else []
+
+
+def _nearest_days(readings: DataFrame, split: SplitSettings, months: list[int]) -> list[date]:
+    """The outer days in the first folder, or else in the next two, the next four, and so on."""
+    searched = 0
+    while batch := months[searched : 2 * searched + 1]:
+        if days := outer_days(readings.where(F.col(FOLDER_MONTHS)["first"].isin(batch)), split):
+            return days
+        searched += len(batch)
+    return []
 
 
 def windows_between(

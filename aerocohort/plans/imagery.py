@@ -4,6 +4,7 @@ Jobs that take a ``pixel_store`` read from the folder that ``store_imagery`` has
 what lies around their places.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -41,7 +42,7 @@ from aerocohort.settings import (
     Settings,
 )
 from aerocohort.sources.inputs import Inputs
-from aerocohort.sources.pixel_store import PixelStore, imagery_for
+from aerocohort.sources.pixel_store import ANY_TIME, Margin, PixelStore, imagery_for
 from aerocohort.sources.stored import StoredTable
 from aerocohort.sources.workspace import materialise, output_folder
 
@@ -80,10 +81,16 @@ def store_imagery(
     data_dir: str,
     settings: Settings = DEFAULTS,
     pixel_store: str | None = None,
+    max_files: int = 8,
 ) -> DataFrame:
-    """Lay out all usable pixels for lookups by place and period, and count them by year."""
+    """Lay out all usable pixels for lookups by place and period, and count them by year.
+
+    Run again on the same ``pixel_store``, it reads only the raw files that have arrived since. Then
+    it merges the small files of each folder that has more than ``max_files``.
+    """
     store = PixelStore(spark, output_folder(spark, pixel_store))
-    store.write(Inputs(spark, data_dir).imagery(settings.collections))
+    store.follow(Inputs(spark, data_dir), settings.collections)
+    store.compact(settings.collections, max_files)
     return store.inventory(settings.collections)
 
 
@@ -149,14 +156,20 @@ def sample_static(
     return _samples(places, inputs, [collection], pixel_store).drop("collection", "day")
 
 
-def sample_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sample_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    pixel_store: str | None = None,
+) -> DataFrame:
     """Report how much of each cohort each collection covers, and why the rest is missing."""
     inputs = Inputs(spark, data_dir)
     readings, windows = cohort_readings(inputs.readings(), settings, *PLACE)
     lookups = materialise(weighted_lookups(readings))
+    imagery = imagery_for(lookups, inputs, settings.collections, pixel_store, ANY_TIME)
     outcomes = ["covered", "other_time", "no_pixel"]
     return (
-        assign_windows(coverage(lookups, inputs.imagery(settings.collections)), windows)
+        assign_windows(coverage(lookups, imagery), windows)
         .groupBy(*COHORT_KEY, "collection")
         .agg(*(F.expr(f"sum(IF(outcome = '{name}', weight, 0)) AS {name}") for name in outcomes))
         .withColumn("covered_share", F.expr("covered / (covered + other_time + no_pixel)"))
@@ -226,18 +239,21 @@ def latest_sample_features(
     spark: SparkSession,
     data_dir: str,
     collections: tuple[Collection, ...] = (AOD, SURFACE, NIGHTLIGHT),
+    pixel_store: str | None = None,
 ) -> DataFrame:
     """Give each place and day the latest imagery from before it, for forecasts.
 
     There is one row per collection, for its leading band.
     """
     inputs, keys = Inputs(spark, data_dir), [*CELL, "band"]
+    place_days = materialise(_place_days(inputs))
+    imagery = imagery_for(place_days, inputs, collections, pixel_store, ANY_TIME)
     grids, samples = [], []
-    for collection, pixels in inputs.imagery(collections).items():
+    for collection, pixels in imagery.items():
         band = F.lit(collection.bands[0]).alias("band")
         grids.append(F.struct(band, *cell_columns(collection.resolution_m)))
         samples.append(band_numbers(pixels, collection).select(band, "*"))
-    lookups = materialise(_place_days(inputs)).select("*", F.inline(F.array(*grids)))
+    lookups = place_days.select("*", F.inline(F.array(*grids)))
     asked_for = prefilter(reduce(DataFrame.union, samples), lookups, keys, axes=CELL)
     latest = latest_before(lookups, asked_for, keys)
     return balanced_join(lookups, latest, [*keys, "day"], "left").select(
@@ -250,13 +266,17 @@ def latest_sample_features(
     )
 
 
-def weather_at_reading_time(spark: SparkSession, data_dir: str, reach_hours: int = 6) -> DataFrame:
+def weather_at_reading_time(
+    spark: SparkSession, data_dir: str, reach_hours: int = 6, pixel_store: str | None = None
+) -> DataFrame:
     """Interpolate temperature and wind speed to the instant of each clean reading."""
     inputs = Inputs(spark, data_dir)
     cell = cell_columns(WEATHER.resolution_m)
     readings = clean_readings(inputs.readings(), F.col("measured_at").alias("instant"), *cell)
+    margin = Margin(days=math.ceil(reach_hours / 24))
+    imagery = imagery_for(_place_days(inputs), inputs, [WEATHER], pixel_store, margin)
     observations = (
-        gridded_pixels(inputs.pixels(WEATHER), WEATHER)
+        gridded_pixels(imagery[WEATHER], WEATHER)
         .dropna(subset=list(_WEATHER_QUANTITIES.values()))
         .groupBy(*CELL, from_epoch_millis(F.col("time")).alias("instant"))
         .agg(*(F.avg(band).alias(name) for name, band in _WEATHER_QUANTITIES.items()))
@@ -266,10 +286,14 @@ def weather_at_reading_time(spark: SparkSession, data_dir: str, reach_hours: int
     return weather.selectExpr("unique_id", "temperature", "hypot(east, north) AS wind_speed")
 
 
-def nearest_aod_pixel(spark: SparkSession, data_dir: str, reach_cells: int = 3) -> DataFrame:
+def nearest_aod_pixel(
+    spark: SparkSession, data_dir: str, reach_cells: int = 3, pixel_store: str | None = None
+) -> DataFrame:
     """Fall back on the nearest clear aerosol cell when a place's own is clouded or absent."""
     inputs = Inputs(spark, data_dir)
-    return with_nearest_clear(_place_days(inputs), inputs.pixels(AOD), AOD, reach_cells).selectExpr(
+    lookups = _place_days(inputs)
+    imagery = imagery_for(lookups, inputs, [AOD], pixel_store, Margin(cells=reach_cells))
+    return with_nearest_clear(lookups, imagery[AOD], AOD, reach_cells).selectExpr(
         *PLACE,
         "day",
         "clear.cell_x",

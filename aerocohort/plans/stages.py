@@ -38,7 +38,7 @@ from aerocohort.settings import DEFAULTS, Settings, SplitSettings
 from aerocohort.sources.database import Database
 from aerocohort.sources.files import SharedPath
 from aerocohort.sources.inputs import Inputs, ReadingSource
-from aerocohort.sources.pixel_store import imagery_for
+from aerocohort.sources.pixel_store import imagery_for, imagery_version
 from aerocohort.sources.stored import BatchTable, StoredTable
 from aerocohort.sources.workspace import materialise, output_folder, small_frame, temporary_tables
 
@@ -101,6 +101,7 @@ class Study:
         With ``resume``, a stage is passed over if its table was finished with the same settings
         and from the current table of the stage before. Files that have reached a folder of readings
         since are added to the stored cohorts. If a file has changed or gone, all is built afresh.
+        The features are also redone once their imagery has changed.
         """
         if stage not in STAGES:
             raise ValueError(f"Unknown stage {stage!r}; choose from {list(STAGES)}")
@@ -169,7 +170,10 @@ class Study:
 
     def find_windows(self) -> list[TimeWindow]:
         """The windows that the study's readings give now."""
-        return find_windows(self._readings(), self._split())
+        return windows_between(self.spark, self._outer_days(), self._split())
+
+    def _outer_days(self) -> list[date]:
+        return outer_days(self._readings(), self._split(), self.inputs.reading_months())
 
     def _readings(self) -> DataFrame:
         if self.last_refresh.exists():
@@ -189,7 +193,8 @@ class Study:
             return _stage_mark((self.inputs.folder, self.inputs.source), self._split())
         if stage == "cohorts":
             return _stage_mark(self.windows.version(), settings.filters)
-        upstream = self.cohorts.version(), self.input_files.version(), self.pixel_store
+        imagery = imagery_version(self.inputs, settings.collections, self.pixel_store)
+        upstream = self.cohorts.version(), self.input_files.version(), imagery
         return _stage_mark(upstream, (settings.features, settings.collections))
 
     def _is_finished(self, stage: str) -> bool:
@@ -199,7 +204,7 @@ class Study:
     def _store_windows(self) -> None:
         """Store the windows, with the files that they rest on and those files' outer days."""
         files, split, commit = self.inputs.reading_files(), self._split(), self.windows.new_commit()
-        days = outer_days(self._readings(), split)
+        days = self._outer_days()
         windows = windows_between(self.spark, days, split)
         self.windows.draft(commit, windows_frame(self.spark, windows), self._mark("windows"))
         if files is not None:
@@ -210,10 +215,10 @@ class Study:
         self.store_cohorts(windows_of(self.windows.read()), self._mark("cohorts"))
 
     def _store_features(self) -> None:
-        cohorts, settings = self.cohorts.read(), self.settings
+        # The mark comes first, so that imagery which arrives meanwhile is noticed by the next run.
+        mark, cohorts, settings = self._mark("features"), self.cohorts.read(), self.settings
         imagery = imagery_for(cohorts, self.inputs, settings.collections, self.pixel_store)
-        table = model_table(cohorts, imagery, settings.features)
-        self.features.replace(table, self._mark("features"))
+        self.features.replace(model_table(cohorts, imagery, settings.features), mark)
 
     def _follow_files(self, stage: str) -> list[str]:
         """Take in what has become of the readings' files; return the stages that were redone."""
@@ -315,8 +320,13 @@ def time_splitter(
     settings: Settings = DEFAULTS,
     source: ReadingSource | None = None,
 ) -> DataFrame:
-    """Cut the pollutant's date range into training and validation windows."""
-    windows = find_windows(Inputs(spark, data_dir, source).readings(), settings.split)
+    """Cut the pollutant's date range into training and validation windows.
+
+    Of a ``source`` in folders by date, only those near the two ends of that range are read.
+    """
+    inputs = Inputs(spark, data_dir, source)
+    days = outer_days(inputs.readings(), settings.split, inputs.reading_months())
+    windows = windows_between(spark, days, settings.split)
     return windows_frame(spark, windows).select(*COHORT_KEY, "start_date", "end_date")
 
 

@@ -5,6 +5,7 @@ In place of a folder, ``catalog:<schema>`` names a schema in the session's catal
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,14 @@ class ReadingSource:
         months = "struct({} AS first, {} AS last)".format(*_DATED_FOLDERS[self.dated_by])
         return readings.withColumn(FOLDER_MONTHS, F.expr(months)).drop(*self.dated_by)
 
+    def months(self, spark: SparkSession) -> list[int]:
+        """The first month of each folder by date, in order, from the folders' names alone."""
+        if not (self.folder and self.dated_by):
+            return []
+        first = F.expr(_DATED_FOLDERS[self.dated_by][0])
+        months = file_listing(spark, self.folder, self.dated_by).select(first.alias("first"))
+        return sorted(month for (month,) in months.dropna().distinct().collect())
+
     @property
     def _schema(self) -> StructType:
         folders = (f"{name} int" for name in self.dated_by)
@@ -118,6 +127,10 @@ class Inputs:
         folder = self.source.folder if self.source else self.path("readings")
         return file_listing(self.spark, folder) if folder else None
 
+    def reading_months(self) -> list[int]:
+        """The months that the archive's folders begin with, if it has folders by date."""
+        return self.source.months(self.spark) if self.source else []
+
     def reading_texts(self) -> DataFrame:
         """Readings whose columns are all printed as text."""
         return self.table("reading_texts")
@@ -126,14 +139,31 @@ class Inputs:
         """Received JSON messages. Rows that share a ``message_id`` are copies of each other."""
         return self.table("reading_feed")
 
-    def pixels(self, collection: Collection) -> DataFrame:
-        """A collection's raw pixels. Only its selected bands are read."""
-        return self._read(pixel_table(collection), pixel_schema(collection))
+    def pixels(self, collection: Collection, files: Sequence[str] = ()) -> DataFrame:
+        """A collection's raw pixels, or those in some files. Only its selected bands are read."""
+        name, schema = pixel_table(collection), pixel_schema(collection)
+        if not files:
+            return self._read(name, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.location(name))
+        return reader.parquet(*map(literal_path, files)).to(StructType.fromDDL(schema))
+
+    def pixel_files(self, collection: Collection) -> DataFrame:
+        """The listing of a collection's raw files."""
+        return file_listing(self.spark, self.location(pixel_table(collection)))
 
     def imagery(self, collections: Iterable[Collection] = COLLECTIONS) -> Imagery:
         """The raw pixels of several collections."""
         return {collection: self.pixels(collection) for collection in collections}
 
+    def imagery_version(self, collections: Sequence[Collection]) -> str:
+        """A text that changes when a raw file comes, goes or is rewritten. No file is opened.
+
+        The catalog's tables need not be files, so their changes go unnoticed.
+        """
+        files = [self.pixel_files(item) for item in collections if self.path(pixel_table(item))]
+        digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modified))))"
+        return reduce(DataFrame.union, files).selectExpr(digest).first()[0] if files else ""
+
     def stored_types(self, name: str) -> dict[str, str]:
         """The columns that a table really holds; none if the table is missing."""
         spark, path = self.spark, self.path(name)

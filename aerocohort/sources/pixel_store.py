@@ -3,10 +3,15 @@
 Each collection is a Parquet table with a folder per region and year, whose rows follow a Z-order
 curve (see ``operators.curves``). A request becomes plain conditions on those columns: Spark opens
 only the folders that they name, and Parquet skips the row groups and pages between the places.
+
+The store follows the raw tables. New scenes become further files of the folders that they touch,
+and a folder that has gathered many small files is sorted anew, without any other being read.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+import math
+import posixpath
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import reduce
 from typing import NamedTuple
@@ -15,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocohort.concurrency import in_parallel
-from aerocohort.functions.geo import PLACE, is_place
+from aerocohort.functions.geo import PLACE, cell_degrees, is_place
 from aerocohort.functions.instants import day_of_epoch_millis, midnight
 from aerocohort.operators.curves import Cover, covers_of, with_curve
 from aerocohort.operators.pixels import complete_pixels
@@ -32,17 +37,39 @@ _FOLDERS = ["region", "year"]
 # Pixels dated outside these years lie in the folder of the nearer one.
 _YEARS = (1970, 2100)
 
+# Merged files are about this large. A folder whose files average a quarter of it is left alone.
+_FILE_BYTES = 128 * 2**20
+
+
+class Margin(NamedTuple):
+    """How many ``days`` and ``cells`` a job looks beyond those that its lookups sample.
+
+    Without a number of days, it looks at any time.
+    """
+
+    days: int | None = 0
+    cells: int = 0
+
+
+ANY_TIME = Margin(days=None)
+
 
 class Extract(NamedTuple):
-    """The part of a collection that a request needs. Without ``days``, that is of any time."""
+    """The part of a collection that a request needs. Without ``days``, that is of any time.
+
+    ``regions_by_year`` narrows it to the years in which each region is asked for.
+    """
 
     cover: Cover
     days: tuple[date, date] | None
+    regions_by_year: Mapping[int, Sequence[int]] | None = None
 
     def holds_folder(self) -> Column:
         """A condition on the folders' columns alone."""
         if not self.days:
             return self.cover.holds_region()
+        if self.regions_by_year is not None:
+            return _in_folders(self.regions_by_year)
         first, last = F.lit(self.days[0]), F.lit(self.days[1]) - 1
         return self.cover.holds_region() & F.col("year").between(_year(first), _year(last))
 
@@ -65,23 +92,38 @@ class PixelStore:
         """Store collections whole, repeats included, in place of their earlier pixels."""
 
         def write_one(collection: Collection) -> None:
-            usable = complete_pixels(imagery[collection], collection.bands).where(
-                is_place("longitude", "latitude") & F.isnotnull("time")
-            )
-            # Ranges, unlike hashes of the folders, share a crowded region among tasks.
-            order = [*_FOLDERS, "curve", "time"]
-            self._table(collection).replace(
-                with_curve(usable, collection.resolution_m, "longitude", "latitude")
-                .withColumn("year", _year(day_of_epoch_millis(F.col("time"))))
-                .repartitionByRange(*order)
-                .sortWithinPartitions(*order),
-                note=str(float(collection.resolution_m)),
-            )
+            rows = _laid_out(imagery[collection], collection)
+            self._table(collection).replace(rows, _cell_size(collection))
 
         in_parallel(self.spark, write_one, imagery)
 
+    def follow(self, inputs: Inputs, collections: Sequence[Collection]) -> dict[Collection, int]:
+        """Make the store hold what the raw tables hold now; return how many raw files that read.
+
+        If a table has only gained files, no other is read and no stored one rewritten. If a file
+        has changed or gone, or the bands or resolution have, that collection is stored afresh. Its
+        pixels and the list of their files change in one commit, so after a stop no scene is lost
+        or stored twice.
+        """
+        read = in_parallel(self.spark, lambda item: self._follow(inputs, item), collections)
+        return dict(zip(collections, read))
+
+    def compact(self, collections: Sequence[Collection], max_files: int) -> dict[Collection, int]:
+        """Sort anew each folder that has more than so many small files; return how many those were.
+
+        Every delivery's file runs along the whole curve of its folder, so a request has to open
+        them all. Merging changes neither the pixels nor the :meth:`version`.
+        """
+        merged = in_parallel(self.spark, lambda item: self._compact(item, max_files), collections)
+        return dict(zip(collections, merged))
+
+    def version(self, collections: Iterable[Collection]) -> str:
+        """A text that changes whenever the stored pixels of these collections do."""
+        tables = (pick(item) for item in collections for pick in (self._table, self._scenes))
+        return " ".join(str(table.version()) for table in tables)
+
     def request(
-        self, places: DataFrame, days: Mapping[Collection, tuple[date, date]]
+        self, places: DataFrame, days: Mapping[Collection, tuple[date, date] | None]
     ) -> dict[Collection, Extract]:
         """What to read of collections for stored places, each from one day up to another.
 
@@ -93,6 +135,26 @@ class PixelStore:
             for collection, cover in zip(days, covers)
         }
 
+    @temporary_tables()
+    def request_for(
+        self, lookups: DataFrame, collections: Sequence[Collection], margin: Margin = Margin()
+    ) -> dict[Collection, Extract]:
+        """What to read for places and days: each region in just the years that it is sampled."""
+        extra = margin.days or 0
+        ends = F.expr(f"min(day) - {extra} AS first"), F.expr(f"max(day) + {extra} AS last")
+        spans = materialise(lookups.groupBy(*PLACE, F.year("day").alias("year")).agg(*ends))
+        places = _surroundings(spans, collections, margin.cells) if margin.cells else spans
+        if margin.days is None or not any(item.period_days for item in collections):
+            return self.request(places, dict.fromkeys(collections))
+        outer = spans.selectExpr("min(first)", "max(last)").first()
+        first, last = (day or date(1970, 1, 1) for day in outer)
+        days = {item: (first, last + timedelta(item.period_days or 0)) for item in collections}
+        folders = _sampled_folders(places, collections)
+        return {
+            collection: extract._replace(regions_by_year=folders[collection])
+            for collection, extract in self.request(places, days).items()
+        }
+
     def read(self, request: Mapping[Collection, Extract]) -> Imagery:
         """The pixels of a request, in the columns of raw ones. Its share of the store is logged."""
         imagery = {
@@ -132,6 +194,51 @@ class PixelStore:
         )
         return reduce(DataFrame.union, sizes)
 
+    @temporary_tables()
+    def _follow(self, inputs: Inputs, collection: Collection) -> int:
+        table, scenes = self._table(collection), self._scenes(collection)
+        files, commit = materialise(inputs.pixel_files(collection)), table.new_commit()
+        layout, version = (_cell_size(collection), *collection.bands), table.version()
+        only_grown = (
+            scenes.note() == repr((version, layout)) and scenes.read().subtract(files).isEmpty()
+        )
+        unread = files.subtract(scenes.read()) if only_grown else files
+        paths = [file.path for file in unread.collect()]
+        log.info("%s: %d raw files are new to the store", collection.name, len(paths))
+        if only_grown and not paths:
+            return 0
+        rows = _laid_out(inputs.pixels(collection, paths), collection)
+        if only_grown:
+            table.draft_addition(commit, rows)
+        else:
+            table.draft(commit, rows, _cell_size(collection))
+        scenes.draft(commit, files, repr((version if only_grown else commit.version, layout)))
+        commit.publish()
+        return len(paths)
+
+    def _compact(self, collection: Collection, max_files: int) -> int:
+        table, pixels = self._table(collection), self._pixels(collection)
+        crowded = (
+            file_listing(self.spark, table.path, _FOLDERS)
+            .groupBy(*_FOLDERS)
+            .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+            .where(f"files > {max_files} AND bytes / files < {_FILE_BYTES // 4}")
+            .groupBy("year")
+            .agg(F.collect_list("region").alias("regions"), F.sum("bytes").alias("bytes"))
+            .collect()
+        )
+        if not crowded:
+            return 0
+        chosen = pixels.where(_in_folders({row.year: row.regions for row in crowded}))
+        tasks = math.ceil(sum(row.bytes for row in crowded) / _FILE_BYTES)
+        commit = table.new_commit()
+        table.draft_addition(commit, _along_curve(chosen, tasks))
+        # Published as whole folders, the new files take the place of the old ones.
+        commit.places = sorted(set(map(posixpath.dirname, commit.places)))
+        commit.publish()
+        log.info("%s: merged the files of %d folders", collection.name, len(commit.places))
+        return len(commit.places)
+
     def _pixels(self, collection: Collection) -> DataFrame:
         table = self._table(collection)
         pixels = table.read()
@@ -144,21 +251,88 @@ class PixelStore:
     def _table(self, collection: Collection) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{collection.name}", partition_by=_FOLDERS)
 
+    def _scenes(self, collection: Collection) -> StoredTable:
+        """The raw files that a collection's stored pixels come from."""
+        path = f"{self.folder}/{collection.name}.scenes"
+        return StoredTable(self.spark, path, group=collection.name)
+
 
 def imagery_for(
-    lookups: DataFrame, inputs: Inputs, collections: Iterable[Collection], pixel_store: str | None
+    lookups: DataFrame,
+    inputs: Inputs,
+    collections: Sequence[Collection],
+    pixel_store: str | None,
+    margin: Margin = Margin(),
 ) -> Imagery:
     """Pixels that include all which some places and days sample: from a store, or raw."""
     if not pixel_store:
         return inputs.imagery(collections)
     store = PixelStore(inputs.spark, pixel_store)
-    with temporary_tables():
-        ends = F.expr("min(day) AS first"), F.expr("max(day) AS last")
-        places = materialise(lookups.groupBy(*PLACE).agg(*ends))
-        outer = places.selectExpr("min(first)", "max(last)").first()
-        first, last = (day or date(1970, 1, 1) for day in outer)
-        days = {item: (first, last + timedelta(item.period_days or 0)) for item in collections}
-        return store.read(store.request(places, days))
+    return store.read(store.request_for(lookups, collections, margin))
+
+
+def imagery_version(
+    inputs: Inputs, collections: Sequence[Collection], pixel_store: str | None
+) -> str:
+    """A text that changes with the pixels that :func:`imagery_for` chooses from."""
+    if not pixel_store:
+        return inputs.imagery_version(collections)
+    return PixelStore(inputs.spark, pixel_store).version(collections)
+
+
+def _laid_out(pixels: DataFrame, collection: Collection) -> DataFrame:
+    """The usable ones of some raw pixels, as the store keeps them."""
+    usable = complete_pixels(pixels, collection.bands).where(
+        is_place("longitude", "latitude") & F.isnotnull("time")
+    )
+    numbered = with_curve(usable, collection.resolution_m, "longitude", "latitude")
+    return _along_curve(numbered.withColumn("year", _year(day_of_epoch_millis(F.col("time")))))
+
+
+def _along_curve(pixels: DataFrame, tasks: int | None = None) -> DataFrame:
+    # Ranges, unlike hashes of the folders, share a crowded region among tasks.
+    order = [*_FOLDERS, "curve", "time"]
+    ranges = pixels.repartitionByRange(*([tasks] if tasks else []), *order)
+    return ranges.sortWithinPartitions(*order)
+
+
+def _surroundings(spans: DataFrame, collections: Sequence[Collection], cells: int) -> DataFrame:
+    """The centres of all cells up to so many from each place's own, with that place's days."""
+    sides = F.lit(sorted({cell_degrees(item.resolution_m) for item in collections}))
+    around = spans.withColumn("side", F.explode(sides))
+    for axis in PLACE:
+        around = around.withColumn("step", F.expr(f"explode(sequence(-{cells}, {cells}))"))
+        around = around.withColumn(axis, F.expr(f"(floor({axis} / side) + 0.5D + step) * side"))
+    return around
+
+
+def _sampled_folders(
+    spans: DataFrame, collections: Sequence[Collection]
+) -> dict[Collection, dict[int, list[int]]]:
+    """Each changing collection's sampled regions by year. The globe and ``_YEARS`` bound them."""
+    folders = []
+    for grid, item in enumerate(collections):
+        if item.period_days:
+            years = F.sequence(_year(F.col("first")), _year(F.col("last") + (item.period_days - 1)))
+            columns = F.lit(grid).alias("grid"), F.explode(years).alias("year"), "region"
+            folders.append(with_curve(spans, item.resolution_m).select(*columns))
+    by_year = reduce(DataFrame.union, folders).groupBy("grid", "year").agg(F.collect_set("region"))
+    found = {collection: {} for collection in collections}
+    for grid, year, regions in by_year.collect():
+        found[collections[grid]][year] = regions
+    return found
+
+
+def _in_folders(regions_by_year: Mapping[int, Sequence[int]]) -> Column:
+    folders = [
+        f"year = {year} AND region IN ({', '.join(map(str, sorted(regions)))})"
+        for year, regions in sorted(regions_by_year.items())
+    ]
+    return F.expr(" OR ".join(folders) or "false")
+
+
+def _cell_size(collection: Collection) -> str:
+    return str(float(collection.resolution_m))
 
 
 def _year(day: Column) -> Column:

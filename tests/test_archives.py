@@ -9,7 +9,13 @@ import pytest
 
 from aerocohort.operators.cleaning import in_date_range
 from aerocohort.plans.archives import cohort_version_audit, follow_archive, store_cohort_version
-from aerocohort.plans.stages import COHORT_COLUMNS, Study, cohort_builder, read_cohorts
+from aerocohort.plans.stages import (
+    COHORT_COLUMNS,
+    Study,
+    cohort_builder,
+    read_cohorts,
+    time_splitter,
+)
 from aerocohort.plans.upkeep import Archive, archive_by_year
 from aerocohort.settings import AOD, DEFAULTS
 from aerocohort.sources.archive import MonthlyArchive
@@ -102,6 +108,26 @@ def test_when_the_windows_move_only_the_months_that_they_gain_are_read(following
     assert following.members() == sorted([*training, (3, "validation"), (9, "validation")])
 
 
+def test_the_date_range_comes_from_the_outer_months_alone(spark, tmp_path, tables):
+    monthly = [on(month, f"2023-{month:02}-15") for month in range(1, 13)]
+    others = [on(20, "2022-06-01", parameter="no2"), on(21, "2024-06-01"), on(22, "2099-01-01")]
+    following, readings = Following(spark, tmp_path), [*monthly, *others, reading(23, "junk")]
+    following.deliver(*readings)
+    folder, source = tables(readings=readings), MonthlyArchive(spark, str(following.archive)).source
+    for settings in (ONE_SPLIT.for_pollutant("o3"), ONE_SPLIT.with_split(as_of=date(2020, 1, 1))):
+        assert time_splitter(spark, folder, settings, source).isEmpty()
+
+    outer = ("2022/month=6", "2024/month=6", *(f"2023/month={month}" for month in (1, 2, 11, 12)))
+    following.spoil(*outer)
+    windows = [
+        (0, "training", date(2023, 1, 15), date(2023, 9, 15)),
+        (0, "validation", date(2023, 9, 15), date(2023, 12, 15)),
+    ]
+    assert_same_rows(time_splitter(spark, folder, ONE_SPLIT, source), windows)
+    assert_same_rows(time_splitter(spark, folder, ONE_SPLIT), windows)
+    assert Study(spark, folder, ONE_SPLIT, source=source).run("windows") == ["windows"]
+
+
 def test_each_update_keeps_the_counts_of_what_it_has_read(spark, following):
     faulty = on(8, "2023-02-01", value=985.0), on(9, "2023-02-01", x=None)
     following.deliver(on(7, "2023-02-01"), *faulty)

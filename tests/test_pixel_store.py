@@ -17,14 +17,18 @@ from aerocohort.plans.imagery import (
     city_imagery_series,
     cohort_place_features,
     daily_place_features,
+    latest_sample_features,
+    nearest_aod_pixel,
+    sample_coverage,
     sample_static,
     sample_variable,
+    weather_at_reading_time,
 )
 from aerocohort.plans.stages import satellite_features
 from aerocohort.session import session_settings
 from aerocohort.settings import AOD, DEFAULTS, POPULATION
 from aerocohort.sources.inputs import Inputs, SchemaError
-from aerocohort.sources.pixel_store import PixelStore
+from aerocohort.sources.pixel_store import ANY_TIME, Margin, PixelStore
 from aerocohort.sources.workspace import small_frame
 from tests.builders import add_files, centre, frame, pixel, reading
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -93,6 +97,39 @@ def test_two_far_cities_open_no_file_between_them(spark, tables, output, caplog)
     assert "population: reading 2 of 5 files" in caplog.text
 
 
+def test_each_region_is_read_only_in_the_years_that_its_places_sample(spark, output):
+    days = [f"{year}-01-01" for year in range(2020, 2025)]
+    pixels = [pixel(AOD, day, day[:4], x=x) for x in (-120.0, 120.0) for day in days]
+    store = PixelStore(spark, output)
+    store.write({AOD: frame(spark, "aod_pixels", pixels)})
+    asked = [(-120.0, date(2020, 1, 1)), (-120.0, date(2024, 1, 1)), (120.0, date(2021, 12, 31))]
+    lookups = small_frame(spark, asked, "x double, day date").withColumn("y", F.lit(20.0))
+
+    def years_read(lookups, margin: Margin) -> list[str]:
+        request = store.request_for(lookups, [AOD], margin)
+        found = sorted(store.read(request)[AOD].select("longitude", *AOD.bands).collect())
+        assert store.share_read(request).first().files_read == len(found)
+        return [" ".join(year for x, year in found if x == side) for side in (-120, 120)]
+
+    assert years_read(lookups, Margin()) == ["2020 2024", "2021 2022"]
+    assert years_read(lookups, Margin(days=1)) == ["2020 2023 2024", "2021 2022"]
+    assert years_read(lookups, ANY_TIME) == ["2020 2021 2022 2023 2024"] * 2
+    assert years_read(lookups.limit(0), Margin(1, 1)) == ["", ""]
+
+
+def test_a_margin_of_cells_reaches_into_the_next_region(spark, output):
+    border = 20 * 1024 - math.ceil(180 / cell_degrees(POPULATION.resolution_m))
+    places = {step: centre(POPULATION, border + step, 0) for step in range(-9, 9)}
+    pixels = [pixel(POPULATION, "2020-01-01", str(step), **at) for step, at in places.items()]
+    store = PixelStore(spark, output)
+    store.write({POPULATION: frame(spark, "population_pixels", pixels)})
+    lookups = small_frame(spark, [(*places[0].values(), YEAR[0])], "x double, y double, day date")
+    request = store.request_for(lookups, [POPULATION], Margin(cells=2))
+    steps = {int(row[-1]) for row in store.read(request)[POPULATION].collect()}
+    assert len(request[POPULATION].cover.regions) == 2
+    assert set(range(-2, 3)) <= steps <= set(range(-4, 4))
+
+
 def test_within_a_region_the_row_groups_between_places_are_skipped(spark, output):
     cells = [(3 * across, 3 * up) for across in range(100) for up in range(100)]
     pixels = [pixel(POPULATION, "2020-01-01", "1", **centre(POPULATION, *cell)) for cell in cells]
@@ -139,6 +176,10 @@ def test_raw_scenes_between_far_places_are_skipped(spark, tmp_path):
         satellite_features,
         cohort_place_features,
         daily_place_features,
+        sample_coverage,
+        latest_sample_features,
+        weather_at_reading_time,
+        nearest_aod_pixel,
     ],
 )
 def test_sampling_from_the_store_gives_the_same_rows(spark, awkward_dir, whole_store, job):
