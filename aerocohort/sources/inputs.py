@@ -142,7 +142,7 @@ class Inputs:
     def pixels(self, collection: Collection, files: Sequence[str] = ()) -> DataFrame:
         """A collection's raw pixels, or those in some files. Only its selected bands are read."""
         name, schema = pixel_table(collection), pixel_schema(collection)
-        if not files:
+        if not files or SharedPath(self.spark, self.location(name)).is_file():
             return self._read(name, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location(name))
         return reader.parquet(*map(literal_path, files)).to(StructType.fromDDL(schema))
