@@ -9,6 +9,9 @@ from aerocohort.llm.kernels.arrays import unlisted
 
 NO_SCORE = np.iinfo(np.int64).min
 
+# Bounds that rest on lengths are widened by this share, so that rounding can't exclude a row.
+SAFETY = 1e-9
+
 
 def matrices(*tables: pa.Table) -> list[np.ndarray]:
     """Each table's ``vector`` column, padded with zeros to one width.
@@ -43,6 +46,7 @@ class Leaders:
     """For each of some lists, the ``size`` rows with the highest scores. Earlier rows win ties."""
 
     def __init__(self, lists: int, size: int) -> None:
+        self.size = size
         self._scores = np.full((lists, size), NO_SCORE)
         self._rows = np.zeros((lists, size), np.int64)
 
@@ -50,6 +54,10 @@ class Leaders:
         """The score in the last place of some lists, or ``NO_SCORE`` while that is free."""
         return self._scores[lists, -1]
 
+    def is_full(self, lists: np.ndarray) -> bool:
+        """Whether none of these lists has a free place."""
+        return bool((self.last_scores(lists) != NO_SCORE).all())
+
     def would_take(self, entries: Entries) -> np.ndarray:
         """Whether each entry beats the last of its list."""
         last = self.last_scores(entries.lists)
@@ -58,7 +66,7 @@ class Leaders:
 
     def offer(self, entries: Entries) -> None:
         """Rank entries that weren't offered before."""
-        taken, size = self.would_take(entries), self._scores.shape[1]
+        taken, size = self.would_take(entries), self.size
         if not taken.any():
             return
         touched = np.unique(entries.lists[taken])

@@ -3,18 +3,23 @@
 import numpy as np
 import pyarrow as pa
 
-from aerocohort.llm.kernels.ranking import Entries, Leaders, matrices
+from aerocohort.llm.kernels.ranking import SAFETY, Entries, Leaders, matrices, norms
 
 # How many queries read the lists together, and how many rows they score at once.
-_QUERIES_AT_ONCE, _ROWS_AT_ONCE = 256, 4096
+_QUERIES_AT_ONCE, _ROWS_AT_ONCE = 256, 2048
 
 
 class SortedLists:
-    """The rows of a shard, which are in the order of their ids, sorted by each dimension."""
+    """The rows of a shard, which are in the order of their ids, sorted by each dimension.
+
+    One more list sorts them by length, which bounds a score however many dimensions there are.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self._ids, self._vectors = ids, vectors
         self._order = np.argsort(vectors.T, axis=1).astype(np.int32)
+        self._lengths = norms(vectors) * (1 + SAFETY)
+        self._longest_first = np.argsort(-self._lengths, kind="stable")
         self.products = 0
 
     def search(self, ids: np.ndarray, queries: np.ndarray, count: int) -> Entries:
@@ -22,25 +27,30 @@ class SortedLists:
 
         Lists are read from the top where a query's weight is positive, and from the bottom where it
         is negative. Ids break ties, so they are one more list. Every row that turns up is scored in
-        full, once. A query stops as soon as no unseen row could take its last place.
+        full, once, unless it is too short to matter. A query stops as soon as no unseen row could
+        take its last place.
         """
         best, active = Leaders(len(queries), count), np.arange(len(queries))
-        unseen, depth = np.ones(len(self._ids), bool), 0
+        unseen, depth, radii = np.ones(len(self._ids), bool), 0, norms(queries)
         while len(active):
             weights, reading = queries[active], slice(depth, depth := 2 * depth + 1)
             turned_up = np.zeros_like(unseen)
             turned_up[reading] = True
             turned_up[self._order[:, ::-1][(weights > 0).any(axis=0), reading]] = True
             turned_up[self._order[(weights < 0).any(axis=0), reading]] = True
-            fresh = np.flatnonzero(turned_up & unseen)
+            # The list of lengths is read as fast as all the others together.
+            turned_up[self._longest_first[: 2 * len(self._order) * depth]] = True
+            fresh = self._longest_first[(turned_up & unseen)[self._longest_first]]
             for start in range(0, len(fresh), _ROWS_AT_ONCE):
                 rows = fresh[start : start + _ROWS_AT_ONCE]
-                best.offer(self._scored(active, ids[active], weights, rows, best))
+                near = active[radii[active] * self._lengths[rows[0]] >= best.last_scores(active)]
+                best.offer(self._scored(near, ids[near], queries[near], rows, best))
             unseen[fresh] = False
             if not unseen.any():
                 break
             bound = Entries(active, unseen.argmax(), self._thresholds(weights, depth))
-            active = active[best.would_take(bound)]
+            in_reach = radii[active] * self._lengths[unseen].max() >= best.last_scores(active)
+            active = active[best.would_take(bound) & in_reach]
         return best.entries()
 
     def _scored(
@@ -54,7 +64,11 @@ class SortedLists:
         """The rows that reach the last place of each active query."""
         scores = weights @ self._vectors[rows].T
         self.products += scores.size
-        reaching = scores >= best.last_scores(active).astype(scores.dtype)[:, None]
+        least = best.last_scores(active).astype(scores.dtype)
+        if len(rows) > best.size and not best.is_full(active):
+            # One place more than a query has, since one of these rows may be its own.
+            least = np.maximum(least, np.partition(scores, -best.size - 1)[:, -best.size - 1])
+        reaching = scores >= least[:, None]
         queries, columns = np.divmod(np.flatnonzero(reaching), len(rows))
         other = self._ids[rows[columns]] != ids[queries]
         queries, columns = queries[other], columns[other]

@@ -4,8 +4,9 @@ The rows are cut into shards of bounded size. A task sorts its shard by every di
 those lists for a block of queries, until the values that come next can't add up to a query's last
 result (see ``kernels.threshold``). The shards' results are then merged.
 
-The search stops early if vectors have few dimensions, or a few that dominate. Among many equally
-important ones it ends up scoring nearly every row, and costs what a matrix product does.
+The search stops early if vectors differ in length, or have few dimensions or a few that dominate.
+Among equally long ones with many equally important dimensions it ends up scoring nearly every row,
+and costs what a matrix product does.
 """
 
 from dataclasses import dataclass

@@ -47,6 +47,13 @@ def crowded(count: int) -> list[tuple]:
     return list(zip(generator.permutation(count).tolist(), vectors.tolist(), labels.tolist()))
 
 
+def of_many_lengths(count: int) -> np.ndarray:
+    """Integer vectors of 64 equally important dimensions, of which a few are much longer."""
+    generator = np.random.default_rng(0)
+    lengths = generator.lognormal(0, 0.6, (count, 1))
+    return np.floor(32 * lengths * generator.normal(size=(count, 64)))
+
+
 def usable(rows: list[tuple]) -> dict[int, tuple[list[int], int | None]]:
     """The integer vector and the label that stand for each id."""
     kept = [

@@ -7,10 +7,10 @@ from pyspark.errors import PySparkException
 
 from aerocohort.llm import queries
 from aerocohort.llm.corpus import store
-from aerocohort.llm.kernels.threshold import SortedLists
+from aerocohort.llm.kernels.threshold import _ROWS_AT_ONCE, SortedLists
 from aerocohort.llm.vector_search import ThresholdSearch
 from aerocohort.llm.vectors import quantised
-from tests.llm.embeddings import ODD_ROWS, crowded, ranked, table, usable
+from tests.llm.embeddings import ODD_ROWS, crowded, of_many_lengths, ranked, table, usable
 from tests.llm.texts import rows_of
 
 
@@ -39,6 +39,32 @@ def test_the_search_stops_once_the_threshold_is_beaten():
     assert index.products < 0.2 * scores.size
 
 
+def test_short_rows_are_ruled_out_among_many_dimensions():
+    vectors = of_many_lengths(20_000)
+    index = SortedLists(np.arange(len(vectors)), vectors)
+    found = index.search(np.arange(20), vectors[:20], 5)
+    scores = vectors[:20] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert found.rows.tolist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+    lengths = np.linalg.norm(vectors, axis=1)
+    long_enough = lengths[:20, None] * lengths >= found.scores[4::5, None]
+    assert index.products <= long_enough.sum() + 20 * _ROWS_AT_ONCE < scores.size / 2
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_small_random_shards_equal_brute_force(seed):
+    generator = np.random.default_rng(seed)
+    rows, width, count = generator.integers(1, [400, 6, 8])
+    vectors = generator.integers(-3, 4, (rows, width)) * generator.integers(0, 3, (rows, 1))
+    found = SortedLists(np.arange(rows), vectors).search(np.arange(rows), vectors, count)
+    expected = [
+        (query, row, scores[row])
+        for query, scores in enumerate(vectors @ vectors.T)
+        for row in [row for row in np.argsort(-scores, kind="stable") if row != query][:count]
+    ]
+    assert list(zip(*found)) == expected
+
+
 def test_a_tie_with_the_threshold_stops_only_past_the_smaller_ids():
     index = SortedLists(np.arange(10_000), np.ones((10_000, 2)))
     found = index.search(np.array([2, -1]), np.array([[1.0, -3.0], [0.0, 0.0]]), 3)
