@@ -1,7 +1,8 @@
 """Finding the rows that score within windows, by bounds handed down a spanning tree of anchors.
 
 A row's scores at two anchors differ by at most the anchors' distance times the row's length. So
-what is known of its score at a parent, exactly or as a range, gives a range at each child.
+what is known of its score at a parent, exactly or as a range, gives a range at each child. The
+origin, where every row scores 0, is a second parent of them all.
 """
 
 from collections.abc import Iterator
@@ -11,20 +12,21 @@ import numpy as np
 import pyarrow as pa
 
 from aerocohort.llm.kernels.arrays import members, offsets_of
-from aerocohort.llm.kernels.ranking import Entries, Leaders, matrices, norms
+from aerocohort.llm.kernels.ranking import SAFETY, Entries, Leaders, matrices, norms
 
 # So many rows go down the tree together, which keeps their vectors in the processor's cache.
 _ROWS_AT_ONCE = 4096
 
-# Edges are lengthened by this share of the longest anchor, so that rounding can't exclude a row.
-_SAFETY = 1e-9
-
 
 class AnchorTree(NamedTuple):
-    """A minimum spanning tree with anchor 0 as its root, whose own edge leads to the origin."""
+    """A minimum spanning tree with anchor 0 as its root, whose own edge leads to the origin.
+
+    ``radii`` are the anchors' distances from the origin.
+    """
 
     children: list[list[int]]
     edges: np.ndarray
+    radii: np.ndarray
 
     @classmethod
     def spanning(cls, anchors: np.ndarray) -> Self:
@@ -45,7 +47,8 @@ class AnchorTree(NamedTuple):
             children[parents[anchor]].append(anchor)
         steps = anchors - anchors[parents]
         steps[:1] = anchors[:1]
-        return cls(children, norms(steps) + _SAFETY * np.sqrt(squares.max(initial=0)))
+        spare = SAFETY * np.sqrt(squares.max(initial=0))
+        return cls(children, norms(steps) + spare, np.sqrt(squares) + spare)
 
     def bounds(self, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each anchor with the least and greatest score that rows of some lengths may have there.
@@ -58,7 +61,7 @@ class AnchorTree(NamedTuple):
         while waiting:
             anchor, low, high = waiting.pop()
             slack = self.edges[anchor] * lengths
-            low, high = low - slack, high + slack
+            low, high = low - slack, np.minimum(high + slack, self.radii[anchor] * lengths)
             yield anchor, low, high
             waiting += [(child, low, high) for child in self.children[anchor]]
 
@@ -67,7 +70,7 @@ class WindowSearch:
     """The best rows of another label in each window of some anchors.
 
     Anchor ``i`` has the windows ``offsets[i]`` up to ``offsets[i + 1]``, each from its floor to its
-    ceiling. A window's floor rises once all its places are taken.
+    ceiling, and has at least one. A window's floor rises once all its places are taken.
     """
 
     def __init__(
@@ -83,23 +86,63 @@ class WindowSearch:
         self.products = 0
 
     def search(self, vectors: np.ndarray, labels: np.ndarray, count: int) -> Entries:
-        """The best ``count`` rows per window. Only those whose range meets one are scored."""
-        best = Leaders(len(self._floors), count)
+        """The best ``count`` rows per window. Only those whose range meets one are scored.
+
+        The longest rows come first: they raise the floors that the shorter ones have to reach.
+        """
+        best, lengths = Leaders(len(self._floors), count), norms(vectors)
+        longest_first = np.argsort(-lengths, kind="stable")
         for start in range(0, len(vectors), _ROWS_AT_ONCE):
-            tile, tile_labels = (part[start : start + _ROWS_AT_ONCE] for part in (vectors, labels))
-            for anchor, low, high in self._tree.bounds(norms(tile)):
-                own = slice(*self._offsets[anchor : anchor + 2])
-                floors = np.maximum(self._floors[own], best.last_scores(own))[:, None]
-                ceilings = self._ceilings[own, None]
-                meets = ((high >= floors) & (low <= ceilings)).any(axis=0)
-                rows = np.flatnonzero(meets & (tile_labels != self._labels[anchor]))
-                scores = (tile.take(rows, axis=0) @ self._anchors[anchor]).astype(np.int64)
-                self.products += len(rows)
-                low[rows] = high[rows] = scores
-                windows, inside = np.nonzero((scores >= floors) & (scores <= ceilings))
-                best.offer(Entries(own.start + windows, start + rows[inside], scores[inside]))
+            tile = np.sort(longest_first[start : start + _ROWS_AT_ONCE])
+            floors = np.maximum(self._floors, best.last_scores(slice(None)))
+            found = list(self._descend(vectors[tile], lengths[tile], labels[tile], floors, count))
+            if found:
+                windows, rows, scores = map(np.concatenate, zip(*found))
+                best.offer(Entries(windows, tile[rows], scores))
         return best.entries()
 
+    def _descend(
+        self,
+        tile: np.ndarray,
+        lengths: np.ndarray,
+        labels: np.ndarray,
+        all_floors: np.ndarray,
+        count: int,
+    ) -> Iterator[Entries]:
+        """Take some rows down the tree, and give each anchor's best of them."""
+        for anchor, low, high in self._tree.bounds(lengths):
+            own = slice(*self._offsets[anchor : anchor + 2])
+            floors, ceilings = all_floors[own], self._ceilings[own]
+            meets = _meets_any(low, high, floors, ceilings)
+            rows = np.flatnonzero(meets & (labels != self._labels[anchor]))
+            scores = (tile.take(rows, axis=0) @ self._anchors[anchor]).astype(np.int64)
+            self.products += len(rows)
+            low[rows] = high[rows] = scores.astype(low.dtype)
+            if len(near := np.flatnonzero(scores >= floors.min())):
+                windows, chosen = _best_within(scores[near], floors, ceilings, count)
+                yield Entries(own.start + windows, rows[near[chosen]], scores[near[chosen]])
+
+
+def _meets_any(
+    low: np.ndarray, high: np.ndarray, floors: np.ndarray, ceilings: np.ndarray
+) -> np.ndarray:
+    """Whether each range meets a window. Only those that may lie between two are held to all."""
+    meets = (high >= floors.min()) & (low <= ceilings.max())
+    if len(inner := np.flatnonzero((low > ceilings.min()) & (high < floors.max()))):
+        meets[inner] = ((high[inner, None] >= floors) & (low[inner, None] <= ceilings)).any(axis=1)
+    return meets
+
+
+def _best_within(
+    scores: np.ndarray, floors: np.ndarray, ceilings: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each window with the positions of its ``count`` highest scores. Earlier ones win ties."""
+    order = np.argsort(-scores, kind="stable")
+    ranked = -scores[order]
+    places = ranked.searchsorted(-ceilings)[:, None] + np.arange(count)
+    inside = places < ranked.searchsorted(-floors, "right")[:, None]
+    return inside.nonzero()[0], order[places[inside]]
+
 
 def mine_shard(count: int, anchors: pa.Table, shard: pa.Table) -> pa.Table:
     """The best negatives that a shard holds for each of the ``windows`` of some anchors."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from aerocohort.llm.hard_negatives import HardNegatives
 from aerocohort.llm.kernels.anchor_trees import AnchorTree, WindowSearch
-from tests.llm.embeddings import ODD_ROWS, crowded, ranked, table, usable
+from tests.llm.embeddings import ODD_ROWS, crowded, of_many_lengths, ranked, table, usable
 from tests.llm.texts import rows_of
 
 
@@ -48,6 +48,40 @@ def test_anchors_in_clusters_score_few_rows_and_miss_none():
     assert search.products < 0.15 * len(anchors) * len(vectors)
 
 
+def search_windows(vectors, labels, ceilings, floors) -> float:
+    """Check the windows of the first rows by brute force; give the share of rows scored."""
+    anchors, per_anchor = ceilings.shape
+    windows = floors.ravel(), ceilings.ravel(), per_anchor * np.arange(anchors + 1)
+    search, expected = WindowSearch(vectors[:anchors], labels[:anchors], *windows), []
+    for window, (floor, ceiling) in enumerate(zip(floors.flat, ceilings.flat)):
+        scores, label = vectors @ vectors[window // per_anchor], labels[window // per_anchor]
+        fits = np.flatnonzero((scores >= floor) & (scores <= ceiling) & (labels != label))
+        best = fits[np.argsort(-scores[fits], kind="stable")][:5]
+        expected += [(window, row, scores[row]) for row in best]
+    assert expected and list(zip(*search.search(vectors, labels, 5))) == expected
+    return search.products / (anchors * len(vectors))
+
+
+def test_short_rows_are_ruled_out_even_between_distant_anchors():
+    vectors, labels = of_many_lengths(20_000), np.arange(20_000) % 10
+    vectors[:40] = 256 * np.eye(40, 64)
+    ceilings = np.sort(vectors[:40] @ vectors.T)[:, -50::10].astype(np.int64)
+    floors = ceilings * 4 // 5
+    long_enough = 256 * np.linalg.norm(vectors, axis=1) >= floors[:, :1]
+    candidates = labels != labels[:40, None]
+    scored = search_windows(vectors, labels, ceilings, floors)
+    assert scored <= (long_enough & candidates).mean() < candidates.mean()
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_ties_across_tiles_and_gaps_between_windows(seed, monkeypatch):
+    monkeypatch.setattr("aerocohort.llm.kernels.anchor_trees._ROWS_AT_ONCE", 37)
+    generator = np.random.default_rng(seed)
+    vectors, ceilings = generator.integers(-4, 5, (300, 3)), generator.integers(-9, 30, (40, 3))
+    floors = ceilings - generator.integers(0, 6, ceilings.shape)
+    assert search_windows(vectors, generator.integers(0, 3, 300), ceilings, floors) < 1
+
+
 def test_both_ends_of_a_window_count(spark):
     scores = {1: 100, 2: 101, 3: 100, 4: 80, 5: 79, 6: 80}
     rows = [(0, [1 / 256], 0)] + [(n, [score / 256], int(n > 1)) for n, score in scores.items()]
