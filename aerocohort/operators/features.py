@@ -1,6 +1,6 @@
 """Model tables: readings beside the imagery of their place and day."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,17 @@ def model_table(cohorts: DataFrame, imagery: Imagery, features: FeatureSettings)
 
     Besides the cohorts' own columns, the rotated place ``pca_lat`` and ``pca_lng`` may be chosen.
     """
-    means = [f"{band}_mean" for collection in imagery for band in collection.bands]
+    return model_table_from(cohorts, lambda: place_features(cohorts, imagery), imagery, features)
+
+
+def model_table_from(
+    cohorts: DataFrame,
+    place_means: Callable[[], DataFrame],
+    collections: Iterable[Collection],
+    features: FeatureSettings,
+) -> DataFrame:
+    """The :func:`model_table`, given a way to work out the :func:`place_features`."""
+    means = [f"{band}_mean" for collection in collections for band in collection.bands]
     categorical = list(dict.fromkeys(features.categorical))
     missing = set(features.columns) - {*cohorts.columns, *ROTATED_PLACE, *means}
     missing |= set(categorical) - set(cohorts.columns)
@@ -60,7 +70,7 @@ def model_table(cohorts: DataFrame, imagery: Imagery, features: FeatureSettings)
         raise ValueError(f"The cohort table has no columns {sorted(missing)}")
     places, dictionary = side_by_side(
         cohorts.sparkSession,
-        lambda: Lookup.store(place_features(cohorts, imagery)),
+        lambda: Lookup.store(place_means()),
         lambda: Lookup.store(category_codes(cohorts, categorical)) if categorical else None,
     )
     rows = places.attach(with_codes(cohorts, dictionary, categorical), PLACE)

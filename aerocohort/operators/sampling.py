@@ -81,6 +81,31 @@ def band_means(collections: Iterable[Collection], weight: str = "1") -> list[Col
     return means
 
 
+def band_totals(collections: Iterable[Collection]) -> list[Column]:
+    """Aggregates over :func:`match_pixel_days`: every ``<band>_sum`` and ``<band>_count``."""
+    return [
+        F.expr(f"sum(IF(grid = {grid}, {total}_{slot}, NULL)) AS `{band}_{total}`")
+        for band, grid, slot in _band_slots(collections)
+        for total in ("sum", "count")
+    ]
+
+
+def reaching(lookups: DataFrame, imagery: Imagery) -> DataFrame:
+    """The lookups whose day may sample some imagery, by each collection's first and last time."""
+    ends = (
+        pixels.selectExpr(f"int({collection.period_days or 'NULL'})", "min(time)", "max(time)")
+        for collection, pixels in imagery.items()
+    )
+    in_reach = F.lit(False)
+    for period, first, last in reduce(DataFrame.union, ends).collect():
+        if first is not None and not period:
+            return lookups
+        if first is not None:
+            days = first // DAY_MILLIS - period + 1, last // DAY_MILLIS
+            in_reach |= F.unix_date("day").between(*days)
+    return lookups.where(in_reach)
+
+
 def with_band_means(lookups: DataFrame, imagery: Imagery) -> DataFrame:
     """Add every ``<band>_mean`` to distinct lookups; null where no pixel has a number."""
     # A lookup's few matches lie in different tasks, so summing before the shuffle would be wasted.

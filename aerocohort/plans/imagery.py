@@ -42,7 +42,7 @@ from aerocohort.settings import (
     Settings,
 )
 from aerocohort.sources.inputs import Inputs
-from aerocohort.sources.pixel_store import ANY_TIME, Margin, PixelStore, imagery_for
+from aerocohort.sources.pixel_store import ANY_TIME, MAX_FILES, Margin, PixelStore, imagery_for
 from aerocohort.sources.stored import StoredTable
 from aerocohort.sources.workspace import materialise, output_folder
 
@@ -81,7 +81,7 @@ def store_imagery(
     data_dir: str,
     settings: Settings = DEFAULTS,
     pixel_store: str | None = None,
-    max_files: int = 8,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Lay out all usable pixels for lookups by place and period, and count them by year.
 

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from aerocohort.operators.cohorts import (
     per_window,
     report_empty_windows,
 )
-from aerocohort.operators.features import model_table, place_features
+from aerocohort.operators.features import model_table, model_table_from, place_features
 from aerocohort.operators.feed import corrected_readings
 from aerocohort.operators.increments import held_readings, lacking_readings, not_yet_held
 from aerocohort.operators.windows import (
@@ -38,7 +39,8 @@ from aerocohort.settings import DEFAULTS, Settings, SplitSettings
 from aerocohort.sources.database import Database
 from aerocohort.sources.files import SharedPath
 from aerocohort.sources.inputs import Inputs, ReadingSource
-from aerocohort.sources.pixel_store import imagery_for, imagery_version
+from aerocohort.sources.pixel_store import PixelStore, imagery_for, imagery_version
+from aerocohort.sources.sampled_days import SampledDays
 from aerocohort.sources.stored import BatchTable, StoredTable
 from aerocohort.sources.workspace import materialise, output_folder, small_frame, temporary_tables
 
@@ -68,9 +70,10 @@ COHORT_COLUMNS = (
 class Study:
     """The stages of one study, each storing a table in the output folder for the next to read.
 
-    With a ``pixel_store``, the features are sampled from there and not from the raw pixels. If it
-    ``keeps_counts``, each scan for cohorts adds a batch to the table ``cleaning_counts``, with the
-    rows that every cleaning step has left.
+    With a ``pixel_store``, the features are sampled from there and not from the raw pixels, and a
+    later run samples only the place-days and scenes that are new. If the study ``keeps_counts``,
+    each scan for cohorts adds a batch to the table ``cleaning_counts``, with the rows that every
+    cleaning step has left.
     """
 
     def __init__(
@@ -217,8 +220,14 @@ class Study:
     def _store_features(self) -> None:
         # The mark comes first, so that imagery which arrives meanwhile is noticed by the next run.
         mark, cohorts, settings = self._mark("features"), self.cohorts.read(), self.settings
-        imagery = imagery_for(cohorts, self.inputs, settings.collections, self.pixel_store)
-        self.features.replace(model_table(cohorts, imagery, settings.features), mark)
+        collections = settings.collections
+        if self.pixel_store:
+            store = PixelStore(self.spark, self.pixel_store)
+            means = partial(SampledDays(store, collections, self.folder).place_means, cohorts)
+        else:
+            means = partial(place_features, cohorts, self.inputs.imagery(collections))
+        table = model_table_from(cohorts, means, collections, settings.features)
+        self.features.replace(table, mark)
 
     def _follow_files(self, stage: str) -> list[str]:
         """Take in what has become of the readings' files; return the stages that were redone."""
@@ -359,6 +368,28 @@ def satellite_features(
     return place_features(cohorts, imagery)
 
 
+def follow_features(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    cohort_table: str | None = None,
+    pixel_store: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep every place's band means current while both the cohorts and the imagery grow.
+
+    New scenes first go to the ``pixel_store``, by default one in ``output``. Run again with the
+    same ``output``, the job samples new place-days from all imagery and earlier ones from the new
+    scenes alone, however the windows have moved. The result is that of ``satellite_features``.
+    """
+    folder = output_folder(spark, output)
+    store = PixelStore(spark, pixel_store or f"{folder}/pixels")
+    store.follow(Inputs(spark, data_dir), settings.collections)
+    store.compact(settings.collections)
+    cohorts = stored_cohorts(spark, data_dir, settings, cohort_table, PLACE)
+    return SampledDays(store, settings.collections, folder).place_means(cohorts)
+
+
 def feature_builder(
     spark: SparkSession,
     data_dir: str,

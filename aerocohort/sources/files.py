@@ -101,12 +101,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def folder_number(name: str) -> str:
+    """SQL for the number in a ``path``'s folder that is named like ``year=2023``."""
+    return f"try_cast(regexp_extract(path, '.*/{name}=([^/]*)/') AS int) AS {name}"
+
+
 def file_listing(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """The ``path``, ``length`` and ``modified`` time of a table's files, none of which is opened.
 
     For ``folders`` that are named like ``year=2023``, it also has their numbers.
     """
-    numbers = (f"try_cast(regexp_extract(path, '.*/{n}=([^/]*)/') AS int) AS {n}" for n in folders)
+    numbers = map(folder_number, folders)
     return (
         spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         .selectExpr("path", "length", "unix_millis(modificationTime) AS modified", *numbers)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from aerocohort.concurrency import in_parallel
 from aerocohort.settings import COLLECTIONS, Collection
 from aerocohort.sources.catalog import table_details
-from aerocohort.sources.files import SharedPath, file_listing, literal_path
+from aerocohort.sources.files import SharedPath, file_listing, folder_number, literal_path
 from aerocohort.sources.schemas import FOLDER_MONTHS, SCHEMAS, pixel_schema, pixel_table
 
 CATALOG_PREFIX = "catalog:"
@@ -76,11 +76,21 @@ class ReadingSource:
         return readings.withColumn(FOLDER_MONTHS, F.expr(months)).drop(*self.dated_by)
 
     def months(self, spark: SparkSession) -> list[int]:
-        """The first month of each folder by date, in order, from the folders' names alone."""
-        if not (self.folder and self.dated_by):
+        """The first month of each partition by date, in order, from the partitions' names alone.
+
+        A view has no partitions of its own, and so gives none.
+        """
+        if not self.dated_by:
+            return []
+        if self.folder:
+            paths = file_listing(spark, self.folder)
+        elif any(column.isPartition for column in spark.catalog.listColumns(self.table)):
+            partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.table})
+            paths = partitions.selectExpr("concat('/', partition, '/') AS path")
+        else:
             return []
-        first = F.expr(_DATED_FOLDERS[self.dated_by][0])
-        months = file_listing(spark, self.folder, self.dated_by).select(first.alias("first"))
+        dates = paths.selectExpr(*map(folder_number, self.dated_by))
+        months = dates.selectExpr(f"{_DATED_FOLDERS[self.dated_by][0]} AS first")
         return sorted(month for (month,) in months.dropna().distinct().collect())
 
     @property

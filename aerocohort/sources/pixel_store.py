@@ -5,9 +5,11 @@ curve (see ``operators.curves``). A request becomes plain conditions on those co
 only the folders that they name, and Parquet skips the row groups and pages between the places.
 
 The store follows the raw tables. New scenes become further files of the folders that they touch,
-and a folder that has gathered many small files is sorted anew, without any other being read.
+and a folder that has gathered many small files is sorted anew, without any other being read. Each
+pixel keeps the number of the ``delivery`` that brought it, so a reader can ask for what is new.
 """
 
+import json
 import logging
 import math
 import posixpath
@@ -37,6 +39,9 @@ _FOLDERS = ["region", "year"]
 # Pixels dated outside these years lie in the folder of the nearer one.
 _YEARS = (1970, 2100)
 
+# So many small files may gather in a folder before they are merged.
+MAX_FILES = 8
+
 # Merged files are about this large. A folder whose files average a quarter of it is left alone.
 _FILE_BYTES = 128 * 2**20
 
@@ -54,15 +59,24 @@ class Margin(NamedTuple):
 ANY_TIME = Margin(days=None)
 
 
+class Edition(NamedTuple):
+    """A name for a collection's last whole write, and the number of its last delivery since."""
+
+    version: str | None
+    delivery: int
+
+
 class Extract(NamedTuple):
     """The part of a collection that a request needs. Without ``days``, that is of any time.
 
-    ``regions_by_year`` narrows it to the years in which each region is asked for.
+    ``regions_by_year`` narrows it to the years in which each region is asked for, and
+    ``deliveries`` to the pixels that came from one delivery through another.
     """
 
     cover: Cover
     days: tuple[date, date] | None
     regions_by_year: Mapping[int, Sequence[int]] | None = None
+    deliveries: tuple[int, int] | None = None
 
     def holds_folder(self) -> Column:
         """A condition on the folders' columns alone."""
@@ -76,6 +90,8 @@ class Extract(NamedTuple):
     def holds_pixel(self) -> Column:
         """The whole condition. It lets through some pixels that lie between the places, too."""
         inside = self.holds_folder() & self.cover.holds_curve()
+        if self.deliveries:
+            inside &= F.col("delivery").between(*self.deliveries)
         if not self.days:
             return inside
         start, end = (F.unix_millis(midnight(day)) for day in self.days)
@@ -108,7 +124,9 @@ class PixelStore:
         read = in_parallel(self.spark, lambda item: self._follow(inputs, item), collections)
         return dict(zip(collections, read))
 
-    def compact(self, collections: Sequence[Collection], max_files: int) -> dict[Collection, int]:
+    def compact(
+        self, collections: Sequence[Collection], max_files: int = MAX_FILES
+    ) -> dict[Collection, int]:
         """Sort anew each folder that has more than so many small files; return how many those were.
 
         Every delivery's file runs along the whole curve of its folder, so a request has to open
@@ -117,10 +135,14 @@ class PixelStore:
         merged = in_parallel(self.spark, lambda item: self._compact(item, max_files), collections)
         return dict(zip(collections, merged))
 
+    def edition(self, collection: Collection) -> Edition:
+        """How far a collection has got. A whole write is delivery 0."""
+        version, followed = self._table(collection).version(), self._followed(collection)
+        return Edition(version, followed["delivery"] if followed else 0)
+
     def version(self, collections: Iterable[Collection]) -> str:
         """A text that changes whenever the stored pixels of these collections do."""
-        tables = (pick(item) for item in collections for pick in (self._table, self._scenes))
-        return " ".join(str(table.version()) for table in tables)
+        return repr([self.edition(collection) for collection in collections])
 
     def request(
         self, places: DataFrame, days: Mapping[Collection, tuple[date, date] | None]
@@ -198,24 +220,29 @@ class PixelStore:
     def _follow(self, inputs: Inputs, collection: Collection) -> int:
         table, scenes = self._table(collection), self._scenes(collection)
         files, commit = materialise(inputs.pixel_files(collection)), table.new_commit()
-        layout, version = (_cell_size(collection), *collection.bands), table.version()
-        only_grown = (
-            scenes.note() == repr((version, layout)) and scenes.read().subtract(files).isEmpty()
-        )
+        layout, followed = [_cell_size(collection), *collection.bands], self._followed(collection)
+        only_grown = followed.get("layout") == layout and scenes.read().subtract(files).isEmpty()
         unread = files.subtract(scenes.read()) if only_grown else files
         paths = [file.path for file in unread.collect()]
         log.info("%s: %d raw files are new to the store", collection.name, len(paths))
         if only_grown and not paths:
             return 0
-        rows = _laid_out(inputs.pixels(collection, paths), collection)
+        pixels = inputs.pixels(collection, paths)
         if only_grown:
-            table.draft_addition(commit, rows)
+            followed["delivery"] += 1
+            table.draft_addition(commit, _laid_out(pixels, collection, followed["delivery"]))
         else:
-            table.draft(commit, rows, _cell_size(collection))
-        scenes.draft(commit, files, repr((version if only_grown else commit.version, layout)))
+            followed = {"version": commit.version, "layout": layout, "delivery": 0}
+            table.draft(commit, _laid_out(pixels, collection), _cell_size(collection))
+        scenes.draft(commit, files, json.dumps(followed))
         commit.publish()
         return len(paths)
 
+    def _followed(self, collection: Collection) -> dict:
+        """What was noted with the list of scenes, unless the pixels have been replaced since."""
+        noted = json.loads(self._scenes(collection).note() or "{}")
+        return noted if noted.get("version") == self._table(collection).version() else {}
+
     def _compact(self, collection: Collection, max_files: int) -> int:
         table, pixels = self._table(collection), self._pixels(collection)
         crowded = (
@@ -280,13 +307,14 @@ def imagery_version(
     return PixelStore(inputs.spark, pixel_store).version(collections)
 
 
-def _laid_out(pixels: DataFrame, collection: Collection) -> DataFrame:
+def _laid_out(pixels: DataFrame, collection: Collection, delivery: int = 0) -> DataFrame:
     """The usable ones of some raw pixels, as the store keeps them."""
     usable = complete_pixels(pixels, collection.bands).where(
         is_place("longitude", "latitude") & F.isnotnull("time")
     )
     numbered = with_curve(usable, collection.resolution_m, "longitude", "latitude")
-    return _along_curve(numbered.withColumn("year", _year(day_of_epoch_millis(F.col("time")))))
+    year = _year(day_of_epoch_millis(F.col("time")))
+    return _along_curve(numbered.withColumns({"year": year, "delivery": F.lit(delivery)}))
 
 
 def _along_curve(pixels: DataFrame, tasks: int | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from aerocohort.settings import AOD, DEFAULTS
 from aerocohort.sources.archive import MonthlyArchive
 from aerocohort.sources.files import SharedPath
 from aerocohort.sources.inputs import Inputs, ReadingSource
+from aerocohort.sources.schemas import SCHEMAS
 from aerocohort.sources.stored import StoredTable
 from tests.builders import add_files, frame, message, reading
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -127,6 +128,14 @@ def test_the_date_range_comes_from_the_outer_months_alone(spark, tmp_path, table
     assert_same_rows(time_splitter(spark, folder, ONE_SPLIT), windows)
     assert Study(spark, folder, ONE_SPLIT, source=source).run("windows") == ["windows"]
 
+    spark.sql(
+        f"""CREATE TABLE outer_months ({SCHEMAS["readings"]}, year int, month int) USING parquet
+            PARTITIONED BY (year, month) LOCATION '{following.archive}'"""
+    )
+    spark.catalog.recoverPartitions("outer_months")
+    named = ReadingSource("default.outer_months", dated_by=source.dated_by)
+    assert_same_rows(time_splitter(spark, folder, ONE_SPLIT, named), windows)
+
 
 def test_each_update_keeps_the_counts_of_what_it_has_read(spark, following):
     faulty = on(8, "2023-02-01", value=985.0), on(9, "2023-02-01", x=None)

@@ -2,17 +2,20 @@
 
 import os
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from aerocohort.plans.imagery import store_imagery
-from aerocohort.plans.stages import Study
-from aerocohort.settings import AOD, DEFAULTS
+from aerocohort.plans.stages import Study, follow_features, satellite_features
+from aerocohort.settings import AOD, DEFAULTS, POPULATION
 from aerocohort.sources.files import SharedPath
 from aerocohort.sources.inputs import Inputs
 from aerocohort.sources.pixel_store import PixelStore
+from aerocohort.sources.sampled_days import SampledDays
+from aerocohort.sources.workspace import small_frame
 from tests.builders import add_files, arrow_table, frame, pixel, reading
 from tests.comparison import assert_same_rows
 
@@ -112,6 +115,56 @@ def test_only_crowded_folders_are_merged(spark, scenes):
     assert scenes.store.compact([AOD], max_files=2) == {AOD: 0}
 
 
+def test_no_place_and_day_samples_a_pixel_twice(spark, scenes, output):
+    sampled = SampledDays(scenes.store, [AOD], output)
+
+    def check(rows: list[tuple[float, str]], means: dict[float, float | None], totals: int) -> None:
+        days = [(x, 20.0, date.fromisoformat(f"2023-{day}")) for x, day in rows]
+        found = sampled.place_means(small_frame(spark, days, "x double, y double, day date"))
+        assert_same_rows(found.drop("y"), means.items())
+        assert sampled.totals.read().count() == totals
+
+    rows = [(10.0, "03-01"), (10.0, "03-02"), (10.0, "03-02"), (-100.0, "03-01")]
+    check(rows, {10.0: 1.0, -100.0: None}, totals=3)
+
+    # The new scene shares a file with the earlier one, and reaches a day that is not asked for now.
+    scenes.deliver("7", day="2023-03-02")
+    assert scenes.follow() == 1 and scenes.store.compact([AOD], max_files=1) == {AOD: 1}
+    check([(10.0, "03-01"), (10.0, "02-28")], {10.0: (9 + 2) / (3 + 2)}, totals=6)
+
+    # Corrupted on purpose: neither known days nor a place in another region may open these.
+    for file in scenes.files():
+        file.write_bytes(b"x" * 100)
+    means = {10.0: (9 + 2 * 7) / (3 + 2), -100.0: None}
+    check(rows, means, totals=6)
+    check([*rows, (100.0, "03-01")], means | {100.0: None}, totals=7)
+
+    (scenes.raw / "aod_pixels.parquet" / "0.parquet").unlink()
+    scenes.follow()
+    check(rows, {10.0: 7.0, -100.0: None}, totals=3)
+
+
+def test_followed_features_equal_fresh_ones_as_windows_move_and_editions_arrive(spark, tmp_path):
+    settings, output = replace(SETTINGS, collections=(AOD, POPULATION)), str(tmp_path / "study")
+    deliveries = [
+        ({"2023-03-01": 10.0, "2023-09-01": 11.0}, [], ["100"]),
+        ({"2023-03-02": 10.0, "2023-10-05": 10.0}, ["2023-03-02", "2023-09-02"], ["masked", "300"]),
+    ]
+    for number, (days, imaged, people) in enumerate(deliveries):
+        folder = add_files(
+            tmp_path / "data",
+            readings=[
+                reading(10 * number + n, f"{day}T12:00:00Z", x=x)
+                for n, (day, x) in enumerate(days.items())
+            ],
+            aod_pixels=[pixel(AOD, day, day[6], x=x) for day in imaged for x in (10.0, 11.0)],
+            population_pixels=[pixel(POPULATION, "2015-01-01", count) for count in people],
+        )
+        followed = follow_features(spark, folder, settings, output=output)
+        assert_same_rows(followed, satellite_features(spark, folder, settings))
+    assert_same_rows(followed, [(10.0, 20.0, 3.0, 200.0), (11.0, 20.0, 9.0, None)])
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_a_study_redoes_its_features_once_imagery_has_arrived(spark, scenes, output, stored):
     days = ("2023-03-01", "2023-09-01")
