@@ -152,14 +152,15 @@ class Inputs:
     def pixels(self, collection: Collection, files: Sequence[str] = ()) -> DataFrame:
         """A collection's raw pixels, or those in some files. Only its selected bands are read."""
         name, schema = pixel_table(collection), pixel_schema(collection)
-        if not files or SharedPath(self.spark, self.location(name)).is_file():
+        if not files or SharedPath(self.spark, self.path(name)).is_file():
             return self._read(name, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.location(name))
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
         return reader.parquet(*map(literal_path, files)).to(StructType.fromDDL(schema))
 
-    def pixel_files(self, collection: Collection) -> DataFrame:
-        """The listing of a collection's raw files."""
-        return file_listing(self.spark, self.location(pixel_table(collection)))
+    def pixel_files(self, collection: Collection) -> DataFrame | None:
+        """The listing of a collection's raw files, unless it is in the catalog."""
+        path = self.path(pixel_table(collection))
+        return file_listing(self.spark, path) if path else None
 
     def imagery(self, collections: Iterable[Collection] = COLLECTIONS) -> Imagery:
         """The raw pixels of several collections."""
@@ -170,7 +171,7 @@ class Inputs:
 
         The catalog's tables need not be files, so their changes go unnoticed.
         """
-        files = [self.pixel_files(item) for item in collections if self.path(pixel_table(item))]
+        files = [listed for listed in map(self.pixel_files, collections) if listed is not None]
         digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modified))))"
         return reduce(DataFrame.union, files).selectExpr(digest).first()[0] if files else ""
 

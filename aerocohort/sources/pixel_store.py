@@ -119,7 +119,7 @@ class PixelStore:
         If a table has only gained files, no other is read and no stored one rewritten. If a file
         has changed or gone, or the bands or resolution have, that collection is stored afresh. Its
         pixels and the list of their files change in one commit, so after a stop no scene is lost
-        or stored twice.
+        or stored twice. A table in the catalog need not be files, and is stored afresh each time.
         """
         read = in_parallel(self.spark, lambda item: self._follow(inputs, item), collections)
         return dict(zip(collections, read))
@@ -218,8 +218,11 @@ class PixelStore:
 
     @temporary_tables()
     def _follow(self, inputs: Inputs, collection: Collection) -> int:
+        if (listing := inputs.pixel_files(collection)) is None:
+            self.write(inputs.imagery([collection]))
+            return len(inputs.pixels(collection).inputFiles())
         table, scenes = self._table(collection), self._scenes(collection)
-        files, commit = materialise(inputs.pixel_files(collection)), table.new_commit()
+        files, commit = materialise(listing), table.new_commit()
         layout, followed = [_cell_size(collection), *collection.bands], self._followed(collection)
         only_grown = followed.get("layout") == layout and scenes.read().subtract(files).isEmpty()
         unread = files.subtract(scenes.read()) if only_grown else files

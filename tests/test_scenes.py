@@ -84,6 +84,14 @@ def test_anything_but_growth_stores_the_collection_afresh(spark, scenes):
     assert scenes.follow(replace(AOD, resolution_m=500)) == 1 and scenes.values() == "2"
 
 
+def test_a_view_in_the_catalog_is_stored_whole(spark, scenes):
+    raw = scenes.inputs.path("aod_pixels")
+    spark.sql("CREATE SCHEMA scene_views")
+    spark.sql(f"CREATE VIEW scene_views.aod_pixels AS SELECT DISTINCT * FROM parquet.`{raw}`")
+    scenes.store.follow(Inputs(spark, "catalog:scene_views"), [AOD])
+    assert scenes.values() == "1"
+
+
 def test_a_stopped_delivery_is_stored_once(scenes, monkeypatch):
     scenes.deliver("2")
     move = SharedPath.move_to
