@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from aerocohort.operators.joins import Lookup
-from aerocohort.sources.files import FILE, SharedPath, literal_path, read_files
+from aerocohort.sources.files import FILE, SharedPath, file_tasks, literal_path, read_files
 from aerocohort.sources.stored import StoredTable
 from aerocohort.sources.workspace import materialise, small_frame
 
@@ -77,9 +77,9 @@ def read_csv_prefix(
     else:
         names = (FILE, *fields, "overlong")
         found = small_frame(spark, [], ", ".join(f"{name} string" for name in names))
+    found = found.where(F.col(FILE).startswith(start)).coalesce(file_tasks(spark))
     # Spark would take a blank line that ends in CR LF for the header, so those are found here.
-    number = F.monotonically_increasing_id()
-    rows = materialise(found.where(F.col(FILE).startswith(start)).withColumn("number", number))
+    rows = materialise(found.withColumn("number", F.monotonically_increasing_id()))
     headers = Lookup.store(rows.groupBy(FILE).agg(F.min("number").alias("number")).drop(FILE))
     path = F.concat(F.lit(prefix.removesuffix(start)), FILE)
     rows = headers.attach(rows, ["number"], "left_anti").select(path, "overlong", *fields)

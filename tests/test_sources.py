@@ -284,3 +284,24 @@ class TestWorkspace:
         monkeypatch.setattr(spark.sparkContext, "master", "yarn")
         with pytest.raises(RuntimeError, match="all executors share"):
             workspace.shared_folder(spark)
+
+
+def test_settings_do_not_grow_with_the_number_of_hidden_files(spark, tmp_path, monkeypatch):
+    load, settings = type(spark.read).load, []
+
+    def count_then_load(reader, *arguments, **options):
+        settings.append(len(options) + len(spark.conf.getAll))
+        return load(reader, *arguments, **options)
+
+    monkeypatch.setattr(type(spark.read), "load", count_then_load)
+    most = []
+    for count in (1, 40):
+        root = tmp_path / f"_$1 +%2F {count}"
+        paths = [f"in/{number % 3} ä/_[{number}] $1+%2F.csv" for number in range(count)]
+        for number, path in enumerate(paths):
+            (root / path).parent.mkdir(parents=True, exist_ok=True)
+            (root / path).write_text(f"a\n{number}\n")
+        records, _ = read_csv_prefix(spark, str(root), "in/", ".csv", ["a"])
+        assert_same_rows(records, [(path, str(number)) for number, path in enumerate(paths)])
+        most.append(max(settings))
+    assert most[0] == most[1]
