@@ -210,3 +210,17 @@ def test_new_imagery_counts_once_whatever_the_loads(spark, tmp_path, output, mon
     assert read == {"1.parquet"}
     whole = satellite_features(spark, folder, DEFAULTS.with_bands(AOD.bands))
     assert rows_of(whole) == [(10.0, 20.0, 200.0)]
+
+
+def test_opening_an_archive_shuffles_its_readings_once(spark, output, monkeypatch, capsys):
+    replace = StoredTable.replace
+
+    def explain_then_replace(table, rows):
+        rows.explain()
+        replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", explain_then_replace)
+    archive = Archive(spark, output)
+    archive.open(frame(spark, "readings", 2 * [reading(1), reading(2, None, location=None)]))
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(archive.table.read().select("unique_id", "month"), [(1, 202304), (2, 0)])
