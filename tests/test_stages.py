@@ -180,3 +180,15 @@ def test_a_study_runs_between_named_tables_and_may_be_repeated(spark, small_stud
             rows.select("unique_id", "day", "optical_depth_047_mean"),
             [(1, date(2023, 1, 1), 200), (2, date(2023, 1, 1), 200), (3, date(2023, 3, 14), 200)],
         )
+
+
+def test_no_task_gathers_all_the_readings_that_it_has_read(spark, tables, monkeypatch, capsys):
+    monkeypatch.setattr("aerocohort.session.TASK_ROWS", 50, raising=False)
+    busy = [reading(number << 20, "2023-01-01T00:00:00Z") for number in range(500)]
+    folder = tables(readings=[*busy, *busy, reading(1, "2023-06-15T00:00:00Z")])
+    readings = Inputs(spark, folder).readings()
+    cohorts = build_cohorts(readings, find_windows(readings, ONE_SPLIT.split), DEFAULTS.filters)
+    cohorts.explain()
+    assert "Aggregate" not in capsys.readouterr().out.partition("Exchange")[2]
+    tasks = cohorts.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(size for _, size in tasks) == 500 and max(size for _, size in tasks) <= 50
