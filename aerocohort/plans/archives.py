@@ -11,7 +11,7 @@ from aerocohort.operators.feed import corrected_readings
 from aerocohort.operators.increments import daily_sizes, size_changes
 from aerocohort.operators.windows import COHORT_KEY, find_windows, windows_of
 from aerocohort.plans.stages import COHORT_COLUMNS, Study, read_cohorts, stored_cohorts
-from aerocohort.session import shuffle_partitions
+from aerocohort.session import shuffle_partitions, tasks_for
 from aerocohort.settings import DEFAULTS, Settings
 from aerocohort.sources.archive import MonthlyArchive
 from aerocohort.sources.catalog import Buckets, CatalogTable, bucket_count
@@ -21,6 +21,7 @@ from aerocohort.sources.workspace import materialise, output_folder
 VERSION_SCHEMA = "cohort_versions"
 
 _SIZES = ["row_count", "value_sum", "added", "removed"]
+_NOT_IN_VERSIONS = ("attribution", "averagingperiod")
 
 
 def deliver_readings(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
@@ -89,22 +90,29 @@ def cohort_version_audit(
     A version is a catalog table, or a Parquet folder from any tool. An ``old`` one that isn't named
     is first built from the archive, and a ``new`` one from the archive as the feed corrects it, up
     to ``new_as_of``. Both are kept as ``store_cohort_version`` keeps them, so nothing is shuffled.
+    They get as many buckets as a named version has, or else enough for the size of the archive.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
     named = next((table for table in (old, new) if table and "/" not in table), None)
     buckets = bucket_count(spark, named) if named else None
+    if not buckets and not (old and new):
+        buckets = max(shuffle_partitions(spark), tasks_for(inputs.readings()))
 
     def build(name: str, readings: DataFrame, chosen: Settings) -> str:
-        cohorts = build_cohorts(readings, find_windows(readings, chosen.split), chosen.filters)
+        windows = find_windows(readings, chosen.split)
+        cohorts = build_cohorts(readings, windows, chosen.filters, buckets=buckets)
         return _store_version(cohorts, name, buckets, folder)
 
+    def archived() -> DataFrame:
+        return inputs.readings().drop(*_NOT_IN_VERSIONS)
+
     def refreshed() -> str:
-        readings = corrected_readings(inputs.readings(), inputs.feed())
+        readings = corrected_readings(archived(), inputs.feed())
         return build("refreshed", readings, settings.with_split(as_of=new_as_of))
 
     versions = side_by_side(
         spark,
-        lambda: old or build("archived", inputs.readings(), settings),
+        lambda: old or build("archived", archived(), settings),
         lambda: new or refreshed(),
     )
     return reading_changes(*(read_cohorts(spark, table) for table in versions))

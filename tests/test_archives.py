@@ -19,6 +19,7 @@ from aerocohort.plans.stages import (
 from aerocohort.plans.upkeep import Archive, archive_by_year
 from aerocohort.settings import AOD, DEFAULTS
 from aerocohort.sources.archive import MonthlyArchive
+from aerocohort.sources.catalog import CatalogTable
 from aerocohort.sources.files import SharedPath
 from aerocohort.sources.inputs import Inputs, ReadingSource
 from aerocohort.sources.schemas import SCHEMAS
@@ -265,3 +266,20 @@ def test_a_version_may_be_a_folder_from_another_tool(spark, tables, output, zone
     assert_same_rows(days, [(date(2023, 1, 10),), (date(2023, 4, 1),)])
     audit = cohort_version_audit(spark, folder, old=f"{output}/cohorts", new=f"{output}/theirs")
     assert rows_of(audit) == [(2, "0_validation", "0_validation", 12.0, 14.0, True)]
+
+
+def test_a_version_is_built_and_put_into_buckets_by_one_shuffle(
+    spark, tables, output, monkeypatch, capsys
+):
+    write = CatalogTable.write
+
+    def explain_then_write(table, rows, behaviour):
+        rows.repartition(table.buckets.count, table.buckets.column).explain()
+        write(table, rows, behaviour)
+
+    monkeypatch.setattr(CatalogTable, "write", explain_then_write)
+    readings = 2 * [reading(1, "2023-01-01T00:00:00Z"), reading(2, "2023-06-15T00:00:00Z")]
+    assert cohort_version_audit(spark, tables(readings=readings), output=output).collect() == []
+    plans = capsys.readouterr().out
+    assert plans.count("Exchange hashpartitioning") == 2 and "attribution#" not in plans
+    assert spark.table("cohort_versions.refreshed").count() == 1
