@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import PLACE, position
 from aerocohort.kernels.kriging import krige
-from aerocohort.operators.proximity import OTHER_PLACE, as_other, within
+from aerocohort.operators.proximity import OTHER_PLACE, as_other, gathered_within, within
+from aerocohort.session import tasks_for
 
 LAG_CLASSES = 25
 
 # The nugget is at least this share of the variance, which keeps every system well conditioned.
 LEAST_NUGGET_SHARE = 0.01
 
+# With its blocks, a target takes about as much memory as so many readings.
+_TARGET_WEIGHT = 4
+
+_ELSEWHERE = "x != other_x OR y != other_y"
+
 
 @dataclass(frozen=True)
 class Neighbourhood:
@@ -97,15 +103,17 @@ class KrigingModel:
             for name, own, theirs in zip(("dx", "dy", "dz"), position(), position(*OTHER_PLACE))
         )
         residual = F.avg("other_residual").alias("residual")
-        block = F.struct(*offsets, residual, F.count("*").alias("n"))
+        block = F.when(F.col("counts"), F.struct(*offsets, residual, F.count("*").alias("n")))
         unknown_depth = F.when(F.isnull("aod"), self.slope**2 * self.aod_variance).otherwise(0.0)
         unexplained = sill + nugget + unknown_depth - F.col("solved.explained")
+        others = as_other(self._residuals(stations), "residual")
+        radius_m, tasks = self.neighbourhood.radius_m, tasks_for(targets, _TARGET_WEIGHT)
+        pairs, home = gathered_within(targets, others, radius_m, tasks, ["day"])
         return (
-            _neighbours(targets, self._residuals(stations), self.neighbourhood, skip_own)
-            .groupBy(*targets.columns, *self.neighbourhood.block())
+            pairs.withColumn("counts", F.expr(_ELSEWHERE if skip_own else "distance_m IS NOT NULL"))
+            .groupBy(*home, *targets.columns, "counts", *self.neighbourhood.block())
             .agg(block.alias("block"))
-            .unionByName(targets, allowMissingColumns=True)
-            .groupBy(*targets.columns)
+            .groupBy(*home, *targets.columns)
             .agg(F.expr("sort_array(collect_list(block)) AS blocks"), F.expr("sum(block.n) AS n"))
             .withColumn("solved", solve("blocks"))
             .select(
@@ -124,18 +132,11 @@ class KrigingModel:
         return stations.select(*PLACE, "day", (F.col("value") - self._trend()).alias("residual"))
 
 
-def _neighbours(
-    targets: DataFrame, residuals: DataFrame, near: Neighbourhood, skip_own: bool
-) -> DataFrame:
-    """All pairs of one day within the radius. Stations are cell means, so the grid bounds them."""
-    pairs = within(targets, as_other(residuals, "residual"), near.radius_m, ["day"])
-    return pairs.where("x != other_x OR y != other_y") if skip_own else pairs
-
-
 def _covariance_by_lag(residuals: DataFrame, near: Neighbourhood) -> np.ndarray:
     """The mean distance, the covariance and the number of pairs in each class of distances."""
     lags = (
-        _neighbours(residuals, residuals, near, skip_own=True)
+        within(residuals, as_other(residuals, "residual"), near.radius_m, ["day"])
+        .where(_ELSEWHERE)
         .groupBy(F.floor(F.col("distance_m") * LAG_CLASSES / near.radius_m))
         .agg(F.avg("distance_m"), F.expr("avg(residual * other_residual)"), F.count("*"))
     )

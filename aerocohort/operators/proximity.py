@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocohort.functions.geo import CELL, PLACE, arc_of_chord, position
-from aerocohort.operators.joins import Lookup, balanced_join, many_to_many_join, shuffle_join
+from aerocohort.operators.joins import (
+    Lookup,
+    balanced_join,
+    many_to_many_join,
+    shuffle_join,
+    spread_hot_keys,
+)
 from aerocohort.sources.workspace import materialise
 
 OTHER_PLACE = ("other_x", "other_y")
@@ -50,6 +56,30 @@ def within(
     return _pairs(probes, _in_cubes(_as_points(others), side), radius_m, by)
 
 
+def gathered_within(
+    places: DataFrame, others: DataFrame, radius_m: float, tasks: int, by: Sequence[str] = ()
+) -> tuple[DataFrame, list[str]]:
+    """The pairs of :func:`within` with each place's in one task, and the columns that say in which.
+
+    Grouping by those columns and ``by``, among others, takes no further shuffle. A place without
+    any pair stays, with nulls. Only the others are copied, so they should be the smaller table.
+    """
+    side, keys = 2 * radius_m, [*by, *_CUBE]
+    homes = _in_cubes(places.withColumns(dict(zip(_POINT, position()))), side, _POINT)
+    visitors = _reached_cubes(_as_points(others), _OTHER_POINT, radius_m, side)
+    homes, visitors, salts = spread_hot_keys(homes, visitors, keys)
+    homes, visitors = (rows.repartition(tasks, *keys, *salts) for rows in (homes, visitors))
+    theirs = {name: f"_their_{name}" for name in (*keys, *salts)}
+    meet = [F.col(name) == F.col(their) for name, their in theirs.items()]
+    meet += [_chord() <= F.col("_reach"), arc_of_chord(_chord()) <= radius_m]
+    pairs = (
+        homes.join(visitors.withColumnsRenamed(theirs).hint("merge"), meet, "left")
+        .withColumn("distance_m", F.when(F.isnotnull("_reach"), arc_of_chord(_chord())))
+        .drop(*theirs.values(), *_POINT, *_OTHER_POINT, "_reach")
+    )
+    return pairs, [*_CUBE, *salts]
+
+
 def nearest(
     places: DataFrame,
     others: DataFrame,
@@ -123,17 +153,22 @@ def _as_points(others: DataFrame) -> DataFrame:
     return others.withColumns(dict(zip(_OTHER_POINT, position(*OTHER_PLACE))))
 
 
-def _in_cubes(points: DataFrame, side: float) -> DataFrame:
+def _in_cubes(points: DataFrame, side: float, axes: Sequence[str] = _OTHER_POINT) -> DataFrame:
     return points.withColumns(
-        {cube: F.expr(f"floor({axis} / {side}D)") for cube, axis in zip(_CUBE, _OTHER_POINT)}
+        {cube: F.expr(f"floor({axis} / {side}D)") for cube, axis in zip(_CUBE, axes)}
     )
 
 
 def _probes(places: DataFrame, radius_m: float, side: float) -> DataFrame:
     """Repeat each place for the cubes that its radius reaches into."""
-    reach = radius_m + _SLACK_M
-    probes = places.withColumns(dict(zip(_POINT, position())) | {"_reach": F.lit(reach)})
-    for cube, axis in zip(_CUBE, _POINT):
+    return _reached_cubes(places.withColumns(dict(zip(_POINT, position()))), _POINT, radius_m, side)
+
+
+def _reached_cubes(
+    points: DataFrame, axes: Sequence[str], radius_m: float, side: float
+) -> DataFrame:
+    probes = points.withColumn("_reach", F.lit(radius_m + _SLACK_M))
+    for cube, axis in zip(_CUBE, axes):
         low, high = (f"floor(({axis} {sign} _reach) / {side}D)" for sign in "-+")
         probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS {cube}")
     return probes
@@ -143,8 +178,12 @@ def _length(components: Sequence[str]) -> str:
     return "sqrt(" + " + ".join(f"({part}) * ({part})" for part in components) + ")"
 
 
+def _chord() -> Column:
+    return F.expr(_length([f"{own} - {other}" for own, other in zip(_POINT, _OTHER_POINT)]))
+
+
 def _pairs(probes: DataFrame, points: DataFrame, radius_m: float, by: Sequence[str]) -> DataFrame:
-    chord = F.expr(_length([f"{own} - {other}" for own, other in zip(_POINT, _OTHER_POINT)]))
+    chord = _chord()
     return (
         many_to_many_join(probes, points, [*by, *_CUBE])
         .where(chord <= F.col("_reach"))
