@@ -3,6 +3,7 @@ import pytest
 from aerocohort.models.forest import ForestSettings
 from aerocohort.operators import joins
 from aerocohort.plans.forests import forest_regression
+from aerocohort.plans.stages import run_all_stages
 from aerocohort.settings import AOD, DEFAULTS
 from tests.builders import pixel, reading
 from tests.comparison import assert_same_rows
@@ -38,3 +39,10 @@ def test_only_the_rows_of_rare_places_are_shuffled_for_predictions(spark, mostly
     scored = forest_regression(spark, mostly_fixed, ONE_SPLIT, ForestSettings(trees=1))
     assert_same_rows(scored, [(number, 0, "training", 12.0, 12.0) for number in range(260)])
     assert shuffled == [60]
+
+
+def test_only_the_rows_of_rare_places_are_shuffled_for_band_means(spark, mostly_fixed, shuffled):
+    summary = run_all_stages(spark, mostly_fixed, ONE_SPLIT).where("cohort_type = 'training'")
+    sizes = summary.select("cohort_rows", "feature_rows", "places", "complete_rows", "mean_aod")
+    assert_same_rows(sizes, [(260, 260, 61, 200, 100.0)])
+    assert shuffled == [60]
